@@ -1,0 +1,21 @@
+"""Every job whose result SQL can state returns just that."""
+
+import pytest
+
+from tests.support import assert_same, blocks_of, expected, statement
+from tickloom.catalog import JOBS
+
+STATED_JOBS = [name for name in JOBS if statement(name)]
+
+
+@pytest.mark.parametrize("job", STATED_JOBS)
+def test_on_sample_tables(spark, data_root, job):
+    data_dir = data_root / "sf0.01"
+    assert_same(JOBS[job](spark, str(data_dir)), expected(job, data_dir))
+
+
+@pytest.mark.parametrize("job", STATED_JOBS)
+def test_with_every_series_cut(spark, data_root, job):
+    data_dir = data_root / "odd"
+    with blocks_of(spark, 70):
+        assert_same(JOBS[job](spark, str(data_dir)), expected(job, data_dir))
