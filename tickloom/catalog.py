@@ -7,9 +7,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tickloom.plans import candles, datasets, history, lookups, monitoring, store, streams, ticks, trading
+from tickloom.plans import candles, datasets, history, lookups, monitoring, serving, store, streams, ticks, trading, training
 
-_MODULES = (ticks, candles, history, store, datasets, lookups, trading, monitoring, streams)
+_MODULES = (ticks, candles, history, store, datasets, lookups, trading, monitoring, streams, training, serving)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function

@@ -9,16 +9,14 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
-import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
+from tickloom.functions.columns import derive, summarize
 from tickloom.sources.sinks import replace_partitions
-from tickloom.sources.tables import SCHEMAS, read_if_present
-from tickloom.workspace import Folder
+from tickloom.sources.tables import SCHEMAS, read_if_present, small_table
+from tickloom.workspace import Folder, output_root, stage
 
 log = logging.getLogger(__name__)
 
@@ -45,13 +43,18 @@ class Registry:
         self.spark = spark
         self.path = str(path)
 
+    @classmethod
+    def under(cls, spark: SparkSession, output_dir: str | None) -> Registry:
+        """The registry that all jobs with this output folder share."""
+        return cls(spark, f"{output_root(spark, output_dir)}/registry")
+
     def runs(self) -> DataFrame:
         """The run log, with the columns of the ``model_runs`` table."""
         return read_if_present(self.spark, f"{self.path}/runs", SCHEMAS["model_runs"]).drop("entry")
 
-    def append_runs(self, runs: DataFrame) -> None:
-        """Add rows to the run log, all or none."""
-        replace_partitions(runs.withColumn("entry", F.lit(f"log-{uuid.uuid4().hex}")), f"{self.path}/runs", ["entry"])
+    def _append(self, rows: DataFrame, table: str) -> None:
+        """Add rows to one of the registry's tables, all or none."""
+        replace_partitions(derive(rows, entry=f"'log-{uuid.uuid4().hex}'"), f"{self.path}/{table}", ["entry"])
 
     @contextmanager
     def run(self, model_name: str, params: Mapping[str, object] | None = None) -> Iterator[Run]:
@@ -73,8 +76,7 @@ class Registry:
             "params": [{"name": name, "value": str(value)} for name, value in run.params.items()],
             "metrics": [{"name": name, "value": value} for name, value in run.metrics.items()],
         }
-        schema = to_arrow_schema(StructType.fromDDL(SCHEMAS["model_runs"]))
-        self.append_runs(self.spark.createDataFrame(pa.Table.from_pylist([entry], schema)))
+        self._append(small_table(self.spark, SCHEMAS["model_runs"], [entry]), "runs")
 
     def save(self, run: Run, model: PipelineModel) -> None:
         """Save the run's model as the next version of its name. Earlier versions are never touched."""
@@ -83,6 +85,29 @@ class Registry:
         model.save(f"{versions.path}/version={version}")
         run.version = version
 
+    def register_rows(self, family: str, models: DataFrame) -> None:
+        """Register many models that are rows of a table, each as the next version of its ``model_name``.
+
+        Besides its coefficients, a row has the ``params`` and ``metrics`` of its run.
+        """
+        runs = self.runs()
+        latest = summarize(runs, ["model_name"], version="max(version)")
+        versioned = derive(
+            models.join(latest, "model_name", "left"),
+            version="coalesce(version, 0) + 1",
+            run_id=f"md5(concat('{uuid.uuid4().hex}', model_name))",
+            started_at="current_timestamp()",
+            status="'FINISHED'",
+        )
+        versioned = stage(versioned)
+        self._append(versioned.drop("params", "metrics", "started_at", "status"), f"models/{family}")
+        self._append(versioned.select(*runs.columns), "runs")
+
+    def latest_rows(self, family: str) -> DataFrame:
+        """The highest version of each model that ``register_rows`` stored under ``family``."""
+        latest = summarize(self.runs(), ["model_name"], run_id="max_by(run_id, version)")
+        return self.spark.read.parquet(f"{self.path}/models/{family}").drop("entry").join(latest, "run_id", "left_semi")
+
     def latest_version(self, model_name: str) -> int | None:
         return self.runs().where(F.col("model_name") == model_name).agg(F.max("version")).first()[0]
 

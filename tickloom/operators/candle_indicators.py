@@ -46,7 +46,7 @@ class Periods:
     macd_slow: int = 26
     macd_signal: int = 9
     bollinger: int = 20
-    bollinger_deviations: float = 2
+    bollinger_deviations: float = 2.0
     atr: int = 14
     adx: int = 14
     stochastic: int = 14

@@ -28,13 +28,19 @@ MODEL_INPUTS = (
 )
 
 
-def candle_examples(candles: DataFrame, horizon: int = HORIZON, periods: Periods = Periods()) -> DataFrame:
-    """Every candle with its 31 features, ``target`` and chronological ``split``."""
+def candle_examples(
+    candles: DataFrame, horizon: int = HORIZON, periods: Periods = Periods(), extras: Sequence[str] = ()
+) -> DataFrame:
+    """Every candle with its 31 features, ``target`` and chronological ``split``.
+
+    ``extras`` may name columns of the candles, and ``label_known_at``, the time of the candle that decides the target.
+    """
     series = Series.plan(candles, CANDLE_ORDER, before=periods.reach, after=horizon)
-    rows = add_windowed(add_target(series.spread(candles), series, "close", horizon), series, periods)
+    rows = derive(series.spread(candles), label_known_at=f"lead(ts, {horizon}) {series.in_order}")
+    rows = add_windowed(add_target(rows, series, "close", horizon), series, periods)
     rows = add_time_split(series.trim(rows), series)
-    rows = add_averages(rows, series, CANDLE_FEATURES, ("target", "split"), periods)
-    return rows.select("symbol", "ts", *CANDLE_FEATURES, "target", "split")
+    rows = add_averages(rows, series, CANDLE_FEATURES, ("target", "split", *extras), periods)
+    return rows.select("symbol", "ts", *CANDLE_FEATURES, "target", "split", *extras)
 
 
 def tick_examples(ticks: DataFrame, positions: bool = False) -> DataFrame:
@@ -56,6 +62,14 @@ def _model_inputs(rows: DataFrame, series: Series, extras: Sequence[str]) -> Dat
     return rows.select("tick_id", "symbol", "ts", *MODEL_INPUTS, *extras)
 
 
+def numbered_live_inputs(ticks: DataFrame) -> DataFrame:
+    """Every tick with its price, ``position``, its symbol's ``length``, and the model inputs as served live."""
+    series = Series.plan(ticks, TICK_ORDER, before=BUFFER_TICKS - 1)
+    rows = series.numbered(series.trim(add_live_indicators(series.spread(ticks), series)))
+    inputs = {name: finite(name) for name in MODEL_INPUTS}
+    return project(rows, "tick_id", "symbol", "ts", "price", "position", "length", **inputs)
+
+
 def serving_skew(ticks: DataFrame) -> DataFrame:
     """Per symbol and model input, how far the live value lies from the one that training sees."""
     series = Series.plan(ticks, TICK_ORDER, before=BUFFER_TICKS - 1)

@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tickloom.workspace import Folder
 
@@ -54,8 +58,13 @@ def stream_files(spark: SparkSession, path: str, schema: str, files_per_batch: i
     return reader.parquet(path)
 
 
+def small_table(spark: SparkSession, schema: str, rows: Sequence[Mapping[str, object]]) -> DataFrame:
+    """A few rows from Python as a local relation. Keys outside the schema are ignored, missing ones are null."""
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(schema))))
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
-    return spark.createDataFrame([], schema).where("false")
+    return spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{schema}>>))").where("false")
 
 
 def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:

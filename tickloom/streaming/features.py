@@ -16,7 +16,8 @@ from tickloom.operators.live_indicators import BUFFER_TICKS, LIVE_FEATURES, TICK
 from tickloom.operators.series import Series
 from tickloom.sources.messages import feed_ticks
 from tickloom.sources.tables import SCHEMAS
-from tickloom.streaming.job import StreamJob, cached
+from tickloom.streaming.job import StreamJob
+from tickloom.workspace import cached
 
 log = logging.getLogger(__name__)
 

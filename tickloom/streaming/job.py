@@ -8,8 +8,6 @@ them. The state also stays readable by anyone, and backfills and streams run the
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -48,13 +46,3 @@ class StreamJob(ABC):
 
     def keyed_table(self, name: str, schema: str, dated_by: str | None = None) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.folder}/{name}", schema, dated_by)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows at hand for several actions. Their lineage stays, so losing an executor loses nothing."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

@@ -13,7 +13,8 @@ from tickloom.operators.performance import add_rates, combine_summaries, profit_
 from tickloom.operators.series import Series
 from tickloom.operators.strategy import ORDER_STATUS, Strategy, position_after, signal, trade
 from tickloom.sources.tables import SCHEMAS
-from tickloom.streaming.job import StreamJob, cached
+from tickloom.streaming.job import StreamJob
+from tickloom.workspace import cached
 
 Predictor = Callable[[DataFrame], DataFrame]
 

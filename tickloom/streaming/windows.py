@@ -14,7 +14,8 @@ from tickloom.functions.columns import derive, project
 from tickloom.operators.asof import relevant_to
 from tickloom.operators.bars import OHLCV, merge_pieces, resample, tick_pieces
 from tickloom.operators.evaluation import add_up_tallies, judge, window_tallies
-from tickloom.streaming.job import StreamJob, cached
+from tickloom.streaming.job import StreamJob
+from tickloom.workspace import cached
 
 
 class MinuteBars(StreamJob):

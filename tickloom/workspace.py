@@ -72,6 +72,16 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows at hand for several actions. Their lineage stays, so losing an executor loses nothing."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 class Folder:
     """A folder on any file system that Hadoop can address."""
 
