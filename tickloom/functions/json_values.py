@@ -1,7 +1,8 @@
 """Strict reading of JSON that may be cut off, mistyped or not JSON at all.
 
 Values are parsed as variants, which keep apart what a typed schema would blur: an absent key from
-a null, and the number 5 from the text "5".
+a null, and the number 5 from the text "5". Converting a variant is costly, so each is turned just once
+into a *field*, a struct from which ``as_number``, ``as_string`` and the others only pick.
 """
 
 from __future__ import annotations
@@ -27,59 +28,80 @@ def parse_followed_by(text: str, marker: str, element_type: str) -> str:
     return f"from_json(concat('[', {text}, ',{marker}]'), 'array<{element_type}>', {_STRICT})"
 
 
-def as_text(value: str) -> str:
-    """A variant's content without quotes; null for a JSON null."""
-    return f"try_cast({value} AS string)"
+def decimal_value(text: str) -> str:
+    """The number that a text spells with digits, sign, fraction and exponent; null for any other text."""
+    return f"IF({text} RLIKE r'{DECIMAL_TEXT}', double({text}), NULL)"
 
 
-def is_numeric(value: str) -> str:
-    """Whether a variant is a JSON number or a string that spells one."""
-    return f"coalesce({as_text(value)} RLIKE r'{DECIMAL_TEXT}', false)"
+def to_fields(variants: str) -> str:
+    """Turn an array of variants into an array of fields."""
+    kinds = f"transform({variants}, value -> struct(value AS value, schema_of_variant(value) AS kind))"
+    text = "IF(field.kind = 'STRING', string(field.value), NULL)"
+    texts = f"transform({kinds}, field -> struct(field.value AS value, field.kind AS kind, {text} AS text))"
+    number = f"IF(field.kind IN ('STRING', 'BOOLEAN'), {decimal_value('field.text')}, try_cast(field.value AS double))"
+    kept = "field.value AS value, field.kind AS kind, field.text AS text"
+    return f"transform({texts}, field -> struct({kept}, {number} AS number))"
 
 
-def as_number(value: str) -> str:
+def is_present(field: str) -> str:
+    return f"({field}.kind IS NOT NULL)"
+
+
+def is_set(field: str) -> str:
+    """Whether a key is present with anything but a JSON null."""
+    return f"coalesce({field}.kind != 'VOID', false)"
+
+
+def is_numeric(field: str) -> str:
+    """Whether a field is a JSON number or decimal text."""
+    return f"({field}.number IS NOT NULL)"
+
+
+def as_number(field: str) -> str:
     """The finite value of a JSON number or decimal text; null for anything else."""
-    number = f"try_cast({value} AS double)"
-    return f"IF({is_numeric(value)} AND {is_finite(number)}, {number}, NULL)"
+    return f"IF({is_finite(f'{field}.number')}, {field}.number, NULL)"
 
 
-def as_integer(value: str) -> str:
-    """The value of a JSON integer; null for anything else, digits in a string included."""
-    return f"IF(schema_of_variant({value}) = 'BIGINT', try_cast({value} AS bigint), NULL)"
+def as_whole_number(field: str) -> str:
+    """The exact value of a JSON number or decimal text without a fractional part; null for anything else."""
+    return f"IF({field}.number % 1 = 0, try_cast(try_cast({field}.value AS decimal(38, 0)) AS bigint), NULL)"
 
 
-def as_string(value: str) -> str:
-    """The value of a JSON string; null for anything else."""
-    return f"IF(schema_of_variant({value}) = 'STRING', {as_text(value)}, NULL)"
+def as_integer(field: str) -> str:
+    """The value of a JSON integer; null for anything else, digits in a string included."""
+    return f"IF({field}.kind = 'BIGINT', bigint({field}.value), NULL)"
 
 
-def is_unset(value: str) -> str:
-    """Whether a key is absent or holds a JSON null."""
-    return f"({value} IS NULL OR is_variant_null({value}))"
+def as_string(field: str) -> str:
+    """The value of a JSON string; null for anything else."""
+    return f"{field}.text"
 
 
 class JsonObject:
     """Some case-sensitive keys of the JSON object in a text column.
 
-    After ``parse``, ``document[key]`` is the expression for that key's variant. It is null if the key
-    is absent or if the text is not one complete object, which ``is_complete`` tells.
+    After ``parse``, ``document[key]`` is the expression for that key's field. If the text is not one
+    complete object, which ``is_complete`` tells, all keys are absent.
     """
 
     def __init__(self, column: str, keys: Iterable[str] = ()):
         self.column = column
         self.keys = tuple(keys)
-        self.parsed = f"_{column}_parsed"
-        self.is_complete = (
-            f"coalesce(size({self.parsed}) = 2 AND get({self.parsed}, 0) IS NOT NULL"
-            f" AND get({self.parsed}, 1).{_END} IS NOT NULL, false)"
-        )
+        self.fields = f"_{column}_fields"
+        self.is_complete = f"({self.fields} IS NOT NULL)"
 
     def parse(self, rows: DataFrame) -> DataFrame:
-        """Add the parsed column. Its fields go by position, since Spark would not tell ``p`` from ``P``."""
-        by_name = "".join(f"`{key}`: variant, " for key in self.keys)
-        by_position = "".join(f"key_{index}: variant, " for index in range(len(self.keys)))
-        parsed = parse_followed_by(self.column, f'{{"{_END}": 1}}', f"struct<{by_name}{_END}: string>")
-        return derive_once(rows, self.parsed, f"CAST({parsed} AS array<struct<{by_position}{_END}: string>>)")
+        """Add the column of fields. Keys are renamed by position, since Spark would not tell ``p`` from ``P``."""
+        slots = [f"key_{index}" for index in range(len(self.keys))]
+        by_name, by_slot = (
+            "struct<{}{}: string>".format("".join(f"`{name}`: variant, " for name in names), _END)
+            for names in (self.keys, slots)
+        )
+        parsed = parse_followed_by(self.column, f'{{"{_END}": ""}}', by_name)
+        rows = derive_once(rows, "_pair", f"CAST({parsed} AS array<{by_slot}>)")
+        whole = f"size(_pair) = 2 AND get(_pair, 0) IS NOT NULL AND get(_pair, 1).{_END} IS NOT NULL"
+        variants = f"CAST(array({', '.join(f'get(_pair, 0).{slot}' for slot in slots)}) AS array<variant>)"
+        return derive_once(rows, self.fields, f"IF({whole}, {to_fields(variants)}, NULL)").drop("_pair")
 
     def __getitem__(self, key: str) -> str:
-        return f"IF({self.is_complete}, get({self.parsed}, 0).key_{self.keys.index(key)}, NULL)"
+        return f"{self.fields}[{self.keys.index(key)}]"

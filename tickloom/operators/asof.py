@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -19,6 +19,7 @@ def asof_join(
     latest: Mapping[str, str],
     *,
     following: Mapping[str, str] | None = None,
+    decode: Callable[[DataFrame], DataFrame] | None = None,
     max_age: timedelta | None = None,
     left_id: str | None = None,
     left_time: str = "ts",
@@ -29,36 +30,32 @@ def asof_join(
     ``latest`` maps new column names to expressions over that right row; among equal ``ts`` the highest
     ``right_id`` is the newest. They are null if there is no such row or it is older than ``max_age``.
     ``following`` does the same for the first right row strictly after the time, at any distance.
+    ``decode`` adds costly columns to the right rows for those expressions; planning does without it.
 
     Both sides are merged into one time line and the right values are carried along it, so the cost is
     one shuffle and no pair of rows is ever formed. ``left_id`` lets a crowd of left rows with one time be
     split. ``left_like`` is a cheap superset of a costly ``left``, on which the blocks are planned instead.
     """
     picks = {"_latest": {"_known_at": "ts", **latest}, **({"_following": following} if following else {})}
-    known = project(
-        right.where("symbol IS NOT NULL AND ts IS NOT NULL"),
-        "symbol",
-        _at="ts",
-        _side="0",
-        _tie=right_id,
-        **{name: _struct(fields) for name, fields in picks.items()},
-    )
+    right = right.where("symbol IS NOT NULL AND ts IS NOT NULL")
 
-    def time_line(rows: DataFrame) -> DataFrame:
-        asking = derive(rows, _at=f"timestamp(`{left_time}`)", _side="1", _tie=left_id or "0L")
+    def time_line(asking: DataFrame, known: DataFrame, **values: str) -> DataFrame:
+        asking = derive(asking, _at=f"timestamp(`{left_time}`)", _side="1", _tie=f"xxhash64({left_id or 0})")
+        known = project(known, "symbol", _at="ts", _side="0", _tie=right_id, **values)
         return asking.unionByName(known, allowMissingColumns=True)
 
     series = Series.plan(
-        time_line(left if left_like is None else left_like),
+        time_line(left if left_like is None else left_like, right),
         ("_at", "_side", "_tie"),
         before=1,
         after=1 if following else 0,
         neighbours="_side = 0",
     )
+    rows = time_line(left, decode(right) if decode else right, **{name: _struct(picks[name]) for name in picks})
     carried = {"_latest": f"last(_latest, true) {series.so_far}"}
     if following:
         carried["_following"] = f"lead(_following) IGNORE NULLS {series.in_order}"
-    rows = series.trim(derive(series.spread(time_line(left)), **carried)).where("_side = 1")
+    rows = series.trim(derive(series.spread(rows), **carried)).where("_side = 1")
     if max_age is not None:
         rows = derive(rows, _latest=f"IF(_at <= {shift('_latest._known_at', max_age)}, _latest, NULL)")
     return rows.select(

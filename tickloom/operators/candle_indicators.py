@@ -109,6 +109,10 @@ def add_windowed(rows: DataFrame, series: Series, periods: Periods) -> DataFrame
     There are three layers of windows over one sort: on the candles, on their changes, and on those results.
     """
     last, in_order = series.last, series.in_order
+    # The mean deviation is taken about each window's own mean, which no aggregate over the window can do.
+    earlier_typicals = {f"_typical_{back}": f"lag(_typical, {back}) {in_order}" for back in range(1, periods.cci)}
+    typical_sum = " + ".join(f"coalesce({name}, 0)" for name in ("_typical", *earlier_typicals))
+    distances = " + ".join(f"abs(coalesce({name}, _usual) - _usual)" for name in ("_typical", *earlier_typicals))
     rows = derive(
         derive(rows, _typical="(high + low + close) / 3"),
         _previous=f"lag(close) {in_order}",
@@ -119,17 +123,17 @@ def add_windowed(rows: DataFrame, series: Series, periods: Periods) -> DataFrame
         _highest=f"max(high) {last(periods.stochastic)}",
         _middle=f"avg(close) {last(periods.bollinger)}",
         _band=f"{double(periods.bollinger_deviations)} * stddev_samp(close) {last(periods.bollinger)}",
-        _usual=f"avg(_typical) {last(periods.cci)}",
-        _typicals=f"collect_list(_typical) {last(periods.cci)}",
+        _seen=f"row_number() {in_order}",
+        **earlier_typicals,
         sma_10=f"avg(close) {last(periods.sma_short)}",
         sma_20=f"avg(close) {last(periods.sma_medium)}",
         sma_50=f"avg(close) {last(periods.sma_long)}",
         volume_sma=f"avg(volume) {last(periods.volume)}",
     )
     rows = derive(
-        rows,
+        derive(rows, _usual=f"({typical_sum}) / least(_seen, {periods.cci})"),
         _true_range=true_range("high", "low", "_previous"),
-        _scatter="aggregate(_typicals, 0D, (total, price) -> total + abs(price - _usual)) / size(_typicals)",
+        _scatter=f"({distances}) / least(_seen, {periods.cci})",
         # A window without any range reads 5000, far outside the scale, which marks halted trading.
         _raw_k=ratio("100 * (close - _lowest)", "_highest - _lowest", 5000),
     )

@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 
 from tickloom.functions.columns import derive, derive_once, project
-from tickloom.functions.json_values import JsonObject, as_number, as_text, is_numeric
+from tickloom.functions.json_values import JsonObject, as_number, as_string, is_numeric, is_present, to_fields
 from tickloom.functions.timing import HOUR, MINUTE, elapsed_ms, shift
 from tickloom.operators.asof import asof_join, same_names
 from tickloom.operators.live_indicators import INDICATOR_FEATURES, LIVE_FEATURES, QUOTE_FEATURES
@@ -18,16 +18,14 @@ PRICE_LIFETIME = MINUTE
 STORED_FEATURES = (*QUOTE_FEATURES, *INDICATOR_FEATURES, "latency_ms", "data_age_ms")
 
 
-def to_snapshots(features: DataFrame, row_id: str = "tick_id") -> DataFrame:
-    """Live feature rows in the shape of the snapshot table."""
-    return project(
-        features, snapshot_id=row_id, ts="ts", symbol="symbol", features=f"to_json(struct({', '.join(LIVE_FEATURES)}))"
-    )
+def add_snapshot(features: DataFrame) -> DataFrame:
+    """Add the columns that make rows of live features readable as snapshots."""
+    return derive(features, snapshot_id="tick_id", features=f"to_json(struct({', '.join(LIVE_FEATURES)}))")
 
 
-def _is_usable(value: str) -> str:
+def _is_usable(field: str) -> str:
     """A number, or one of the spellings of a non-finite one, which the model is given as 0."""
-    return f"({is_numeric(value)} OR coalesce({as_text(value)} IN ('nan', 'inf', '-inf'), false))"
+    return f"({is_numeric(field)} OR coalesce({as_string(field)} IN ('nan', 'inf', '-inf'), false))"
 
 
 def snapshot_vectors(snapshots: DataFrame) -> DataFrame:
@@ -37,11 +35,11 @@ def snapshot_vectors(snapshots: DataFrame) -> DataFrame:
     an input holds anything else.
     """
     document = JsonObject("features", MODEL_INPUTS)
-    values = [document[name] for name in MODEL_INPUTS]
-    readable = " AND ".join([document.is_complete, *(f"({value} IS NULL OR {_is_usable(value)})" for value in values)])
-    numbers = f"IF({readable}, array({', '.join(map(as_number, values))}), NULL)"
+    fields = [document[name] for name in MODEL_INPUTS]
+    numbers = [as_number(field) for field in fields]
+    checks = [document.is_complete, *(f"({_is_usable(field)} OR NOT {is_present(field)})" for field in fields)]
     return project(
-        derive(document.parse(snapshots), _numbers=numbers),
+        derive(document.parse(snapshots), _numbers=f"IF({' AND '.join(checks)}, array({', '.join(numbers)}), NULL)"),
         *(name for name in snapshots.columns if name != "features"),
         feature_vector="transform(_numbers, number -> coalesce(number, 0))",
         defaulted="array_size(_numbers) - array_size(array_compact(_numbers))",
@@ -51,9 +49,10 @@ def snapshot_vectors(snapshots: DataFrame) -> DataFrame:
 def posted_vectors(requests: DataFrame) -> DataFrame:
     """Add the ``feature_vector`` of a posted ``body``; null unless all its features, used or not, are usable."""
     document = JsonObject("body", ["features"])
-    rows = derive_once(document.parse(requests), "_posted", f"try_cast({document['features']} AS map<string, variant>)")
+    rows = derive(document.parse(requests), _object=f"try_cast({document['features']}.value AS map<string, variant>)")
+    rows = derive_once(rows, "_posted", f"map_from_arrays(map_keys(_object), {to_fields('map_values(_object)')})")
     inputs = ", ".join(f"coalesce({as_number(f'_posted[{name!r}]')}, 0)" for name in MODEL_INPUTS)
-    valid = f"forall(map_values(_posted), value -> {_is_usable('value')})"
+    valid = f"forall(map_values(_posted), field -> {_is_usable('field')})"
     return project(rows, *requests.columns, feature_vector=f"IF({valid}, array({inputs}), NULL)")
 
 
@@ -63,7 +62,9 @@ def lookup_vectors(requests: DataFrame, snapshots: DataFrame, lifetime: timedelt
     An unreadable snapshot has overwritten its predecessor, so no older one stands in for it.
     """
     fields = {"_stored_at": "ts", **same_names("snapshot_id", "feature_vector")}
-    rows = asof_join(requests, snapshot_vectors(snapshots), "snapshot_id", fields, max_age=lifetime, left_id="request_id")
+    rows = asof_join(
+        requests, snapshots, "snapshot_id", fields, decode=snapshot_vectors, max_age=lifetime, left_id="request_id"
+    )
     return derive(rows, age_ms=elapsed_ms("_stored_at", "ts"), available="feature_vector IS NOT NULL").drop("_stored_at")
 
 
@@ -92,9 +93,10 @@ def features_as_of(
     fields |= {name: as_number(document[name]) for name in STORED_FEATURES}
     return asof_join(
         entities,
-        document.parse(snapshots),
+        snapshots,
         "snapshot_id",
         {prefix + name: formula for name, formula in fields.items()},
+        decode=document.parse,
         max_age=lifetime,
         left_id=entity_id,
         left_time=time,

@@ -39,13 +39,13 @@ def label_candles(candles: DataFrame, horizon: int = HORIZON, unknown_as_null: b
     rows = series.trim(add_target(series.spread(candles), series, "close", horizon))
     if unknown_as_null:
         rows = derive(rows, target="IF(future_close IS NULL, NULL, target)")
-    return add_time_split(rows, series).select("symbol", "ts", "close", "future_close", "target", "position", "split")
+    return add_time_split(rows, series, candles).select("symbol", "ts", "close", "future_close", "target", "position", "split")
 
 
-def add_time_split(rows: DataFrame, series: Series) -> DataFrame:
+def add_time_split(rows: DataFrame, series: Series, source: DataFrame) -> DataFrame:
     """Add ``position`` and ``split``: of each symbol, the first 70% train, the next 10% val, the rest test."""
     return derive(
-        series.numbered(rows),
+        series.numbered(rows, source),
         split="CASE WHEN position <= 7 * length div 10 THEN 'train'"
         " WHEN position <= 8 * length div 10 THEN 'val' ELSE 'test' END",
     )

@@ -19,10 +19,10 @@ Short keys are never cut, and a table without long keys gets the plain per-key p
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import derive, project, summarize
@@ -32,8 +32,12 @@ BLOCK = "_block"
 BLOCK_ROWS_SETTING = "spark.tickloom.blockRows"
 
 SMALL_TABLE_ROWS = 250_000
-MIN_BLOCK_ROWS = 25_000
+MIN_BLOCK_ROWS = 10_000
 USUAL_BLOCK_ROWS = 1_000_000
+MIN_TASK_ROWS = 18_000
+# Keys and blocks reach tasks by hash, so it takes several of each per core for the cores to finish together.
+BLOCKS_PER_CORE = 12
+TASKS_PER_CORE = 3
 # Bounds the sample, the collected cuts and every broadcast carry, whatever the size of the table.
 MAX_CUTS = 50_000
 SAMPLES_PER_BLOCK = 64
@@ -41,32 +45,61 @@ SAMPLES_PER_BLOCK = 64
 SAMPLES_PER_OVERLAP_ROW = 8
 
 
-def block_rows(spark: SparkSession, total: int) -> int:
-    """The block size for a table of ``total`` rows: a few blocks per core, unless the session sets one."""
-    configured = spark.conf.get(BLOCK_ROWS_SETTING, None)
-    if configured:
-        wanted = int(configured)
-    elif total <= SMALL_TABLE_ROWS:
-        wanted = SMALL_TABLE_ROWS
-    else:
-        share = total // (4 * spark.sparkContext.defaultParallelism)
-        wanted = min(USUAL_BLOCK_ROWS, max(MIN_BLOCK_ROWS, share))
-    return max(wanted, total // MAX_CUTS + 1)
+@dataclass(frozen=True)
+class Sizing:
+    """How a table is divided: over ``tasks``, with keys above ``longest_whole`` rows cut to about ``block_rows``."""
+
+    total: int
+    longest_whole: int
+    block_rows: int
+    tasks: int
 
+    @classmethod
+    def of(cls, rows: DataFrame) -> Sizing:
+        """By default a key is cut if it exceeds one core's share of the table, or the usual block."""
+        total, spark = rows.count(), rows.sparkSession
+        cores = spark.sparkContext.defaultParallelism
+        if configured := spark.conf.get(BLOCK_ROWS_SETTING, None):
+            whole = block = int(configured)
+        elif total <= SMALL_TABLE_ROWS:
+            whole = block = SMALL_TABLE_ROWS
+        else:
+            share = total // cores
+            whole, block = (min(max(size, MIN_BLOCK_ROWS), USUAL_BLOCK_ROWS) for size in (share, share // BLOCKS_PER_CORE))
+        least = total // MAX_CUTS + 1
+        tasks = max(1, min(total // MIN_TASK_ROWS, TASKS_PER_CORE * cores), total // max(USUAL_BLOCK_ROWS, least))
+        return cls(total, max(whole, least), max(block, least), tasks)
 
-def fits_one_block(rows: DataFrame) -> bool:
-    total = rows.count()
-    return total <= block_rows(rows.sparkSession, total)
+    @property
+    def fits_one_task(self) -> bool:
+        return self.total <= self.longest_whole
 
 
 @dataclass(frozen=True)
 class _Cuts:
-    """Expressions that place a row: in its own block, and in the range of blocks that need a copy."""
+    """Sorted lists of points in the table's order, as JSON. A row's block is the number of cuts up to its own point.
+
+    Likewise, counting the points that the cuts' overlaps reach gives the first and last block that need the row.
+    """
 
     is_cut: Column
-    block: Column
-    first_block: Column
-    last_block: Column
+    is_neighbour: str
+    point: str
+    point_type: str
+    lists: Mapping[str, Sequence[str]]
+
+    def locate(self, rows: DataFrame, names: Sequence[str]) -> DataFrame:
+        """Add each row's count for the named lists, by a binary search that is unrolled into generated code."""
+        rows = rows.withColumn("_point", F.when(self.is_cut, F.expr(self.point)))
+        rows = derive(rows, **dict.fromkeys(names, "0"))
+        for power in reversed(range(len(self.lists["_home"]).bit_length())):
+            rows = rows.withColumns({name: self._next_bit(name, 2**power) for name in names})
+        return rows.drop("_point")
+
+    def _next_bit(self, name: str, stride: int) -> Column:
+        pivots = ",".join(self.lists[name][stride - 1 :: 2 * stride])
+        pivot = F.get(F.from_json(F.lit(f"[{pivots}]"), f"array<{self.point_type}>"), name)
+        return F.when(pivot <= F.col("_point"), F.expr(f"2 * {name} + 1")).otherwise(F.expr(f"2 * {name}"))
 
 
 @dataclass(frozen=True)
@@ -77,6 +110,7 @@ class Series:
     key: str = "symbol"
     lanes: tuple[str, ...] = ()
     cuts: _Cuts | None = None
+    tasks: int | None = None
 
     @classmethod
     def plan(
@@ -88,17 +122,16 @@ class Series:
         after: int = 0,
         neighbours: str = "true",
     ) -> Series:
-        """Choose the cuts for ``rows``, from their count and a sample of the key and order columns.
+        """Choose the cuts for ``rows``, from the keys' row counts and a sample of the key and order columns.
 
         Windows may reach ``before`` rows back and ``after`` rows ahead, counting and seeing only rows
         for which ``neighbours`` holds. Without overlap the cuts also serve any subset of ``rows``.
         """
-        series = cls(tuple(order), key)
-        total = rows.count()
-        size = block_rows(rows.sparkSession, total)
-        if total <= size:
+        sizing = Sizing.of(rows)
+        series = cls(tuple(order), key, tasks=sizing.tasks)
+        if sizing.fits_one_task or rows.groupBy(key).count().where(f"count > {sizing.longest_whole}").isEmpty():
             return series
-        return replace(series, cuts=_find_cuts(rows, series, size, before, after, neighbours))
+        return replace(series, cuts=_find_cuts(rows, series, sizing, before, after, neighbours))
 
     @classmethod
     def plan_derived(
@@ -108,7 +141,7 @@ class Series:
 
         Unless the source is small they are staged first; go on with the returned rows.
         """
-        if fits_one_block(source):
+        if Sizing.of(source).fits_one_task:
             return cls(tuple(order), key), rows
         rows = stage(rows)
         return cls.plan(rows, order, key, before), rows
@@ -154,18 +187,25 @@ class Series:
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Put every row in its block."""
-        return rows.withColumn(BLOCK, self.cuts.block) if self.is_split else rows
+        return self.cuts.locate(rows, ["_home"]).withColumnRenamed("_home", BLOCK) if self.is_split else rows
 
     def spread(self, rows: DataFrame) -> DataFrame:
-        """Put every row in its block, and a copy in each other block whose windows may reach it."""
-        if not self.is_split:
-            return rows
-        blocks = F.explode(F.sequence(self.cuts.first_block, self.cuts.last_block))
-        return rows.withColumn("_home", self.cuts.block).withColumn(BLOCK, blocks)
+        """Put every row in its block, and a copy in each other block whose windows may reach it.
+
+        The shuffle is sized by the row count. Spark would go by bytes, and windows cost more than their bytes suggest.
+        """
+        rows = self._with_copies(rows) if self.is_split else rows
+        return rows.repartition(self.tasks, *self.partition) if self.tasks else rows
+
+    def _with_copies(self, rows: DataFrame) -> DataFrame:
+        first, last = (f"{name} - _home" if name in self.cuts.lists else "0" for name in ("_first", "_last"))
+        distances = f"explode(IF({self.cuts.is_neighbour}, sequence({first}, {last}), array(0))) AS _from_home"
+        copies = self.cuts.locate(rows, list(self.cuts.lists)).selectExpr("*", distances)
+        return derive(copies, **{BLOCK: "_home + _from_home"}).drop(*self.cuts.lists)
 
     def trim(self, rows: DataFrame) -> DataFrame:
         """Drop the copies that ``spread`` made."""
-        return rows.where(f"{BLOCK} = _home").drop("_home") if self.is_split else rows
+        return rows.where("_from_home = 0").drop("_from_home") if self.is_split else rows
 
     def keep(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Narrow ``rows`` to ``columns`` and whatever else the windows need."""
@@ -198,8 +238,11 @@ class Series:
         completed = {name: f"{name} + coalesce({carried[name]}, 0)" for name in terms}
         return derive(self.attach(summed, totals), **completed).drop(*carried.values())
 
-    def numbered(self, rows: DataFrame) -> DataFrame:
-        """Add each row's ``position`` in its key, counted from 1, and the key's ``length``."""
+    def numbered(self, rows: DataFrame, source: DataFrame | None = None) -> DataFrame:
+        """Add each row's ``position`` in its key, counted from 1, and the key's ``length``.
+
+        For rows that were spread, pass the ``source`` from before, on which blocks are counted without a shuffle.
+        """
         counted = derive(
             rows,
             position=f"bigint(row_number() {self.in_order})",
@@ -208,7 +251,7 @@ class Series:
         if not self.is_split:
             return counted
         sizes = project(
-            self.block_summary(rows, _rows="count(*)"),
+            self.block_summary(rows if source is None else self.assign(source), _rows="count(*)"),
             *self.partition,
             _offset=f"sum(_rows) {self.earlier_blocks}",
             _length=f"sum(_rows) OVER (PARTITION BY {', '.join(self.keys)})",
@@ -230,7 +273,7 @@ class Series:
         return derive(self.attach(lagged, ends), **{name: f"coalesce({name}, _carried)"}).drop("_carried")
 
 
-def _find_cuts(rows: DataFrame, series: Series, size: int, before: int, after: int, neighbours: str) -> _Cuts | None:
+def _find_cuts(rows: DataFrame, series: Series, sizing: Sizing, before: int, after: int, neighbours: str) -> _Cuts | None:
     """Cut at every ``step``-th sampled row of a key, and note how far each cut's overlap reaches."""
     key = series.key
     types = dict(rows.dtypes)
@@ -241,45 +284,26 @@ def _find_cuts(rows: DataFrame, series: Series, size: int, before: int, after: i
         fields = ", ".join(f"'field_{index}', {value}" for index, value in enumerate([key, side, *order]))
         return f"named_struct({fields})"
 
-    step = min(size, max(SAMPLES_PER_BLOCK, SAMPLES_PER_OVERLAP_ROW * (before + after)))
-    sample = derive(rows.sample(step / size, seed=0), _neighbour=f"IF({neighbours}, {point(0)}, NULL)")
-    sample = derive(
-        series.numbered(sample),
-        _cut=point(0),
-        _reach_back=f"coalesce(lag(_neighbour, {max(before, 1)}) IGNORE NULLS {series.in_order}, {point(-1)})",
-        _reach_ahead=f"coalesce(lead(_neighbour, {max(after, 1)}) IGNORE NULLS {series.in_order}, {point(1)})",
-    )
-    chosen = sample.where(f"position % {step} = 0 AND length - position >= {step // 2} AND {key} IS NOT NULL")
-    lists = ("_cut", "_reach_back", "_reach_ahead")
+    step = min(sizing.block_rows, max(SAMPLES_PER_BLOCK, SAMPLES_PER_OVERLAP_ROW * (before + after)))
+    share = step / sizing.block_rows
+    sample = derive(rows.sample(share, seed=0), _neighbour=f"IF({neighbours}, {point(0)}, NULL)")
+    lists = {"_home": point(0)}
+    if before:
+        lists["_last"] = f"coalesce(lag(_neighbour, {before}) IGNORE NULLS {series.in_order}, {point(-1)})"
+    if after:
+        # This is the first point that the block before the cut no longer needs.
+        lists["_first"] = f"coalesce(lead(_neighbour, {after + 1}) IGNORE NULLS {series.in_order}, {point(1)})"
+    sample = derive(series.numbered(sample), **lists)
+    too_long = sample.where(f"length > {share * sizing.longest_whole} AND {key} IS NOT NULL")
+    chosen = too_long.where(f"position % {step} = 0 AND length - position >= {step // 2}")
     cuts = project(chosen, key, "position", **{name: f"to_json({name})" for name in lists}).collect()
     if not cuts:
         return None
     cuts.sort(key=lambda cut: (cut[key], cut["position"]))
-
-    list_type = f"array<{dict(sample.dtypes)['_cut']}>"
-    here = F.expr(point(0))
-    is_cut = F.col(key).isin(sorted({cut[key] for cut in cuts}))
-    is_copied = is_cut & F.expr(neighbours)
-    home = F.col("_home")
-
-    def passed(name: str, inclusive: bool) -> Column:
-        points = F.from_json(F.lit(f"[{','.join(cut[name] for cut in cuts)}]"), list_type)
-        return _count_below(points, len(cuts), here, inclusive)
-
     return _Cuts(
-        is_cut=is_cut,
-        block=F.when(is_cut, passed("_cut", inclusive=True)).otherwise(0),
-        first_block=F.when(is_copied, passed("_reach_ahead", inclusive=False)).otherwise(home) if after else home,
-        last_block=F.when(is_copied, passed("_reach_back", inclusive=True)).otherwise(home) if before else home,
+        is_cut=F.col(key).isin(sorted({cut[key] for cut in cuts})),
+        is_neighbour=neighbours,
+        point=point(0),
+        point_type=dict(sample.dtypes)["_home"],
+        lists={name: [cut[name] for cut in cuts] for name in lists},
     )
-
-
-def _count_below(points: Column, length: int, value: Column, inclusive: bool) -> Column:
-    """Binary search: how many of the sorted ``points`` lie below ``value``."""
-
-    def advance(found: Column, stride: Column) -> Column:
-        candidate = F.get(points, found + stride - 1)
-        return F.when(candidate <= value if inclusive else candidate < value, found + stride).otherwise(found)
-
-    strides = [2**power for power in reversed(range(length.bit_length()))]
-    return F.aggregate(F.lit(strides), F.lit(0), advance)

@@ -38,7 +38,7 @@ def candle_examples(
     series = Series.plan(candles, CANDLE_ORDER, before=periods.reach, after=horizon)
     rows = derive(series.spread(candles), label_known_at=f"lead(ts, {horizon}) {series.in_order}")
     rows = add_windowed(add_target(rows, series, "close", horizon), series, periods)
-    rows = add_time_split(series.trim(rows), series)
+    rows = add_time_split(series.trim(rows), series, candles)
     rows = add_averages(rows, series, CANDLE_FEATURES, ("target", "split", *extras), periods)
     return rows.select("symbol", "ts", *CANDLE_FEATURES, "target", "split", *extras)
 
@@ -51,7 +51,7 @@ def tick_examples(ticks: DataFrame, positions: bool = False) -> DataFrame:
     series = Series.plan(ticks, TICK_ORDER, before=WARM_UP_TICKS, after=1)
     rows = series.trim(add_history_windows(add_target(series.spread(ticks), series, "price", 1), series))
     extras = ("target", "position", "length") if positions else ("target",)
-    return _model_inputs(series.numbered(rows) if positions else rows, series, extras)
+    return _model_inputs(series.numbered(rows, ticks) if positions else rows, series, extras)
 
 
 def _model_inputs(rows: DataFrame, series: Series, extras: Sequence[str]) -> DataFrame:
@@ -65,7 +65,7 @@ def _model_inputs(rows: DataFrame, series: Series, extras: Sequence[str]) -> Dat
 def numbered_live_inputs(ticks: DataFrame) -> DataFrame:
     """Every tick with its price, ``position``, its symbol's ``length``, and the model inputs as served live."""
     series = Series.plan(ticks, TICK_ORDER, before=BUFFER_TICKS - 1)
-    rows = series.numbered(series.trim(add_live_indicators(series.spread(ticks), series)))
+    rows = series.numbered(series.trim(add_live_indicators(series.spread(ticks), series)), ticks)
     inputs = {name: finite(name) for name in MODEL_INPUTS}
     return project(rows, "tick_id", "symbol", "ts", "price", "position", "length", **inputs)
 

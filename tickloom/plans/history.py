@@ -45,7 +45,9 @@ def failed_kline_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_candle_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store one sorted history per symbol and timeframe, in which the first fetch of each candle wins."""
     history = first_versions(_decoded(spark, data_dir))
-    return write_histories(history, f"{output_root(spark, output_dir)}/candle_history", within=("timeframe",))
+    path = f"{output_root(spark, output_dir)}/candle_history"
+    write_histories(history, path, within=("timeframe",))
+    return spark.read.schema(history.schema).parquet(path).select(*history.columns)
 
 
 def candle_fetch_cursor(spark: SparkSession, data_dir: str) -> DataFrame:

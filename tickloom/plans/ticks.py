@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.functions.columns import project
 from tickloom.functions.timing import TIMEFRAMES
 from tickloom.operators.bars import OHLCV, resample_all, tick_pieces
-from tickloom.operators.feature_store import to_snapshots
+from tickloom.operators.feature_store import add_snapshot
 from tickloom.operators.history_indicators import BAND_FEATURES, MOMENTUM_FEATURES, history_macd, history_windows
 from tickloom.operators.live_indicators import QUOTE_FEATURES, add_quote_features, live_features
 from tickloom.operators.smoothing import MACD_COLUMNS
@@ -24,10 +24,13 @@ def _live(spark: SparkSession, data_dir: str, *features: str) -> DataFrame:
 
 
 def tick_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Backfill the 25 live features of every archived tick, and store them as snapshots by day."""
+    """Backfill the 25 live features of every archived tick, and store them as snapshots by day.
+
+    The table has each feature as a column too, so that bulk readers need not parse the JSON.
+    """
     features = live_features(read_table(spark, data_dir, "market_ticks"))
-    write_by_day(to_snapshots(features), f"{output_root(spark, output_dir)}/feature_snapshots")
-    return features
+    stored = write_by_day(add_snapshot(features), f"{output_root(spark, output_dir)}/feature_snapshots")
+    return stored.select(*features.columns)
 
 
 def tick_quote_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,12 +17,10 @@ LONG_ENOUGH = 50_000
 SYMBOL_FOLDER = "concat(regexp_replace(left(symbol, 24), '[^A-Za-z0-9]', '_'), '-', hex(xxhash64(symbol)))"
 
 
-def write_histories(candles: DataFrame, path: str, within: tuple[str, ...] = ()) -> DataFrame:
-    """Replace the stored history of each symbol in ``candles``, sorted by time, and return all stored ones."""
-    filed = derive(candles, symbol_folder=SYMBOL_FOLDER)
+def write_histories(candles: DataFrame, path: str, within: tuple[str, ...] = ()) -> None:
+    """Replace the stored history of each symbol (and value of ``within``) in ``candles``, sorted by time."""
     folders = ["symbol_folder", *within]
-    replace_partitions(clustered(filed, folders, ["ts"]), path, folders)
-    return candles.sparkSession.read.schema(filed.schema).parquet(path).select(*candles.columns)
+    replace_partitions(clustered(derive(candles, symbol_folder=SYMBOL_FOLDER), folders, ["ts"]), path, folders)
 
 
 class CandleCache:

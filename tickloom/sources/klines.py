@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tickloom.functions.columns import derive, derive_once, first_broken, project, summarize
-from tickloom.functions.json_values import as_integer, as_number, parse_followed_by
+from tickloom.functions.json_values import decimal_value, parse_followed_by
+from tickloom.functions.numeric import is_finite
 from tickloom.functions.timing import timeframe_ms
 from tickloom.operators.asof import oldest
 from tickloom.operators.bars import OHLCV
@@ -21,21 +22,22 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     A body is an array of arrays that start with the open time and open, high, low, close and volume.
     One bad candle fails the whole page, since a partly stored page would hide a gap from the cursor.
     """
-    rows = derive_once(pages, "_parsed", parse_followed_by("body", '[["end"]]', "array<array<variant>>"))
-    opened = as_integer("get(cells, 0)")
-    fields = [
-        f"timestamp_millis(IF({opened} BETWEEN {_EARLIEST_MS} AND {_LATEST_MS}, {opened}, NULL)) AS ts",
-        *(f"{as_number(f'get(cells, {index})')} AS {name}" for index, name in enumerate(OHLCV, start=1)),
-    ]
-    is_complete = "size(_parsed) = 2 AND to_json(get(_parsed, 1)) = '[[\"end\"]]'"
-    decoded = f"IF({is_complete}, transform(get(_parsed, 0), cells -> struct({', '.join(fields)})), NULL)"
-    has_hole = " OR ".join(f"candle.{name} IS NULL" for name in ("ts", *OHLCV))
+    rows = derive_once(pages, "_pair", parse_followed_by("body", '[["end"]]', "array<array<string>>"))
+    opened = r"IF(get(cells, 0) RLIKE r'^-?\d+\z', try_cast(get(cells, 0) AS bigint), NULL)"
+    amounts = (f"{decimal_value(f'get(cells, {index})')} AS {name}" for index, name in enumerate(OHLCV, start=1))
+    is_complete = "size(_pair) = 2 AND get(_pair, 1) = array(array('end'))"
+    decoded = f"transform(get(_pair, 0), cells -> struct({opened} AS opened, {', '.join(amounts)}))"
+    rows = derive_once(rows, "candles", f"IF({is_complete}, {decoded}, NULL)")
+    checks = [f"candle.opened BETWEEN {_EARLIEST_MS} AND {_LATEST_MS}", *(is_finite(f"candle.{name}") for name in OHLCV)]
+    # Cells read as text do not show whether they were quoted. Only a suspect body pays for finding out.
+    has_quoted_time = r"""body RLIKE r'\[\s*"' AND exists(
+        from_json(body, 'array<array<variant>>'), cells -> schema_of_variant(get(cells, 0)) = 'STRING')"""
     failures = {
         "the request did not succeed": "NOT http_status <=> 200",
         "the body is not a JSON array of arrays": "candles IS NULL",
-        "a candle is unreadable": f"exists(candles, candle -> {has_hole})",
+        "a candle is unreadable": f"exists(candles, candle -> ({' AND '.join(checks)}) IS NOT TRUE)",
+        "an open time is text": has_quoted_time,
     }
-    rows = derive_once(rows, "candles", decoded)
     return project(rows, "page_id", "symbol", "timeframe", "http_status", "candles", failure=first_broken(failures))
 
 
@@ -46,7 +48,8 @@ def failed_pages(parsed: DataFrame) -> DataFrame:
 def page_candles(parsed: DataFrame) -> DataFrame:
     """Every candle of every good page, overlaps included, with its ``position`` in the page."""
     rows = parsed.where("failure IS NULL").selectExpr("page_id", "symbol", "timeframe", "posexplode(candles)")
-    return rows.selectExpr("page_id", "pos + 1 AS position", "symbol", "timeframe", "col.*")
+    amounts = {name: f"col.{name}" for name in OHLCV}
+    return project(rows, "page_id", "pos + 1 AS position", "symbol", "timeframe", ts="timestamp_millis(col.opened)", **amounts)
 
 
 def first_versions(candles: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tickloom.functions.columns import derive, first_broken, project
-from tickloom.functions.json_values import JsonObject, as_integer, as_number, as_string, as_text, is_numeric, is_unset
+from tickloom.functions.json_values import JsonObject, as_integer, as_number, as_string, as_whole_number, is_present, is_set
 from tickloom.functions.timing import elapsed_ms, parse_iso
 from tickloom.operators.live_indicators import TICK_INPUTS
 from tickloom.sources.market_store import TEXT_LIMITS
@@ -49,14 +49,13 @@ def frames_to_messages(frames: DataFrame) -> DataFrame:
     An absent field counts as 0, but one that is there and is not a number rejects the frame.
     """
     frame = JsonObject("payload", [*FRAME_KEYS.values(), TRADES_KEY, EVENT_TIME_KEY])
-    count = f"try_cast({as_text(frame[TRADES_KEY])} AS decimal(38, 18))"
     rows = derive(
         frame.parse(frames),
         **{name: as_number(frame[key]) for name, key in FRAME_KEYS.items()},
-        trades_count=f"IF({is_numeric(frame[TRADES_KEY])} AND {count} % 1 = 0, try_cast({count} AS bigint), NULL)",
+        trades_count=as_whole_number(frame[TRADES_KEY]),
     )
     keys = {**FRAME_KEYS, "trades_count": TRADES_KEY}
-    unreadable = {f"{name} is unreadable": f"{name} IS NULL AND {frame[key]} IS NOT NULL" for name, key in keys.items()}
+    unreadable = {f"{name} is unreadable": f"{name} IS NULL AND {is_present(frame[key])}" for name, key in keys.items()}
     rows = derive(
         rows,
         rejection=first_broken({NOT_AN_OBJECT: f"NOT {frame.is_complete}", **unreadable}),
@@ -84,12 +83,15 @@ def published_ticks(messages: DataFrame) -> DataFrame:
 
 
 def archive_ticks(messages: DataFrame) -> DataFrame:
-    """Validate messages against the archive's column rules, filling in what they leave unset."""
+    """Validate messages against the archive's column rules, filling in what they leave unset.
+
+    Only a rejected message keeps its ``payload``.
+    """
     numbers = ("price", "volume", "bid", "ask")
     message = JsonObject("payload", ["timestamp", "symbol", *numbers, "source"])
     rows = derive(
-        derive(message.parse(messages), timestamp=as_text(message["timestamp"])),
-        timestamp=parse_iso("timestamp"),
+        message.parse(messages),
+        timestamp=parse_iso(as_string(message["timestamp"])),
         **{name: as_string(message[name]) for name in ("symbol", "source")},
         **{name: as_number(message[name]) for name in numbers},
     )
@@ -97,14 +99,14 @@ def archive_ticks(messages: DataFrame) -> DataFrame:
         NOT_AN_OBJECT: f"NOT {message.is_complete}",
         "symbol is missing": "symbol IS NULL",
         **{f"{name} is too long": f"length({name}) > {TEXT_LIMITS[name]}" for name in ("symbol", "source")},
-        **{f"{name} is unreadable": f"{name} IS NULL AND NOT {is_unset(message[name])}" for name in message.keys},
+        **{f"{name} is unreadable": f"{name} IS NULL AND {is_set(message[name])}" for name in message.keys},
     }
     return project(
-        rows,
+        derive(rows, rejection=first_broken(rules)),
         "message_id",
         "logged_at",
-        "payload",
-        rejection=first_broken(rules),
+        "rejection",
+        payload="IF(rejection IS NULL, NULL, payload)",
         ts="coalesce(timestamp, logged_at)",
         symbol="symbol",
         **{name: f"coalesce({name}, 0)" for name in numbers},
@@ -118,22 +120,24 @@ def feed_ticks(messages: DataFrame, numbers: tuple[str, ...] = TICK_INPUTS) -> D
     ``data_age_ms`` is 0 unless the message's time is readable and has a zone.
     """
     message = JsonObject("payload", ["timestamp", "symbol", *numbers])
+    sent = parse_iso(as_string(message["timestamp"]), need_zone=True)
     return project(
-        derive(message.parse(messages), _sent=as_text(message["timestamp"])),
+        message.parse(messages),
         "message_id",
         ts="logged_at",
         symbol=as_string(message["symbol"]),
         **{name: as_number(message[name]) for name in numbers},
-        data_age_ms=f"coalesce({elapsed_ms(parse_iso('_sent', need_zone=True), 'logged_at')}, 0)",
+        data_age_ms=f"coalesce({elapsed_ms(sent, 'logged_at')}, 0)",
     ).where("symbol IS NOT NULL")
 
 
 def delivery_latencies(messages: DataFrame) -> DataFrame:
     """How long each readable message took to reach the topic; 0 if its clock is ahead or unreadable."""
     message = JsonObject("payload", ["timestamp", "symbol"])
+    sent = parse_iso(as_string(message["timestamp"]))
     return project(
-        derive(message.parse(messages).where(message.is_complete), _sent=as_text(message["timestamp"])),
+        message.parse(messages).where(message.is_complete),
         "message_id",
         symbol=as_string(message["symbol"]),
-        latency_ms=f"greatest({elapsed_ms(parse_iso('_sent'), 'logged_at')}, 0)",
+        latency_ms=f"greatest({elapsed_ms(sent, 'logged_at')}, 0)",
     )

@@ -21,11 +21,15 @@ def clustered(rows: DataFrame, partition_by: Sequence[str], sort_by: Sequence[st
 
 
 def write_by_day(
-    rows: DataFrame, path: str, sort_by: Sequence[str | Column] = (), within: Sequence[str] = ()
+    rows: DataFrame, path: str, sort_by: Sequence[str | Column] | None = None, within: Sequence[str] = ()
 ) -> DataFrame:
-    """Store rows by the columns ``within`` and the UTC ``day`` of ``ts``, and return the stored table."""
+    """Store rows by the columns ``within`` and the UTC ``day`` of ``ts``, and return the stored table.
+
+    With ``sort_by`` the rows are shuffled into few, sorted files. Without it each task writes what it holds.
+    """
     dated = derive(rows, day=utc_day("ts"))
-    replace_partitions(clustered(dated, [*within, "day"], sort_by), path, [*within, "day"])
+    folders = [*within, "day"]
+    replace_partitions(dated if sort_by is None else clustered(dated, folders, sort_by), path, folders)
     return rows.sparkSession.read.schema(dated.schema).parquet(path)
 
 

@@ -31,6 +31,7 @@ SCHEMAS = {
     "model_runs": """run_id string, started_at timestamp, model_name string, version bigint, status string,
         params array<struct<name: string, value: string>>, metrics array<struct<name: string, value: double>>""",
 }
+_DOCUMENT_TABLES = ("ticker_frames", "tick_messages", "kline_pages", "feature_snapshots")
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -39,12 +40,22 @@ def table_path(data_dir: str, table: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read ``<data_dir>/<table>.parquet``, which may be one file or a folder of files."""
-    return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
+    path = table_path(data_dir, table)
+    return _ready_to_parse(spark.read.schema(SCHEMAS[table]).parquet(path), table, path)
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow an input table as a stream."""
-    return stream_files(spark, table_path(data_dir, table), SCHEMAS[table], files_per_batch)
+    path = table_path(data_dir, table)
+    return _ready_to_parse(stream_files(spark, path, SCHEMAS[table], files_per_batch), table, path)
+
+
+def _ready_to_parse(rows: DataFrame, table: str, path: str) -> DataFrame:
+    """Deal out the documents of a lone file. It may be one row group, which one task would parse by itself."""
+    spark = rows.sparkSession
+    if table in _DOCUMENT_TABLES and Folder(spark, path).is_file():
+        return rows.repartition(spark.sparkContext.defaultParallelism)
+    return rows
 
 
 def stream_files(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
