@@ -6,21 +6,20 @@ import importlib
 import importlib.util
 import math
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from datetime import UTC, datetime, timedelta
 from functools import cache
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from tickloom.catalog import JOBS
 from tickloom.operators.series import BLOCK_ROWS_SETTING
-from tickloom.sources.tables import SCHEMAS
+from tickloom.sources.tables import SCHEMAS, arrow_schema
 
 START = datetime(2025, 3, 1, 23, 50, tzinfo=UTC)
 
@@ -31,7 +30,7 @@ def at(seconds: float) -> datetime:
 
 def arrow_table(schema: str, rows: Sequence[dict]) -> pa.Table:
     """``schema`` is a table's name or a column list; what a row leaves out is null."""
-    return pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(SCHEMAS.get(schema, schema))))
+    return pa.Table.from_pylist(list(rows), arrow_schema(SCHEMAS.get(schema, schema)))
 
 
 def frame(spark: SparkSession, schema: str, rows: Sequence[dict]) -> DataFrame:
@@ -51,14 +50,24 @@ def records(rows: DataFrame, *order: str) -> list[dict]:
 
 
 @contextmanager
-def blocks_of(spark: SparkSession, rows: int | None) -> Iterator[None]:
-    """Cut series into blocks of about this many rows; None leaves small tables uncut."""
-    if rows:
-        spark.conf.set(BLOCK_ROWS_SETTING, rows)
+def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
+    if value is not None:
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.unset(BLOCK_ROWS_SETTING)
+        spark.conf.unset(name)
+
+
+def blocks_of(spark: SparkSession, rows: int | None) -> AbstractContextManager:
+    """Cut series into blocks of about this many rows; None leaves small tables uncut."""
+    return setting(spark, BLOCK_ROWS_SETTING, rows)
+
+
+def area_under_curve(targets: Sequence[int], scores: Sequence[float]) -> float:
+    """By comparing every rise with every non-rise."""
+    rose, scores = np.array(targets) == 1, np.array(scores)
+    return float((np.sign(scores[rose][:, None] - scores[~rose][None, :]).mean() + 1) / 2)
 
 
 def statement(job: str) -> str | None:

@@ -1,0 +1,30 @@
+"""Every job copes with input tables that have no rows yet."""
+
+import pytest
+
+from tests.support import deliver
+from tickloom.catalog import JOBS
+from tickloom.models.learners import NotEnoughData
+from tickloom.plans import serving
+from tickloom.sources.tables import SCHEMAS
+
+SERVING_JOBS = [name for name, job in JOBS.items() if job.__module__ == serving.__name__]
+
+
+@pytest.fixture(scope="module")
+def empty_dir(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    for table in SCHEMAS:
+        deliver(folder, table, [])
+    return str(folder)
+
+
+@pytest.mark.parametrize("job", [name for name in JOBS if name not in SERVING_JOBS])
+def test_no_rows_in_no_rows_out(spark, empty_dir, job):
+    assert JOBS[job](spark, empty_dir).collect() == []
+
+
+@pytest.mark.parametrize("job", SERVING_JOBS)
+def test_serving_refuses_to_start_without_a_model_or_ticks_to_fit_one(spark, empty_dir, job):
+    with pytest.raises(NotEnoughData):
+        JOBS[job](spark, empty_dir)

@@ -1,7 +1,8 @@
 """Calendar arithmetic in UTC, whatever the session's time zone."""
 
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
+EPOCH = datetime.fromtimestamp(0, UTC)
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
@@ -19,6 +20,16 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
+def instant(moment: datetime) -> str:
+    """A timestamp literal for a moment that has a zone."""
+    return f"timestamp_micros({micros(moment - EPOCH)})"
+
+
+def from_epoch_micros(count: int) -> datetime:
+    """For times fetched as ``unix_micros``; PySpark would hand a timestamp over in the machine's zone, unmarked."""
+    return EPOCH + timedelta(microseconds=count)
+
+
 def floor_time(ts: str, step: timedelta | str) -> str:
     """The start of the period holding ``ts``; ``step`` is a span or an expression in microseconds."""
     width = micros(step) if isinstance(step, timedelta) else step

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.columns import derive, summarize
 from tickloom.sources.sinks import replace_partitions
 from tickloom.sources.tables import SCHEMAS, read_if_present, small_table
-from tickloom.workspace import Folder, output_root, stage
+from tickloom.workspace import Folder, output_root, scratch_scope, stage
 
 log = logging.getLogger(__name__)
 
@@ -111,5 +111,16 @@ class Registry:
     def latest_version(self, model_name: str) -> int | None:
         return self.runs().where(F.col("model_name") == model_name).agg(F.max("version")).first()[0]
 
+    def latest_or_fitted(
+        self, model_name: str, params: Mapping[str, object], fit: Callable[[], PipelineModel]
+    ) -> tuple[PipelineModel, int]:
+        """Load the highest version and its number. If there is none, what ``fit`` gives is registered first."""
+        version = self.latest_version(model_name)
+        if version is None:
+            with self.run(model_name, params) as run, scratch_scope():
+                self.save(run, fit())
+            version = run.version
+        return self.load(model_name, version), version
+
     def load(self, model_name: str, version: int) -> PipelineModel:
         return PipelineModel.load(f"{self.path}/models/{model_name}/version={version}")

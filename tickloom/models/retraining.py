@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import UTC, datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import derive, summarize
+from tickloom.functions.timing import from_epoch_micros
 from tickloom.models.ensemble import Ensemble, vote
 from tickloom.models.learners import quality
 from tickloom.models.registry import Registry
@@ -38,7 +39,7 @@ def period_starts(examples: DataFrame, periods: int = PERIODS) -> dict[int, date
     series, times = Series.plan_derived(times, examples, ("ts",), key="calendar")
     numbered = derive(series.numbered(series.assign(times)), period=f"{periods} * (position - 1) div length")
     starts = summarize(numbered, ["period"], start="unix_micros(min(ts))").collect()
-    return {period: datetime.fromtimestamp(0, UTC) + timedelta(microseconds=start) for period, start in sorted(starts)}
+    return {period: from_epoch_micros(start) for period, start in sorted(starts)}
 
 
 def walk_forward(

@@ -54,7 +54,7 @@ def asof_join(
     rows = time_line(left, decode(right) if decode else right, **{name: _struct(picks[name]) for name in picks})
     carried = {"_latest": f"last(_latest, true) {series.so_far}"}
     if following:
-        carried["_following"] = f"lead(_following) IGNORE NULLS {series.in_order}"
+        carried["_following"] = f"IF(_at IS NULL, NULL, lead(_following) IGNORE NULLS {series.in_order})"
     rows = series.trim(derive(series.spread(rows), **carried)).where("_side = 1")
     if max_age is not None:
         rows = derive(rows, _latest=f"IF(_at <= {shift('_latest._known_at', max_age)}, _latest, NULL)")

@@ -15,7 +15,8 @@ from tickloom.functions.columns import derive
 from tickloom.functions.numeric import double, finite, percent_change, ratio, true_range
 from tickloom.functions.timing import utc_hour, utc_weekday
 from tickloom.operators.series import Series
-from tickloom.operators.smoothing import MACD_COLUMNS, Macd, add_macd
+from tickloom.operators.smoothing import MACD_COLUMNS, Macd, add_smoothed
+from tickloom.operators.trailing import MEAN_DEVIATION, Trailing
 
 CANDLE_ORDER = ("ts",)
 
@@ -69,7 +70,7 @@ class Periods:
     @property
     def macd(self) -> Macd:
         reported = {"ema_12": self.ema_short, "ema_26": self.ema_long}
-        return Macd(self.macd_fast, self.macd_slow, self.macd_signal, reported)
+        return Macd("close", self.macd_fast, self.macd_slow, self.macd_signal, reported)
 
 
 def candle_indicators(
@@ -88,31 +89,22 @@ def candle_indicators(
         series = Series.plan(candles, CANDLE_ORDER, before=reach)
     else:
         series, candles = Series.plan_derived(candles, derived_from, CANDLE_ORDER, before=reach)
-    rows = series.trim(add_windowed(series.spread(candles), series, periods))
-    return add_averages(rows, series, features, kept, periods).select(*kept, *features)
+    return add_candle_features(series.spread(candles), series, features, kept, periods).select(*kept, *features)
 
 
-def add_averages(
+def add_candle_features(
     rows: DataFrame, series: Series, features: Sequence[str], kept: Sequence[str], periods: Periods
 ) -> DataFrame:
-    """Complete windowed, trimmed candles: add the exponential ``features`` and set undefined values to 0."""
-    windowed = [name for name in features if name not in MACD_COLUMNS]
-    rows = series.keep(rows, [*kept, "close", *windowed])
-    if len(windowed) < len(features):
-        rows = add_macd(rows, series, "close", periods.macd)
+    """Turn candles that are spread over the blocks of ``series`` into one row of ``features`` each."""
+    formulas = _formulas(periods)
+    chosen = {name: formulas[name] for name in features}
+    rows = add_smoothed(_add_movements(rows, series, periods), series, chosen, _statistics(periods), periods.macd, kept)
     return derive(rows, **{name: finite(name) for name in features if name not in _WHOLE_NUMBERS})
 
 
-def add_windowed(rows: DataFrame, series: Series, periods: Periods) -> DataFrame:
-    """Add the windowed features to candles that are spread over the blocks of ``series``.
-
-    There are three layers of windows over one sort: on the candles, on their changes, and on those results.
-    """
+def _add_movements(rows: DataFrame, series: Series, periods: Periods) -> DataFrame:
+    """Add how each candle moved against those before it: the values that the indicators smooth."""
     last, in_order = series.last, series.in_order
-    # The mean deviation is taken about each window's own mean, which no aggregate over the window can do.
-    earlier_typicals = {f"_typical_{back}": f"lag(_typical, {back}) {in_order}" for back in range(1, periods.cci)}
-    typical_sum = " + ".join(f"coalesce({name}, 0)" for name in ("_typical", *earlier_typicals))
-    distances = " + ".join(f"abs(coalesce({name}, _usual) - _usual)" for name in ("_typical", *earlier_typicals))
     rows = derive(
         derive(rows, _typical="(high + low + close) / 3"),
         _previous=f"lag(close) {in_order}",
@@ -121,65 +113,81 @@ def add_windowed(rows: DataFrame, series: Series, periods: Periods) -> DataFrame
         _down=f"lag(low) {in_order} - low",
         _lowest=f"min(low) {last(periods.stochastic)}",
         _highest=f"max(high) {last(periods.stochastic)}",
-        _middle=f"avg(close) {last(periods.bollinger)}",
-        _band=f"{double(periods.bollinger_deviations)} * stddev_samp(close) {last(periods.bollinger)}",
-        _seen=f"row_number() {in_order}",
-        **earlier_typicals,
-        sma_10=f"avg(close) {last(periods.sma_short)}",
-        sma_20=f"avg(close) {last(periods.sma_medium)}",
-        sma_50=f"avg(close) {last(periods.sma_long)}",
-        volume_sma=f"avg(volume) {last(periods.volume)}",
     )
     rows = derive(
-        derive(rows, _usual=f"({typical_sum}) / least(_seen, {periods.cci})"),
+        rows,
+        _rise="greatest(close - _previous, 0)",
+        _fall="greatest(_previous - close, 0)",
+        _bought="IF(_typical > _previous_typical, _typical * volume, 0)",
+        _sold="IF(_typical < _previous_typical, _typical * volume, 0)",
         _true_range=true_range("high", "low", "_previous"),
-        _scatter=f"({distances}) / least(_seen, {periods.cci})",
-        # A window without any range reads 5000, far outside the scale, which marks halted trading.
+        # A window without any range reads 5000, far outside the scale; trained models expect that value.
         _raw_k=ratio("100 * (close - _lowest)", "_highest - _lowest", 5000),
     )
     rows = derive(
         rows,
-        _gain=f"sum(greatest(close - _previous, 0)) {last(periods.rsi)}",
-        _loss=f"sum(greatest(_previous - close, 0)) {last(periods.rsi)}",
-        _inflow=f"sum(IF(_typical > _previous_typical, _typical * volume, 0)) {last(periods.mfi)}",
-        _outflow=f"sum(IF(_typical < _previous_typical, _typical * volume, 0)) {last(periods.mfi)}",
         _plus=f"sum(IF(_up > greatest(_down, 0), _up, 0)) {last(periods.adx)}",
         _minus=f"sum(IF(_down > greatest(_up, 0), _down, 0)) {last(periods.adx)}",
         _travel=f"sum(_true_range) {last(periods.adx)}",
-        atr=f"avg(_true_range) {last(periods.atr)}",
-        stoch_k=f"avg(_raw_k) {last(periods.stochastic_smoothing)}",
-    )
-    rows = derive(
-        rows,
-        rsi=_strength_index(ratio("_gain", "_loss", 100)),
-        mfi=_strength_index(ratio("_inflow", "_outflow", 1)),
-        plus_di=ratio("100 * _plus", "_travel"),
-        minus_di=ratio("100 * _minus", "_travel"),
-    )
-    rows = derive(
-        rows,
-        adx=f"avg({ratio('100 * abs(plus_di - minus_di)', 'plus_di + minus_di')}) {last(periods.adx)}",
-        stoch_d=f"avg(stoch_k) {last(periods.stochastic_smoothing)}",
-    )
-    return derive(
-        rows,
-        returns="try_divide(close, _previous) - 1",
-        log_returns="ln(try_divide(close, _previous))",
-        price_vs_sma20=percent_change("close", "sma_20"),
-        # The two tolerances keep rounding noise in flat windows from passing as a signal.
-        sma_cross="CASE WHEN abs(sma_10 - sma_50) <= 1e-10 * abs(sma_50) THEN 0 WHEN sma_10 > sma_50 THEN 1 ELSE -1 END",
-        cci=f"IF(_scatter <= 1e-12 * abs(_usual), 0, {ratio('_typical - _usual', '0.015D * _scatter')})",
-        rsi_category="CASE WHEN rsi < 30 AND round(rsi, 6) < 30 THEN -1 WHEN rsi > 70 AND round(rsi, 6) > 70 THEN 1"
-        " ELSE 0 END",
-        bb_upper="_middle + _band",
-        bb_lower="_middle - _band",
-        bb_width=ratio("200 * _band", "_middle"),
-        bb_position=f"0.5D + {ratio('close - _middle', '2 * _band')}",
-        atr_pct=ratio("100 * atr", "close"),
-        volume_ratio=ratio("volume", "volume_sma"),
-        hour=utc_hour("ts"),
-        day_of_week=utc_weekday("ts"),
+        _smooth_k=f"avg(_raw_k) {last(periods.stochastic_smoothing)}",
     )
+    rows = derive(rows, _plus_di=ratio("100 * _plus", "_travel"), _minus_di=ratio("100 * _minus", "_travel"))
+    return derive(rows, _dx=ratio("100 * abs(_plus_di - _minus_di)", "_plus_di + _minus_di"))
+
+
+def _statistics(periods: Periods) -> dict[str, Trailing]:
+    return {
+        "_short": Trailing("avg", "close", periods.sma_short),
+        "_medium": Trailing("avg", "close", periods.sma_medium),
+        "_long": Trailing("avg", "close", periods.sma_long),
+        "_middle": Trailing("avg", "close", periods.bollinger),
+        "_deviation": Trailing("stddev_samp", "close", periods.bollinger),
+        "_usual": Trailing("avg", "_typical", periods.cci),
+        "_scatter": Trailing(MEAN_DEVIATION, "_typical", periods.cci),
+        "_gain": Trailing("sum", "_rise", periods.rsi),
+        "_loss": Trailing("sum", "_fall", periods.rsi),
+        "_inflow": Trailing("sum", "_bought", periods.mfi),
+        "_outflow": Trailing("sum", "_sold", periods.mfi),
+        "_usual_range": Trailing("avg", "_true_range", periods.atr),
+        "_usual_dx": Trailing("avg", "_dx", periods.adx),
+        "_usual_k": Trailing("avg", "_smooth_k", periods.stochastic_smoothing),
+        "_usual_volume": Trailing("avg", "volume", periods.volume),
+    }
+
+
+def _formulas(periods: Periods) -> dict[str, str]:
+    """Null stands for undefined. The two tolerances keep floating-point noise in flat windows from being a signal."""
+    rsi = _strength_index(ratio("_gain", "_loss", 100))
+    band = f"{double(periods.bollinger_deviations)} * _deviation"
+    return periods.macd.formulas | {
+        "returns": "try_divide(close, _previous) - 1",
+        "log_returns": "ln(try_divide(close, _previous))",
+        "sma_10": "_short",
+        "sma_20": "_medium",
+        "sma_50": "_long",
+        "price_vs_sma20": percent_change("close", "_medium"),
+        "sma_cross": "CASE WHEN abs(_short - _long) <= 1e-10 * abs(_long) THEN 0 WHEN _short > _long THEN 1 ELSE -1 END",
+        "rsi": rsi,
+        # Below 30 or above 70 when read to six decimals.
+        "rsi_category": f"CASE WHEN {rsi} < 30 - 5e-7 THEN -1 WHEN {rsi} >= 70 + 5e-7 THEN 1 ELSE 0 END",
+        "stoch_k": "_smooth_k",
+        "stoch_d": "_usual_k",
+        "cci": f"IF(_scatter <= 1e-12 * abs(_usual), 0, {ratio('_typical - _usual', '0.015D * _scatter')})",
+        "mfi": _strength_index(ratio("_inflow", "_outflow", 1)),
+        "bb_upper": f"_middle + {band}",
+        "bb_lower": f"_middle - {band}",
+        "bb_width": ratio(f"200 * {band}", "_middle"),
+        "bb_position": f"0.5D + {ratio('close - _middle', f'2 * {band}')}",
+        "atr": "_usual_range",
+        "atr_pct": ratio("100 * _usual_range", "close"),
+        "adx": "_usual_dx",
+        "plus_di": "_plus_di",
+        "minus_di": "_minus_di",
+        "volume_sma": "_usual_volume",
+        "volume_ratio": ratio("volume", "_usual_volume"),
+        "hour": utc_hour("ts"),
+        "day_of_week": utc_weekday("ts"),
+    }
 
 
 def _strength_index(strength: str) -> str:

@@ -65,7 +65,8 @@ def lookup_vectors(requests: DataFrame, snapshots: DataFrame, lifetime: timedelt
     rows = asof_join(
         requests, snapshots, "snapshot_id", fields, decode=snapshot_vectors, max_age=lifetime, left_id="request_id"
     )
-    return derive(rows, age_ms=elapsed_ms("_stored_at", "ts"), available="feature_vector IS NOT NULL").drop("_stored_at")
+    rows = derive(rows, age_ms=elapsed_ms("_stored_at", "ts"), available="feature_vector IS NOT NULL")
+    return rows.select(*requests.columns, "snapshot_id", "age_ms", "feature_vector", "available")
 
 
 def lookup_prices(requests: DataFrame, ticks: DataFrame, lifetime: timedelta = PRICE_LIFETIME) -> DataFrame:

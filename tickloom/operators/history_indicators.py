@@ -6,59 +6,63 @@ the MACD signal is a true average, and windowed values are neutral or 0 until th
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from tickloom.functions.columns import derive
-from tickloom.functions.numeric import percent_change, ratio
+from tickloom.functions.numeric import finite, percent_change, ratio
 from tickloom.operators.live_indicators import TICK_ORDER
 from tickloom.operators.series import Series
-from tickloom.operators.smoothing import MACD_COLUMNS, add_macd
+from tickloom.operators.smoothing import Macd, add_smoothed
+from tickloom.operators.trailing import Trailing
 
 BAND_FEATURES = ("sma_20", "bb_upper", "bb_middle", "bb_lower", "bb_width", "price_vs_sma")
 MOMENTUM_FEATURES = ("rsi_14", "roc_10", "volume_ratio")
-_IDENTITY = ("tick_id", "symbol", "ts")
 
+_MACD = Macd("price")
+_STATISTICS = {
+    "_mean": Trailing("avg", "price", 20),
+    "_deviation": Trailing("stddev_pop", "price", 20),
+    "_gain": Trailing("sum", "_rise", 14),
+    "_loss": Trailing("sum", "_fall", 14),
+    "_usual_volume": Trailing("avg", "_volume", 20),
+}
+_BANDS = {
+    "sma_20": "_mean",
+    "bb_upper": "_mean + 2 * _deviation",
+    "bb_middle": "_mean",
+    "bb_lower": "_mean - 2 * _deviation",
+    "bb_width": ratio("400 * _deviation", "_mean"),
+    "price_vs_sma": percent_change("price", "_mean"),
+}
+_FORMULAS = {
+    **_MACD.formulas,
+    **{name: f"IF(_seen < 20, 0, {formula})" for name, formula in _BANDS.items()},
+    "rsi_14": f"IF(_seen < 14, 50, 100 * {ratio('_gain', '_gain + _loss', 0.5)})",
+    "roc_10": percent_change("price", "_ten_back"),
+    "volume_ratio": f"IF(_seen < 20 OR _volume = _usual_volume, 1, {ratio('_volume', '_usual_volume')})",
+    "spread_pct": ratio("100 * (coalesce(ask, price) - coalesce(bid, price))", "price"),
+}
 
-def history_windows(ticks: DataFrame) -> DataFrame:
-    """Band and momentum features of every tick."""
-    series = Series.plan(ticks, TICK_ORDER, before=19)
-    rows = series.trim(add_history_windows(series.spread(ticks), series))
-    return rows.select(*_IDENTITY, *BAND_FEATURES, *MOMENTUM_FEATURES)
 
+def history_features(ticks: DataFrame, features: Sequence[str] = tuple(_FORMULAS)) -> DataFrame:
+    """The chosen features of every tick."""
+    series = Series.plan(ticks, TICK_ORDER, before=19)
+    return add_history_features(series.spread(ticks), series, features).select("tick_id", "symbol", "ts", *features)
 
-def history_macd(ticks: DataFrame) -> DataFrame:
-    """Exponential averages and MACD of every tick, from its symbol's very first price."""
-    series = Series.plan(ticks, TICK_ORDER)
-    rows = series.assign(ticks.select(*_IDENTITY, "price"))
-    return add_macd(rows, series, "price").select(*_IDENTITY, *MACD_COLUMNS)
 
+def add_history_features(rows: DataFrame, series: Series, features: Sequence[str], kept: Sequence[str] = ()) -> DataFrame:
+    """Turn ticks that are spread over the blocks of ``series`` into one row of ``features`` each.
 
-def add_history_windows(rows: DataFrame, series: Series) -> DataFrame:
-    """Add the band, momentum and spread features to ticks that are spread over the blocks of ``series``."""
-    last = series.last
+    ``_seen`` can be kept; it is a tick's position for as far as the overlap reaches, and higher after that.
+    """
     rows = derive(
-        derive(rows, _volume="coalesce(volume, 0)"),
+        rows,
         _seen=f"row_number() {series.in_order}",
-        _change=f"coalesce(price - lag(price) {series.in_order}, 0)",
+        _change=f"price - lag(price) {series.in_order}",
         _ten_back=f"lag(price, 10) {series.in_order}",
     )
-    rows = derive(
-        rows,
-        sma_20=f"IF(_seen < 20, 0, avg(price) {last(20)})",
-        _band=f"IF(_seen < 20, 0, 2 * stddev_pop(price) {last(20)})",
-        _gain=f"sum(greatest(_change, 0)) {last(14)}",
-        _loss=f"sum(greatest(-_change, 0)) {last(14)}",
-        _usual_volume=f"avg(_volume) {last(20)}",
-    )
-    return derive(
-        rows,
-        bb_upper="sma_20 + _band",
-        bb_middle="sma_20",
-        bb_lower="sma_20 - _band",
-        bb_width=ratio("200 * _band", "sma_20"),
-        price_vs_sma=percent_change("price", "sma_20"),
-        rsi_14=f"IF(_seen < 14, 50, 100 * {ratio('_gain', '_gain + _loss', 0.5)})",
-        roc_10=percent_change("price", "_ten_back"),
-        volume_ratio=f"IF(_seen < 20 OR _volume = _usual_volume, 1, {ratio('_volume', '_usual_volume')})",
-        spread_pct=ratio("100 * (coalesce(ask, price) - coalesce(bid, price))", "price"),
-    )
+    rows = derive(rows, _rise="greatest(_change, 0)", _fall="greatest(-_change, 0)", _volume="coalesce(volume, 0)")
+    rows = add_smoothed(rows, series, {name: _FORMULAS[name] for name in features}, _STATISTICS, _MACD, kept)
+    return derive(rows, **{name: finite(name) for name in features})

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tickloom.functions.columns import derive
-from tickloom.functions.numeric import percent_change, true_range
+from tickloom.functions.numeric import double, percent_change, true_range
 from tickloom.operators.series import Series
 from tickloom.operators.smoothing import weight
 
@@ -76,10 +76,11 @@ def add_live_indicators(rows: DataFrame, series: Series) -> DataFrame:
         _gain=f"sum(greatest(_change, 0)) {last(14)}",
         _loss=f"sum(greatest(-_change, 0)) {last(14)}",
         atr_14=f"coalesce(avg(_true_range) {last(14)}, 0)",
-        obv=f"sum(_flow) {last(BUFFER_TICKS - 1)}",
-        ema_12=_buffer_average(series, 12),
-        ema_26=_buffer_average(series, 26),
     )
+    # An average that starts at the oldest buffered price trails the price by the decayed buffered changes.
+    fast, slow = 1 - weight(12), 1 - weight(26)
+    rows = _add_buffer_sums(rows, series, obv=("_flow", 1), _fast=("_change", fast), _slow=("_change", slow))
+    rows = derive(rows, ema_12=f"price - {double(fast)} * _fast", ema_26=f"price - {double(slow)} * _slow")
     rows = derive(
         rows,
         macd="IF(_seen < 26, 0, ema_12 - ema_26)",
@@ -101,19 +102,15 @@ def add_live_indicators(rows: DataFrame, series: Series) -> DataFrame:
     )
 
 
-def _buffer_average(series: Series, span: int) -> str:
-    """The exponential average that starts at the oldest buffered price, as sliding sums.
+def _add_buffer_sums(rows: DataFrame, series: Series, **sums: tuple[str, float]) -> DataFrame:
+    """For each (column, decay), add up the column's last 49 values, each weighted by the decay to the power of its age.
 
-    With decay d, that average trails the price by the sum of ``d ** (age + 1) * change`` over the buffered
-    changes. Scaling each change by ``d ** -position`` turns this into a plain sum. Positions wrap around
-    to keep the scale finite; of two clocks half a turn apart, one has not wrapped within the buffer.
+    This is done as seven sums of seven, which takes twelve lags instead of 48.
     """
-    log_decay = f"ln({1 - weight(span)!r}D)"
-    turn = 2 * BUFFER_TICKS
 
-    def trail(clock: str) -> str:
-        scaled = f"sum(_change * exp(-{clock} * {log_decay})) {series.last(BUFFER_TICKS - 1)}"
-        return f"{scaled} * exp(({clock} + 1) * {log_decay})"
+    def seven(column: str, decay: float, stride: int) -> str:
+        ages = range(stride, 7 * stride, stride)
+        return " + ".join([column, *(f"{double(decay**age)} * lag({column}, {age}, 0) {series.in_order}" for age in ages)])
 
-    early, late = f"(_seen % {turn})", f"((_seen + {BUFFER_TICKS}) % {turn})"
-    return f"price - IF({early} >= {BUFFER_TICKS}, {trail(early)}, {trail(late)})"
+    rows = derive(rows, **{name: seven(column, decay, 1) for name, (column, decay) in sums.items()})
+    return derive(rows, **{name: seven(name, decay, 7) for name, (_, decay) in sums.items()})

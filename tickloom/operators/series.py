@@ -19,7 +19,7 @@ Short keys are never cut, and a table without long keys gets the plain per-key p
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -34,6 +34,7 @@ BLOCK_ROWS_SETTING = "spark.tickloom.blockRows"
 SMALL_TABLE_ROWS = 250_000
 MIN_BLOCK_ROWS = 10_000
 USUAL_BLOCK_ROWS = 1_000_000
+MIN_TASKS = 4
 MIN_TASK_ROWS = 18_000
 # Keys and blocks reach tasks by hash, so it takes several of each per core for the cores to finish together.
 BLOCKS_PER_CORE = 12
@@ -56,18 +57,22 @@ class Sizing:
 
     @classmethod
     def of(cls, rows: DataFrame) -> Sizing:
-        """By default a key is cut if it exceeds one core's share of the table, or the usual block."""
-        total, spark = rows.count(), rows.sparkSession
-        cores = spark.sparkContext.defaultParallelism
-        if configured := spark.conf.get(BLOCK_ROWS_SETTING, None):
-            whole = block = int(configured)
+        spark = rows.sparkSession
+        configured = int(spark.conf.get(BLOCK_ROWS_SETTING, "0"))
+        return cls.for_rows(rows.count(), spark.sparkContext.defaultParallelism, configured)
+
+    @classmethod
+    def for_rows(cls, total: int, cores: int, configured: int = 0) -> Sizing:
+        """Unless a block size is configured, a key is cut if it exceeds one core's share or the usual block."""
+        if configured:
+            whole = block = configured
         elif total <= SMALL_TABLE_ROWS:
             whole = block = SMALL_TABLE_ROWS
         else:
             share = total // cores
             whole, block = (min(max(size, MIN_BLOCK_ROWS), USUAL_BLOCK_ROWS) for size in (share, share // BLOCKS_PER_CORE))
         least = total // MAX_CUTS + 1
-        tasks = max(1, min(total // MIN_TASK_ROWS, TASKS_PER_CORE * cores), total // max(USUAL_BLOCK_ROWS, least))
+        tasks = max(MIN_TASKS, min(total // MIN_TASK_ROWS, TASKS_PER_CORE * cores), total // max(USUAL_BLOCK_ROWS, least))
         return cls(total, max(whole, least), max(block, least), tasks)
 
     @property
@@ -203,13 +208,19 @@ class Series:
         copies = self.cuts.locate(rows, list(self.cuts.lists)).selectExpr("*", distances)
         return derive(copies, **{BLOCK: "_home + _from_home"}).drop(*self.cuts.lists)
 
+    @property
+    def is_original(self) -> str:
+        """The condition that tells a spread row from its copies."""
+        return "_from_home = 0" if self.is_split else "true"
+
     def trim(self, rows: DataFrame) -> DataFrame:
         """Drop the copies that ``spread`` made."""
-        return rows.where("_from_home = 0").drop("_from_home") if self.is_split else rows
+        return rows.where(self.is_original).drop("_from_home") if self.is_split else rows
 
-    def keep(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """Narrow ``rows`` to ``columns`` and whatever else the windows need."""
-        return rows.select(*dict.fromkeys([*columns, *self.partition, *self.order]))
+    def keep(self, rows: DataFrame, columns: Iterable[str]) -> DataFrame:
+        """Narrow ``rows`` to those of ``columns`` that it has, and whatever else the windows need."""
+        needed = {*columns, *self.partition, *self.order, "_from_home"}
+        return rows.select(*(name for name in rows.columns if name in needed))
 
     def reusable(self, rows: DataFrame) -> DataFrame:
         """Stage costly rows if a carry is going to read them a second time."""
@@ -241,11 +252,11 @@ class Series:
     def numbered(self, rows: DataFrame, source: DataFrame | None = None) -> DataFrame:
         """Add each row's ``position`` in its key, counted from 1, and the key's ``length``.
 
-        For rows that were spread, pass the ``source`` from before, on which blocks are counted without a shuffle.
+        For rows that are spread, pass the ``source`` from before, on which blocks are counted without a shuffle.
         """
         counted = derive(
             rows,
-            position=f"bigint(row_number() {self.in_order})",
+            position=f"count_if({'true' if source is None else self.is_original}) {self.so_far}",
             length=f"count(*) {self._over('ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING')}",
         )
         if not self.is_split:

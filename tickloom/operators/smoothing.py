@@ -9,6 +9,7 @@ block from the state that it inherits.
 
 from __future__ import annotations
 
+import re
 import sys
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -16,13 +17,13 @@ from dataclasses import dataclass, field
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tickloom.functions.columns import derive, summarize
 from tickloom.operators.series import BLOCK, Series
+from tickloom.operators.trailing import Trailing, append_trailing
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -32,8 +33,9 @@ MACD_COLUMNS = ("ema_12", "ema_26", "macd", "macd_signal", "macd_histogram")
 
 @dataclass(frozen=True)
 class Macd:
-    """The spans of MACD's three averages, and of the averages that are reported beside it."""
+    """The averaged column, the spans of MACD's three averages, and those of the averages reported beside it."""
 
+    column: str
     fast: int = 12
     slow: int = 26
     signal: int = 9
@@ -48,6 +50,13 @@ class Macd:
         """The columns of the recursion's state: an average per span, then the signal line."""
         return [*(f"_average_{span}" for span in self.spans), "_signal"]
 
+    @property
+    def formulas(self) -> dict[str, str]:
+        """The reported averages and the three MACD columns, from the state."""
+        line = f"_average_{self.fast} - _average_{self.slow}"
+        averages = {name: f"_average_{span}" for name, span in self.reported.items()}
+        return averages | {"macd": line, "macd_signal": "_signal", "macd_histogram": f"{line} - _signal"}
+
     def decay(self) -> np.ndarray:
         """The matrix by which one more row shrinks a difference between two states."""
         matrix = np.diag([1 - weight(span) for span in (*self.spans, self.signal)])
@@ -61,57 +70,71 @@ def weight(span: int) -> float:
     return 2 / (span + 1)
 
 
-def add_macd(rows: DataFrame, series: Series, value: str, macd: Macd = Macd()) -> DataFrame:
-    """Add the reported averages, ``macd``, ``macd_signal`` and ``macd_histogram`` of the column ``value``.
+def add_smoothed(
+    rows: DataFrame,
+    series: Series,
+    formulas: Mapping[str, str],
+    statistics: Mapping[str, Trailing],
+    macd: Macd,
+    kept: Sequence[str] = (),
+) -> DataFrame:
+    """Add ``formulas`` to spread rows, and drop the overlap copies. Other columns may go, unless ``kept``.
 
-    Averages start at a key's first value. ``rows`` must be in their blocks, without overlap copies.
+    Besides the columns of ``rows``, a formula may name the ``statistics`` and the state of ``macd``, whose
+    averages start at a key's first value. Only what is named is computed, and Python only if it has to be.
     """
-    ordered = _in_order(rows, series)
-    if series.is_split:
-        inherited = _inherited_states(rows, series, value, macd)
-        ordered = series.attach(ordered, inherited).sortWithinPartitions(*series.partition, *series.order)
-    line = f"_average_{macd.fast} - _average_{macd.slow}"
-    return derive(
-        _with_states(ordered, value, macd),
-        **{name: f"_average_{span}" for name, span in macd.reported.items()},
-        macd=line,
-        macd_signal="_signal",
-        macd_histogram=f"{line} - _signal",
-    ).drop(*macd.state, "_step")
-
-
-def _in_order(rows: DataFrame, series: Series) -> DataFrame:
-    """Gather and sort each block. Going through a window reuses the shuffle of any window before it."""
-    numbered = derive(rows, _step=f"row_number() {series.in_order}")
-    return numbered.sortWithinPartitions(*series.partition, *series.order)
+    named = set(re.findall(r"\w+", " ".join(formulas.values())))
+    statistics = {name: statistic for name, statistic in statistics.items() if name in named}
+    recursive = not named.isdisjoint(macd.state)
+    if not recursive and all(statistic.is_built_in for statistic in statistics.values()):
+        rows = derive(rows, **{name: statistic.over(series) for name, statistic in statistics.items()})
+    else:
+        rows = series.keep(rows, {*kept, *named, macd.column, *(statistic.column for statistic in statistics.values())})
+        inherited = _inherited_states(rows, series, macd) if recursive and series.is_split else None
+        rows = _scan(rows, series, statistics, macd if recursive else None, inherited)
+    return derive(series.trim(rows), **formulas)
+
+
+def _scan(
+    rows: DataFrame, series: Series, statistics: Mapping[str, Trailing], macd: Macd | None, inherited: DataFrame | None
+) -> DataFrame:
+    """Stream each block through Python in order, adding the statistics and the state after each row."""
+    state = macd.state if macd else []
+    # The recursion starts anew at a block's first own row; what it gives for the copies before is dropped.
+    opens = f"NOT (lag({series.is_original}) {series.in_order} <=> ({series.is_original}))"
+    rows = derive(rows, _step=f"row_number() {series.in_order}", _opens=opens)
+    if inherited is not None:
+        rows = series.attach(rows, inherited)
+    schema = _with_doubles(rows, [name for name in rows.columns if name not in state], [*state, *statistics])
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = filter(len, batches)
+        return append_trailing(_append_states(batches, macd) if macd else batches, statistics)
+
+    return rows.sortWithinPartitions(*series.partition, *series.order).mapInArrow(scan, schema)
 
 
 def _with_doubles(rows: DataFrame, kept: Sequence[str], added: Sequence[str]) -> StructType:
     return StructType([*(rows.schema[name] for name in kept), *(StructField(name, DoubleType()) for name in added)])
 
 
-def _with_states(ordered: DataFrame, value: str, macd: Macd) -> DataFrame:
+def _append_states(batches: Iterator[pa.RecordBatch], macd: Macd) -> Iterator[pa.RecordBatch]:
     """Add the state after each row. State columns that are already there hold what the row's block inherits."""
-    kept = [name for name in ordered.columns if name not in macd.state]
-    inherits = len(kept) < len(ordered.columns)
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        states = None
-        for batch in filter(len, batches):
-            opens_block = pc.equal(batch["_step"], 1).to_numpy(zero_copy_only=False)
-            starts = np.union1d([0], np.flatnonzero(opens_block))
-            seeds = np.full((len(macd.state), len(starts)), np.nan)
-            if inherits:
-                seeds[:] = [batch[name].take(starts).to_numpy(zero_copy_only=False) for name in macd.state]
-            if not opens_block[0]:
-                seeds[:, 0] = [column[-1] for column in states]
-            values = batch[value].to_numpy()
-            averages = {span: _smooth(values, starts, seed, span) for span, seed in zip(macd.spans, seeds)}
-            signal = _smooth(averages[macd.fast] - averages[macd.slow], starts, seeds[-1], macd.signal)
-            states = [*averages.values(), signal]
-            yield pa.record_batch([*(batch[name] for name in kept), *states], names=[*kept, *macd.state])
-
-    return ordered.mapInArrow(scan, _with_doubles(ordered, kept, macd.state))
+    states = None
+    for batch in batches:
+        kept = [name for name in batch.schema.names if name not in macd.state]
+        opens = batch["_opens"].to_numpy(zero_copy_only=False)
+        starts = np.union1d([0], np.flatnonzero(opens))
+        seeds = np.full((len(macd.state), len(starts)), np.nan)
+        if len(kept) < batch.num_columns:
+            seeds[:] = [batch[name].take(starts).to_numpy(zero_copy_only=False) for name in macd.state]
+        if not opens[0]:
+            seeds[:, 0] = [column[-1] for column in states]
+        values = batch[macd.column].to_numpy()
+        averages = {span: _smooth(values, starts, seed, span) for span, seed in zip(macd.spans, seeds)}
+        signal = _smooth(averages[macd.fast] - averages[macd.slow], starts, seeds[-1], macd.signal)
+        states = [*averages.values(), signal]
+        yield pa.record_batch([*(batch[name] for name in kept), *states], names=[*kept, *macd.state])
 
 
 def _smooth(values: np.ndarray, starts: np.ndarray, seeds: np.ndarray, span: int) -> np.ndarray:
@@ -122,14 +145,14 @@ def _smooth(values: np.ndarray, starts: np.ndarray, seeds: np.ndarray, span: int
     return pd.Series(values).groupby(runs).ewm(span=span, adjust=False).mean().to_numpy()
 
 
-def _inherited_states(rows: DataFrame, series: Series, value: str, macd: Macd) -> DataFrame:
+def _inherited_states(rows: DataFrame, series: Series, macd: Macd) -> DataFrame:
     """The state before the first row of every block of the cut keys."""
-    cut = series.keep(series.cut_rows(rows), [value])
+    cut = series.keep(series.cut_rows(rows).where(series.is_original), [macd.column])
     cold_ends = summarize(
-        _with_states(_in_order(cut, series), value, macd),
+        _scan(cut, series, {}, macd, None),
         series.partition,
         _rows="max(_step)",
-        _first=f"min_by({value}, _step)",
+        _first=f"min_by({macd.column}, _step)",
         **{name: f"max_by({name}, _step)" for name in macd.state},
     )
     partition = list(series.partition)

@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame
 from tickloom.functions.columns import derive, project, summarize
 from tickloom.functions.numeric import finite
 from tickloom.functions.timing import MINUTE, floor_time
-from tickloom.operators.candle_indicators import CANDLE_FEATURES, CANDLE_ORDER, Periods, add_averages, add_windowed
-from tickloom.operators.history_indicators import add_history_windows
+from tickloom.operators.candle_indicators import CANDLE_FEATURES, CANDLE_ORDER, Periods, add_candle_features
+from tickloom.operators.history_indicators import add_history_features
 from tickloom.operators.labels import HORIZON, add_target, add_time_split
 from tickloom.operators.live_indicators import BUFFER_TICKS, TICK_ORDER, add_live_indicators
 from tickloom.operators.series import Series
-from tickloom.operators.smoothing import MACD_COLUMNS, add_macd
 
 WARM_UP_TICKS = 30
 # Below these sizes a table is not worth training on.
@@ -37,9 +36,8 @@ def candle_examples(
     """
     series = Series.plan(candles, CANDLE_ORDER, before=periods.reach, after=horizon)
     rows = derive(series.spread(candles), label_known_at=f"lead(ts, {horizon}) {series.in_order}")
-    rows = add_windowed(add_target(rows, series, "close", horizon), series, periods)
-    rows = add_time_split(series.trim(rows), series, candles)
-    rows = add_averages(rows, series, CANDLE_FEATURES, ("target", "split", *extras), periods)
+    rows = add_time_split(add_target(rows, series, "close", horizon), series, candles)
+    rows = add_candle_features(rows, series, CANDLE_FEATURES, ("target", "split", *extras), periods)
     return rows.select("symbol", "ts", *CANDLE_FEATURES, "target", "split", *extras)
 
 
@@ -49,23 +47,21 @@ def tick_examples(ticks: DataFrame, positions: bool = False) -> DataFrame:
     ``positions`` adds each tick's ``position`` and its symbol's ``length``, both counting the warm-up.
     """
     series = Series.plan(ticks, TICK_ORDER, before=WARM_UP_TICKS, after=1)
-    rows = series.trim(add_history_windows(add_target(series.spread(ticks), series, "price", 1), series))
+    rows = add_target(series.spread(ticks), series, "price", 1)
     extras = ("target", "position", "length") if positions else ("target",)
     return _model_inputs(series.numbered(rows, ticks) if positions else rows, series, extras)
 
 
 def _model_inputs(rows: DataFrame, series: Series, extras: Sequence[str]) -> DataFrame:
-    """Complete windowed rows with MACD, and only then drop the warm-up that MACD starts from."""
-    windowed = [name for name in MODEL_INPUTS if name not in MACD_COLUMNS]
-    rows = add_macd(series.keep(rows, ["price", "_seen", *windowed, *extras]), series, "price")
-    rows = derive(rows.where(f"_seen > {WARM_UP_TICKS}"), **{name: finite(name) for name in MODEL_INPUTS})
+    """Compute the training-style inputs, and only then drop the warm-up that they start from."""
+    rows = add_history_features(rows, series, MODEL_INPUTS, ("_seen", *extras)).where(f"_seen > {WARM_UP_TICKS}")
     return rows.select("tick_id", "symbol", "ts", *MODEL_INPUTS, *extras)
 
 
 def numbered_live_inputs(ticks: DataFrame) -> DataFrame:
     """Every tick with its price, ``position``, its symbol's ``length``, and the model inputs as served live."""
     series = Series.plan(ticks, TICK_ORDER, before=BUFFER_TICKS - 1)
-    rows = series.numbered(series.trim(add_live_indicators(series.spread(ticks), series)), ticks)
+    rows = series.trim(series.numbered(add_live_indicators(series.spread(ticks), series), ticks))
     inputs = {name: finite(name) for name in MODEL_INPUTS}
     return project(rows, "tick_id", "symbol", "ts", "price", "position", "length", **inputs)
 
@@ -75,7 +71,7 @@ def serving_skew(ticks: DataFrame) -> DataFrame:
     series = Series.plan(ticks, TICK_ORDER, before=BUFFER_TICKS - 1)
     live = {f"_live_{name}": name for name in MODEL_INPUTS}
     rows = derive(add_live_indicators(series.spread(ticks), series), **live)
-    rows = _model_inputs(series.trim(add_history_windows(rows, series)), series, list(live))
+    rows = _model_inputs(series.keep(rows, [*ticks.columns, *live]), series, list(live))
     gaps = ", ".join(
         f"named_struct('feature', '{name}', 'tick_count', count(*),"
         f" 'mean_abs_diff', avg(abs({name} - {served})), 'max_abs_diff', max(abs({name} - {served})))"

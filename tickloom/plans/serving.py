@@ -33,7 +33,7 @@ def _scorer(spark: SparkSession, data_dir: str, root: str, boosting: Boosting) -
     return Scorer.latest(Registry.under(spark, root), read_table(spark, data_dir, "market_ticks"), boosting)
 
 
-def _serve(requests: DataFrame, scorer: Scorer, refusal: int, root: str) -> DataFrame:
+def _serve(requests: DataFrame, scorer: Scorer, refusal: int, log_path: str) -> DataFrame:
     """Answer requests, report the time taken per answer, and log the answers that are not logged yet."""
     started = time.perf_counter()
     answers = stage(derive(scorer.answer(requests), status=f"IF(feature_vector IS NULL, {refusal}, {SCORED})"))
@@ -43,7 +43,7 @@ def _serve(requests: DataFrame, scorer: Scorer, refusal: int, root: str) -> Data
     log.info("Version %d made %d predictions, at %.3f ms each", scorer.version, count, elapsed_ms / max(count, 1))
 
     schema = f"request_id bigint, symbol string, ts timestamp, {ANSWER_SCHEMA}"
-    prediction_log = AppendTable(requests.sparkSession, f"{root}/prediction_log", schema)
+    prediction_log = AppendTable(requests.sparkSession, log_path, schema)
     batch = prediction_log.next_batch()
     prediction_log.append(prediction_log.without_logged(scored, "request_id", batch), batch)
     return answers
@@ -56,7 +56,7 @@ def serve_live_predictions(
     root = output_root(spark, output_dir)
     requests = read_table(spark, data_dir, "predict_requests").where("route = 'live'").select("request_id", "symbol", "ts")
     vectors = lookup_vectors(requests, read_table(spark, data_dir, "feature_snapshots"))
-    answers = _serve(vectors, _scorer(spark, data_dir, root, boosting), NO_FEATURES, root)
+    answers = _serve(vectors, _scorer(spark, data_dir, root, boosting), NO_FEATURES, f"{root}/live_predictions")
     return answers.select("request_id", "symbol", "ts", "status", "snapshot_id", *ANSWER_COLUMNS)
 
 
@@ -66,7 +66,7 @@ def serve_posted_predictions(
     """Answer each request that posts its own features; 422 if its body is not valid."""
     root = output_root(spark, output_dir)
     vectors = posted_vectors(read_table(spark, data_dir, "predict_requests").where("route = 'posted'"))
-    answers = _serve(vectors.drop("route", "body"), _scorer(spark, data_dir, root, boosting), INVALID_BODY, root)
+    answers = _serve(vectors.drop("route", "body"), _scorer(spark, data_dir, root, boosting), INVALID_BODY, f"{root}/posted_predictions")
     return answers.select("request_id", "symbol", "status", "feature_vector", *ANSWER_COLUMNS)
 
 

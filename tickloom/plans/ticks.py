@@ -8,7 +8,7 @@ from tickloom.functions.columns import project
 from tickloom.functions.timing import TIMEFRAMES
 from tickloom.operators.bars import OHLCV, resample_all, tick_pieces
 from tickloom.operators.feature_store import add_snapshot
-from tickloom.operators.history_indicators import BAND_FEATURES, MOMENTUM_FEATURES, history_macd, history_windows
+from tickloom.operators.history_indicators import BAND_FEATURES, MOMENTUM_FEATURES, history_features
 from tickloom.operators.live_indicators import QUOTE_FEATURES, add_quote_features, live_features
 from tickloom.operators.smoothing import MACD_COLUMNS
 from tickloom.operators.training_sets import serving_skew
@@ -70,17 +70,17 @@ def tick_volume_flow(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_macd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exponential averages and MACD as training sees them, over each symbol's whole history."""
-    return history_macd(read_table(spark, data_dir, "market_ticks"))
+    return history_features(read_table(spark, data_dir, "market_ticks"), MACD_COLUMNS)
 
 
 def series_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moving average and Bollinger bands as training sees them: 0 until 20 ticks are in."""
-    return history_windows(read_table(spark, data_dir, "market_ticks")).select(*_IDENTITY, *BAND_FEATURES)
+    return history_features(read_table(spark, data_dir, "market_ticks"), BAND_FEATURES)
 
 
 def series_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relative strength, rate of change and relative volume as training sees them."""
-    return history_windows(read_table(spark, data_dir, "market_ticks")).select(*_IDENTITY, *MOMENTUM_FEATURES)
+    return history_features(read_table(spark, data_dir, "market_ticks"), MOMENTUM_FEATURES)
 
 
 def training_serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:

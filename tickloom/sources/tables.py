@@ -69,9 +69,13 @@ def stream_files(spark: SparkSession, path: str, schema: str, files_per_batch: i
     return reader.parquet(path)
 
 
+def arrow_schema(schema: str) -> pa.Schema:
+    return to_arrow_schema(StructType.fromDDL(schema))
+
+
 def small_table(spark: SparkSession, schema: str, rows: Sequence[Mapping[str, object]]) -> DataFrame:
     """A few rows from Python as a local relation. Keys outside the schema are ignored, missing ones are null."""
-    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(schema))))
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), arrow_schema(schema)))
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:

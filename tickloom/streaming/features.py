@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import logging
 import time
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.functions.columns import derive
-from tickloom.functions.timing import shift
+from tickloom.functions.timing import from_epoch_micros, instant, shift
 from tickloom.operators.asof import newest, newest_per_symbol
 from tickloom.operators.feature_store import FEATURE_LIFETIME, PRICE_LIFETIME, unexpired_entries
 from tickloom.operators.live_indicators import BUFFER_TICKS, LIVE_FEATURES, TICK_INPUTS, add_live_indicators, live_features
@@ -80,13 +81,13 @@ class OnlineFeatureStore(StreamJob):
         """A redelivered tick is either still in the buffer, and merges with its copy, or too old to enter."""
         return newest_per_symbol(ticks.drop("is_new").distinct(), ["message_id"], BUFFER_TICKS)
 
-    def features_at(self, clock: str = "current_timestamp()") -> DataFrame:
-        """The entries whose features have not expired at the instant that the SQL expression ``clock`` gives."""
-        return self.entries.read().where(f"features_expire_at >= {clock}")
+    def features_at(self, now: datetime) -> DataFrame:
+        """The entries whose features have not expired by ``now``."""
+        return self.entries.read().where(f"features_expire_at >= {instant(now)}")
 
-    def prices_at(self, clock: str = "current_timestamp()") -> DataFrame:
+    def prices_at(self, now: datetime) -> DataFrame:
         """Likewise the prices, which expire sooner."""
-        current = self.entries.read().where(f"price_expires_at >= {clock}")
+        current = self.entries.read().where(f"price_expires_at >= {instant(now)}")
         return current.selectExpr("symbol", "price_current AS price", "price_expires_at")
 
 
@@ -100,10 +101,8 @@ class SnapshotStore(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.entries.upsert(batch, batch_id, partial(newest, order=["ts", "snapshot_id"]))
 
-    def current(self, clock: str | None = None) -> DataFrame:
-        """The unexpired entries at the SQL expression ``clock``; by default, at the newest snapshot's time."""
+    def current(self, now: datetime | None = None) -> DataFrame:
+        """The entries that have not expired by ``now``, which by default is the newest snapshot's time."""
         entries = self.entries.read()
-        if clock is None:
-            (latest,) = entries.selectExpr("coalesce(unix_micros(max(ts)), 0)").first()
-            clock = f"timestamp_micros({latest})"
-        return unexpired_entries(entries, clock)
+        now = now or from_epoch_micros(entries.selectExpr("coalesce(unix_micros(max(ts)), 0)").first()[0])
+        return unexpired_entries(entries, instant(now))

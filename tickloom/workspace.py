@@ -27,7 +27,8 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(configured or _local_folder(context.master))
+        folder = configured or _local_folder(context.master)
+        context.setCheckpointDir(folder)
     return configured or context.getCheckpointDir()
 
 
