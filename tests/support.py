@@ -18,7 +18,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.catalog import JOBS
-from tickloom.operators.series import BLOCK_ROWS_SETTING
+from tickloom.operators.cuts import BLOCK_ROWS_SETTING
 from tickloom.sources.tables import SCHEMAS, arrow_schema
 
 START = datetime(2025, 3, 1, 23, 50, tzinfo=UTC)

@@ -44,7 +44,9 @@ def test_latency_percentiles_lie_within_a_thousandth_of_their_rank(spark, data_r
     assert [row["day"] for row in rows] == list(days)
     for row, values in zip(rows, days.values()):
         exact = [len(values), values.mean(), values.max(), (values < 10).mean()]
-        assert [row[name] for name in ("predictions_count", "avg_latency_ms", "max_latency_ms", "share_under_10ms")] == approx(exact)
+        assert [
+            row[name] for name in ("predictions_count", "avg_latency_ms", "max_latency_ms", "share_under_10ms")
+        ] == approx(exact)
         for name, share in {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}.items():
             ranks = [rank for rank, value in enumerate(sorted(values), start=1) if value == row[name]]
             assert min(abs(rank - share * len(values)) for rank in ranks) <= 1 + len(values) / 1000

@@ -28,7 +28,9 @@ def test_only_one_complete_object_counts(spark):
     bad = [None, "", "null", "5", '"text"', "[]", '[{"a": 1}]', '{"a": 1', '{"a": 1} x', '{"a": 1}{"a": 2}', "{}, {}"]
     bad += ['{"a": 1}]', '{"a": 1,}', "{'a': 1}", "{a: 1}", '{"a": NaN}', '{"a": 01}', '{"b": "\\q"}', '{"b": "\n"}']
     document = JsonObject("text", ["a"])
-    rows = project(document.parse(texts(spark, good + bad)), "n", complete=document.is_complete, a=as_number(document["a"]))
+    rows = project(
+        document.parse(texts(spark, good + bad)), "n", complete=document.is_complete, a=as_number(document["a"])
+    )
     assert column(rows, "complete") == [True] * len(good) + [False] * len(bad)
     assert column(rows, "a") == [None, 1, 2, None] + [None] * len(bad)
 
@@ -58,7 +60,9 @@ def test_iso_times(spark):
     zoned = ["2025-03-01T10:00:00Z", "2025-03-01T15:30:00.000000+05:30", "2025-03-01T08:00-02", "20250301T110000+0100"]
     bare = ["2025-03-01T10:00:00", "2025-03-01 10:00", "2025-03-01T10:00:00,000"]
     bad = [None, "", "2025", "2025-03-01", "now", "2025-02-30T10:00:00Z", "2025-03-01T10:00:00 UTC", "1740823200"]
-    rows = project(texts(spark, zoned + bare + bad), "n", any=parse_iso("text"), zoned=parse_iso("text", need_zone=True))
+    rows = project(
+        texts(spark, zoned + bare + bad), "n", any=parse_iso("text"), zoned=parse_iso("text", need_zone=True)
+    )
     assert column(rows, "any") == [ten] * len(zoned + bare) + [None] * len(bad)
     assert column(rows, "zoned") == [ten] * len(zoned) + [None] * len(bare + bad)
 
@@ -72,16 +76,22 @@ def test_the_calendar_holds_before_1970(spark):
 def test_numbers_are_shown_by_their_exact_binary_value(spark):
     generator = random.Random(0)
     values = [2.675, 0.125, 0.375, 0.005, 0.00005, 0.00015, 0.05, 999.995, 1234567.895, 0.0, 1e-9, -0.00005, -2.675]
-    values += [(generator.randrange(10 ** generator.randrange(1, 9)) * 10 + 5) / 10**digits for digits in (2, 3, 5) * 900]
+    values += [
+        (generator.randrange(10 ** generator.randrange(1, 9)) * 10 + 5) / 10**digits for digits in (2, 3, 5) * 900
+    ]
     rows = frame(spark, "value double", [{"value": value} for value in values])
-    rows = project(rows, "value", one=plain_decimal("value", 1), two=grouped_decimal("value", 2), four=plain_decimal("value", 4))
+    rows = project(
+        rows, "value", one=plain_decimal("value", 1), two=grouped_decimal("value", 2), four=plain_decimal("value", 4)
+    )
     for value, *shown in rows.collect():
         assert shown == [f"{value:.1f}", f"{value:,.2f}", f"{value:.4f}"]
 
 
 def test_frames_default_absent_fields_and_reject_unreadable_ones(spark):
     payloads = ['{"c": "2.5", "p": 1, "P": "-3", "n": "4", "E": "5"}', '{"id": 1}', '{"c": null}', '{"n": 1.5}', "pong"]
-    rows = [{"frame_id": n, "received_at": at(0.25), "symbol": "A/B", "payload": text} for n, text in enumerate(payloads)]
+    rows = [
+        {"frame_id": n, "received_at": at(0.25), "symbol": "A/B", "payload": text} for n, text in enumerate(payloads)
+    ]
     messages = records(frames_to_messages(frame(spark, "ticker_frames", rows)), "message_id")
     assert [message["rejection"] for message in messages] == [
         None,
@@ -98,7 +108,9 @@ def test_frames_default_absent_fields_and_reject_unreadable_ones(spark):
 
 
 def topic(spark, ticks):
-    rows = [{"message_id": n, "logged_at": at(1), "message_key": "A", "payload": json.dumps(t)} for n, t in enumerate(ticks)]
+    rows = [
+        {"message_id": n, "logged_at": at(1), "message_key": "A", "payload": json.dumps(t)} for n, t in enumerate(ticks)
+    ]
     return frame(spark, "tick_messages", rows)
 
 
@@ -125,18 +137,26 @@ def test_data_age_needs_a_zone_and_may_be_negative(spark):
 
 def test_messages_survive_the_trip_through_kafka_records(spark):
     messages = topic(spark, [{"symbol": "雲"}])
-    delivered = project(to_records(messages), "key", "value", partition="3", offset="7L", timestamp="timestamp_seconds(0)")
+    delivered = project(
+        to_records(messages), "key", "value", partition="3", offset="7L", timestamp="timestamp_seconds(0)"
+    )
     (row,) = records(from_records(delivered))
     assert (row["message_id"], row["message_key"], json.loads(row["payload"])) == (70003, "A", {"symbol": "雲"})
 
 
 def test_one_bad_candle_voids_its_page_only(spark):
     good = '[0, "1", 2, "3e0", 4.5, "5", ["ignored"], null]'
-    bad = ['["0", 1, 2, 3, 4, 5]', "[0.0, 1, 2, 3, 4, 5]", "[0, 1, 2, 3, 4]", '[0, 1, 2, 3, 4, "n/a"]', "null", "{}", "7"]
-    bad += ["[0, 1, 2, 3, 4, null]", "[0, 1, 2, 3, 4, true]", "[0, 1, 2, 3, 4, [5]]", f"[{10**18}, 1, 2, 3, 4, 5]", '""']
+    bad = [
+        '["0", 1, 2, 3, 4, 5]', "[0.0, 1, 2, 3, 4, 5]", "[0, 1, 2, 3, 4]", '[0, 1, 2, 3, 4, "n/a"]', "null", "{}", "7"
+    ]
+    bad += [
+        "[0, 1, 2, 3, 4, null]", "[0, 1, 2, 3, 4, true]", "[0, 1, 2, 3, 4, [5]]", f"[{10**18}, 1, 2, 3, 4, 5]", '""'
+    ]
     bodies = [f"[{good}, [0, 9, 9, 9, 9, 9]]", "[]", *(f"[{good}, {candle}, {good}]" for candle in bad)]
     bodies += [f"[{good}", f"[{good}] x", '{"code": -1}', "null", None]
-    pages = [{"page_id": n, "symbol": "A", "timeframe": "1m", "http_status": 200, "body": b} for n, b in enumerate(bodies)]
+    pages = [
+        {"page_id": n, "symbol": "A", "timeframe": "1m", "http_status": 200, "body": b} for n, b in enumerate(bodies)
+    ]
     pages.append(pages[0] | {"page_id": len(pages), "http_status": None})
     parsed = parse_pages(frame(spark, "kline_pages", pages))
     assert column(failed_pages(parsed), "page_id", "page_id") == list(range(2, len(pages)))

@@ -16,7 +16,9 @@ ARROW_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 def ticks(spark, prices, volume=100.0):
-    rows = [{"tick_id": n, "ts": at(n), "symbol": "A", "price": price, "volume": volume} for n, price in enumerate(prices)]
+    rows = [
+        {"tick_id": n, "ts": at(n), "symbol": "A", "price": price, "volume": volume} for n, price in enumerate(prices)
+    ]
     return frame(spark, "market_ticks", rows)
 
 
@@ -40,7 +42,9 @@ def exponential(values, span):
 
 def test_live_indicators_are_neutral_until_their_window_is_full(spark):
     rows = records(live_features(ticks(spark, [10.0 + n for n in range(60)])), "tick_id")
-    assert [rows[0][name] for name in ("sma_20", "ema_12", "bb_upper", "bid", "atr_14", "obv")] == [10, 10, 10, 10, 0, 0]
+    assert [
+        rows[0][name] for name in ("sma_20", "ema_12", "bb_upper", "bid", "atr_14", "obv")
+    ] == [10, 10, 10, 10, 0, 0]
     assert (rows[9]["roc_10"], rows[10]["roc_10"]) == (0, 100)
     assert (rows[13]["rsi_14"], rows[14]["rsi_14"]) == (50, 100)
     assert rows[18]["bb_width"] == 0 < rows[19]["bb_width"]
@@ -70,14 +74,18 @@ def test_halted_candles_take_the_defaults(spark):
 
 
 def test_candle_features_stay_finite_on_zeros_and_extremes(spark):
-    features = candle_indicators(candles(spark, [0.0, 0.0, 5.0, 0.0, -3.0, 1e-300, 1e300, 2.0])).select(*CANDLE_FEATURES)
+    features = candle_indicators(
+        candles(spark, [0.0, 0.0, 5.0, 0.0, -3.0, 1e-300, 1e300, 2.0])
+    ).select(*CANDLE_FEATURES)
     assert all(abs(value) < float("inf") for row in records(features) for value in row.values())
 
 
 @pytest.mark.parametrize("block_rows", [None, 9])
 def test_averages_carry_across_blocks_and_arrow_batches(spark, block_rows):
     """With spans this long, the first close still matters hundreds of candles later."""
-    periods = Periods(ema_short=3, ema_long=5000, macd_fast=400, macd_slow=900, macd_signal=400, sma_long=33, bollinger=5)
+    periods = Periods(
+        ema_short=3, ema_long=5000, macd_fast=400, macd_slow=900, macd_signal=400, sma_long=33, bollinger=5
+    )
     closes = random_walk(400)
     table = candles(spark, closes).union(candles(spark, [1e9] * 5, symbol="B"))
     with blocks_of(spark, block_rows), setting(spark, ARROW_BATCH_ROWS, 7):

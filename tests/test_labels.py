@@ -12,7 +12,9 @@ from tickloom.plans.datasets import tick_stratified_split
 
 def test_lookahead_and_threshold_are_settings(spark):
     prices = [100.0, 0.0, 101.0, 5.0, 103.0, 5.0]
-    ticks = frame(spark, "market_ticks", [{"tick_id": n, "ts": at(0), "symbol": "A", "price": p} for n, p in enumerate(prices)])
+    ticks = frame(
+        spark, "market_ticks", [{"tick_id": n, "ts": at(0), "symbol": "A", "price": p} for n, p in enumerate(prices)]
+    )
     rows = records(label_ticks(ticks, lookahead=2, threshold_pct=1), "tick_id")
     assert [row["target"] for row in rows] == [0, 1, 1, 0, 0, 0]
     assert [row["change_pct"] is None for row in rows] == [False, True, False, False, True, True]
@@ -20,7 +22,9 @@ def test_lookahead_and_threshold_are_settings(spark):
 
 @pytest.mark.parametrize(("unknown_as_null", "tail"), [(False, 0), (True, None)])
 def test_the_last_candles_have_no_future(spark, unknown_as_null, tail):
-    rows = [{"symbol": "A", "ts": at(n), "close": float(n)} for n in range(10)] + [{"symbol": "B", "ts": at(0), "close": 1.0}]
+    rows = [
+        {"symbol": "A", "ts": at(n), "close": float(n)} for n in range(10)
+    ] + [{"symbol": "B", "ts": at(0), "close": 1.0}]
     labelled = records(label_candles(frame(spark, "candles", rows), 2, unknown_as_null), "symbol", "ts")
     assert [row["target"] for row in labelled] == [1] * 8 + [tail] * 3
     assert [row["split"] for row in labelled] == ["train"] * 7 + ["val"] + ["test"] * 3

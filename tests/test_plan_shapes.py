@@ -11,7 +11,9 @@ def plan(spark, data_root, capsys, job):
     return capsys.readouterr().out
 
 
-@pytest.mark.parametrize("job", ["tick_macd", "candle_adx", "series_bands", "tick_direction_labels", "tick_prediction_asof"])
+@pytest.mark.parametrize(
+    "job", ["tick_macd", "candle_adx", "series_bands", "tick_direction_labels", "tick_prediction_asof"]
+)
 @pytest.mark.parametrize("block_rows", [None, 500])
 def test_bounded_windows_take_one_shuffle_and_no_join_or_python(spark, data_root, capsys, job, block_rows):
     with blocks_of(spark, block_rows):

@@ -10,7 +10,8 @@ import pytest
 from tests.support import at, blocks_of, frame, records
 from tickloom.functions.columns import derive
 from tickloom.operators.asof import asof_join, relevant_to
-from tickloom.operators.series import BLOCK, MAX_CUTS, Series, Sizing
+from tickloom.operators.cuts import MAX_CUTS, Sizing
+from tickloom.operators.series import BLOCK, Series
 
 SCHEMA = "id bigint, symbol string, ts timestamp, value bigint"
 ORDER = ("ts", "id")
@@ -46,7 +47,9 @@ def test_overlap_gives_every_window_its_neighbours(spark, block_rows):
     with blocks_of(spark, block_rows):
         series = Series.plan(table, ORDER, before=9, after=3)
     assert series.is_split == bool(block_rows)
-    windows = derive(series.spread(table), total=f"sum(value) {series.last(10)}", ahead=f"lead(id, 3) {series.in_order}")
+    windows = derive(
+        series.spread(table), total=f"sum(value) {series.last(10)}", ahead=f"lead(id, 3) {series.in_order}"
+    )
     wanted = [
         (row["id"], sum(earlier["value"] for earlier in line[max(0, index - 9) : index + 1]), ahead and ahead["id"])
         for line in in_series(rows).values()
@@ -76,7 +79,9 @@ def test_a_hot_key_in_one_instant_is_cut_without_any_setting(spark):
     )
     series = Series.plan(table, ORDER, before=49)
     blocks = series.spread(table).groupBy("symbol", BLOCK).count()
-    largest, spread, others_cut = blocks.selectExpr("max(count)", "sum(count)", f"any(symbol != 'HOT' AND {BLOCK} > 0)").first()
+    largest, spread, others_cut = blocks.selectExpr(
+        "max(count)", "sum(count)", f"any(symbol != 'HOT' AND {BLOCK} > 0)"
+    ).first()
     assert largest < total / 8
     assert spread < 1.15 * total
     assert not others_cut

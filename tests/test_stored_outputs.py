@@ -41,7 +41,9 @@ def test_backfilled_snapshots_decode_to_the_features_and_can_be_looked_up(spark,
         assert snapshot["day"] == row["ts"].date()
 
     last = features[-1]
-    asked = [{"symbol": last["symbol"], "seen at": last["ts"] + timedelta(seconds=age), "volume": age} for age in (5, 6)]
+    asked = [
+        {"symbol": last["symbol"], "seen at": last["ts"] + timedelta(seconds=age), "volume": age} for age in (5, 6)
+    ]
     entities = frame(spark, "symbol string, `seen at` timestamp, volume int", asked)
     found = records(features_as_of(entities, snapshots, timedelta(seconds=5), time="seen at", prefix="at_"), "volume")
     assert [row["at_snapshot_id"] for row in found] == [last["tick_id"], None]

@@ -82,7 +82,9 @@ def test_the_bot_keeps_positions_and_statistics_readable(spark, tmp_path):
 
 
 def test_online_prices_expire_before_features(spark, tmp_path):
-    deliver(tmp_path, "tick_messages", [{"message_id": 1, "logged_at": at(0), "payload": '{"symbol": "A", "price": 2}'}])
+    deliver(
+        tmp_path, "tick_messages", [{"message_id": 1, "logged_at": at(0), "payload": '{"symbol": "A", "price": 2}'}]
+    )
     store = OnlineFeatureStore(spark, str(tmp_path / "store"))
     store.catch_up(stream_table(spark, str(tmp_path), "tick_messages"))
     counts = [(store.prices_at(at(age)).count(), store.features_at(at(age)).count()) for age in (60, 61, 3600, 3601)]

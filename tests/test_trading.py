@@ -30,7 +30,9 @@ def one_order_at_a_time(ticks, predictions):
 @pytest.mark.parametrize("block_rows", [None, 8])
 def test_the_replay_trades_like_a_loop(spark, block_rows):
     generator = random.Random(5)
-    ticks = [{"tick_id": n, "ts": at(n // 2), "symbol": "A", "price": float(generator.randrange(9))} for n in range(900)]
+    ticks = [
+        {"tick_id": n, "ts": at(n // 2), "symbol": "A", "price": float(generator.randrange(9))} for n in range(900)
+    ]
     predictions = [
         {"prediction_id": n, "ts": at(second), "symbol": "A", "latency_ms": 1.0}
         | {"prediction": generator.choice(["UP", "DOWN", "up"]), "confidence": generator.choice([0.59, 0.6, 0.9])}
@@ -70,7 +72,14 @@ def test_advice_follows_the_published_figures(spark):
     }
     serving = {symbol: (0.55, 50.004) for symbol in ("fine", "no orders", "opening only", "five trades")}
     predictions = [
-        {"prediction_id": 1, "ts": at(0), "symbol": symbol, "prediction": "UP", "confidence": confidence, "latency_ms": ms}
+        {
+            "prediction_id": 1,
+            "ts": at(0),
+            "symbol": symbol,
+            "prediction": "UP",
+            "confidence": confidence,
+            "latency_ms": ms,
+        }
         for symbol, (confidence, ms) in (serving | {"troubled": (0.54, 50.006)}).items()
     ]
     advice = records(recommendations(key_figures(orders(spark, pnls), frame(spark, "prediction_log", predictions))))

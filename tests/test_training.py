@@ -23,7 +23,9 @@ from tickloom.plans import training
 from tickloom.sources.tables import read_table
 
 BRIEF = Boosting(trees=4, max_depth=3, learning_rate=0.3)
-SMALL_ENSEMBLE = Ensemble(boost_a=BRIEF, boost_b=replace(BRIEF, seed=7), forest_trees=10, forest_depth=5, neural_iterations=10)
+SMALL_ENSEMBLE = Ensemble(
+    boost_a=BRIEF, boost_b=replace(BRIEF, seed=7), forest_trees=10, forest_depth=5, neural_iterations=10
+)
 
 
 @pytest.fixture(scope="module")
@@ -56,7 +58,9 @@ def test_the_ensemble_votes_logs_and_registers(spark, data_dir, examples, tmp_pa
 
     registry = Registry.under(spark, str(tmp_path))
     status, version, params, metrics = logged(registry)
-    assert (status, version, params["candle_count"], params["feature_count"]) == ("FINISHED", 1, str(len(examples)), "31")
+    assert (
+        status, version, params["candle_count"], params["feature_count"]
+    ) == ("FINISHED", 1, str(len(examples)), "31")
     assert metrics["accuracy"] == round((votes.direction == votes.target).mean(), 4)
     assert metrics["roc_auc"] == round(area_under_curve(votes.target, votes.p_up), 4)
     assert metrics["cv_accuracy"] > 0.57
@@ -80,7 +84,9 @@ def test_changing_test_candles_does_not_change_the_model(spark, data_dir, tmp_pa
     late = candles.ts > candles.query("symbol == @longest").ts.quantile(0.95)
     candles.loc[late & (candles.symbol == longest), ["high", "low", "close"]] *= 3
     deliver(tmp_path, "candles", pa.Table.from_pandas(candles, preserve_index=False))
-    before, after = (training.boosted_trees_scores(spark, str(folder), SMALL_ENSEMBLE) for folder in (data_dir, tmp_path))
+    before, after = (
+        training.boosted_trees_scores(spark, str(folder), SMALL_ENSEMBLE) for folder in (data_dir, tmp_path)
+    )
     assert_same(before.where(before.symbol != longest), after.where(after.symbol != longest))
 
 
@@ -166,7 +172,9 @@ def test_each_symbol_gets_a_model_of_its_own(spark, data_dir, examples, tmp_path
 
     models = Registry.under(spark, str(tmp_path)).latest_rows(SYMBOL_MODELS)
     assert dict(models.select("symbol", "version").collect()) == dict.fromkeys([*rows.symbol, "PEGGED"], 1) | {kept: 2}
-    assert_same(score_by_symbol(models, candle_examples(candles).where("split = 'test'")).select(*scored.columns), scored)
+    assert_same(
+        score_by_symbol(models, candle_examples(candles).where("split = 'test'")).select(*scored.columns), scored
+    )
 
 
 def test_drawn_settings_differ_and_stay_in_range():

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
+import importlib
 import inspect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tickloom.plans import candles, datasets, history, lookups, monitoring, serving, store, streams, ticks, trading, training
-
-_MODULES = (ticks, candles, history, store, datasets, lookups, trading, monitoring, streams, training, serving)
+_PLANS = "ticks candles history store datasets lookups trading monitoring streams training serving".split()
+_MODULES = [importlib.import_module(f"tickloom.plans.{name}") for name in _PLANS]
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function

@@ -12,6 +12,7 @@ from datetime import timedelta
 from tickloom.catalog import JOBS
 from tickloom.plans import training
 from tickloom.session import build_session
+from tickloom.workspace import scratch_scope
 
 TOO_LITTLE_DATA = 3
 
@@ -87,9 +88,10 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tickloom").setLevel(logging.INFO)
-    result = job(build_session(), arguments.data_dir, **settings)
-    if arguments.save:
-        result.write.parquet(arguments.save)
-    else:
-        result.show(truncate=False)
-    return TOO_LITTLE_DATA if job.__module__ == training.__name__ and result.isEmpty() else 0
+    with scratch_scope():
+        result = job(build_session(), arguments.data_dir, **settings)
+        if arguments.save:
+            result.write.parquet(arguments.save)
+        else:
+            result.show(truncate=False)
+        return TOO_LITTLE_DATA if job.__module__ == training.__name__ and result.isEmpty() else 0

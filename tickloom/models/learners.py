@@ -45,7 +45,7 @@ class TrainingRows:
         if not count:
             raise NotEnoughData("No rows are left to fit on.")
         busy = min(spark.sparkContext.defaultParallelism, count // MIN_TASK_ROWS)
-        tasks = max(2, busy, math.ceil(count / MAX_TASK_ROWS))
+        tasks = max(1, busy, math.ceil(count / MAX_TASK_ROWS))
         assembler = VectorAssembler(inputCols=list(features), outputCol="features")
         placed = assembler.transform(examples.repartition(tasks, *identity).sortWithinPartitions(*identity))
         label = placed.target.cast("double").alias("label", metadata=_TWO_CLASSES)
@@ -79,6 +79,7 @@ class Boosting:
             featureSubsetStrategy=str(float(self.feature_share)),
             # The setting is a gain in total loss, while Spark measures gain per row.
             minInfoGain=self.min_split_gain / training.count,
+            checkpointInterval=5,
             seed=self.seed,
         ).fit(training.rows)
 

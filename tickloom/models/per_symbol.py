@@ -19,7 +19,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.columns import derive, project, summarize
+from tickloom.functions.columns import project, summarize
 from tickloom.models.ensemble import FITTED, HELD_OUT
 from tickloom.models.learners import QUALITY_METRICS, add_verdict, quality_by
 from tickloom.models.registry import Registry
@@ -45,7 +45,8 @@ def fit_discriminants(examples: DataFrame) -> DataFrame:
     offsets = {name: f"{name} - centre[{index}]" for index, name in enumerate(_VARIABLES)}
     centred = project(examples.join(centres, "symbol"), "symbol", **offsets).sortWithinPartitions("symbol")
     partial = centred.mapInPandas(_cross_products, "symbol string, products array<double>")
-    totals = partial.groupBy("symbol").agg(vector_to_array(Summarizer.sum(array_to_vector("products"))).alias("products"))
+    summed = vector_to_array(Summarizer.sum(array_to_vector("products")))
+    totals = partial.groupBy("symbol").agg(summed.alias("products"))
     solve = F.pandas_udf(_solve_all, "array<double>")
     weights = solve("products", "centre", "fit_rows").alias("weights")
     return centres.join(totals, "symbol").select(*centres.columns, weights)
@@ -61,7 +62,9 @@ def _cross_products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _solve_all(products: pd.Series, centres: pd.Series, counts: pd.Series) -> pd.Series:
     shape = (len(_VARIABLES), len(_VARIABLES))
-    return pd.Series([_solve(sums.reshape(shape) / count, centre) for sums, centre, count in zip(products, centres, counts)])
+    return pd.Series(
+        [_solve(sums.reshape(shape) / count, centre) for sums, centre, count in zip(products, centres, counts)]
+    )
 
 
 def _solve(covariance: np.ndarray, centre: np.ndarray) -> np.ndarray:
@@ -82,7 +85,9 @@ def score_by_symbol(models: DataFrame, rows: DataFrame) -> DataFrame:
     """Score the rows of the symbols that have a model."""
     terms = [f"weights[{index}] * ({name} - centre[{index}])" for index, name in enumerate(CANDLE_FEATURES)]
     log_odds = " + ".join([*terms, f"weights[{len(terms)}]"])
-    return add_verdict(project(rows.join(models, "symbol"), *rows.columns, "fit_rows", p_up=f"1 / (1 + exp(-({log_odds})))"))
+    return add_verdict(
+        project(rows.join(models, "symbol"), *rows.columns, "fit_rows", p_up=f"1 / (1 + exp(-({log_odds})))")
+    )
 
 
 def train_per_symbol(candles: DataFrame, registry: Registry, min_candles: int = MIN_CANDLES) -> DataFrame:

@@ -56,7 +56,9 @@ def walk_forward(
         if period > 0:
             to_beat = max((earlier.roc_auc for earlier in results if earlier.roc_auc is not None), default=-1)
             upcoming = examples.where(F.col("ts") < ends[period]) if period in ends else examples
-            results.append(_logged(registry, period, cutoff) or _retrain(upcoming, registry, learner, period, cutoff, to_beat))
+            results.append(
+                _logged(registry, period, cutoff) or _retrain(upcoming, registry, learner, period, cutoff, to_beat)
+            )
     return results
 
 

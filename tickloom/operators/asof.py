@@ -9,10 +9,22 @@ from pyspark.sql import DataFrame
 
 from tickloom.functions.columns import derive, project, summarize
 from tickloom.functions.timing import shift
-from tickloom.operators.series import Series
+from tickloom.operators.series import BLOCK, Series
 
+# At one instant the right rows (side 0) come before the left ones (side 1), which therefore see them.
+_TIME_LINE = ("_at", "_side", "_tie")
 
-def asof_join(
+
+def asof_join(left: DataFrame, right: DataFrame, right_id: str, latest: Mapping[str, str], **options) -> DataFrame:
+    """Give every left row values from the newest right row of its symbol at or before its time.
+
+    The arguments are those of ``align``.
+    """
+    _, rows = align(left, right, right_id, latest, **options)
+    return rows.drop(BLOCK, *_TIME_LINE)
+
+
+def align(
     left: DataFrame,
     right: DataFrame,
     right_id: str,
@@ -23,46 +35,41 @@ def asof_join(
     max_age: timedelta | None = None,
     left_id: str | None = None,
     left_time: str = "ts",
-    left_like: DataFrame | None = None,
-) -> DataFrame:
-    """Give every left row values from the newest right row of its symbol at or before its time.
+    numbered: bool = False,
+) -> tuple[Series, DataFrame]:
+    """An as-of join whose rows stay in the blocks of the returned series, so that more windows need no shuffle.
 
-    ``latest`` maps new column names to expressions over that right row; among equal ``ts`` the highest
-    ``right_id`` is the newest. They are null if there is no such row or it is older than ``max_age``.
+    ``latest`` maps new column names to expressions over the newest right row; among equal ``ts`` that is the
+    one with the highest ``right_id``. They are null if there is no such row or it is older than ``max_age``.
     ``following`` does the same for the first right row strictly after the time, at any distance.
     ``decode`` adds costly columns to the right rows for those expressions; planning does without it.
 
-    Both sides are merged into one time line and the right values are carried along it, so the cost is
-    one shuffle and no pair of rows is ever formed. ``left_id`` lets a crowd of left rows with one time be
-    split. ``left_like`` is a cheap superset of a costly ``left``, on which the blocks are planned instead.
+    Both sides are merged into one time line and the right values are carried along it, so the cost is one
+    shuffle and no pair of rows is ever formed. The integer ``left_id`` orders left rows of one instant and
+    lets a crowd of them be split. ``numbered`` adds each left row's ``position`` among those of its symbol.
     """
     picks = {"_latest": {"_known_at": "ts", **latest}, **({"_following": following} if following else {})}
     right = right.where("symbol IS NOT NULL AND ts IS NOT NULL")
+    asking = derive(left, _at=f"timestamp(`{left_time}`)", _side="1", _tie=left_id or "0L")
 
-    def time_line(asking: DataFrame, known: DataFrame, **values: str) -> DataFrame:
-        asking = derive(asking, _at=f"timestamp(`{left_time}`)", _side="1", _tie=f"xxhash64({left_id or 0})")
+    def time_line(known: DataFrame, **values: str) -> DataFrame:
         known = project(known, "symbol", _at="ts", _side="0", _tie=right_id, **values)
         return asking.unionByName(known, allowMissingColumns=True)
 
-    series = Series.plan(
-        time_line(left if left_like is None else left_like, right),
-        ("_at", "_side", "_tie"),
-        before=1,
-        after=1 if following else 0,
-        neighbours="_side = 0",
-    )
-    rows = time_line(left, decode(right) if decode else right, **{name: _struct(picks[name]) for name in picks})
+    outline = time_line(right)
+    series = Series.plan(outline, _TIME_LINE, before=1, after=1 if following else 0, neighbours="_side = 0")
+    rows = time_line(decode(right) if decode else right, **{name: _struct(picks[name]) for name in picks})
     carried = {"_latest": f"last(_latest, true) {series.so_far}"}
     if following:
         carried["_following"] = f"IF(_at IS NULL, NULL, lead(_following) IGNORE NULLS {series.in_order})"
-    rows = series.trim(derive(series.spread(rows), **carried)).where("_side = 1")
+    rows = derive(series.spread(rows), **carried)
+    if numbered:
+        rows = series.running(rows, outline, position="_side")
+    rows = series.trim(rows).where("_side = 1")
     if max_age is not None:
         rows = derive(rows, _latest=f"IF(_at <= {shift('_latest._known_at', max_age)}, _latest, NULL)")
-    return rows.select(
-        *(f"`{name}`" for name in left.columns),
-        *(f"_latest.{name}" for name in latest),
-        *(f"_following.{name}" for name in following or ()),
-    )
+    found = [*(f"_latest.{name}" for name in latest), *(f"_following.{name}" for name in following or ())]
+    return series, rows.select("*", *found).drop(*picks)
 
 
 def _struct(fields: Mapping[str, str]) -> str:

@@ -166,7 +166,7 @@ def _formulas(periods: Periods) -> dict[str, str]:
         "sma_20": "_medium",
         "sma_50": "_long",
         "price_vs_sma20": percent_change("close", "_medium"),
-        "sma_cross": "CASE WHEN abs(_short - _long) <= 1e-10 * abs(_long) THEN 0 WHEN _short > _long THEN 1 ELSE -1 END",
+        "sma_cross": "IF(abs(_short - _long) <= 1e-10 * abs(_long), 0, IF(_short > _long, 1, -1))",
         "rsi": rsi,
         # Below 30 or above 70 when read to six decimals.
         "rsi_category": f"CASE WHEN {rsi} < 30 - 5e-7 THEN -1 WHEN {rsi} >= 70 + 5e-7 THEN 1 ELSE 0 END",

@@ -11,8 +11,7 @@ from tickloom.functions.columns import derive, project, summarize
 from tickloom.functions.display import clock_text, grouped_decimal, latency_status, plain_decimal, win_status
 from tickloom.functions.numeric import INFINITY, ratio
 from tickloom.operators.asof import newest_per_symbol
-from tickloom.operators.performance import ORDER_SEQUENCE, profit_summary
-from tickloom.operators.series import Series
+from tickloom.operators.performance import ORDER_SEQUENCE, profit_by_symbol
 
 # Decimal places of published figures.
 PUBLISHED_PLACES = {"total_pnl": 4, "avg_trade_pnl": 4, "max_drawdown": 4, "win_rate": 2, "avg_latency_ms": 2}
@@ -29,7 +28,7 @@ def for_publication(report: DataFrame) -> DataFrame:
 
 def key_figures(orders: DataFrame, predictions: DataFrame) -> DataFrame:
     """Trading and serving figures of every symbol in either table; ``complete`` if it is in both."""
-    trading = profit_summary(orders, Series.plan(orders, ORDER_SEQUENCE))
+    trading = profit_by_symbol(orders)
     serving = summarize(
         predictions,
         ["symbol"],

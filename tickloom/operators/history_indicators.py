@@ -52,7 +52,9 @@ def history_features(ticks: DataFrame, features: Sequence[str] = tuple(_FORMULAS
     return add_history_features(series.spread(ticks), series, features).select("tick_id", "symbol", "ts", *features)
 
 
-def add_history_features(rows: DataFrame, series: Series, features: Sequence[str], kept: Sequence[str] = ()) -> DataFrame:
+def add_history_features(
+    rows: DataFrame, series: Series, features: Sequence[str], kept: Sequence[str] = ()
+) -> DataFrame:
     """Turn ticks that are spread over the blocks of ``series`` into one row of ``features`` each.
 
     ``_seen`` can be kept; it is a tick's position for as far as the overlap reaches, and higher after that.

@@ -39,7 +39,9 @@ def label_candles(candles: DataFrame, horizon: int = HORIZON, unknown_as_null: b
     rows = series.trim(add_target(series.spread(candles), series, "close", horizon))
     if unknown_as_null:
         rows = derive(rows, target="IF(future_close IS NULL, NULL, target)")
-    return add_time_split(rows, series, candles).select("symbol", "ts", "close", "future_close", "target", "position", "split")
+    return add_time_split(rows, series, candles).select(
+        "symbol", "ts", "close", "future_close", "target", "position", "split"
+    )
 
 
 def add_time_split(rows: DataFrame, series: Series, source: DataFrame) -> DataFrame:

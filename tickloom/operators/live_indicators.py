@@ -110,7 +110,9 @@ def _add_buffer_sums(rows: DataFrame, series: Series, **sums: tuple[str, float])
 
     def seven(column: str, decay: float, stride: int) -> str:
         ages = range(stride, 7 * stride, stride)
-        return " + ".join([column, *(f"{double(decay**age)} * lag({column}, {age}, 0) {series.in_order}" for age in ages)])
+        return " + ".join(
+            [column, *(f"{double(decay**age)} * lag({column}, {age}, 0) {series.in_order}" for age in ages)]
+        )
 
     rows = derive(rows, **{name: seven(column, decay, 1) for name, (column, decay) in sums.items()})
     return derive(rows, **{name: seven(name, decay, 7) for name, (_, decay) in sums.items()})

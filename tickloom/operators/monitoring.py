@@ -47,7 +47,9 @@ def hourly_increase(metrics: DataFrame, names: Sequence[str] = COUNTERS) -> Data
     counted = tags.parse(metrics.where(F.col("metric_name").isin(*names)).where(is_finite("metric_value")))
     readings = project(counted, "metric_name", "ts", "metric_value", instance=as_string(tags["instance"]))
     # Copies of a reading gain nothing, and no cut could part them, so they go before the window.
-    readings = derive(readings.where("instance IS NOT NULL").distinct(), counter="to_json(array(metric_name, instance))")
+    readings = derive(
+        readings.where("instance IS NOT NULL").distinct(), counter="to_json(array(metric_name, instance))"
+    )
     series, readings = Series.plan_derived(readings, metrics, ("ts", "metric_value"), "counter", before=1)
     steps = series.trim(derive(series.spread(readings), _step=f"metric_value - lag(metric_value) {series.in_order}"))
     return summarize(

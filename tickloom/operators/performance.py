@@ -19,9 +19,18 @@ ORDER_SEQUENCE = ("ts", "order_id")
 STARTING_CAPITAL = 1000.0
 
 
+def profit_by_symbol(orders: DataFrame, order: Sequence[str] = ORDER_SEQUENCE) -> DataFrame:
+    """The ``profit_summary`` of a table of orders."""
+    series = Series.plan(orders, order)
+    return profit_summary(series.assign(orders), series)
+
+
 def profit_summary(orders: DataFrame, series: Series, **terms: str) -> DataFrame:
-    """Trade counts, win rate, profit extremes and maximum drawdown per key, and the sum of each extra term."""
-    summary = _stretch_summary(series.assign(orders), series, **terms)
+    """Trade counts, win rate, profit extremes and maximum drawdown per key, and the sum of each extra term.
+
+    The orders must be in the blocks of ``series``.
+    """
+    summary = _stretch_summary(orders, series, **terms)
     if series.is_split:
         summary = combine_summaries(summary, series.keys, BLOCK, list(terms))
     return add_rates(summary)

@@ -19,92 +19,17 @@ Short keys are never cut, and a table without long keys gets the plain per-key p
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import derive, project, summarize
+from tickloom.operators.cuts import Cuts, Sizing
 from tickloom.workspace import stage
 
 BLOCK = "_block"
-BLOCK_ROWS_SETTING = "spark.tickloom.blockRows"
-
-SMALL_TABLE_ROWS = 250_000
-MIN_BLOCK_ROWS = 10_000
-USUAL_BLOCK_ROWS = 1_000_000
-MIN_TASKS = 4
-MIN_TASK_ROWS = 18_000
-# Keys and blocks reach tasks by hash, so it takes several of each per core for the cores to finish together.
-BLOCKS_PER_CORE = 12
-TASKS_PER_CORE = 3
-# Bounds the sample, the collected cuts and every broadcast carry, whatever the size of the table.
-MAX_CUTS = 50_000
-SAMPLES_PER_BLOCK = 64
-# Sampled rows per block for each row of reach: overlap then adds about an eighth to a cut key.
-SAMPLES_PER_OVERLAP_ROW = 8
-
-
-@dataclass(frozen=True)
-class Sizing:
-    """How a table is divided: over ``tasks``, with keys above ``longest_whole`` rows cut to about ``block_rows``."""
-
-    total: int
-    longest_whole: int
-    block_rows: int
-    tasks: int
-
-    @classmethod
-    def of(cls, rows: DataFrame) -> Sizing:
-        spark = rows.sparkSession
-        configured = int(spark.conf.get(BLOCK_ROWS_SETTING, "0"))
-        return cls.for_rows(rows.count(), spark.sparkContext.defaultParallelism, configured)
-
-    @classmethod
-    def for_rows(cls, total: int, cores: int, configured: int = 0) -> Sizing:
-        """Unless a block size is configured, a key is cut if it exceeds one core's share or the usual block."""
-        if configured:
-            whole = block = configured
-        elif total <= SMALL_TABLE_ROWS:
-            whole = block = SMALL_TABLE_ROWS
-        else:
-            share = total // cores
-            whole, block = (min(max(size, MIN_BLOCK_ROWS), USUAL_BLOCK_ROWS) for size in (share, share // BLOCKS_PER_CORE))
-        least = total // MAX_CUTS + 1
-        tasks = max(MIN_TASKS, min(total // MIN_TASK_ROWS, TASKS_PER_CORE * cores), total // max(USUAL_BLOCK_ROWS, least))
-        return cls(total, max(whole, least), max(block, least), tasks)
-
-    @property
-    def fits_one_task(self) -> bool:
-        return self.total <= self.longest_whole
-
-
-@dataclass(frozen=True)
-class _Cuts:
-    """Sorted lists of points in the table's order, as JSON. A row's block is the number of cuts up to its own point.
-
-    Likewise, counting the points that the cuts' overlaps reach gives the first and last block that need the row.
-    """
-
-    is_cut: Column
-    is_neighbour: str
-    point: str
-    point_type: str
-    lists: Mapping[str, Sequence[str]]
-
-    def locate(self, rows: DataFrame, names: Sequence[str]) -> DataFrame:
-        """Add each row's count for the named lists, by a binary search that is unrolled into generated code."""
-        rows = rows.withColumn("_point", F.when(self.is_cut, F.expr(self.point)))
-        rows = derive(rows, **dict.fromkeys(names, "0"))
-        for power in reversed(range(len(self.lists["_home"]).bit_length())):
-            rows = rows.withColumns({name: self._next_bit(name, 2**power) for name in names})
-        return rows.drop("_point")
-
-    def _next_bit(self, name: str, stride: int) -> Column:
-        pivots = ",".join(self.lists[name][stride - 1 :: 2 * stride])
-        pivot = F.get(F.from_json(F.lit(f"[{pivots}]"), f"array<{self.point_type}>"), name)
-        return F.when(pivot <= F.col("_point"), F.expr(f"2 * {name} + 1")).otherwise(F.expr(f"2 * {name}"))
 
 
 @dataclass(frozen=True)
@@ -114,7 +39,7 @@ class Series:
     order: tuple[str, ...]
     key: str = "symbol"
     lanes: tuple[str, ...] = ()
-    cuts: _Cuts | None = None
+    cuts: Cuts | None = None
     tasks: int | None = None
 
     @classmethod
@@ -133,10 +58,8 @@ class Series:
         for which ``neighbours`` holds. Without overlap the cuts also serve any subset of ``rows``.
         """
         sizing = Sizing.of(rows)
-        series = cls(tuple(order), key, tasks=sizing.tasks)
-        if sizing.fits_one_task or rows.groupBy(key).count().where(f"count > {sizing.longest_whole}").isEmpty():
-            return series
-        return replace(series, cuts=_find_cuts(rows, series, sizing, before, after, neighbours))
+        cuts = Cuts.find(rows, key, order, sizing, before, after, neighbours)
+        return cls(tuple(order), key, cuts=cuts, tasks=sizing.tasks)
 
     @classmethod
     def plan_derived(
@@ -192,7 +115,7 @@ class Series:
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Put every row in its block."""
-        return self.cuts.locate(rows, ["_home"]).withColumnRenamed("_home", BLOCK) if self.is_split else rows
+        return self.cuts.locate(rows, BLOCK).drop("_point") if self.is_split else rows
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """Put every row in its block, and a copy in each other block whose windows may reach it.
@@ -203,10 +126,8 @@ class Series:
         return rows.repartition(self.tasks, *self.partition) if self.tasks else rows
 
     def _with_copies(self, rows: DataFrame) -> DataFrame:
-        first, last = (f"{name} - _home" if name in self.cuts.lists else "0" for name in ("_first", "_last"))
-        distances = f"explode(IF({self.cuts.is_neighbour}, sequence({first}, {last}), array(0))) AS _from_home"
-        copies = self.cuts.locate(rows, list(self.cuts.lists)).selectExpr("*", distances)
-        return derive(copies, **{BLOCK: "_home + _from_home"}).drop(*self.cuts.lists)
+        copies = self.cuts.locate(rows, "_home").selectExpr("*", f"explode({self.cuts.reach('_home')}) AS _from_home")
+        return derive(copies, **{BLOCK: "_home + _from_home"}).drop("_point", "_home")
 
     @property
     def is_original(self) -> str:
@@ -238,13 +159,17 @@ class Series:
         """Give rows the columns of their block's summary row, null for keys that were not cut."""
         return rows.join(F.broadcast(summary), list(self.partition), "left")
 
-    def running(self, rows: DataFrame, **terms: str) -> DataFrame:
-        """Add the running sum of each non-null term, from the start of the key."""
+    def running(self, rows: DataFrame, source: DataFrame | None = None, **terms: str) -> DataFrame:
+        """Add the running sum of each non-null term, from the start of the key.
+
+        For rows that are spread, pass the ``source`` from before, and terms that are 0 for copies.
+        """
         summed = derive(rows, **{name: f"sum({term}) {self.so_far}" for name, term in terms.items()})
         if not self.is_split:
             return summed
         carried = {name: f"_carried_{name}" for name in terms}
-        totals = self.block_summary(rows, **{carried[name]: f"sum({term})" for name, term in terms.items()})
+        originals = rows if source is None else self.assign(source)
+        totals = self.block_summary(originals, **{carried[name]: f"sum({term})" for name, term in terms.items()})
         totals = derive(totals, **{name: f"sum({name}) {self.earlier_blocks}" for name in carried.values()})
         completed = {name: f"{name} + coalesce({carried[name]}, 0)" for name in terms}
         return derive(self.attach(summed, totals), **completed).drop(*carried.values())
@@ -282,39 +207,3 @@ class Series:
         ends = self.block_summary(rows, _carried=f"max_by({value}, {rank})")
         ends = derive(ends, _carried=f"last(_carried, true) {self.earlier_blocks}")
         return derive(self.attach(lagged, ends), **{name: f"coalesce({name}, _carried)"}).drop("_carried")
-
-
-def _find_cuts(rows: DataFrame, series: Series, sizing: Sizing, before: int, after: int, neighbours: str) -> _Cuts | None:
-    """Cut at every ``step``-th sampled row of a key, and note how far each cut's overlap reaches."""
-    key = series.key
-    types = dict(rows.dtypes)
-    order = [f"unix_micros({name})" if types[name] == "timestamp" else name for name in series.order]
-
-    def point(side: int) -> str:
-        """A row's place in the table (side 0), or one before (-1) or after (1) all rows of its key."""
-        fields = ", ".join(f"'field_{index}', {value}" for index, value in enumerate([key, side, *order]))
-        return f"named_struct({fields})"
-
-    step = min(sizing.block_rows, max(SAMPLES_PER_BLOCK, SAMPLES_PER_OVERLAP_ROW * (before + after)))
-    share = step / sizing.block_rows
-    sample = derive(rows.sample(share, seed=0), _neighbour=f"IF({neighbours}, {point(0)}, NULL)")
-    lists = {"_home": point(0)}
-    if before:
-        lists["_last"] = f"coalesce(lag(_neighbour, {before}) IGNORE NULLS {series.in_order}, {point(-1)})"
-    if after:
-        # This is the first point that the block before the cut no longer needs.
-        lists["_first"] = f"coalesce(lead(_neighbour, {after + 1}) IGNORE NULLS {series.in_order}, {point(1)})"
-    sample = derive(series.numbered(sample), **lists)
-    too_long = sample.where(f"length > {share * sizing.longest_whole} AND {key} IS NOT NULL")
-    chosen = too_long.where(f"position % {step} = 0 AND length - position >= {step // 2}")
-    cuts = project(chosen, key, "position", **{name: f"to_json({name})" for name in lists}).collect()
-    if not cuts:
-        return None
-    cuts.sort(key=lambda cut: (cut[key], cut["position"]))
-    return _Cuts(
-        is_cut=F.col(key).isin(sorted({cut[key] for cut in cuts})),
-        is_neighbour=neighbours,
-        point=point(0),
-        point_type=dict(sample.dtypes)["_home"],
-        lists={name: [cut[name] for cut in cuts] for name in lists},
-    )

@@ -23,7 +23,9 @@ def latest_ticks(spark: SparkSession, data_dir: str, count: int = 15_000) -> Dat
     return ticks.select("tick_id", "position", "symbol", "ts", "price", "volume")
 
 
-def tick_direction_labels(spark: SparkSession, data_dir: str, lookahead: int = 1, threshold_pct: float = 0.0) -> DataFrame:
+def tick_direction_labels(
+    spark: SparkSession, data_dir: str, lookahead: int = 1, threshold_pct: float = 0.0
+) -> DataFrame:
     """Label each tick by whether the price goes on to rise by more than a threshold."""
     return label_ticks(read_table(spark, data_dir, "market_ticks"), lookahead, threshold_pct)
 
@@ -63,7 +65,9 @@ def tick_training_set(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def candle_training_set(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, horizon: int = HORIZON, periods: Periods = Periods()
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, horizon: int = HORIZON, periods: Periods = Periods(
+        
+    )
 ) -> DataFrame:
     """Store the labelled, chronologically split 31-feature table that the ensemble trains on."""
     examples = candle_examples(read_table(spark, data_dir, "candles"), horizon, periods)

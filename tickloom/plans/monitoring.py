@@ -11,8 +11,8 @@ from tickloom.models.registry import TICK_CLASSIFIER
 from tickloom.operators.asof import newest
 from tickloom.operators.evaluation import (
     accuracy_by_band,
+    add_outcomes,
     confusion_metrics,
-    judge,
     model_metrics,
     roc_auc,
     trailing_accuracy,
@@ -29,19 +29,19 @@ def _predictions_and_ticks(spark: SparkSession, data_dir: str) -> tuple[DataFram
 
 def prediction_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts, accuracy, precision, recall and F1 per model version, against what prices did."""
-    return confusion_metrics(judge(*_predictions_and_ticks(spark, data_dir)), ["model_version"])
+    return confusion_metrics(add_outcomes(*_predictions_and_ticks(spark, data_dir)), ["model_version"])
 
 
 def prediction_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact area under the ROC curve per model version."""
     predictions, ticks = _predictions_and_ticks(spark, data_dir)
-    scored = derive(judge(predictions, ticks), p_up="IF(direction = 1, confidence, 1 - confidence)")
+    scored = derive(add_outcomes(predictions, ticks), p_up="IF(direction = 1, confidence, 1 - confidence)")
     return roc_auc(scored, "model_version", size_like=predictions)
 
 
 def confidence_band_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether more confident predictions are right more often, per model version."""
-    return accuracy_by_band(judge(*_predictions_and_ticks(spark, data_dir)))
+    return accuracy_by_band(add_outcomes(*_predictions_and_ticks(spark, data_dir)))
 
 
 def rolling_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +52,9 @@ def rolling_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_metrics_view(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert each symbol's latest prediction, recent accuracy and trading results into a stored view."""
     with scratch_scope():
-        metrics = model_metrics(*_predictions_and_ticks(spark, data_dir), read_table(spark, data_dir, "executed_orders"))
+        metrics = model_metrics(
+            *_predictions_and_ticks(spark, data_dir), read_table(spark, data_dir, "executed_orders")
+        )
         view = KeyedTable(spark, f"{output_root(spark, output_dir)}/model_metrics", metrics.schema.toDDL())
         view.upsert(metrics, view.next_batch(), partial(newest, order=["as_of", "is_new"]))
     return view.read()

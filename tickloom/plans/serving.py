@@ -54,7 +54,9 @@ def serve_live_predictions(
 ) -> DataFrame:
     """Answer each live request from its symbol's freshest stored features; 503 if there are none to use."""
     root = output_root(spark, output_dir)
-    requests = read_table(spark, data_dir, "predict_requests").where("route = 'live'").select("request_id", "symbol", "ts")
+    requests = read_table(
+        spark, data_dir, "predict_requests"
+    ).where("route = 'live'").select("request_id", "symbol", "ts")
     vectors = lookup_vectors(requests, read_table(spark, data_dir, "feature_snapshots"))
     answers = _serve(vectors, _scorer(spark, data_dir, root, boosting), NO_FEATURES, f"{root}/live_predictions")
     return answers.select("request_id", "symbol", "ts", "status", "snapshot_id", *ANSWER_COLUMNS)
@@ -66,7 +68,12 @@ def serve_posted_predictions(
     """Answer each request that posts its own features; 422 if its body is not valid."""
     root = output_root(spark, output_dir)
     vectors = posted_vectors(read_table(spark, data_dir, "predict_requests").where("route = 'posted'"))
-    answers = _serve(vectors.drop("route", "body"), _scorer(spark, data_dir, root, boosting), INVALID_BODY, f"{root}/posted_predictions")
+    answers = _serve(
+        vectors.drop("route", "body"),
+        _scorer(spark, data_dir, root, boosting),
+        INVALID_BODY,
+        f"{root}/posted_predictions",
+    )
     return answers.select("request_id", "symbol", "status", "feature_vector", *ANSWER_COLUMNS)
 
 

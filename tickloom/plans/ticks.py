@@ -68,6 +68,11 @@ def tick_volume_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     return _live(spark, data_dir, "obv", "volume_sma", "volume_ratio")
 
 
+def series_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All training-style features of every tick, warm-up included, for exploring inputs beyond the model's."""
+    return history_features(read_table(spark, data_dir, "market_ticks"))
+
+
 def series_macd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exponential averages and MACD as training sees them, over each symbol's whole history."""
     return history_features(read_table(spark, data_dir, "market_ticks"), MACD_COLUMNS)

@@ -78,6 +78,12 @@ SELECT tick_id, symbol, ts,
     if(n < 20 OR (size = 0 AND usual = 0), 1, {quotient("size", "usual")}) AS volume_ratio
 FROM changes WINDOW {TICK_WINDOW}"""
 
+SERIES_FEATURES = f"""
+FROM ({SERIES_MACD}) NATURAL JOIN ({SERIES_BANDS}) NATURAL JOIN ({SERIES_MOMENTUM}) NATURAL JOIN (
+    SELECT tick_id, {quotient("100 * (coalesce(ask, price) - coalesce(bid, price))", "price")} AS spread_pct
+    FROM market_ticks
+)"""
+
 MODEL_INPUTS = (
     "rsi_14, macd, macd_signal, macd_histogram, bb_width, price_vs_sma, "
     "roc_10, volume_ratio, spread_pct, ema_12, ema_26"
@@ -86,10 +92,9 @@ MODEL_INPUTS = (
 TRAINING_FEATURES = f"""
 SELECT tick_id, symbol, ts, {MODEL_INPUTS}, target
 FROM (
-    SELECT tick_id, symbol, ts, row_number() OVER w AS n, if(lead(price) OVER w > price, 1, 0) AS target,
-        {quotient("100 * (coalesce(ask, price) - coalesce(bid, price))", "price")} AS spread_pct
+    SELECT tick_id, symbol, ts, row_number() OVER w AS n, if(lead(price) OVER w > price, 1, 0) AS target
     FROM market_ticks WINDOW {TICK_WINDOW}
-) NATURAL JOIN ({SERIES_MACD}) NATURAL JOIN ({SERIES_BANDS}) NATURAL JOIN ({SERIES_MOMENTUM})
+) NATURAL JOIN ({SERIES_FEATURES})
 WHERE n > 30"""
 
 TRAINING_SERVING_SKEW = f"""

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.functions.columns import derive, project
 from tickloom.operators.dashboard import for_publication, key_figures, recent_orders, recommendations
 from tickloom.operators.performance import STARTING_CAPITAL, order_summary, profit_curve, risk_summary
-from tickloom.operators.series import Series
 from tickloom.operators.strategy import ORDER_STATUS, Replay, Strategy, every_nth, open_positions
 from tickloom.sources.sinks import publish
 from tickloom.sources.tables import read_table
@@ -17,7 +16,9 @@ _TRADE_COUNTS = ("total_trades", "winning_trades", "losing_trades")
 
 
 def _replay(spark: SparkSession, data_dir: str, strategy: Strategy) -> Replay:
-    return Replay.of(read_table(spark, data_dir, "market_ticks"), read_table(spark, data_dir, "prediction_log"), strategy)
+    return Replay.of(
+        read_table(spark, data_dir, "market_ticks"), read_table(spark, data_dir, "prediction_log"), strategy
+    )
 
 
 def _published(report: DataFrame, output_dir: str | None, name: str) -> DataFrame:
@@ -30,7 +31,7 @@ def _published(report: DataFrame, output_dir: str | None, name: str) -> DataFram
 def decision_ticks(spark: SparkSession, data_dir: str, strategy: Strategy = Strategy()) -> DataFrame:
     """The ticks at which the live bot decides: every fifth of a symbol, in order of arrival."""
     ticks = read_table(spark, data_dir, "market_ticks")
-    moments = every_nth(ticks, Series.plan(ticks, ("tick_id",)), strategy.interval)
+    moments = every_nth(ticks, ("tick_id",), strategy.interval)
     return project(moments, "tick_id", "symbol", "ts", tick_number="position", price="price")
 
 
@@ -46,7 +47,9 @@ def backtest_stats(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strategy: Strategy = Strategy()
 ) -> DataFrame:
     """Replay the strategy and publish each symbol's trades, win rate, profit, drawdown and latency."""
-    figures = ("decisions", "predictions_count", *_TRADE_COUNTS, "win_rate", "total_pnl", "max_drawdown", "avg_latency_ms")
+    figures = (
+        "decisions", "predictions_count", *_TRADE_COUNTS, "win_rate", "total_pnl", "max_drawdown", "avg_latency_ms"
+    )
     report = _replay(spark, data_dir, strategy).statistics().select("symbol", *figures)
     return _published(report, output_dir, "backtest_stats")
 
@@ -57,7 +60,9 @@ def backtest_positions(spark: SparkSession, data_dir: str, strategy: Strategy =
 
 
 def confidence_threshold_sweep(
-    spark: SparkSession, data_dir: str, thresholds: tuple[float, ...] = (0.5, 0.55, 0.6), strategy: Strategy = Strategy()
+    spark: SparkSession, data_dir: str, thresholds: tuple[float, ...] = (
+        0.5, 0.55, 0.6
+    ), strategy: Strategy = Strategy()
 ) -> DataFrame:
     """Compare the strategy's results under several confidence gates."""
     figures = ("order_count", "total_trades", "winning_trades", "win_rate", "total_pnl", "max_drawdown")

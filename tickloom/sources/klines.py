@@ -28,7 +28,9 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     is_complete = "size(_pair) = 2 AND get(_pair, 1) = array(array('end'))"
     decoded = f"transform(get(_pair, 0), cells -> struct({opened} AS opened, {', '.join(amounts)}))"
     rows = derive_once(rows, "candles", f"IF({is_complete}, {decoded}, NULL)")
-    checks = [f"candle.opened BETWEEN {_EARLIEST_MS} AND {_LATEST_MS}", *(is_finite(f"candle.{name}") for name in OHLCV)]
+    checks = [
+        f"candle.opened BETWEEN {_EARLIEST_MS} AND {_LATEST_MS}", *(is_finite(f"candle.{name}") for name in OHLCV)
+    ]
     # Cells read as text do not show whether they were quoted. Only a suspect body pays for finding out.
     has_quoted_time = r"""body RLIKE r'\[\s*"' AND exists(
         from_json(body, 'array<array<variant>>'), cells -> schema_of_variant(get(cells, 0)) = 'STRING')"""
@@ -49,7 +51,9 @@ def page_candles(parsed: DataFrame) -> DataFrame:
     """Every candle of every good page, overlaps included, with its ``position`` in the page."""
     rows = parsed.where("failure IS NULL").selectExpr("page_id", "symbol", "timeframe", "posexplode(candles)")
     amounts = {name: f"col.{name}" for name in OHLCV}
-    return project(rows, "page_id", "pos + 1 AS position", "symbol", "timeframe", ts="timestamp_millis(col.opened)", **amounts)
+    return project(
+        rows, "page_id", "pos + 1 AS position", "symbol", "timeframe", ts="timestamp_millis(col.opened)", **amounts
+    )
 
 
 def first_versions(candles: DataFrame) -> DataFrame:

@@ -8,7 +8,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tickloom.functions.columns import derive, first_broken, project
-from tickloom.functions.json_values import JsonObject, as_integer, as_number, as_string, as_whole_number, is_present, is_set
+from tickloom.functions.json_values import (
+    JsonObject,
+    as_integer,
+    as_number,
+    as_string,
+    as_whole_number,
+    is_present,
+    is_set,
+)
 from tickloom.functions.timing import elapsed_ms, parse_iso
 from tickloom.operators.live_indicators import TICK_INPUTS
 from tickloom.sources.market_store import TEXT_LIMITS

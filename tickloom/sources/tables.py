@@ -31,7 +31,7 @@ SCHEMAS = {
     "model_runs": """run_id string, started_at timestamp, model_name string, version bigint, status string,
         params array<struct<name: string, value: string>>, metrics array<struct<name: string, value: double>>""",
 }
-_DOCUMENT_TABLES = ("ticker_frames", "tick_messages", "kline_pages", "feature_snapshots")
+_DOCUMENT_TABLES = ("ticker_frames", "tick_messages", "kline_pages", "feature_snapshots", "performance_metrics")
 
 
 def table_path(data_dir: str, table: str) -> str:

@@ -13,7 +13,13 @@ from tickloom.functions.columns import derive
 from tickloom.functions.timing import from_epoch_micros, instant, shift
 from tickloom.operators.asof import newest, newest_per_symbol
 from tickloom.operators.feature_store import FEATURE_LIFETIME, PRICE_LIFETIME, unexpired_entries
-from tickloom.operators.live_indicators import BUFFER_TICKS, LIVE_FEATURES, TICK_INPUTS, add_live_indicators, live_features
+from tickloom.operators.live_indicators import (
+    BUFFER_TICKS,
+    LIVE_FEATURES,
+    TICK_INPUTS,
+    add_live_indicators,
+    live_features,
+)
 from tickloom.operators.series import Series
 from tickloom.sources.messages import feed_ticks
 from tickloom.sources.tables import SCHEMAS

@@ -40,7 +40,9 @@ class LiveSystem:
     follows the scored ticks, which makes its orders independent of how far the scorer happens to lag.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, frames: DataFrame, scorer: Scorer, strategy: Strategy = Strategy()):
+    def __init__(
+        self, spark: SparkSession, folder: str, frames: DataFrame, scorer: Scorer, strategy: Strategy = Strategy()
+    ):
         self.publisher = TickerPublisher(spark, f"{folder}/publisher")
         self.archiver = TickArchiver(spark, f"{folder}/archiver")
         self.calculator = FeatureCalculator(spark, f"{folder}/calculator")

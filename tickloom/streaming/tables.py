@@ -97,14 +97,16 @@ class KeyedTable(_BatchTable):
 
     def __init__(self, spark: SparkSession, path: str, schema: str, dated_by: str | None = None):
         super().__init__(spark, path, schema, dated_by)
-        self._first_own_batch: int | None = None
+        self._own_batches: set[int] = set()
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that batch ``before`` starts from."""
         return self._current(self._sections(), before)
 
     def _current(self, sections: list[Folder], before: int | None) -> DataFrame:
-        return self._read(f"{part.path}/batch={number}" for part in sections for number in self._batches(part, before)[-1:])
+        return self._read(
+            f"{part.path}/batch={number}" for part in sections for number in self._batches(part, before)[-1:]
+        )
 
     def upsert(self, changes: DataFrame, batch_id: int, merge: Callable[[DataFrame], DataFrame]) -> None:
         """Let ``merge`` reduce the stored rows (``is_new`` false) and the changes (true) to one row per key."""
@@ -115,9 +117,8 @@ class KeyedTable(_BatchTable):
 
     def _retire(self, sections: list[Folder], batch_id: int) -> None:
         """Remove superseded versions, but only those that this object wrote."""
-        if self._first_own_batch is None:
-            self._first_own_batch = batch_id
+        self._own_batches.add(batch_id)
         for section in sections:
             for number in self._batches(section, batch_id + 1)[:-KEPT_VERSIONS]:
-                if number >= self._first_own_batch:
+                if number in self._own_batches:
                     (section / f"batch={number}").remove()

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.functions.columns import derive, project, summarize
 from tickloom.functions.numeric import double
 from tickloom.operators.asof import asof_join, relevant_to, same_names
-from tickloom.operators.performance import add_rates, combine_summaries, profit_summary
+from tickloom.operators.performance import add_rates, combine_summaries, profit_by_symbol
 from tickloom.operators.series import Series
 from tickloom.operators.strategy import ORDER_STATUS, Strategy, position_after, signal, trade
 from tickloom.sources.tables import SCHEMAS
@@ -31,7 +31,7 @@ class TradingStatistics(StreamJob):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        summary = profit_summary(batch, Series.plan(batch, ("order_id",)))
+        summary = profit_by_symbol(batch, ("order_id",))
         self.table.upsert(summary, batch_id, lambda both: combine_summaries(both, ["symbol"], "is_new"))
 
     def current(self) -> DataFrame:
@@ -98,8 +98,9 @@ class TradingBot(StreamJob):
         )
         held = state.select("symbol", "entry.*").withColumnRenamed("side", "signal")
         signals = signals.unionByName(held, allowMissingColumns=True).where("signal IS NOT NULL")
+        traded = trade(series.assign(signals), series, self.strategy.quantity)
         return derive(
-            trade(signals, series, self.strategy.quantity).where("is_new AND side IS NOT NULL"),
+            traded.where("is_new AND side IS NOT NULL"),
             order_id="tick_id",
             quantity=double(self.strategy.quantity),
             status=f"'{ORDER_STATUS}'",
@@ -108,7 +109,9 @@ class TradingBot(StreamJob):
 
     @staticmethod
     def _advance(rows: DataFrame) -> DataFrame:
-        return summarize(rows, ["symbol"], tick_count="sum(tick_count)", last_tick_id="max(last_tick_id)", entry="max(entry)")
+        return summarize(
+            rows, ["symbol"], tick_count="sum(tick_count)", last_tick_id="max(last_tick_id)", entry="max(entry)"
+        )
 
     def positions(self) -> DataFrame:
         """Each symbol's tick count, position and entry."""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.functions.columns import derive, project
 from tickloom.operators.asof import relevant_to
 from tickloom.operators.bars import OHLCV, merge_pieces, resample, tick_pieces
-from tickloom.operators.evaluation import add_up_tallies, judge, window_tallies
+from tickloom.operators.evaluation import add_outcomes, add_up_tallies, window_tallies
 from tickloom.streaming.job import StreamJob
 from tickloom.workspace import cached
 
@@ -55,7 +55,7 @@ class AccuracyTracker(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         predictions = batch.select("prediction_id", "symbol", "ts", "direction")
         ticks = self.read_ticks().select("tick_id", "symbol", "ts", "price")
-        judged = judge(predictions, relevant_to(ticks, "tick_id", predictions, following=True))
+        judged = add_outcomes(predictions, relevant_to(ticks, "tick_id", predictions, following=True))
         with cached(window_tallies(judged)) as tallies:
             self.table.upsert(tallies, batch_id, add_up_tallies)
 
