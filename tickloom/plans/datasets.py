@@ -65,9 +65,11 @@ def tick_training_set(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def candle_training_set(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, horizon: int = HORIZON, periods: Periods = Periods(
-        
-    )
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    horizon: int = HORIZON,
+    periods: Periods = Periods(),
 ) -> DataFrame:
     """Store the labelled, chronologically split 31-feature table that the ensemble trains on."""
     examples = candle_examples(read_table(spark, data_dir, "candles"), horizon, periods)
