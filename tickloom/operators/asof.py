@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from tickloom.functions.columns import derive, project, summarize
 from tickloom.functions.timing import shift
 from tickloom.operators.series import BLOCK, Series
+from tickloom.workspace import stage
 
 # At one instant the right rows (side 0) come before the left ones (side 1), which therefore see them.
 _TIME_LINE = ("_at", "_side", "_tie")
@@ -69,7 +70,7 @@ def align(
     if max_age is not None:
         rows = derive(rows, _latest=f"IF(_at <= {shift('_latest._known_at', max_age)}, _latest, NULL)")
     found = [*(f"_latest.{name}" for name in latest), *(f"_following.{name}" for name in following or ())]
-    return series, rows.select("*", *found).drop(*picks)
+    return series, rows.selectExpr("*", *found).drop(*picks)
 
 
 def _struct(fields: Mapping[str, str]) -> str:
@@ -111,12 +112,14 @@ def relevant_to(right: DataFrame, right_id: str, left: DataFrame, following: boo
     """Shrink a long history to the rows that an as-of join with a micro-batch can match.
 
     These are the rows within the batch's time span and each symbol's nearest row outside it, so the rest
-    of the history is never shuffled.
+    of the history is read once and never shuffled.
     """
     span = left.selectExpr("unix_micros(min(ts))", "unix_micros(max(ts))").first()
     if span[0] is None:
         return right.where("false")
     start, end = (f"timestamp_micros({bound})" for bound in span)
     order = ("ts", right_id)
-    rows = right.where(f"ts BETWEEN {start} AND {end}").union(newest(right.where(f"ts < {start}"), order))
-    return rows.union(oldest(right.where(f"ts > {end}"), order)) if following else rows
+    nearest = newest(right.where(f"ts < {start}"), order)
+    if following:
+        nearest = nearest.union(oldest(right.where(f"ts > {end}"), order))
+    return right.where(f"ts BETWEEN {start} AND {end}").union(stage(nearest))

@@ -89,7 +89,7 @@ def candle_indicators(
         series = Series.plan(candles, CANDLE_ORDER, before=reach)
     else:
         series, candles = Series.plan_derived(candles, derived_from, CANDLE_ORDER, before=reach)
-    return add_candle_features(series.spread(candles), series, features, kept, periods).select(*kept, *features)
+    return add_candle_features(series.spread(candles), series, features, kept, periods).selectExpr(*kept, *features)
 
 
 def add_candle_features(

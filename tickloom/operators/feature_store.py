@@ -90,18 +90,23 @@ def features_as_of(
     for entities that have a column such as ``volume`` themselves.
     """
     document = JsonObject("features", STORED_FEATURES)
-    fields = {"snapshot_id": "snapshot_id", "feature_ts": "ts"}
-    fields |= {name: as_number(document[name]) for name in STORED_FEATURES}
-    return asof_join(
+    fields = {
+        f"{prefix}snapshot_id": "snapshot_id",
+        f"{prefix}feature_ts": "ts",
+        "_numbers": f"transform({document.fields}, field -> {as_number('field')})",
+    }
+    rows = asof_join(
         entities,
         snapshots,
         "snapshot_id",
-        {prefix + name: formula for name, formula in fields.items()},
+        fields,
         decode=document.parse,
         max_age=lifetime,
         left_id=entity_id,
         left_time=time,
     )
+    features = {prefix + name: f"_numbers[{index}]" for index, name in enumerate(STORED_FEATURES)}
+    return derive(rows, **features).drop("_numbers")
 
 
 def unexpired_entries(entries: DataFrame, clock: str) -> DataFrame:

@@ -49,7 +49,7 @@ _FORMULAS = {
 def history_features(ticks: DataFrame, features: Sequence[str] = tuple(_FORMULAS)) -> DataFrame:
     """The chosen features of every tick."""
     series = Series.plan(ticks, TICK_ORDER, before=19)
-    return add_history_features(series.spread(ticks), series, features).select("tick_id", "symbol", "ts", *features)
+    return add_history_features(series.spread(ticks), series, features).selectExpr("tick_id", "symbol", "ts", *features)
 
 
 def add_history_features(

@@ -34,7 +34,7 @@ def live_features(
 ) -> DataFrame:
     """The ``kept`` columns and all live features of every tick. Features that nobody selects cost nothing."""
     series = Series.plan(ticks, order, before=BUFFER_TICKS - 1)
-    return series.trim(add_live_indicators(series.spread(ticks), series)).select(*kept, *LIVE_FEATURES)
+    return series.trim(add_live_indicators(series.spread(ticks), series)).selectExpr(*kept, *LIVE_FEATURES)
 
 
 def add_quote_features(ticks: DataFrame) -> DataFrame:

@@ -141,7 +141,7 @@ class Series:
     def keep(self, rows: DataFrame, columns: Iterable[str]) -> DataFrame:
         """Narrow ``rows`` to those of ``columns`` that it has, and whatever else the windows need."""
         needed = {*columns, *self.partition, *self.order, "_from_home"}
-        return rows.select(*(name for name in rows.columns if name in needed))
+        return rows.selectExpr(*(name for name in rows.columns if name in needed))
 
     def reusable(self, rows: DataFrame) -> DataFrame:
         """Stage costly rows if a carry is going to read them a second time."""

@@ -38,7 +38,7 @@ def candle_examples(
     rows = derive(series.spread(candles), label_known_at=f"lead(ts, {horizon}) {series.in_order}")
     rows = add_time_split(add_target(rows, series, "close", horizon), series, candles)
     rows = add_candle_features(rows, series, CANDLE_FEATURES, ("target", "split", *extras), periods)
-    return rows.select("symbol", "ts", *CANDLE_FEATURES, "target", "split", *extras)
+    return rows.selectExpr("symbol", "ts", *CANDLE_FEATURES, "target", "split", *extras)
 
 
 def tick_examples(ticks: DataFrame, positions: bool = False) -> DataFrame:
@@ -55,7 +55,7 @@ def tick_examples(ticks: DataFrame, positions: bool = False) -> DataFrame:
 def _model_inputs(rows: DataFrame, series: Series, extras: Sequence[str]) -> DataFrame:
     """Compute the training-style inputs, and only then drop the warm-up that they start from."""
     rows = add_history_features(rows, series, MODEL_INPUTS, ("_seen", *extras)).where(f"_seen > {WARM_UP_TICKS}")
-    return rows.select("tick_id", "symbol", "ts", *MODEL_INPUTS, *extras)
+    return rows.selectExpr("tick_id", "symbol", "ts", *MODEL_INPUTS, *extras)
 
 
 def numbered_live_inputs(ticks: DataFrame) -> DataFrame:

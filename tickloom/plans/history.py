@@ -12,6 +12,7 @@ from tickloom.operators.candle_indicators import Periods, candle_indicators
 from tickloom.operators.training_sets import MIN_CANDLES
 from tickloom.sources.candle_store import LONG_ENOUGH, CandleCache, GrowingHistory, unseen_candles, write_histories
 from tickloom.sources.klines import failed_pages, fetch_cursors, first_versions, page_candles, parse_pages
+from tickloom.sources.sinks import read_back
 from tickloom.sources.tables import read_table
 from tickloom.workspace import output_root, stage
 
@@ -47,7 +48,7 @@ def build_candle_history(spark: SparkSession, data_dir: str, output_dir: str | N
     history = first_versions(_decoded(spark, data_dir))
     path = f"{output_root(spark, output_dir)}/candle_history"
     write_histories(history, path, within=("timeframe",))
-    return spark.read.schema(history.schema).parquet(path).select(*history.columns)
+    return read_back(history, path)
 
 
 def candle_fetch_cursor(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,9 @@
 
 Each call resumes from the checkpoint in ``output_dir``, so it can simply be scheduled again as files
 arrive. To keep a job running instead, call ``start`` on its class with an interval.
+
+By default one micro-batch takes all new files. ``files_per_batch`` works off a backlog in steps, oldest file
+first; for jobs that count in order of arrival, older files must then hold the lower ids.
 """
 
 from __future__ import annotations
@@ -19,85 +22,109 @@ from tickloom.streaming.windows import AccuracyTracker, MinuteBars
 from tickloom.workspace import output_root
 
 
-def publish_ticker_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def publish_ticker_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = 0
+) -> DataFrame:
     """Publish exchange frames as tick messages, and return the ticks as consumers get them."""
     job = TickerPublisher(spark, f"{output_root(spark, output_dir)}/publisher")
-    job.catch_up(stream_table(spark, data_dir, "ticker_frames"))
+    job.catch_up(stream_table(spark, data_dir, "ticker_frames", files_per_batch))
     return published_ticks(job.topic.read()).withColumnRenamed("message_id", "frame_id")
 
 
-def ingest_tick_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_tick_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = 0
+) -> DataFrame:
     """Archive each valid message of the tick topic once, quarantine the others, and return the archive."""
     job = TickArchiver(spark, f"{output_root(spark, output_dir)}/archiver")
-    job.catch_up(stream_table(spark, data_dir, "tick_messages"))
+    job.catch_up(stream_table(spark, data_dir, "tick_messages", files_per_batch))
     return job.archive.read()
 
 
-def tick_latency_monitor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def tick_latency_monitor(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = 0
+) -> DataFrame:
     """Follow the tick topic, and return each message's delivery latency with the running mean."""
     job = LatencyMonitor(spark, f"{output_root(spark, output_dir)}/latency_monitor")
-    job.catch_up(stream_table(spark, data_dir, "tick_messages"))
+    job.catch_up(stream_table(spark, data_dir, "tick_messages", files_per_batch))
     job.report()
     return job.latencies.read()
 
 
-def feed_throughput_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def feed_throughput_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = 0
+) -> DataFrame:
     """Follow the tick topic, and return its throughput, redeliveries and unreadable messages per minute."""
     job = ThroughputMonitor(spark, f"{output_root(spark, output_dir)}/throughput_monitor")
-    job.catch_up(stream_table(spark, data_dir, "tick_messages"))
+    job.catch_up(stream_table(spark, data_dir, "tick_messages", files_per_batch))
     return job.per_minute()
 
 
-def tick_feature_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def tick_feature_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = 0
+) -> DataFrame:
     """Emit the 25 live features of every tick, in order of arrival."""
     job = FeatureCalculator(spark, f"{output_root(spark, output_dir)}/feature_calculator")
-    job.catch_up(stream_table(spark, data_dir, "market_ticks"))
+    job.catch_up(stream_table(spark, data_dir, "market_ticks", files_per_batch))
     return job.features.read()
 
 
-def online_feature_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def online_feature_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = 0
+) -> DataFrame:
     """Keep each symbol's latest features and price from the tick topic, and return all entries, expired or not."""
     job = OnlineFeatureStore(spark, f"{output_root(spark, output_dir)}/online_features")
-    job.catch_up(stream_table(spark, data_dir, "tick_messages"))
+    job.catch_up(stream_table(spark, data_dir, "tick_messages", files_per_batch))
     return job.entries.read()
 
 
-def online_store_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def online_store_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = 0
+) -> DataFrame:
     """Keep each symbol's newest pushed snapshot, and return those unexpired at the time of the last one."""
     job = SnapshotStore(spark, f"{output_root(spark, output_dir)}/snapshot_store")
-    job.catch_up(stream_table(spark, data_dir, "feature_snapshots"))
+    job.catch_up(stream_table(spark, data_dir, "feature_snapshots", files_per_batch))
     return job.current()
 
 
-def minute_bar_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def minute_bar_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = 0
+) -> DataFrame:
     """Keep one-minute bars from the tick stream, revising them for ticks however late."""
     job = MinuteBars(spark, f"{output_root(spark, output_dir)}/minute_bars")
-    job.catch_up(stream_table(spark, data_dir, "market_ticks"))
+    job.catch_up(stream_table(spark, data_dir, "market_ticks", files_per_batch))
     return job.bars()
 
 
-def accuracy_window_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def accuracy_window_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = 0
+) -> DataFrame:
     """Track each symbol's accuracy in one-hour windows that start every five minutes."""
     folder = f"{output_root(spark, output_dir)}/accuracy_windows"
     job = AccuracyTracker(spark, folder, lambda: read_table(spark, data_dir, "market_ticks"))
-    job.catch_up(stream_table(spark, data_dir, "prediction_log"))
+    job.catch_up(stream_table(spark, data_dir, "prediction_log", files_per_batch))
     return job.windows()
 
 
 def trading_bot_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, strategy: Strategy = Strategy()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = 0,
+    strategy: Strategy = Strategy(),
 ) -> DataFrame:
     """Trade the tick topic on the logged predictions, and return the stored orders."""
     predict = logged_predictor(lambda: read_table(spark, data_dir, "prediction_log"))
     job = TradingBot(spark, f"{output_root(spark, output_dir)}/trading_bot", strategy, predict)
-    ticks = feed_ticks(stream_table(spark, data_dir, "tick_messages"), ("price",))
+    ticks = feed_ticks(stream_table(spark, data_dir, "tick_messages", files_per_batch), ("price",))
     job.catch_up(project(ticks, "symbol", "ts", tick_id="message_id", price="coalesce(price, 0)"))
     return job.orders.read().withColumnRenamed("order_id", "message_id").drop("strategy")
 
 
-def trading_stats_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def trading_stats_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = 0
+) -> DataFrame:
     """Keep each symbol's trading statistics as orders arrive."""
     job = TradingStatistics(spark, f"{output_root(spark, output_dir)}/trading_statistics")
-    job.catch_up(stream_table(spark, data_dir, "executed_orders").select("order_id", "symbol", "pnl"))
+    job.catch_up(stream_table(spark, data_dir, "executed_orders", files_per_batch).select("order_id", "symbol", "pnl"))
     counts = ("total_trades", "winning_trades", "losing_trades")
     return job.current().select("symbol", *counts, "win_rate", "total_pnl", "max_pnl", "min_pnl", "max_drawdown")

@@ -12,7 +12,7 @@ from tickloom.operators.history_indicators import BAND_FEATURES, MOMENTUM_FEATUR
 from tickloom.operators.live_indicators import QUOTE_FEATURES, add_quote_features, live_features
 from tickloom.operators.smoothing import MACD_COLUMNS
 from tickloom.operators.training_sets import serving_skew
-from tickloom.sources.sinks import write_by_day
+from tickloom.sources.sinks import read_back, write_by_day
 from tickloom.sources.tables import read_table
 from tickloom.workspace import output_root
 
@@ -20,7 +20,7 @@ _IDENTITY = ("tick_id", "symbol", "ts")
 
 
 def _live(spark: SparkSession, data_dir: str, *features: str) -> DataFrame:
-    return live_features(read_table(spark, data_dir, "market_ticks")).select(*_IDENTITY, *features)
+    return live_features(read_table(spark, data_dir, "market_ticks")).selectExpr(*_IDENTITY, *features)
 
 
 def tick_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -29,13 +29,14 @@ def tick_features(spark: SparkSession, data_dir: str, output_dir: str | None = N
     The table has each feature as a column too, so that bulk readers need not parse the JSON.
     """
     features = live_features(read_table(spark, data_dir, "market_ticks"))
-    stored = write_by_day(add_snapshot(features), f"{output_root(spark, output_dir)}/feature_snapshots")
-    return stored.select(*features.columns)
+    path = f"{output_root(spark, output_dir)}/feature_snapshots"
+    write_by_day(add_snapshot(features), path)
+    return read_back(features, path)
 
 
 def tick_quote_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tick with its missing fields filled in, and its bid-ask spread."""
-    return add_quote_features(read_table(spark, data_dir, "market_ticks")).select(*_IDENTITY, *QUOTE_FEATURES)
+    return add_quote_features(read_table(spark, data_dir, "market_ticks")).selectExpr(*_IDENTITY, *QUOTE_FEATURES)
 
 
 def tick_sma_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,5 +98,6 @@ def ticks_to_bars(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Resample the archive to bars of all six timeframes, and store them by timeframe and day."""
     bars = resample_all(tick_pieces(read_table(spark, data_dir, "market_ticks")), list(TIMEFRAMES))
     bars = project(bars, "symbol", "timeframe", "ts", *OHLCV, tick_count="pieces")
-    stored = write_by_day(bars, f"{output_root(spark, output_dir)}/bars", ["symbol", "ts"], within=["timeframe"])
-    return stored.select(*bars.columns)
+    path = f"{output_root(spark, output_dir)}/bars"
+    write_by_day(bars, path, ["symbol", "ts"], within=["timeframe"])
+    return read_back(bars, path)

@@ -50,7 +50,7 @@ def backtest_stats(
     figures = (
         "decisions", "predictions_count", *_TRADE_COUNTS, "win_rate", "total_pnl", "max_drawdown", "avg_latency_ms"
     )
-    report = _replay(spark, data_dir, strategy).statistics().select("symbol", *figures)
+    report = _replay(spark, data_dir, strategy).statistics().selectExpr("symbol", *figures)
     return _published(report, output_dir, "backtest_stats")
 
 
@@ -66,7 +66,7 @@ def confidence_threshold_sweep(
 ) -> DataFrame:
     """Compare the strategy's results under several confidence gates."""
     figures = ("order_count", "total_trades", "winning_trades", "win_rate", "total_pnl", "max_drawdown")
-    return _replay(spark, data_dir, strategy).sweep(thresholds).select("symbol", "threshold", *figures)
+    return _replay(spark, data_dir, strategy).sweep(thresholds).selectExpr("symbol", "threshold", *figures)
 
 
 def pnl_drawdown_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +103,9 @@ def dashboard_kpis(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Refresh the dashboard's trading and serving figures for every symbol."""
     trading = (*_TRADE_COUNTS, "total_pnl", "win_rate", "avg_trade_pnl", "max_drawdown", "profit_factor", "win_status")
     serving = ("predictions_count", "avg_latency_ms", "latency_status", "last_prediction", "last_confidence")
-    return _published(_key_figures(spark, data_dir).select("symbol", *trading, *serving), output_dir, "dashboard_kpis")
+    return _published(
+        _key_figures(spark, data_dir).selectExpr("symbol", *trading, *serving), output_dir, "dashboard_kpis"
+    )
 
 
 def dashboard_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

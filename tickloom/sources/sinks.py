@@ -8,6 +8,9 @@ from pyspark.sql import Column, DataFrame
 
 from tickloom.functions.columns import derive
 from tickloom.functions.timing import utc_day
+from tickloom.workspace import estimated_bytes
+
+SMALL_WRITE_BYTES = 128 * 2**20
 
 
 def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
@@ -16,24 +19,35 @@ def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str])
 
 
 def clustered(rows: DataFrame, partition_by: Sequence[str], sort_by: Sequence[str | Column] = ()) -> DataFrame:
-    """Arrange rows into few, sorted files per partition. Unlike ``repartition``, this splits a hot partition."""
-    return rows.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *sort_by)
+    """Arrange rows into few, sorted files per partition.
+
+    Rebalancing splits hot partitions, but would leave all files of a small table to one task to create.
+    """
+    if estimated_bytes(rows) <= SMALL_WRITE_BYTES:
+        gathered = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *partition_by)
+    else:
+        gathered = rows.hint("rebalance", *partition_by)
+    return gathered.sortWithinPartitions(*partition_by, *sort_by)
 
 
 def write_by_day(
     rows: DataFrame, path: str, sort_by: Sequence[str | Column] | None = None, within: Sequence[str] = ()
-) -> DataFrame:
-    """Store rows by the columns ``within`` and the UTC ``day`` of ``ts``, and return the stored table.
+) -> None:
+    """Store rows by the columns ``within`` and the UTC ``day`` of ``ts``.
 
     With ``sort_by`` the rows are shuffled into few, sorted files. Without it each task writes what it holds.
     """
     dated = derive(rows, day=utc_day("ts"))
     folders = [*within, "day"]
     replace_partitions(dated if sort_by is None else clustered(dated, folders, sort_by), path, folders)
-    return rows.sparkSession.read.schema(dated.schema).parquet(path)
+
+
+def read_back(rows: DataFrame, path: str) -> DataFrame:
+    """The stored table at ``path``, with the columns of ``rows``."""
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).selectExpr(*rows.columns)
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:
     """Replace a whole report, and return it as stored."""
     rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return read_back(rows, path)

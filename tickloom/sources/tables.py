@@ -44,7 +44,7 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return _ready_to_parse(spark.read.schema(SCHEMAS[table]).parquet(path), table, path)
 
 
-def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int = 0) -> DataFrame:
     """Follow an input table as a stream."""
     path = table_path(data_dir, table)
     return _ready_to_parse(stream_files(spark, path, SCHEMAS[table], files_per_batch), table, path)
@@ -58,7 +58,7 @@ def _ready_to_parse(rows: DataFrame, table: str, path: str) -> DataFrame:
     return rows
 
 
-def stream_files(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_files(spark: SparkSession, path: str, schema: str, files_per_batch: int = 0) -> DataFrame:
     """Follow Parquet files as a stream, oldest first. By default a batch takes all files that have arrived."""
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if files_per_batch:

@@ -53,10 +53,10 @@ class _BatchTable:
 
     def _read(self, paths: Iterable[str]) -> DataFrame:
         paths = list(paths)
-        return self.spark.read.schema(self.schema).parquet(*paths).select(*self.columns) if paths else self._empty
+        return self.spark.read.schema(self.schema).parquet(*paths).selectExpr(*self.columns) if paths else self._empty
 
     def _write(self, rows: DataFrame, batch_id: int) -> None:
-        rows = derive(rows.select(*self.columns), batch=str(batch_id))
+        rows = derive(rows.selectExpr(*self.columns), batch=str(batch_id))
         if self.dated_by:
             rows = clustered(derive(rows, day=utc_day(self.dated_by)), ["day"])
         replace_partitions(rows, self.folder.path, ["day", "batch"] if self.dated_by else ["batch"])
@@ -112,7 +112,7 @@ class KeyedTable(_BatchTable):
         """Let ``merge`` reduce the stored rows (``is_new`` false) and the changes (true) to one row per key."""
         sections = self._sections(changes)
         stored = derive(self._current(sections, batch_id), is_new="false")
-        self._write(merge(stored.union(derive(changes.select(*self.columns), is_new="true"))), batch_id)
+        self._write(merge(stored.union(derive(changes.selectExpr(*self.columns), is_new="true"))), batch_id)
         self._retire(sections, batch_id)
 
     def _retire(self, sections: list[Folder], batch_id: int) -> None:
