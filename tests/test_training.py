@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pytest import approx
 
-from tests.support import area_under_curve, assert_same, at, deliver, expected, records
+from tests.support import area_under_curve, assert_same, at, blocks_of, deliver, expected, records
 from tickloom.models import retraining, tick_classifier
 from tickloom.models.ensemble import MEMBERS, TREE_MEMBERS, Ensemble, train_ensemble
 from tickloom.models.learners import Boosting, NotEnoughData, useful_trees
@@ -123,14 +123,17 @@ def assert_trades_follow(rows, price):
 
 
 def test_the_ensemble_backtest_trades_every_test_candle(spark, data_dir, examples, tmp_path):
-    rows = table(training.ensemble_backtest(spark, str(data_dir), str(tmp_path), ensemble=SMALL_ENSEMBLE), "ts")
+    with blocks_of(spark, 200):
+        rows = table(training.ensemble_backtest(spark, str(data_dir), str(tmp_path), ensemble=SMALL_ENSEMBLE), "ts")
     assert len(rows) == (examples.split == "test").sum()
     assert_trades_follow(rows, "close")
     assert pd.read_parquet(tmp_path / "ensemble_backtest" / "statistics").total_pnl.sum() == approx(rows.pnl.sum())
 
 
-def test_the_model_backtest_trades_every_fifth_late_tick(spark, data_dir, tmp_path):
-    rows = table(training.model_backtest(spark, str(data_dir), str(tmp_path), boosting=BRIEF), "ts", "tick_id")
+@pytest.mark.parametrize("block_rows", [None, 20])
+def test_the_model_backtest_trades_every_fifth_late_tick(spark, data_dir, tmp_path, block_rows):
+    with blocks_of(spark, block_rows):
+        rows = table(training.model_backtest(spark, str(data_dir), str(tmp_path), boosting=BRIEF), "ts", "tick_id")
     ticks = pd.read_parquet(data_dir / "market_ticks.parquet").sort_values(["ts", "tick_id"])
     position, length = ticks.groupby("symbol").cumcount() + 1, ticks.groupby("symbol").ts.transform("size")
     assert list(rows.tick_id) == list(ticks.tick_id[(position > 8 * length // 10) & (position % 5 == 0)])
@@ -151,7 +154,8 @@ def test_retraining_uses_only_known_labels_and_resumes(spark, data_dir, examples
     assert (periods.roc_auc > 0.55).all()
 
     monkeypatch.setattr(retraining, "_retrain", lambda *_: pytest.fail("A finished period was fitted again."))
-    assert_same(training.periodic_retraining(spark, str(data_dir), str(tmp_path), learner), first)
+    with blocks_of(spark, 200):
+        assert_same(training.periodic_retraining(spark, str(data_dir), str(tmp_path), learner), first)
 
 
 def test_each_symbol_gets_a_model_of_its_own(spark, data_dir, examples, tmp_path):
@@ -166,7 +170,8 @@ def test_each_symbol_gets_a_model_of_its_own(spark, data_dir, examples, tmp_path
     candles = read_table(spark, str(data_dir), "candles")
     deliver(tmp_path, "candles", candles.where(candles.symbol == kept).toArrow())
     deliver(tmp_path, "candles", [flat | {"symbol": "PEGGED", "ts": at(900 * n)} for n in range(1000)])
-    again = training.per_symbol_models(spark, str(tmp_path), str(tmp_path))
+    with blocks_of(spark, 100):
+        again = training.per_symbol_models(spark, str(tmp_path), str(tmp_path))
     assert_same(again.where(again.symbol == kept), scored.where(scored.symbol == kept))
     assert {row["p_up"] for row in records(again.where("symbol = 'PEGGED'"))} == {0}
 

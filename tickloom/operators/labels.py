@@ -36,16 +36,18 @@ def label_candles(candles: DataFrame, horizon: int = HORIZON, unknown_as_null: b
     A symbol's last ``horizon`` candles have no future; their target is 0, or null on request.
     """
     series = Series.plan(candles, CANDLE_ORDER, after=horizon)
-    rows = series.trim(add_target(series.spread(candles), series, "close", horizon))
+    rows = add_target(series.spread(candles), series, "close", horizon)
+    rows = series.trim(add_time_split(rows, series, candles))
     if unknown_as_null:
         rows = derive(rows, target="IF(future_close IS NULL, NULL, target)")
-    return add_time_split(rows, series, candles).select(
-        "symbol", "ts", "close", "future_close", "target", "position", "split"
-    )
+    return rows.select("symbol", "ts", "close", "future_close", "target", "position", "split")
 
 
 def add_time_split(rows: DataFrame, series: Series, source: DataFrame) -> DataFrame:
-    """Add ``position`` and ``split``: of each symbol, the first 70% train, the next 10% val, the rest test."""
+    """Add ``position`` and ``split``: of each symbol, the first 70% train, the next 10% val, the rest test.
+
+    ``rows`` are those of ``source``, spread over the blocks of ``series`` and not yet trimmed.
+    """
     return derive(
         series.numbered(rows, source),
         split="CASE WHEN position <= 7 * length div 10 THEN 'train'"

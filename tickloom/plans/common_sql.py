@@ -36,7 +36,7 @@ def integer(document: str, path: str) -> str:
 
 
 def bucket(ts: str, minutes: object) -> str:
-    return f"to_timestamp(epoch_us({ts}) // ({minutes} * 60000000::BIGINT) * {minutes} * 60)"
+    return f"timezone('UTC', time_bucket(to_minutes({minutes}), timezone('UTC', {ts})))"
 
 
 def milliseconds(start: str, end: str) -> str:

@@ -47,7 +47,7 @@ def build_candle_history(spark: SparkSession, data_dir: str, output_dir: str | N
     """Store one sorted history per symbol and timeframe, in which the first fetch of each candle wins."""
     history = first_versions(_decoded(spark, data_dir))
     path = f"{output_root(spark, output_dir)}/candle_history"
-    write_histories(history, path, within=("timeframe",))
+    write_histories(history, path, ("symbol", "timeframe"))
     return read_back(history, path)
 
 

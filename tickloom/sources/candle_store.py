@@ -13,14 +13,16 @@ from tickloom.workspace import Folder, stage
 CANDLE_COLUMNS = ("symbol", "ts", *OHLCV)
 LONG_ENOUGH = 50_000
 
-# Symbols can differ only in case or a blank, or be too long for a file name; the hash keeps them apart.
-SYMBOL_FOLDER = "concat(regexp_replace(left(symbol, 24), '[^A-Za-z0-9]', '_'), '-', hex(xxhash64(symbol)))"
 
+def _folder_name(text: str) -> str:
+    """Texts can be empty, too long for a file name, or differ only in case or a blank; the hash keeps them apart."""
+    return f"concat(regexp_replace(left({text}, 24), '[^A-Za-z0-9]', '_'), '-', hex(xxhash64({text})))"
 
-def write_histories(candles: DataFrame, path: str, within: tuple[str, ...] = ()) -> None:
-    """Replace the stored history of each symbol (and value of ``within``) in ``candles``, sorted by time."""
-    folders = ["symbol_folder", *within]
-    replace_partitions(clustered(derive(candles, symbol_folder=SYMBOL_FOLDER), folders, ["ts"]), path, folders)
+
+def write_histories(candles: DataFrame, path: str, keys: tuple[str, ...] = ("symbol",)) -> None:
+    """Replace the stored history of each key in ``candles``, sorted by time."""
+    folders = {f"{key}_folder": _folder_name(key) for key in keys}
+    replace_partitions(clustered(derive(candles, **folders), list(folders), ["ts"]), path, list(folders))
 
 
 class CandleCache:

@@ -28,9 +28,8 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     is_complete = "size(_pair) = 2 AND get(_pair, 1) = array(array('end'))"
     decoded = f"transform(get(_pair, 0), cells -> struct({opened} AS opened, {', '.join(amounts)}))"
     rows = derive_once(rows, "candles", f"IF({is_complete}, {decoded}, NULL)")
-    checks = [
-        f"candle.opened BETWEEN {_EARLIEST_MS} AND {_LATEST_MS}", *(is_finite(f"candle.{name}") for name in OHLCV)
-    ]
+    checks = [f"candle.opened BETWEEN {_EARLIEST_MS} AND {_LATEST_MS}"]
+    checks += [is_finite(f"candle.{name}") for name in OHLCV]
     # Cells read as text do not show whether they were quoted. Only a suspect body pays for finding out.
     has_quoted_time = r"""body RLIKE r'\[\s*"' AND exists(
         from_json(body, 'array<array<variant>>'), cells -> schema_of_variant(get(cells, 0)) = 'STRING')"""
@@ -58,9 +57,8 @@ def page_candles(parsed: DataFrame) -> DataFrame:
 
 def first_versions(candles: DataFrame) -> DataFrame:
     """Each open time once, as it was first fetched."""
-    return oldest(candles, ("page_id", "position"), ("symbol", "timeframe", "ts")).select(
-        "symbol", "timeframe", "ts", *OHLCV, "page_id"
-    )
+    firsts = oldest(candles, ("page_id", "position"), ("symbol", "timeframe", "ts"))
+    return firsts.select("symbol", "timeframe", "ts", *OHLCV, "page_id")
 
 
 def fetch_cursors(candles: DataFrame) -> DataFrame:
