@@ -118,8 +118,13 @@ def test_asof_join_matches_a_search_of_all_rows(spark, block_rows, known_count):
         assert (row["earlier"], row["later"]) == (earlier[-1] if earlier else None, later[0] if later else None)
 
 
-def test_a_batch_needs_only_the_history_around_it(spark):
-    history = frame(spark, SCHEMA, [{"id": second, "symbol": "A", "ts": at(second)} for second in range(0, 100, 10)])
-    batch = frame(spark, SCHEMA, [{"symbol": "A", "ts": at(35)}, {"symbol": "B", "ts": at(50)}])
-    assert [row["id"] for row in records(relevant_to(history, "id", batch, following=True), "id")] == [30, 40, 50, 60]
+@pytest.mark.parametrize("listed_symbols", [0, 1000])
+def test_a_batch_needs_only_the_history_around_it(spark, monkeypatch, listed_symbols):
+    monkeypatch.setattr("tickloom.operators.asof._MAX_LISTED_SYMBOLS", listed_symbols)
+    seconds = {"A": [-700_000, *range(0, 100, 10)], "quiet": [-900_000, -800_000], "not in the batch": [-600_000]}
+    rows = [{"id": second, "symbol": symbol, "ts": at(second)} for symbol in seconds for second in seconds[symbol]]
+    history = frame(spark, SCHEMA, rows)
+    batch = frame(spark, SCHEMA, [{"symbol": "A", "ts": at(35)}, {"symbol": "quiet", "ts": at(50)}])
+    needed = records(relevant_to(history, "id", batch, following=True), "id")
+    assert [row["id"] for row in needed] == [-800_000, 30, 40, 50, 60]
     assert relevant_to(history, "id", batch.where("false")).isEmpty()

@@ -6,14 +6,16 @@ from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickloom.functions.columns import derive, project, summarize
-from tickloom.functions.timing import shift
+from tickloom.functions.timing import DAY, shift
 from tickloom.operators.series import BLOCK, Series
 from tickloom.workspace import stage
 
 # At one instant the right rows (side 0) come before the left ones (side 1), which therefore see them.
 _TIME_LINE = ("_at", "_side", "_tie")
+_MAX_LISTED_SYMBOLS = 1000
 
 
 def asof_join(left: DataFrame, right: DataFrame, right_id: str, latest: Mapping[str, str], **options) -> DataFrame:
@@ -111,15 +113,25 @@ def newest_per_symbol(rows: DataFrame, order: Sequence[str], count: int, rank: s
 def relevant_to(right: DataFrame, right_id: str, left: DataFrame, following: bool = False) -> DataFrame:
     """Shrink a long history to the rows that an as-of join with a micro-batch can match.
 
-    These are the rows within the batch's time span and each symbol's nearest row outside it, so the rest
-    of the history is read once and never shuffled.
+    These are the rows within the batch's time span and each symbol's nearest row outside it. History more
+    than a day before the batch is searched only for the symbols that have no row in that day.
     """
     span = left.selectExpr("unix_micros(min(ts))", "unix_micros(max(ts))").first()
     if span[0] is None:
         return right.where("false")
     start, end = (f"timestamp_micros({bound})" for bound in span)
     order = ("ts", right_id)
-    nearest = newest(right.where(f"ts < {start}"), order)
+    day_before = shift(start, -DAY)
+    nearest = newest(right.where(f"ts >= {day_before} AND ts < {start}"), order)
     if following:
-        nearest = nearest.union(oldest(right.where(f"ts > {end}"), order))
-    return right.where(f"ts BETWEEN {start} AND {end}").union(stage(nearest))
+        nearest = nearest.unionByName(oldest(right.where(f"ts > {end}"), order))
+    nearest = stage(nearest)
+
+    quiet = left.select("symbol").distinct().join(nearest.where(f"ts < {start}"), "symbol", "left_anti")
+    if listed := [symbol for (symbol,) in quiet.take(_MAX_LISTED_SYMBOLS + 1)]:
+        older = right.where(f"ts < {day_before}")
+        if len(listed) <= _MAX_LISTED_SYMBOLS:
+            # Unlike the join below, a list lets the scan skip files.
+            older = older.where(F.col("symbol").isin(listed))
+        nearest = nearest.unionByName(stage(newest(older, order).join(quiet, "symbol", "left_semi")))
+    return right.where(f"ts BETWEEN {start} AND {end}").unionByName(nearest)

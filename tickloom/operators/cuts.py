@@ -12,7 +12,9 @@ from tickloom.functions.columns import derive, project
 
 BLOCK_ROWS_SETTING = "spark.tickloom.blockRows"
 
-SMALL_TABLE_ROWS = 250_000
+# Below these sizes, looking for cuts and carrying across them takes longer than it saves.
+SMALL_TABLE_ROWS = 160_000
+SHORT_KEY_ROWS = 50_000
 MIN_BLOCK_ROWS = 10_000
 USUAL_BLOCK_ROWS = 1_000_000
 # Bounds the sample, the collected cuts and every broadcast carry, whatever the size of the table.
@@ -46,12 +48,12 @@ class Sizing:
 
     @classmethod
     def for_rows(cls, total: int, cores: int, configured: int = 0) -> Sizing:
-        """Unless a block size is configured, a key is cut if it exceeds one core's share or the usual block."""
+        """Unless a block size is configured, a key is cut once it would hold up the other cores or strain a task."""
         if configured or total <= SMALL_TABLE_ROWS:
             whole = block = configured or SMALL_TABLE_ROWS
         else:
-            shares = total // cores, total // (cores * BLOCKS_PER_CORE)
-            whole, block = (min(max(share, MIN_BLOCK_ROWS), USUAL_BLOCK_ROWS) for share in shares)
+            whole = min(max(min(2 * total // cores, total // 4), SHORT_KEY_ROWS), USUAL_BLOCK_ROWS)
+            block = min(max(total // (cores * BLOCKS_PER_CORE), MIN_BLOCK_ROWS), USUAL_BLOCK_ROWS)
         least = total // MAX_CUTS + 1
         busy = min(total // MIN_TASK_ROWS, TASKS_PER_CORE * cores)
         tasks = max(MIN_TASKS, busy, total // max(USUAL_BLOCK_ROWS, least))

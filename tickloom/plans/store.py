@@ -21,10 +21,10 @@ def create_market_store(spark: SparkSession, data_dir: str, output_dir: str | No
     def load(table: str) -> DataFrame:
         refused = store.load(table, read_table(spark, data_dir, table))
         stored = project(store.read(table), "day", loaded="true")
-        both = stored.union(project(refused, day=utc_day("ts"), loaded="false"))
+        both = stored.unionByName(project(refused, day=utc_day("ts"), loaded="false"))
         return project(both, "day", "loaded", table_name=f"'{table}'")
 
-    outcomes = reduce(DataFrame.union, side_by_side(spark, load, TABLES))
+    outcomes = reduce(DataFrame.unionByName, side_by_side(spark, load, TABLES))
     return summarize(
         outcomes, ["table_name", "day"], loaded_rows="count_if(loaded)", refused_rows="count_if(NOT loaded)"
     )

@@ -47,7 +47,7 @@ class CandleCache:
         Its ``origin`` is 'cache' if it had more than ``long_enough`` candles, 'rebuilt' if it was replaced,
         and 'stale' if it is short but nothing was fetched to replace it.
         """
-        both = project(self.read(), "symbol", cached="true").union(project(fetched, "symbol", cached="false"))
+        both = project(self.read(), "symbol", cached="true").unionByName(project(fetched, "symbol", cached="false"))
         origin = (
             f"CASE WHEN count_if(cached) > {long_enough} THEN 'cache'"
             " WHEN bool_and(cached) THEN 'stale' ELSE 'rebuilt' END"

@@ -45,7 +45,7 @@ class FeatureCalculator(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch.select(*self.buffers.columns)) as ticks:
-            rows = derive(ticks, is_new="true").union(derive(self.buffers.read(batch_id), is_new="false"))
+            rows = derive(ticks, is_new="true").unionByName(derive(self.buffers.read(batch_id), is_new="false"))
             features = live_features(rows, ("tick_id",), ("tick_id", "symbol", "ts", "is_new"))
             self.features.append(features.where("is_new"), batch_id)
             self.buffers.upsert(ticks, batch_id, partial(newest_per_symbol, order=["tick_id"], count=BUFFER_TICKS))

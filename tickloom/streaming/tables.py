@@ -112,7 +112,7 @@ class KeyedTable(_BatchTable):
         """Let ``merge`` reduce the stored rows (``is_new`` false) and the changes (true) to one row per key."""
         sections = self._sections(changes)
         stored = derive(self._current(sections, batch_id), is_new="false")
-        self._write(merge(stored.union(derive(changes.selectExpr(*self.columns), is_new="true"))), batch_id)
+        self._write(merge(stored.unionByName(derive(changes.selectExpr(*self.columns), is_new="true"))), batch_id)
         self._retire(sections, batch_id)
 
     def _retire(self, sections: list[Folder], batch_id: int) -> None:
