@@ -24,7 +24,7 @@ def results(request, spark, data_root, tmp_path_factory):
     """Per job, its result and that of its SQL."""
     data_dir, block_rows, ansi = {
         "sample tables": (data_root / "sf0.01", None, "false"),
-        "every series cut": (data_root / "odd", 70, "true"),
+        "every series cut": (data_root / "sf0.01", 70, "true"),
         "awkward tables": (tmp_path_factory.mktemp("awkward"), None, "true"),
     }[request.param]
     if request.param == "awkward tables":

@@ -37,3 +37,8 @@ def test_a_lookup_pushes_its_filter_down_and_parses_once(spark, data_root, capsy
     text = plan(spark, data_root, capsys, "live_feature_lookup")
     assert "EqualTo(route,live)" in text
     assert text.count("from_json") == 1
+
+
+def test_the_latest_orders_are_picked_before_the_shuffle(spark, data_root, capsys):
+    before_the_shuffle = plan(spark, data_root, capsys, "recent_trades_table").split("Exchange")[-1]
+    assert "WindowGroupLimit" in before_the_shuffle

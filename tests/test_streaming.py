@@ -45,8 +45,8 @@ def test_three_deliveries_with_crashes_between(spark, data_root, tmp_path, monke
     streamed, lookups, in_id_order = STREAMS[job]
     data_dir = tmp_path / "data"
     for table in lookups:
-        deliver(data_dir, table, pq.read_table(data_root / "odd" / f"{table}.parquet"))
-    rows = pq.read_table(data_root / "odd" / f"{streamed}.parquet")
+        deliver(data_dir, table, pq.read_table(data_root / "sf0.01" / f"{table}.parquet"))
+    rows = pq.read_table(data_root / "sf0.01" / f"{streamed}.parquet")
     rows = rows.sort_by(rows.column_names[0])
     count = rows.num_rows
     parts = [list(range(n * count // 3, (n + 1) * count // 3) if in_id_order else range(n, count, 3)) for n in range(3)]

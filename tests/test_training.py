@@ -71,6 +71,12 @@ def test_the_ensemble_votes_logs_and_registers(spark, data_dir, examples, tmp_pa
     assert list(forecasts.p_up) == approx(list(votes.groupby("symbol").p_up.last()))
 
 
+def test_forecasting_registers_an_ensemble_if_there_is_none(spark, data_dir, examples, tmp_path):
+    forecasts = table(training.forecast_candles(spark, str(data_dir), str(tmp_path), SMALL_ENSEMBLE), "symbol")
+    assert list(forecasts.ts) == list(examples.groupby("symbol").ts.max())
+    assert set(forecasts.model_version) == {"1"}
+
+
 def test_too_few_candles_are_signalled_and_logged(spark, data_dir, tmp_path):
     registry = Registry(spark, str(tmp_path))
     with pytest.raises(NotEnoughData):

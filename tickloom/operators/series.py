@@ -30,6 +30,8 @@ from tickloom.operators.cuts import Cuts, Sizing
 from tickloom.workspace import stage
 
 BLOCK = "_block"
+# How many blocks a spread row lies from its own: 0 for the row itself, anything else for an overlap copy.
+_FROM_HOME = "_from_home"
 
 
 @dataclass(frozen=True)
@@ -126,21 +128,21 @@ class Series:
         return rows.repartition(self.tasks, *self.partition) if self.tasks else rows
 
     def _with_copies(self, rows: DataFrame) -> DataFrame:
-        copies = self.cuts.locate(rows, "_home").selectExpr("*", f"explode({self.cuts.reach('_home')}) AS _from_home")
-        return derive(copies, **{BLOCK: "_home + _from_home"}).drop("_point", "_home")
+        copies = self.cuts.locate(rows, "_home").selectExpr("*", f"explode({self.cuts.reach('_home')}) AS {_FROM_HOME}")
+        return derive(copies, **{BLOCK: f"_home + {_FROM_HOME}"}).drop("_point", "_home")
 
     @property
     def is_original(self) -> str:
         """The condition that tells a spread row from its copies."""
-        return "_from_home = 0" if self.is_split else "true"
+        return f"{_FROM_HOME} = 0" if self.is_split else "true"
 
     def trim(self, rows: DataFrame) -> DataFrame:
         """Drop the copies that ``spread`` made."""
-        return rows.where(self.is_original).drop("_from_home") if self.is_split else rows
+        return rows.where(self.is_original).drop(_FROM_HOME) if self.is_split else rows
 
     def keep(self, rows: DataFrame, columns: Iterable[str]) -> DataFrame:
         """Narrow ``rows`` to those of ``columns`` that it has, and whatever else the windows need."""
-        needed = {*columns, *self.partition, *self.order, "_from_home"}
+        needed = {*columns, *self.partition, *self.order, _FROM_HOME}
         return rows.selectExpr(*(name for name in rows.columns if name in needed))
 
     def reusable(self, rows: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from tickloom.models.tick_classifier import ANSWER_SCHEMA, Scorer
 from tickloom.operators.strategy import Strategy
 from tickloom.operators.training_sets import MODEL_INPUTS
 from tickloom.sources.messages import feed_ticks
-from tickloom.streaming.features import FeatureCalculator
+from tickloom.streaming.features import FeatureCalculator, OnlineFeatureStore
 from tickloom.streaming.feed import TickArchiver, TickerPublisher
 from tickloom.streaming.job import StreamJob
 from tickloom.streaming.trading import TradingBot
@@ -34,10 +34,10 @@ class TickScorer(StreamJob):
 
 
 class LiveSystem:
-    """Publisher, archiver, feature calculator, scorer and bot, each following the log of the one before.
+    """The chain of publisher, feature calculator, scorer and bot, with the archiver and the online store beside it.
 
-    They share nothing but those logs, so any of them can stop and resume while the others go on. The bot
-    follows the scored ticks, which makes its orders independent of how far the scorer happens to lag.
+    Stages share nothing but the logs that they follow, so any of them can stop and resume while the others go
+    on. The bot follows the scored ticks, which makes its orders independent of how far the scorer happens to lag.
     """
 
     def __init__(
@@ -45,6 +45,7 @@ class LiveSystem:
     ):
         self.publisher = TickerPublisher(spark, f"{folder}/publisher")
         self.archiver = TickArchiver(spark, f"{folder}/archiver")
+        self.online_store = OnlineFeatureStore(spark, f"{folder}/online_store")
         self.calculator = FeatureCalculator(spark, f"{folder}/calculator")
         self.scorer = TickScorer(spark, f"{folder}/scorer", scorer)
         self.bot = TradingBot(spark, f"{folder}/bot", strategy)
@@ -52,6 +53,7 @@ class LiveSystem:
         self.stages: dict[str, tuple[StreamJob, DataFrame]] = {
             "publisher": (self.publisher, frames),
             "archiver": (self.archiver, topic),
+            "online_store": (self.online_store, topic),
             "calculator": (self.calculator, feed_ticks(topic).withColumnRenamed("message_id", "tick_id")),
             "scorer": (self.scorer, self.calculator.features.stream()),
             "bot": (self.bot, self.scorer.predictions.stream().drop("feature_vector")),
@@ -64,5 +66,6 @@ class LiveSystem:
 
     def catch_up(self) -> None:
         """Take everything that has arrived through all stages."""
-        for job, stream in self.stages.values():
-            job.catch_up(stream)
+        for wave in (["publisher"], ["archiver", "online_store", "calculator"], ["scorer"], ["bot"]):
+            for query in [self.start(stage) for stage in wave]:
+                query.awaitTermination()

@@ -78,12 +78,12 @@ class AppendTable(_BatchTable):
 
         Only the days of ``rows`` are searched, and within them only files that overlap its range of keys.
         """
-        sections = self._sections(rows)
-        paths = [f"{day.path}/batch={number}" for day in sections for number in self._batches(day, batch_id)]
-        if not paths:
+        sections = [section.path for section in self._sections(rows) if section.exists()]
+        if not sections:
             return rows
         low, high = rows.selectExpr(f"min({key})", f"max({key})").first()
-        logged = self._read(paths).select(key)
+        reader = self.spark.read.schema(f"{self.schema}, batch bigint").option("basePath", self.folder.path)
+        logged = reader.parquet(*sections).where(f"batch < {batch_id}").select(key)
         return rows.join(logged.where(logged[key].between(low, high)), key, "left_anti")
 
     def stream(self) -> DataFrame:
