@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.llm import language_id, line_dedup, pieces, quality, sharding, url_filter
+from tickloom.llm import decontamination, language_id, line_dedup, lm_scoring, pieces, quality, sharding, url_filter
 from tickloom.llm.decision_list import Covering
 from tickloom.llm.frames import in_fold
+from tickloom.llm.minhash import Similarity
+from tickloom.llm.near_duplicates import near_duplicate_groups
 from tickloom.sources.tables import table_path
 from tickloom.workspace import output_root, stage
 
@@ -43,6 +45,13 @@ def piece_tokens(spark: SparkSession, data_dir: str, model_path: str | None = No
     return encoded.select("doc_id", "n_tokens", "token_ids", "round_trip")
 
 
+def language_model_scores(
+    spark: SparkSession, data_dir: str, model: lm_scoring.RecurrentModel = lm_scoring.RecurrentModel()
+) -> DataFrame:
+    """Every document's log probability under models learned from six sevenths of them."""
+    return lm_scoring.score_documents(read_corpus_table(spark, data_dir), in_fold(7, 2), model)
+
+
 def balanced_shards(
     spark: SparkSession,
     data_dir: str,
@@ -62,7 +71,9 @@ def balanced_shards(
     )
 
 
-def deduplicated_lines(spark: SparkSession, data_dir: str, size: line_dedup.RunSize = line_dedup.RunSize()) -> DataFrame:
+def deduplicated_lines(
+    spark: SparkSession, data_dir: str, size: line_dedup.RunSize = line_dedup.RunSize()
+) -> DataFrame:
     """Every document without the runs of lines that occurred before."""
     cleaned = line_dedup.remove_repeated_lines(read_corpus_table(spark, data_dir), size)
     return cleaned.select("doc_id", "text", "removed_lines", "removed_runs")
@@ -79,8 +90,24 @@ def language_mixtures(
 
 def quality_verdicts(spark: SparkSession, data_dir: str, covering: Covering = Covering()) -> DataFrame:
     """Every document's statistics, whether it is kept, and the learned rule that speaks about it."""
-    statistics = stage(quality.text_statistics(read_corpus_table(spark, data_dir).select("doc_id", "text")).drop("text"))
+    docs = read_corpus_table(spark, data_dir).select("doc_id", "text")
+    statistics = stage(quality.text_statistics(docs).drop("text"))
     rules = quality.learn_quality_rules(statistics, read_corpus_table(spark, data_dir, "labels"), covering)
     return quality.judge_quality(statistics, rules).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "rule"
     )
+
+
+def duplicate_groups(
+    spark: SparkSession, data_dir: str, similarity: Similarity = Similarity(percent=85, bands=40, band_rows=7)
+) -> DataFrame:
+    """Every document's group of near duplicates, and whether it is the one to keep."""
+    return near_duplicate_groups(read_corpus_table(spark, data_dir), similarity)
+
+
+def benchmark_leaks(
+    spark: SparkSession, data_dir: str, matching: decontamination.Matching = decontamination.Matching()
+) -> DataFrame:
+    """Every document with the benchmark items that it copies."""
+    docs, items = (read_corpus_table(spark, data_dir, table) for table in ("documents", "benchmark"))
+    return decontamination.flag_contamination(docs, items, matching).select("doc_id", "contaminated", "leaks")
