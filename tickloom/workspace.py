@@ -100,9 +100,9 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self._spark, f"{self.path}/{name}")
 
-    def uri(self) -> str:
-        """The absolute location with its scheme, which means the same on every machine."""
-        return self._files.makeQualified(self._location).toUri().toString()
+    def qualified(self) -> str:
+        """The absolute path with its scheme, which means the same on every machine."""
+        return self._files.makeQualified(self._location).toString()
 
     def exists(self) -> bool:
         return self._files.isDirectory(self._location)
