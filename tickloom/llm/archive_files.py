@@ -10,15 +10,17 @@ import zlib
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from typing import BinaryIO
+from urllib.parse import quote
 
-from pyarrow.fs import FileSystem, LocalFileSystem
+from pyarrow.fs import FileSystem
 
 _GZIP_MAGIC = b"\x1f\x8b"
 _BUFFER_BYTES = 1 << 16
 
 
 def _locate(location: str) -> tuple[FileSystem, str]:
-    return (LocalFileSystem(), location) if location.startswith("/") else FileSystem.from_uri(location)
+    """Spark spells a qualified path like a URI, but without escaping it."""
+    return FileSystem.from_uri(quote(location, safe="/:@"))
 
 
 class _UpToDamage(io.RawIOBase):

@@ -10,7 +10,6 @@ from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import datetime
-from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -66,7 +65,7 @@ def convert_arc_files(
     captures = stage(_map_files(files, _captures, CAPTURES).where(F.col("payload_bytes") >= settings.min_revisit_bytes))
     revisits = stage(_revisits_by_file(captures, F.col("date") if precedence is None else precedence))
     target.create()
-    folder = target.uri()
+    folder = target.qualified()
 
     def convert(file: str, name: str, revisits: list[dict] | None) -> Iterator[dict]:
         yield _convert_file(file, name, revisits or [], folder, settings)
@@ -84,10 +83,10 @@ def read_warc_files(spark: SparkSession, warc_dir: str) -> DataFrame:
 
 
 def _list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Each ``file`` as a URI, and its ``name`` relative to the folder. No content is read."""
+    """Each ``file`` as a qualified path, and its ``name`` relative to the folder. No content is read."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    prefix = urlsplit(Folder(spark, folder).uri()).path.rstrip("/") + "/"
-    return listing.selectExpr("path AS file", f"substr(parse_url(path, 'PATH'), {len(prefix) + 1}) AS name")
+    prefix = Folder(spark, folder).qualified().rstrip("/") + "/"
+    return listing.selectExpr("path AS file", f"substr(path, {len(prefix) + 1}) AS name")
 
 
 def _map_files(files: DataFrame, rows_of: Callable[..., Iterator[dict]], schema: str) -> DataFrame:
@@ -147,7 +146,7 @@ def _convert_file(file: str, name: str, revisits: list[dict], folder: str, setti
     references = {revisit["offset"]: revisit["reference"] for revisit in revisits}
     counts = Counter(records=0, revisits=len(references), truncated=0)
     # Any other name stays whole, so that a.arc and a.arc.gz do not become the same file.
-    warc_name = re.sub(r"\.arc\.gz$", "", unquote(name)) + ".warc.gz"
+    warc_name = re.sub(r"\.arc\.gz$", "", name) + ".warc.gz"
 
     def converted(reader: ArcReader) -> Iterator[bytes]:
         for source in reader:
