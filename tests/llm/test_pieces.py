@@ -72,6 +72,13 @@ def test_a_unigram_model_finds_paths_as_good_as_the_library(unigram, texts):
         assert library.decode(ids) == library.decode(wanted)
 
 
+@settings(deadline=None, max_examples=200)
+@given(st.lists(st.text("abcinst .=\n語\U0010ffff", min_size=1, max_size=40)))
+def test_searching_in_lockstep_and_one_by_one_agree(bpe, texts):
+    codec = bpe[0]
+    assert codec._lockstep.encode(pa.array(texts, pa.string())).to_pylist() == list(map(codec._model.encode, texts))
+
+
 def test_models_with_user_symbols_are_refused(tmp_path):
     with pytest.raises(ValueError, match="not supported"):
         PieceModel.load(model_file(tmp_path, [("<unk>", 0, 2), ("<mask>", 0, 4)]))

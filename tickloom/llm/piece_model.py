@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import struct
 from collections import deque
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
 from pathlib import Path
@@ -127,7 +127,7 @@ class PieceModel:
         own concatenation. For such a model a piece therefore relaxes a position only after a piece that it can
         follow, which leaves just that path.
         """
-        automaton, scores, can_follow = self._automaton, self.scores, self._can_follow
+        automaton, scores, can_follow = self.automaton, self.scores, self._can_follow
         best, last = [0.0], [""]
         state = 0
         for end, character in enumerate(text, 1):
@@ -139,7 +139,7 @@ class PieceModel:
             last.append(character)
             for piece in candidates:
                 start = end - len(piece)
-                score = best[start] + scores.get(piece, self._unknown_score)
+                score = best[start] + scores.get(piece, self.unknown_score)
                 if score > best[end] and (not self.by_merges or can_follow(last[start], piece)):
                     best[end], last[end] = score, piece
 
@@ -150,28 +150,31 @@ class PieceModel:
         return path[::-1]
 
     @cached_property
-    def _automaton(self) -> Automaton:
+    def automaton(self) -> Automaton:
         return Automaton(self.scores)
 
     @cached_property
-    def _unknown_score(self) -> float:
+    def unknown_score(self) -> float:
         return min(self.scores.values(), default=0.0) - _UNKNOWN_PENALTY
 
     @cached_property
-    def _can_follow(self):
+    def _can_follow(self) -> Callable[[str, str], bool]:
         return lru_cache(_CACHED_PAIRS)(self._survive_merging)
 
     def _survive_merging(self, left: str, right: str) -> bool:
-        """Whether merging the characters of two pieces, best and leftmost pair first, gives these two back."""
-        symbols = list(left + right)
-        while len(symbols) > 1:
-            gains = [self.scores.get(first + second, -math.inf) for first, second in zip(symbols, symbols[1:])]
-            at = gains.index(max(gains))
-            if gains[at] == -math.inf:
-                break
-            symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
+        *_, (symbols, _) = self.merge_steps(left + right)
         return symbols == ([left, right] if left else [right])
 
+    def merge_steps(self, text: str) -> Iterator[tuple[list[str], float]]:
+        """The symbols of a text as BPE merges them, best and leftmost pair first, each with the next merge's score."""
+        symbols, score = list(text), 0.0
+        while score > -math.inf:
+            gains = [self.scores.get(first + second, -math.inf) for first, second in zip(symbols, symbols[1:])]
+            score = max(gains, default=-math.inf)
+            yield symbols, score
+            at = gains.index(score) if gains else 0
+            symbols = [*symbols[:at], "".join(symbols[at : at + 2]), *symbols[at + 2 :]]
+
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
     """The numbered fields of a protocol-buffer message."""

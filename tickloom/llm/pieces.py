@@ -14,15 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.llm.piece_model import SPACE_SIGN, PieceModel
+from tickloom.llm.piece_search import LockstepSearch
 from tickloom.llm.tasks import share, valid_text, with_computed
 from tickloom.llm.words import binaries_of, bytes_of, offsets_of
 
 DEFAULT_MODEL_FILE = "piece_bpe_32k.model"
 
-_CHUNK_BYTES = 2 << 20
-_CACHED_FRAGMENTS = 1 << 18
-_LONGEST_CACHED_FRAGMENT = 64
-_ID_BYTES = np.dtype(np.int32).itemsize
+# A longer fragment would hold up all others that are searched in lockstep with it.
+_LOCKSTEP_BYTES = 96
 
 
 def encode_texts(docs: DataFrame, model_path: str | None = None, verify: bool = False) -> DataFrame:
@@ -43,7 +42,7 @@ def encode_texts(docs: DataFrame, model_path: str | None = None, verify: bool =
         return [*columns, pc.equal(codec.value.decode(ids), texts).fill_null(True)] if verify else columns
 
     schema = "token_ids array<int>, n_tokens bigint" + (", round_trip boolean" if verify else "")
-    return with_computed(docs, valid_text(), encode, schema, _CHUNK_BYTES)
+    return with_computed(docs, valid_text(), encode, schema)
 
 
 def decode_ids(rows: DataFrame, model_path: str | None = None) -> DataFrame:
@@ -54,7 +53,7 @@ def decode_ids(rows: DataFrame, model_path: str | None = None) -> DataFrame:
     """
     codec = _shared_codec(rows.sparkSession, model_path)
     ids = F.col("token_ids").cast("array<int>")
-    return with_computed(rows, ids, lambda lists: [codec.value.decode(lists)], "text string", _CHUNK_BYTES)
+    return with_computed(rows, ids, lambda lists: [codec.value.decode(lists)], "text string")
 
 
 def _shared_codec(spark: SparkSession, model_path: str | None) -> Broadcast:
@@ -66,12 +65,12 @@ class Codec:
     """Applies a model to Arrow batches.
 
     Every path passes between two characters that no piece holds side by side. Texts are cut there into fragments,
-    which are mostly words, and each distinct fragment is searched once.
+    which are mostly words, and each distinct fragment of a batch is searched once.
     """
 
     def __init__(self, model: PieceModel):
         self._model = model
-        self._known: dict[bytes, bytes] = {}
+        self._lockstep = LockstepSearch(model)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         data, offsets = bytes_of(self._normalised(texts.fill_null("").cast(pa.string())))
@@ -81,10 +80,8 @@ class Codec:
         cuts = np.flatnonzero(is_cut)
 
         fragments = binaries_of(data, cuts).dictionary_encode()
-        distinct = fragments.dictionary.to_numpy(zero_copy_only=False)
-        packed = pa.array([self._known.get(fragment) or self._search(fragment) for fragment in distinct], pa.binary())
-        id_bytes, starts = bytes_of(packed.take(fragments.indices))
-        ids, offsets = id_bytes.view(np.int32), starts[np.searchsorted(cuts, offsets)] // _ID_BYTES
+        encoded = self._search(fragments.dictionary).take(fragments.indices)
+        ids, offsets = encoded.flatten().to_numpy(), encoded.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
 
         unknown = ids == self._model.unknown_id
         repeats = np.setdiff1d(np.flatnonzero(unknown[1:] & unknown[:-1]) + 1, offsets)
@@ -111,13 +108,12 @@ class Codec:
             texts = pc.binary_join_element_wise(pc.if_else(pc.equal(texts, ""), "", " "), texts, "")
         return texts
 
-    def _search(self, fragment: bytes) -> bytes:
-        ids = np.array(self._model.encode(fragment.decode()), np.int32).tobytes()
-        if len(self._known) >= _CACHED_FRAGMENTS:
-            self._known.clear()
-        if len(fragment) <= _LONGEST_CACHED_FRAGMENT:
-            self._known[fragment] = ids
-        return ids
+    def _search(self, fragments: pa.Array) -> pa.ListArray:
+        is_long = pc.binary_length(fragments).to_numpy() > _LOCKSTEP_BYTES
+        short = self._lockstep.encode(fragments.filter(~is_long))
+        long = [self._model.encode(fragment.decode()) for fragment in fragments.filter(is_long).to_pylist()]
+        places = np.where(is_long, len(short) + np.cumsum(is_long), np.cumsum(~is_long)) - 1
+        return pa.concat_arrays([short, pa.array(long, short.type)]).take(places)
 
     @cached_property
     def _separable(self) -> np.ndarray:
