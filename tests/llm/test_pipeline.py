@@ -17,7 +17,8 @@ def sentence(seed, words=80):
 
 @pytest.fixture
 def data_dir(tmp_path):
-    deliver(tmp_path, "benchmark", arrow_table("item_id bigint, text string", [{"item_id": 1, "text": sentence(9, 20)}]))
+    items = [{"item_id": 1, "text": sentence(9, 20)}]
+    deliver(tmp_path, "benchmark", arrow_table("item_id bigint, text string", items))
     return tmp_path
 
 

@@ -46,7 +46,8 @@ def test_shards_meet_the_tolerance_although_a_third_of_the_rows_are_copies(spark
 
 
 def test_any_key_gives_a_total_order(spark):
-    found = records(assign_shards(documents(spark, [(n, "x") for n in range(99, -1, -1)]), Sharding(4), F.col("doc_id")))
+    descending = documents(spark, [(n, "x") for n in range(99, -1, -1)])
+    found = records(assign_shards(descending, Sharding(4), F.col("doc_id")))
     assert all(row["doc_id"] == 25 * row["shard"] + row["slot"] for row in found)
 
 

@@ -96,7 +96,7 @@ def test_the_job_applies_the_longest_entry_to_every_page(spark, data_root):
     pages = pq.read_table(data_root / "sf0.01" / "pages.parquet").sort_by("page_id").to_pylist()
     for page, row in zip(pages, records(url_verdicts(spark, str(data_root / "sf0.01")), "page_id"), strict=True):
         host, path = re.search("://([^/?#]*)([^?#]*)", page["url"]).groups()
-        fitting = [(h + p, verdict) for verdict, h, p in URL_LIST if f".{host}".endswith(f".{h}") and path.startswith(p)]
+        fitting = [(h + p, v) for v, h, p in URL_LIST if f".{host}".endswith(f".{h}") and path.startswith(p)]
         rule, verdict = max(fitting, key=lambda entry: len(entry[0]), default=(None, row["verdict"]))
         assert (row["host"], row["path"], row["rule"], row["verdict"]) == (host, path, rule, verdict)
         assert verdict in ("allow", "block")

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm.alignment import GAP, MATCH, Alignment, align
-from tickloom.llm.frames import Results, unused_name, with_lookup
+from tickloom.llm.frames import Results, stored, unused_name, with_lookup
 from tickloom.llm.tasks import chunks, share, valid_text, with_computed
 from tickloom.llm.words import Words, lists_of, offsets_of, ranges, tuple_hashes
 from tickloom.workspace import stage
@@ -70,11 +70,15 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, settings: Matching = Ma
 def _with_leaks(docs: DataFrame, items: DataFrame, settings: Matching, results: Results) -> DataFrame:
     keys = {"doc_id": F.col("doc_id"), "text_hash": F.xxhash64("text")}
     texts = docs.select(*(value.alias(name) for name, value in keys.items()), valid_text())
+    return with_lookup(docs, _leaks(texts, items, settings), keys, lambda entry: results(entry["leaks"]))
+
+
+@stored
+def _leaks(texts: DataFrame, items: DataFrame, settings: Matching) -> DataFrame:
     items = stage(_hashed_items(items, settings))
     seeds = stage(_rare_seeds(items, texts, settings))
     passages = stage(_passages(texts, _bloom_filter(seeds.select("seed")), _reach(items), settings))
-    leaks = stage(_leaks_by_document(_aligned(_seeded_pairs(passages, seeds, items)), settings))
-    return with_lookup(docs, leaks, keys, lambda entry: results(entry["leaks"]))
+    return _leaks_by_document(_aligned(_seeded_pairs(passages, seeds, items)), settings)
 
 
 class BloomFilter:

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.llm.frames import with_group_totals, with_lookup
+from tickloom.llm.frames import stored, with_group_totals, with_lookup
 from tickloom.llm.suffix_array import build_suffix_array, longest_earlier_matches
 from tickloom.workspace import stage
 
@@ -37,11 +37,14 @@ def remove_repeated_lines(docs: DataFrame, size: RunSize = RunSize()) -> DataFra
     are read whole. A null id comes last. Repeated rows are one document and get the same result; different texts
     under one id are ordered by their hash. An empty table gives no rows.
     """
-    large = repeated_runs(docs).where(
-        (F.col("end") - F.col("start") >= size.min_lines) & (F.col("chars") >= size.min_chars)
-    )
     keys = {"doc_id": F.col("doc_id"), "text_hash": F.xxhash64("text")}
-    return with_lookup(docs, stage(_merged_by_document(large)), keys, lambda found: _without(found["runs"]))
+    return with_lookup(docs, _runs_to_delete(docs, size), keys, lambda found: _without(found["runs"]))
+
+
+@stored
+def _runs_to_delete(docs: DataFrame, size: RunSize) -> DataFrame:
+    is_large = (F.col("end") - F.col("start") >= size.min_lines) & (F.col("chars") >= size.min_chars)
+    return _merged_by_document(repeated_runs(docs).where(is_large))
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.components import connected_components
-from tickloom.llm.frames import with_group_totals, with_lookup
+from tickloom.llm.frames import stored, with_group_totals, with_lookup
 from tickloom.llm.minhash import Similarity, Verifier, sketch
 from tickloom.llm.tasks import valid_text, with_computed
 from tickloom.workspace import stage
@@ -46,16 +46,9 @@ def near_duplicate_groups(
     texts = docs.select(F.col("doc_id").cast("long"), valid_text())
     schema = "n_shingles bigint, digest binary, buckets array<bigint>"
     sketches = stage(with_computed(texts, F.col("text"), lambda chunk: sketch(chunk, settings), schema).drop("text"))
-
-    linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
-    distinct_sets = stage(linkable.groupBy("digest", "buckets").agg(F.min("doc_id").alias("doc_id")))
-    copies = linkable.join(distinct_sets.selectExpr("digest", "doc_id AS label"), "digest").select("doc_id", "label")
-    links = _verified_links(_shared_buckets(distinct_sets), texts, settings, block_bytes)
-
-    roots = connected_components(links.unionByName(copies))
     return with_lookup(
         sketches.select("doc_id", "n_shingles"),
-        roots,
+        _roots(sketches, texts, settings, block_bytes),
         {"node": F.col("doc_id")},
         lambda entry: {"component_id": F.coalesce(entry["root"], "doc_id"), "kept": entry["root"].isNull()},
     )
@@ -69,6 +62,15 @@ def drop_near_duplicates(docs: DataFrame, settings: Similarity = Similarity()) -
     return docs.limit(0).unionByName(docs.join(affected, "doc_id", "left_anti")).unionByName(repeated)
 
 
+@stored
+def _roots(sketches: DataFrame, texts: DataFrame, settings: Similarity, block_bytes: int) -> DataFrame:
+    linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
+    distinct_sets = stage(linkable.groupBy("digest", "buckets").agg(F.min("doc_id").alias("doc_id")))
+    copies = linkable.join(distinct_sets.selectExpr("digest", "doc_id AS label"), "digest").select("doc_id", "label")
+    links = _verified_links(_shared_buckets(distinct_sets), texts, settings, block_bytes)
+    return connected_components(links.unionByName(copies))
+
+
 def _shared_buckets(sketches: DataFrame) -> DataFrame:
     """``bucket`` and ``doc_id`` wherever a bucket has several documents; ``centrality`` sums a document's buckets."""
     entries = sketches.select("doc_id", F.explode("buckets").alias("bucket"))

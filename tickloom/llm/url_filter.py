@@ -9,7 +9,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.frames import with_lookup
+from tickloom.llm.frames import stored, with_lookup
 from tickloom.sources.tables import empty_table
 from tickloom.workspace import stage
 
@@ -81,6 +81,7 @@ def listed_verdicts(pages: DataFrame, listed: DataFrame) -> DataFrame:
     )
 
 
+@stored
 def mine_rules(labelled: DataFrame, settings: RuleMining = RuleMining()) -> DataFrame:
     """Rules "these tokens together mean this verdict" from rows of ``url`` and ``verdict``.
 
@@ -110,7 +111,7 @@ def mine_rules(labelled: DataFrame, settings: RuleMining = RuleMining()) -> Data
         .selectExpr("tokens", "verdict", "freq / covered AS confidence", f"freq / {total} AS support")
         .where(F.col("confidence") >= settings.min_confidence)
     )
-    return stage(_without_redundant(confident))
+    return _without_redundant(confident)
 
 
 def _without_redundant(rules: DataFrame) -> DataFrame:
