@@ -15,12 +15,29 @@ def plan(spark, data_root, capsys, job):
     "job", ["tick_macd", "candle_adx", "series_bands", "tick_direction_labels", "tick_prediction_asof"]
 )
 @pytest.mark.parametrize("block_rows", [None, 500])
-def test_bounded_windows_take_one_shuffle_and_no_join_or_python(spark, data_root, capsys, job, block_rows):
+def test_bounded_windows_take_one_shuffle_and_no_python(spark, data_root, capsys, job, block_rows):
     with blocks_of(spark, block_rows):
         text = plan(spark, data_root, capsys, job)
-    assert text.count("Exchange") == text.count("Sort [") == 1
-    assert not any(word in text for word in ("Join", "Arrow", "Python", "SinglePartition"))
-    assert ("_block" in text) == bool(block_rows)
+    lookups_of_cuts = text.count("EqualTo(stride")
+    assert text.count("Join") == text.count("BroadcastHashJoin") == text.count("BroadcastExchange") == lookups_of_cuts
+    assert text.count("Exchange") - lookups_of_cuts == text.count("Sort [") == 1
+    assert not any(word in text for word in ("Arrow", "Python", "SinglePartition", "lambda"))
+    assert ("_block" in text) == bool(lookups_of_cuts) == bool(block_rows)
+
+
+@pytest.mark.parametrize("job", ["decision_ticks", "pnl_drawdown_curve", "risk_ratios"])
+@pytest.mark.parametrize("block_rows", [None, 500])
+def test_running_totals_shuffle_their_rows_once_into_a_computed_number_of_tasks(
+    spark, data_root, capsys, job, block_rows
+):
+    with blocks_of(spark, block_rows):
+        main_branch = plan(spark, data_root, capsys, job).split("FileScan")[0]
+    assert main_branch.count("REPARTITION_BY_NUM") == 1
+    assert "REPARTITION_BY_NUM" in main_branch.split("Exchange")[-1]
+
+
+def test_trading_reuses_the_shuffle_of_the_as_of_join(spark, data_root, capsys):
+    assert plan(spark, data_root, capsys, "confidence_threshold_sweep").count("REPARTITION_BY_NUM") == 1
 
 
 def test_all_candle_features_share_one_shuffle(spark, data_root, capsys):

@@ -87,6 +87,33 @@ def test_a_hot_key_in_one_instant_is_cut_without_any_setting(spark):
     assert not others_cut
 
 
+@pytest.mark.parametrize("block_rows", [None, 40])
+@pytest.mark.parametrize(
+    "moment",
+    ["timestamp_ntz'2025-01-01' + make_dt_interval(id)", "date'2025-01-01' + id", "format_string('%04d', id)"],
+)
+def test_any_order_type_works_cut_and_uncut(spark, block_rows, moment):
+    table = spark.range(400).selectExpr("int(id) AS id").selectExpr("id", "'A' AS symbol", f"{moment} AS moment")
+    with blocks_of(spark, block_rows):
+        series = Series.plan(table, ["moment"], before=2)
+    assert series.is_split == bool(block_rows)
+    lagged = series.trim(derive(series.spread(table), earlier=f"lag(id, 2) {series.in_order}"))
+    assert [row["earlier"] for row in records(lagged, "id")] == [None, None, *range(398)]
+
+
+def test_planning_reads_a_table_twice_at_most(spark):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    with blocks_of(spark, 50):
+        assert Series.plan(frame(spark, SCHEMA, awkward_rows(900, 5)).mapInArrow(counted, SCHEMA), ORDER).is_split
+    assert rows_read.value == 2 * 900
+
+
 def test_the_number_of_cuts_is_bounded_at_any_size():
     sizing = Sizing.for_rows(2 * 10**12, cores=8000)
     assert sizing.total / sizing.block_rows <= MAX_CUTS
@@ -122,9 +149,11 @@ def test_asof_join_matches_a_search_of_all_rows(spark, block_rows, known_count):
 def test_a_batch_needs_only_the_history_around_it(spark, monkeypatch, listed_symbols):
     monkeypatch.setattr("tickloom.operators.asof._MAX_LISTED_SYMBOLS", listed_symbols)
     seconds = {"A": [-700_000, *range(0, 100, 10)], "quiet": [-900_000, -800_000], "not in the batch": [-600_000]}
+    seconds |= {"resumes": [500_000, 600_000], "busy but not in the batch": [41, 42]}
     rows = [{"id": second, "symbol": symbol, "ts": at(second)} for symbol in seconds for second in seconds[symbol]]
     history = frame(spark, SCHEMA, rows)
-    batch = frame(spark, SCHEMA, [{"symbol": "A", "ts": at(35)}, {"symbol": "quiet", "ts": at(50)}])
+    asked = [("A", 35), ("A", 50), ("quiet", 5), ("resumes", 95)]
+    batch = frame(spark, SCHEMA, [{"symbol": symbol, "ts": at(second)} for symbol, second in asked])
     needed = records(relevant_to(history, "id", batch, following=True), "id")
-    assert [row["id"] for row in needed] == [-800_000, 30, 40, 50, 60]
+    assert [row["id"] for row in needed] == [-800_000, 30, 40, 50, 60, 500_000]
     assert relevant_to(history, "id", batch.where("false")).isEmpty()

@@ -110,28 +110,40 @@ def newest_per_symbol(rows: DataFrame, order: Sequence[str], count: int, rank: s
     return ranked.where(f"{rank} <= {count}")
 
 
+def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose ``keys`` occur in ``wanted``."""
+    renamed = project(wanted, **{f"_wanted_{key}": key for key in keys})
+    equal = F.expr(" AND ".join(f"{key} <=> _wanted_{key}" for key in keys))
+    return _pruned(rows, wanted, keys[0]).join(renamed.distinct(), equal, "left_semi")
+
+
+def _pruned(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """At least the rows whose ``key`` is wanted. Unlike a join, a short list of values lets the scan skip data."""
+    listed = [value for (value,) in wanted.select(key).distinct().take(_MAX_LISTED_SYMBOLS + 1)]
+    return rows if len(listed) > _MAX_LISTED_SYMBOLS or None in listed else rows.where(F.col(key).isin(listed))
+
+
 def relevant_to(right: DataFrame, right_id: str, left: DataFrame, following: bool = False) -> DataFrame:
     """Shrink a long history to the rows that an as-of join with a micro-batch can match.
 
-    These are the rows within the batch's time span and each symbol's nearest row outside it. History more
-    than a day before the batch is searched only for the symbols that have no row in that day.
+    For each symbol of the batch, these are the rows within its own time span there and the nearest row outside it.
+    That row is looked for within a day of the batch, and further off only for the symbols that have none so near.
     """
-    span = left.selectExpr("unix_micros(min(ts))", "unix_micros(max(ts))").first()
-    if span[0] is None:
+    spans = stage(summarize(left.dropna(subset=["symbol", "ts"]), ["symbol"], _start="min(ts)", _end="max(ts)"))
+    bounds = spans.selectExpr("unix_micros(min(_start))", "unix_micros(max(_end))").first()
+    if bounds[0] is None:
         return right.where("false")
-    start, end = (f"timestamp_micros({bound})" for bound in span)
-    order = ("ts", right_id)
-    day_before = shift(start, -DAY)
-    nearest = newest(right.where(f"ts >= {day_before} AND ts < {start}"), order)
-    if following:
-        nearest = nearest.unionByName(oldest(right.where(f"ts > {end}"), order))
-    nearest = stage(nearest)
-
-    quiet = left.select("symbol").distinct().join(nearest.where(f"ts < {start}"), "symbol", "left_anti")
-    if listed := [symbol for (symbol,) in quiet.take(_MAX_LISTED_SYMBOLS + 1)]:
-        older = right.where(f"ts < {day_before}")
-        if len(listed) <= _MAX_LISTED_SYMBOLS:
-            # Unlike the join below, a list lets the scan skip files.
-            older = older.where(F.col("symbol").isin(listed))
-        nearest = nearest.unionByName(stage(newest(older, order).join(quiet, "symbol", "left_semi")))
-    return right.where(f"ts BETWEEN {start} AND {end}").unionByName(nearest)
+    start, end = (f"timestamp_micros({bound})" for bound in bounds)
+    earliest, latest = shift(start, -DAY), shift(end, DAY) if following else end
+
+    def beside(symbols: DataFrame, period: str) -> DataFrame:
+        return _pruned(right.where(period), symbols, "symbol").join(symbols, "symbol")
+
+    near = beside(spans, f"ts BETWEEN {earliest} AND {latest}")
+    found = near.where("ts BETWEEN _start AND _end")
+    sides = [(newest, "ts < _start", f"ts < {earliest}"), (oldest, "ts > _end", f"ts > {latest}")]
+    for nearest, outside, far in sides[: 1 + following]:
+        close = stage(nearest(near.where(outside), ("ts", right_id)))
+        distant = nearest(beside(spans.join(close, "symbol", "left_anti"), far), ("ts", right_id))
+        found = found.unionByName(close).unionByName(distant)
+    return stage(found.select(*right.columns))

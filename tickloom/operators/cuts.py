@@ -2,33 +2,48 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from itertools import count, takewhile
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.columns import derive, project
+from tickloom.functions.columns import derive, project, summarize
+from tickloom.workspace import estimated_bytes, stage
 
 BLOCK_ROWS_SETTING = "spark.tickloom.blockRows"
 
 # Below these sizes, looking for cuts and carrying across them takes longer than it saves.
-SMALL_TABLE_ROWS = 160_000
+SMALL_TABLE_BYTES = 8 << 20
 SHORT_KEY_ROWS = 50_000
 MIN_BLOCK_ROWS = 10_000
 USUAL_BLOCK_ROWS = 1_000_000
-# Bounds the sample, the collected cuts and every broadcast carry, whatever the size of the table.
+# Bounds the sample, the table of cuts and every broadcast carry, whatever the size of the table.
 MAX_CUTS = 50_000
 
 MIN_TASKS = 4
 MIN_TASK_ROWS = 18_000
+MIN_TASK_BYTES = 256 << 10
 # Keys and blocks reach tasks by hash, so it takes several of each per core for the cores to finish together.
 BLOCKS_PER_CORE = 12
 TASKS_PER_CORE = 3
+# Once blocks have to grow, there are more tasks than blocks, so that few tasks get two.
+MAX_TASKS = 4 * MAX_CUTS
 
 SAMPLES_PER_BLOCK = 64
 # Sampled rows per block for each row of reach: overlap then adds about an eighth to a cut key.
 SAMPLES_PER_OVERLAP_ROW = 8
+NODE_BITS = 5
+
+
+def _configured_block_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BLOCK_ROWS_SETTING, "0"))
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether a table is not worth looking into. This decides only the plan, never a result."""
+    return not _configured_block_rows(rows) and estimated_bytes(rows) <= SMALL_TABLE_BYTES
 
 
 @dataclass(frozen=True)
@@ -39,122 +54,121 @@ class Sizing:
     longest_whole: int
     block_rows: int
     tasks: int
+    long_keys: Mapping[object, int] = field(default_factory=dict)
 
     @classmethod
-    def of(cls, rows: DataFrame) -> Sizing:
-        spark = rows.sparkSession
-        configured = int(spark.conf.get(BLOCK_ROWS_SETTING, "0"))
-        return cls.for_rows(rows.count(), spark.sparkContext.defaultParallelism, configured)
+    def of(cls, rows: DataFrame, key: str) -> Sizing:
+        """From one count per key, which gives the total and the long keys. A small table is not even counted."""
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        if is_small(rows):
+            tasks = max(MIN_TASKS, min(cores, estimated_bytes(rows) // MIN_TASK_BYTES))
+            return replace(cls.for_rows(0, cores), tasks=tasks)
+        configured = _configured_block_rows(rows)
+        # Every count also goes to the null key, which so holds the total and comes first.
+        may_be_long = f"{key} IS NOT NULL AND _rows > {configured or SHORT_KEY_ROWS}"
+        labels = f"explode(IF({may_be_long}, array({key}, NULL), array(NULL)))"
+        counts = project(summarize(rows, [key], _rows="count(*)"), "_rows", label=labels)
+        sums = summarize(counts, ["label"], _rows="sum(_rows)")
+        lengths = dict(sums.orderBy(F.desc("_rows")).take(MAX_CUTS + 1))
+        sizing = cls.for_rows(lengths.pop(None, 0), cores, configured)
+        return replace(sizing, long_keys={name: n for name, n in lengths.items() if n > sizing.longest_whole})
 
     @classmethod
     def for_rows(cls, total: int, cores: int, configured: int = 0) -> Sizing:
         """Unless a block size is configured, a key is cut once it would hold up the other cores or strain a task."""
-        if configured or total <= SMALL_TABLE_ROWS:
-            whole = block = configured or SMALL_TABLE_ROWS
-        else:
-            whole = min(max(min(2 * total // cores, total // 4), SHORT_KEY_ROWS), USUAL_BLOCK_ROWS)
-            block = min(max(total // (cores * BLOCKS_PER_CORE), MIN_BLOCK_ROWS), USUAL_BLOCK_ROWS)
+        whole = configured or min(max(min(2 * total // cores, total // 4), SHORT_KEY_ROWS), USUAL_BLOCK_ROWS)
+        block = configured or min(max(total // (cores * BLOCKS_PER_CORE), MIN_BLOCK_ROWS), USUAL_BLOCK_ROWS)
         least = total // MAX_CUTS + 1
         busy = min(total // MIN_TASK_ROWS, TASKS_PER_CORE * cores)
-        tasks = max(MIN_TASKS, busy, total // max(USUAL_BLOCK_ROWS, least))
+        tasks = max(MIN_TASKS, busy, min(total // USUAL_BLOCK_ROWS, MAX_TASKS))
         return cls(total, max(whole, least), max(block, least), tasks)
 
-    @property
-    def fits_one_task(self) -> bool:
-        return self.total <= self.longest_whole
-
 
 @dataclass(frozen=True)
 class Cuts:
-    """Cuts as *points*: texts that keep the rows of a key together and sort as those rows do.
+    """The cuts of the long keys as a stored table of *edges*, at most three for each cut.
 
-    A row's block is the number of ``starts`` up to its own point. The block that begins at a cut also needs
-    the neighbours from that cut's ``needed_from`` on, and the block that ends there those before its
-    ``needed_until``. These two lists are empty if windows do not reach in that direction.
+    A row's *point* is the struct of its order columns, so any types that Spark can sort will do. At an edge,
+    points pass into the next ``home`` block, or the ``first`` or ``last`` block that needs them as neighbours
+    changes. A key's edges form a search tree with ``2 ** NODE_BITS`` of them in a node; each of its levels, known
+    by the stride between their edges, is one broadcast join.
     """
 
     is_cut: Column
     is_neighbour: str
+    key: str
     point: str
-    starts: Sequence[str]
-    needed_from: Sequence[str]
-    needed_until: Sequence[str]
+    tree: DataFrame
+    strides: Sequence[int]
 
     @classmethod
     def find(
         cls, rows: DataFrame, key: str, order: Sequence[str], sizing: Sizing, before: int, after: int, neighbours: str
     ) -> Cuts | None:
-        """Cut the keys that are too long at every so many rows of a sample. None if no key is too long."""
-        if sizing.fits_one_task or rows.groupBy(key).count().where(f"count > {sizing.longest_whole}").isEmpty():
+        """Cut the long keys at every so many rows of a sample of them. None if no key is too long."""
+        if not sizing.long_keys:
             return None
+        is_cut = F.col(key).isin(list(sizing.long_keys))
+        point = f"struct({', '.join(f'{name} AS by_{index}' for index, name in enumerate(order))})"
         step = min(sizing.block_rows, max(SAMPLES_PER_BLOCK, SAMPLES_PER_OVERLAP_ROW * (before + after)))
-        share = step / sizing.block_rows
-        prefix = f"concat(hex({key}), '-')"
-        point = f"concat({prefix}, {', '.join(_sortable_texts(rows, order))})"
-        in_order = f"OVER (PARTITION BY {key} ORDER BY _point)"
-        neighbour = "IF(_is_neighbour, _point, NULL)"
+        most = 2 * max(sizing.long_keys.values()) // sizing.block_rows
+        strides = list(takewhile(lambda stride: stride <= 3 * most, (1 << bits for bits in count(0, NODE_BITS))))
+
+        sampled = rows.where(is_cut).sample(step / sizing.block_rows, seed=0)
         # Rows with one point cannot be parted, so they must not count as each other's neighbours.
-        points = project(rows.sample(share, seed=0), key, _point=point, _is_neighbour=neighbours)
-        sample = project(
-            points.repartition(key).distinct(),
-            key,
-            start="_point",
-            # Where the sample runs out of neighbours, the overlap reaches to that end of the key.
-            needed_from=f"coalesce(lag({neighbour}, {before or 1}) IGNORE NULLS {in_order}, {prefix})",
-            needed_until=f"coalesce(lead({neighbour}, {after or 1}) IGNORE NULLS {in_order}, {prefix}) || '~'",
-            position=f"row_number() {in_order}",
-            length=f"count(*) OVER (PARTITION BY {key})",
-        )
-        too_long = sample.where(f"length > {share * sizing.longest_whole} AND {key} IS NOT NULL")
-        cuts = too_long.where(f"position % {step} = 0 AND length - position >= {step // 2}").collect()
-        if not cuts:
-            return None
-        return cls(
-            is_cut=F.col(key).isin(sorted({cut[key] for cut in cuts})),
-            is_neighbour=neighbours,
-            point=point,
-            starts=sorted(cut.start for cut in cuts),
-            needed_from=sorted(cut.needed_from for cut in cuts) if before else [],
-            needed_until=sorted(cut.needed_until for cut in cuts) if after else [],
-        )
+        sample = project(sampled, _key=key, point=point, is_neighbour=neighbours).repartition("_key").distinct()
+        tree = _search_tree(_edges(sample, step, most, before, after), strides)
+        return cls(is_cut, neighbours, key, point, stage(tree), strides[::-1])
 
     def locate(self, rows: DataFrame, block: str) -> DataFrame:
-        """Add each row's ``_point`` and its block. Keys that were not cut have no point and are block 0."""
-        rows = rows.withColumn("_point", F.when(self.is_cut, F.expr(self.point)))
-        return derive(rows, **{block: f"IF(_point IS NULL, 0, {_count_up_to_point(self.starts)})"})
-
-    def reach(self, block: str) -> str:
-        """For a located row, the array of distances from its own block to every block that needs it."""
-        first = last = block
-        if points := self.needed_until:
-            first = f"IF(_point < get({_array(points)}, {block} - 1), {_count_up_to_point(points)}, {block})"
-        if points := self.needed_from:
-            last = f"IF(_point >= get({_array(points)}, {block}), {_count_up_to_point(points)}, {block})"
-        distances = f"sequence({first} - {block}, {last} - {block})"
-        return f"IF(_point IS NOT NULL AND {self.is_neighbour}, {distances}, array(0))"
-
-
-def _sortable_texts(rows: DataFrame, order: Sequence[str]) -> list[str]:
-    """Sixteen hex digits per order column, which sort as its values do, with null first."""
-    as_bigint = {
-        "timestamp": "unix_micros({})",
-        **dict.fromkeys(("boolean", "int", "bigint"), "bigint({})"),
-        # This may merge doubles that are very close, which is harmless only in the last column.
-        "double": "bigint(atan({}) * 5e18)",
+        """Add each row's block, 0 in a key that was not cut, and as ``_reach`` the distances to all that need it."""
+        found = derive(rows, _probe=_edge(self.point), _passed="0")
+        for stride in self.strides:
+            nodes = F.broadcast(self.tree.where(f"stride = {stride}").drop("stride"))
+            found = derive(found.join(nodes, F.expr(f"{self.key} = _key AND _passed = _node"), "left"), _slot="0")
+            for bit in reversed(range(NODE_BITS)):
+                further = f"_slot + {1 << bit}"
+                found = derive(found, _slot=f"IF(get(_edges, {further}) <= _probe, {further}, _slot)")
+            found = derive(found, _passed=f"shiftleft(_passed, {NODE_BITS}) + _slot", _found="get(_blocks, _slot)")
+            found = found.drop(*nodes.columns, "_slot")
+        distances = "sequence(_found.first - _found.home, _found.last - _found.home)"
+        reach = f"IF(_found IS NOT NULL AND {self.is_neighbour}, {distances}, array(0))"
+        return derive(found, _reach=reach, **{block: "coalesce(_found.home, 0)"}).drop("_probe", "_passed", "_found")
+
+
+def _edge(point: str, after: bool = False) -> str:
+    """An edge at a point or just after it. At a null point it lies before all rows."""
+    return f"named_struct('point', {point}, 'after', {after})"
+
+
+def _edges(sample: DataFrame, step: int, most: int, before: int, after: int) -> DataFrame:
+    """Each key's edges, numbered from 0, with the ``blocks`` of the rows from there on."""
+    in_order = "OVER (PARTITION BY _key ORDER BY point)"
+    neighbour = "IF(is_neighbour, point, NULL)"
+    # Where the sample runs out of neighbours these are null, and the overlap reaches to that end of the key.
+    cuts = derive(
+        sample,
+        needed_from=f"lag({neighbour}, {before}) IGNORE NULLS {in_order}" if before else "point",
+        needed_until=f"lead({neighbour}, {after}) IGNORE NULLS {in_order}" if after else "point",
+        position=f"row_number() {in_order}",
+        length="count(*) OVER (PARTITION BY _key)",
+    ).where(f"position % {step} = 0 AND position <= {step * most} AND length - position >= {step // 2}")
+    kinds = {
+        "origin": f"IF(position = {step}, {_edge('IF(false, point, NULL)')}, NULL)",
+        "first": f"IF(needed_until IS NULL, NULL, {_edge('needed_until', after > 0)})",
+        "home": _edge("point"),
+        "last": _edge("needed_from"),
     }
-    types = [dict(rows.dtypes)[name] for name in order]
-    if "double" in types[:-1] or not as_bigint.keys() >= set(types):
-        raise TypeError(f"Cannot cut a series that is ordered by {', '.join(types)}.")
-    numbers = (as_bigint[kind].format(name) for name, kind in zip(order, types))
-    return [f"lpad(hex(coalesce({number} ^ shiftleft(1L, 63), 0)), 16, '0')" for number in numbers]
-
-
-def _array(points: Sequence[str]) -> str:
-    return f"split('{','.join(points)}', ',')"
-
-
-def _count_up_to_point(points: Sequence[str]) -> str:
-    """A binary search for the number of sorted ``points`` that are at or below the row's."""
-    strides = ", ".join(str(2**power) for power in reversed(range(len(points).bit_length())))
-    advance = f"IF(get({_array(points)}, _found + _stride) <= _point, _found + _stride, _found)"
-    return f"coalesce(1 + aggregate(array({strides}), -1, (_found, _stride) -> {advance}), 0)"
+    listed = ", ".join(f"named_struct('kind', '{kind}', 'edge', {edge})" for kind, edge in kinds.items())
+    so_far = "OVER (PARTITION BY _key ORDER BY edge ROWS UNBOUNDED PRECEDING)"
+    passed = ", ".join(f"'{kind}', int(count_if(kind = '{kind}') {so_far})" for kind in ("first", "home", "last"))
+    edges = cuts.selectExpr("_key", f"inline(array({listed}))").where("edge IS NOT NULL")
+    return derive(edges, number=f"int(count(*) {so_far}) - 1", blocks=f"named_struct({passed})")
+
+
+def _search_tree(edges: DataFrame, strides: Sequence[int]) -> DataFrame:
+    levels = edges.selectExpr("*", f"explode(array({', '.join(map(str, strides))})) AS stride")
+    placed = derive(levels.where("number % stride = 0"), _node=f"int(number div shiftleft(stride, {NODE_BITS}))")
+    node = ["_key", "stride", "_node"]
+    nodes = summarize(placed, node, entries="sort_array(collect_list(struct(number, edge, blocks)))")
+    return project(nodes, *node, _edges="entries.edge", _blocks="entries.blocks")

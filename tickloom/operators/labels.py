@@ -68,7 +68,7 @@ def add_random_split(rows: DataFrame, row_id: str = "tick_id", seed: int = SEED)
 def add_folds(rows: DataFrame, order: tuple[str, ...], folds: int = FOLDS) -> DataFrame:
     """Add ``fold``, from 1: the rows of each symbol and target are dealt out in consecutive stretches."""
     series = Series.plan(rows, order).by("target")
-    numbered = series.numbered(series.assign(rows))
+    numbered = series.numbered(series.locate(rows))
     return project(numbered, *rows.columns, fold=f"int(1 + {folds} * (position - 1) div length)")
 
 

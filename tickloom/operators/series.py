@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import derive, project, summarize
-from tickloom.operators.cuts import Cuts, Sizing
+from tickloom.operators.cuts import Cuts, Sizing, is_small
 from tickloom.workspace import stage
 
 BLOCK = "_block"
@@ -54,12 +54,12 @@ class Series:
         after: int = 0,
         neighbours: str = "true",
     ) -> Series:
-        """Choose the cuts for ``rows``, from the keys' row counts and a sample of the key and order columns.
+        """Choose the cuts for ``rows``, in at most two passes: a count per key, and a sample of the long keys.
 
         Windows may reach ``before`` rows back and ``after`` rows ahead, counting and seeing only rows
         for which ``neighbours`` holds. Without overlap the cuts also serve any subset of ``rows``.
         """
-        sizing = Sizing.of(rows)
+        sizing = Sizing.of(rows, key)
         cuts = Cuts.find(rows, key, order, sizing, before, after, neighbours)
         return cls(tuple(order), key, cuts=cuts, tasks=sizing.tasks)
 
@@ -71,7 +71,7 @@ class Series:
 
         Unless the source is small they are staged first; go on with the returned rows.
         """
-        if Sizing.of(source).fits_one_task:
+        if is_small(source):
             return cls(tuple(order), key), rows
         rows = stage(rows)
         return cls.plan(rows, order, key, before), rows
@@ -115,21 +115,25 @@ class Series:
         frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
         return f"OVER (PARTITION BY {', '.join(self.keys)} ORDER BY {BLOCK} {frame})"
 
+    def locate(self, rows: DataFrame) -> DataFrame:
+        """Tell every row its block. That is enough for the carries, whose summaries then need no shuffle."""
+        return self.cuts.locate(rows, BLOCK).drop("_reach") if self.is_split else rows
+
     def assign(self, rows: DataFrame) -> DataFrame:
         """Put every row in its block."""
-        return self.cuts.locate(rows, BLOCK).drop("_point") if self.is_split else rows
+        return self._shuffled(self.locate(rows))
 
     def spread(self, rows: DataFrame) -> DataFrame:
-        """Put every row in its block, and a copy in each other block whose windows may reach it.
+        """Put every row in its block, and a copy in each other block whose windows may reach it."""
+        return self._shuffled(self._with_copies(rows) if self.is_split else rows)
 
-        The shuffle is sized by the row count. Spark would go by bytes, and windows cost more than their bytes suggest.
-        """
-        rows = self._with_copies(rows) if self.is_split else rows
-        return rows.repartition(self.tasks, *self.partition) if self.tasks else rows
+    def _shuffled(self, rows: DataFrame) -> DataFrame:
+        """The shuffle is sized by rows, as windows cost more than their bytes suggest. Spark skips a repeated one."""
+        return rows.repartition(self.tasks, *self.by().partition) if self.tasks else rows
 
     def _with_copies(self, rows: DataFrame) -> DataFrame:
-        copies = self.cuts.locate(rows, "_home").selectExpr("*", f"explode({self.cuts.reach('_home')}) AS {_FROM_HOME}")
-        return derive(copies, **{BLOCK: f"_home + {_FROM_HOME}"}).drop("_point", "_home")
+        copies = self.cuts.locate(rows, "_home").selectExpr("*", f"explode_outer(_reach) AS {_FROM_HOME}")
+        return derive(copies, **{BLOCK: f"_home + {_FROM_HOME}"}).drop("_reach", "_home")
 
     @property
     def is_original(self) -> str:
@@ -166,11 +170,12 @@ class Series:
 
         For rows that are spread, pass the ``source`` from before, and terms that are 0 for copies.
         """
-        summed = derive(rows, **{name: f"sum({term}) {self.so_far}" for name, term in terms.items()})
+        together = self._shuffled(rows) if source is None else rows
+        summed = derive(together, **{name: f"sum({term}) {self.so_far}" for name, term in terms.items()})
         if not self.is_split:
             return summed
         carried = {name: f"_carried_{name}" for name in terms}
-        originals = rows if source is None else self.assign(source)
+        originals = rows if source is None else self.locate(source)
         totals = self.block_summary(originals, **{carried[name]: f"sum({term})" for name, term in terms.items()})
         totals = derive(totals, **{name: f"sum({name}) {self.earlier_blocks}" for name in carried.values()})
         completed = {name: f"{name} + coalesce({carried[name]}, 0)" for name in terms}
@@ -182,14 +187,14 @@ class Series:
         For rows that are spread, pass the ``source`` from before, on which blocks are counted without a shuffle.
         """
         counted = derive(
-            rows,
+            self._shuffled(rows) if source is None else rows,
             position=f"count_if({'true' if source is None else self.is_original}) {self.so_far}",
             length=f"count(*) {self._over('ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING')}",
         )
         if not self.is_split:
             return counted
         sizes = project(
-            self.block_summary(rows if source is None else self.assign(source), _rows="count(*)"),
+            self.block_summary(rows if source is None else self.locate(source), _rows="count(*)"),
             *self.partition,
             _offset=f"sum(_rows) {self.earlier_blocks}",
             _length=f"sum(_rows) OVER (PARTITION BY {', '.join(self.keys)})",
@@ -202,7 +207,7 @@ class Series:
 
     def previous(self, rows: DataFrame, value: str, name: str) -> DataFrame:
         """Add the last non-null ``value`` of the key's earlier rows, however many blocks back it lies."""
-        lagged = derive(rows, **{name: f"lag({value}) IGNORE NULLS {self.in_order}"})
+        lagged = derive(self._shuffled(rows), **{name: f"lag({value}) IGNORE NULLS {self.in_order}"})
         if not self.is_split:
             return lagged
         rank = f"IF(({value}) IS NULL, NULL, struct({', '.join(self.order)}))"
