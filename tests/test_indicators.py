@@ -8,9 +8,17 @@ import pytest
 from pytest import approx
 
 from tests.support import assert_same, at, blocks_of, frame, records, setting
-from tickloom.operators.candle_indicators import CANDLE_FEATURES, Periods, candle_indicators
-from tickloom.operators.history_indicators import history_features
+from tickloom.operators.asof import newest
+from tickloom.operators.candle_indicators import (
+    CANDLE_FEATURES,
+    Periods,
+    _formulas,
+    candle_indicators,
+    newest_indicators,
+)
+from tickloom.operators.history_indicators import _FORMULAS, history_features
 from tickloom.operators.live_indicators import live_features
+from tickloom.sources.tables import read_table
 
 ARROW_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
@@ -111,3 +119,14 @@ def test_the_overlap_grows_with_the_periods(spark, periods):
 def test_periods_must_be_positive():
     with pytest.raises(ValueError, match="positive"):
         Periods(rsi=0)
+
+
+def test_every_formula_declares_all_its_inputs(spark):
+    for formula in (*_formulas(Periods()).values(), *_FORMULAS.values()):
+        inputs = (f"{'timestamp' if name == 'ts' else 'double'}(id) AS {name}" for name in formula.inputs)
+        assert spark.range(1).selectExpr(*inputs).selectExpr(formula.sql).columns
+
+
+def test_the_newest_features_need_only_the_tail_of_each_history(spark, data_root):
+    history = read_table(spark, str(data_root / "sf0.001"), "candles")
+    assert_same(newest_indicators(history), newest(candle_indicators(history, kept=("symbol", "ts", "close")), ["ts"]))

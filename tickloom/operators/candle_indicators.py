@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 from tickloom.functions.columns import derive
 from tickloom.functions.numeric import double, finite, percent_change, ratio, true_range
 from tickloom.functions.timing import utc_hour, utc_weekday
+from tickloom.operators.asof import newest, newest_per_symbol
 from tickloom.operators.series import Series
-from tickloom.operators.smoothing import MACD_COLUMNS, Macd, add_smoothed
+from tickloom.operators.smoothing import MACD_COLUMNS, Formula, Macd, add_smoothed, formulas_over
 from tickloom.operators.trailing import MEAN_DEVIATION, Trailing
 
 CANDLE_ORDER = ("ts",)
@@ -92,6 +93,16 @@ def candle_indicators(
     return add_candle_features(series.spread(candles), series, features, kept, periods).selectExpr(*kept, *features)
 
 
+def newest_indicators(candles: DataFrame, periods: Periods = Periods()) -> DataFrame:
+    """``close`` and all features of each symbol's newest candle. Only the exponential averages see every candle."""
+    windowed = [name for name in CANDLE_FEATURES if name not in MACD_COLUMNS]
+    kept = ("symbol", "ts", "close")
+    tails = newest_per_symbol(candles, CANDLE_ORDER, periods.reach + 1)
+    recent = add_candle_features(tails, Series(CANDLE_ORDER), windowed, (*kept, "row_no"), periods).where("row_no = 1")
+    averages = newest(candle_indicators(candles, MACD_COLUMNS, periods=periods), CANDLE_ORDER).drop("ts")
+    return recent.join(averages, "symbol").select(*kept, *CANDLE_FEATURES)
+
+
 def add_candle_features(
     rows: DataFrame, series: Series, features: Sequence[str], kept: Sequence[str], periods: Periods
 ) -> DataFrame:
@@ -155,38 +166,37 @@ def _statistics(periods: Periods) -> dict[str, Trailing]:
     }
 
 
-def _formulas(periods: Periods) -> dict[str, str]:
+def _formulas(periods: Periods) -> dict[str, Formula]:
     """Null stands for undefined. The two tolerances keep floating-point noise in flat windows from being a signal."""
     rsi = _strength_index(ratio("_gain", "_loss", 100))
     band = f"{double(periods.bollinger_deviations)} * _deviation"
-    return periods.macd.formulas | {
-        "returns": "try_divide(close, _previous) - 1",
-        "log_returns": "ln(try_divide(close, _previous))",
-        "sma_10": "_short",
-        "sma_20": "_medium",
-        "sma_50": "_long",
-        "price_vs_sma20": percent_change("close", "_medium"),
-        "sma_cross": "IF(abs(_short - _long) <= 1e-10 * abs(_long), 0, IF(_short > _long, 1, -1))",
-        "rsi": rsi,
-        # Below 30 or above 70 when read to six decimals.
-        "rsi_category": f"CASE WHEN {rsi} < 30 - 5e-7 THEN -1 WHEN {rsi} >= 70 + 5e-7 THEN 1 ELSE 0 END",
-        "stoch_k": "_smooth_k",
-        "stoch_d": "_usual_k",
-        "cci": f"IF(_scatter <= 1e-12 * abs(_usual), 0, {ratio('_typical - _usual', '0.015D * _scatter')})",
-        "mfi": _strength_index(ratio("_inflow", "_outflow", 1)),
+    growth = "try_divide(close, _previous)"
+    cross = "IF(abs(_short - _long) <= 1e-10 * abs(_long), 0, IF(_short > _long, 1, -1))"
+    # Below 30 or above 70 when read to six decimals.
+    category = f"CASE WHEN {rsi} < 30 - 5e-7 THEN -1 WHEN {rsi} >= 70 + 5e-7 THEN 1 ELSE 0 END"
+    cci = f"IF(_scatter <= 1e-12 * abs(_usual), 0, {ratio('_typical - _usual', '0.015D * _scatter')})"
+    bands = {
         "bb_upper": f"_middle + {band}",
         "bb_lower": f"_middle - {band}",
         "bb_width": ratio(f"200 * {band}", "_middle"),
         "bb_position": f"0.5D + {ratio('close - _middle', f'2 * {band}')}",
-        "atr": "_usual_range",
-        "atr_pct": ratio("100 * _usual_range", "close"),
-        "adx": "_usual_dx",
-        "plus_di": "_plus_di",
-        "minus_di": "_minus_di",
-        "volume_sma": "_usual_volume",
-        "volume_ratio": ratio("volume", "_usual_volume"),
-        "hour": utc_hour("ts"),
-        "day_of_week": utc_weekday("ts"),
+    }
+    return {
+        **periods.macd.formulas,
+        **formulas_over("close", "_previous", returns=f"{growth} - 1", log_returns=f"ln({growth})"),
+        **formulas_over("_short", "_long", sma_10="_short", sma_50="_long", sma_cross=cross),
+        **formulas_over("close", "_medium", sma_20="_medium", price_vs_sma20=percent_change("close", "_medium")),
+        **formulas_over("_gain", "_loss", rsi=rsi, rsi_category=category),
+        **formulas_over("_smooth_k", "_usual_k", stoch_k="_smooth_k", stoch_d="_usual_k"),
+        **formulas_over("_typical", "_usual", "_scatter", cci=cci),
+        **formulas_over("_inflow", "_outflow", mfi=_strength_index(ratio("_inflow", "_outflow", 1))),
+        **formulas_over("close", "_middle", "_deviation", **bands),
+        **formulas_over("close", "_usual_range", atr="_usual_range", atr_pct=ratio("100 * _usual_range", "close")),
+        **formulas_over("_usual_dx", adx="_usual_dx"),
+        **formulas_over("_plus_di", "_minus_di", plus_di="_plus_di", minus_di="_minus_di"),
+        **formulas_over("_usual_volume", volume_sma="_usual_volume"),
+        **formulas_over("volume", "_usual_volume", volume_ratio=ratio("volume", "_usual_volume")),
+        **formulas_over("ts", hour=utc_hour("ts"), day_of_week=utc_weekday("ts")),
     }
 
 

@@ -14,7 +14,7 @@ from tickloom.functions.columns import derive
 from tickloom.functions.numeric import finite, percent_change, ratio
 from tickloom.operators.live_indicators import TICK_ORDER
 from tickloom.operators.series import Series
-from tickloom.operators.smoothing import Macd, add_smoothed
+from tickloom.operators.smoothing import Macd, add_smoothed, formulas_over
 from tickloom.operators.trailing import Trailing
 
 BAND_FEATURES = ("sma_20", "bb_upper", "bb_middle", "bb_lower", "bb_width", "price_vs_sma")
@@ -36,13 +36,18 @@ _BANDS = {
     "bb_width": ratio("400 * _deviation", "_mean"),
     "price_vs_sma": percent_change("price", "_mean"),
 }
+_RSI = f"IF(_seen < 14, 50, 100 * {ratio('_gain', '_gain + _loss', 0.5)})"
+_VOLUME_RATIO = f"IF(_seen < 20 OR _volume = _usual_volume, 1, {ratio('_volume', '_usual_volume')})"
+_SPREAD = ratio("100 * (coalesce(ask, price) - coalesce(bid, price))", "price")
 _FORMULAS = {
     **_MACD.formulas,
-    **{name: f"IF(_seen < 20, 0, {formula})" for name, formula in _BANDS.items()},
-    "rsi_14": f"IF(_seen < 14, 50, 100 * {ratio('_gain', '_gain + _loss', 0.5)})",
-    "roc_10": percent_change("price", "_ten_back"),
-    "volume_ratio": f"IF(_seen < 20 OR _volume = _usual_volume, 1, {ratio('_volume', '_usual_volume')})",
-    "spread_pct": ratio("100 * (coalesce(ask, price) - coalesce(bid, price))", "price"),
+    **formulas_over(
+        "_seen", "price", "_mean", "_deviation", **{name: f"IF(_seen < 20, 0, {band})" for name, band in _BANDS.items()}
+    ),
+    **formulas_over("_seen", "_gain", "_loss", rsi_14=_RSI),
+    **formulas_over("price", "_ten_back", roc_10=percent_change("price", "_ten_back")),
+    **formulas_over("_seen", "_volume", "_usual_volume", volume_ratio=_VOLUME_RATIO),
+    **formulas_over("price", "bid", "ask", spread_pct=_SPREAD),
 }
 
 

@@ -9,7 +9,6 @@ block from the state that it inherits.
 
 from __future__ import annotations
 
-import re
 import sys
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -31,6 +30,18 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MACD_COLUMNS = ("ema_12", "ema_26", "macd", "macd_signal", "macd_histogram")
 
 
+@dataclass(frozen=True)
+class Formula:
+    """SQL over its ``inputs``, which may be columns, trailing statistics or the state of the recursion."""
+
+    sql: str
+    inputs: tuple[str, ...]
+
+
+def formulas_over(*inputs: str, **formulas: str) -> dict[str, Formula]:
+    return {name: Formula(sql, inputs) for name, sql in formulas.items()}
+
+
 @dataclass(frozen=True)
 class Macd:
     """The averaged column, the spans of MACD's three averages, and those of the averages reported beside it."""
@@ -51,11 +62,12 @@ class Macd:
         return [*(f"_average_{span}" for span in self.spans), "_signal"]
 
     @property
-    def formulas(self) -> dict[str, str]:
+    def formulas(self) -> dict[str, Formula]:
         """The reported averages and the three MACD columns, from the state."""
         line = f"_average_{self.fast} - _average_{self.slow}"
         averages = {name: f"_average_{span}" for name, span in self.reported.items()}
-        return averages | {"macd": line, "macd_signal": "_signal", "macd_histogram": f"{line} - _signal"}
+        lines = {"macd": line, "macd_signal": "_signal", "macd_histogram": f"{line} - _signal"}
+        return formulas_over(*self.state, **averages, **lines)
 
     def decay(self) -> np.ndarray:
         """The matrix by which one more row shrinks a difference between two states."""
@@ -73,17 +85,17 @@ def weight(span: int) -> float:
 def add_smoothed(
     rows: DataFrame,
     series: Series,
-    formulas: Mapping[str, str],
+    formulas: Mapping[str, Formula],
     statistics: Mapping[str, Trailing],
     macd: Macd,
     kept: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``formulas`` to spread rows, and drop the overlap copies. Other columns may go, unless ``kept``.
 
-    Besides the columns of ``rows``, a formula may name the ``statistics`` and the state of ``macd``, whose
-    averages start at a key's first value. Only what is named is computed, and Python only if it has to be.
+    Besides the columns of ``rows``, a formula may use the ``statistics`` and the state of ``macd``, whose
+    averages start at a key's first value. Only the inputs are computed, and Python only if it has to be.
     """
-    named = set(re.findall(r"\w+", " ".join(formulas.values())))
+    named = {name for formula in formulas.values() for name in formula.inputs}
     statistics = {name: statistic for name, statistic in statistics.items() if name in named}
     recursive = not named.isdisjoint(macd.state)
     if not recursive and all(statistic.is_built_in for statistic in statistics.values()):
@@ -92,7 +104,7 @@ def add_smoothed(
         rows = series.keep(rows, {*kept, *named, macd.column, *(statistic.column for statistic in statistics.values())})
         inherited = _inherited_states(rows, series, macd) if recursive and series.is_split else None
         rows = _scan(rows, series, statistics, macd if recursive else None, inherited)
-    return derive(series.trim(rows), **formulas)
+    return derive(series.trim(rows), **{name: formula.sql for name, formula in formulas.items()})
 
 
 def _scan(
