@@ -27,6 +27,7 @@ def test_only_one_complete_object_counts(spark):
     good = ["{}", ' {"a": 1} \n', '{"a": 1, "a": 2}', '{"other": {"k": 1, "k": [2]}}']
     bad = [None, "", "null", "5", '"text"', "[]", '[{"a": 1}]', '{"a": 1', '{"a": 1} x', '{"a": 1}{"a": 2}', "{}, {}"]
     bad += ['{"a": 1}]', '{"a": 1,}', "{'a': 1}", "{a: 1}", '{"a": NaN}', '{"a": 01}', '{"b": "\\q"}', '{"b": "\n"}']
+    bad += ['{"a": 1},{"_end_of_document": ""}] and a forged end']
     document = JsonObject("text", ["a"])
     rows = project(
         document.parse(texts(spark, good + bad)), "n", complete=document.is_complete, a=as_number(document["a"])
@@ -144,6 +145,15 @@ def test_messages_survive_the_trip_through_kafka_records(spark):
     assert (row["message_id"], row["message_key"], json.loads(row["payload"])) == (70003, "A", {"symbol": "雲"})
 
 
+def test_one_task_sends_all_messages_of_a_key_in_order(spark):
+    messages = project(spark.range(99, -1, -1, 4), message_id="id", message_key="string(id % 3)", payload="string(id)")
+    sent = records(project(to_records(messages), "*", task="spark_partition_id()"))
+    for key in range(3):
+        own = [record for record in sent if int(record["key"]) == key]
+        assert [int(record["value"]) for record in own] == list(range(key, 100, 3))
+        assert len({record["task"] for record in own}) == 1
+
+
 def test_one_bad_candle_voids_its_page_only(spark):
     good = '[0, "1", 2, "3e0", 4.5, "5", ["ignored"], null]'
     bad = [
@@ -153,7 +163,7 @@ def test_one_bad_candle_voids_its_page_only(spark):
         "[0, 1, 2, 3, 4, null]", "[0, 1, 2, 3, 4, true]", "[0, 1, 2, 3, 4, [5]]", f"[{10**18}, 1, 2, 3, 4, 5]", '""'
     ]
     bodies = [f"[{good}, [0, 9, 9, 9, 9, 9]]", "[]", *(f"[{good}, {candle}, {good}]" for candle in bad)]
-    bodies += [f"[{good}", f"[{good}] x", '{"code": -1}', "null", None]
+    bodies += [f"[{good}", f"[{good}] x", f'[{good}],[["end"]]] x', '{"code": -1}', "null", None]
     pages = [
         {"page_id": n, "symbol": "A", "timeframe": "1m", "http_status": 200, "body": b} for n, b in enumerate(bodies)
     ]

@@ -7,6 +7,7 @@ into a *field*, a struct from which ``as_number``, ``as_string`` and the others
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
@@ -17,13 +18,15 @@ from tickloom.functions.numeric import is_finite
 DECIMAL_TEXT = r"^[+-]?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?\z"
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _END = "_end_of_document"
+# Drawn anew in every process, so that no input can contain it.
+END_TOKEN = secrets.token_hex(8)
 
 
 def parse_followed_by(text: str, marker: str, element_type: str) -> str:
     """Parse the array ``[text, marker]``.
 
     Spark stops reading after the first complete value and ignores whatever trails it. The text was
-    one whole document only if the marker turns up as the second of two elements.
+    one whole document only if the marker turns up as the second of two elements. It should hold ``END_TOKEN``.
     """
     return f"from_json(concat('[', {text}, ',{marker}]'), 'array<{element_type}>', {_STRICT})"
 
@@ -97,9 +100,9 @@ class JsonObject:
             "struct<{}{}: string>".format("".join(f"`{name}`: variant, " for name in names), _END)
             for names in (self.keys, slots)
         )
-        parsed = parse_followed_by(self.column, f'{{"{_END}": ""}}', by_name)
+        parsed = parse_followed_by(self.column, f'{{"{_END}": "{END_TOKEN}"}}', by_name)
         rows = derive_once(rows, "_pair", f"CAST({parsed} AS array<{by_slot}>)")
-        whole = f"size(_pair) = 2 AND get(_pair, 0) IS NOT NULL AND get(_pair, 1).{_END} IS NOT NULL"
+        whole = f"size(_pair) = 2 AND get(_pair, 0) IS NOT NULL AND get(_pair, 1).{_END} = '{END_TOKEN}'"
         variants = f"CAST(array({', '.join(f'get(_pair, 0).{slot}' for slot in slots)}) AS array<variant>)"
         return derive_once(rows, self.fields, f"IF({whole}, {to_fields(variants)}, NULL)").drop("_pair")
 

@@ -33,15 +33,18 @@ class KafkaTopic:
 
 
 def from_records(records: DataFrame) -> DataFrame:
-    """Ids rise within a Kafka partition, and so within a symbol, which is the record's key."""
+    """Ids rise within a ``topic_partition``, and so within a symbol, which is the record's key."""
     return project(
         records,
         message_id=f"`offset` * {MAX_PARTITIONS} + `partition`",
         logged_at="`timestamp`",
         message_key="string(key)",
         payload="string(value)",
+        topic_partition="`partition`",
     )
 
 
 def to_records(messages: DataFrame) -> DataFrame:
-    return project(messages.sortWithinPartitions("message_id"), key="binary(message_key)", value="binary(payload)")
+    """Kafka keeps only the order of one producer, so one task sends all of a key's messages in the batch."""
+    ordered = messages.repartition("message_key").sortWithinPartitions("message_id")
+    return project(ordered, key="binary(message_key)", value="binary(payload)")

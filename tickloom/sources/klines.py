@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tickloom.functions.columns import derive, derive_once, first_broken, project, summarize
-from tickloom.functions.json_values import decimal_value, parse_followed_by
+from tickloom.functions.json_values import END_TOKEN, decimal_value, parse_followed_by
 from tickloom.functions.numeric import is_finite
 from tickloom.functions.timing import timeframe_ms
 from tickloom.operators.asof import oldest
@@ -22,10 +22,10 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     A body is an array of arrays that start with the open time and open, high, low, close and volume.
     One bad candle fails the whole page, since a partly stored page would hide a gap from the cursor.
     """
-    rows = derive_once(pages, "_pair", parse_followed_by("body", '[["end"]]', "array<array<string>>"))
+    rows = derive_once(pages, "_pair", parse_followed_by("body", f'[["{END_TOKEN}"]]', "array<array<string>>"))
     opened = r"IF(get(cells, 0) RLIKE r'^-?\d+\z', try_cast(get(cells, 0) AS bigint), NULL)"
     amounts = (f"{decimal_value(f'get(cells, {index})')} AS {name}" for index, name in enumerate(OHLCV, start=1))
-    is_complete = "size(_pair) = 2 AND get(_pair, 1) = array(array('end'))"
+    is_complete = f"size(_pair) = 2 AND get(_pair, 1) = array(array('{END_TOKEN}'))"
     decoded = f"transform(get(_pair, 0), cells -> struct({opened} AS opened, {', '.join(amounts)}))"
     rows = derive_once(rows, "candles", f"IF({is_complete}, {decoded}, NULL)")
     checks = [f"candle.opened BETWEEN {_EARLIEST_MS} AND {_LATEST_MS}"]

@@ -83,6 +83,11 @@ def frames_to_messages(frames: DataFrame) -> DataFrame:
     )
 
 
+def with_partition(messages: DataFrame) -> DataFrame:
+    """A topic without a ``topic_partition`` column, such as a folder of files, has the one partition 0."""
+    return messages if "topic_partition" in messages.columns else derive(messages, topic_partition="0")
+
+
 def published_ticks(messages: DataFrame) -> DataFrame:
     """Decode messages that ``frames_to_messages`` wrote, which need no validation."""
     schema = ", ".join(f"{name} {kind}" for name, kind in MESSAGE_FIELDS.items())
@@ -98,7 +103,7 @@ def archive_ticks(messages: DataFrame) -> DataFrame:
     numbers = ("price", "volume", "bid", "ask")
     message = JsonObject("payload", ["timestamp", "symbol", *numbers, "source"])
     rows = derive(
-        message.parse(messages),
+        message.parse(with_partition(messages)),
         timestamp=parse_iso(as_string(message["timestamp"])),
         **{name: as_string(message[name]) for name in ("symbol", "source")},
         **{name: as_number(message[name]) for name in numbers},
@@ -112,6 +117,7 @@ def archive_ticks(messages: DataFrame) -> DataFrame:
     return project(
         derive(rows, rejection=first_broken(rules)),
         "message_id",
+        "topic_partition",
         "logged_at",
         "rejection",
         payload="IF(rejection IS NULL, NULL, payload)",
@@ -144,8 +150,9 @@ def delivery_latencies(messages: DataFrame) -> DataFrame:
     message = JsonObject("payload", ["timestamp", "symbol"])
     sent = parse_iso(as_string(message["timestamp"]))
     return project(
-        message.parse(messages).where(message.is_complete),
+        message.parse(with_partition(messages)).where(message.is_complete),
         "message_id",
+        "topic_partition",
         symbol=as_string(message["symbol"]),
         latency_ms=f"greatest({elapsed_ms(sent, 'logged_at')}, 0)",
     )
