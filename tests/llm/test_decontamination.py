@@ -34,6 +34,7 @@ def test_verbatim_and_edited_copies_are_found_and_the_rest_is_left_alone(spark):
     draw = random.Random(0)
     item, other = invented_words(draw, 40), invented_words(draw, 20)
     common = "of the and to in is it of a the to and".split()
+    plain_run = "it a is a in a of it to it and it the".split()
 
     def hidden(words, before=30):
         return " ".join([*invented_words(draw, before), *words, *invented_words(draw, 30)])
@@ -47,6 +48,7 @@ def test_verbatim_and_edited_copies_are_found_and_the_rest_is_left_alone(spark):
         5: (hidden(other + item + other), [(1, 1, 50, 90), (2, 1, 30, 50)]),
         6: (hidden(other, before=300_000), [(2, 1, 300_000, 300_020)]),
         7: (hidden(common), [(3, 1, 30, 42)]),
+        8: (hidden(plain_run), [(7, 26 / 80, 30, 43)]),
         None: (" ".join(other), [(2, 1, 0, 20)]),
         **{1000 + n: (hidden(paraphrase), [(1, 50 / 80, 30, 70)]) for n in range(200)},
     }
@@ -54,6 +56,7 @@ def test_verbatim_and_edited_copies_are_found_and_the_rest_is_left_alone(spark):
     clean += [" ".join(other[6:12]), *(hidden(draw.choices(common, k=6)) for _ in range(300))]
     rows = [*((n, text) for n, (text, _) in leaking.items()), *enumerate(clean, 2000), *ODD_DOCUMENTS]
     texts = {1: " ".join(item), 2: " ".join(other), 3: " ".join(common), 4: clean[2], 5: None, 6: "", None: clean[0]}
+    texts[7] = " ".join([*invented_words(draw, 14), *plain_run, *clean[-1].split()[:26:2]])
     items = frame(spark, ITEMS, [{"item_id": n, "text": text} for n, text in texts.items()] * 2)
 
     found = records(flag_contamination(documents(spark, rows + rows[:1], ["leaks", "text_hash", "item_id"]), items))

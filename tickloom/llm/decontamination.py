@@ -34,8 +34,9 @@ class Matching:
     """A seed is ``seed_words`` words whose frequencies in the corpus multiply to at most ``max_chance``.
 
     Judged by its words, a seed stays rare however often its item has leaked. An item's ``min_seeds`` rarest n-grams
-    are seeds in any case. A copy must score as much as ``min_similarity`` of the item would verbatim, but at least
-    as much as ``min_words`` words, and ``enough_words`` always suffice.
+    are seeds in any case, and so is the rarest within any ``enough_words`` words. A copy must score as much as
+    ``min_similarity`` of the item would verbatim, but at least as much as ``min_words`` words, and ``enough_words``
+    always suffice. A verbatim run of that many words is therefore never missed.
     """
 
     seed_words: int = 3
@@ -157,13 +158,17 @@ def _rare_seeds(items: DataFrame, texts: DataFrame, settings: Matching) -> DataF
 
     in_item = Window.partitionBy("item")
     log_frequency = F.log((F.coalesce("n", F.lit(0)) + 1) / (total + 1))
-    ngram = in_item.orderBy("offset").rowsBetween(0, settings.seed_words - 1)
+    in_order, further = in_item.orderBy("offset"), max(settings.enough_words - settings.seed_words, 0)
+    ngram, run = in_order.rowsBetween(0, settings.seed_words - 1), in_order.rangeBetween(0, further)
+    chance = F.col("log_chance")
     return (
         words.join(counts, "word", "left")
         .withColumns({"log_chance": F.sum(log_frequency).over(ngram), "words_in_corpus": F.count("n").over(ngram)})
         .where(F.col("words_in_corpus") == settings.seed_words)
         .withColumn("rank", F.row_number().over(in_item.orderBy("log_chance", "offset")))
-        .where((F.col("log_chance") <= math.log(settings.max_chance)) | (F.col("rank") <= settings.min_seeds))
+        .withColumn("lowest_in_run", F.when(F.count("*").over(run) > further, F.min(chance).over(run)))
+        .withColumn("rarest_in_a_run", chance == F.max("lowest_in_run").over(in_order.rangeBetween(-further, 0)))
+        .where(f"log_chance <= {math.log(settings.max_chance)} OR rank <= {settings.min_seeds} OR rarest_in_a_run")
         .select("item", "seed")
         .distinct()
     )
