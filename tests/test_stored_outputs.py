@@ -3,13 +3,14 @@
 import json
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_same, at, expected, frame, records
+from tests.support import assert_same, at, deliver, expected, frame, records
 from tickloom.catalog import JOBS
 from tickloom.operators.feature_store import features_as_of
 from tickloom.operators.live_indicators import LIVE_FEATURES
-from tickloom.sources.candle_store import CandleCache, GrowingHistory
+from tickloom.sources.candle_store import SYMBOL_BUCKETS, CandleCache, GrowingHistory, write_histories
 from tickloom.sources.market_store import MarketStore
 from tickloom.sources.tables import SCHEMAS
 
@@ -65,7 +66,11 @@ def candles(spark, close, **counts):
 def test_the_cache_rewrites_only_rebuilt_symbols(spark, tmp_path):
     cache = CandleCache(spark, str(tmp_path / "cache"))
     cache.seed(candles(spark, 1.0, **{"long": 4, "a/b": 3, "a b": 3, "": 1}))
-    untouched = set((tmp_path / "cache").glob("*long*/*.parquet"))
+
+    def files_of_the_long_history():
+        return {path for path in tmp_path.rglob("*.parquet") if "long" in pq.read_table(path)["symbol"].to_pylist()}
+
+    untouched = files_of_the_long_history()
     report = records(cache.refresh(candles(spark, 2.0, **{"long": 1, "a/b": 2, "new": 1}), long_enough=3))
     assert {row["symbol"]: (row["origin"], row["candle_count"], row["last_close"]) for row in report} == {
         "long": ("cache", 4, 1),
@@ -74,7 +79,43 @@ def test_the_cache_rewrites_only_rebuilt_symbols(spark, tmp_path):
         "": ("stale", 1, 1),
         "new": ("rebuilt", 1, 2),
     }
-    assert untouched and untouched == set((tmp_path / "cache").glob("*long*/*.parquet"))
+    assert untouched and untouched == files_of_the_long_history()
+
+
+def test_many_histories_share_few_files_and_survive_the_rebuilding_of_others(spark, tmp_path):
+    write_histories(candles(spark, 1.0, **{f"S{number}": 2 for number in range(300)}), str(tmp_path))
+    rebuilt = write_histories(candles(spark, 2.0, S7=1), str(tmp_path))
+    assert rebuilt.select("symbol", "close").collect() == [("S7", 2)]
+    assert len(list(tmp_path.rglob("*.parquet"))) == SYMBOL_BUCKETS
+    assert sorted(pq.read_table(tmp_path)["close"].to_pylist()) == [1] * 598 + [2]
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "changed"),
+    [
+        ("build_candle_history", "kline_pages", "symbol"),
+        ("tick_features", "market_ticks", "ts"),
+        ("ticks_to_bars", "market_ticks", "ts"),
+    ],
+)
+def test_a_rerun_on_less_input_returns_only_what_that_input_yields(spark, data_root, tmp_path, job, table, changed):
+    stored = JOBS[job](spark, str(data_root / "sf0.01"), str(tmp_path / "out")).count()
+    folders = [path.parent for path in (tmp_path / "out").rglob("*.parquet")]
+    assert len(folders) == len(set(folders)), "Little data makes one file per folder, however many tasks there are."
+
+    rows = pq.read_table(data_root / "sf0.01" / f"{table}.parquet").sort_by(changed)
+    deliver(tmp_path, table, rows[: rows.num_rows // 5])
+    assert_same(JOBS[job](spark, str(tmp_path), str(tmp_path / "out")), expected(job, tmp_path))
+    still_stored = sum(pq.read_metadata(path).num_rows for path in (tmp_path / "out").rglob("*.parquet"))
+    assert expected(job, tmp_path).num_rows < still_stored <= stored
+
+
+def test_entities_keep_their_columns_and_may_have_any_id(spark):
+    snapshots = frame(spark, "feature_snapshots", [{"snapshot_id": 1, "ts": at(0), "symbol": "A", "features": "{}"}])
+    entities = frame(spark, "id string, symbol string, ts timestamp", [{"id": "x", "symbol": "A", "ts": at(1)}])
+    assert features_as_of(entities, snapshots, entity_id="id").select("id", "snapshot_id").first() == ("x", 1)
+    with pytest.raises(ValueError, match="Volume"):
+        features_as_of(entities.withColumnRenamed("id", "Volume"), snapshots)
 
 
 def test_an_interrupted_insert_leaves_nothing_behind(spark, tmp_path):

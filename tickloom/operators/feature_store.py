@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,7 @@ from tickloom.functions.columns import derive, derive_once, project
 from tickloom.functions.json_values import JsonObject, as_number, as_string, is_numeric, is_present, to_fields
 from tickloom.functions.timing import HOUR, MINUTE, elapsed_ms, shift
 from tickloom.operators.asof import asof_join, same_names
-from tickloom.operators.live_indicators import INDICATOR_FEATURES, LIVE_FEATURES, QUOTE_FEATURES
+from tickloom.operators.live_indicators import INDICATOR_FEATURES, LIVE_FEATURE_SCHEMA, LIVE_FEATURES, QUOTE_FEATURES
 from tickloom.operators.training_sets import MODEL_INPUTS
 
 FEATURE_LIFETIME = HOUR
@@ -18,9 +19,15 @@ PRICE_LIFETIME = MINUTE
 STORED_FEATURES = (*QUOTE_FEATURES, *INDICATOR_FEATURES, "latency_ms", "data_age_ms")
 
 
-def add_snapshot(features: DataFrame) -> DataFrame:
-    """Add the columns that make rows of live features readable as snapshots."""
-    return derive(features, snapshot_id="tick_id", features=f"to_json(struct({', '.join(LIVE_FEATURES)}))")
+def snapshot_columns(names: Sequence[str] = LIVE_FEATURES) -> dict[str, str]:
+    """The formulas that turn a row of live features into one of ``feature_snapshots``."""
+    return {"snapshot_id": "tick_id", **same_names("ts", "symbol"), "features": f"to_json(struct({', '.join(names)}))"}
+
+
+def decode_snapshots(snapshots: DataFrame) -> DataFrame:
+    """The live features of snapshots that this library wrote, which need no validation."""
+    features = f"from_json(features, '{LIVE_FEATURE_SCHEMA}')"
+    return snapshots.selectExpr("snapshot_id AS tick_id", "symbol", "ts", f"inline(array({features}))")
 
 
 def _is_usable(field: str) -> str:
@@ -87,8 +94,14 @@ def features_as_of(
     """Attach to any rows with a ``symbol`` and a ``time`` the stored features that were valid then.
 
     All values come from one snapshot, and none from the future. ``prefix`` goes before the added names,
-    for entities that have a column such as ``volume`` themselves.
+    for entities that have a column such as ``volume`` themselves; a clash raises ValueError. Entities of one
+    instant are spread over tasks by a hash of ``entity_id``, of any type, or else of all their columns.
     """
+    added = {f"{prefix}{name}".lower() for name in ("snapshot_id", "feature_ts", *STORED_FEATURES)}
+    if clashes := [name for name in entities.columns if name.lower() in added]:
+        raise ValueError(f"The entities have {', '.join(clashes)} already; choose a prefix for the features.")
+    hashable = [name for name, kind in entities.dtypes if "map<" not in kind and "variant" not in kind]
+    identity = ", ".join(f"`{name.replace('`', '``')}`" for name in ([entity_id] if entity_id else hashable))
     document = JsonObject("features", STORED_FEATURES)
     fields = {
         f"{prefix}snapshot_id": "snapshot_id",
@@ -102,7 +115,7 @@ def features_as_of(
         fields,
         decode=document.parse,
         max_age=lifetime,
-        left_id=entity_id,
+        left_id=f"xxhash64({identity})",
         left_time=time,
     )
     features = {prefix + name: f"_numbers[{index}]" for index, name in enumerate(STORED_FEATURES)}

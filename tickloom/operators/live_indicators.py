@@ -27,6 +27,7 @@ INDICATOR_FEATURES = (
     "obv", "volume_sma", "volume_ratio",
 )
 LIVE_FEATURES = (*QUOTE_FEATURES, *INDICATOR_FEATURES, "buffer_size")
+LIVE_FEATURE_SCHEMA = ", ".join(f"{name} {'int' if name == 'buffer_size' else 'double'}" for name in LIVE_FEATURES)
 
 
 def live_features(

@@ -12,7 +12,6 @@ from tickloom.operators.candle_indicators import Periods, candle_indicators
 from tickloom.operators.training_sets import MIN_CANDLES
 from tickloom.sources.candle_store import LONG_ENOUGH, CandleCache, GrowingHistory, unseen_candles, write_histories
 from tickloom.sources.klines import failed_pages, fetch_cursors, first_versions, page_candles, parse_pages
-from tickloom.sources.sinks import read_back
 from tickloom.sources.tables import read_table
 from tickloom.workspace import output_root, stage
 
@@ -44,11 +43,13 @@ def failed_kline_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_candle_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store one sorted history per symbol and timeframe, in which the first fetch of each candle wins."""
+    """Store one sorted history per symbol and timeframe, in which the first fetch of each candle wins.
+
+    The histories that the pages yield are replaced and returned. Other stored histories stay as they are.
+    """
     history = first_versions(_decoded(spark, data_dir))
     path = f"{output_root(spark, output_dir)}/candle_history"
-    write_histories(history, path, ("symbol", "timeframe"))
-    return read_back(history, path)
+    return write_histories(history, path, ("symbol", "timeframe"))
 
 
 def candle_fetch_cursor(spark: SparkSession, data_dir: str) -> DataFrame:

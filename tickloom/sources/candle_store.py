@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.functions.columns import derive, project, summarize
+from tickloom.operators.asof import matching
 from tickloom.operators.bars import OHLCV
-from tickloom.sources.sinks import clustered, replace_partitions
+from tickloom.sources.sinks import clustered, read_back, replace_partitions
 from tickloom.sources.tables import SCHEMAS, read_if_present
 from tickloom.workspace import Folder, stage
 
 CANDLE_COLUMNS = ("symbol", "ts", *OHLCV)
 LONG_ENOUGH = 50_000
+SYMBOL_BUCKETS = 16
 
 
 def _folder_name(text: str) -> str:
@@ -19,10 +21,27 @@ def _folder_name(text: str) -> str:
     return f"concat(regexp_replace(left({text}, 24), '[^A-Za-z0-9]', '_'), '-', hex(xxhash64({text})))"
 
 
-def write_histories(candles: DataFrame, path: str, keys: tuple[str, ...] = ("symbol",)) -> None:
-    """Replace the stored history of each key in ``candles``, sorted by time."""
-    folders = {f"{key}_folder": _folder_name(key) for key in keys}
-    replace_partitions(clustered(derive(candles, **folders), list(folders), ["ts"]), path, list(folders))
+def write_histories(candles: DataFrame, path: str, keys: tuple[str, ...] = ("symbol",)) -> DataFrame:
+    """Replace the stored history of each key in ``candles``, leave all others as they are, and return the new ones.
+
+    Symbols share ``SYMBOL_BUCKETS`` folders by their hash, sorted by symbol and time, so that the number of files
+    follows the data and not the symbols. Further keys get folders of their own. Only touched folders are rewritten.
+    """
+    spark = candles.sparkSession
+    folders = {f"{key}_folder": _folder_name(key) for key in keys if key != "symbol"}
+    folders["bucket"] = f"int(pmod(xxhash64(symbol), {SYMBOL_BUCKETS}))"
+
+    def store(rows: DataFrame) -> DataFrame:
+        replace_partitions(clustered(rows, list(folders), ["symbol", "ts"]), path, list(folders))
+        return read_back(candles, path)
+
+    if not Folder(spark, path).partitions(next(iter(folders))):
+        return store(derive(candles, **folders))
+    new = stage(derive(candles, **folders))
+    replaced = stage(new.select(*keys, *folders).distinct())
+    neighbours = spark.read.schema(new.schema).parquet(path).join(replaced, list(folders), "left_semi")
+    stored = store(new.unionByName(neighbours.join(replaced, list(keys), "left_anti")))
+    return stored.join(replaced, list(keys), "left_semi").select(*candles.columns)
 
 
 class CandleCache:
@@ -83,7 +102,15 @@ class GrowingHistory:
         return read_if_present(self.spark, self.path, f"{SCHEMAS['candles']}, page_id bigint").drop("load")
 
     def insert(self, candles: DataFrame) -> None:
-        """Add the missing candles as one load, which appears whole or not at all."""
+        """Add the missing candles as one sorted load, which appears whole or not at all.
+
+        Of the stored candles, only those of the same symbols from the first new one on are read.
+        """
         load = max(map(int, Folder(self.spark, self.path).partitions("load")), default=0) + 1
-        new = unseen_candles(candles.select(*CANDLE_COLUMNS, "page_id"), self.read())
-        replace_partitions(derive(new, load=str(load)), self.path, ["load"])
+        new = candles.select(*CANDLE_COLUMNS, "page_id")
+        if load > 1:
+            (first,) = new.selectExpr("coalesce(unix_micros(min(ts)), 0)").first()
+            nearby = matching(self.read().where(f"ts >= timestamp_micros({first})"), new, ["symbol"])
+            new = unseen_candles(new, nearby)
+        arranged = derive(new.hint("rebalance", "symbol"), load=str(load)).sortWithinPartitions("load", "symbol", "ts")
+        replace_partitions(arranged, self.path, ["load"])

@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql.types import StructType
 
-from tickloom.functions.columns import derive
+from tickloom.functions.columns import derive, project
 from tickloom.functions.timing import utc_day
 from tickloom.workspace import estimated_bytes
 
@@ -31,15 +32,22 @@ def clustered(rows: DataFrame, partition_by: Sequence[str], sort_by: Sequence[st
 
 
 def write_by_day(
-    rows: DataFrame, path: str, sort_by: Sequence[str | Column] | None = None, within: Sequence[str] = ()
+    rows: DataFrame, path: str, sort_by: Sequence[str | Column], within: Sequence[str] = (), **encoding: str
 ) -> None:
-    """Store rows by the columns ``within`` and the UTC ``day`` of ``ts``.
+    """Store rows by the columns ``within`` and the UTC ``day`` of ``ts``, in few, sorted files.
 
-    With ``sort_by`` the rows are shuffled into few, sorted files. Without it each task writes what it holds.
+    With ``encoding``, those formulas are stored instead of the columns; they are applied after the shuffle.
     """
-    dated = derive(rows, day=utc_day("ts"))
     folders = [*within, "day"]
-    replace_partitions(dated if sort_by is None else clustered(dated, folders, sort_by), path, folders)
+    arranged = clustered(derive(rows, day=utc_day("ts")), folders, sort_by)
+    replace_partitions(project(arranged, *folders, **encoding) if encoding else arranged, path, folders)
+
+
+def read_days(source: DataFrame, path: str, schema: str) -> DataFrame:
+    """The days of a ``write_by_day`` table on which ``source`` has rows. Other runs may have stored other days."""
+    days = [day for (day,) in source.selectExpr(f"string({utc_day('ts')})").distinct().collect()]
+    stored = source.sparkSession.read.schema(f"{schema}, day string").parquet(path)
+    return stored.where(stored.day.isin(days)).select(*StructType.fromDDL(schema).names)
 
 
 def read_back(rows: DataFrame, path: str) -> DataFrame:
