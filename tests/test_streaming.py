@@ -1,5 +1,7 @@
 """Batch borders, restarts and crashes change nothing that a streaming job stores."""
 
+import os
+import time
 from functools import partial
 
 import pyarrow.parquet as pq
@@ -9,11 +11,13 @@ from pyspark.errors import StreamingQueryException
 from tests.support import assert_same, at, blocks_of, deliver, expected, frame, records
 from tickloom.catalog import JOBS
 from tickloom.operators.asof import newest
+from tickloom.sources.kafka import from_records
 from tickloom.sources.tables import stream_table
 from tickloom.streaming import tables
-from tickloom.streaming.features import OnlineFeatureStore
+from tickloom.streaming.features import FeatureService
+from tickloom.streaming.feed import LatencyMonitor
 from tickloom.streaming.job import StreamJob
-from tickloom.streaming.tables import KEPT_VERSIONS, KeyedTable
+from tickloom.streaming.tables import AppendTable, KeyedTable
 from tickloom.streaming.trading import TradingBot
 
 # Each job's streamed table, the tables it looks things up in, and whether its stream comes in id order.
@@ -81,28 +85,99 @@ def test_the_bot_keeps_positions_and_statistics_readable(spark, tmp_path):
     assert tuple(bot.statistics.current().select("total_trades", "total_pnl").first()) == (1, 0.05)
 
 
+def test_every_message_gets_features_and_is_reported_once(spark, tmp_path, caplog):
+    messages = [{"message_id": n, "logged_at": at(n), "payload": f'{{"symbol":"A","price":{n}}}'} for n in range(120)]
+    unusable = {"message_id": 120, "logged_at": at(0), "payload": "{}"}
+    service = FeatureService(spark, str(tmp_path))
+    with caplog.at_level("INFO", "tickloom"):
+        service.process(frame(spark, "tick_messages", [*messages[:70], messages[0], unusable]), 0)
+        service.process(frame(spark, "tick_messages", messages[60:]), 1)
+    assert "Batch 0: 70 messages processed" in caplog.text and "Batch 1: 50 messages processed" in caplog.text
+    assert [row["tick_number"] for row in records(service.features.read(), "tick_id")] == list(range(1, 121))
+    assert [row["snapshot_id"] for row in records(service.snapshots.read(), "ts")] == list(range(120))
+    assert service.entries.read().select("message_id", "sma_20").collect() == [(119, 109.5)]
+
+
 def test_online_prices_expire_before_features(spark, tmp_path):
     deliver(
         tmp_path, "tick_messages", [{"message_id": 1, "logged_at": at(0), "payload": '{"symbol": "A", "price": 2}'}]
     )
-    store = OnlineFeatureStore(spark, str(tmp_path / "store"))
+    store = FeatureService(spark, str(tmp_path / "store"))
     store.catch_up(stream_table(spark, str(tmp_path), "tick_messages"))
     counts = [(store.prices_at(at(age)).count(), store.features_at(at(age)).count()) for age in (60, 61, 3600, 3601)]
     assert counts == [(1, 1), (0, 1), (0, 1), (0, 0)]
 
 
-def test_a_keyed_table_rewrites_only_touched_days_and_retires_only_its_own_versions(spark, tmp_path):
-    schema = "symbol string, ts timestamp, value int"
+def test_a_keyed_table_writes_only_touched_days_and_retires_only_its_own_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "ERA_BATCHES", 2)
+    schema, keys = "symbol string, ts timestamp, value int", ("symbol", "ts")
 
     def upsert(table, batch_id, *seconds):
         changes = frame(spark, schema, [{"symbol": "A", "ts": at(second), "value": batch_id} for second in seconds])
-        table.upsert(changes, batch_id, partial(newest, order=["is_new"], keys=["symbol", "ts"]))
+        table.upsert(changes, batch_id, partial(newest, order=["is_new"], keys=keys))
 
-    upsert(KeyedTable(spark, str(tmp_path), schema, dated_by="ts"), 0, 0, 3600)
-    resumed = KeyedTable(spark, str(tmp_path), schema, dated_by="ts")
+    upsert(KeyedTable(spark, str(tmp_path), schema, keys, dated_by="ts"), 0, 0, 3600, 3601)
+    resumed = KeyedTable(spark, str(tmp_path), schema, keys, dated_by="ts")
     for batch_id in range(1, 6):
         upsert(resumed, batch_id, 3600)
-    assert [row["value"] for row in records(resumed.read(), "ts")] == [0, 5]
+    assert [row["value"] for row in records(resumed.read(), "ts")] == [0, 5, 0]
     assert [path.name for path in tmp_path.glob("day=2025-03-01/*")] == ["batch=0"]
-    kept = sorted(path.name for path in tmp_path.glob("day=2025-03-02/*"))
-    assert kept == [f"batch={n}" for n in (0, *range(6 - KEPT_VERSIONS, 6))]
+    written = {path.name: pq.read_table(path).num_rows for path in tmp_path.glob("day=2025-03-02/*")}
+    assert written == {"batch=0": 2, "batch=2": 2, "batch=3": 1, "batch=4": 2, "batch=5": 1}
+
+
+def test_one_tick_writes_the_state_of_one_symbol_in_ten_thousand(spark, tmp_path):
+    run = partial(JOBS["tick_feature_stream"], spark, str(tmp_path), str(tmp_path))
+    ticks = [{"tick_id": n, "ts": at(0), "symbol": str(n), "price": 1} for n in range(10_000)]
+    deliver(tmp_path, "market_ticks", ticks)
+    run()
+    deliver(tmp_path, "market_ticks", [{"tick_id": 10_000, "ts": at(1), "symbol": "7", "price": 3}])
+    assert run().where("tick_id = 10000").first().sma_20 == 2
+    assert pq.read_table(tmp_path / "feature_calculator" / "buffers" / "batch=1")["symbol"].to_pylist() == ["7"]
+
+
+def halves_in_id_order(data_root, data_dir, job):
+    streamed, lookups, _ = STREAMS[job]
+    for table in lookups:
+        deliver(data_dir, table, pq.read_table(data_root / "sf0.001" / f"{table}.parquet"))
+    rows = pq.read_table(data_root / "sf0.001" / f"{streamed}.parquet")
+    rows = rows.sort_by(rows.column_names[0])
+    return streamed, rows[: rows.num_rows // 2], rows[rows.num_rows // 2 :]
+
+
+@pytest.mark.parametrize("job", [name for name, (_, _, in_id_order) in STREAMS.items() if in_id_order])
+def test_files_out_of_id_order_give_the_same_result_or_fail_loudly(spark, data_root, tmp_path, job):
+    streamed, early, late = halves_in_id_order(data_root, tmp_path, job)
+    held_back, early = early[:20], early[20:]
+    deliver(tmp_path, streamed, late)
+    deliver(tmp_path, streamed, early)
+    os.utime(tmp_path / f"{streamed}.parquet" / "part-0000.parquet", (time.time() - 60,) * 2)
+    run = partial(JOBS[job], spark, str(tmp_path), str(tmp_path / "out"), files_per_batch=1)
+    assert_same(run(), expected(job, tmp_path))
+
+    deliver(tmp_path, streamed, held_back)
+    with pytest.raises(StreamingQueryException, match="OutOfOrder"):
+        run()
+
+
+def test_a_lagging_partition_loses_no_message(spark, tmp_path, caplog):
+    def records_of(partition, offsets):
+        payload = """binary('{"symbol": "A"}') AS value"""
+        columns = ("id AS offset", f"{partition} AS partition", "timestamp_seconds(0) AS timestamp", "NULL AS key")
+        return from_records(spark.range(offsets.start, offsets.stop).selectExpr(*columns, payload))
+
+    monitor = LatencyMonitor(spark, str(tmp_path))
+    monitor.process(records_of(0, range(100)).union(records_of(1, range(10))), 0)
+    monitor.process(records_of(0, range(95, 110)).union(records_of(1, range(10, 60))), 1)
+    assert sorted(row["message_number"] for row in records(monitor.latencies.read())) == list(range(1, 171))
+    with caplog.at_level("INFO", "tickloom"):
+        assert monitor.report() == (170, 0)
+    assert "170 messages with a mean latency of 0.00 ms" in caplog.text
+
+
+def test_a_redelivery_is_caught_after_many_batches(spark, tmp_path):
+    log = AppendTable(spark, str(tmp_path), "id bigint")
+    for batch_id in (0, 90):
+        log.append(spark.range(batch_id, batch_id + 1), batch_id)
+    again = frame(spark, "id bigint", [{"id": 0}, {"id": 5}, {"id": 90}])
+    assert records(log.without_logged(again, ["id"], 91)) == [{"id": 5}]

@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.columns import derive, project, summarize
 from tickloom.functions.display import clock_text, grouped_decimal, latency_status, plain_decimal, win_status
-from tickloom.functions.numeric import INFINITY, ratio
+from tickloom.functions.numeric import INFINITY, is_finite, ratio
 from tickloom.operators.asof import newest_per_symbol
+from tickloom.operators.evaluation import ACCURACY_SPANS, accuracy_as_of
 from tickloom.operators.performance import ORDER_SEQUENCE, profit_by_symbol
+from tickloom.operators.strategy import open_positions
+from tickloom.workspace import stage
 
 # Decimal places of published figures.
 PUBLISHED_PLACES = {"total_pnl": 4, "avg_trade_pnl": 4, "max_drawdown": 4, "win_rate": 2, "avg_latency_ms": 2}
@@ -48,6 +51,23 @@ def key_figures(orders: DataFrame, predictions: DataFrame) -> DataFrame:
     ).drop("_last")
 
 
+def session_summary(figures: DataFrame, ticks: DataFrame, predictions: DataFrame, orders: DataFrame) -> DataFrame:
+    """For each symbol with a prediction, its ``key_figures``, position, and accuracy as of the newest prediction."""
+    is_timed = f"count_if(latency_ms > 0 AND {is_finite('latency_ms')})"
+    clocks = stage(summarize(predictions, ["symbol"], as_of="max(ts)", timed_predictions=is_timed))
+    rows = (
+        clocks.join(figures, "symbol")
+        .join(accuracy_as_of(predictions, ticks, clocks).drop("predictions_count"), "symbol")
+        .join(summarize(ticks, ["symbol"], archived_ticks="count(*)"), "symbol", "left")
+        .join(open_positions(orders, ticks), "symbol", "left")
+    )
+    return rows.fillna({"archived_ticks": 0, "position": "FLAT"}).select(
+        *("symbol", "as_of", "archived_ticks", "predictions_count", "timed_predictions", "judged_predictions"),
+        *("correct_predictions", *ACCURACY_SPANS, "last_prediction", "last_confidence"),
+        *("total_trades", "winning_trades", "win_rate", "total_pnl", "max_drawdown", "position", "entry_price"),
+    )
+
+
 @dataclass(frozen=True)
 class Rule:
     """Advice that is given when the SQL condition ``fires`` holds for a symbol's key figures."""
@@ -65,9 +85,9 @@ RULES = (
         "low_win_rate",
         "HIGH",
         (
-            "Trade only from a confidence of 0.60; the threshold sweep shows the effect.",
-            "Enter only when RSI and MACD agree with the prediction.",
-            "Train on a longer lookahead, where noise matters less.",
+            "See in confidence_band_accuracy whether confident predictions are right more often.",
+            "If they are, take strategy.threshold from confidence_threshold_sweep.",
+            "If rolling_accuracy has been falling, register a new version with train_from_tick_feed.",
         ),
         fires=f"{_shown('win_rate')} < 45",
         observed="win_rate",
@@ -76,9 +96,9 @@ RULES = (
         "low_confidence",
         "MEDIUM",
         (
-            "Refit on a longer history and search the model's settings again.",
-            "Check the gap between training and serving features.",
-            "Compare the single classifier with the ensemble.",
+            "Look in training_serving_skew for inputs that differ between training and live serving.",
+            "Make sure in model_version_summary that the latest version is answering.",
+            "Run train_tick_classifier with more trials.",
         ),
         fires="last_confidence < 0.55",
         observed="last_confidence",
@@ -87,9 +107,9 @@ RULES = (
         "high_drawdown",
         "HIGH",
         (
-            "Close losing positions at a fixed or trailing stop.",
-            "Trade a smaller quantity when confidence is near the threshold.",
-            "Pause the symbol once a day's losses reach a limit.",
+            "Find the orders behind the fall in pnl_drawdown_curve.",
+            "Lower strategy.quantity; the drawdown shrinks in proportion.",
+            "Weigh the fall against your capital with risk_ratios.",
         ),
         fires=f"{_shown('max_drawdown')} > 0.10",
         observed="max_drawdown",
@@ -97,7 +117,10 @@ RULES = (
     Rule(
         "high_latency",
         "MEDIUM",
-        ("Find the slow service in the latency histograms.", "Score requests in bulk, or serve a smaller model."),
+        (
+            "Find the slow service in metric_histograms, and the slow days in latency_percentiles.",
+            "Start the stages at a longer interval, so that more answers share a batch's fixed cost.",
+        ),
         fires=f"{_shown('avg_latency_ms')} > 50",
         observed="avg_latency_ms",
     ),
@@ -105,9 +128,8 @@ RULES = (
         "low_profit_factor",
         "MEDIUM",
         (
-            "Let winning positions run further before reversing.",
-            "Stay out of the most volatile hours.",
-            "Confirm signals on a longer timeframe.",
+            "This factor counts trades; check in risk_ratios whether money is being lost as well.",
+            "Replay a longer strategy.interval with backtest_stats, which reverses less often.",
         ),
         fires="profit_factor < 1.2 AND total_trades > 5",
         observed="profit_factor",

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
+import time
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from tickloom.functions.numeric import double, finite, is_finite
 from tickloom.functions.timing import HOUR, floor_time, utc_day
 from tickloom.operators.asof import newest
 from tickloom.operators.series import Series
+from tickloom.workspace import stage
 
 OBSERVATIONS = ("calculation_latency_seconds", "prediction_latency_seconds", "prediction_confidence", "buffer_size")
 COUNTERS = ("messages_processed_total", "prediction_count")
@@ -23,6 +26,51 @@ BUCKET_BOUNDS = (0.005, 0.01, 0.025, 0.05, 0.075, 0.1, 0.25, 0.5, 0.75, 1, 2.5,
 PERCENTILE_ACCURACY = 10_000
 
 
+class Timed(NamedTuple):
+    """Computed rows, each with its equal share of the time that they took as ``latency_ms``."""
+
+    rows: DataFrame
+    row_count: int
+    latency_ms: float
+
+
+def timed(rows: DataFrame) -> Timed:
+    started = time.perf_counter()
+    computed = stage(rows)
+    elapsed_ms = 1000 * (time.perf_counter() - started)
+    count = computed.count()
+    share = elapsed_ms / max(count, 1)
+    return Timed(derive(computed, latency_ms=double(share)), count, share)
+
+
+def service_records(rows: DataFrame, service: str, **values: str) -> DataFrame:
+    """Rows of ``performance_metrics``: one for each row and named value, with an instance per service and symbol."""
+    tags = f"to_json(named_struct('service', '{service}', 'instance', concat('{service}:', symbol), 'symbol', symbol))"
+    readings = ", ".join(f"'{name}', double({value})" for name, value in values.items())
+    tagged = project(rows, "*", tags=tags)
+    return tagged.selectExpr("ts", f"stack({len(values)}, {readings}) AS (metric_name, metric_value)", "tags")
+
+
+def hourly_activity(metrics: DataFrame) -> DataFrame:
+    """What the calculator and the scorer recorded, per tagged symbol and UTC hour."""
+    tags = JsonObject("tags", ["symbol"])
+    is_timed = f"count_if(metric_value > 0 AND {is_finite('metric_value')})"
+
+    def of(name: str, aggregate: str) -> str:
+        return f"{aggregate} FILTER (WHERE metric_name = '{name}')"
+
+    return summarize(
+        derive(tags.parse(metrics), symbol=as_string(tags["symbol"]), hour_start=floor_time("ts", HOUR)),
+        ["symbol", "hour_start"],
+        timed_calculations=of("calculation_latency_seconds", is_timed),
+        messages_processed_total=f"bigint({of('messages_processed_total', 'max(metric_value)')})",
+        avg_buffer_size=of("buffer_size", "avg(metric_value)"),
+        timed_predictions=of("prediction_latency_seconds", is_timed),
+        prediction_count=f"bigint({of('prediction_count', 'max(metric_value)')})",
+        avg_confidence=of("prediction_confidence", "avg(metric_value)"),
+    )
+
+
 def histograms(
     metrics: DataFrame, names: Sequence[str] = OBSERVATIONS, bounds: Sequence[float] = BUCKET_BOUNDS
 ) -> DataFrame:

@@ -8,7 +8,7 @@ _STORED = """price_current price_change_pct volume bid ask spread spread_pct sma
     latency_ms data_age_ms""".split()
 
 
-def _lookup(asking: str, table: str, row_id: str, seconds: int) -> str:
+def lookup(asking: str, table: str, row_id: str, seconds: int) -> str:
     """The asking rows with the id and time of the table's newest row, unless that is too old."""
     fresh = f"asking.ts <= known.ts + to_seconds({seconds})"
     return f"""
@@ -38,18 +38,18 @@ _LIVE_REQUESTS = "(FROM predict_requests WHERE route = 'live')"
 LIVE_FEATURE_LOOKUP = f"""
 SELECT request_id, symbol, ts, snapshot_id, {milliseconds("known_at", "ts")} AS age_ms, feature_vector,
     feature_vector IS NOT NULL AS available
-FROM ({_lookup(_LIVE_REQUESTS, "feature_snapshots", "snapshot_id", 3600)})
+FROM ({lookup(_LIVE_REQUESTS, "feature_snapshots", "snapshot_id", 3600)})
 LEFT JOIN (SELECT snapshot_id, feature_vector FROM ({SERVING_FEATURE_VECTORS})) USING (snapshot_id)"""
 
 POINT_IN_TIME_FEATURES = f"""
 SELECT order_id, symbol, ts, snapshot_id, known_at AS feature_ts,
     {", ".join(number("document", "$." + name) + " AS " + name for name in _STORED)}
-FROM ({_lookup("executed_orders", "feature_snapshots", "snapshot_id", 3600)})
+FROM ({lookup("executed_orders", "feature_snapshots", "snapshot_id", 3600)})
 LEFT JOIN (SELECT snapshot_id, {json_of("features")} AS document FROM feature_snapshots) USING (snapshot_id)"""
 
 LATEST_PRICE_LOOKUP = f"""
 SELECT request_id, symbol, ts, tick_id, price, {milliseconds("known_at", "ts")} AS age_ms
-FROM ({_lookup("predict_requests", "market_ticks", "tick_id", 60)})
+FROM ({lookup("predict_requests", "market_ticks", "tick_id", 60)})
 LEFT JOIN (SELECT tick_id, price FROM market_ticks) USING (tick_id)"""
 
 TICK_PREDICTION_ASOF = f"""

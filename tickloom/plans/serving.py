@@ -7,7 +7,6 @@ classifier, one is first fitted on the archive with the settings in ``boosting``
 from __future__ import annotations
 
 import logging
-import time
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,11 +14,14 @@ from tickloom.functions.columns import derive
 from tickloom.models.learners import Boosting
 from tickloom.models.registry import Registry
 from tickloom.models.tick_classifier import ANSWER_COLUMNS, ANSWER_SCHEMA, Scorer
+from tickloom.operators.dashboard import for_publication, key_figures, recommendations, session_summary
 from tickloom.operators.feature_store import lookup_vectors, posted_vectors
+from tickloom.operators.monitoring import daily_latency, histograms, hourly_activity, hourly_increase, timed
 from tickloom.operators.strategy import Strategy
+from tickloom.sources.sinks import publish
 from tickloom.sources.tables import read_table, stream_table
 from tickloom.streaming.features import FeatureCalculator
-from tickloom.streaming.scoring import LiveSystem, TickScorer
+from tickloom.streaming.scoring import LiveStores, LiveSystem, TickScorer
 from tickloom.streaming.tables import AppendTable
 from tickloom.workspace import output_root, stage
 
@@ -34,18 +36,15 @@ def _scorer(spark: SparkSession, data_dir: str, root: str, boosting: Boosting) -
 
 
 def _serve(requests: DataFrame, scorer: Scorer, refusal: int, log_path: str) -> DataFrame:
-    """Answer requests, report the time taken per answer, and log the answers that are not logged yet."""
-    started = time.perf_counter()
-    answers = stage(derive(scorer.answer(requests), status=f"IF(feature_vector IS NULL, {refusal}, {SCORED})"))
-    elapsed_ms = 1000 * (time.perf_counter() - started)
-    scored = answers.where(f"status = {SCORED}")
-    count = scored.count()
-    log.info("Version %d made %d predictions, at %.3f ms each", scorer.version, count, elapsed_ms / max(count, 1))
-
-    schema = f"request_id bigint, symbol string, ts timestamp, {ANSWER_SCHEMA}"
-    prediction_log = AppendTable(requests.sparkSession, log_path, schema)
+    """Answer requests, report the time taken per answer, and log those that this model version has not logged yet."""
+    answers, _, latency_ms = timed(scorer.answer(requests))
+    answers = derive(answers, status=f"IF(feature_vector IS NULL, {refusal}, {SCORED})")
+    scored = derive(answers.where(f"status = {SCORED}"), prediction_id="request_id")
+    log.info("Version %d made %d predictions, at %.3f ms each", scorer.version, scored.count(), latency_ms)
+
+    prediction_log = AppendTable(requests.sparkSession, log_path, f"request_id bigint, {ANSWER_SCHEMA}")
     batch = prediction_log.next_batch()
-    prediction_log.append(prediction_log.without_logged(scored, "request_id", batch), batch)
+    prediction_log.append(prediction_log.without_logged(scored, ["request_id", "model_version"], batch), batch)
     return answers
 
 
@@ -86,7 +85,8 @@ def score_tick_stream(
     calculator = FeatureCalculator(spark, f"{root}/feature_calculator")
     calculator.catch_up(stream_table(spark, data_dir, "market_ticks"))
     scorer.catch_up(calculator.features.stream())
-    return scorer.predictions.read().drop("price")
+    answers = scorer.predictions.read().withColumnRenamed("prediction_id", "tick_id")
+    return answers.select("tick_id", "symbol", "ts", "feature_vector", *ANSWER_COLUMNS)
 
 
 def live_trading_loop(
@@ -102,3 +102,47 @@ def live_trading_loop(
     system = LiveSystem(spark, f"{root}/live", frames, _scorer(spark, data_dir, root, boosting), strategy)
     system.catch_up()
     return system.bot.orders.read()
+
+
+def live_service_metrics(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    strategy: Strategy = Strategy(),
+    boosting: Boosting = Boosting(),
+    catch_up: bool = True,
+) -> DataFrame:
+    """Summarise per symbol and hour what the live stages recorded about themselves; publish histograms and rates.
+
+    Without ``catch_up`` the live system in ``output_dir`` is only read.
+    """
+    root = output_root(spark, output_dir)
+    if catch_up:
+        live_trading_loop(spark, data_dir, root, strategy, boosting)
+    metrics = LiveStores.read(spark, f"{root}/live").metrics
+    publish(histograms(metrics), f"{root}/service_report/histograms")
+    publish(hourly_increase(metrics), f"{root}/service_report/hourly_increase")
+    return hourly_activity(metrics)
+
+
+def live_session_report(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    strategy: Strategy = Strategy(),
+    boosting: Boosting = Boosting(),
+    catch_up: bool = True,
+) -> DataFrame:
+    """Each symbol's results, accuracy and position from the live system's own stores; publishes the dashboard.
+
+    Without ``catch_up`` the live system in ``output_dir`` is only read.
+    """
+    root = output_root(spark, output_dir)
+    if catch_up:
+        live_trading_loop(spark, data_dir, root, strategy, boosting)
+    stores = LiveStores.read(spark, f"{root}/live")
+    figures = stage(key_figures(stores.orders, stores.predictions))
+    publish(for_publication(figures), f"{root}/session_report/key_figures")
+    publish(recommendations(figures), f"{root}/session_report/recommendations")
+    publish(daily_latency(stores.predictions), f"{root}/session_report/daily_latency")
+    return session_summary(figures, stores.ticks, stores.predictions, stores.orders)

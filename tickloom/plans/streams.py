@@ -4,7 +4,8 @@ Each call resumes from the checkpoint in ``output_dir``, so it can simply be sch
 arrive. To keep a job running instead, call ``start`` on its class with an interval.
 
 By default one micro-batch takes all new files. ``files_per_batch`` works off a backlog in steps, oldest file
-first; for jobs that count in order of arrival, older files must then hold the lower ids.
+first, and changes no result. Jobs that count in id order stop with ``OutOfOrder`` if a later run brings a new row
+with an id below one that they have counted.
 """
 
 from __future__ import annotations
@@ -12,10 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.functions.columns import project
+from tickloom.operators.feature_store import STORED_FEATURES, features_as_of
 from tickloom.operators.strategy import Strategy
 from tickloom.sources.messages import feed_ticks, published_ticks
-from tickloom.sources.tables import read_table, stream_table
-from tickloom.streaming.features import FeatureCalculator, OnlineFeatureStore, SnapshotStore
+from tickloom.sources.tables import read_table, stream_in_id_order, stream_table
+from tickloom.streaming.features import FeatureCalculator, FeatureService, SnapshotStore
 from tickloom.streaming.feed import LatencyMonitor, ThroughputMonitor, TickArchiver, TickerPublisher
 from tickloom.streaming.trading import TradingBot, TradingStatistics, logged_predictor
 from tickloom.streaming.windows import AccuracyTracker, MinuteBars
@@ -37,7 +39,7 @@ def ingest_tick_stream(
     """Archive each valid message of the tick topic once, quarantine the others, and return the archive."""
     job = TickArchiver(spark, f"{output_root(spark, output_dir)}/archiver")
     job.catch_up(stream_table(spark, data_dir, "tick_messages", files_per_batch))
-    return job.archive.read()
+    return job.archive.read().withColumnRenamed("tick_id", "message_id").drop(*job.NOT_ARCHIVED)
 
 
 def tick_latency_monitor(
@@ -45,7 +47,7 @@ def tick_latency_monitor(
 ) -> DataFrame:
     """Follow the tick topic, and return each message's delivery latency with the running mean."""
     job = LatencyMonitor(spark, f"{output_root(spark, output_dir)}/latency_monitor")
-    job.catch_up(stream_table(spark, data_dir, "tick_messages", files_per_batch))
+    job.catch_up(stream_in_id_order(spark, data_dir, "tick_messages", files_per_batch))
     job.report()
     return job.latencies.read()
 
@@ -64,17 +66,44 @@ def tick_feature_stream(
 ) -> DataFrame:
     """Emit the 25 live features of every tick, in order of arrival."""
     job = FeatureCalculator(spark, f"{output_root(spark, output_dir)}/feature_calculator")
-    job.catch_up(stream_table(spark, data_dir, "market_ticks", files_per_batch))
-    return job.features.read()
+    job.catch_up(stream_in_id_order(spark, data_dir, "market_ticks", files_per_batch))
+    return job.features.read().drop("tick_number")
 
 
 def online_feature_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = 0
 ) -> DataFrame:
     """Keep each symbol's latest features and price from the tick topic, and return all entries, expired or not."""
-    job = OnlineFeatureStore(spark, f"{output_root(spark, output_dir)}/online_features")
-    job.catch_up(stream_table(spark, data_dir, "tick_messages", files_per_batch))
-    return job.entries.read()
+    return _feature_service(spark, data_dir, output_dir, files_per_batch).entries.read()
+
+
+def live_feature_history(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = 0,
+    entities: str = "executed_orders",
+) -> DataFrame:
+    """Store the features of every message of the tick topic, and retrieve those valid at each row of ``entities``."""
+    snapshots = _feature_service(spark, data_dir, output_dir, files_per_batch).snapshots.read()
+    table = read_table(spark, data_dir, entities)
+    identity = [*(name for name in table.columns if name.endswith("_id")), "symbol", "ts"]
+    return project(
+        features_as_of(table.select(*identity), snapshots),
+        *identity,
+        "snapshot_id",
+        "feature_ts",
+        *(name for name in STORED_FEATURES if name != "latency_ms"),
+        has_latency="coalesce(latency_ms > 0, false)",
+    )
+
+
+def _feature_service(
+    spark: SparkSession, data_dir: str, output_dir: str | None, files_per_batch: int
+) -> FeatureService:
+    job = FeatureService(spark, f"{output_root(spark, output_dir)}/feature_service")
+    job.catch_up(stream_in_id_order(spark, data_dir, "tick_messages", files_per_batch))
+    return job
 
 
 def online_store_upsert(
@@ -115,7 +144,7 @@ def trading_bot_stream(
     """Trade the tick topic on the logged predictions, and return the stored orders."""
     predict = logged_predictor(lambda: read_table(spark, data_dir, "prediction_log"))
     job = TradingBot(spark, f"{output_root(spark, output_dir)}/trading_bot", strategy, predict)
-    ticks = feed_ticks(stream_table(spark, data_dir, "tick_messages", files_per_batch), ("price",))
+    ticks = feed_ticks(stream_in_id_order(spark, data_dir, "tick_messages", files_per_batch), ("price",))
     job.catch_up(project(ticks, "symbol", "ts", tick_id="message_id", price="coalesce(price, 0)"))
     return job.orders.read().withColumnRenamed("order_id", "message_id").drop("strategy")
 
@@ -125,6 +154,7 @@ def trading_stats_stream(
 ) -> DataFrame:
     """Keep each symbol's trading statistics as orders arrive."""
     job = TradingStatistics(spark, f"{output_root(spark, output_dir)}/trading_statistics")
-    job.catch_up(stream_table(spark, data_dir, "executed_orders", files_per_batch).select("order_id", "symbol", "pnl"))
+    orders = stream_in_id_order(spark, data_dir, "executed_orders", files_per_batch)
+    job.catch_up(orders.select("order_id", "symbol", "pnl"))
     counts = ("total_trades", "winning_trades", "losing_trades")
     return job.current().select("symbol", *counts, "win_rate", "total_pnl", "max_pnl", "min_pnl", "max_drawdown")

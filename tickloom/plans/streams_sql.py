@@ -10,6 +10,7 @@ from tickloom.plans.common_sql import (
     string,
     with_drawdown,
 )
+from tickloom.plans.lookups_sql import lookup
 from tickloom.plans.monitoring_sql import JUDGED_PREDICTIONS
 from tickloom.plans.ticks_sql import TICKS_TO_BARS, live_features
 from tickloom.plans.trading_sql import strategy_orders
@@ -77,15 +78,25 @@ FROM tick_messages GROUP BY 1"""
 
 TICK_FEATURE_STREAM = live_features("market_ticks", "tick_id")
 
+_DATA_AGE = f"""coalesce(if(has_zone, {milliseconds('"timestamp"', "logged_at")}, 0), 0)"""
+
 ONLINE_FEATURE_STREAM = f"""
 WITH ticks AS (FROM {_MESSAGES} WHERE symbol IS NOT NULL AND price IS NOT NULL)
 SELECT ticks.symbol, message_id, logged_at AS updated_at, logged_at + INTERVAL 1 HOUR AS features_expire_at,
     logged_at + INTERVAL 60 SECONDS AS price_expires_at,
-    coalesce(if(has_zone, {milliseconds('"timestamp"', "logged_at")}, 0), 0) AS data_age_ms,
+    {_DATA_AGE} AS data_age_ms,
     features.* EXCLUDE (tick_id, symbol, ts)
 FROM ticks JOIN ({live_features("ticks", "tick_id")}) AS features USING (tick_id)
 QUALIFY message_id = max(message_id) OVER (PARTITION BY ticks.symbol)"""
 
+LIVE_FEATURE_HISTORY = f"""
+WITH ticks AS (FROM {_MESSAGES} WHERE symbol IS NOT NULL AND price IS NOT NULL)
+SELECT order_id, orders.symbol, orders.ts, tick_id AS snapshot_id, known_at AS feature_ts,
+    features.* EXCLUDE (tick_id, symbol, ts, buffer_size), data_age_ms, tick_id IS NOT NULL AS has_latency
+FROM ({lookup("executed_orders", "ticks", "tick_id", 3600)}) AS orders
+LEFT JOIN ({live_features("ticks", "tick_id")}) AS features USING (tick_id)
+LEFT JOIN (SELECT tick_id, {_DATA_AGE} AS data_age_ms FROM ticks) USING (tick_id)"""
+
 ONLINE_STORE_UPSERT = f"""
 SELECT symbol, replace(symbol, '/', '_') AS store_key, snapshot_id, ts, features,
     if(ts >= max(ts) OVER () - INTERVAL 60 SECONDS, {number(json_of("features"), "$.price_current")}, NULL) AS price

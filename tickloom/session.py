@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from threading import BoundedSemaphore
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,6 +14,11 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+CONCURRENT_FITS_SETTING = "spark.tickloom.concurrentFits"
+# A fit is a long chain of short jobs, so it takes a number of them to keep the executors busy.
+CONCURRENT_FITS = 12
+_slots_by_limit: dict[int, BoundedSemaphore] = {}
+
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -40,3 +46,11 @@ def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Ite
     with ThreadPoolExecutor(max(1, len(items))) as pool:
         pending = [pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in pending]
+
+
+def fitting_slots(spark: SparkSession) -> BoundedSemaphore:
+    """Held during each model fit, so that nested ``side_by_side`` work never runs more than the set number at once."""
+    limit = int(spark.conf.get(CONCURRENT_FITS_SETTING, str(CONCURRENT_FITS)))
+    if limit < 1:
+        raise ValueError(f"{CONCURRENT_FITS_SETTING} must be at least 1.")
+    return _slots_by_limit.setdefault(limit, BoundedSemaphore(limit))

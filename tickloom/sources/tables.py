@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tickloom.workspace import Folder
 
+log = logging.getLogger(__name__)
+
 SCHEMAS = {
     "market_ticks": """tick_id bigint, ts timestamp, symbol string, price double, volume double, bid double,
         ask double, high_24h double, low_24h double, price_change_24h double, price_change_pct double,
@@ -50,6 +54,25 @@ def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch
     return _ready_to_parse(stream_files(spark, path, SCHEMAS[table], files_per_batch), table, path)
 
 
+def stream_in_id_order(spark: SparkSession, data_dir: str, table: str, files_per_batch: int = 0) -> DataFrame:
+    """Follow a table whose first column is its id, so that no batch of the backlog has lower ids than an earlier one.
+
+    Spark takes files by their modification times. Where those do not follow the ids, the backlog is one batch.
+    """
+    if files_per_batch and not _files_follow_ids(spark, table_path(data_dir, table), SCHEMAS[table]):
+        log.warning("The file times of %s do not follow its ids, so all files go into one batch", table)
+        files_per_batch = 0
+    return stream_table(spark, data_dir, table, files_per_batch)
+
+
+def _files_follow_ids(spark: SparkSession, path: str, schema: str) -> bool:
+    rows = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
+    ids = rows.selectExpr(f"{rows.columns[0]} AS id", "_metadata.file_path", "_metadata.file_modification_time AS time")
+    files = ids.groupBy("file_path", "time").agg(F.min("id").alias("low"), F.max("id").alias("high"))
+    overtakes = "low < lag(high) OVER (ORDER BY low) OR time <= lag(time) OVER (ORDER BY low) AS overtakes"
+    return files.selectExpr(overtakes).where("overtakes").isEmpty()
+
+
 def _ready_to_parse(rows: DataFrame, table: str, path: str) -> DataFrame:
     """Deal out the documents of a lone file. It may be one row group, which one task would parse by itself."""
     spark = rows.sparkSession

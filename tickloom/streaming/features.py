@@ -3,89 +3,125 @@
 from __future__ import annotations
 
 import logging
-import time
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.functions.columns import derive
+from tickloom.functions.columns import derive, project, summarize
 from tickloom.functions.timing import from_epoch_micros, instant, shift
 from tickloom.operators.asof import newest, newest_per_symbol
-from tickloom.operators.feature_store import FEATURE_LIFETIME, PRICE_LIFETIME, unexpired_entries
-from tickloom.operators.live_indicators import (
-    BUFFER_TICKS,
-    LIVE_FEATURES,
-    TICK_INPUTS,
-    add_live_indicators,
-    live_features,
+from tickloom.operators.feature_store import (
+    FEATURE_LIFETIME,
+    PRICE_LIFETIME,
+    STORED_FEATURES,
+    snapshot_columns,
+    unexpired_entries,
 )
+from tickloom.operators.live_indicators import BUFFER_TICKS, LIVE_FEATURE_SCHEMA, TICK_INPUTS, add_live_indicators
+from tickloom.operators.monitoring import service_records, timed
 from tickloom.operators.series import Series
 from tickloom.sources.messages import feed_ticks
 from tickloom.sources.tables import SCHEMAS
+from tickloom.streaming.arrivals import in_id_order
 from tickloom.streaming.job import StreamJob
 from tickloom.workspace import cached
 
 log = logging.getLogger(__name__)
 
-_INPUT_SCHEMA = ", ".join(f"{name} double" for name in TICK_INPUTS)
-_FEATURE_SCHEMA = ", ".join(f"{name} {'int' if name == 'buffer_size' else 'double'}" for name in LIVE_FEATURES)
+_BUFFERED = {"tick_id": "bigint", **dict.fromkeys(TICK_INPUTS, "double")}
 
 
 class FeatureCalculator(StreamJob):
-    """Appends the live features of every tick of a stream that arrives in ``tick_id`` order.
+    """Appends the live features of every tick, and its ``tick_number`` in its symbol. A symbol's ids must rise.
 
-    Its state is each symbol's last 50 ticks, which go before the symbol's new ticks in every batch.
+    The state is each symbol's count and last 50 ticks, which go before the symbol's new ticks in every batch.
     """
 
+    SCHEMA = f"tick_id bigint, symbol string, ts timestamp, {LIVE_FEATURE_SCHEMA}, tick_number bigint"
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.buffers = self.keyed_table("buffers", f"tick_id bigint, symbol string, ts timestamp, {_INPUT_SCHEMA}")
-        self.features = self.log_table("features", f"tick_id bigint, symbol string, ts timestamp, {_FEATURE_SCHEMA}")
+        tick = ", ".join(f"{name}: {kind}" for name, kind in _BUFFERED.items())
+        self.buffers = self.keyed_table("buffers", f"symbol string, tick_count bigint, ticks array<struct<{tick}>>")
+        self.features = self.log_table("features", self.SCHEMA)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.select(*self.buffers.columns)) as ticks:
-            rows = derive(ticks, is_new="true").unionByName(derive(self.buffers.read(batch_id), is_new="false"))
-            features = live_features(rows, ("tick_id",), ("tick_id", "symbol", "ts", "is_new"))
-            self.features.append(features.where("is_new"), batch_id)
-            self.buffers.upsert(ticks, batch_id, partial(newest_per_symbol, order=["tick_id"], count=BUFFER_TICKS))
+        with cached(self.ticks_of(batch)) as arrived:
+            buffers = self.buffers.state(batch_id, like=arrived)
+            marks = project(buffers, "symbol", last_id="ticks[0].tick_id")
+            ticks = in_id_order(arrived, "tick_id", marks, self.features, batch_id)
+            self.publish(self._features(ticks, buffers), batch_id)
+
+            last = newest_per_symbol(ticks, ["tick_id"], BUFFER_TICKS)
+            kept = summarize(last, ["symbol"], ticks=f"collect_list(struct({', '.join(_BUFFERED)}))")
+            counted = summarize(ticks, ["symbol"], tick_count="count(*)")
+            self.buffers.upsert(counted.unionByName(kept, allowMissingColumns=True), batch_id, self._merge_buffers)
+
+    def ticks_of(self, batch: DataFrame) -> DataFrame:
+        return batch.select("symbol", "ts", *_BUFFERED)
+
+    def publish(self, features: DataFrame, batch_id: int) -> None:
+        self.features.append(features, batch_id)
+
+    def _features(self, ticks: DataFrame, buffers: DataFrame) -> DataFrame:
+        # The newest buffered tick counts for all that the symbol has had, and the others for none.
+        earlier = buffers.selectExpr("symbol", "tick_count", "posexplode(ticks) AS (age, tick)")
+        earlier = project(earlier, "symbol", "tick.*", is_new="false", counts_for="IF(age = 0, tick_count, 0)")
+        rows = derive(ticks, is_new="true", counts_for="1L").unionByName(earlier, allowMissingColumns=True)
+        series = Series.plan(rows, ("tick_id",), before=BUFFER_TICKS - 1)
+        spread = derive(series.spread(rows), counts_for=f"IF({series.is_original}, counts_for, 0)")
+        numbered = series.running(spread, rows, tick_number="counts_for")
+        return series.trim(add_live_indicators(numbered, series)).where("is_new").select(*self.features.columns)
+
+    @staticmethod
+    def _merge_buffers(both: DataFrame) -> DataFrame:
+        newest_first = f"slice(sort_array(flatten(collect_list(ticks)), false), 1, {BUFFER_TICKS})"
+        return summarize(both, ["symbol"], tick_count="sum(tick_count)", ticks=newest_first)
 
 
-class OnlineFeatureStore(StreamJob):
-    """Keeps each symbol's latest features and price, from a tick topic that arrives in id order.
+class FeatureService(FeatureCalculator):
+    """The calculator on the tick topic. It times its work, and feeds both stores from the features of every message.
 
-    Within a batch each entry overwrites the one before, and features look back only 50 ticks. So tasks
-    cut their share of a batch down to each symbol's last 50 ticks before anything is shuffled by symbol.
+    ``entries`` is the online store of each symbol's latest features and price, and ``snapshots`` the offline one.
     """
 
+    SCHEMA = f"{FeatureCalculator.SCHEMA}, data_age_ms double"
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        entry = "symbol string, message_id bigint, updated_at timestamp"
-        self.buffers = self.keyed_table(
-            "buffers", f"message_id bigint, symbol string, ts timestamp, data_age_ms double, {_INPUT_SCHEMA}"
-        )
         self.entries = self.keyed_table(
             "entries",
-            f"{entry}, features_expire_at timestamp, price_expires_at timestamp, data_age_ms double, {_FEATURE_SCHEMA}",
+            f"""symbol string, message_id bigint, updated_at timestamp, features_expire_at timestamp,
+            price_expires_at timestamp, data_age_ms double, {LIVE_FEATURE_SCHEMA}""",
         )
+        self.snapshots = self.log_table("feature_snapshots", SCHEMAS["feature_snapshots"], dated_by="ts")
+        self.metrics = self.log_table("metrics", SCHEMAS["performance_metrics"], dated_by="ts")
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        started = time.perf_counter()
-        self.buffers.upsert(feed_ticks(batch).where("price IS NOT NULL"), batch_id, self._last_ticks)
-        rows = add_live_indicators(self.buffers.read(batch_id + 1), Series(("message_id",)))
+    def ticks_of(self, batch: DataFrame) -> DataFrame:
+        return feed_ticks(batch).where("price IS NOT NULL").withColumnRenamed("message_id", "tick_id").distinct()
+
+    def publish(self, features: DataFrame, batch_id: int) -> None:
+        features, count, latency_ms = timed(features)
+        super().publish(features, batch_id)
         entries = derive(
-            rows,
+            newest(features, ["tick_id"]),
+            message_id="tick_id",
             updated_at="ts",
             features_expire_at=shift("ts", FEATURE_LIFETIME),
             price_expires_at=shift("ts", PRICE_LIFETIME),
         )
         self.entries.upsert(entries, batch_id, partial(newest, order=["message_id"]))
-        log.info("Batch %d: %d messages processed in %.3f s", batch_id, batch.count(), time.perf_counter() - started)
-
-    @staticmethod
-    def _last_ticks(ticks: DataFrame) -> DataFrame:
-        """A redelivered tick is either still in the buffer, and merges with its copy, or too old to enter."""
-        return newest_per_symbol(ticks.drop("is_new").distinct(), ["message_id"], BUFFER_TICKS)
+        self.snapshots.append(project(features, **snapshot_columns(STORED_FEATURES)), batch_id)
+        records = service_records(
+            features,
+            "calculator",
+            calculation_latency_seconds="latency_ms / 1000",
+            messages_processed_total="tick_number",
+            buffer_size="buffer_size",
+        )
+        self.metrics.append(records, batch_id)
+        log.info("Batch %d: %d messages processed in %.3f s", batch_id, count, count * latency_ms / 1000)
 
     def features_at(self, now: datetime) -> DataFrame:
         """The entries whose features have not expired by ``now``."""

@@ -44,5 +44,7 @@ class StreamJob(ABC):
     def log_table(self, name: str, schema: str, dated_by: str | None = None) -> AppendTable:
         return AppendTable(self.spark, f"{self.folder}/{name}", schema, dated_by)
 
-    def keyed_table(self, name: str, schema: str, dated_by: str | None = None) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, dated_by)
+    def keyed_table(
+        self, name: str, schema: str, keys: tuple[str, ...] = ("symbol",), dated_by: str | None = None
+    ) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, keys, dated_by)

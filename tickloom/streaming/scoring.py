@@ -2,39 +2,79 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.columns import project
 from tickloom.functions.numeric import finite
 from tickloom.models.tick_classifier import ANSWER_SCHEMA, Scorer
+from tickloom.operators.monitoring import service_records, timed
 from tickloom.operators.strategy import Strategy
 from tickloom.operators.training_sets import MODEL_INPUTS
-from tickloom.sources.messages import feed_ticks
-from tickloom.streaming.features import FeatureCalculator, OnlineFeatureStore
+from tickloom.sources.tables import SCHEMAS
+from tickloom.streaming.features import FeatureService
 from tickloom.streaming.feed import TickArchiver, TickerPublisher
 from tickloom.streaming.job import StreamJob
+from tickloom.streaming.tables import AppendTable
 from tickloom.streaming.trading import TradingBot
 
 
 class TickScorer(StreamJob):
-    """Appends the classifier's answer to every row of live features to a prediction log."""
+    """Appends the classifier's timed answer to every row of live features to a prediction log, under the tick's id."""
 
     def __init__(self, spark: SparkSession, folder: str, scorer: Scorer):
         super().__init__(spark, folder)
         self.scorer = scorer
-        self.predictions = self.log_table(
-            "prediction_log", f"tick_id bigint, symbol string, ts timestamp, price double, {ANSWER_SCHEMA}"
-        )
+        self.predictions = self.log_table("prediction_log", f"{ANSWER_SCHEMA}, price double")
+        self.metrics = self.log_table("metrics", SCHEMAS["performance_metrics"], dated_by="ts")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         vector = f"array({', '.join(map(finite, MODEL_INPUTS))})"
-        rows = project(batch, "tick_id", "symbol", "ts", price="price_current", feature_vector=vector)
-        self.predictions.append(self.scorer.answer(rows), batch_id)
+        rows = project(
+            batch, "symbol", "ts", "tick_number", prediction_id="tick_id", price="price_current", feature_vector=vector
+        )
+        answers = timed(self.scorer.answer(rows)).rows
+        self.predictions.append(answers, batch_id)
+        # Every tick gets one answer, so its number in its symbol is also that of the answer.
+        records = service_records(
+            answers,
+            "scorer",
+            prediction_latency_seconds="latency_ms / 1000",
+            prediction_confidence="confidence",
+            prediction_count="tick_number",
+        )
+        self.metrics.append(records, batch_id)
+
+
+@dataclass(frozen=True)
+class LiveStores:
+    """What a ``LiveSystem`` has stored so far, with the columns of the input tables that the batch operators read."""
+
+    ticks: DataFrame
+    snapshots: DataFrame
+    predictions: DataFrame
+    orders: DataFrame
+    metrics: DataFrame
+
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str) -> LiveStores:
+        def stored(path: str, like: str) -> DataFrame:
+            return AppendTable(spark, f"{folder}/{path}", SCHEMAS[like]).read()
+
+        calculator, scorer = (stored(f"{name}/metrics", "performance_metrics") for name in ("calculator", "scorer"))
+        return cls(
+            ticks=stored("archiver/archive", "market_ticks"),
+            snapshots=stored("calculator/feature_snapshots", "feature_snapshots"),
+            predictions=stored("scorer/prediction_log", "prediction_log"),
+            orders=stored("bot/orders", "executed_orders"),
+            metrics=calculator.unionByName(scorer),
+        )
 
 
 class LiveSystem:
-    """The chain of publisher, feature calculator, scorer and bot, with the archiver and the online store beside it.
+    """The chain of publisher, feature calculator, scorer and bot, with the archiver beside it.
 
     Stages share nothing but the logs that they follow, so any of them can stop and resume while the others go
     on. The bot follows the scored ticks, which makes its orders independent of how far the scorer happens to lag.
@@ -45,18 +85,17 @@ class LiveSystem:
     ):
         self.publisher = TickerPublisher(spark, f"{folder}/publisher")
         self.archiver = TickArchiver(spark, f"{folder}/archiver")
-        self.online_store = OnlineFeatureStore(spark, f"{folder}/online_store")
-        self.calculator = FeatureCalculator(spark, f"{folder}/calculator")
+        self.calculator = FeatureService(spark, f"{folder}/calculator")
         self.scorer = TickScorer(spark, f"{folder}/scorer", scorer)
         self.bot = TradingBot(spark, f"{folder}/bot", strategy)
         topic = self.publisher.topic.stream()
+        scored = self.scorer.predictions.stream().drop("feature_vector", "latency_ms")
         self.stages: dict[str, tuple[StreamJob, DataFrame]] = {
             "publisher": (self.publisher, frames),
             "archiver": (self.archiver, topic),
-            "online_store": (self.online_store, topic),
-            "calculator": (self.calculator, feed_ticks(topic).withColumnRenamed("message_id", "tick_id")),
+            "calculator": (self.calculator, topic),
             "scorer": (self.scorer, self.calculator.features.stream()),
-            "bot": (self.bot, self.scorer.predictions.stream().drop("feature_vector")),
+            "bot": (self.bot, scored.withColumnRenamed("prediction_id", "tick_id")),
         }
 
     def start(self, stage: str, every: str | None = None) -> StreamingQuery:
@@ -66,6 +105,6 @@ class LiveSystem:
 
     def catch_up(self) -> None:
         """Take everything that has arrived through all stages."""
-        for wave in (["publisher"], ["archiver", "online_store", "calculator"], ["scorer"], ["bot"]):
+        for wave in (["publisher"], ["archiver", "calculator"], ["scorer"], ["bot"]):
             for query in [self.start(stage) for stage in wave]:
                 query.awaitTermination()

@@ -7,18 +7,24 @@ changes nothing. Like Spark's own checkpoints, this relies on the file system re
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.functions.columns import derive
 from tickloom.functions.timing import utc_day
+from tickloom.operators.asof import matching, newest
 from tickloom.sources.sinks import clustered, replace_partitions
 from tickloom.sources.tables import empty_table, stream_files
-from tickloom.workspace import Folder
+from tickloom.workspace import Folder, stage
 
-# Versions of a keyed table that stay on disk, for replays and for readers that are still under way.
-KEPT_VERSIONS = 3
+# A keyed table is written whole once in each era of this many batches.
+ERA_BATCHES = 16
+# Eras of a keyed table that stay on disk, for replays and for readers that are still under way.
+KEPT_ERAS = 2
+# Redeliveries are looked for in this many batches before any older one is opened.
+RECENT_BATCHES = 16
 
 
 class _BatchTable:
@@ -51,14 +57,17 @@ class _BatchTable:
         numbers = sorted(map(int, section.partitions("batch")))
         return [number for number in numbers if before is None or number < before]
 
-    def _read(self, paths: Iterable[str]) -> DataFrame:
-        paths = list(paths)
-        return self.spark.read.schema(self.schema).parquet(*paths).selectExpr(*self.columns) if paths else self._empty
+    def _read(self, paths: Sequence[str]) -> DataFrame:
+        """The rows under these folders, with their ``batch``."""
+        reader = self.spark.read.schema(f"{self.schema}, batch bigint").option("basePath", self.folder.path)
+        return reader.parquet(*paths).selectExpr(*self.columns, "batch")
 
-    def _write(self, rows: DataFrame, batch_id: int) -> None:
+    def _write(self, rows: DataFrame, batch_id: int, sort_by: Sequence[str] = ()) -> None:
         rows = derive(rows.selectExpr(*self.columns), batch=str(batch_id))
         if self.dated_by:
-            rows = clustered(derive(rows, day=utc_day(self.dated_by)), ["day"])
+            rows = clustered(derive(rows, day=utc_day(self.dated_by)), ["day"], ["batch", *sort_by])
+        elif sort_by:
+            rows = rows.sortWithinPartitions("batch", *sort_by)
         replace_partitions(rows, self.folder.path, ["day", "batch"] if self.dated_by else ["batch"])
 
 
@@ -71,20 +80,23 @@ class AppendTable(_BatchTable):
             self._write(rows, batch_id)
 
     def read(self) -> DataFrame:
-        return self._read([self.folder.path] if self.folder.exists() else [])
+        return self._read([self.folder.path]).drop("batch") if self.folder.exists() else self._empty
 
-    def without_logged(self, rows: DataFrame, key: str, batch_id: int) -> DataFrame:
-        """Drop the rows whose ``key`` an earlier batch appended.
+    def without_logged(self, rows: DataFrame, keys: Sequence[str], batch_id: int) -> DataFrame:
+        """Drop the rows whose ``keys`` an earlier batch appended.
 
-        Only the days of ``rows`` are searched, and within them only files that overlap its range of keys.
+        Only the days of ``rows`` are searched, and within them only files that overlap its range of the first key.
+        Older batches are opened only if rows are left after the recent ones.
         """
-        sections = [section.path for section in self._sections(rows) if section.exists()]
-        if not sections:
-            return rows
-        low, high = rows.selectExpr(f"min({key})", f"max({key})").first()
-        reader = self.spark.read.schema(f"{self.schema}, batch bigint").option("basePath", self.folder.path)
-        logged = reader.parquet(*sections).where(f"batch < {batch_id}").select(key)
-        return rows.join(logged.where(logged[key].between(low, high)), key, "left_anti")
+        logged = [(part, number) for part in self._sections(rows) for number in self._batches(part, batch_id)]
+        logged.sort(key=lambda entry: -entry[1])
+        for _, batches in groupby(logged, lambda entry: entry[1] >= batch_id - RECENT_BATCHES):
+            low, high = rows.selectExpr(f"min({keys[0]})", f"max({keys[0]})").first()
+            if low is None:
+                break
+            known = self._read([f"{part.path}/batch={number}" for part, number in batches])
+            rows = rows.join(known.where(known[keys[0]].between(low, high)), list(keys), "left_anti")
+        return rows
 
     def stream(self) -> DataFrame:
         """Follow an undated log; batches arrive whole and in order."""
@@ -93,32 +105,66 @@ class AppendTable(_BatchTable):
 
 
 class KeyedTable(_BatchTable):
-    """One row per key. A batch writes a new version of the table, or of just the days that it touches."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, dated_by: str | None = None):
+    """One row for each value of ``keys``. A batch writes only the keys that it changes, and the newest row counts.
+
+    The first batch of an era to touch the table, or one of its days, writes all its rows. A reader so needs only
+    the batches of one era.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str] = ("symbol",),
+        dated_by: str | None = None,
+    ):
         super().__init__(spark, path, schema, dated_by)
+        self.keys = keys
         self._own_batches: set[int] = set()
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those that batch ``before`` starts from."""
-        return self._current(self._sections(), before)
-
-    def _current(self, sections: list[Folder], before: int | None) -> DataFrame:
-        return self._read(
-            f"{part.path}/batch={number}" for part in sections for number in self._batches(part, before)[-1:]
-        )
+    def read(self) -> DataFrame:
+        return self._current(self._sections(), None)
+
+    def state(self, batch_id: int, like: DataFrame | None = None) -> DataFrame:
+        """The rows that a batch starts from: all of them, or those with the keys of ``like``."""
+        return stage(self._current(self._sections(like), batch_id, like)) if batch_id else self._empty
+
+    def _live_batches(self, section: Folder, before: int | None) -> list[int]:
+        numbers = self._batches(section, before)
+        return [number for number in numbers if _era(number) == _era(numbers[-1])]
+
+    def _current(self, sections: Sequence[Folder], before: int | None, like: DataFrame | None = None) -> DataFrame:
+        live = {section.path: self._live_batches(section, before) for section in sections}
+        if not any(live.values()):
+            return self._empty
+        rows = self._read([f"{path}/batch={number}" for path, numbers in live.items() for number in numbers])
+        if like is not None:
+            rows = matching(rows, like, self.keys)
+        overwritten = any(len(numbers) > 1 for numbers in live.values())
+        return (newest(rows, ["batch"], self.keys) if overwritten else rows).drop("batch")
 
     def upsert(self, changes: DataFrame, batch_id: int, merge: Callable[[DataFrame], DataFrame]) -> None:
         """Let ``merge`` reduce the stored rows (``is_new`` false) and the changes (true) to one row per key."""
+        changes = changes.selectExpr(*self.columns)
+        changes = stage(changes) if batch_id else changes
         sections = self._sections(changes)
-        stored = derive(self._current(sections, batch_id), is_new="false")
-        self._write(merge(stored.unionByName(derive(changes.selectExpr(*self.columns), is_new="true"))), batch_id)
+        begun = [part for part in sections if _era(batch_id) in map(_era, self._batches(part, batch_id))]
+        whole = self._current([part for part in sections if part not in begun], batch_id)
+        stored = derive(whole.unionByName(self._current(begun, batch_id, like=changes)), is_new="false")
+        self._write(merge(stored.unionByName(derive(changes, is_new="true"))), batch_id, self.keys)
         self._retire(sections, batch_id)
 
-    def _retire(self, sections: list[Folder], batch_id: int) -> None:
-        """Remove superseded versions, but only those that this object wrote."""
+    def _retire(self, sections: Sequence[Folder], batch_id: int) -> None:
+        """Remove the batches of superseded eras, but only those that this object wrote."""
         self._own_batches.add(batch_id)
         for section in sections:
-            for number in self._batches(section, batch_id + 1)[:-KEPT_VERSIONS]:
-                if number in self._own_batches:
+            numbers = self._batches(section, batch_id + 1)
+            kept = sorted(set(map(_era, numbers)))[-KEPT_ERAS:]
+            for number in self._own_batches.intersection(numbers):
+                if _era(number) not in kept:
                     (section / f"batch={number}").remove()
+
+
+def _era(batch_id: int) -> int:
+    return batch_id // ERA_BATCHES

@@ -13,6 +13,7 @@ from tickloom.operators.performance import add_rates, combine_summaries, profit_
 from tickloom.operators.series import Series
 from tickloom.operators.strategy import ORDER_STATUS, Strategy, position_after, signal, trade
 from tickloom.sources.tables import SCHEMAS
+from tickloom.streaming.arrivals import in_id_order
 from tickloom.streaming.job import StreamJob
 from tickloom.workspace import cached
 
@@ -20,7 +21,7 @@ Predictor = Callable[[DataFrame], DataFrame]
 
 
 class TradingStatistics(StreamJob):
-    """Keeps each symbol's trading statistics, from orders that arrive in ``order_id`` order."""
+    """Keeps each symbol's trading statistics, from orders whose ids rise within each symbol."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -29,9 +30,19 @@ class TradingStatistics(StreamJob):
             """symbol string, total_trades bigint, winning_trades bigint, total_pnl double, max_pnl double,
             min_pnl double, max_drawdown double""",
         )
+        self.marks = self.keyed_table("order_marks", "symbol string, last_id bigint")
+        self.seen = self.log_table("seen_orders", "order_id bigint")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        summary = profit_by_symbol(batch, ("order_id",))
+        orders = in_id_order(batch, "order_id", self.marks.state(batch_id, like=batch), self.seen, batch_id)
+        self.add(orders, batch_id)
+        self.seen.append(orders, batch_id)
+        highest = summarize(orders, ["symbol"], last_id="max(order_id)")
+        self.marks.upsert(highest, batch_id, lambda both: summarize(both, ["symbol"], last_id="max(last_id)"))
+
+    def add(self, orders: DataFrame, batch_id: int) -> None:
+        """Continue the statistics with orders that are known to be new and in order."""
+        summary = profit_by_symbol(orders, ("order_id",))
         self.table.upsert(summary, batch_id, lambda both: combine_summaries(both, ["symbol"], "is_new"))
 
     def current(self) -> DataFrame:
@@ -64,28 +75,34 @@ class TradingBot(StreamJob):
         self.strategy = strategy
         self.predict = predict
         self.orders = self.log_table("orders", SCHEMAS["executed_orders"], dated_by="ts")
+        self.seen = self.log_table("seen_ticks", "tick_id bigint")
         self.statistics = TradingStatistics(spark, folder)
-        self.state = self.keyed_table(
+        self.holdings = self.keyed_table(
             "state",
             """symbol string, tick_count bigint, last_tick_id bigint,
             entry struct<tick_id: bigint, ts: timestamp, side: string, price: double>""",
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        state = self.state.read(batch_id)
-        known = batch.distinct().join(state.drop("entry"), "symbol", "left")
-        with cached(known.where("last_tick_id IS NULL OR tick_id > last_tick_id")) as ticks:
-            series = Series.plan(ticks, ("tick_id",))
+        with cached(batch.distinct()) as arrived:
+            state = self.holdings.state(batch_id, like=arrived)
+            marks = project(state, "symbol", last_id="last_tick_id")
+            ticks = in_id_order(arrived, "tick_id", marks, self.seen, batch_id)
+            series = Series.plan(arrived, ("tick_id",))
+            continued = ticks.join(state.select("symbol", "tick_count"), "symbol", "left")
+            numbered = series.numbered(series.locate(continued))
             due = f"(coalesce(tick_count, 0) + position) % {self.strategy.interval} = 0"
             with (
-                cached(series.numbered(series.assign(ticks)).where(due).select(*batch.columns)) as moments,
+                cached(numbered.where(due).select(*batch.columns)) as moments,
                 cached(self._orders(moments, state, series)) as orders,
             ):
                 self.orders.append(orders, batch_id)
-                self.statistics.process(orders, batch_id)
-                counted = project(ticks, "symbol", tick_count="1L", last_tick_id="tick_id")
-                entered = project(orders, "symbol", entry="struct(tick_id, ts, side, price)")
-                self.state.upsert(counted.unionByName(entered, allowMissingColumns=True), batch_id, self._advance)
+                self.statistics.add(orders, batch_id)
+                self.seen.append(ticks, batch_id)
+                counted = summarize(ticks, ["symbol"], tick_count="count(*)", last_tick_id="max(tick_id)")
+                entered = summarize(orders, ["symbol"], entry="max(struct(tick_id, ts, side, price))")
+                changes = counted.unionByName(entered, allowMissingColumns=True)
+                self.holdings.upsert(changes, batch_id, self._advance)
 
     def _orders(self, moments: DataFrame, state: DataFrame, series: Series) -> DataFrame:
         """Replay each symbol's last order before its new signals, which restores its position and entry."""
@@ -98,7 +115,7 @@ class TradingBot(StreamJob):
         )
         held = state.select("symbol", "entry.*").withColumnRenamed("side", "signal")
         signals = signals.unionByName(held, allowMissingColumns=True).where("signal IS NOT NULL")
-        traded = trade(series.assign(signals), series, self.strategy.quantity)
+        traded = trade(series.locate(signals), series, self.strategy.quantity)
         return derive(
             traded.where("is_new AND side IS NOT NULL"),
             order_id="tick_id",
@@ -116,7 +133,7 @@ class TradingBot(StreamJob):
     def positions(self) -> DataFrame:
         """Each symbol's tick count, position and entry."""
         return project(
-            self.state.read(),
+            self.holdings.read(),
             "symbol",
             "tick_count",
             position=position_after("entry.side"),

@@ -1,7 +1,7 @@
 """Time-window aggregates that late rows still revise.
 
 A watermark would drop rows that come too late, and without one Spark's state would grow forever. Here
-the stored table is the state, and a batch rewrites only the days that it has rows for.
+the stored table is the state, and a batch writes only the windows that it has rows for.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ class MinuteBars(StreamJob):
             "bars",
             """symbol string, ts timestamp, open double, high double, low double, close double, volume double,
             pieces bigint, opened struct<ts: timestamp, id: bigint>, closed struct<ts: timestamp, id: bigint>""",
+            keys=("symbol", "ts"),
             dated_by="ts",
         )
 
@@ -49,6 +50,7 @@ class AccuracyTracker(StreamJob):
         self.table = self.keyed_table(
             "windows",
             "symbol string, window_start timestamp, window_end timestamp, judged bigint, correct_predictions bigint",
+            keys=("symbol", "window_start"),
             dated_by="window_start",
         )
 
