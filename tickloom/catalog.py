@@ -5,15 +5,23 @@ from __future__ import annotations
 import importlib
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
+Jobs = dict[str, Callable[..., DataFrame]]
+
 _PLANS = "ticks candles history store datasets lookups trading monitoring streams training serving".split()
-_MODULES = [importlib.import_module(f"tickloom.plans.{name}") for name in _PLANS]
-
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in _MODULES
-    for name, function in vars(module).items()
-    if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
-}
+
+
+def jobs_of(*modules: ModuleType) -> Jobs:
+    """The public functions that these modules define."""
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+JOBS = jobs_of(*(importlib.import_module(f"tickloom.plans.{name}") for name in _PLANS))

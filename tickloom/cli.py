@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import is_dataclass, replace
 from datetime import timedelta
 
-from tickloom.catalog import JOBS
+from tickloom.catalog import JOBS, Jobs
 from tickloom.plans import training
 from tickloom.session import build_session
 from tickloom.workspace import scratch_scope
@@ -17,12 +17,12 @@ from tickloom.workspace import scratch_scope
 TOO_LITTLE_DATA = 3
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tickloom", description="Market time-series analytics on Spark.")
+def _parser(jobs: Jobs) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tickloom", description="Run a Spark job on a folder of tables.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the jobs and their settings")
     run = commands.add_parser("run", help="run one job")
-    run.add_argument("job", choices=JOBS, metavar="JOB")
+    run.add_argument("job", choices=jobs, metavar="JOB")
     run.add_argument("data_dir", help="the folder that holds the input tables")
     run.add_argument("--output-dir", help="where the job keeps its tables, checkpoints and models")
     run.add_argument("--save", metavar="PATH", help="write the result to a new Parquet table instead of showing it")
@@ -70,15 +70,15 @@ def _typed_like(current: object, text: str) -> object:
     return text if current is None else type(current)(text)
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    parser = _parser()
+def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS) -> int:
+    parser = _parser(jobs)
     arguments = parser.parse_args(argv)
     if arguments.command == "list":
-        for name, job in JOBS.items():
+        for name, job in jobs.items():
             print(f"{name}({', '.join(default_settings(job))})\n    {inspect.getdoc(job).splitlines()[0]}")
         return 0
 
-    job = JOBS[arguments.job]
+    job = jobs[arguments.job]
     try:
         settings = read_settings(job, arguments.set)
     except ValueError as problem:
