@@ -3,23 +3,27 @@
 These tests give the ensemble few trees, because the time of a fit goes by its number of passes.
 """
 
+import time
 from dataclasses import replace
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark import SparkContext
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pytest import approx
 
-from tests.support import area_under_curve, assert_same, at, blocks_of, deliver, expected, records
-from tickloom.models import retraining, tick_classifier
+from tests.support import area_under_curve, assert_same, at, blocks_of, deliver, expected, records, setting
+from tickloom.models import retraining
 from tickloom.models.ensemble import MEMBERS, TREE_MEMBERS, Ensemble, train_ensemble
-from tickloom.models.learners import Boosting, NotEnoughData, useful_trees
+from tickloom.models.learners import Boosting, NotEnoughData, TrainingRows, tree_budgets, useful_trees
 from tickloom.models.per_symbol import SYMBOL_MODELS, score_by_symbol
 from tickloom.models.registry import CANDLE_ENSEMBLE, Registry
 from tickloom.models.validation import SEARCH_RANGES, draw_settings
 from tickloom.operators.training_sets import MODEL_INPUTS, candle_examples
-from tickloom.plans import training
+from tickloom.plans import serving, training
+from tickloom.session import CONCURRENT_FITS_SETTING, fitting_slots, side_by_side
 from tickloom.sources.tables import read_table
 
 BRIEF = Boosting(trees=4, max_depth=3, learning_rate=0.3)
@@ -58,14 +62,22 @@ def test_the_ensemble_votes_logs_and_registers(spark, data_dir, examples, tmp_pa
 
     registry = Registry.under(spark, str(tmp_path))
     status, version, params, metrics = logged(registry)
-    assert (
-        status, version, params["candle_count"], params["feature_count"]
-    ) == ("FINISHED", 1, str(len(examples)), "31")
+    assert (status, version) == ("FINISHED", 1)
+    assert (params["candle_count"], params["feature_count"]) == (str(len(examples)), "31")
     assert metrics["accuracy"] == round((votes.direction == votes.target).mean(), 4)
     assert metrics["roc_auc"] == round(area_under_curve(votes.target, votes.p_up), 4)
     assert metrics["cv_accuracy"] > 0.57
     assert sum(name.startswith("importance_") for name in metrics) == 10
 
+    alone = {
+        "p_boost_a": training.boosted_trees_scores,
+        "p_forest": training.random_forest_scores,
+        "p_neural": training.neural_network_scores,
+    }
+    for member, job in alone.items():
+        scores = table(job(spark, str(data_dir), SMALL_ENSEMBLE), "symbol", "ts")
+        assert list(scores.p_up) == approx(list(votes[member]), abs=1e-6)
+
     forecasts = table(training.forecast_candles(spark, str(data_dir), str(tmp_path)), "symbol")
     assert registry.latest_version(CANDLE_ENSEMBLE) == 1
     assert list(forecasts.p_up) == approx(list(votes.groupby("symbol").p_up.last()))
@@ -162,6 +174,13 @@ def test_retraining_uses_only_known_labels_and_resumes(spark, data_dir, examples
     monkeypatch.setattr(retraining, "_retrain", lambda *_: pytest.fail("A finished period was fitted again."))
     with blocks_of(spark, 200):
         assert_same(training.periodic_retraining(spark, str(data_dir), str(tmp_path), learner), first)
+    with pytest.raises(pytest.fail.Exception, match="fitted again"):
+        training.periodic_retraining(spark, str(data_dir), str(tmp_path), replace(learner, forest_trees=3))
+    candles = pd.read_parquet(data_dir / "candles.parquet")
+    more_symbols = pd.concat([candles, candles.assign(symbol=candles.symbol + "2")])
+    deliver(tmp_path, "candles", pa.Table.from_pandas(more_symbols, preserve_index=False))
+    with pytest.raises(pytest.fail.Exception, match="fitted again"):
+        training.periodic_retraining(spark, str(tmp_path), str(tmp_path), learner)
 
 
 def test_each_symbol_gets_a_model_of_its_own(spark, data_dir, examples, tmp_path):
@@ -207,10 +226,11 @@ def test_the_search_marks_the_first_of_the_best_trials(spark, data_dir, monkeypa
     assert set(trials.total_rows) == {expected("tick_training_set", data_dir).num_rows}
 
 
-def test_the_tick_classifier_is_tuned_logged_and_loaded_back(spark, data_dir, tmp_path):
-    registry = Registry(spark, str(tmp_path))
+def test_the_tick_classifier_is_tuned_logged_and_loaded_back(spark, data_dir, tmp_path, monkeypatch):
+    registry = Registry.under(spark, str(tmp_path))
     overfitting = Boosting(trees=400, max_depth=3, learning_rate=1.0)
-    scored = tick_classifier.train_classifier(read_table(spark, str(data_dir), "market_ticks"), registry, [overfitting])
+    monkeypatch.setattr(training, "draw_settings", lambda _: [overfitting])
+    scored = training.train_tick_classifier(spark, str(data_dir), str(tmp_path))
     test = table(scored, "tick_id").query("split == 'test'")
     status, version, params, metrics = logged(registry)
     assert (status, version, params["test_rows"]) == ("FINISHED", 1, str(len(test)))
@@ -219,3 +239,69 @@ def test_the_tick_classifier_is_tuned_logged_and_loaded_back(spark, data_dir, tm
     assert 0.55 < metrics["roc_auc"] == approx(area_under_curve(test.target, test.p_up))
     assert sum(metrics[f"importance_{name}"] for name in MODEL_INPUTS) == approx(1)
     assert 0 < metrics["cv_std"] < metrics["cv_accuracy"]
+
+
+def test_training_from_the_feed_uses_the_ticks_of_earlier_runs_too(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(training, "draw_settings", lambda _: [BRIEF])
+    messages = read_table(spark, str(data_dir), "tick_messages").toArrow()
+    deliver(tmp_path, "tick_messages", messages[:400])
+    assert training.train_from_tick_feed(spark, str(tmp_path), str(tmp_path)).isEmpty()
+    deliver(tmp_path, "tick_messages", messages[300:])
+    scored = training.train_from_tick_feed(spark, str(tmp_path), str(tmp_path))
+
+    archived = expected("ingest_tick_stream", data_dir).rename_columns({"message_id": "tick_id"})
+    deliver(tmp_path / "archived", "market_ticks", archived.to_pylist())
+    wanted = expected("tick_training_set", tmp_path / "archived")
+    assert_same(scored.select(*wanted.column_names), wanted)
+    assert scored.select("model_version").distinct().collect() == [("1",)]
+
+
+def test_a_fit_does_not_depend_on_the_number_of_cores(spark, monkeypatch):
+    rows = spark.range(90_000).selectExpr("id", "hash(id) / 2e9 AS x", "hash(id, 1) / 2e9 AS y")
+    rows = rows.selectExpr("*", "int(x + y > hash(id, 2) / 1e9) AS target")
+    chances = []
+    for cores in (2, 4):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        prepared = TrainingRows.of(rows.repartition(cores), ["x", "y"], ["id"])
+        scored = prepared.model(replace(BRIEF, trees=3).fit(prepared)).transform(rows.where("id < 500"))
+        chances.append([row.probability[1] for row in scored.orderBy("id").collect()])
+    assert chances[0] == approx(chances[1], abs=1e-12)
+
+
+@pytest.mark.parametrize(
+    ("job", "learner", "wanted"),
+    [
+        (training.boosted_trees_scores, GBTClassifier, {"maxIter": 200, "maxDepth": 6, "stepSize": 0.05}),
+        (training.random_forest_scores, RandomForestClassifier, {"numTrees": 100, "maxDepth": 10}),
+        (serving.score_tick_stream, GBTClassifier, {"maxIter": 100, "maxDepth": 5, "stepSize": 0.1}),
+    ],
+)
+def test_the_default_settings_reach_the_learner(spark, data_dir, monkeypatch, job, learner, wanted):
+    def show_settings(estimator, _):
+        raise InterruptedError({name: estimator.getOrDefault(name) for name in wanted})
+
+    monkeypatch.setattr(learner, "fit", show_settings)
+    with pytest.raises(InterruptedError) as stopped:
+        job(spark, str(data_dir))
+    assert stopped.value.args == (wanted,)
+
+
+def test_looking_for_the_early_stop_costs_at_most_a_third_more_trees():
+    for trees in range(1, 501):
+        budgets = tree_budgets(trees)
+        assert budgets == sorted(set(budgets)) and budgets[-1] == trees and 3 * sum(budgets) <= 4 * trees
+
+
+def test_nested_fits_respect_the_concurrency_setting(spark):
+    running, most = set(), []
+
+    def fit(name):
+        with fitting_slots(spark):
+            running.add(name)
+            time.sleep(0.05)
+            most.append(len(running))
+            running.remove(name)
+
+    with setting(spark, CONCURRENT_FITS_SETTING, 2):
+        side_by_side(spark, lambda fold: side_by_side(spark, fit, [(fold, member) for member in "abc"]), range(3))
+    assert (len(most), max(most)) == (9, 2)

@@ -17,8 +17,8 @@ from tickloom.operators.evaluation import confusion_metrics, roc_auc
 from tickloom.operators.labels import SEED
 from tickloom.workspace import cached, shared_folder
 
-# Fitting takes hundreds of short passes, so a task should have enough rows to outweigh scheduling it.
-MIN_TASK_ROWS = 20_000
+# Fitting takes hundreds of short passes, and scheduling a task costs about as much as this many rows.
+TASK_OVERHEAD_ROWS = 5_000
 MAX_TASK_ROWS = 1_000_000
 PATIENCE = 10
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -38,14 +38,13 @@ class TrainingRows:
 
     @classmethod
     def of(cls, examples: DataFrame, features: Sequence[str], identity: Sequence[str]) -> TrainingRows:
-        """Rows are placed and ordered by their ``identity``, so the seeded draws of a fit repeat."""
-        spark = examples.sparkSession
-        shared_folder(spark)
+        """Spark seeds its draws per partition. Rows are therefore placed and ordered by their ``identity``, in a
+        number of partitions that follows from their count alone, and a fit repeats on any cluster."""
+        shared_folder(examples.sparkSession)
         count = examples.count()
         if not count:
             raise NotEnoughData("No rows are left to fit on.")
-        busy = min(spark.sparkContext.defaultParallelism, count // MIN_TASK_ROWS)
-        tasks = max(1, busy, math.ceil(count / MAX_TASK_ROWS))
+        tasks = max(math.isqrt(count // TASK_OVERHEAD_ROWS), math.ceil(count / MAX_TASK_ROWS))
         assembler = VectorAssembler(inputCols=list(features), outputCol="features")
         placed = assembler.transform(examples.repartition(tasks, *identity).sortWithinPartitions(*identity))
         label = placed.target.cast("double").alias("label", metadata=_TWO_CLASSES)
@@ -87,15 +86,21 @@ class Boosting:
         """Stop once ten trees in a row have not lowered the validation loss, and drop those ten.
 
         Spark's own early stop gives up at the first such tree, and a fit cannot be continued. A seeded fit
-        with more trees repeats the shorter one, though, so the budget grows until the stop falls within it.
+        with more trees repeats the shorter one, though, so the stop is first looked for in short trial fits.
         """
-        budget = 3 * PATIENCE
-        while True:
-            model = replace(self, trees=min(budget, self.trees)).fit(training)
+        for budget in tree_budgets(self.trees):
+            model = replace(self, trees=budget).fit(training)
             useful, stopped = useful_trees(model.evaluateEachIteration(validation.rows))
-            if stopped or budget >= self.trees:
-                return _first_trees(model, useful, training)
-            budget *= 4
+            if stopped:
+                break
+        return _first_trees(model, useful, training)
+
+
+def tree_budgets(trees: int) -> list[int]:
+    """Up to two trial sizes that together cost at most a third of the full fit, and then the full size."""
+    first, allowance = 3 * PATIENCE, trees // 3
+    trials = [first, allowance - first] if allowance >= 3 * first else [first] if allowance >= first else []
+    return [*trials, trees]
 
 
 def useful_trees(losses: Sequence[float], patience: int = PATIENCE) -> tuple[int, bool]:

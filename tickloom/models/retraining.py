@@ -12,7 +12,7 @@ from tickloom.functions.columns import derive, summarize
 from tickloom.functions.timing import from_epoch_micros
 from tickloom.models.ensemble import Ensemble, vote
 from tickloom.models.learners import quality
-from tickloom.models.registry import Registry
+from tickloom.models.registry import Registry, Run
 from tickloom.operators.series import Series
 from tickloom.operators.training_sets import MIN_CANDLES
 
@@ -37,7 +37,7 @@ def period_starts(examples: DataFrame, periods: int = PERIODS) -> dict[int, date
     """Divide the distinct candle times into equally long runs, and give the first time of each, in order."""
     times = derive(examples.select("ts").distinct(), calendar="'all'")
     series, times = Series.plan_derived(times, examples, ("ts",), key="calendar")
-    numbered = derive(series.numbered(series.assign(times)), period=f"{periods} * (position - 1) div length")
+    numbered = derive(series.numbered(series.locate(times)), period=f"{periods} * (position - 1) div length")
     starts = summarize(numbered, ["period"], start="unix_micros(min(ts))").collect()
     return {period: from_epoch_micros(start) for period, start in sorted(starts)}
 
@@ -47,44 +47,43 @@ def walk_forward(
 ) -> list[Period]:
     """Retrain for every period but the first, and register each model that beats all earlier ones.
 
-    A period whose cutoff is in the run log is taken from there, so a stopped replay resumes without refitting.
+    A period that the run log has with the same cutoff, row counts and learner is taken from there, so a stopped
+    replay resumes without refitting.
     """
     starts = period_starts(examples, periods)
     ends = dict(zip(starts, list(starts.values())[1:]))
     results: list[Period] = []
     for period, cutoff in starts.items():
         if period > 0:
+            # A label looks ahead, so it is the label's time, not the candle's, that must precede the cutoff.
+            known = examples.where(F.col("label_known_at") < cutoff)
+            upcoming = examples.where(F.col("ts") >= cutoff)
+            upcoming = upcoming.where(F.col("ts") < ends[period]) if period in ends else upcoming
+            sizes = {"fit_rows": known.count(), "scored_rows": upcoming.count()}
+            params = {"period": period, "cutoff": cutoff.isoformat(), **sizes, "learner": learner}
             to_beat = max((earlier.roc_auc for earlier in results if earlier.roc_auc is not None), default=-1)
-            upcoming = examples.where(F.col("ts") < ends[period]) if period in ends else examples
-            results.append(
-                _logged(registry, period, cutoff) or _retrain(upcoming, registry, learner, period, cutoff, to_beat)
-            )
+            run = _logged(registry, params) or _retrain(known, upcoming, registry, learner, params, to_beat)
+            figures = run.metrics.get("accuracy"), run.metrics.get("roc_auc")
+            results.append(Period(period, cutoff, *sizes.values(), *figures, run.version is not None))
     return results
 
 
 def _retrain(
-    examples: DataFrame, registry: Registry, learner: Ensemble, period: int, cutoff: datetime, to_beat: float
-) -> Period:
-    # A label looks ahead, so it is the label's time, not the candle's, that must precede the cutoff.
-    known = examples.where(F.col("label_known_at") < cutoff)
-    upcoming = examples.where(F.col("ts") >= cutoff)
-    sizes = {"fit_rows": known.count(), "scored_rows": upcoming.count()}
-    with registry.run(PERIODIC_CLASSIFIER, {"period": period, "cutoff": cutoff.isoformat(), **sizes}) as run:
-        if sizes["fit_rows"] >= MIN_CANDLES:
+    known: DataFrame, upcoming: DataFrame, registry: Registry, learner: Ensemble, params: dict, to_beat: float
+) -> Run:
+    with registry.run(PERIODIC_CLASSIFIER, params) as run:
+        if params["fit_rows"] >= MIN_CANDLES:
             model = learner.fit(known)
             run.metrics = quality(vote(model, upcoming))
             if run.metrics["roc_auc"] is not None and run.metrics["roc_auc"] > to_beat:
                 registry.save(run, model)
-    return _outcome(period, cutoff, run.params, run.metrics, run.version)
+    return run
 
 
-def _logged(registry: Registry, period: int, cutoff: datetime) -> Period | None:
+def _logged(registry: Registry, params: dict) -> Run | None:
     runs = derive(registry.runs(), params="map_from_entries(params)", metrics="map_from_entries(metrics)")
-    finished = runs.where(f"model_name = '{PERIODIC_CLASSIFIER}' AND status = 'FINISHED'")
-    run = finished.where(f"params['period'] = '{period}' AND params['cutoff'] = '{cutoff.isoformat()}'").first()
-    return run and _outcome(period, cutoff, run.params, run.metrics, run.version)
-
-
-def _outcome(period: int, cutoff: datetime, params: dict, metrics: dict, version: int | None) -> Period:
-    sizes = int(params["fit_rows"]), int(params["scored_rows"])
-    return Period(period, cutoff, *sizes, metrics.get("accuracy"), metrics.get("roc_auc"), version is not None)
+    runs = runs.where(f"model_name = '{PERIODIC_CLASSIFIER}' AND status = 'FINISHED'")
+    for name, value in params.items():
+        runs = runs.where(F.col("params")[name] == str(value))
+    found = runs.first()
+    return found and Run(PERIODIC_CLASSIFIER, params, found.metrics, found.version)
