@@ -1,6 +1,7 @@
 import gzip
 import hashlib
 import io
+import runpy
 import zlib
 from datetime import UTC, datetime
 
@@ -112,3 +113,15 @@ def test_an_empty_folder(spark, tmp_path):
     (tmp_path / "old").mkdir()
     assert convert_arc_files(spark, str(tmp_path / "old"), str(tmp_path / "new")).isEmpty()
     assert read_warc_files(spark, str(tmp_path / "new")).isEmpty()
+
+
+def test_the_command_line_converts_a_folder(spark, tmp_path, monkeypatch):
+    (tmp_path / "old").mkdir()
+    (tmp_path / "old" / "a.arc").write_bytes(description(1) + 2 * arc_record(1, "http://a.test/", HEAD + b"abc"))
+    options = ["--output-dir", str(tmp_path), "--set", "conversion.min_revisit_bytes=3"]
+    monkeypatch.setattr("sys.argv", ["llm", "run", "converted_archives", str(tmp_path / "old"), *options])
+    monkeypatch.setattr("tickloom.cli.build_session", lambda: spark)
+    with pytest.raises(SystemExit, match="0"):
+        runpy.run_module("tickloom.llm", run_name="__main__")
+    with gzip.open(tmp_path / "warc" / "a.arc.warc.gz") as stream:
+        assert [record.headers["WARC-Type"] for record in read_records(stream)] == ["warcinfo", "response", "revisit"]

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.llm import decontamination, language_id, line_dedup, lm_scoring, pieces, quality, sharding, url_filter
+from tickloom.llm.archives import Conversion, convert_arc_files
 from tickloom.llm.decision_list import Covering
 from tickloom.llm.frames import in_fold
 from tickloom.llm.minhash import Similarity
 from tickloom.llm.near_duplicates import near_duplicate_groups
-from tickloom.sources.tables import table_path
+from tickloom.llm.tables import read_corpus_table
 from tickloom.workspace import output_root, stage
 
 # The curated list of the URL job: verdict, host and the beginning of the path.
@@ -23,10 +24,6 @@ URL_LIST = (
 )
 
 
-def read_corpus_table(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, table))
-
-
 def url_verdicts(
     spark: SparkSession, data_dir: str, mining: url_filter.RuleMining = url_filter.RuleMining()
 ) -> DataFrame:
@@ -105,6 +102,13 @@ def duplicate_groups(
     return near_duplicate_groups(read_corpus_table(spark, data_dir), similarity)
 
 
+def converted_archives(
+    spark: SparkSession, data_dir: str, conversion: Conversion = Conversion(), output_dir: str | None = None
+) -> DataFrame:
+    """Convert a folder of ARC files to WARC files, and list what became of each."""
+    return convert_arc_files(spark, data_dir, f"{output_root(spark, output_dir)}/warc", conversion)
+
+
 def benchmark_leaks(
     spark: SparkSession, data_dir: str, matching: decontamination.Matching = decontamination.Matching()
 ) -> DataFrame:
