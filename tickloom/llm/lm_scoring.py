@@ -86,8 +86,8 @@ def score_documents(docs: DataFrame, held_out: Column, settings: RecurrentModel
     result does not depend on the size of the cluster or on how the input is partitioned.
 
     A null or empty text is just the end token, and a long one is scored whole. Ids may be null; repeated rows are
-    each counted, learned and returned. Words of equal frequency are ranked by spelling. Without training rows the
-    untrained model scores, and an empty table gives no rows. Other columns are not read.
+    each counted and returned, but the network learns them once. Words of equal frequency are ranked by spelling.
+    Without training rows the untrained model scores, and an empty table gives no rows. Other columns are not read.
     """
     texts = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), valid_text())
     counts = stage(_token_counts(texts.where("NOT held_out")))
@@ -191,6 +191,7 @@ def train(model: Gru, encoded: DataFrame, tokens: int, settings: RecurrentModel)
     for phase in range(settings.phases):
         dealt = (
             drawn.where(F.col("draw") % settings.phases == phase)
+            .distinct()
             .withColumn("replica", F.expr(f"int(draw DIV {settings.phases} % {replicas})"))
             .repartitionById(replicas, F.col("replica"))
         )
