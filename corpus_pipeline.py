@@ -2,8 +2,9 @@
 
 A stage takes the session, the documents that the stage before it kept, and the folder of input tables. All but the
 last return the columns they were given, whatever these are called. Documents with a null or empty text leave in
-the first stage, and of repeated rows one survives the third. A null in any other column is passed on, long texts
-are processed whole, and an empty table stays empty. The operators' docstrings say how ties are broken.
+the first stage, as do all if none has a ``lang`` to learn from. Of repeated rows with an id, one survives the third.
+A null in any other column is passed on, long texts are processed whole, and an empty table stays empty. The
+operators' docstrings say how ties are broken.
 """
 
 from __future__ import annotations
