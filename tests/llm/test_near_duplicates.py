@@ -8,6 +8,7 @@ from pytest import approx
 
 from tests.llm.corpus import ODD_DOCUMENTS, bag, documents, edited, invented_words, words_of
 from tests.support import frame, records
+from tickloom.llm import near_duplicates
 from tickloom.llm.components import connected_components
 from tickloom.llm.jobs import duplicate_groups
 from tickloom.llm.minhash import Shingles, Similarity, Verifier, signatures
@@ -53,6 +54,26 @@ def test_groups_match_comparing_all_pairs_when_families_span_many_blocks(spark):
     assert bag(found, *COLUMNS) == by_comparing_everything(rows, 80)
 
 
+def test_a_shared_passage_and_heavy_edits_need_no_comparisons_across_blocks(spark, monkeypatch):
+    seat, compared = near_duplicates._seats_across_blocks, set()
+
+    def noting(waiting):
+        compared.update(row["doc_id"] for row in records(waiting))
+        return seat(waiting)
+
+    monkeypatch.setattr(near_duplicates, "_seats_across_blocks", noting)
+    draw = random.Random(3)
+    passage, original = invented_words(draw, 100), invented_words(draw, 150)
+    texts = [passage + invented_words(draw, 30) for _ in range(300)]
+    texts += [[*words, "again"] for words in texts[:100]]
+    texts += [original, *(edited(draw, original, draw.randrange(1, 7)) for _ in range(300))]
+    rows = list(enumerate(map(" ".join, texts)))
+    found = records(near_duplicate_groups(documents(spark, rows), block_bytes=60_000))
+    assert bag(found, *COLUMNS) == by_comparing_everything(rows, 80)
+    parted_copies = {number for number in compared if number < 100}
+    assert compared == parted_copies | {number + 300 for number in parted_copies} and len(parted_copies) < 10
+
+
 def test_the_job_matches_comparing_all_pairs(spark, data_root):
     given = pq.read_table(data_root / "sf0.01" / "documents.parquet").to_pylist()
     found = records(duplicate_groups(spark, str(data_root / "sf0.01")))

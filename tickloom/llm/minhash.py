@@ -35,6 +35,10 @@ class Similarity:
     miss_probability: float = 1e-7
     seed: int = 0
 
+    def __post_init__(self) -> None:
+        if not 0 < self.percent <= 100:
+            raise ValueError(f"percent must be from 1 to 100, not {self.percent}")
+
     @property
     def hashes(self) -> int:
         return self.bands * self.band_rows
@@ -108,6 +112,13 @@ def band_keys(minima: np.ndarray, settings: Similarity) -> np.ndarray:
     return tuple_hashes([band, *np.moveaxis(rows, 2, 0)]).view(np.int64)
 
 
+def shingle_sets(texts: pa.Array, settings: Similarity) -> pa.ListArray:
+    """The hashes of each text's distinct shingles."""
+    shingles = Shingles(texts, settings.shingle_words)
+    sets = shingles.sets(shingles.hashes())
+    return lists_of(np.concatenate(sets).view(np.int64), offsets_of([len(members) for members in sets]))
+
+
 def sketch(texts: pa.Array, settings: Similarity) -> list:
     """Each text's number of distinct shingles, a 128-bit digest of their set, and its buckets."""
     shingles = Shingles(texts, settings.shingle_words)

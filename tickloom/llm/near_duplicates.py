@@ -5,12 +5,14 @@ size, where ``minhash.Verifier`` goes through their candidates:
 
 1. Documents with the same shingle set are represented by one of them.
 2. Each document that shares a bucket joins the family of its hub, the best connected document in its buckets.
-   Families are cut into blocks, and every block is verified together with the hub. This settles a group of near
-   copies in linear time, however large it is.
-3. A bucket that still spans several blocks and components is finished exactly: each block that holds a document
-   outside the bucket's main component meets each other block of the bucket. Only this step can be quadratic, and
-   only in documents that resemble each other without being linked.
-4. The confirmed links are closed into connected components.
+   Families are cut into blocks, keeping the members of small buckets together, and every block is verified with the
+   hub. This settles a group of near copies in linear time, however large it is.
+3. From the buckets that still span several blocks and components, documents leave that have too many shingles of
+   their own to reach the threshold with anyone. This settles, again in linear time, the crowds that merely share a
+   passage, and most copies that were edited too much.
+4. The rest is finished exactly: each block that holds a document outside its bucket's main component meets each other
+   block of the bucket. Only this step can be quadratic.
+5. The confirmed links are closed into connected components.
 """
 
 from __future__ import annotations
@@ -23,11 +25,13 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.components import connected_components
 from tickloom.llm.frames import stored, with_group_totals, with_lookup
-from tickloom.llm.minhash import Similarity, Verifier, sketch
+from tickloom.llm.minhash import Similarity, Verifier, shingle_sets, sketch
 from tickloom.llm.tasks import valid_text, with_computed
 from tickloom.workspace import stage
 
 BLOCK_BYTES = 3 << 20
+# Documents that are kept together fill at most this share of a block, so that blocks stay even.
+_CLIQUE_SHARE = 0.25
 
 
 def near_duplicate_groups(
@@ -72,30 +76,24 @@ def _roots(sketches: DataFrame, texts: DataFrame, settings: Similarity, block_by
 
 
 def _shared_buckets(sketches: DataFrame) -> DataFrame:
-    """``bucket`` and ``doc_id`` wherever a bucket has several documents; ``centrality`` sums a document's buckets."""
+    """Each ``doc_id`` in a ``bucket`` whose ``count`` is above 1; its ``centrality`` is the sum of those counts."""
     entries = sketches.select("doc_id", F.explode("buckets").alias("bucket"))
     crowded = stage(entries.groupBy("bucket").count().where("count > 1"))
     per_document = (
         entries.join(crowded, "bucket")
         .groupBy("doc_id")
-        .agg(F.sum("count").alias("centrality"), F.collect_set("bucket").alias("buckets"))
+        .agg(F.sum("count").alias("centrality"), F.collect_set(F.struct("bucket", "count")).alias("buckets"))
     )
-    return stage(per_document).select("doc_id", "centrality", F.explode("buckets").alias("bucket"))
+    return stage(per_document).select("doc_id", "centrality", F.inline("buckets"))
 
 
 def _verified_links(members: DataFrame, texts: DataFrame, settings: Similarity, block_bytes: int) -> DataFrame:
     """``doc_id`` and ``label`` of enough confirmed links to connect all that the buckets' pairs would connect."""
-    families = (
-        with_group_totals(members, ["bucket"], "doc_id", hub=(F.max, F.struct("centrality", "doc_id")))
-        .groupBy("doc_id")
-        .agg(F.max("centrality").alias("centrality"), F.max("hub")["doc_id"].alias("hub"))
-    )
-    # A signature takes room as well, so that a block of very short texts is bounded too.
-    load = F.octet_length("text") + 4 * settings.hashes
-    with_texts = families.join(texts.where(F.col("text").rlike(r"\S")), "doc_id").distinct()
-    candidates = stage(with_texts.withColumn("load", load))
-    loads = candidates.groupBy("doc_id", "hub").agg(F.sum("load").alias("load"))
-    homes = stage(_in_blocks(loads, ["hub"], block_bytes).withColumnRenamed("block", "home"))
+    clique_bytes = math.ceil(_CLIQUE_SHARE * block_bytes)
+    candidates = stage(_candidates(members, texts, settings, clique_bytes))
+    loads = candidates.groupBy("doc_id", "hub").agg(F.sum("load").alias("load"), F.min("local_hub").alias("local_hub"))
+    cliques = stage(_in_blocks(loads, ["local_hub"], clique_bytes).withColumnRenamed("block", "clique"))
+    homes = stage(_in_blocks(cliques, ["hub"], block_bytes, together="clique").withColumnRenamed("block", "home"))
 
     def verify(seats: DataFrame) -> DataFrame:
         return stage(_verify_tiles(seats, candidates, settings, block_bytes))
@@ -109,26 +107,75 @@ def _verified_links(members: DataFrame, texts: DataFrame, settings: Similarity,
         .withColumn("with_hub", F.col("label") == F.col("hub"))
     )
     regrouped = stage(_in_blocks(labelled, ["hub", "with_hub"], block_bytes).select("doc_id", "label", "home", "block"))
-    return links.unionByName(verify(_seats_for_unsettled_buckets(stage(members.join(regrouped, "doc_id")))))
+    waiting = _in_unsettled_buckets(members.drop("count").join(regrouped, "doc_id"))
+    if not waiting.isEmpty():
+        waiting = _in_unsettled_buckets(_still_linkable(waiting, candidates, settings))
+    return links if waiting.isEmpty() else links.unionByName(verify(_seats_across_blocks(waiting)))
+
+
+def _candidates(members: DataFrame, texts: DataFrame, settings: Similarity, clique_bytes: int) -> DataFrame:
+    """The members' texts with their ``load`` in bytes, their ``hub``, and the ``local_hub`` of their small buckets."""
+    hubs = (
+        with_group_totals(members, ["bucket"], "doc_id", hub=(F.max, F.struct("centrality", "doc_id")))
+        .groupBy("doc_id", "centrality")
+        .agg(F.collect_list(F.struct("hub", "count")).alias("buckets"))
+    )
+    small_buckets = F.filter("buckets", lambda bucket: bucket["count"] * F.col("load") <= clique_bytes)
+    # A signature takes room as well, so that a block of very short texts is bounded too.
+    return (
+        hubs.join(texts.where(F.col("text").rlike(r"\S")), "doc_id")
+        .withColumn("load", F.octet_length("text") + 4 * settings.hashes)
+        .withColumn("hub", F.array_max("buckets.hub")["doc_id"])
+        .withColumn("local_hub", F.coalesce(F.array_max(small_buckets["hub"])["doc_id"], "doc_id"))
+        .drop("buckets")
+        .distinct()
+    )
 
 
-def _in_blocks(documents: DataFrame, family: list[str], block_bytes: int) -> DataFrame:
+def _in_blocks(documents: DataFrame, family: list[str], block_bytes: int, together: str = "doc_id") -> DataFrame:
     sized = with_group_totals(documents, family, "doc_id", family_load=(F.sum, "load"))
-    part = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("family_load") / block_bytes))
+    part = F.pmod(F.xxhash64(together), F.ceil(F.col("family_load") / block_bytes))
     return sized.withColumn("block", F.xxhash64(*family, part)).drop("family_load")
 
 
-def _seats_for_unsettled_buckets(members: DataFrame) -> DataFrame:
-    """Seat each document in a ``tile`` with every block that holds a bucket mate it may still have to meet."""
-    unsettled = stage(
-        members.groupBy("bucket")
-        .agg(
-            F.max_by("label", "centrality").alias("main_label"),
-            ((F.min("label") < F.max("label")) & (F.min("home") < F.max("home"))).alias("unsettled"),
-        )
-        .where("unsettled")
+def _in_unsettled_buckets(members: DataFrame) -> DataFrame:
+    """The members of buckets with several labels and homes; ``outside`` unless labelled like the most central one."""
+    members = stage(members)
+    buckets = members.groupBy("bucket").agg(
+        F.max_by("label", "centrality").alias("main_label"),
+        ((F.min("label") < F.max("label")) & (F.min("home") < F.max("home"))).alias("unsettled"),
     )
-    waiting = stage(members.join(unsettled, "bucket").withColumn("outside", F.col("label") != F.col("main_label")))
+    waiting = members.join(stage(buckets.where("unsettled").drop("unsettled")), "bucket")
+    return stage(waiting.withColumn("outside", F.col("label") != F.col("main_label")).drop("main_label"))
+
+
+def _still_linkable(waiting: DataFrame, candidates: DataFrame, settings: Similarity) -> DataFrame:
+    """Drop the members that provably have no further link in their bucket.
+
+    Sets of sizes a and b reach a similarity t only with t * (a + b) / (1 + t) shingles in common, and a shingle that
+    no waiting text of another component has is not among those. That bounds the size of any partner.
+    """
+    texts = candidates.select("doc_id", "text").join(waiting.select("doc_id", "label").distinct(), "doc_id")
+    sets = with_computed(texts, F.col("text"), lambda chunk: [shingle_sets(chunk, settings)], "shingles array<bigint>")
+    uses = stage(sets.drop("text")).selectExpr("doc_id", "label", "size(shingles) AS size", "shingles")
+    uses = uses.withColumn("shingle", F.explode("shingles")).drop("shingles")
+    holders = uses.groupBy("shingle").agg((F.min("label") < F.max("label")).alias("is_shared"))
+    partner = f"count * {100 + settings.percent} DIV {settings.percent} - size"
+    bounds = stage(
+        uses.join(stage(holders.where("is_shared")), "shingle")
+        .groupBy("doc_id", "size")
+        .count()
+        .withColumn("largest_partner", F.expr(partner))
+        .where(f"100 * largest_partner >= {settings.percent}L * size")
+        .groupBy("doc_id")
+        .agg(F.min("size").alias("size"), F.max("largest_partner").alias("largest_partner"))
+    )
+    sized = with_group_totals(waiting.join(bounds, "doc_id"), ["bucket"], "doc_id", smallest=(F.min, "size"))
+    return sized.where("largest_partner >= smallest").select(*waiting.columns)
+
+
+def _seats_across_blocks(waiting: DataFrame) -> DataFrame:
+    """Seat each document in a ``tile`` with every block that holds a bucket mate it may still have to meet."""
     blocks = stage(
         waiting.groupBy("bucket").agg(
             F.collect_set("block").alias("all_blocks"),
