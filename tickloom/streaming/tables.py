@@ -8,7 +8,6 @@ changes nothing. Like Spark's own checkpoints, this relies on the file system re
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -86,16 +85,23 @@ class AppendTable(_BatchTable):
         """Drop the rows whose ``keys`` an earlier batch appended.
 
         Only the days of ``rows`` are searched, and within them only files that overlap its range of the first key.
-        Older batches are opened only if rows are left after the recent ones.
+        Older batches are not even listed unless rows are left after the recent ones.
         """
-        logged = [(part, number) for part in self._sections(rows) for number in self._batches(part, batch_id)]
-        logged.sort(key=lambda entry: -entry[1])
-        for _, batches in groupby(logged, lambda entry: entry[1] >= batch_id - RECENT_BATCHES):
+        horizon = max(batch_id - RECENT_BATCHES, 0)
+
+        def recent(section: Folder) -> list[int]:
+            return [number for number in range(horizon, batch_id) if (section / f"batch={number}").exists()]
+
+        def older(section: Folder) -> list[int]:
+            return self._batches(section, horizon)
+
+        for batches in [recent] * bool(batch_id) + [older] * bool(horizon):
             low, high = rows.selectExpr(f"min({keys[0]})", f"max({keys[0]})").first()
             if low is None:
                 break
-            known = self._read([f"{part.path}/batch={number}" for part, number in batches])
-            rows = rows.join(known.where(known[keys[0]].between(low, high)), list(keys), "left_anti")
+            if paths := [f"{part.path}/batch={number}" for part in self._sections(rows) for number in batches(part)]:
+                logged = self._read(paths)
+                rows = rows.join(logged.where(logged[keys[0]].between(low, high)), list(keys), "left_anti")
         return rows
 
     def stream(self) -> DataFrame:
