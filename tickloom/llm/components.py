@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.frames import with_group_totals
-from tickloom.workspace import stage
+from tickloom.llm.staging import stage
 
 
 def connected_components(links: DataFrame) -> DataFrame:

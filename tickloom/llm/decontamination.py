@@ -18,10 +18,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm.alignment import GAP, MATCH, Alignment, align
-from tickloom.llm.frames import Results, stored, unused_name, with_lookup
+from tickloom.llm.frames import Results, unused_name, with_lookup
+from tickloom.llm.staging import stage, stored
 from tickloom.llm.tasks import chunks, share, valid_text, with_computed
 from tickloom.llm.words import Words, lists_of, offsets_of, ranges, tuple_hashes
-from tickloom.workspace import stage
 
 _NOT_ALPHANUMERIC = r"[^\pL\pN]+"
 _DOCUMENT = ("doc_id", "text_hash")

@@ -3,32 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from contextvars import copy_context
-from functools import wraps
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.workspace import scratch_scope, stage
-
 SALTS = 256
 
 Results = Callable[[Column], Mapping[str, Column]]
 Total = tuple[Callable[[Column | str], Column], Column | str]
 
 
-def stored(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Make a function stage its result, and then remove the tables that it staged on the way there."""
-
-    @wraps(compute)
-    def run(*arguments, **options) -> DataFrame:
-        outside = copy_context()
-        with scratch_scope():
-            return outside.run(stage, compute(*arguments, **options))
-
-    return run
-
-
 def unused_name(rows: DataFrame, name: str = "_result") -> str:
     taken = {column.lower() for column in rows.columns}
     while name in taken:

@@ -8,9 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.llm.frames import stored, with_group_totals, with_lookup
+from tickloom.llm.frames import with_group_totals, with_lookup
+from tickloom.llm.staging import stage, stored
 from tickloom.llm.suffix_array import build_suffix_array, longest_earlier_matches
-from tickloom.workspace import stage
 
 _DOCUMENT = ("doc_id", "text_hash")
 # A line break before a line that is not blank, so that blank lines stay with the line above them.

@@ -24,10 +24,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.components import connected_components
-from tickloom.llm.frames import stored, with_group_totals, with_lookup
+from tickloom.llm.frames import with_group_totals, with_lookup
 from tickloom.llm.minhash import Similarity, Verifier, shingle_sets, sketch
+from tickloom.llm.staging import stage, stored
 from tickloom.llm.tasks import valid_text, with_computed
-from tickloom.workspace import stage
 
 BLOCK_BYTES = 3 << 20
 # Documents that are kept together fill at most this share of a block, so that blocks stay even.

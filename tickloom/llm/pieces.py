@@ -70,7 +70,6 @@ class Codec:
 
     def __init__(self, model: PieceModel):
         self._model = model
-        self._lockstep = LockstepSearch(model)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         data, offsets = bytes_of(self._normalised(texts.fill_null("").cast(pa.string())))
@@ -115,6 +114,10 @@ class Codec:
         places = np.where(is_long, len(short) + np.cumsum(is_long), np.cumsum(~is_long)) - 1
         return pa.concat_arrays([short, pa.array(long, short.type)]).take(places)
 
+    @cached_property
+    def _lockstep(self) -> LockstepSearch:
+        return LockstepSearch(self._model)
+
     @cached_property
     def _separable(self) -> np.ndarray:
         """For each pair of bytes, whether it lies between two characters and in no piece."""

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm.frames import salt, with_group_totals
-from tickloom.workspace import stage
+from tickloom.llm.staging import stage
 
 _SUFFIX = ("position", "remaining", "ranks", "firsts")
 

@@ -9,9 +9,9 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.frames import stored, with_lookup
+from tickloom.llm.frames import with_lookup
+from tickloom.llm.staging import stage, stored
 from tickloom.sources.tables import empty_table
-from tickloom.workspace import stage
 
 ALLOW, BLOCK = "allow", "block"
 RULE_SCHEMA = "tokens array<string>, verdict string, confidence double, support double"
