@@ -35,8 +35,8 @@ class RecurrentModel:
     """The network knows ``words`` words in ``classes`` classes and has ``hidden`` units.
 
     Every training text is learned once, in one of ``phases``. A phase trains one replica of the model for every
-    ``replica_tokens`` tokens and averages them. The counts of ``listed_words`` words are broadcast and all others
-    joined, which changes no result.
+    ``replica_tokens`` tokens and averages them. The counts of at most ``listed_words`` words, from which the
+    network's are taken, are broadcast; all others are joined.
     """
 
     words: int = 4096
@@ -138,8 +138,10 @@ def _token_counts(texts: DataFrame) -> DataFrame:
 def _summarise(counts: DataFrame, listed_words: int) -> Unigrams:
     totals = counts.selectExpr("sum(if(word = '', n, 0))", "sum(if(word = '', 0, n))", "count_if(word != '')").first()
     listable = counts.where(F.octet_length("word").between(1, _LONGEST_LISTED_WORD))
-    # Stored first, so that the partitions' best rows are merged on an executor.
-    top = stage(listable.orderBy(F.desc("n"), "word").limit(listed_words)).toArrow()
+    # A top-k of the words would gather k of them from every partition, while distinct counts are few.
+    levels = listable.groupBy("n").count().orderBy(F.desc("n")).limit(listed_words).toArrow()
+    fitting = levels["n"].to_numpy()[np.cumsum(levels["count"].to_numpy()) <= listed_words]
+    top = listable.where(F.col("n") >= int(fitting.min(initial=np.iinfo(np.int64).max))).toArrow()
     top = top.sort_by([("n", "descending"), ("word", "ascending")])
     return Unigrams(top["word"].combine_chunks(), top["n"].to_numpy(), *(total or 0 for total in totals))
 
