@@ -18,15 +18,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm.alignment import GAP, MATCH, Alignment, align
+from tickloom.llm.bloom import bloom_filter
 from tickloom.llm.frames import Results, unused_name, with_lookup
 from tickloom.llm.staging import stage, stored
-from tickloom.llm.tasks import chunks, share, valid_text, with_computed
+from tickloom.llm.tasks import chunks, valid_text, with_computed
 from tickloom.llm.words import Words, lists_of, offsets_of, ranges, tuple_hashes
 
 _NOT_ALPHANUMERIC = r"[^\pL\pN]+"
 _DOCUMENT = ("doc_id", "text_hash")
-# A Bloom filter has 2**18 to 2**23 words of 64 bits, which is at most 64 MB.
-_FILTER_BITS = (18, 23)
 
 
 @dataclass(frozen=True)
@@ -78,36 +77,10 @@ def _with_leaks(docs: DataFrame, items: DataFrame, settings: Matching, results:
 def _leaks(texts: DataFrame, items: DataFrame, settings: Matching) -> DataFrame:
     items = stage(_hashed_items(items, settings))
     seeds = stage(_rare_seeds(items, texts, settings))
-    passages = stage(_passages(texts, _bloom_filter(seeds.select("seed")), _reach(items), settings))
+    passages = stage(_passages(texts, bloom_filter(seeds.select("seed")), _reach(items), settings))
     return _leaks_by_document(_aligned(_seeded_pairs(passages, seeds, items)), settings)
 
 
-class BloomFilter:
-    """A set of 64-bit hashes with false positives. A hash sets two bits of the word that its leading bits pick."""
-
-    def __init__(self, bits: int, positions: np.ndarray, words: np.ndarray):
-        self._shift = np.uint64(64 - bits)
-        self._words = np.zeros(1 << bits, np.uint64)
-        self._words[positions] = words.view(np.uint64)
-
-    def find(self, hashes: np.ndarray) -> np.ndarray:
-        """The positions of the hashes that may be in the set."""
-        words = self._words.take((hashes >> self._shift).view(np.int64))
-        first = np.flatnonzero(words >> (hashes & np.uint64(63)) & np.uint64(1))
-        return first[words[first] >> (hashes[first] >> np.uint64(6) & np.uint64(63)) & np.uint64(1) > 0]
-
-
-def _bloom_filter(hashes: DataFrame) -> Broadcast:
-    bits = min(max(hashes.count().bit_length(), _FILTER_BITS[0]), _FILTER_BITS[1])
-    words = (
-        hashes.toDF("hash")
-        .groupBy(F.shiftrightunsigned("hash", 64 - bits))
-        .agg(F.expr("bit_or(shiftleft(1L, int(hash & 63)) | shiftleft(1L, int(shiftright(hash, 6) & 63)))"))
-        .toArrow()
-    )
-    return share(hashes.sparkSession, BloomFilter(bits, *(column.to_numpy() for column in words.columns)))
-
-
 def _split(texts: pa.Array) -> Words:
     return Words.of(texts).folded(_NOT_ALPHANUMERIC)
 
@@ -153,7 +126,7 @@ def _rare_seeds(items: DataFrame, texts: DataFrame, settings: Matching) -> DataF
     """``item`` and ``seed``."""
     words = items.select("item", F.posexplode(F.arrays_zip("item_words", "ngrams")).alias("offset", "at"))
     words = words.selectExpr("item", "offset", "at.item_words AS word", "at.ngrams AS seed")
-    counts = stage(_word_counts(texts, _bloom_filter(words.select("word"))))
+    counts = stage(_word_counts(texts, bloom_filter(words.select("word"))))
     total = counts.where("word IS NULL").agg(F.sum("n")).first()[0] or 0
 
     in_item = Window.partitionBy("item")

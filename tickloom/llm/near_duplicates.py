@@ -18,20 +18,24 @@ size, where ``minhash.Verifier`` goes through their candidates:
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.llm.bloom import with_likely
 from tickloom.llm.components import connected_components
 from tickloom.llm.frames import with_group_totals, with_lookup
 from tickloom.llm.minhash import Similarity, Verifier, shingle_sets, sketch
 from tickloom.llm.staging import stage, stored
-from tickloom.llm.tasks import valid_text, with_computed
+from tickloom.llm.tasks import chunks, valid_text, with_computed
 
 BLOCK_BYTES = 3 << 20
 # Documents that are kept together fill at most this share of a block, so that blocks stay even.
 _CLIQUE_SHARE = 0.25
+_SHINGLES_AT_ONCE = 1 << 20
 
 
 def near_duplicate_groups(
@@ -77,10 +81,11 @@ def _roots(sketches: DataFrame, texts: DataFrame, settings: Similarity, block_by
 
 def _shared_buckets(sketches: DataFrame) -> DataFrame:
     """Each ``doc_id`` in a ``bucket`` whose ``count`` is above 1; its ``centrality`` is the sum of those counts."""
-    entries = sketches.select("doc_id", F.explode("buckets").alias("bucket"))
-    crowded = stage(entries.groupBy("bucket").count().where("count > 1"))
+    crowded = stage(sketches.select(F.explode("buckets").alias("bucket")).groupBy("bucket").count().where("count > 1"))
     per_document = (
-        entries.join(crowded, "bucket")
+        with_likely(sketches, F.col("buckets"), crowded.select("bucket"))
+        .select("doc_id", F.explode("likely").alias("bucket"))
+        .join(crowded, "bucket")
         .groupBy("doc_id")
         .agg(F.sum("count").alias("centrality"), F.collect_set(F.struct("bucket", "count")).alias("buckets"))
     )
@@ -120,10 +125,12 @@ def _candidates(members: DataFrame, texts: DataFrame, settings: Similarity, cliq
         .groupBy("doc_id", "centrality")
         .agg(F.collect_list(F.struct("hub", "count")).alias("buckets"))
     )
+    id_hash = F.xxhash64("doc_id")
+    needed = with_likely(texts, F.array(id_hash), members.select(id_hash)).where("size(likely) > 0").drop("likely")
     small_buckets = F.filter("buckets", lambda bucket: bucket["count"] * F.col("load") <= clique_bytes)
     # A signature takes room as well, so that a block of very short texts is bounded too.
     return (
-        hubs.join(texts.where(F.col("text").rlike(r"\S")), "doc_id")
+        hubs.join(needed.where(F.col("text").rlike(r"\S")), "doc_id")
         .withColumn("load", F.octet_length("text") + 4 * settings.hashes)
         .withColumn("hub", F.array_max("buckets.hub")["doc_id"])
         .withColumn("local_hub", F.coalesce(F.array_max(small_buckets["hub"])["doc_id"], "doc_id"))
@@ -153,18 +160,15 @@ def _still_linkable(waiting: DataFrame, candidates: DataFrame, settings: Similar
     """Drop the members that provably have no further link in their bucket.
 
     Sets of sizes a and b reach a similarity t only with t * (a + b) / (1 + t) shingles in common, and a shingle that
-    no waiting text of another component has is not among those. That bounds the size of any partner.
+    no waiting text of another component has is not among those. That bounds the size of any partner. A false
+    positive of the Bloom filter only loosens the bound.
     """
     texts = candidates.select("doc_id", "text").join(waiting.select("doc_id", "label").distinct(), "doc_id")
     sets = with_computed(texts, F.col("text"), lambda chunk: [shingle_sets(chunk, settings)], "shingles array<bigint>")
-    uses = stage(sets.drop("text")).selectExpr("doc_id", "label", "size(shingles) AS size", "shingles")
-    uses = uses.withColumn("shingle", F.explode("shingles")).drop("shingles")
-    holders = uses.groupBy("shingle").agg((F.min("label") < F.max("label")).alias("is_shared"))
-    partner = f"count * {100 + settings.percent} DIV {settings.percent} - size"
+    sets = stage(sets.drop("text").withColumn("size", F.size("shingles")))
+    partner = f"size(likely) * {100 + settings.percent}L DIV {settings.percent} - size"
     bounds = stage(
-        uses.join(stage(holders.where("is_shared")), "shingle")
-        .groupBy("doc_id", "size")
-        .count()
+        with_likely(sets, F.col("shingles"), stage(_shingles_of_several_labels(sets)))
         .withColumn("largest_partner", F.expr(partner))
         .where(f"100 * largest_partner >= {settings.percent}L * size")
         .groupBy("doc_id")
@@ -174,6 +178,25 @@ def _still_linkable(waiting: DataFrame, candidates: DataFrame, settings: Similar
     return sized.where("largest_partner >= smallest").select(*waiting.columns)
 
 
+def _shingles_of_several_labels(sets: DataFrame) -> DataFrame:
+    def label_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk in chunks(batch["shingles"], _SHINGLES_AT_ONCE):
+                lists = batch["shingles"][chunk]
+                labels = np.repeat(batch["label"][chunk].to_numpy(), lists.value_lengths().to_numpy())
+                uses = pa.table({"shingle": lists.flatten(), "label": labels}).group_by("shingle", use_threads=False)
+                yield from uses.aggregate([("label", "min"), ("label", "max")]).to_batches()
+
+    return (
+        sets.select("label", "shingles")
+        .mapInArrow(label_ranges, "shingle bigint, label_min bigint, label_max bigint")
+        .groupBy("shingle")
+        .agg((F.min("label_min") < F.max("label_max")).alias("is_shared"))
+        .where("is_shared")
+        .select("shingle")
+    )
+
+
 def _seats_across_blocks(waiting: DataFrame) -> DataFrame:
     """Seat each document in a ``tile`` with every block that holds a bucket mate it may still have to meet."""
     blocks = stage(
