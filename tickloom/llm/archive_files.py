@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import gzip
 import io
 import posixpath
 import uuid
@@ -15,7 +14,9 @@ from urllib.parse import quote
 from pyarrow.fs import FileSystem
 
 _GZIP_MAGIC = b"\x1f\x8b"
+_GZIP_WINDOW_BITS = 16 + zlib.MAX_WBITS
 _BUFFER_BYTES = 1 << 16
+_INFLATED_AT_ONCE = 1 << 14
 
 
 def _locate(location: str) -> tuple[FileSystem, str]:
@@ -23,11 +24,24 @@ def _locate(location: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(quote(location, safe="/:@"))
 
 
+def _inflated(compressed: BinaryIO) -> Iterator[bytes]:
+    """The content of consecutive gzip members. With one member per record this is much faster than ``gzip.open``."""
+    member = None
+    while data := compressed.read(_INFLATED_AT_ONCE):
+        while data:
+            member = member or zlib.decompressobj(_GZIP_WINDOW_BITS)
+            yield member.decompress(data)
+            data, member = member.unused_data, None if member.eof else member
+    if member:
+        raise zlib.error("the last member is cut off")
+
+
 class _UpToDamage(io.RawIOBase):
     """Decompressed bytes, which end where the compressed ones are cut off or corrupt."""
 
     def __init__(self, compressed: BinaryIO):
-        self._members = gzip.GzipFile(fileobj=compressed, mode="rb")
+        self._pieces = filter(None, _inflated(compressed))
+        self._unread = memoryview(b"")
         self.damaged = False
 
     def readable(self) -> bool:
@@ -35,10 +49,13 @@ class _UpToDamage(io.RawIOBase):
 
     def readinto(self, buffer: memoryview) -> int:
         try:
-            return 0 if self.damaged else self._members.readinto1(buffer)
-        except (EOFError, gzip.BadGzipFile, zlib.error):
+            piece = self._unread or memoryview(next(self._pieces, b""))
+        except zlib.error:
             self.damaged = True
             return 0
+        size = min(len(piece), len(buffer))
+        buffer[:size], self._unread = piece[:size], piece[size:]
+        return size
 
 
 @contextmanager
@@ -66,5 +83,5 @@ def write_archive(folder: str, name: str, records: Iterable[bytes], level: int)
     hidden = posixpath.join(posixpath.dirname(target), f".{uuid.uuid4().hex}.open")
     with files.open_output_stream(hidden, compression=None, buffer_size=_BUFFER_BYTES) as stream:
         for record in records:
-            stream.write(gzip.compress(record, level, mtime=0))
+            stream.write(zlib.compress(record, level, _GZIP_WINDOW_BITS))
     files.move(hidden, target)

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import base64
 import hashlib
 import re
+import string
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -18,6 +18,10 @@ VERSION = b"WARC/1.1"
 HTTP_RESPONSE = "application/http;msgtype=response"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
+_BASE32 = string.ascii_uppercase + "234567"
+_BASE32_PAIRS = [first + second for first in _BASE32 for second in _BASE32]
+_AS_DIGITS = str.maketrans(_BASE32, (string.digits + string.ascii_lowercase)[:32])
+_SHA1_VALUE = re.compile("sha1:([A-Z2-7]{32})")
 _END_OF_HEADERS = re.compile(rb"\r?\n\r?\n")
 _NOT_IN_A_URI = re.compile(r"[\x00-\x20\x7f]")
 _UNKNOWN = ("-", "0.0.0.0", "no-type")
@@ -86,13 +90,15 @@ class WarcRecord:
 
 
 def digest(data: bytes) -> str:
-    return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
+    """The SHA-1 as a header value. Converting through an integer is several times faster than ``base64.b32encode``."""
+    number = int.from_bytes(hashlib.sha1(data).digest())
+    return "sha1:" + "".join([_BASE32_PAIRS[number >> shift & 1023] for shift in range(150, -1, -10)])
 
 
 def hex_digest(labelled: str | None) -> str | None:
     """A base-32 SHA-1 header value as bare hexadecimal; null for a missing value or another algorithm."""
-    match = re.fullmatch("sha1:([A-Z2-7]{32})", labelled or "")
-    return base64.b32decode(match[1]).hex() if match else None
+    match = _SHA1_VALUE.fullmatch(labelled or "")
+    return f"{int(match[1].translate(_AS_DIGITS), 32):040x}" if match else None
 
 
 def read_records(stream: BinaryIO) -> Iterator[WarcRecord]:
