@@ -88,5 +88,14 @@ def test_odd_rows_blank_lines_and_a_large_group_of_copies(cleaned):
     assert keeps_extra_columns(found, "text_hash", "runs")
 
 
+def test_short_lines_between_unique_ones_keep_only_their_first_copy(spark):
+    middles = ["Share this" if n % 3 == 0 else "Ad" if n in (1, 2) else f"middle {n}" for n in range(90)]
+    texts = [f"opening {n}\n{middle}\nending {n}" for n, middle in enumerate(middles)]
+    found = records(remove_repeated_lines(documents(spark, enumerate(texts))), "doc_id")
+    wanted = [f"opening {n}\nending {n}" if middles[n] in middles[:n] else text for n, text in enumerate(texts)]
+    assert [row["text"] for row in found] == wanted
+    assert sum(row["removed_lines"] for row in found) == 30
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_lines(documents(spark, [])).isEmpty()

@@ -19,10 +19,13 @@ _LINE_BREAK = r"\n(?=[ \t\x0B\f\r]*+\S)"
 
 @dataclass(frozen=True)
 class RunSize:
-    """A repeated run is deleted if it has both this many lines and this many characters."""
+    """A repeated run is deleted if it has both this many lines and this many characters.
+
+    By default every repeated run is, because boilerplate is often a single short line.
+    """
 
     min_lines: int = 1
-    min_chars: int = 50
+    min_chars: int = 0
 
 
 def remove_repeated_lines(docs: DataFrame, size: RunSize = RunSize()) -> DataFrame:
