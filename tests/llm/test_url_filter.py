@@ -87,6 +87,29 @@ def test_many_tokens_in_common_do_not_blow_up_the_mining(spark):
     assert {len(rule["tokens"]) for rule in records(mine_rules(frame(spark, LABELLED, rows)))} == {1}
 
 
+def test_late_tokens_make_rules_and_count_against_them(spark):
+    slug = "/".join(f"part{number}" for number in range(40))
+    kinds = [(f"{slug}/casino", "block"), (f"{slug}/offer", "allow"), ("offer", "block")]
+    rows = [{"url": f"http://a.test/{path}/{n}", "verdict": verdict} for path, verdict in kinds for n in range(10)]
+    # Each part also occurs alone, so that no two of them are always together.
+    rows += [{"url": f"http://a.test/{part}", "verdict": "allow"} for part in slug.split("/")]
+    found = bag(records(mine_rules(frame(spark, LABELLED, rows))), "tokens", "verdict", "confidence", "support")
+    wanted = [(["path:casino"], "block"), *((["path:offer", f"path:{part}"], "allow") for part in slug.split("/"))]
+    assert found == sorted(((*rule, 1.0, 10 / 70) for rule in wanted), key=repr)
+
+
+def test_a_rule_has_as_many_tokens_as_it_needs(spark):
+    words = ["buy", "cheap", "fast", "free", "pills"]
+    kinds = [(words, "block"), *((fewer, "allow") for fewer in combinations(words, 4))]
+    rows = [
+        {"url": f"http://a.b.c.d.e.f.g.test/{'-'.join(slug)}/{n}", "verdict": verdict}
+        for slug, verdict in kinds
+        for n in range(5)
+    ]
+    found = bag(records(mine_rules(frame(spark, LABELLED, rows))), "tokens", "verdict")
+    assert found == [([f"path:{word}" for word in words], "block")]
+
+
 def test_empty_tables(spark):
     nothing = frame(spark, LABELLED, [])
     assert filter_urls(nothing, frame(spark, LISTED, []), mine_rules(nothing)).isEmpty()

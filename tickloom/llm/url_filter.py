@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import string
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,21 +18,18 @@ ALLOW, BLOCK = "allow", "block"
 RULE_SCHEMA = "tokens array<string>, verdict string, confidence double, support double"
 
 _URL_PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
-_VERDICT_ITEM = "verdict:"
 
 
 @dataclass(frozen=True)
 class RuleMining:
     """A rule needs ``min_support`` of the labelled URLs, at least ``min_urls`` of them, and ``min_confidence``.
 
-    FP-growth lists every subset of a frequent token set, so it is shown only the ``mined_tokens`` most general
-    tokens of a URL. Matching looks at all tokens.
+    All are counted on every token of a URL, and a rule may have any number of tokens.
     """
 
     min_support: float = 0.005
     min_urls: int = 5
     min_confidence: float = 0.9
-    mined_tokens: int = 10
 
 
 def _url_part(number: int) -> Column:
@@ -88,36 +86,93 @@ def mine_rules(labelled: DataFrame, settings: RuleMining = RuleMining()) -> Data
     Repeated rows count once, and rows with a null not at all. A rule goes if it is no more confident than it would
     be without one of its tokens. Too few labels give no rules.
     """
-    items = F.array_append(F.slice(url_tokens(), 1, settings.mined_tokens), F.concat(F.lit(_VERDICT_ITEM), "verdict"))
-    baskets = stage(labelled.select("url", "verdict").dropna().distinct().select(items.alias("items")))
-    total = baskets.count()
-    if total < max(settings.min_urls, 1):
+    baskets = labelled.select("url", "verdict").dropna().distinct().withColumn("urls", F.lit(1))
+    paths = _merged_paths(baskets.withColumns({"prefix": F.array().cast("array<string>"), "rest": url_tokens()}))
+    total = paths.agg(F.sum("urls")).first()[0] or 0
+    least = max(math.ceil(settings.min_support * total), settings.min_urls, 1)
+    if total < least:
         return empty_table(labelled.sparkSession, RULE_SCHEMA)
 
-    # Half a URL less keeps rounding from asking for one more.
-    miner = FPGrowth(minSupport=max(settings.min_support, (settings.min_urls - 0.5) / total))
-    verdict_item = F.get(F.filter("items", lambda item: item.startswith(_VERDICT_ITEM)), 0)
-    itemsets = stage(
-        miner.fit(baskets).freqItemsets.select(
-            F.sort_array(F.filter("items", lambda item: ~item.startswith(_VERDICT_ITEM))).alias("tokens"),
-            F.substr(verdict_item, F.lit(len(_VERDICT_ITEM) + 1)).alias("verdict"),
-            "freq",
-        )
-    )
-    covers = itemsets.where("verdict IS NULL").select("tokens", F.col("freq").alias("covered"))
     confident = (
-        itemsets.where("verdict IS NOT NULL")
-        .join(covers, "tokens")
+        _grow_patterns(paths, least)
+        .select("tokens", "covered", F.inline("verdicts"))
+        .where(F.col("freq") >= least)
         .selectExpr("tokens", "verdict", "freq / covered AS confidence", f"freq / {total} AS support")
         .where(F.col("confidence") >= settings.min_confidence)
     )
     return _without_redundant(confident)
 
 
+def _grow_patterns(paths: DataFrame, least: int) -> DataFrame:
+    """The token sets that can be a rule, with the number of URLs ``covered`` and their ``verdicts``.
+
+    This is the recursion of FP-growth (Han, Pei and Yin, 2000), with the conditional pattern bases of one depth as
+    rows of one table. Listing every frequent set would take ``2 ** n`` steps for URLs with ``n`` tokens in common.
+    So a set does not grow if its URLs all have one verdict, or if it covers the same URLs without one of its tokens:
+    every larger set is then just as confident with a token less, and no rule is lost.
+    """
+    found, growing = [], None
+    while True:
+        steps = paths.withColumn("token", F.explode("rest")).drop("rest")
+        steps = steps.withColumn("tokens", F.sort_array(F.array_append("prefix", F.col("token"))))
+        frequent = _frequent_sets(steps, least)
+        found.append(stage(frequent if growing is None else _narrower_than_subsets(frequent, growing)))
+        growing = found[-1].where(F.size("verdicts") > 1).select("tokens", "covered")
+        if growing.isEmpty():
+            return reduce(DataFrame.unionByName, found)
+        paths = _conditional_paths(steps.join(growing, "tokens"))
+
+
+def _merged_paths(paths: DataFrame) -> DataFrame:
+    """One numbered row for all URLs of a verdict that hold ``prefix`` and can extend it by the same ``rest``."""
+    merged = paths.groupBy("prefix", "rest", "verdict").agg(F.sum("urls").alias("urls"))
+    return stage(merged.withColumn("path", F.monotonically_increasing_id()))
+
+
+def _frequent_sets(steps: DataFrame, least: int) -> DataFrame:
+    """The token sets that at least ``least`` URLs of one verdict hold."""
+    return (
+        steps.groupBy("tokens", "verdict")
+        .agg(F.sum("urls").alias("freq"))
+        .groupBy("tokens")
+        .agg(F.sum("freq").alias("covered"), F.collect_list(F.struct("verdict", "freq")).alias("verdicts"))
+        .where(F.array_max("verdicts.freq") >= least)
+    )
+
+
+def _narrower_than_subsets(sets: DataFrame, growing: DataFrame) -> DataFrame:
+    """The sets that, whichever token is taken out, leave a growing set which covers more URLs."""
+    return (
+        sets.withColumn("others", _each_without_one_token())
+        .join(growing.selectExpr("tokens AS others", "covered AS wider"), "others")
+        .where("covered < wider")
+        .groupBy("tokens", "covered")
+        .agg(F.first("verdicts").alias("verdicts"), F.count("*").alias("subsets"))
+        .where(F.col("subsets") == F.size("tokens"))
+        .drop("subsets")
+    )
+
+
+def _conditional_paths(steps: DataFrame) -> DataFrame:
+    """Move each token of a path into its prefix. Only more frequent ones remain, so that a set is reached once."""
+    longer = (
+        steps.groupBy("path", "prefix", "verdict", "urls")
+        .agg(F.sort_array(F.collect_list(F.struct("covered", "token")))["token"].alias("rest"))
+        .select("*", F.posexplode("rest").alias("at", "token"))
+        .withColumn("prefix", F.array_append("prefix", F.col("token")))
+        .withColumn("rest", F.slice("rest", F.col("at") + 2, F.size("rest")))
+    )
+    return _merged_paths(longer.where(F.size("rest") > 0))
+
+
+def _each_without_one_token() -> Column:
+    return F.explode(F.transform("tokens", lambda token: F.array_remove("tokens", token)))
+
+
 def _without_redundant(rules: DataFrame) -> DataFrame:
     shorter = rules.selectExpr("tokens AS others", "verdict", "confidence AS rival")
     return (
-        rules.withColumn("others", F.explode(F.transform("tokens", lambda token: F.array_remove("tokens", token))))
+        rules.withColumn("others", _each_without_one_token())
         .join(shorter, ["others", "verdict"], "left")
         .groupBy(*rules.columns)
         .agg(F.max("rival").alias("rival"))
