@@ -53,8 +53,8 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its SentencePiece ids."""
-    return encode_texts(docs).drop("text")
+    """Replace each text by its SentencePiece ids, and say in ``round_trip`` whether they decode to it."""
+    return encode_texts(docs, verify=True).drop("text")
 
 
 STAGES = [

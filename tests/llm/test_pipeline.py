@@ -3,7 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, encode, run
 from tests.llm.corpus import bag, documents, keeps_extra_columns
 from tests.support import arrow_table, deliver, records
 from tickloom.llm.pieces import decode_ids
@@ -57,6 +57,14 @@ def test_each_stage_takes_effect_and_passes_all_columns_on(spark, data_dir):
     assert keeps_extra_columns(decoded, *clashing)
 
 
+def test_encoding_marks_a_text_that_its_ids_do_not_give_back(spark, data_dir):
+    # Made up for the test: the second text holds the sign that SentencePiece takes for a space.
+    docs = documents(spark, [(1, "plain words"), (2, "low\u2581block")])
+    encoded = encode(spark, docs, str(data_dir))
+    assert bag(records(encoded), "doc_id", "round_trip") == [(1, True), (2, False)]
+    assert "text" not in encoded.columns
+
+
 def test_an_empty_table_runs_through_all_stages(spark, data_dir):
     deliver(data_dir, "documents", arrow_table("doc_id bigint, text string, lang string, n_chars bigint", []))
     result = run(spark, str(data_dir))
