@@ -1,17 +1,20 @@
-"""The corpus operators as jobs on a folder of tables: ``documents``, ``pages``, ``labels`` and ``benchmark``."""
+"""The corpus operators as jobs on a folder of the tables that ``tables`` lists."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.llm import decontamination, language_id, line_dedup, lm_scoring, pieces, quality, sharding, url_filter
 from tickloom.llm.archives import Conversion, convert_arc_files
 from tickloom.llm.decision_list import Covering
-from tickloom.llm.frames import in_fold
+from tickloom.llm.frames import in_fold, with_group_totals
+from tickloom.llm.hard_negatives import Mining, mine_hard_negatives
 from tickloom.llm.minhash import Similarity
 from tickloom.llm.near_duplicates import near_duplicate_groups
+from tickloom.llm.personal_data import BASE_KINDS, KINDS, find_personal_data, redact_personal_data
 from tickloom.llm.tables import read_corpus_table
+from tickloom.llm.vector_codes import Compression, encode_vectors, learn_codebooks
 from tickloom.workspace import output_root, stage
 
 # The curated list of the URL job: verdict, host and the beginning of the path.
@@ -115,3 +118,57 @@ def benchmark_leaks(
     """Every document with the benchmark items that it copies."""
     docs, items = (read_corpus_table(spark, data_dir, table) for table in ("documents", "benchmark"))
     return decontamination.flag_contamination(docs, items, matching).select("doc_id", "contaminated", "leaks")
+
+
+def vector_codes(
+    spark: SparkSession, data_dir: str, compression: Compression = Compression(), output_dir: str | None = None
+) -> DataFrame:
+    """Every embedding's code and error, and its label's total error. The codebooks are saved under ``output_dir``."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    codebooks = learn_codebooks(vectors, compression)
+    if output_dir:
+        codebooks.save(spark, f"{output_root(spark, output_dir)}/codebooks")
+    codes = stage(encode_vectors(vectors, codebooks).select("vec_id", "code", "error", F.struct("label").alias("group")))
+    return with_group_totals(codes, ["group"], "vec_id", label_error=(F.sum, "error")).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks.fingerprint()).alias("codebooks_sha256"),
+    )
+
+
+def hard_negatives(
+    spark: SparkSession, data_dir: str, mining: Mining = Mining(), anchor_every: int = 100, noise_every: int = 7
+) -> DataFrame:
+    """Training triplets for the embeddings whose id is a multiple of ``anchor_every``, mined from all of them.
+
+    As label noise, ids that are multiples of ``noise_every`` count for the next of the ten labels; 0 turns that off.
+    """
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    if noise_every:
+        vectors = vectors.withColumn("label", F.expr(f"IF(vec_id % {noise_every} = 0, (label + 1L) % 10, label)"))
+    return mine_hard_negatives(vectors, F.col("vec_id") % anchor_every == 0, mining)
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str, kinds: tuple[str, ...] = KINDS) -> DataFrame:
+    """Where each document holds personal data, with counts and a digest of the kinds that are known by their form."""
+    found = find_personal_data(read_corpus_table(spark, data_dir), kinds)
+
+    def of_kinds(*wanted: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*wanted))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return found.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS),
+        F.sha2(listed(of_kinds(*BASE_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def redacted_documents(spark: SparkSession, data_dir: str, kinds: tuple[str, ...] = KINDS) -> DataFrame:
+    """Every document with placeholders in place of its personal data."""
+    return redact_personal_data(read_corpus_table(spark, data_dir), kinds).select("doc_id", "text", "spans")

@@ -14,5 +14,6 @@ def read_corpus_table(spark: SparkSession, data_dir: str, table: str = "document
     * ``pages``: ``page_id``, ``url``
     * ``labels``: ``doc_id``, ``quality`` (0 or 1)
     * ``benchmark``: ``item_id``, ``text``
+    * ``embeddings``: ``vec_id``, ``embedding``, ``label``
     """
     return spark.read.parquet(table_path(data_dir, table))
