@@ -5,7 +5,7 @@ from __future__ import annotations
 import importlib
 import importlib.util
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from datetime import UTC, datetime, timedelta
 from functools import cache
@@ -64,6 +64,22 @@ def blocks_of(spark: SparkSession, rows: int | None) -> AbstractContextManager:
     return setting(spark, BLOCK_ROWS_SETTING, rows)
 
 
+def crash_after(function: Callable) -> Callable:
+    def crashing(*arguments: object) -> None:
+        function(*arguments)
+        raise OSError("a crash staged by the test")
+
+    return crashing
+
+
+def jobs_so_far(spark: SparkSession) -> int:
+    return spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs()
+
+
+def plan_of(rows: DataFrame) -> str:
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
 def area_under_curve(targets: Sequence[int], scores: Sequence[float]) -> float:
     """By comparing every rise with every non-rise."""
     rose, scores = np.array(targets) == 1, np.array(scores)

@@ -5,7 +5,8 @@ import math
 import pytest
 
 from tests.support import assert_same, at, blocks_of, expected, frame, records
-from tickloom.operators.labels import add_folds, add_random_split, label_candles, label_ticks
+from tickloom.operators.labels import add_folds, add_stratified_split, label_candles, label_ticks
+from tickloom.operators.selection import cut_points
 from tickloom.operators.training_sets import newest_ticks
 from tickloom.plans.datasets import tick_stratified_split
 
@@ -39,7 +40,21 @@ def test_the_random_split_keeps_its_shares_in_every_class_and_day(spark, data_ro
     for _, group in [*rows.groupby("target"), *rows.groupby(rows.ts.dt.date)]:
         for name, share in {"train": 0.7, "val": 0.15, "test": 0.15}.items():
             assert abs((group.split == name).sum() - share * len(group)) <= 1 + 2 * math.sqrt(len(group))
-    assert_same(add_random_split(split.drop("split").repartition(5)), split)
+    for _, group in rows.groupby("target"):
+        assert list(group.split.value_counts()[["train", "val", "test"]]) == pytest.approx(
+            [share * len(group) for share in (0.7, 0.15, 0.15)], abs=1
+        )
+    assert_same(add_stratified_split(split.drop("split").repartition(5)), split)
+
+
+@pytest.mark.parametrize("value", ["xxhash64(id)", "id - 2000", "(id % 3 - 1) * 9223372036854770000 + id"])
+def test_cut_points_equal_those_of_a_full_sort(spark, value):
+    rows = spark.range(5000).selectExpr("CASE WHEN id = 7 THEN 'alone' WHEN id % 4 > 0 THEN 'many' END AS kind", "id")
+    cuts = cut_points(rows, "kind", value, lambda count: [0, count // 3, count - 1])
+    values = rows.selectExpr("kind", value).collect()
+    for kind, count in {"alone": 1, "many": 3749, None: 1250}.items():
+        below = [sum(number < cut for name, number in values if name == kind) for cut in cuts[kind]]
+        assert below == [0, count // 3, count - 1]
 
 
 @pytest.mark.parametrize("block_rows", [None, 4])

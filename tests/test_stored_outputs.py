@@ -110,6 +110,16 @@ def test_a_rerun_on_less_input_returns_only_what_that_input_yields(spark, data_r
     assert expected(job, tmp_path).num_rows < still_stored <= stored
 
 
+@pytest.mark.parametrize(("job", "store"), [("tick_features", "feature_snapshots"), ("ticks_to_bars", "bars")])
+def test_a_backfill_of_one_symbol_keeps_the_others(spark, data_root, tmp_path, job, store):
+    JOBS[job](spark, str(data_root / "sf0.001"), str(tmp_path))
+    before = spark.read.parquet(str(tmp_path / store)).toArrow()
+    ticks = pq.read_table(data_root / "sf0.001" / "market_ticks.parquet").to_pylist()
+    deliver(tmp_path, "market_ticks", [tick for tick in ticks if tick["symbol"] == ticks[0]["symbol"]])
+    JOBS[job](spark, str(tmp_path), str(tmp_path))
+    assert_same(spark.read.parquet(str(tmp_path / store)), before)
+
+
 def test_entities_keep_their_columns_and_may_have_any_id(spark):
     snapshots = frame(spark, "feature_snapshots", [{"snapshot_id": 1, "ts": at(0), "symbol": "A", "features": "{}"}])
     entities = frame(spark, "id string, symbol string, ts timestamp", [{"id": "x", "symbol": "A", "ts": at(1)}])

@@ -11,15 +11,17 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark import SparkContext
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pytest import approx
 
 from tests.support import area_under_curve, assert_same, at, blocks_of, deliver, expected, records, setting
 from tickloom.models import retraining
+from tickloom.models.boosting import Booster
 from tickloom.models.ensemble import MEMBERS, TREE_MEMBERS, Ensemble, train_ensemble
-from tickloom.models.learners import Boosting, NotEnoughData, TrainingRows, tree_budgets, useful_trees
+from tickloom.models.learners import NotEnoughData, assembler, training_rows
 from tickloom.models.per_symbol import SYMBOL_MODELS, score_by_symbol
 from tickloom.models.registry import CANDLE_ENSEMBLE, Registry
+from tickloom.models.trees import Boosting
 from tickloom.models.validation import SEARCH_RANGES, draw_settings
 from tickloom.operators.training_sets import MODEL_INPUTS, candle_examples
 from tickloom.plans import serving, training
@@ -213,11 +215,6 @@ def test_drawn_settings_differ_and_stay_in_range():
     assert all(low <= vars(settings)[name] <= high for settings in drawn for name, (low, high) in SEARCH_RANGES.items())
 
 
-def test_boosting_stops_after_ten_trees_without_gain():
-    assert useful_trees([5, 4, *[4] * 9, 3]) == (12, False)
-    assert useful_trees([5, 4, *[4] * 10, 3]) == (2, True)
-
-
 def test_the_search_marks_the_first_of_the_best_trials(spark, data_dir, monkeypatch):
     monkeypatch.setattr(training, "draw_settings", lambda _: [Boosting(trees=1, max_depth=1), BRIEF, BRIEF])
     trials = table(training.hyperparameter_search(spark, str(data_dir)), "trial")
@@ -256,42 +253,37 @@ def test_training_from_the_feed_uses_the_ticks_of_earlier_runs_too(spark, data_d
     assert scored.select("model_version").distinct().collect() == [("1",)]
 
 
-def test_a_fit_does_not_depend_on_the_number_of_cores(spark, monkeypatch):
+def test_a_forest_does_not_depend_on_the_number_of_cores(spark, monkeypatch):
     rows = spark.range(90_000).selectExpr("id", "hash(id) / 2e9 AS x", "hash(id, 1) / 2e9 AS y")
     rows = rows.selectExpr("*", "int(x + y > hash(id, 2) / 1e9) AS target")
     chances = []
     for cores in (2, 4):
         monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
-        prepared = TrainingRows.of(rows.repartition(cores), ["x", "y"], ["id"])
-        scored = prepared.model(replace(BRIEF, trees=3).fit(prepared)).transform(rows.where("id < 500"))
+        forest = RandomForestClassifier(numTrees=3, seed=1).fit(training_rows(rows.repartition(cores), "xy", ["id"]))
+        scored = forest.transform(assembler("xy").transform(rows.where("id < 500")))
         chances.append([row.probability[1] for row in scored.orderBy("id").collect()])
     assert chances[0] == approx(chances[1], abs=1e-12)
 
 
 @pytest.mark.parametrize(
-    ("job", "learner", "wanted"),
+    ("job", "wanted"),
     [
-        (training.boosted_trees_scores, GBTClassifier, {"maxIter": 200, "maxDepth": 6, "stepSize": 0.05}),
-        (training.random_forest_scores, RandomForestClassifier, {"numTrees": 100, "maxDepth": 10}),
-        (serving.score_tick_stream, GBTClassifier, {"maxIter": 100, "maxDepth": 5, "stepSize": 0.1}),
+        (training.boosted_trees_scores, {"trees": 200, "max_depth": 6, "learning_rate": 0.05, "l1": 0.1, "l2": 1}),
+        (training.random_forest_scores, {"numTrees": 100, "maxDepth": 10}),
+        (serving.score_tick_stream, {"trees": 100, "max_depth": 5, "learning_rate": 0.1}),
     ],
 )
-def test_the_default_settings_reach_the_learner(spark, data_dir, monkeypatch, job, learner, wanted):
-    def show_settings(estimator, _):
-        raise InterruptedError({name: estimator.getOrDefault(name) for name in wanted})
+def test_the_default_settings_reach_the_learner(spark, data_dir, monkeypatch, job, wanted):
+    def show(setting_named):
+        raise InterruptedError({name: setting_named(name) for name in wanted})
 
-    monkeypatch.setattr(learner, "fit", show_settings)
+    monkeypatch.setattr(RandomForestClassifier, "fit", lambda forest, _: show(forest.getOrDefault))
+    monkeypatch.setattr(Booster, "request", lambda booster: show(vars(booster.fit.settings).get))
     with pytest.raises(InterruptedError) as stopped:
         job(spark, str(data_dir))
     assert stopped.value.args == (wanted,)
 
 
-def test_looking_for_the_early_stop_costs_at_most_a_third_more_trees():
-    for trees in range(1, 501):
-        budgets = tree_budgets(trees)
-        assert budgets == sorted(set(budgets)) and budgets[-1] == trees and 3 * sum(budgets) <= 4 * trees
-
-
 def test_nested_fits_respect_the_concurrency_setting(spark):
     running, most = set(), []
 

@@ -1,26 +1,22 @@
-"""The ``pyspark.ml`` learners as this library sets them up, and how their answers are read."""
+"""How examples are prepared for the ``pyspark.ml`` learners, and how a model's answers are read and rated."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
 
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 
 from tickloom.functions.columns import derive
 from tickloom.operators.evaluation import confusion_metrics, roc_auc
-from tickloom.operators.labels import SEED
 from tickloom.workspace import cached, shared_folder
 
 # Fitting takes hundreds of short passes, and scheduling a task costs about as much as this many rows.
 TASK_OVERHEAD_ROWS = 5_000
 MAX_TASK_ROWS = 1_000_000
-PATIENCE = 10
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
@@ -28,97 +24,25 @@ class NotEnoughData(Exception):
     """There is too little history to train on."""
 
 
-@dataclass(frozen=True)
-class TrainingRows:
-    """Examples prepared for many passes: a ``features`` vector and a ``label``, with their lineage cut."""
-
-    rows: DataFrame
-    count: int
-    assembler: VectorAssembler
-
-    @classmethod
-    def of(cls, examples: DataFrame, features: Sequence[str], identity: Sequence[str]) -> TrainingRows:
-        """Spark seeds its draws per partition. Rows are therefore placed and ordered by their ``identity``, in a
-        number of partitions that follows from their count alone, and a fit repeats on any cluster."""
-        shared_folder(examples.sparkSession)
-        count = examples.count()
-        if not count:
-            raise NotEnoughData("No rows are left to fit on.")
-        tasks = max(math.isqrt(count // TASK_OVERHEAD_ROWS), math.ceil(count / MAX_TASK_ROWS))
-        assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-        placed = assembler.transform(examples.repartition(tasks, *identity).sortWithinPartitions(*identity))
-        label = placed.target.cast("double").alias("label", metadata=_TWO_CLASSES)
-        return cls(placed.select("features", label).checkpoint(), count, assembler)
-
-    def model(self, *stages: Transformer) -> PipelineModel:
-        """Fitted stages as a model that takes the feature columns by name."""
-        return PipelineModel([self.assembler, *stages])
-
-
-@dataclass(frozen=True)
-class Boosting:
-    """Settings of gradient-boosted trees. The defaults are those of the tick classifier before any tuning."""
-
-    trees: int = 100
-    max_depth: int = 5
-    learning_rate: float = 0.1
-    min_leaf_weight: int = 3
-    row_share: float = 0.8
-    feature_share: float = 0.8
-    min_split_gain: float = 0.0
-    seed: int = SEED
-
-    def fit(self, training: TrainingRows) -> GBTClassificationModel:
-        return GBTClassifier(
-            maxIter=self.trees,
-            maxDepth=self.max_depth,
-            stepSize=self.learning_rate,
-            minInstancesPerNode=self.min_leaf_weight,
-            subsamplingRate=self.row_share,
-            featureSubsetStrategy=str(float(self.feature_share)),
-            # The setting is a gain in total loss, while Spark measures gain per row.
-            minInfoGain=self.min_split_gain / training.count,
-            checkpointInterval=5,
-            seed=self.seed,
-        ).fit(training.rows)
-
-    def fit_until_stale(self, training: TrainingRows, validation: TrainingRows) -> GBTClassificationModel:
-        """Stop once ten trees in a row have not lowered the validation loss, and drop those ten.
-
-        Spark's own early stop gives up at the first such tree, and a fit cannot be continued. A seeded fit
-        with more trees repeats the shorter one, though, so the stop is first looked for in short trial fits.
-        """
-        for budget in tree_budgets(self.trees):
-            model = replace(self, trees=budget).fit(training)
-            useful, stopped = useful_trees(model.evaluateEachIteration(validation.rows))
-            if stopped:
-                break
-        return _first_trees(model, useful, training)
-
-
-def tree_budgets(trees: int) -> list[int]:
-    """Up to two trial sizes that together cost at most a third of the full fit, and then the full size."""
-    first, allowance = 3 * PATIENCE, trees // 3
-    trials = [first, allowance - first] if allowance >= 3 * first else [first] if allowance >= first else []
-    return [*trials, trees]
-
-
-def useful_trees(losses: Sequence[float], patience: int = PATIENCE) -> tuple[int, bool]:
-    """The number of trees with the lowest loss before patience runs out, and whether it did."""
-    best = 0
-    for index, loss in enumerate(losses):
-        if loss < losses[best]:
-            best = index
-        elif index - best >= patience:
-            return best + 1, True
-    return best + 1, False
-
-
-def _first_trees(model: GBTClassificationModel, count: int, training: TrainingRows) -> GBTClassificationModel:
-    """Shorten a model through its public JVM constructor, which PySpark does not wrap."""
-    construct = training.rows.sparkSession._jvm.org.apache.spark.ml.classification.GBTClassificationModel
-    fitted = model._java_obj
-    return GBTClassificationModel(construct(model.uid, fitted.trees()[:count], fitted.treeWeights()[:count]))
+def assembler(features: Sequence[str]) -> VectorAssembler:
+    """The first stage of every model, which lets it take the feature columns by name."""
+    return VectorAssembler(inputCols=list(features), outputCol="features")
+
+
+def training_rows(examples: DataFrame, features: Sequence[str], identity: Sequence[str]) -> DataFrame:
+    """Examples prepared for many passes: a ``features`` vector and a ``label``, with their lineage cut.
+
+    Spark seeds its draws per partition. Rows are therefore placed and ordered by their ``identity``, in a
+    number of partitions that follows from their count alone, and a fit repeats on any cluster.
+    """
+    shared_folder(examples.sparkSession)
+    count = examples.count()
+    if not count:
+        raise NotEnoughData("No rows are left to fit on.")
+    tasks = max(math.isqrt(count // TASK_OVERHEAD_ROWS), math.ceil(count / MAX_TASK_ROWS))
+    placed = assembler(features).transform(examples.repartition(tasks, *identity).sortWithinPartitions(*identity))
+    label = placed.target.cast("double").alias("label", metadata=_TWO_CLASSES)
+    return placed.select("features", label).checkpoint()
 
 
 def importances(model: Transformer, features: Sequence[str]) -> dict[str, float]:

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickloom.functions.columns import derive, project, summarize
 from tickloom.functions.numeric import double
 from tickloom.operators.candle_indicators import CANDLE_ORDER
 from tickloom.operators.live_indicators import TICK_ORDER
+from tickloom.operators.selection import cut_points
 from tickloom.operators.series import Series
+from tickloom.workspace import stage
 
 HORIZON = 4
 SEED = 42
@@ -55,14 +58,19 @@ def add_time_split(rows: DataFrame, series: Series, source: DataFrame) -> DataFr
     )
 
 
-def add_random_split(rows: DataFrame, row_id: str = "tick_id", seed: int = SEED) -> DataFrame:
-    """Add ``split``, drawn 70/15/15 from a hash of the row's id.
+def add_stratified_split(rows: DataFrame, row_id: str = "tick_id", seed: int = SEED) -> DataFrame:
+    """Stage the rows and add ``split``, which divides each ``target`` 70/15/15 at random, to within one row.
 
-    The draw ignores label, time and file layout, so every class and every day is divided in the same
-    shares up to sampling error, a row keeps its split as the table grows, and nothing is shuffled.
+    A class is put in the order of a hash of its distinct ids, and cut where its shares end. The cuts are selected by
+    counting, so no row is sorted or shuffled, and neither time nor file layout has a say.
     """
-    draw = f"pmod(xxhash64({row_id}, {seed}), 100)"
-    return derive(rows, split=f"CASE WHEN {draw} < 70 THEN 'train' WHEN {draw} < 85 THEN 'val' ELSE 'test' END")
+    rows, draw = stage(rows), f"xxhash64({row_id}, {seed})"
+    cuts = cut_points(rows, "target", draw, lambda count: [70 * count // 100, 85 * count // 100])
+    split = F.lit(None).cast("string")
+    for target, (val_from, test_from) in cuts.items():
+        of_class = F.when(F.expr(draw) < val_from, "train").when(F.expr(draw) < test_from, "val").otherwise("test")
+        split = F.when(F.col("target").eqNullSafe(target), of_class).otherwise(split)
+    return rows.withColumn("split", split)
 
 
 def add_folds(rows: DataFrame, order: tuple[str, ...], folds: int = FOLDS) -> DataFrame:

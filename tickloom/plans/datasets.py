@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.functions.columns import project
 from tickloom.operators.candle_indicators import Periods
-from tickloom.operators.labels import HORIZON, SEED, add_random_split, class_balance, label_candles, label_ticks
+from tickloom.operators.labels import HORIZON, SEED, add_stratified_split, class_balance, label_candles, label_ticks
 from tickloom.operators.training_sets import candle_examples, newest_ticks, tick_examples
 from tickloom.sources.sinks import publish
 from tickloom.sources.tables import read_table
@@ -33,7 +33,7 @@ def tick_direction_labels(
 def tick_stratified_split(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Split labelled ticks 70/15/15 at random, with the same share of rises in each part."""
     labelled = label_ticks(read_table(spark, data_dir, "market_ticks"))
-    return add_random_split(labelled.select("tick_id", "target"), seed=seed)
+    return add_stratified_split(labelled.select("tick_id", "target"), seed=seed)
 
 
 def candle_direction_labels(

@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.functions.columns import project
 from tickloom.functions.timing import TIMEFRAMES
 from tickloom.operators.bars import OHLCV, resample_all, tick_pieces
-from tickloom.operators.feature_store import decode_snapshots, snapshot_columns
+from tickloom.operators.feature_store import snapshot_columns
 from tickloom.operators.history_indicators import BAND_FEATURES, MOMENTUM_FEATURES, history_features
 from tickloom.operators.live_indicators import QUOTE_FEATURES, add_quote_features, live_features
 from tickloom.operators.smoothing import MACD_COLUMNS
 from tickloom.operators.training_sets import serving_skew
-from tickloom.sources.sinks import read_days, write_by_day
-from tickloom.sources.tables import SCHEMAS, read_table
-from tickloom.workspace import output_root
+from tickloom.sources.sinks import upsert_by_day
+from tickloom.sources.tables import read_table
+from tickloom.workspace import output_root, stage
 
 _IDENTITY = ("tick_id", "symbol", "ts")
 
@@ -26,12 +26,12 @@ def _live(spark: SparkSession, data_dir: str, *features: str) -> DataFrame:
 def tick_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Backfill the 25 live features of every archived tick, and store them as snapshots by day.
 
-    The days that the archive has are replaced and returned; other days in the store stay as they are.
+    A symbol's days that the archive has are replaced and returned; other days and symbols stay as they are.
     """
-    ticks = read_table(spark, data_dir, "market_ticks")
+    features = stage(live_features(read_table(spark, data_dir, "market_ticks")))
     path = f"{output_root(spark, output_dir)}/feature_snapshots"
-    write_by_day(live_features(ticks), path, ["symbol", "ts"], **snapshot_columns())
-    return decode_snapshots(read_days(ticks, path, SCHEMAS["feature_snapshots"]))
+    upsert_by_day(project(features, **snapshot_columns()), path, ["symbol"], ["symbol", "ts"])
+    return features
 
 
 def tick_quote_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,11 +97,10 @@ def training_serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:
 def ticks_to_bars(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Resample the archive to bars of all six timeframes, and store them by timeframe and day.
 
-    The days that the archive has are replaced and returned; other days in the store stay as they are.
+    A symbol's days that the archive has are replaced and returned; other days and symbols stay as they are.
     """
     ticks = read_table(spark, data_dir, "market_ticks")
     bars = resample_all(tick_pieces(ticks), list(TIMEFRAMES))
-    bars = project(bars, "symbol", "timeframe", "ts", *OHLCV, tick_count="pieces")
-    path = f"{output_root(spark, output_dir)}/bars"
-    write_by_day(bars, path, ["symbol", "ts"], within=["timeframe"])
-    return read_days(ticks, path, bars.schema.toNullable().toDDL())
+    bars = stage(project(bars, "symbol", "timeframe", "ts", *OHLCV, tick_count="pieces"))
+    upsert_by_day(bars, f"{output_root(spark, output_dir)}/bars", ["symbol"], ["symbol", "ts"], within=["timeframe"])
+    return bars

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
-from threading import BoundedSemaphore
+from threading import BoundedSemaphore, RLock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -18,6 +19,7 @@ CONCURRENT_FITS_SETTING = "spark.tickloom.concurrentFits"
 # A fit is a long chain of short jobs, so it takes a number of them to keep the executors busy.
 CONCURRENT_FITS = 12
 _slots_by_limit: dict[int, BoundedSemaphore] = {}
+_changing_settings = RLock()
 
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -40,10 +42,29 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+@contextmanager
+def settings_in_force(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for a step that has no option for them, and then put them back as they were."""
+    with _changing_settings:
+        earlier = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in earlier.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
+
+
+def side_by_side(
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_most: int | None = None
+) -> list[Result]:
     """Submit the Spark jobs of independent pieces of work at once, so that they share the cluster."""
     items = list(items)
-    with ThreadPoolExecutor(max(1, len(items))) as pool:
+    with ThreadPoolExecutor(at_most or max(1, len(items))) as pool:
         pending = [pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in pending]
 

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
-from pyspark.sql.types import StructType
 
-from tickloom.functions.columns import derive, project
+from tickloom.functions.columns import derive
 from tickloom.functions.timing import utc_day
-from tickloom.workspace import estimated_bytes
+from tickloom.sources.tables import arrow_schema
+from tickloom.workspace import Folder, estimated_bytes
 
 SMALL_WRITE_BYTES = 128 * 2**20
 
@@ -31,23 +33,27 @@ def clustered(rows: DataFrame, partition_by: Sequence[str], sort_by: Sequence[st
     return gathered.sortWithinPartitions(*partition_by, *sort_by)
 
 
-def write_by_day(
-    rows: DataFrame, path: str, sort_by: Sequence[str | Column], within: Sequence[str] = (), **encoding: str
-) -> None:
-    """Store rows by the columns ``within`` and the UTC ``day`` of ``ts``, in few, sorted files.
-
-    With ``encoding``, those formulas are stored instead of the columns; they are applied after the shuffle.
-    """
+def write_by_day(rows: DataFrame, path: str, sort_by: Sequence[str | Column], within: Sequence[str] = ()) -> None:
+    """Store rows by the columns ``within`` and the UTC ``day`` of ``ts``, in few, sorted files."""
     folders = [*within, "day"]
-    arranged = clustered(derive(rows, day=utc_day("ts")), folders, sort_by)
-    replace_partitions(project(arranged, *folders, **encoding) if encoding else arranged, path, folders)
+    replace_partitions(clustered(derive(rows, day=utc_day("ts")), folders, sort_by), path, folders)
+
 
+def upsert_by_day(
+    rows: DataFrame, path: str, keys: Sequence[str], sort_by: Sequence[str | Column], within: Sequence[str] = ()
+) -> None:
+    """As ``write_by_day``, but of a day only the stored rows with the same ``keys`` as a new one are replaced.
 
-def read_days(source: DataFrame, path: str, schema: str) -> DataFrame:
-    """The days of a ``write_by_day`` table on which ``source`` has rows. Other runs may have stored other days."""
-    days = [day for (day,) in source.selectExpr(f"string({utc_day('ts')})").distinct().collect()]
-    stored = source.sparkSession.read.schema(f"{schema}, day string").parquet(path)
-    return stored.where(stored.day.isin(days)).select(*StructType.fromDDL(schema).names)
+    Unless the table is new, ``rows`` are read twice and so should be stored themselves.
+    """
+    spark, folders = rows.sparkSession, [*within, "day"]
+    if Folder(spark, path).partitions(folders[0]):
+        new = derive(rows, day=utc_day("ts"))
+        days = [day for (day,) in new.select("day").distinct().collect()]
+        stored = spark.read.schema(new.schema).parquet(path)
+        others = stored.where(stored.day.isin(days)).join(new.select("day", *keys).distinct(), ["day", *keys], "left_anti")
+        rows = rows.unionByName(others.drop("day"))
+    write_by_day(rows, path, sort_by, within)
 
 
 def read_back(rows: DataFrame, path: str) -> DataFrame:
@@ -59,3 +65,10 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
     """Replace a whole report, and return it as stored."""
     rows.write.mode("overwrite").parquet(path)
     return read_back(rows, path)
+
+
+def write_small_file(folder: Folder, name: str, schema: str, rows: Sequence[Mapping[str, object]]) -> None:
+    """Store a few rows from Python as one Parquet file, without a Spark job. An earlier file of that name stays."""
+    content = pa.BufferOutputStream()
+    pq.write_table(pa.Table.from_pylist(list(rows), arrow_schema(schema)), content)
+    folder.put(f"{name}.parquet", content.getvalue().to_pybytes())

@@ -7,11 +7,15 @@ import re
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
+from typing import TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -60,6 +64,18 @@ def stage(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def measure(rows: DataFrame, write: Callable[[DataFrame], Result], *aggregates: str) -> tuple[Result, tuple]:
+    """Have ``write`` store all rows, and observe aggregates over them on the way, which takes no further job."""
+    observation = Observation()
+    named = {f"measure_{place}": F.expr(aggregate) for place, aggregate in enumerate(aggregates)}
+    written = write(rows.observe(observation, *(column.alias(name) for name, column in named.items())))
+    return written, tuple(map(observation.get.__getitem__, named))
+
+
+def stage_and_measure(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, tuple]:
+    return measure(rows, stage, *aggregates)
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove on exit the tables that were staged inside, so that a long-running job does not pile them up."""
@@ -113,12 +129,34 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._location)
 
+    def names(self) -> list[str]:
+        """The names of the files and folders directly inside."""
+        return [status.getPath().getName() for status in self._files.listStatus(self._location)] if self.exists() else []
+
     def partitions(self, column: str) -> list[str]:
         """The values of the ``column=value`` folders directly inside."""
-        if not self.exists():
-            return []
-        names = (status.getPath().getName() for status in self._files.listStatus(self._location))
-        return [name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}=")]
+        return [name.removeprefix(f"{column}=") for name in self.names() if name.startswith(f"{column}=")]
+
+    def file_sizes(self) -> list[int]:
+        """The bytes of each Parquet file directly inside."""
+        listed = self._files.listStatus(self._location)
+        return [status.getLen() for status in listed if status.getPath().getName().endswith(".parquet")]
+
+    def put(self, name: str, content: bytes) -> None:
+        """Add a small file, which appears whole or not at all. If the name is taken, the earlier file stays."""
+        draft = self / f".{name}-{uuid.uuid4().hex}"
+        with closing(self._files.create(draft._location, False)) as stream:
+            stream.write(content)
+        if not draft.move_to(self / name):
+            draft.remove()
+
+    def move_to(self, target: Folder) -> bool:
+        """Rename in one step, unless something is at the target already."""
+        if self._files.exists(target._location):
+            return False
+        if not self._files.rename(self._location, target._location):
+            raise OSError(f"{self.path} could not be renamed to {target.path}.")
+        return True
 
     def remove(self) -> None:
         self._files.delete(self._location, True)
