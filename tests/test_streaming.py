@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_same, at, blocks_of, deliver, expected, frame, records
+from tests.support import assert_same, at, blocks_of, crash_after, deliver, expected, frame, records
 from tickloom.catalog import JOBS
 from tickloom.operators.asof import newest
 from tickloom.sources.kafka import from_records
@@ -28,6 +28,8 @@ STREAMS = {
     "feed_throughput_stream": ("tick_messages", (), False),
     "tick_feature_stream": ("market_ticks", (), True),
     "online_feature_stream": ("tick_messages", (), True),
+    "live_feature_history": ("tick_messages", ("executed_orders",), True),
+    "expire_online_store": ("tick_messages", (), True),
     "online_store_upsert": ("feature_snapshots", (), False),
     "minute_bar_stream": ("market_ticks", (), False),
     "accuracy_window_stream": ("prediction_log", ("market_ticks",), False),
@@ -36,14 +38,6 @@ STREAMS = {
 }
 
 
-def crash_after(function):
-    def crashing(*arguments):
-        function(*arguments)
-        raise OSError("a crash staged by the test")
-
-    return crashing
-
-
 @pytest.mark.parametrize("job", STREAMS)
 def test_three_deliveries_with_crashes_between(spark, data_root, tmp_path, monkeypatch, job):
     streamed, lookups, in_id_order = STREAMS[job]

@@ -16,7 +16,7 @@ from tickloom.functions.numeric import double, finite, is_finite
 from tickloom.functions.timing import HOUR, floor_time, utc_day
 from tickloom.operators.asof import newest
 from tickloom.operators.series import Series
-from tickloom.workspace import stage
+from tickloom.workspace import stage_and_measure
 
 OBSERVATIONS = ("calculation_latency_seconds", "prediction_latency_seconds", "prediction_confidence", "buffer_size")
 COUNTERS = ("messages_processed_total", "prediction_count")
@@ -32,15 +32,15 @@ class Timed(NamedTuple):
     rows: DataFrame
     row_count: int
     latency_ms: float
+    measures: tuple
 
 
-def timed(rows: DataFrame) -> Timed:
+def timed(rows: DataFrame, *aggregates: str) -> Timed:
+    """Compute and stage the rows; their number and any further aggregates are observed on the way."""
     started = time.perf_counter()
-    computed = stage(rows)
-    elapsed_ms = 1000 * (time.perf_counter() - started)
-    count = computed.count()
-    share = elapsed_ms / max(count, 1)
-    return Timed(derive(computed, latency_ms=double(share)), count, share)
+    computed, (count, *measures) = stage_and_measure(rows, "count(*)", *aggregates)
+    share = 1000 * (time.perf_counter() - started) / max(count, 1)
+    return Timed(derive(computed, latency_ms=double(share)), count, share, tuple(measures))
 
 
 def service_records(rows: DataFrame, service: str, **values: str) -> DataFrame:

@@ -214,3 +214,11 @@ class Series:
         ends = self.block_summary(rows, _carried=f"max_by({value}, {rank})")
         ends = derive(ends, _carried=f"last(_carried, true) {self.earlier_blocks}")
         return derive(self.attach(lagged, ends), **{name: f"coalesce({name}, _carried)"}).drop("_carried")
+
+    def highest(self, rows: DataFrame, value: str, name: str) -> DataFrame:
+        """Add the highest ``value`` from the start of the key up to each row."""
+        climbed = derive(self._shuffled(rows), **{name: f"max({value}) {self.so_far}"})
+        if not self.is_split:
+            return climbed
+        peaks = derive(self.block_summary(rows, _carried=f"max({value})"), _carried=f"max(_carried) {self.earlier_blocks}")
+        return derive(self.attach(climbed, peaks), **{name: f"greatest({name}, _carried)"}).drop("_carried")

@@ -11,17 +11,18 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.functions.columns import derive
-from tickloom.models.learners import Boosting
 from tickloom.models.registry import Registry
 from tickloom.models.tick_classifier import ANSWER_COLUMNS, ANSWER_SCHEMA, Scorer
+from tickloom.models.trees import Boosting
 from tickloom.operators.dashboard import for_publication, key_figures, recommendations, session_summary
 from tickloom.operators.feature_store import lookup_vectors, posted_vectors
 from tickloom.operators.monitoring import daily_latency, histograms, hourly_activity, hourly_increase, timed
 from tickloom.operators.strategy import Strategy
 from tickloom.sources.sinks import publish
-from tickloom.sources.tables import read_table, stream_table
+from tickloom.sources.tables import read_table, stream_in_id_order, stream_table
 from tickloom.streaming.features import FeatureCalculator
 from tickloom.streaming.scoring import LiveStores, LiveSystem, TickScorer
+from tickloom.streaming.stateful import StatefulTrader
 from tickloom.streaming.tables import AppendTable
 from tickloom.workspace import output_root, stage
 
@@ -37,7 +38,7 @@ def _scorer(spark: SparkSession, data_dir: str, root: str, boosting: Boosting) -
 
 def _serve(requests: DataFrame, scorer: Scorer, refusal: int, log_path: str) -> DataFrame:
     """Answer requests, report the time taken per answer, and log those that this model version has not logged yet."""
-    answers, _, latency_ms = timed(scorer.answer(requests))
+    answers, _, latency_ms, _ = timed(scorer.answer(requests))
     answers = derive(answers, status=f"IF(feature_vector IS NULL, {refusal}, {SCORED})")
     scored = derive(answers.where(f"status = {SCORED}"), prediction_id="request_id")
     log.info("Version %d made %d predictions, at %.3f ms each", scorer.version, scored.count(), latency_ms)
@@ -104,6 +105,26 @@ def live_trading_loop(
     return system.bot.orders.read()
 
 
+def stateful_trading_loop(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    strategy: Strategy = Strategy(),
+    boosting: Boosting = Boosting(),
+    files_per_batch: int = 1,
+    state_partitions: int = 0,
+) -> DataFrame:
+    """Trade the exchange's frames in small batches, with buffers and positions in Spark's state store.
+
+    It returns the orders that ``live_trading_loop`` does, at a fraction of the work per batch.
+    """
+    root = output_root(spark, output_dir)
+    scorer = _scorer(spark, data_dir, root, boosting)
+    trader = StatefulTrader(spark, f"{root}/stateful_trader", scorer, strategy, state_partitions)
+    trader.catch_up(stream_in_id_order(spark, data_dir, "ticker_frames", files_per_batch))
+    return trader.orders.read()
+
+
 def live_service_metrics(
     spark: SparkSession,
     data_dir: str,

@@ -12,14 +12,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.functions.columns import project
+from tickloom.functions.columns import derive, project
 from tickloom.operators.feature_store import STORED_FEATURES, features_as_of
 from tickloom.operators.strategy import Strategy
+from tickloom.session import side_by_side
 from tickloom.sources.messages import feed_ticks, published_ticks
-from tickloom.sources.tables import read_table, stream_in_id_order, stream_table
+from tickloom.sources.sinks import publish
+from tickloom.sources.tables import read_table, small_table, stream_in_id_order, stream_table
+from tickloom.streaming.compaction import TARGET_BYTES, Compactor, describe_archive
+from tickloom.streaming.expiry import ExpiringStore, Lifetimes
 from tickloom.streaming.features import FeatureCalculator, FeatureService, SnapshotStore
 from tickloom.streaming.feed import LatencyMonitor, ThroughputMonitor, TickArchiver, TickerPublisher
+from tickloom.streaming.health import StageMonitor, batch_accounts, stage_status
+from tickloom.streaming.stateful import StatefulCalculator
 from tickloom.streaming.trading import TradingBot, TradingStatistics, logged_predictor
+from tickloom.streaming.verdicts import PredictionJudge
 from tickloom.streaming.windows import AccuracyTracker, MinuteBars
 from tickloom.workspace import output_root
 
@@ -42,6 +49,25 @@ def ingest_tick_stream(
     return job.archive.read().withColumnRenamed("tick_id", "message_id").drop(*job.NOT_ARCHIVED)
 
 
+def compact_ingested_ticks(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = 0,
+    target_bytes: int = TARGET_BYTES,
+) -> DataFrame:
+    """Bring the archive of ``ingest_tick_stream`` up to date, compact its closed days, and describe every day.
+
+    Replaced folders of earlier runs are not deleted, but listed in the table ``archiver/released``.
+    """
+    job = TickArchiver(spark, f"{output_root(spark, output_dir)}/archiver")
+    job.catch_up(stream_table(spark, data_dir, "tick_messages", files_per_batch))
+    compactor = Compactor(job.archive, target_bytes)
+    compactor.compact()
+    publish(small_table(spark, "path string", [{"path": path} for path in compactor.release()]), f"{job.folder}/released")
+    return describe_archive(compactor)
+
+
 def tick_latency_monitor(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = 0
 ) -> DataFrame:
@@ -70,6 +96,19 @@ def tick_feature_stream(
     return job.features.read().drop("tick_number")
 
 
+def stateful_feature_stream(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = 1,
+    state_partitions: int = 0,
+) -> DataFrame:
+    """Emit what ``tick_feature_stream`` does in small batches, with each symbol's buffer in Spark's state store."""
+    job = StatefulCalculator(spark, f"{output_root(spark, output_dir)}/stateful_calculator", state_partitions)
+    job.catch_up(stream_in_id_order(spark, data_dir, "market_ticks", files_per_batch))
+    return job.features.read().drop("tick_number")
+
+
 def online_feature_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = 0
 ) -> DataFrame:
@@ -77,6 +116,25 @@ def online_feature_stream(
     return _feature_service(spark, data_dir, output_dir, files_per_batch).entries.read()
 
 
+def expire_online_store(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = 0,
+    lifetimes: Lifetimes = Lifetimes(),
+) -> DataFrame:
+    """Keep an online store that removes expired entries, and return every stay in it, removed or still live."""
+    store = ExpiringStore(spark, f"{output_root(spark, output_dir)}/expiring_store", lifetimes)
+    store.catch_up(stream_in_id_order(spark, data_dir, "tick_messages", files_per_batch))
+    return project(
+        derive(store.removals(), removed="true").unionByName(derive(store.entries(), removed="false")),
+        *("symbol", "entry", "first_message_id", "last_message_id", "writes", "expires_at", "removed"),
+        price="price_current",
+        sma_20="sma_20",
+        buffer_size="buffer_size",
+    )
+
+
 def live_feature_history(
     spark: SparkSession,
     data_dir: str,
@@ -134,6 +192,21 @@ def accuracy_window_stream(
     return job.windows()
 
 
+def judge_prediction_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = 0
+) -> DataFrame:
+    """Follow predictions and ticks, and return each prediction's verdict, or what it is still waiting for.
+
+    Each symbol's latest accuracy and its unjudged predictions are published beside the verdicts.
+    """
+    job = PredictionJudge(spark, f"{output_root(spark, output_dir)}/prediction_judge")
+    streams = (stream_table(spark, data_dir, table, files_per_batch) for table in ("prediction_log", "market_ticks"))
+    job.catch_up(job.merged(*streams))
+    publish(job.accuracy(), f"{job.folder}/accuracy")
+    publish(job.unjudged(), f"{job.folder}/unjudged")
+    return job.verdicts.read().drop("direction")
+
+
 def trading_bot_stream(
     spark: SparkSession,
     data_dir: str,
@@ -158,3 +231,31 @@ def trading_stats_stream(
     job.catch_up(orders.select("order_id", "symbol", "pnl"))
     counts = ("total_trades", "winning_trades", "losing_trades")
     return job.current().select("symbol", *counts, "win_rate", "total_pnl", "max_pnl", "min_pnl", "max_drawdown")
+
+
+def monitored_streams(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int = 0,
+    metrics_table: str | None = None,
+) -> DataFrame:
+    """Run publisher, archiver and calculator side by side, and account for every row that each batch delivered.
+
+    The stages record into ``metrics_table``. Their status and rate are published as ``stage_status``, also if one fails.
+    """
+    root = output_root(spark, output_dir)
+    frames = stream_table(spark, data_dir, "ticker_frames", files_per_batch)
+    topic = stream_in_id_order(spark, data_dir, "tick_messages", files_per_batch)
+    stages = {
+        "publisher": (TickerPublisher(spark, f"{root}/publisher"), frames),
+        "archiver": (TickArchiver(spark, f"{root}/archiver"), topic),
+        "calculator": (FeatureService(spark, f"{root}/feature_service"), topic),
+    }
+    monitor = StageMonitor(spark, metrics_table or f"{root}/stream_metrics")
+    try:
+        with monitor:
+            side_by_side(spark, lambda stage: monitor.start(stage, *stages[stage]).awaitTermination(), stages)
+    finally:
+        publish(stage_status(monitor.metrics()), f"{root}/stage_status")
+    return batch_accounts(monitor.metrics())

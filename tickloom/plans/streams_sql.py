@@ -5,6 +5,7 @@ from tickloom.plans.common_sql import (
     bucket,
     integer,
     json_of,
+    last_of_instant,
     milliseconds,
     number,
     string,
@@ -78,10 +79,14 @@ FROM tick_messages GROUP BY 1"""
 
 TICK_FEATURE_STREAM = live_features("market_ticks", "tick_id")
 
+STATEFUL_FEATURE_STREAM = TICK_FEATURE_STREAM
+
+FEED_TICKS = f"FROM {_MESSAGES} WHERE symbol IS NOT NULL AND price IS NOT NULL"
+
 _DATA_AGE = f"""coalesce(if(has_zone, {milliseconds('"timestamp"', "logged_at")}, 0), 0)"""
 
 ONLINE_FEATURE_STREAM = f"""
-WITH ticks AS (FROM {_MESSAGES} WHERE symbol IS NOT NULL AND price IS NOT NULL)
+WITH ticks AS ({FEED_TICKS})
 SELECT ticks.symbol, message_id, logged_at AS updated_at, logged_at + INTERVAL 1 HOUR AS features_expire_at,
     logged_at + INTERVAL 60 SECONDS AS price_expires_at,
     {_DATA_AGE} AS data_age_ms,
@@ -89,8 +94,25 @@ SELECT ticks.symbol, message_id, logged_at AS updated_at, logged_at + INTERVAL 1
 FROM ticks JOIN ({live_features("ticks", "tick_id")}) AS features USING (tick_id)
 QUALIFY message_id = max(message_id) OVER (PARTITION BY ticks.symbol)"""
 
+EXPIRE_ONLINE_STORE = f"""
+WITH ticks AS ({FEED_TICKS}),
+clocks AS (SELECT DISTINCT message_id AS tick_id, max(logged_at) OVER (ORDER BY message_id) AS clock FROM tick_messages),
+writes AS (
+    SELECT *, ts + to_seconds(lifetime) AS expiry, clock > lag(ts) OVER w + to_seconds(lifetime) AS lapsed
+    FROM ({live_features("ticks", "tick_id")}) JOIN clocks USING (tick_id),
+        (VALUES ('price', 60), ('features', 3600)) AS entries (entry, lifetime)
+    WINDOW w AS (PARTITION BY symbol, entry ORDER BY tick_id)
+)
+SELECT symbol, entry, min(tick_id) AS first_message_id, max(tick_id) AS last_message_id, count(*) AS writes,
+    arg_max(expiry, tick_id) AS expires_at,
+    arg_max(expiry, tick_id) < (SELECT max(logged_at) FROM tick_messages) AS removed,
+    arg_max(price_current, tick_id) AS price, arg_max(sma_20, tick_id) FILTER (entry = 'features') AS sma_20,
+    arg_max(buffer_size, tick_id) FILTER (entry = 'features') AS buffer_size
+FROM (SELECT *, count(*) FILTER (lapsed) OVER (PARTITION BY symbol, entry ORDER BY tick_id) AS stay FROM writes)
+GROUP BY symbol, entry, stay"""
+
 LIVE_FEATURE_HISTORY = f"""
-WITH ticks AS (FROM {_MESSAGES} WHERE symbol IS NOT NULL AND price IS NOT NULL)
+WITH ticks AS ({FEED_TICKS})
 SELECT order_id, orders.symbol, orders.ts, tick_id AS snapshot_id, known_at AS feature_ts,
     features.* EXCLUDE (tick_id, symbol, ts, buffer_size), data_age_ms, tick_id IS NOT NULL AS has_latency
 FROM ({lookup("executed_orders", "ticks", "tick_id", 3600)}) AS orders
@@ -114,6 +136,16 @@ FROM (
 )
 GROUP BY symbol, window_start"""
 
+JUDGE_PREDICTION_STREAM = f"""
+SELECT prediction_id, made.symbol, made.ts,
+    CASE WHEN base.ts IS NULL THEN 'no_base' WHEN later.ts IS NULL THEN 'waiting' ELSE 'judged' END AS status,
+    base.tick_id AS base_tick_id, later.tick_id AS next_tick_id, (later.price > base.price)::INT AS outcome,
+    direction = outcome AS correct
+FROM prediction_log AS made
+ASOF LEFT JOIN {last_of_instant("market_ticks", "tick_id")} AS base ON made.symbol = base.symbol AND made.ts >= base.ts
+ASOF LEFT JOIN (FROM market_ticks QUALIFY tick_id = min(tick_id) OVER (PARTITION BY symbol, ts)) AS later
+    ON made.symbol = later.symbol AND made.ts < later.ts"""
+
 _PRICED_TICKS = f"(SELECT tick_id, symbol, ts, coalesce(price, 0) AS price FROM {_MESSAGES} WHERE symbol IS NOT NULL)"
 
 TRADING_BOT_STREAM = f"""

@@ -23,6 +23,8 @@ from tickloom.sources.market_store import TEXT_LIMITS
 
 SOURCE = "exchange"
 NOT_AN_OBJECT = "payload is not a JSON object"
+# Which of the ``feed_messages`` features can be computed for.
+IS_TICK = "(symbol IS NOT NULL AND price IS NOT NULL)"
 
 # The one-letter key under which a ticker frame carries each field.
 FRAME_KEYS = {
@@ -129,7 +131,12 @@ def archive_ticks(messages: DataFrame) -> DataFrame:
 
 
 def feed_ticks(messages: DataFrame, numbers: tuple[str, ...] = TICK_INPUTS) -> DataFrame:
-    """The messages that name a symbol, read leniently: a field that is not a number is null.
+    """Those ``feed_messages`` that name a symbol."""
+    return feed_messages(messages, numbers).where("symbol IS NOT NULL")
+
+
+def feed_messages(messages: DataFrame, numbers: tuple[str, ...] = TICK_INPUTS) -> DataFrame:
+    """All messages, read leniently: a field that is absent or of the wrong type is null.
 
     ``data_age_ms`` is 0 unless the message's time is readable and has a zone.
     """
@@ -142,7 +149,7 @@ def feed_ticks(messages: DataFrame, numbers: tuple[str, ...] = TICK_INPUTS) -> D
         symbol=as_string(message["symbol"]),
         **{name: as_number(message[name]) for name in numbers},
         data_age_ms=f"coalesce({elapsed_ms(sent, 'logged_at')}, 0)",
-    ).where("symbol IS NOT NULL")
+    )
 
 
 def delivery_latencies(messages: DataFrame) -> DataFrame:

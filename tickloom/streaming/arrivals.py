@@ -8,13 +8,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tickloom.functions.columns import summarize
 from tickloom.streaming.tables import AppendTable
+from tickloom.workspace import stage_and_measure
 
 
 class OutOfOrder(Exception):
     """A row that was never seen came after a higher id, so a job that counts in id order cannot place it."""
 
 
+def without_copies(rows: DataFrame, is_rejected: str) -> tuple[DataFrame, int, int]:
+    """A batch's distinct rows, staged, with the number of rows delivered and that of the distinct rejected ones."""
+    distinct = summarize(rows, rows.columns, _deliveries="count(*)")
+    staged, counts = stage_and_measure(distinct, "coalesce(sum(_deliveries), 0)", f"count_if({is_rejected})")
+    return staged.drop("_deliveries"), *counts
+
+
 def first_deliveries(rows: DataFrame, row_id: str, marks: DataFrame, log: AppendTable, batch_id: int) -> DataFrame:
     """The rows that no earlier batch has logged, in whatever order they come. ``marks`` has a lane and ``last_id``."""
     if not batch_id:

@@ -21,10 +21,10 @@ from tickloom.operators.feature_store import (
 from tickloom.operators.live_indicators import BUFFER_TICKS, LIVE_FEATURE_SCHEMA, TICK_INPUTS, add_live_indicators
 from tickloom.operators.monitoring import service_records, timed
 from tickloom.operators.series import Series
-from tickloom.sources.messages import feed_ticks
+from tickloom.sources.messages import IS_TICK, feed_messages
 from tickloom.sources.tables import SCHEMAS
-from tickloom.streaming.arrivals import in_id_order
-from tickloom.streaming.job import StreamJob
+from tickloom.streaming.arrivals import in_id_order, without_copies
+from tickloom.streaming.job import StreamJob, Tally
 from tickloom.workspace import cached
 
 log = logging.getLogger(__name__)
@@ -46,23 +46,20 @@ class FeatureCalculator(StreamJob):
         self.buffers = self.keyed_table("buffers", f"symbol string, tick_count bigint, ticks array<struct<{tick}>>")
         self.features = self.log_table("features", self.SCHEMA)
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(self.ticks_of(batch)) as arrived:
-            buffers = self.buffers.state(batch_id, like=arrived)
-            marks = project(buffers, "symbol", last_id="ticks[0].tick_id")
-            ticks = in_id_order(arrived, "tick_id", marks, self.features, batch_id)
-            self.publish(self._features(ticks, buffers), batch_id)
-
-            last = newest_per_symbol(ticks, ["tick_id"], BUFFER_TICKS)
-            kept = summarize(last, ["symbol"], ticks=f"collect_list(struct({', '.join(_BUFFERED)}))")
-            counted = summarize(ticks, ["symbol"], tick_count="count(*)")
-            self.buffers.upsert(counted.unionByName(kept, allowMissingColumns=True), batch_id, self._merge_buffers)
-
-    def ticks_of(self, batch: DataFrame) -> DataFrame:
-        return batch.select("symbol", "ts", *_BUFFERED)
-
-    def publish(self, features: DataFrame, batch_id: int) -> None:
-        self.features.append(features, batch_id)
+    def process(self, batch: DataFrame, batch_id: int) -> Tally | None:
+        with cached(batch.select("symbol", "ts", *_BUFFERED)) as arrived:
+            self.features.append(self.calculate(arrived, batch_id), batch_id)
+
+    def calculate(self, arrived: DataFrame, batch_id: int) -> DataFrame:
+        """Advance the buffers by the ticks that are new, and return these ticks' features for the log."""
+        buffers = self.buffers.state(batch_id, like=arrived)
+        marks = project(buffers, "symbol", last_id="ticks[0].tick_id")
+        ticks = in_id_order(arrived, "tick_id", marks, self.features, batch_id)
+        last = newest_per_symbol(ticks, ["tick_id"], BUFFER_TICKS)
+        kept = summarize(last, ["symbol"], ticks=f"collect_list(struct({', '.join(_BUFFERED)}))")
+        counted = summarize(ticks, ["symbol"], tick_count="count(*)")
+        self.buffers.upsert(counted.unionByName(kept, allowMissingColumns=True), batch_id, self._merge_buffers)
+        return self._features(ticks, buffers)
 
     def _features(self, ticks: DataFrame, buffers: DataFrame) -> DataFrame:
         # The newest buffered tick counts for all that the symbol has had, and the others for none.
@@ -98,12 +95,16 @@ class FeatureService(FeatureCalculator):
         self.snapshots = self.log_table("feature_snapshots", SCHEMAS["feature_snapshots"], dated_by="ts")
         self.metrics = self.log_table("metrics", SCHEMAS["performance_metrics"], dated_by="ts")
 
-    def ticks_of(self, batch: DataFrame) -> DataFrame:
-        return feed_ticks(batch).where("price IS NOT NULL").withColumnRenamed("message_id", "tick_id").distinct()
+    def process(self, batch: DataFrame, batch_id: int) -> Tally:
+        messages, delivered, skipped = without_copies(feed_messages(batch), f"NOT {IS_TICK}")
+        ticks = messages.where(IS_TICK).withColumnRenamed("message_id", "tick_id")
+        features, count, latency_ms, _ = timed(self.calculate(ticks, batch_id))
+        self._publish(features, batch_id)
+        log.info("Batch %d: %d messages processed in %.3f s", batch_id, count, count * latency_ms / 1000)
+        return Tally(delivered, count, skipped)
 
-    def publish(self, features: DataFrame, batch_id: int) -> None:
-        features, count, latency_ms = timed(features)
-        super().publish(features, batch_id)
+    def _publish(self, features: DataFrame, batch_id: int) -> None:
+        self.features.append(features, batch_id)
         entries = derive(
             newest(features, ["tick_id"]),
             message_id="tick_id",
@@ -121,7 +122,6 @@ class FeatureService(FeatureCalculator):
             buffer_size="buffer_size",
         )
         self.metrics.append(records, batch_id)
-        log.info("Batch %d: %d messages processed in %.3f s", batch_id, count, count * latency_ms / 1000)
 
     def features_at(self, now: datetime) -> DataFrame:
         """The entries whose features have not expired by ``now``."""

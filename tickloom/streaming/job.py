@@ -1,13 +1,17 @@
 """What all streaming jobs share.
 
-Jobs keep their state in tables and process each micro-batch with the batch operators, rather than in a
-per-key state handler. A handler would get all of a hot symbol's rows in one task; the operators split
-them. The state also stays readable by anyone, and backfills and streams run the same formulas.
+Most jobs keep their state in tables and process each micro-batch with the batch operators, which split a hot
+symbol's rows and so cope with a backlog of any size. The jobs in ``stateful`` use Spark's state store instead, which
+makes a small batch much cheaper.
 """
 
 from __future__ import annotations
 
+import logging
+import time
 from abc import ABC, abstractmethod
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -15,6 +19,21 @@ from pyspark.sql.streaming import StreamingQuery
 from tickloom.streaming.tables import AppendTable, KeyedTable
 from tickloom.workspace import scratch_scope
 
+log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class Tally:
+    """What became of the rows of one batch."""
+
+    rows_in: int
+    accepted: int
+    rejected: int
+
+    @property
+    def redelivered(self) -> int:
+        return self.rows_in - self.accepted - self.rejected
+
 
 class StreamJob(ABC):
     """A job whose checkpoint, state and outputs lie in one folder; on the same folder it resumes."""
@@ -22,24 +41,35 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder)
+        self.recorder: Callable[[int, Tally | None, float], None] | None = None
 
     @abstractmethod
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def process(self, batch: DataFrame, batch_id: int) -> Tally | None:
         """Handle one micro-batch. Handling it again, in whole or in part, must change nothing."""
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(self, stream: DataFrame, every: str | None = None, name: str | None = None) -> StreamingQuery:
         """Process new rows at an interval such as '5 seconds'; without one, stop once caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(self._process_and_tidy).trigger(**trigger)
-        return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
+        return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start(queryName=name)
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process everything that has arrived, and return once it is written."""
         self.start(stream).awaitTermination()
 
     def _process_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
+        started = time.perf_counter()
         with scratch_scope():
-            self.process(batch, batch_id)
+            tally = self.process(batch, batch_id)
+        if self.recorder:
+            self.recorder(batch_id, tally, time.perf_counter() - started)
+
+    @staticmethod
+    def set_aside(table: AppendTable, rejected: DataFrame, batch_id: int) -> int:
+        """Keep rows that cannot be used, warn of them, and return their number."""
+        if count := table.append_counting(rejected, batch_id):
+            log.warning("Batch %d: %d rejected rows set aside in %s", batch_id, count, table.folder.path)
+        return count
 
     def log_table(self, name: str, schema: str, dated_by: str | None = None) -> AppendTable:
         return AppendTable(self.spark, f"{self.folder}/{name}", schema, dated_by)

@@ -7,16 +7,17 @@ changes nothing. Like Spark's own checkpoints, this relies on the file system re
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.functions.columns import derive
-from tickloom.functions.timing import utc_day
+from tickloom.functions.timing import instant, utc_day
 from tickloom.operators.asof import matching, newest
 from tickloom.sources.sinks import clustered, replace_partitions
 from tickloom.sources.tables import empty_table, stream_files
-from tickloom.workspace import Folder, stage
+from tickloom.workspace import Folder, measure, stage
 
 # A keyed table is written whole once in each era of this many batches.
 ERA_BATCHES = 16
@@ -24,6 +25,8 @@ ERA_BATCHES = 16
 KEPT_ERAS = 2
 # Redeliveries are looked for in this many batches before any older one is opened.
 RECENT_BATCHES = 16
+# The file that marks a log as having merged folders.
+_COMPACTED = "_compacted"
 
 
 class _BatchTable:
@@ -36,10 +39,12 @@ class _BatchTable:
         self.dated_by = dated_by
         self._empty = empty_table(spark, schema)
         self.columns = self._empty.columns
+        self._own_batches: set[int] = set()
 
     def next_batch(self) -> int:
         """The batch number for a writer that is not a stream."""
-        return 1 + max((number for part in self._sections() for number in self._batches(part, None)), default=-1)
+        numbers = [number for part in self._sections() for number in self._batches(part, None)]
+        return 1 + max((max(number, ~number) for number in numbers), default=-1)
 
     def _sections(self, touched_by: DataFrame | None = None) -> list[Folder]:
         """The folders that hold batch folders: all of them, or those of the days in ``touched_by``."""
@@ -61,25 +66,95 @@ class _BatchTable:
         reader = self.spark.read.schema(f"{self.schema}, batch bigint").option("basePath", self.folder.path)
         return reader.parquet(*paths).selectExpr(*self.columns, "batch")
 
-    def _write(self, rows: DataFrame, batch_id: int, sort_by: Sequence[str] = ()) -> None:
-        rows = derive(rows.selectExpr(*self.columns), batch=str(batch_id))
+    def _arranged(self, rows: DataFrame, batch: int | str, sort_by: Sequence[str] = ()) -> DataFrame:
+        rows = rows.selectExpr(*self.columns, f"{batch} AS batch")
         if self.dated_by:
-            rows = clustered(derive(rows, day=utc_day(self.dated_by)), ["day"], ["batch", *sort_by])
-        elif sort_by:
-            rows = rows.sortWithinPartitions("batch", *sort_by)
-        replace_partitions(rows, self.folder.path, ["day", "batch"] if self.dated_by else ["batch"])
+            return clustered(derive(rows, day=utc_day(self.dated_by)), ["day"], ["batch", *sort_by])
+        return rows.sortWithinPartitions("batch", *sort_by) if sort_by else rows
+
+    def _write(self, arranged: DataFrame) -> None:
+        replace_partitions(arranged, self.folder.path, ["day", "batch"] if self.dated_by else ["batch"])
 
 
 class AppendTable(_BatchTable):
-    """A log to which each batch adds rows."""
+    """A log to which each batch adds rows.
+
+    Compaction merges a day's batches up to n into a folder with the negative number ``~n``. Readers then pass over the
+    folders that it replaces, so read a compacted log through this class for as long as those are still there.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, dated_by: str | None = None):
+        super().__init__(spark, path, schema, dated_by)
+        self._own_merges: set[str] = set()
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        # Rewriting a finished batch would show its rows to a following stream a second time.
-        if not (self.folder / f"batch={batch_id}").exists():
-            self._write(rows, batch_id)
+        if not self._is_final(batch_id):
+            self.append_batches(rows, batch_id, [batch_id])
+
+    def append_counting(self, rows: DataFrame, batch_id: int) -> int:
+        """Append, and return the number of the batch's rows, which is observed while they are written."""
+        if self._is_final(batch_id):
+            return self.read_batches(self.folder, [batch_id]).count()
+        _, (count,) = measure(self._arranged(rows, batch_id), self._write, "count(*)")
+        self._own_batches.add(batch_id)
+        return count
+
+    def append_batches(self, rows: DataFrame, batch: int | str, numbers: Iterable[int]) -> None:
+        """Add the batches with these ``numbers`` in one write; the formula ``batch`` gives each row's."""
+        self._write(self._arranged(rows, batch))
+        self._own_batches.update(numbers)
+
+    def _is_final(self, batch_id: int) -> bool:
+        """Rewriting a finished batch of an undated log would show its rows to a following stream a second time."""
+        return (self.folder / f"batch={batch_id}").exists()
 
     def read(self) -> DataFrame:
-        return self._read([self.folder.path]).drop("batch") if self.folder.exists() else self._empty
+        if self._was_compacted():
+            return self._read_days(self.days().values())
+        # A compaction may begin this very moment; its folders would repeat rows.
+        return self._read([self.folder.path]).where("batch >= 0").drop("batch") if self.folder.exists() else self._empty
+
+    def read_span(self, start: datetime, end: datetime) -> DataFrame:
+        """The rows of a dated log from ``start`` up to ``end``, which is excluded. No other day is even listed."""
+        first, last = (moment.astimezone(UTC).date() for moment in (start, end))
+        rows = self._read_days(section for day, section in self.days().items() if first <= day <= last)
+        return rows.where(f"{self.dated_by} >= {instant(start)} AND {self.dated_by} < {instant(end)}")
+
+    def _read_days(self, sections: Iterable[Folder]) -> DataFrame:
+        paths = [f"{part.path}/batch={number}" for part in sections for number in self.live_batches(part)]
+        return self._read(paths).drop("batch") if paths else self._empty
+
+    def read_batches(self, section: Folder, numbers: Sequence[int]) -> DataFrame:
+        return self._read([f"{section.path}/batch={number}" for number in numbers]).drop("batch")
+
+    def days(self) -> dict[date, Folder]:
+        """The folder of each day, oldest first."""
+        return {date.fromisoformat(day): self.folder / f"day={day}" for day in sorted(self.folder.partitions("day"))}
+
+    def live_batches(self, section: Folder, before: int | None = None) -> list[int]:
+        """The newest merged folder, if there is one, and the batches after it."""
+        numbers = self._batches(section, before)
+        return [number for number in numbers if number == numbers[0] or number > ~numbers[0]]
+
+    def put_merged(self, draft: Folder, section: Folder, through: int) -> None:
+        """Let a folder with the rows of a day's batches up to ``through`` take their place."""
+        self.folder.put(_COMPACTED, b"")
+        if draft.move_to(merged := section / f"batch={~through}"):
+            self._own_merges.add(merged.path)
+
+    def discard_replaced(self, section: Folder) -> list[str]:
+        """Remove a day's replaced folders if this object wrote them, and return the paths of the others."""
+        numbers, others = self._batches(section, None), []
+        for number in sorted(set(numbers).difference(self.live_batches(section))):
+            folder = section / f"batch={number}"
+            if number in self._own_batches or folder.path in self._own_merges:
+                folder.remove()
+            else:
+                others.append(folder.path)
+        return others
+
+    def _was_compacted(self) -> bool:
+        return (self.folder / _COMPACTED).is_file()
 
     def without_logged(self, rows: DataFrame, keys: Sequence[str], batch_id: int) -> DataFrame:
         """Drop the rows whose ``keys`` an earlier batch appended.
@@ -93,9 +168,9 @@ class AppendTable(_BatchTable):
             return [number for number in range(horizon, batch_id) if (section / f"batch={number}").exists()]
 
         def older(section: Folder) -> list[int]:
-            return self._batches(section, horizon)
+            return self.live_batches(section, horizon)
 
-        for batches in [recent] * bool(batch_id) + [older] * bool(horizon):
+        for batches in [recent] * bool(batch_id) + [older] * bool(horizon or self._was_compacted()):
             low, high = rows.selectExpr(f"min({keys[0]})", f"max({keys[0]})").first()
             if low is None:
                 break
@@ -127,13 +202,13 @@ class KeyedTable(_BatchTable):
     ):
         super().__init__(spark, path, schema, dated_by)
         self.keys = keys
-        self._own_batches: set[int] = set()
 
-    def read(self) -> DataFrame:
-        return self._current(self._sections(), None)
+    def read(self, like: DataFrame | None = None) -> DataFrame:
+        """All rows, or those on the days of ``like`` that agree with one of its rows in the keys that it has."""
+        return self._current(self._sections(like), None, like)
 
     def state(self, batch_id: int, like: DataFrame | None = None) -> DataFrame:
-        """The rows that a batch starts from: all of them, or those with the keys of ``like``."""
+        """The rows that a batch starts from, chosen as by ``read``."""
         return stage(self._current(self._sections(like), batch_id, like)) if batch_id else self._empty
 
     def _live_batches(self, section: Folder, before: int | None) -> list[int]:
@@ -146,7 +221,7 @@ class KeyedTable(_BatchTable):
             return self._empty
         rows = self._read([f"{path}/batch={number}" for path, numbers in live.items() for number in numbers])
         if like is not None:
-            rows = matching(rows, like, self.keys)
+            rows = matching(rows, like, [key for key in self.keys if key in like.columns])
         overwritten = any(len(numbers) > 1 for numbers in live.values())
         return (newest(rows, ["batch"], self.keys) if overwritten else rows).drop("batch")
 
@@ -158,7 +233,7 @@ class KeyedTable(_BatchTable):
         begun = [part for part in sections if _era(batch_id) in map(_era, self._batches(part, batch_id))]
         whole = self._current([part for part in sections if part not in begun], batch_id)
         stored = derive(whole.unionByName(self._current(begun, batch_id, like=changes)), is_new="false")
-        self._write(merge(stored.unionByName(derive(changes, is_new="true"))), batch_id, self.keys)
+        self._write(self._arranged(merge(stored.unionByName(derive(changes, is_new="true"))), batch_id, self.keys))
         self._retire(sections, batch_id)
 
     def _retire(self, sections: Sequence[Folder], batch_id: int) -> None:
@@ -172,5 +247,9 @@ class KeyedTable(_BatchTable):
                     (section / f"batch={number}").remove()
 
 
+def is_merged(number: int) -> bool:
+    return number < 0
+
+
 def _era(batch_id: int) -> int:
     return batch_id // ERA_BATCHES
