@@ -9,6 +9,7 @@ from tickloom.functions.timing import DEFAULT_TIMEFRAME
 from tickloom.operators.bars import OHLCV, candle_pieces, resample, resample_all, tick_pieces
 from tickloom.operators.candle_indicators import Periods, candle_indicators
 from tickloom.operators.smoothing import MACD_COLUMNS
+from tickloom.operators.studies import study_columns
 from tickloom.sources.tables import read_table
 
 
@@ -83,3 +84,18 @@ def bar_features_from_ticks(spark: SparkSession, data_dir: str, periods: Periods
     ticks = read_table(spark, data_dir, "market_ticks")
     bars = resample(tick_pieces(ticks), DEFAULT_TIMEFRAME).select("symbol", "ts", *OHLCV)
     return candle_indicators(bars, kept=("symbol", "ts", "close", "volume"), periods=periods, derived_from=ticks)
+
+
+def column_indicators(
+    spark: SparkSession,
+    data_dir: str,
+    table: str = "candles",
+    key: str = "symbol",
+    order: tuple[str, ...] = ("ts",),
+    columns: tuple[str, ...] = ("close", "high", "volume"),
+    periods: tuple[int, ...] = (200, 30, 7),
+    deviations: float = 2.0,
+) -> DataFrame:
+    """Moving averages, relative strength and Bollinger bands of any numeric columns, each with its own period."""
+    studies = list(zip(columns, periods, strict=True))
+    return study_columns(read_table(spark, data_dir, table), studies, key, order, deviations)

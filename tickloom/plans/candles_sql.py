@@ -82,3 +82,30 @@ GROUP BY 1, 2, 3"""
 
 _QUARTER_HOUR_BARS = f"(FROM ({TICKS_TO_BARS}) WHERE timeframe = '15m')"
 BAR_FEATURES_FROM_TICKS = f"SELECT symbol, ts, close, volume, {FEATURES} FROM ({with_features(_QUARTER_HOUR_BARS)})"
+
+
+
+def _study(column: str, period: int) -> str:
+    return f"""
+    WITH RECURSIVE numbered AS MATERIALIZED (
+        SELECT symbol, ts, {column} AS value, row_number() OVER w AS step, {column} - lag({column}) OVER w AS change
+        FROM candles WINDOW {CANDLE_WINDOW}
+    ), averages AS (
+        SELECT symbol, step, value AS ema FROM numbered WHERE step = 1
+        UNION ALL
+        SELECT numbered.symbol, numbered.step, ema + (value - ema) * 2 / {period + 1}
+        FROM averages JOIN numbered ON numbered.symbol = averages.symbol AND numbered.step = averages.step + 1
+    ), windows AS (
+        SELECT *, avg(value) {last(period)} AS sma, stddev_samp(value) {last(period)} AS deviation,
+            sum(greatest(change, 0)) {last(period)} AS gain, sum(greatest(-change, 0)) {last(period)} AS loss
+        FROM numbered WINDOW {CANDLE_WINDOW}
+    )
+    SELECT symbol, ts, '{column}' AS source_column, {period} AS period, value, sma, ema,
+        100 - 100 / (1 + {quotient("gain", "loss", 100)}) AS rsi,
+        coalesce(sma + 2 * deviation, 0) AS bb_upper, coalesce(sma - 2 * deviation, 0) AS bb_lower,
+        {quotient("400 * deviation", "sma")} AS bb_width,
+        0.5 + {quotient("value - sma", "4 * deviation")} AS bb_position
+    FROM windows JOIN averages USING (symbol, step)"""
+
+
+COLUMN_INDICATORS = " UNION ALL ".join(f"({_study(*pair)})" for pair in (("close", 200), ("high", 30), ("volume", 7)))
