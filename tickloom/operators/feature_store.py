@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from tickloom.functions.columns import derive, derive_once, project
 from tickloom.functions.json_values import JsonObject, as_number, as_string, is_numeric, is_present, to_fields
 from tickloom.functions.timing import HOUR, MINUTE, elapsed_ms, shift
-from tickloom.operators.asof import asof_join, same_names
-from tickloom.operators.live_indicators import INDICATOR_FEATURES, LIVE_FEATURE_SCHEMA, LIVE_FEATURES, QUOTE_FEATURES
+from tickloom.operators.asof import asof_join, row_hash, same_names
+from tickloom.operators.live_indicators import INDICATOR_FEATURES, LIVE_FEATURES, QUOTE_FEATURES
 from tickloom.operators.training_sets import MODEL_INPUTS
 
 FEATURE_LIFETIME = HOUR
@@ -24,12 +24,6 @@ def snapshot_columns(names: Sequence[str] = LIVE_FEATURES) -> dict[str, str]:
     return {"snapshot_id": "tick_id", **same_names("ts", "symbol"), "features": f"to_json(struct({', '.join(names)}))"}
 
 
-def decode_snapshots(snapshots: DataFrame) -> DataFrame:
-    """The live features of snapshots that this library wrote, which need no validation."""
-    features = f"from_json(features, '{LIVE_FEATURE_SCHEMA}')"
-    return snapshots.selectExpr("snapshot_id AS tick_id", "symbol", "ts", f"inline(array({features}))")
-
-
 def _is_usable(field: str) -> str:
     """A number, or one of the spellings of a non-finite one, which the model is given as 0."""
     return f"({is_numeric(field)} OR coalesce({as_string(field)} IN ('nan', 'inf', '-inf'), false))"
@@ -100,8 +94,6 @@ def features_as_of(
     added = {f"{prefix}{name}".lower() for name in ("snapshot_id", "feature_ts", *STORED_FEATURES)}
     if clashes := [name for name in entities.columns if name.lower() in added]:
         raise ValueError(f"The entities have {', '.join(clashes)} already; choose a prefix for the features.")
-    hashable = [name for name, kind in entities.dtypes if "map<" not in kind and "variant" not in kind]
-    identity = ", ".join(f"`{name.replace('`', '``')}`" for name in ([entity_id] if entity_id else hashable))
     document = JsonObject("features", STORED_FEATURES)
     fields = {
         f"{prefix}snapshot_id": "snapshot_id",
@@ -115,7 +107,7 @@ def features_as_of(
         fields,
         decode=document.parse,
         max_age=lifetime,
-        left_id=f"xxhash64({identity})",
+        left_id=row_hash(entities, entity_id),
         left_time=time,
     )
     features = {prefix + name: f"_numbers[{index}]" for index, name in enumerate(STORED_FEATURES)}

@@ -3,7 +3,7 @@
 from tickloom.plans.common_sql import json_of, last_of_instant, milliseconds, number
 from tickloom.plans.ticks_sql import MODEL_INPUTS
 
-_STORED = """price_current price_change_pct volume bid ask spread spread_pct sma_20 ema_12 ema_26 price_vs_sma rsi_14
+STORED_NAMES = """price_current price_change_pct volume bid ask spread spread_pct sma_20 ema_12 ema_26 price_vs_sma rsi_14
     macd macd_signal macd_histogram roc_10 bb_upper bb_middle bb_lower bb_width atr_14 obv volume_sma volume_ratio
     latency_ms data_age_ms""".split()
 
@@ -43,7 +43,7 @@ LEFT JOIN (SELECT snapshot_id, feature_vector FROM ({SERVING_FEATURE_VECTORS}))
 
 POINT_IN_TIME_FEATURES = f"""
 SELECT order_id, symbol, ts, snapshot_id, known_at AS feature_ts,
-    {", ".join(number("document", "$." + name) + " AS " + name for name in _STORED)}
+    {", ".join(number("document", "$." + name) + " AS " + name for name in STORED_NAMES)}
 FROM ({lookup("executed_orders", "feature_snapshots", "snapshot_id", 3600)})
 LEFT JOIN (SELECT snapshot_id, {json_of("features")} AS document FROM feature_snapshots) USING (snapshot_id)"""
 

@@ -1,15 +1,20 @@
-"""Setting up and loading the time-series store."""
+"""Setting up and loading the stored tables, and the jobs that profit from their layout."""
 
 from __future__ import annotations
 
+import hashlib
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.functions.columns import project, summarize
 from tickloom.functions.timing import utc_day
+from tickloom.operators.live_indicators import BUFFER_TICKS, LIVE_FEATURES, TICK_ORDER, add_live_indicators
+from tickloom.operators.profiling import profile_features
 from tickloom.session import side_by_side
 from tickloom.sources.market_store import TABLES, MarketStore
+from tickloom.sources.snapshot_archive import SnapshotArchive
+from tickloom.sources.symbol_index import SymbolIndex
 from tickloom.sources.tables import read_table
 from tickloom.workspace import output_root
 
@@ -28,3 +33,39 @@ def create_market_store(spark: SparkSession, data_dir: str, output_dir: str | No
     return summarize(
         outcomes, ["table_name", "day"], loaded_rows="count_if(loaded)", refused_rows="count_if(NOT loaded)"
     )
+
+
+def indexed_tick_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, table: str | None = None, rebuild: bool = True
+) -> DataFrame:
+    """Index the tick archive by symbol and time as catalog tables, and compute the live features from the index.
+
+    The tables are ``<table>_short`` and ``<table>_long``; by default they are named after their folder.
+    Without ``rebuild`` the index in ``output_dir`` is used as it is.
+    """
+    path = f"{output_root(spark, output_dir)}/tick_index"
+    name = table or f"ticks_{hashlib.sha256(path.encode()).hexdigest()[:12]}"
+    if rebuild:
+        index = SymbolIndex.build(read_table(spark, data_dir, "market_ticks"), name, path, TICK_ORDER)
+    else:
+        index = SymbolIndex.open(spark, name, path)
+    return index.windowed(add_live_indicators, before=BUFFER_TICKS - 1).select("tick_id", "symbol", "ts", *LIVE_FEATURES)
+
+
+def _archived_snapshots(spark: SparkSession, data_dir: str, output_dir: str | None) -> SnapshotArchive:
+    archive = SnapshotArchive(spark, f"{output_root(spark, output_dir)}/snapshot_archive")
+    archive.load(read_table(spark, data_dir, "feature_snapshots"))
+    return archive
+
+
+def audit_feature_snapshots(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the snapshots as variants, and profile each feature per day to show missing, broken or drifting inputs."""
+    return profile_features(_archived_snapshots(spark, data_dir, output_dir).read())
+
+
+def order_feature_lookup(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, features: tuple[str, ...] = ("rsi_14",)
+) -> DataFrame:
+    """Give each executed order the chosen features that were valid at its time, reading only these from the store."""
+    orders = read_table(spark, data_dir, "executed_orders").select("order_id", "symbol", "ts")
+    return _archived_snapshots(spark, data_dir, output_dir).as_of(orders, features)

@@ -1,6 +1,8 @@
-"""What loading the time-series store reports, in DuckDB SQL."""
+"""What the jobs on the stored tables return, in DuckDB SQL."""
 
-from tickloom.plans.common_sql import json_of
+from tickloom.plans.common_sql import json_of, number
+from tickloom.plans.lookups_sql import POINT_IN_TIME_FEATURES, STORED_NAMES
+from tickloom.plans.ticks_sql import TICK_FEATURES
 
 CREATE_MARKET_STORE = f"""
 SELECT table_name, timezone('UTC', ts)::DATE AS day, count(*) FILTER (refused IS NOT TRUE) AS loaded_rows,
@@ -20,3 +22,25 @@ FROM (
     FROM performance_metrics
 )
 GROUP BY ALL"""
+
+INDEXED_TICK_FEATURES = TICK_FEATURES
+
+AUDIT_FEATURE_SNAPSHOTS = f"""
+WITH stored AS (
+    SELECT timezone('UTC', ts)::DATE AS day, {json_of("features")} AS document FROM feature_snapshots
+    WHERE document IS NOT NULL
+), names AS (
+    SELECT unnest(json_keys(document)) AS feature FROM stored UNION SELECT unnest({list(STORED_NAMES)})
+), held AS (
+    SELECT day, feature, json_extract(document, '$."' || feature || '"') AS value,
+        json_type(document, '$."' || feature || '"') AS kind
+    FROM stored, names
+)
+SELECT day, feature, feature IN {tuple(STORED_NAMES)} AS declared, count(*) AS snapshots,
+    count(number) AS numeric_count, count(*) FILTER (kind = 'NULL') AS null_count,
+    count(*) FILTER (kind IS NULL) AS absent_count, snapshots - numeric_count - null_count - absent_count AS other_count,
+    min(number) AS min_value, max(number) AS max_value, avg(number) AS mean_value, stddev_pop(number) AS stddev_value
+FROM (SELECT *, {number("value", "$")} AS number FROM held)
+GROUP BY day, feature"""
+
+ORDER_FEATURE_LOOKUP = f"SELECT order_id, symbol, ts, snapshot_id, rsi_14 FROM ({POINT_IN_TIME_FEATURES})"
