@@ -1,4 +1,5 @@
 import random
+from itertools import chain, product
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -49,14 +50,17 @@ def test_verbatim_and_edited_copies_are_found_and_the_rest_is_left_alone(spark):
         6: (hidden(other, before=300_000), [(2, 1, 300_000, 300_020)]),
         7: (hidden(common), [(3, 1, 30, 42)]),
         8: (hidden(plain_run), [(7, 26 / 80, 30, 43)]),
+        9: (hidden("Who painted Guernica in 1937?".split()), [(4, 1, 30, 35)]),
+        10: (hidden(["two", "words", "and", "alone"]), [(8, 1, 30, 32), (9, 1, 33, 34)]),
         None: (" ".join(other), [(2, 1, 0, 20)]),
         **{1000 + n: (hidden(paraphrase), [(1, 50 / 80, 30, 70)]) for n in range(200)},
     }
-    clean = [hidden(item[:5]), hidden(draw.sample(item, 40)), "too short to tell", " ".join(other[:6])]
+    clean = [hidden(item[:5]), hidden(draw.sample(item, 40)), "who painted Guernica back in 1937", " ".join(other[:6])]
     clean += [" ".join(other[6:12]), *(hidden(draw.choices(common, k=6)) for _ in range(300))]
     rows = [*((n, text) for n, (text, _) in leaking.items()), *enumerate(clean, 2000), *ODD_DOCUMENTS]
-    texts = {1: " ".join(item), 2: " ".join(other), 3: " ".join(common), 4: clean[2], 5: None, 6: "", None: clean[0]}
+    texts = {1: " ".join(item), 2: " ".join(other), 3: " ".join(common), 5: None, 6: "", None: clean[0]}
     texts[7] = " ".join([*invented_words(draw, 14), *plain_run, *clean[-1].split()[:26:2]])
+    texts |= {4: "who painted guernica in 1937", 8: "Two words", 9: "alone"}
     items = frame(spark, ITEMS, [{"item_id": n, "text": text} for n, text in texts.items()] * 2)
 
     found = records(flag_contamination(documents(spark, rows + rows[:1], ["leaks", "text_hash", "item_id"]), items))
@@ -67,6 +71,40 @@ def test_verbatim_and_edited_copies_are_found_and_the_rest_is_left_alone(spark):
         assert row["contaminated"] == (row["text"] in wanted)
 
 
+# What an edit makes of the word at a place, given a random number and a new word.
+EDITS = {
+    "random replacements": lambda word, place, chance, new: [new] if chance < 0.25 else [word],
+    "random edits of all kinds": lambda word, place, chance, new: [[], [new], [word, new], *[[word]] * 7][int(10 * chance)],
+    "every third replaced": lambda word, place, chance, new: [new] if place % 3 == 2 else [word],
+    "every second replaced": lambda word, place, chance, new: [new] if place % 2 else [word],
+    "every third deleted": lambda word, place, chance, new: [] if place % 3 == 2 else [word],
+    "one inserted after every second": lambda word, place, chance, new: [word, new] if place % 2 else [word],
+    "one inserted after each": lambda word, place, chance, new: [word, new],
+}
+
+
+def test_seeds_find_what_aligning_every_pair_finds(spark):
+    draw = random.Random(2)
+    vocabulary = invented_words(draw, 5000)
+
+    def prose(count):
+        return draw.choices(vocabulary, [1 / rank for rank in range(1, 5001)], k=count)
+
+    items, docs = [prose(draw.randint(16, 70)) for _ in range(30)], []
+    for kind, item in product(EDITS, items):
+        parts = map(EDITS[kind], item, range(len(item)), [draw.random() for _ in item], prose(len(item)))
+        docs.append((kind, [*prose(40), *chain(*parts), *prose(40)]))
+    table = frame(spark, ITEMS, [{"item_id": n, "text": " ".join(item)} for n, item in enumerate(items)])
+    flagged = flag_contamination(documents(spark, [(n, " ".join(words)) for n, (_, words) in enumerate(docs)]), table)
+    found = {(row["doc_id"], leak["item_id"]) for row in records(flagged) for leak in row["leaks"]}
+
+    wanted = {kind: set() for kind in EDITS}
+    for (doc_id, (kind, words)), (item_id, item) in product(enumerate(docs), enumerate(items)):
+        if align(np.array(item), np.array(words)).score >= MATCH * min(len(item) / 2, 13):
+            wanted[kind].add((doc_id, item_id))
+    assert found == set().union(*wanted.values()) and all(wanted.values())
+
+
 def test_empty_tables(spark):
     table = documents(spark, ODD_DOCUMENTS)
     kept = drop_contaminated(table, frame(spark, ITEMS, []))

@@ -30,9 +30,12 @@ class BloomFilter:
         return first[words[first] >> (hashes[first] >> np.uint64(6) & np.uint64(63)) & np.uint64(1) > 0]
 
 
-def bloom_filter(hashes: DataFrame) -> Broadcast:
-    """The filter of a table with one column of hashes. Beyond its largest size it only lets more through."""
-    bits = min(max(hashes.count().bit_length(), _FILTER_BITS[0]), _FILTER_BITS[1])
+def bloom_filter(hashes: DataFrame, spare_bits: int = 0) -> Broadcast:
+    """The filter of a table with one column of hashes. Beyond its largest size it only lets more through.
+
+    Each spare bit doubles the size and halves the false positives.
+    """
+    bits = min(max(hashes.count().bit_length() + spare_bits, _FILTER_BITS[0]), _FILTER_BITS[1])
     words = (
         hashes.toDF("hash")
         .groupBy(F.shiftrightunsigned("hash", 64 - bits))

@@ -1,8 +1,9 @@
 """Find copies of benchmark items in training documents, edited ones too, by seeding and local alignment.
 
-Words are compared in lower case and without punctuation. An item's rare n-grams are its seeds. Passages around
-seeds are joined to the seeds' items, and each such pair is scored by Smith-Waterman alignment. Only a Bloom filter of
-bounded size is broadcast, so the benchmark may be of any size.
+Words are compared in lower case and without punctuation. An item's rare n-grams are its seeds. On either side they
+may skip single words, so that they survive even an edit after every second word. Passages around seeds are joined to
+the seeds' items, and each such pair is scored by Smith-Waterman alignment. Only a Bloom filter of bounded size is
+broadcast, so the benchmark may be of any size.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate, product
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm.alignment import GAP, MATCH, Alignment, align
-from tickloom.llm.bloom import bloom_filter
+from tickloom.llm.bloom import BloomFilter, bloom_filter
 from tickloom.llm.frames import Results, unused_name, with_lookup
 from tickloom.llm.staging import stage, stored
 from tickloom.llm.tasks import chunks, valid_text, with_computed
@@ -26,6 +28,8 @@ from tickloom.llm.words import Words, lists_of, offsets_of, ranges, tuple_hashes
 
 _NOT_ALPHANUMERIC = r"[^\pL\pN]+"
 _DOCUMENT = ("doc_id", "text_hash")
+# Every word of the corpus probes the filter of seeds several times, and each false positive costs a passage.
+_SPARE_FILTER_BITS = 5
 
 
 @dataclass(frozen=True)
@@ -35,7 +39,8 @@ class Matching:
     Judged by its words, a seed stays rare however often its item has leaked. An item's ``min_seeds`` rarest n-grams
     are seeds in any case, and so is the rarest within any ``enough_words`` words. A copy must score as much as
     ``min_similarity`` of the item would verbatim, but at least as much as ``min_words`` words, and ``enough_words``
-    always suffice. A verbatim run of that many words is therefore never missed.
+    always suffice. A verbatim run of that many words is therefore never missed. An item shorter than ``min_words``
+    must occur whole.
     """
 
     seed_words: int = 3
@@ -45,6 +50,12 @@ class Matching:
     min_words: int = 7
     enough_words: int = 13
 
+    @property
+    def shapes(self) -> list[tuple[int, ...]]:
+        """The places of a seed's words. Seeds of fewer words count only if they are rare, or are a whole item."""
+        full = [tuple(accumulate(steps, initial=0)) for steps in product((1, 2), repeat=self.seed_words - 1)]
+        return [*full, *(tuple(range(size)) for size in range(1, self.seed_words))]
+
 
 def flag_contamination(docs: DataFrame, items: DataFrame, settings: Matching = Matching()) -> DataFrame:
     """Add ``contaminated`` and ``leaks``: each copied ``item_id`` with its ``similarity`` and place in the text.
@@ -52,9 +63,9 @@ def flag_contamination(docs: DataFrame, items: DataFrame, settings: Matching = M
     ``items`` has ``item_id`` and ``text``. A leak spans the words from ``start`` up to ``end``, counting only words
     with a letter or digit; of several copies of an item the best, and then the first, is listed.
 
-    Null and empty texts are clean, and long ones are searched whole. An item without an id or with fewer than
-    ``min_words`` words matches nothing, and repeated items count once. Documents may have null ids or repeat; every
-    row is returned. An empty benchmark flags nothing, and an empty table gives no rows.
+    Null and empty texts are clean, and long ones are searched whole. An item without an id or without a word matches
+    nothing, and repeated items count once. Documents may have null ids or repeat; every row is returned, and columns
+    named like the two results are replaced. An empty benchmark flags nothing, and an empty table gives no rows.
     """
     return _with_leaks(
         docs, items, settings, lambda leaks: {"contaminated": leaks.isNotNull(), "leaks": F.coalesce(leaks, F.array())}
@@ -77,7 +88,7 @@ def _with_leaks(docs: DataFrame, items: DataFrame, settings: Matching, results:
 def _leaks(texts: DataFrame, items: DataFrame, settings: Matching) -> DataFrame:
     items = stage(_hashed_items(items, settings))
     seeds = stage(_rare_seeds(items, texts, settings))
-    passages = stage(_passages(texts, bloom_filter(seeds.select("seed")), _reach(items), settings))
+    passages = stage(_passages(texts, bloom_filter(seeds.select("seed"), _SPARE_FILTER_BITS), _reach(items), settings))
     return _leaks_by_document(_aligned(_seeded_pairs(passages, seeds, items)), settings)
 
 
@@ -85,26 +96,30 @@ def _split(texts: pa.Array) -> Words:
     return Words.of(texts).folded(_NOT_ALPHANUMERIC)
 
 
-def _ngram_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
-    """The hash of the ``size`` words from each position on; the caller discards those that cross texts."""
-    count = max(len(hashes) - size + 1, 0)
-    return tuple_hashes(hashes[step : step + count] for step in range(size))
+def _seed_hashes(hashes: np.ndarray, shape: tuple[int, ...]) -> np.ndarray:
+    """The hash of the shape's words from each position on; the caller discards those that cross texts."""
+    count = max(len(hashes) - shape[-1], 0)
+    return tuple_hashes(hashes[step : step + count] for step in shape)
 
 
 def _hashed_items(items: DataFrame, settings: Matching) -> DataFrame:
+    """The items' word hashes, and for each shape the hashes that could be seeds."""
+    names = [f"shape_{number}" for number in range(len(settings.shapes))]
+
     def hash_words(texts: pa.Array) -> list[pa.Array]:
         words = _split(texts)
-        hashes, starts = words.hashes()[words.codes], words.window_starts(settings.seed_words)
-        ngrams = _ngram_hashes(hashes, settings.seed_words)[starts].view(np.int64)
-        ngram_offsets = np.searchsorted(starts, words.offsets)
-        return [lists_of(hashes.view(np.int64), words.offsets), lists_of(ngrams, ngram_offsets)]
+        hashes = words.hashes()[words.codes]
+        columns = [lists_of(hashes.view(np.int64), words.offsets)]
+        for shape in settings.shapes:
+            starts = words.window_starts(shape[-1] + 1)
+            seeds = _seed_hashes(hashes, shape)[starts].view(np.int64)
+            columns.append(lists_of(seeds, np.searchsorted(starts, words.offsets)))
+        return columns
 
     distinct = items.select("item_id", valid_text()).dropna().distinct()
-    return (
-        with_computed(distinct, F.col("text"), hash_words, "item_words array<bigint>, ngrams array<bigint>")
-        .where(F.size("item_words") >= settings.min_words)
-        .select(F.monotonically_increasing_id().alias("item"), "item_id", "item_words", "ngrams")
-    )
+    schema = ", ".join(f"{name} array<bigint>" for name in ("item_words", *names))
+    hashed = with_computed(distinct, F.col("text"), hash_words, schema)
+    return hashed.select(F.monotonically_increasing_id().alias("item"), "item_id", "item_words", *names)
 
 
 def _word_counts(texts: DataFrame, wanted: Broadcast) -> DataFrame:
@@ -124,24 +139,35 @@ def _word_counts(texts: DataFrame, wanted: Broadcast) -> DataFrame:
 
 def _rare_seeds(items: DataFrame, texts: DataFrame, settings: Matching) -> DataFrame:
     """``item`` and ``seed``."""
-    words = items.select("item", F.posexplode(F.arrays_zip("item_words", "ngrams")).alias("offset", "at"))
-    words = words.selectExpr("item", "offset", "at.item_words AS word", "at.ngrams AS seed")
+    hashes = F.arrays_zip(*items.drop("item", "item_id").columns)
+    words = items.select("item", F.size("item_words").alias("length"), F.posexplode(hashes).alias("offset", "at"))
+    words = words.withColumn("word", F.col("at.item_words"))
     counts = stage(_word_counts(texts, bloom_filter(words.select("word"))))
     total = counts.where("word IS NULL").agg(F.sum("n")).first()[0] or 0
 
-    in_item = Window.partitionBy("item")
-    log_frequency = F.log((F.coalesce("n", F.lit(0)) + 1) / (total + 1))
-    in_order, further = in_item.orderBy("offset"), max(settings.enough_words - settings.seed_words, 0)
-    ngram, run = in_order.rowsBetween(0, settings.seed_words - 1), in_order.rangeBetween(0, further)
-    chance = F.col("log_chance")
+    def candidate(number: int, shape: tuple[int, ...]) -> Column:
+        """Its chance is null if the corpus lacks one of its words."""
+        log_frequency, in_item = F.log((F.col("n") + 1) / (total + 1)), Window.partitionBy("item").orderBy("offset")
+        return F.struct(
+            F.lit(number).alias("shape"),
+            F.lit(len(shape)).alias("size"),
+            F.col(f"at.shape_{number}").alias("seed"),
+            sum(F.lead(log_frequency, step).over(in_item) for step in shape).alias("log_chance"),
+        )
+
+    in_shape = Window.partitionBy("item", "shape")
+    in_order, further = in_shape.orderBy("offset"), max(settings.enough_words - settings.seed_words, 0)
+    run, chance = in_order.rangeBetween(0, further), F.col("log_chance")
+    among_rarest = f"size = least(length, {settings.seed_words}) AND (rank <= {settings.min_seeds} OR rarest_in_a_run)"
     return (
         words.join(counts, "word", "left")
-        .withColumns({"log_chance": F.sum(log_frequency).over(ngram), "words_in_corpus": F.count("n").over(ngram)})
-        .where(F.col("words_in_corpus") == settings.seed_words)
-        .withColumn("rank", F.row_number().over(in_item.orderBy("log_chance", "offset")))
+        .withColumn("candidates", F.array(*(candidate(*numbered) for numbered in enumerate(settings.shapes))))
+        .select("item", "length", "offset", F.inline("candidates"))
+        .where(chance.isNotNull())
+        .withColumn("rank", F.row_number().over(in_shape.orderBy("log_chance", "offset")))
         .withColumn("lowest_in_run", F.when(F.count("*").over(run) > further, F.min(chance).over(run)))
         .withColumn("rarest_in_a_run", chance == F.max("lowest_in_run").over(in_order.rangeBetween(-further, 0)))
-        .where(f"log_chance <= {math.log(settings.max_chance)} OR rank <= {settings.min_seeds} OR rarest_in_a_run")
+        .where(f"log_chance <= {math.log(settings.max_chance)} OR ({among_rarest})")
         .select("item", "seed")
         .distinct()
     )
@@ -156,6 +182,20 @@ def _reach(items: DataFrame) -> int:
     return items.agg(F.max(_span(F.col("item_words")))).first()[0] or 0
 
 
+def _likely_seeds(
+    hashes: np.ndarray, offsets: np.ndarray, seeds: BloomFilter, settings: Matching
+) -> tuple[np.ndarray, np.ndarray]:
+    """The positions, in order, and the hashes of all shapes that lie within one text and pass the filter."""
+    positions, found = [], []
+    for shape in settings.shapes:
+        shaped = _seed_hashes(hashes, shape)
+        hits = seeds.find(shaped)
+        positions.append(hits[hits + shape[-1] < offsets[np.searchsorted(offsets, hits, "right")]])
+        found.append(shaped[positions[-1]])
+    order = np.argsort(np.concatenate(positions), kind="stable")
+    return np.concatenate(positions)[order], np.concatenate(found)[order]
+
+
 def _passages(texts: DataFrame, seeds: Broadcast, reach: int, settings: Matching) -> DataFrame:
     """The stretches of words within ``reach`` of a likely seed, with the seeds and their places.
 
@@ -165,11 +205,8 @@ def _passages(texts: DataFrame, seeds: Broadcast, reach: int, settings: Matching
     def cut(chunk: pa.Array) -> list[pa.Array]:
         words = _split(chunk)
         hashes = words.hashes()[words.codes]
-        ngrams = _ngram_hashes(hashes, settings.seed_words)
-        hits = seeds.value.find(ngrams)
+        hits, found = _likely_seeds(hashes, words.offsets, seeds.value, settings)
         owner = np.searchsorted(words.offsets, hits, "right") - 1
-        inside = hits + settings.seed_words <= words.offsets[owner + 1]
-        hits, owner = hits[inside], owner[inside]
         places = hits - words.offsets[owner]
 
         firsts = np.flatnonzero(np.diff(owner, prepend=-1) | np.diff(places // max(reach, 1), prepend=-1))
@@ -180,7 +217,7 @@ def _passages(texts: DataFrame, seeds: Broadcast, reach: int, settings: Matching
         columns = {
             "start": pa.array(starts),
             "words": lists_of(hashes[covered].view(np.int64), offsets_of(lengths)),
-            "seeds": lists_of(ngrams[hits].view(np.int64), bounds),
+            "seeds": lists_of(found.view(np.int64), bounds),
             "places": lists_of(places, bounds),
         }
         passages = pa.StructArray.from_arrays(list(columns.values()), list(columns))
@@ -226,7 +263,7 @@ def _leaks_by_document(aligned: DataFrame, settings: Matching) -> DataFrame:
     needed = F.greatest(length * settings.min_similarity, F.lit(settings.min_words))
     place = [(F.col("origin") + F.col(side)).alias(side) for side in ("start", "end")]
     return (
-        aligned.where(F.col("score") >= MATCH * F.least(needed, F.lit(settings.enough_words)))
+        aligned.where(F.col("score") >= MATCH * F.least(needed, length, F.lit(settings.enough_words)))
         .groupBy(*_DOCUMENT, "item_id")
         .agg(F.min(F.struct((-F.col("score") / (MATCH * length)).alias("cost"), *place)).alias("best"))
         .selectExpr(*_DOCUMENT, "struct(item_id, -best.cost AS similarity, best.start, best.end) AS leak")
