@@ -1,5 +1,6 @@
 import random
 import zlib
+from itertools import product
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -9,7 +10,7 @@ from pytest import approx
 from tests.llm.corpus import ODD_DOCUMENTS, documents, keeps_extra_columns
 from tests.support import frame, records
 from tickloom.llm.jobs import language_mixtures
-from tickloom.llm.language_id import Phrases, identify_languages, learn_profiles
+from tickloom.llm.language_id import Mixture, Phrases, identify_languages, learn_profiles, select_languages
 
 LABELLED = "lang string, text string"
 SYLLABLES = {"aa": "ka ki ku na ni to", "bb": "sch ung ei ber zu to", "cc": "ço ão lh em ná to"}
@@ -72,10 +73,37 @@ def test_em_finds_the_best_proportions():
     likelihoods = np.random.default_rng(0).random((2, 300)) ** 3
     grid = np.linspace(0, 1, 1001)
     best = max(grid, key=lambda share: np.log(share * likelihoods[0] + (1 - share) * likelihoods[1]).sum())
-    fitted, _ = Phrases(likelihoods, np.array([300])).fit(np.ones((2, 1), bool), 200)
+    fitted, _ = Phrases(likelihoods, np.array([300])).fit(np.ones((2, 1), bool), 1e-5)
     assert fitted[0, 0] == approx(best, abs=0.002)
 
 
+def test_the_selected_set_is_the_best_of_all_subsets():
+    draw = np.random.default_rng(1)
+    lengths = draw.integers(1, 60, 300)
+    spoken = np.concatenate([draw.choice(4, length, p=draw.dirichlet([0.3] * 4)) for length in lengths])
+    phrases = Phrases(np.exp(-draw.uniform(4, 12, (4, len(spoken))) * (np.arange(4)[:, None] != spoken)), lengths)
+    subsets = np.array(list(product([False, True], repeat=4))[1:])
+    penalised = [
+        phrases.fit(np.repeat(subset[:, None], 300, axis=1), 1e-5)[1] - subset.sum() * (12 + np.log(lengths) / 2)
+        for subset in subsets
+    ]
+    best = subsets[np.argmax(penalised, axis=0)]
+    assert ((select_languages(phrases, Mixture()).T > 0) == best).all(axis=1).mean() > 0.97
+    assert set(best.sum(axis=1)) == {1, 2, 3, 4}
+
+
+def test_a_script_without_spaces_counts_by_its_length(spark):
+    def unspaced(count, seed):
+        return "".join(random.Random(seed).choices("的一是不了人我在有他这中大来上国个到说们", k=count))
+
+    rows = [{"lang": "aa", "text": prose("aa", 500)}, {"lang": "zh", "text": unspaced(3000, 0)}]
+    texts = [f"{unspaced(2000, 1)} {prose('aa', 8)}", f"{unspaced(200, 2)} {prose('aa', 300)}"]
+    found = identify_languages(documents(spark, enumerate(texts)), learn_profiles(frame(spark, LABELLED, rows)))
+    with_footer, with_quotation = records(found, "doc_id")
+    assert with_footer["lang_pred"] == "zh" and with_footer["score"] > 0.95
+    assert shares(with_quotation) == approx({"aa": 0.75, "zh": 0.25}, abs=0.02)
+
+
 def test_ties_go_by_alphabet_and_empty_tables_are_defined(spark):
     twins = learn_profiles(frame(spark, LABELLED, [{"lang": lang, "text": "same words"} for lang in "yx"]))
     assert identify_languages(documents(spark, [(1, "same")]), twins).select("lang_pred", "score").first() == ("x", 0.5)

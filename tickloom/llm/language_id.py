@@ -24,6 +24,8 @@ MAX_LANGUAGES = 256
 
 _RESULT = "lang_pred string, score double, languages array<struct<lang: string, share: double>>"
 _NOT_LETTERS = r"\PL+"
+# Scripts without spaces make one word of a whole paragraph. Beyond the first size in bytes, it is cut to the second.
+_LONGEST_WORD, _USUAL_WORD = 24, 6
 # The weight of the pooled n-gram distribution in each language's own.
 _SMOOTHING = 0.01
 # No phrase counts against a language by more than this many nats, as names and quotations occur in any.
@@ -34,13 +36,14 @@ _MOST_EVIDENCE = 12.0
 class Mixture:
     """N-grams have 1 to ``max_order`` (at most 7) bytes and are hashed into ``2 ** bucket_bits`` counters.
 
-    A further language costs ``penalty`` nats plus half the logarithm of the number of phrases.
+    A further language costs ``penalty`` nats plus half the logarithm of the number of phrases. EM goes on
+    until none of a text's shares moves by more than ``tolerance``.
     """
 
     max_order: int = 4
     bucket_bits: int = 17
     phrase_words: int = 4
-    iterations: int = 10
+    tolerance: float = 1e-3
     penalty: float = 12.0
 
 
@@ -102,6 +105,10 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
     return with_computed(docs, valid_text(), lambda texts: _identify(texts, shared.value), _RESULT, limit)
 
 
+def _words(texts: pa.Array) -> Words:
+    return Words.of(texts).folded(_NOT_LETTERS).cut(_LONGEST_WORD, _USUAL_WORD)
+
+
 def _ngram_buckets(words: Words, settings: Mixture) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each order, the buckets of the n-grams of all distinct words between spaces, and the words' offsets."""
     data, offsets = bytes_of(pc.binary_join_element_wise(" ", words.vocabulary.cast(pa.string()), " ", ""))
@@ -115,7 +122,7 @@ def _ngram_buckets(words: Words, settings: Mixture) -> Iterator[tuple[np.ndarray
 
 
 def _bucket_counts(texts: pa.Array, settings: Mixture) -> np.ndarray:
-    words = Words.of(texts).folded(_NOT_LETTERS)
+    words = _words(texts)
     uses = words.counts()
     return sum(
         np.bincount(buckets, np.repeat(uses, np.diff(offsets)), 1 << settings.bucket_bits).astype(np.int64)
@@ -124,7 +131,7 @@ def _bucket_counts(texts: pa.Array, settings: Mixture) -> np.ndarray:
 
 
 def _identify(texts: pa.Array, profiles: LanguageProfiles) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    words = Words.of(texts).folded(_NOT_LETTERS)
+    words = _words(texts)
     names = np.array([*profiles.languages, UNDETERMINED], object)
     shares = np.zeros((len(texts), len(profiles.languages)))
     leader, score = np.full(len(texts), -1), np.zeros(len(texts))
@@ -154,7 +161,7 @@ class Phrases:
     lengths: np.ndarray
 
     def of_texts(self, wanted: np.ndarray) -> Phrases:
-        return Phrases(self.likelihoods[:, np.repeat(wanted, self.lengths)], self.lengths[wanted])
+        return Phrases(self.likelihoods.compress(np.repeat(wanted, self.lengths), axis=1), self.lengths[wanted])
 
     def sums(self, per_phrase: np.ndarray) -> np.ndarray:
         return run_sums(per_phrase, offsets_of(self.lengths))
@@ -162,12 +169,16 @@ class Phrases:
     def log_likelihoods_alone(self) -> np.ndarray:
         return self.sums(np.log(self.likelihoods))
 
-    def fit(self, allowed: np.ndarray, iterations: int) -> tuple[np.ndarray, np.ndarray]:
+    def fit(self, allowed: np.ndarray, tolerance: float) -> tuple[np.ndarray, np.ndarray]:
         """The shares of each text's allowed languages by EM, and the log likelihood under them."""
         shares = allowed / allowed.sum(axis=0)
-        for _ in range(iterations):
-            joint = self._joint(shares)
-            shares = self.sums(joint / joint.sum(axis=0)) / self.lengths
+        unsettled, texts, moved = self, np.arange(len(self.lengths)), allowed.sum(axis=0) > 1
+        while moved.any():
+            unsettled, texts = unsettled.of_texts(moved), texts[moved]
+            joint = unsettled._joint(shares[:, texts])
+            updated = unsettled.sums(joint / joint.sum(axis=0)) / unsettled.lengths
+            moved = np.abs(updated - shares[:, texts]).max(axis=0) > tolerance
+            shares[:, texts] = updated
         return shares, self.sums(np.log(self._joint(shares).sum(axis=0)))
 
     def _joint(self, shares: np.ndarray) -> np.ndarray:
@@ -200,11 +211,11 @@ def select_languages(phrases: Phrases, settings: Mixture) -> np.ndarray:
     A text is left alone once even the best language for every single phrase could not earn the penalty.
     """
     count = len(phrases.likelihoods)
-    full, _ = phrases.fit(np.ones((count, len(phrases.lengths)), bool), settings.iterations)
+    full, _ = phrases.fit(np.ones((count, len(phrases.lengths)), bool), settings.tolerance)
     ranking = np.argsort(-full, axis=0, kind="stable")
     languages = np.arange(count)[:, None]
 
-    shares, likelihood = phrases.fit(languages == ranking[0], 0)
+    shares, likelihood = phrases.fit(languages == ranking[0], settings.tolerance)
     ceiling = phrases.sums(np.log(phrases.likelihoods.max(axis=0)))
     penalty = settings.penalty + np.log(phrases.lengths) / 2
     for candidate in ranking[1:]:
@@ -212,7 +223,7 @@ def select_languages(phrases: Phrases, settings: Mixture) -> np.ndarray:
         if not hopeful.any():
             break
         allowed = ((shares > 0) | (languages == candidate))[:, hopeful]
-        trial, gained = phrases.of_texts(hopeful).fit(allowed, settings.iterations)
+        trial, gained = phrases.of_texts(hopeful).fit(allowed, settings.tolerance)
         better = gained - likelihood[hopeful] > penalty[hopeful]
         winners = np.flatnonzero(hopeful)[better]
         shares[:, winners], likelihood[winners] = trial[:, better], gained[better]

@@ -38,6 +38,23 @@ class Words:
         encoded = pc.replace_substring_regex(pc.utf8_lower(self.vocabulary), unwanted, "").dictionary_encode()
         return Words(encoded.dictionary, encoded.indices.to_numpy()[self.codes], self.offsets)._without_empty()
 
+    def cut(self, longest: int, piece: int) -> Words:
+        """With each word of more than ``longest`` bytes cut between characters, about every ``piece`` bytes."""
+        data, offsets = bytes_of(self.vocabulary)
+        long = np.flatnonzero(np.diff(offsets) > longest)
+        if not len(long):
+            return self
+        lengths = np.diff(offsets)[long]
+        places = ranges(offsets[long], lengths)
+        piece_starts = places - (places - np.repeat(offsets[long], lengths)) % piece
+        is_character = data[places] & 0xC0 != 0x80
+        _, firsts = np.unique(piece_starts[is_character], return_index=True)
+        cuts = np.setdiff1d(places[is_character][firsts], offsets[long])
+        first_piece = np.arange(len(offsets)) + np.searchsorted(cuts, offsets)
+        pieces = binaries_of(data, np.sort(np.concatenate([offsets, cuts]))).cast(pa.string())
+        counts = np.diff(first_piece)[self.codes]
+        return Words(pieces, ranges(first_piece[self.codes], counts), offsets_of(counts)[self.offsets])
+
     def _without_empty(self) -> Words:
         gaps = np.flatnonzero(self.codes == pc.index(self.vocabulary, "").as_py())
         return Words(self.vocabulary, np.delete(self.codes, gaps), self.offsets - np.searchsorted(gaps, self.offsets))
