@@ -29,11 +29,11 @@ def labels():
     return [(*t, "block" if t[0] == "casino" or (t[0], t[2]) == ("free", "pills") else "allow") for t in triples]
 
 
-@pytest.fixture(scope="module")
-def rules(spark, labels):
+@pytest.fixture(scope="module", params=[RuleMining.max_itemsets, 0], ids=["all frequent sets", "only promising sets"])
+def rules(request, spark, labels):
     rows = [{"url": f"http://{a}.{b}/{c}/{n}", "verdict": verdict} for n, (a, b, c, verdict) in enumerate(labels)]
     odd = [{"url": None, "verdict": "block"}, {"url": "http://news.test/"}, *[rows[0]] * 500]
-    return mine_rules(frame(spark, LABELLED, rows + odd), RuleMining(min_support=0.02))
+    return mine_rules(frame(spark, LABELLED, rows + odd), RuleMining(min_support=0.02, max_itemsets=request.param))
 
 
 def test_mined_rules_are_those_of_counting_every_subset(rules, labels):
@@ -110,6 +110,29 @@ def test_a_rule_has_as_many_tokens_as_it_needs(spark):
     assert found == [([f"path:{word}" for word in words], "block")]
 
 
+def test_the_labels_of_one_site_block_no_other(spark):
+    kinds = [("a.test/en", "block"), ("a.test/de", "allow"), ("b.test/poker", "block"), ("www.c.invalid/poker", "block")]
+    rows = [{"url": f"http://{place}/{n}", "verdict": verdict} for place, verdict in kinds for n in range(5)]
+    wanted = {"http://m.a.test/en/": "block", "http://d.example/en/": "allow", "http://d.example/poker": "block"}
+    pages = frame(spark, "url string", [{"url": url} for url in wanted])
+    judged = filter_urls(pages, frame(spark, LISTED, []), mine_rules(frame(spark, LABELLED, rows)))
+    assert dict(judged.select("url", "verdict").collect()) == wanted
+
+
+def test_the_index_finds_the_rule_that_trying_every_rule_finds(spark):
+    draw, words = random.Random(3), [f"w{number}" for number in range(9)]
+    rules = [
+        (draw.choice([0.9, 1]), draw.choice([0.1, 0.2]), draw.choice(["allow", "block"]), [f"path:{w}" for w in some])
+        for some in draw.sample([*combinations(words, 2), *combinations(words, 3)], 25)
+    ]
+    schema = "confidence double, support double, verdict string, tokens array<string>, site string"
+    table = frame(spark, schema, [dict(zip(("confidence", "support", "verdict", "tokens"), rule)) for rule in rules])
+    pages = frame(spark, "url string", [{"url": f"x://y/{'/'.join(draw.sample(words, 4))}"} for _ in range(200)])
+    for row in records(filter_urls(pages, frame(spark, LISTED, []), table)):
+        fitting = [rule for rule in rules if all(token.removeprefix("path:") in row["url"] for token in rule[3])]
+        assert (row["verdict"], row["mined_rule"]) == max(fitting, default=(0, 0, "allow", None))[2:]
+
+
 def test_empty_tables(spark):
     nothing = frame(spark, LABELLED, [])
     assert filter_urls(nothing, frame(spark, LISTED, []), mine_rules(nothing)).isEmpty()

@@ -28,14 +28,23 @@ URL_LIST = (
 
 
 def url_verdicts(
-    spark: SparkSession, data_dir: str, mining: url_filter.RuleMining = url_filter.RuleMining()
+    spark: SparkSession,
+    data_dir: str,
+    mining: url_filter.RuleMining = url_filter.RuleMining(),
+    labelled_table: str | None = None,
 ) -> DataFrame:
-    """Allow or block every page. The URLs that the list decides are the labels from which the rest is learned."""
+    """Allow or block every page, by the list or else by mined rules.
+
+    These are learned from a table of ``url`` and ``verdict``; without one, from the URLs that the list decides.
+    """
     pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")
     entries = F.array(*(F.struct(*map(F.lit, entry)) for entry in URL_LIST))
     listed = spark.range(1).select(F.inline(entries).alias("verdict", "host", "path"))
-    rules = url_filter.mine_rules(url_filter.listed_verdicts(pages, listed), mining)
-    judged = url_filter.filter_urls(pages, listed, rules)
+    if labelled_table:
+        labelled = read_corpus_table(spark, data_dir, labelled_table)
+    else:
+        labelled = url_filter.listed_verdicts(pages, listed)
+    judged = url_filter.filter_urls(pages, listed, url_filter.mine_rules(labelled, mining))
     return judged.select("page_id", "host", "path", "rule", "verdict", "mined_rule", "confidence")
 
 

@@ -7,6 +7,7 @@ import string
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,21 +16,26 @@ from tickloom.llm.staging import stage, stored
 from tickloom.sources.tables import empty_table
 
 ALLOW, BLOCK = "allow", "block"
-RULE_SCHEMA = "tokens array<string>, verdict string, confidence double, support double"
+RULE_SCHEMA = "tokens array<string>, verdict string, confidence double, support double, site string"
 
 _URL_PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
+# Marks the item of a basket that is its label. It sorts after every token.
+_VERDICT = "verdict:"
 
 
 @dataclass(frozen=True)
 class RuleMining:
     """A rule needs ``min_support`` of the labelled URLs, at least ``min_urls`` of them, and ``min_confidence``.
 
-    All are counted on every token of a URL, and a rule may have any number of tokens.
+    All are counted on every token of a URL, and a rule may have any number of tokens. Spark's FP-growth lists every
+    frequent set, of which ``n`` tokens in common make ``2 ** n``. Where there may be more than ``max_itemsets``, the
+    same rules are found by growing only the sets that can become one.
     """
 
     min_support: float = 0.005
     min_urls: int = 5
     min_confidence: float = 0.9
+    max_itemsets: int = 10_000_000
 
 
 def _url_part(number: int) -> Column:
@@ -46,6 +52,11 @@ def url_path() -> Column:
     return _url_part(2)
 
 
+def url_site() -> Column:
+    """The last two labels of the host."""
+    return F.substring_index(url_host(), ".", -2)
+
+
 def url_tokens() -> Column:
     """The distinct words of the host (from the top-level domain down), the path and the query, marked as such."""
 
@@ -84,23 +95,56 @@ def mine_rules(labelled: DataFrame, settings: RuleMining = RuleMining()) -> Data
     """Rules "these tokens together mean this verdict" from rows of ``url`` and ``verdict``.
 
     Repeated rows count once, and rows with a null not at all. A rule goes if it is no more confident than it would
-    be without one of its tokens. Too few labels give no rules.
+    be without one of its tokens. A rule that only one ``site`` bears out holds for that site alone; for all other
+    rules that column is null. Too few labels give no rules.
     """
-    baskets = labelled.select("url", "verdict").dropna().distinct().withColumn("urls", F.lit(1))
-    paths = _merged_paths(baskets.withColumns({"prefix": F.array().cast("array<string>"), "rest": url_tokens()}))
-    total = paths.agg(F.sum("urls")).first()[0] or 0
+    urls = labelled.select("url", "verdict").dropna().distinct()
+    baskets = stage(urls.select(url_tokens().alias("tokens"), url_site().alias("site"), "verdict"))
+    total = baskets.count()
     least = max(math.ceil(settings.min_support * total), settings.min_urls, 1)
     if total < least:
         return empty_table(labelled.sparkSession, RULE_SCHEMA)
 
+    if _subsets_of_frequent_tokens(baskets, least) / least <= settings.max_itemsets:
+        patterns = _frequent_patterns(baskets, (least - 0.5) / total)
+    else:
+        paths = baskets.selectExpr("CAST(array() AS array<string>) AS prefix", "tokens AS rest", "verdict", "1 AS urls")
+        patterns = _grow_patterns(_merged_paths(paths), least).select("tokens", "covered", F.inline("verdicts"))
     confident = (
-        _grow_patterns(paths, least)
-        .select("tokens", "covered", F.inline("verdicts"))
-        .where(F.col("freq") >= least)
+        patterns.where(F.col("freq") >= least)
         .selectExpr("tokens", "verdict", "freq / covered AS confidence", f"freq / {total} AS support")
         .where(F.col("confidence") >= settings.min_confidence)
     )
-    return _without_redundant(confident)
+    return _with_sites(stage(_without_redundant(confident)), baskets)
+
+
+def _subsets_of_frequent_tokens(baskets: DataFrame, least: int) -> float:
+    """The subsets of all baskets, each frequent set being among them at least ``least`` times."""
+    kinds = baskets.groupBy("tokens").agg(F.count("*").alias("urls"))
+    postings = kinds.select(_key_of(F.col("tokens")).alias("kind"), "urls", F.explode("tokens").alias("token"))
+    frequent = stage(postings.groupBy("token").agg(F.sum("urls").alias("holders")).where(F.col("holders") >= least))
+    sizes = postings.join(frequent, "token").groupBy("kind", "urls").count()
+    return sizes.selectExpr("sum(urls * pow(2, count + 1))").first()[0] or 0
+
+
+def _frequent_patterns(baskets: DataFrame, min_support: float) -> DataFrame:
+    """Each token set that is frequent with a ``verdict``, with that ``freq`` and the number of URLs ``covered``."""
+    items = baskets.select(F.array_append("tokens", F.concat(F.lit(_VERDICT), "verdict")).alias("items"))
+    partitions = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    model = FPGrowth(minSupport=min_support, numPartitions=partitions).fit(items)
+    itemsets = stage(model.freqItemsets.select(F.sort_array("items").alias("items"), "freq"))
+    last = F.element_at("items", -1)
+    with_verdict = itemsets.where(last.startswith(_VERDICT)).select(
+        F.array_remove("items", last).alias("tokens"), F.substr(last, F.lit(len(_VERDICT) + 1)).alias("verdict"), "freq"
+    )
+    return with_verdict.join(itemsets.selectExpr("items AS tokens", "freq AS covered"), "tokens")
+
+
+def _with_sites(rules: DataFrame, baskets: DataFrame) -> DataFrame:
+    kinds = baskets.distinct().withColumn("kind", _key_of(F.col("tokens")))
+    borne_out = _fitting_rules(kinds, rules).where("verdict = rule.verdict")
+    sites = borne_out.groupBy("rule").agg(F.when(F.min("site") == F.max("site"), F.min("site")).alias("site"))
+    return sites.select("rule.*", "site")
 
 
 def _grow_patterns(paths: DataFrame, least: int) -> DataFrame:
@@ -181,26 +225,31 @@ def _without_redundant(rules: DataFrame) -> DataFrame:
     )
 
 
+def _key_of(tokens: Column) -> Column:
+    return F.unhex(F.md5(F.array_join(tokens, " ")))
+
+
 def _token_set_key() -> Column:
-    return F.unhex(F.md5(F.array_join(url_tokens(), " ")))
+    return _key_of(F.array_append(url_tokens(), url_site()))
 
 
-def _best_mined_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
-    """The winning rule of each distinct token set, through an index from each token to the rules that need it.
+def _fitting_rules(kinds: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each ``rule`` that fits a row's ``tokens``, beside the other columns, which must tell the rows apart.
 
-    A rule fits when as many of its postings are hit as it has tokens.
+    An index leads from each token to the rules that need it. A rule fits when all of its postings are hit.
     """
-    postings = rules.select(
-        F.struct("confidence", "support", "verdict", "tokens").alias("rule"), F.explode("tokens").alias("token")
-    )
+    postings = rules.select(F.struct("*").alias("rule"), F.explode("tokens").alias("token"))
+    hits = kinds.withColumn("token", F.explode("tokens")).join(postings, "token")
+    counted = hits.groupBy(*kinds.drop("tokens").columns, "rule").count()
+    return counted.where(F.col("count") == F.size("rule.tokens")).drop("count")
+
+
+def _best_mined_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
+    """The winning rule of each distinct token set of a site."""
+    kinds = pages.select(_token_set_key().alias("token_set"), url_site().alias("site"), url_tokens().alias("tokens"))
     return (
-        pages.select(_token_set_key().alias("token_set"), url_tokens().alias("tokens"))
-        .distinct()
-        .select("token_set", F.explode("tokens").alias("token"))
-        .join(postings, "token")
-        .groupBy("token_set", "rule")
-        .count()
-        .where(F.col("count") == F.size("rule.tokens"))
+        _fitting_rules(kinds.distinct(), rules.select("confidence", "support", "verdict", "tokens", "site"))
+        .where("rule.site IS NULL OR rule.site = site")
         .groupBy("token_set")
         .agg(F.max("rule").alias("rule"))
         .select("token_set", "rule.*")
@@ -211,7 +260,8 @@ def filter_urls(pages: DataFrame, listed: DataFrame, rules: DataFrame) -> DataFr
     """Judge the ``url`` of every row by ``listed_verdicts``, else by the rules of ``mine_rules``, else as allowed.
 
     Adds ``host``, ``path``, ``verdict``, the listed ``rule`` that fits, and ``mined_rule`` with its ``confidence``.
-    Of the mined rules that fit, the most confident wins, then the best supported, then a block.
+    Of the mined rules that fit, the most confident wins, then the best supported, then a block, and then the one
+    whose tokens sort last.
 
     A null or empty URL, or one without ``://``, has an empty host and path, fits no mined rule and is allowed.
     URLs of any length are read whole. Repeated rows stay and get the same verdict. An empty table gives no rows.
