@@ -1,13 +1,14 @@
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import STAGES, encode, run
+from corpus_pipeline import STAGES, encode, keep_one_of_each_group, run
 from tests.llm.corpus import bag, documents, keeps_extra_columns
 from tests.support import arrow_table, deliver, records
 from tickloom.llm.pieces import decode_ids
-from tickloom.workspace import stage
+from tickloom.workspace import shared_folder, stage
 
 
 def sentence(seed, words=80):
@@ -57,6 +58,33 @@ def test_each_stage_takes_effect_and_passes_all_columns_on(spark, data_dir):
     assert keeps_extra_columns(decoded, *clashing)
 
 
+def test_what_line_dedup_leaves_of_a_near_copy_goes_and_so_do_the_intermediate_tables(spark, data_dir):
+    lines = [sentence(seed, 30) for seed in range(100, 120)]
+    texts = {1: lines, 2: [*lines[:7], f"kakaka {lines[7]}", *lines[8:]], 3: [lines[0], sentence(3)], 4: lines}
+    rows = [{"doc_id": doc_id, "text": "\n".join(text), "lang": "aa"} for doc_id, text in texts.items()]
+    deliver(data_dir, "documents", arrow_table("doc_id bigint, text string, lang string", rows))
+    shared = Path(shared_folder(spark))
+    before = set(shared.glob("stage-*"))
+    assert [row["doc_id"] for row in records(run(spark, str(data_dir)), "doc_id")] == [1, 3]
+    assert len(set(shared.glob("stage-*")) - before) == 1
+
+    strangers = documents(spark, [(1, sentence(1)), (2, sentence(2)), (3, None), (4, "")])
+    assert keep_one_of_each_group(spark, strangers, str(data_dir)).count() == 4
+
+
+def test_a_missing_model_is_reported_first(spark, data_dir, monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(FileNotFoundError, match="TOKENIZER_DIR"):
+        run(spark, str(data_dir))
+
+
+def test_the_later_stages_pass_null_and_empty_texts_on(spark, data_dir):
+    docs = documents(spark, [(1, None), (2, ""), (3, sentence(3))], ["n_tokens"])
+    for _, apply in STAGES[1:]:
+        docs = stage(apply(spark, docs, str(data_dir)))
+    assert [(row["token_ids"], row["n_tokens"]) for row in records(docs, "doc_id")][:2] == [(None, 0), ([], 0)]
+
+
 def test_encoding_marks_a_text_that_its_ids_do_not_give_back(spark, data_dir):
     # Made up for the test: the second text holds the sign that SentencePiece takes for a space.
     docs = documents(spark, [(1, "plain words"), (2, "low\u2581block")])

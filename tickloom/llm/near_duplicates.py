@@ -62,14 +62,42 @@ def near_duplicate_groups(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, settings: Similarity = Similarity()) -> DataFrame:
-    """The rows that ``near_duplicate_groups`` keeps, with all their columns, and of repeated rows only one."""
-    groups = near_duplicate_groups(docs, settings).where("doc_id IS NOT NULL").groupBy("doc_id", "kept").count()
+def drop_near_duplicates(
+    docs: DataFrame, settings: Similarity = Similarity(), originals: DataFrame | None = None
+) -> DataFrame:
+    """The rows that ``near_duplicate_groups`` keeps, with all their columns, and of repeated rows only one.
+
+    Deleting repeated lines leaves of a near copy just the edited ones, which no longer resemble their source. If the
+    documents have been through that, pass the ``originals``: then those also go whose original was in a group with
+    that of a document with a smaller id. An original counts only if it holds every line of its document.
+    """
+    verdicts = near_duplicate_groups(docs, settings).where("doc_id IS NOT NULL").select("doc_id", "kept")
+    if originals is not None:
+        verdicts = verdicts.union(_remains_of_copies(docs, originals, settings).withColumn("kept", F.lit(False)))
+    groups = verdicts.groupBy("doc_id").agg(F.bool_and("kept").alias("kept"), F.count("*").alias("count"))
     affected = stage(groups.where("NOT kept OR count > 1"))
     repeated = docs.join(affected.where("kept"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
     return docs.limit(0).unionByName(docs.join(affected, "doc_id", "left_anti")).unionByName(repeated)
 
 
+@stored
+def _remains_of_copies(docs: DataFrame, originals: DataFrame, settings: Similarity) -> DataFrame:
+    def lines(rows: DataFrame, name: str) -> DataFrame:
+        hashes = F.transform(F.array_remove(F.split("text", "\n"), ""), lambda line: F.xxhash64(line))
+        return rows.select("doc_id", hashes.alias(name))
+
+    copies = near_duplicate_groups(originals, settings).where("NOT kept")
+    members = stage(copies.select(F.explode(F.array("doc_id", "component_id")).alias("doc_id"), "component_id").distinct())
+    remaining = (
+        members.join(lines(docs, "left"), "doc_id")
+        .join(lines(originals, "whole"), "doc_id")
+        .where(F.array_size(F.array_except("left", "whole")) == 0)
+        .select("doc_id", "component_id")
+    )
+    firsts = with_group_totals(stage(remaining), ["component_id"], "doc_id", first=(F.min, "doc_id"))
+    return firsts.where("doc_id > first").select("doc_id")
+
+
 @stored
 def _roots(sketches: DataFrame, texts: DataFrame, settings: Similarity, block_bytes: int) -> DataFrame:
     linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")

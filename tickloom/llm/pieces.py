@@ -56,9 +56,18 @@ def decode_ids(rows: DataFrame, model_path: str | None = None) -> DataFrame:
     return with_computed(rows, ids, lambda lists: [codec.value.decode(lists)], "text string")
 
 
-def _shared_codec(spark: SparkSession, model_path: str | None) -> Broadcast:
+def find_model(model_path: str | None = None) -> str:
+    """The path of the given or the default model. Raises ``FileNotFoundError`` if there is none."""
+    if not model_path and "TOKENIZER_DIR" not in os.environ:
+        raise FileNotFoundError(f"Give a model path, or set TOKENIZER_DIR to a folder with {DEFAULT_MODEL_FILE}.")
     path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL_FILE)
-    return share(spark, Codec(PieceModel.load(path)))
+    if not os.path.isfile(path):
+        raise FileNotFoundError(f"There is no SentencePiece model at {path}.")
+    return path
+
+
+def _shared_codec(spark: SparkSession, model_path: str | None) -> Broadcast:
+    return share(spark, Codec(PieceModel.load(find_model(model_path))))
 
 
 class Codec:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.sources.tables import table_path
+from tickloom.workspace import Folder
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
@@ -17,3 +18,8 @@ def read_corpus_table(spark: SparkSession, data_dir: str, table: str = "document
     * ``embeddings``: ``vec_id``, ``embedding``, ``label``
     """
     return spark.read.parquet(table_path(data_dir, table))
+
+
+def has_table(spark: SparkSession, data_dir: str, table: str = "documents") -> bool:
+    place = Folder(spark, table_path(data_dir, table))
+    return place.exists() or place.is_file()
