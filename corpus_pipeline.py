@@ -16,9 +16,9 @@ from tickloom.llm.decontamination import drop_contaminated
 from tickloom.llm.language_id import identify_languages, learn_profiles
 from tickloom.llm.line_dedup import remove_repeated_lines
 from tickloom.llm.near_duplicates import drop_near_duplicates
-from tickloom.llm.pieces import encode_texts
-from tickloom.llm.tables import read_corpus_table
-from tickloom.workspace import stage
+from tickloom.llm.pieces import encode_texts, find_model
+from tickloom.llm.staging import stored
+from tickloom.llm.tables import has_table, read_corpus_table
 
 MIN_LANGUAGE_SCORE = 0.4
 
@@ -43,8 +43,11 @@ def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep the document with the smallest id."""
-    return drop_near_duplicates(docs)
+    """Of each group of near duplicates, keep the document with the smallest id.
+
+    Documents are compared as they are now, and as the table ``documents`` had them before their lines were deleted.
+    """
+    return drop_near_duplicates(docs, originals=read_corpus_table(spark, sf_dir) if has_table(spark, sf_dir) else None)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,9 +55,12 @@ def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
-def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its SentencePiece ids, and say in ``round_trip`` whether they decode to it."""
-    return encode_texts(docs, verify=True).drop("text")
+def encode(spark: SparkSession, docs: DataFrame, sf_dir: str, model_path: str | None = None) -> DataFrame:
+    """Replace each text by its SentencePiece ids, and say in ``round_trip`` whether they decode to it.
+
+    Columns called ``token_ids``, ``n_tokens`` or ``round_trip`` are replaced. A null text has null ids.
+    """
+    return encode_texts(docs, model_path, verify=True).drop("text")
 
 
 STAGES = [
@@ -66,9 +72,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``. Each result is written as Parquet and read by the next stage."""
+@stored
+def run(spark: SparkSession, sf_dir: str, model_path: str | None = None) -> DataFrame:
+    """Apply the stages to the table ``documents``. Each result is written as Parquet and read by the next stage.
+
+    Only the last result stays on disk. A missing SentencePiece model is reported before any work is done.
+    """
+    model_path = find_model(model_path)
+    *filters, (_, last) = STAGES
     docs = read_corpus_table(spark, sf_dir)
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
-    return docs
+    for _, apply in filters:
+        docs = stored(apply)(spark, docs, sf_dir)
+    return last(spark, docs, sf_dir, model_path)
