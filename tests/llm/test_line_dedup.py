@@ -4,7 +4,8 @@ from itertools import takewhile
 import pytest
 
 from tests.llm.corpus import ODD_DOCUMENTS, bag, documents, keeps_extra_columns, runs_python
-from tests.support import frame, records
+from tests.support import arrow_table, deliver, frame, records
+from tickloom.llm.jobs import deduplicated_lines
 from tickloom.llm.line_dedup import RunSize, remove_repeated_lines
 from tickloom.llm.suffix_array import build_suffix_array, longest_earlier_matches
 
@@ -97,5 +98,23 @@ def test_short_lines_between_unique_ones_keep_only_their_first_copy(spark):
     assert sum(row["removed_lines"] for row in found) == 30
 
 
+def test_the_job_lists_every_maximal_run_with_a_place_that_it_repeats(spark, random_texts, tmp_path):
+    rows = [{"doc_id": doc_id, "text": text} for doc_id, text in enumerate(random_texts)]
+    deliver(tmp_path, "documents", arrow_table("doc_id bigint, text string", rows))
+    found = records(deduplicated_lines(spark, str(tmp_path)), "doc_id")
+    assert [(row["text"], row["removed_lines"]) for row in found] == by_comparing_everything(random_texts, RunSize())
+
+    texts, earlier = [text.split("\n") for text in random_texts], []
+    for lines, row in zip(texts, found):
+        starts_by_end = {}
+        for at in range(len(lines)):
+            if length := max((common_length(lines[at:], other) for other in earlier), default=0):
+                starts_by_end.setdefault(at + length, at)
+            earlier.append(lines[at:])
+        assert [(copy["end"], copy["start"]) for copy in row["copies"]] == list(starts_by_end.items())
+        for start, end, source, line in map(dict.values, row["copies"]):
+            assert (source, line) < (row["doc_id"], start) and texts[source][line:][: end - start] == lines[start:end]
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_lines(documents(spark, [])).isEmpty()

@@ -83,9 +83,9 @@ def balanced_shards(
 def deduplicated_lines(
     spark: SparkSession, data_dir: str, size: line_dedup.RunSize = line_dedup.RunSize()
 ) -> DataFrame:
-    """Every document without the runs of lines that occurred before."""
+    """Every document without the runs of lines that occurred before, and where each of these occurred."""
     cleaned = line_dedup.remove_repeated_lines(read_corpus_table(spark, data_dir), size)
-    return cleaned.select("doc_id", "text", "removed_lines", "removed_runs")
+    return cleaned.select("doc_id", "text", "removed_lines", "removed_runs", "copies")
 
 
 def language_mixtures(
@@ -137,7 +137,8 @@ def vector_codes(
     codebooks = learn_codebooks(vectors, compression)
     if output_dir:
         codebooks.save(spark, f"{output_root(spark, output_dir)}/codebooks")
-    codes = stage(encode_vectors(vectors, codebooks).select("vec_id", "code", "error", F.struct("label").alias("group")))
+    # Inside a struct, null labels are a group like any other.
+    codes = stage(encode_vectors(vectors, codebooks).selectExpr("vec_id", "code", "error", "struct(label) AS group"))
     return with_group_totals(codes, ["group"], "vec_id", label_error=(F.sum, "error")).select(
         "vec_id",
         F.lower(F.hex("code")).alias("code"),

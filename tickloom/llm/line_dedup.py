@@ -34,14 +34,15 @@ def remove_repeated_lines(docs: DataFrame, size: RunSize = RunSize()) -> DataFra
     Places are ordered by ``doc_id`` and then by line, so the first copy of every line stays; runs never cross
     documents, but may repeat inside one. Lines are compared by a 128-bit hash, without the white space around
     them. Blank lines are not compared, and go with the line above them. Adds ``removed_lines`` and
-    ``removed_runs``, ranges from ``start`` up to ``end`` in which such blank lines are not counted.
+    ``removed_runs``, ranges from ``start`` up to ``end`` in which such blank lines are not counted. ``copies`` lists
+    the maximal runs themselves, which may overlap, each with the ``source_id`` and ``source_line`` that it repeats.
 
     Every row is returned, possibly with an empty text. Null, empty and blank texts are unchanged, and long ones
     are read whole. A null id comes last. Repeated rows are one document and get the same result; different texts
     under one id are ordered by their hash. An empty table gives no rows.
     """
     keys = {"doc_id": F.col("doc_id"), "text_hash": F.xxhash64("text")}
-    return with_lookup(docs, _runs_to_delete(docs, size), keys, lambda found: _without(found["runs"]))
+    return with_lookup(docs, _runs_to_delete(docs, size), keys, _without)
 
 
 @stored
@@ -53,12 +54,15 @@ def _runs_to_delete(docs: DataFrame, size: RunSize) -> DataFrame:
 def repeated_runs(docs: DataFrame) -> DataFrame:
     """Runs that also start at an earlier place and cannot be extended to the right; all maximal ones are among them.
 
+    That place is given as ``source_id`` and ``source_line``.
     A stretch that equals an earlier one as a whole is such a run as it stands. Only the distinct stretches enter the
     suffix array, which therefore does not grow with the number of copies.
     """
     stretches = stage(_stretches(_repeated_lines(docs)))
     marked = stage(with_group_totals(stretches, ["line_ids"], "place", earliest=(F.min, "place")).drop("line_ids"))
-    copies = marked.where("place > earliest").select(*_DOCUMENT, "start", "end", "chars")
+    copies = marked.where("place > earliest").selectExpr(
+        *_DOCUMENT, "start", "end", "chars", "earliest.doc_id AS source_id", "earliest.start AS source_line"
+    )
 
     symbols = stage(
         marked.where("place = earliest")
@@ -72,9 +76,11 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
         .join(symbols, "position")
         .withColumn("last", F.col("position") + F.col("depth") - 1)
         .join(symbols.selectExpr("position AS last", "chars_before + chars AS chars_at_end"), "last")
-        .selectExpr(*_DOCUMENT, "line AS start", "line + depth AS end", "chars_at_end - chars_before AS chars")
+        .join(symbols.selectExpr("position AS first", "doc_id AS source_id", "line AS source_line"), "first")
+        .withColumns({"start": F.col("line"), "end": F.col("line") + F.col("depth")})
+        .withColumn("chars", F.col("chars_at_end") - F.col("chars_before"))
     )
-    return copies.unionByName(inner)
+    return copies.unionByName(inner.select(*copies.columns))
 
 
 def _repeated_lines(docs: DataFrame) -> DataFrame:
@@ -116,20 +122,26 @@ def _stretches(lines: DataFrame) -> DataFrame:
 
 
 def _merged_by_document(runs: DataFrame) -> DataFrame:
-    """Each document's runs as a sorted list without overlaps."""
+    """Each document's maximal runs as ``copies``, and the lines that they cover as ``runs`` without overlaps."""
     in_document = Window.partitionBy(*_DOCUMENT).orderBy("start")
-    reached = F.max("end").over(in_document.rowsBetween(Window.unboundedPreceding, -1))
+    copy = F.struct("start", "end", "source_id", "source_line")
     return (
-        runs.withColumn("opens", F.coalesce(F.col("start") >= reached, F.lit(True)))
-        .withColumn("opened_at", F.max(F.when(F.col("opens"), F.col("start"))).over(in_document))
-        .groupBy(*_DOCUMENT, F.col("opened_at").alias("start"))
-        .agg(F.max("end").alias("end"))
+        runs.withColumn("reached", F.max("end").over(in_document.rowsBetween(Window.unboundedPreceding, -1)))
+        .where("reached IS NULL OR end > reached")
+        .withColumn("opened_at", F.max(F.expr("IF(start < reached, NULL, start)")).over(in_document))
+        .groupBy(*_DOCUMENT, "opened_at")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.collect_list(copy).alias("copies"))
         .groupBy(*_DOCUMENT)
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("runs"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("start", "end"))).alias("runs"),
+            F.sort_array(F.flatten(F.collect_list("copies"))).alias("copies"),
+        )
     )
 
 
-def _without(runs: Column) -> dict[str, Column]:
+def _without(found: Column) -> dict[str, Column]:
+    runs = found["runs"]
+
     def kept(lines: Column) -> Column:
         starts, ends = F.array_prepend(runs["end"], 0), F.array_append(runs["start"], F.size(lines))
         return F.flatten(F.zip_with(starts, ends, lambda start, end: F.slice(lines, start + 1, end - start)))
@@ -141,4 +153,5 @@ def _without(runs: Column) -> dict[str, Column]:
         "text": F.when(runs.isNull(), F.col("text")).otherwise(F.array_join(remaining, "\n")),
         "removed_lines": F.aggregate(removed, F.lit(0).cast("long"), lambda n, run: n + run["end"] - run["start"]),
         "removed_runs": removed,
+        "copies": F.coalesce(found["copies"], F.array()),
     }
