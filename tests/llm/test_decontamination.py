@@ -74,7 +74,7 @@ def test_verbatim_and_edited_copies_are_found_and_the_rest_is_left_alone(spark):
 # What an edit makes of the word at a place, given a random number and a new word.
 EDITS = {
     "random replacements": lambda word, place, chance, new: [new] if chance < 0.25 else [word],
-    "random edits of all kinds": lambda word, place, chance, new: [[], [new], [word, new], *[[word]] * 7][int(10 * chance)],
+    "random edits": lambda word, place, chance, new: [[], [new], [word, new], *[[word]] * 7][int(10 * chance)],
     "every third replaced": lambda word, place, chance, new: [new] if place % 3 == 2 else [word],
     "every second replaced": lambda word, place, chance, new: [new] if place % 2 else [word],
     "every third deleted": lambda word, place, chance, new: [] if place % 3 == 2 else [word],

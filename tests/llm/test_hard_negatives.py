@@ -1,4 +1,5 @@
 import random
+from operator import mul
 
 import numpy as np
 import pytest
@@ -41,7 +42,7 @@ def test_merged_heaps_hold_the_best_of_all_offers(offers, cut):
 def pair_by_pair(rows, every, mining):
     rows = [(n, scaled(vector, mining.scale), label) for n, vector, label in rows if None not in (n, label)]
     for anchor in (row for row in rows if row[0] % every == 0):
-        others = sorted((-sum(a * b for a, b in zip(anchor[1], row[1])), row[0], row[2]) for row in rows if row is not anchor)
+        others = sorted((-sum(map(mul, anchor[1], row[1])), row[0], row[2]) for row in rows if row is not anchor)
         ranked = [(-cost, n, label == anchor[2]) for cost, n, label in others]
         for best, positive, _ in [other for other in ranked if other[2]][: mining.positives]:
             low, high = mining.low_percent * best, mining.high_percent * best

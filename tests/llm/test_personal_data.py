@@ -96,7 +96,9 @@ def test_lookalikes_are_left_alone(text):
     assert spans_in(text) == []
 
 
-@pytest.mark.parametrize("unit", ["9", "1.", "a", "a@", "+1 ", ":a", "token=", "token ", "tel 1", " Road", "iban A", "tel ("])
+@pytest.mark.parametrize(
+    "unit", ["9", "1.", "a", "a@", "+1 ", ":a", "token=", "token ", "tel 1", " Road", "iban A", "tel ("]
+)
 def test_texts_full_of_anchors_take_linear_time(unit):
     started = time.process_time()
     spans_in(unit * 200_000 + ".1.1.1@")

@@ -111,7 +111,7 @@ def test_a_rule_has_as_many_tokens_as_it_needs(spark):
 
 
 def test_the_labels_of_one_site_block_no_other(spark):
-    kinds = [("a.test/en", "block"), ("a.test/de", "allow"), ("b.test/poker", "block"), ("www.c.invalid/poker", "block")]
+    kinds = [("a.test/en", "block"), ("a.test/de", "allow"), ("b.test/poker", "block"), ("m.c.test/poker", "block")]
     rows = [{"url": f"http://{place}/{n}", "verdict": verdict} for place, verdict in kinds for n in range(5)]
     wanted = {"http://m.a.test/en/": "block", "http://d.example/en/": "allow", "http://d.example/poker": "block"}
     pages = frame(spark, "url string", [{"url": url} for url in wanted])

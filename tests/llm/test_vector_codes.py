@@ -61,7 +61,8 @@ def test_codes_match_plain_lloyd_rounds_and_decode_to_their_entries(spark, tmp_p
     assert codebooks.entries.tolist() == books.tolist()
 
     codebooks.save(spark, str(tmp_path / "codebooks"))
-    found = records(decode_vectors(encode_vectors(table, codebooks), Codebooks.load(spark, str(tmp_path / "codebooks"))))
+    loaded = Codebooks.load(spark, str(tmp_path / "codebooks"))
+    found = records(decode_vectors(encode_vectors(table, codebooks), loaded))
     final = np.array(list(map(distances, parts, books))).swapaxes(0, 1)
     wanted = [
         (row[0], bytes(code.tolist()), int(error), (books[range(3), code].ravel() / 4).tolist())

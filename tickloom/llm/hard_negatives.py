@@ -131,7 +131,9 @@ class _Grid:
         for_all_cores = math.ceil(rows.sparkSession.sparkContext.defaultParallelism / anchor_blocks)
         return cls(anchor_blocks, max(math.ceil(extent.count / block_rows), for_all_cores), extent.dimensions, settings)
 
-    def search(self, anchors: DataFrame, candidates: DataFrame, meet: Callable[[_Block, _Block], pa.Table]) -> DataFrame:
+    def search(
+        self, anchors: DataFrame, candidates: DataFrame, meet: Callable[[_Block, _Block], pa.Table]
+    ) -> DataFrame:
         """What ``meet`` finds in each pair of blocks: the anchor's ``row``, its ``heap``, a ``score`` and an ``id``."""
         across, pairs = self.candidate_blocks, self.anchor_blocks * self.candidate_blocks
         settings, dimensions = self.settings, self.dimensions

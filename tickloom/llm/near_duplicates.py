@@ -87,7 +87,7 @@ def _remains_of_copies(docs: DataFrame, originals: DataFrame, settings: Similari
         return rows.select("doc_id", hashes.alias(name))
 
     copies = near_duplicate_groups(originals, settings).where("NOT kept")
-    members = stage(copies.select(F.explode(F.array("doc_id", "component_id")).alias("doc_id"), "component_id").distinct())
+    members = stage(copies.selectExpr("explode(array(doc_id, component_id)) AS doc_id", "component_id").distinct())
     remaining = (
         members.join(lines(docs, "left"), "doc_id")
         .join(lines(originals, "whole"), "doc_id")

@@ -55,7 +55,7 @@ class Codebooks:
     cell_width: int
 
     def fingerprint(self) -> str:
-        """The SHA-256 of all components in order, as decimals joined by commas. It tells which codebooks a code needs."""
+        """Tells which codebooks a code needs: the SHA-256 of all components, as decimals joined by commas."""
         return hashlib.sha256(",".join(map(str, self.entries.ravel().tolist())).encode()).hexdigest()
 
     def save(self, spark: SparkSession, path: str) -> None:
