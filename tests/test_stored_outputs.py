@@ -6,13 +6,14 @@ from datetime import timedelta
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_same, at, deliver, expected, frame, records
+from tests.support import assert_same, at, crash_after, deliver, expected, frame, records
 from tickloom.catalog import JOBS
 from tickloom.operators.feature_store import features_as_of
 from tickloom.operators.live_indicators import LIVE_FEATURES
-from tickloom.sources.candle_store import SYMBOL_BUCKETS, CandleCache, GrowingHistory, write_histories
+from tickloom.sources.candle_store import SYMBOL_BUCKETS, CandleCache, GrowingHistory, Histories
 from tickloom.sources.market_store import MarketStore
 from tickloom.sources.tables import SCHEMAS
+from tickloom.workspace import Folder
 
 STORING_JOBS = (
     "tick_features",
@@ -82,12 +83,22 @@ def test_the_cache_rewrites_only_rebuilt_symbols(spark, tmp_path):
     assert untouched and untouched == files_of_the_long_history()
 
 
-def test_many_histories_share_few_files_and_survive_the_rebuilding_of_others(spark, tmp_path):
-    write_histories(candles(spark, 1.0, **{f"S{number}": 2 for number in range(300)}), str(tmp_path))
-    rebuilt = write_histories(candles(spark, 2.0, S7=1), str(tmp_path))
-    assert rebuilt.select("symbol", "close").collect() == [("S7", 2)]
-    assert len(list(tmp_path.rglob("*.parquet"))) == SYMBOL_BUCKETS
-    assert sorted(pq.read_table(tmp_path)["close"].to_pylist()) == [1] * 598 + [2]
+def test_rebuilding_one_of_many_histories_writes_its_rows_alone(spark, tmp_path, monkeypatch):
+    def files():
+        return {path: pq.read_metadata(path).num_rows for path in tmp_path.glob("*/part=candles/*/*.parquet")}
+
+    store = Histories(spark, str(tmp_path), SCHEMAS["candles"])
+    store.replace(candles(spark, 1.0, **{f"S{number}": 2 for number in range(300)}))
+    first = files()
+    assert len(first) == SYMBOL_BUCKETS
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="staged by the test"):
+        patch.setattr(Folder, "move_to", crash_after(lambda *_: None))
+        store.replace(candles(spark, 9.0, S9=1))
+    for close in (3.0, 2.0, 2.0):
+        store.replace(candles(spark, close, S7=1).union(candles(spark, 1.0, S8=2)))
+    assert files().items() > first.items() and sum(files().values()) == 602
+    assert [row["close"] for row in records(store.read(), "close")] == [1] * 598 + [2]
+    assert store.released() == [str(tmp_path / "load=2")]
 
 
 @pytest.mark.parametrize(
@@ -107,6 +118,9 @@ def test_a_rerun_on_less_input_returns_only_what_that_input_yields(spark, data_r
     deliver(tmp_path, table, rows[: rows.num_rows // 5])
     assert_same(JOBS[job](spark, str(tmp_path), str(tmp_path / "out")), expected(job, tmp_path))
     still_stored = sum(pq.read_metadata(path).num_rows for path in (tmp_path / "out").rglob("*.parquet"))
+    if job == "build_candle_history":
+        path, keys = str(tmp_path / "out" / "candle_history"), ("symbol", "timeframe")
+        still_stored = Histories(spark, path, "symbol string, timeframe string", keys).read().count()
     assert expected(job, tmp_path).num_rows < still_stored <= stored
 
 

@@ -10,7 +10,7 @@ from tickloom.functions.columns import derive
 from tickloom.functions.timing import DEFAULT_TIMEFRAME
 from tickloom.operators.candle_indicators import Periods, candle_indicators
 from tickloom.operators.training_sets import MIN_CANDLES
-from tickloom.sources.candle_store import LONG_ENOUGH, CandleCache, GrowingHistory, unseen_candles, write_histories
+from tickloom.sources.candle_store import LONG_ENOUGH, CandleCache, GrowingHistory, Histories, unseen_candles
 from tickloom.sources.klines import failed_pages, fetch_cursors, first_versions, page_candles, parse_pages
 from tickloom.sources.tables import read_table
 from tickloom.workspace import output_root, stage
@@ -49,7 +49,9 @@ def build_candle_history(spark: SparkSession, data_dir: str, output_dir: str | N
     """
     history = first_versions(_decoded(spark, data_dir))
     path = f"{output_root(spark, output_dir)}/candle_history"
-    return write_histories(history, path, ("symbol", "timeframe"))
+    store = Histories(spark, path, history.schema.toNullable().toDDL(), ("symbol", "timeframe"))
+    rebuilt = store.replace(history)
+    return store.read().join(rebuilt, store.keys, "left_semi").select(*history.columns)
 
 
 def candle_fetch_cursor(spark: SparkSession, data_dir: str) -> DataFrame:

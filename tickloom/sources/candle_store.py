@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tickloom.functions.columns import derive, project, summarize
 from tickloom.operators.asof import matching
 from tickloom.operators.bars import OHLCV
-from tickloom.sources.sinks import clustered, read_back, replace_partitions
-from tickloom.sources.tables import SCHEMAS, read_if_present
-from tickloom.workspace import Folder, stage
+from tickloom.sources.sinks import clustered, replace_partitions
+from tickloom.sources.tables import SCHEMAS, empty_table, read_if_present
+from tickloom.workspace import Folder, stage, stage_and_measure
 
 CANDLE_COLUMNS = ("symbol", "ts", *OHLCV)
 LONG_ENOUGH = 50_000
@@ -21,44 +25,91 @@ def _folder_name(text: str) -> str:
     return f"concat(regexp_replace(left({text}, 24), '[^A-Za-z0-9]', '_'), '-', hex(xxhash64({text})))"
 
 
-def write_histories(candles: DataFrame, path: str, keys: tuple[str, ...] = ("symbol",)) -> DataFrame:
-    """Replace the stored history of each key in ``candles``, leave all others as they are, and return the new ones.
+class Histories:
+    """One candle history for each value of ``keys``, each of which is replaced as a whole and on its own.
 
-    Symbols share ``SYMBOL_BUCKETS`` folders by their hash, sorted by symbol and time, so that the number of files
-    follows the data and not the symbols. Further keys get folders of their own. Only touched folders are rewritten.
+    A write adds a *load* with the histories that have changed and a list of them, and a history's newest load counts.
+    A load appears by one rename and no stored file is ever touched, so a crash loses nothing. Within a load, symbols
+    share ``SYMBOL_BUCKETS`` folders by their hash, sorted by symbol and time; further keys get folders of their own.
     """
-    spark = candles.sparkSession
-    folders = {f"{key}_folder": _folder_name(key) for key in keys if key != "symbol"}
-    folders["bucket"] = f"int(pmod(xxhash64(symbol), {SYMBOL_BUCKETS}))"
-
-    def store(rows: DataFrame) -> DataFrame:
-        replace_partitions(clustered(rows, list(folders), ["symbol", "ts"]), path, list(folders))
-        return read_back(candles, path)
-
-    if not Folder(spark, path).partitions(next(iter(folders))):
-        return store(derive(candles, **folders))
-    new = stage(derive(candles, **folders))
-    replaced = stage(new.select(*keys, *folders).distinct())
-    neighbours = spark.read.schema(new.schema).parquet(path).join(replaced, list(folders), "left_semi")
-    stored = store(new.unionByName(neighbours.join(replaced, list(keys), "left_anti")))
-    return stored.join(replaced, list(keys), "left_semi").select(*candles.columns)
 
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: tuple[str, ...] = ("symbol",)):
+        self.spark = spark
+        self.folder = Folder(spark, path)
+        self.schema = schema
+        self.keys = list(keys)
 
-class CandleCache:
+    def read(self) -> DataFrame:
+        listed = stage(self._listed())
+        needed = self._use_of_loads(listed).where("needed").collect()
+        candles = self._part("candles", self.schema, [load.load for load in needed])
+        if not all(load.whole for load in needed):
+            candles = candles.join(listed.where("NOT is_current"), [*self.keys, "load"], "left_anti")
+        return candles.drop("load")
+
+    def replace(self, candles: DataFrame) -> DataFrame:
+        """Replace the history of each key in ``candles``, leave all others alone, and return these keys."""
+        candles = stage(candles.select(*StructType.fromDDL(self.schema).names))
+        checksum = f"string(sum(CAST(xxhash64({', '.join(candles.columns)}) AS decimal(20))))"
+        given = stage(summarize(candles, self.keys, checksum=checksum))
+        stored = self._listed().where("is_current")
+        changed, (count,) = stage_and_measure(given.join(stored, given.columns, "left_anti"), "count(*)")
+        if count:
+            self._add_load(candles.join(changed, self.keys, "left_semi"), changed)
+        return given.select(*self.keys)
+
+    def stored_keys(self) -> DataFrame:
+        return self._listed().where("is_current").select(*self.keys)
+
+    def released(self) -> list[str]:
+        """The folders of the loads whose histories have all been replaced. Nothing needs them any more."""
+        spent = self._use_of_loads(self._listed()).where("NOT needed")
+        return [f"{self.folder.path}/load={load.load}" for load in sorted(spent.collect())]
+
+    @staticmethod
+    def _use_of_loads(listed: DataFrame) -> DataFrame:
+        return summarize(listed, ["load"], needed="bool_or(is_current)", whole="bool_and(is_current)")
+
+    def _loads(self) -> list[int]:
+        return sorted(map(int, self.folder.partitions("load")))
+
+    def _listed(self) -> DataFrame:
+        """The keys and ``checksum`` of every history of every load, and whether it ``is_current``."""
+        schema = ", ".join(f"{name} string" for name in (*self.keys, "checksum"))
+        newest_load = f"max(load) OVER (PARTITION BY {', '.join(self.keys)})"
+        return derive(self._part("contents", schema, self._loads()), is_current=f"load = {newest_load}")
+
+    def _part(self, name: str, schema: str, loads: Sequence[int]) -> DataFrame:
+        schema = f"{schema}, load int"
+        if not loads:
+            return empty_table(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
+        rows = reader.parquet(*(f"{self.folder.path}/load={load}/part={name}" for load in loads))
+        return rows.select(*StructType.fromDDL(schema).names)
+
+    def _add_load(self, candles: DataFrame, contents: DataFrame) -> None:
+        folders = {f"{key}_folder": _folder_name(key) for key in self.keys if key != "symbol"}
+        folders["bucket"] = f"int(pmod(xxhash64(symbol), {SYMBOL_BUCKETS}))"
+        arranged = clustered(derive(candles, **folders), list(folders), ["symbol", "ts"])
+        draft = self.folder / f"_draft-{uuid.uuid4().hex}"
+        try:
+            arranged.write.partitionBy(*folders).parquet(f"{draft.path}/part=candles")
+            contents.write.parquet(f"{draft.path}/part=contents")
+            if not draft.move_to(self.folder / f"load={max(self._loads(), default=0) + 1}"):
+                raise FileExistsError(f"Another writer has just added a load to {self.folder.path}.")
+        finally:
+            draft.remove()
+
+
+class CandleCache(Histories):
     """One history per symbol, which is fetched anew until it is long enough to train on."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-
-    def read(self) -> DataFrame:
-        return read_if_present(self.spark, self.path, SCHEMAS["candles"]).select(*CANDLE_COLUMNS)
+        super().__init__(spark, path, SCHEMAS["candles"])
 
     def seed(self, candles: DataFrame) -> None:
         """Copy in the histories of symbols that the cache does not have yet."""
-        if Folder(self.spark, self.path).exists():
-            candles = candles.join(stage(self.read().select("symbol").distinct()), "symbol", "left_anti")
-        write_histories(candles.select(*CANDLE_COLUMNS), self.path)
+        self.replace(candles.join(self.stored_keys(), "symbol", "left_anti"))
 
     def refresh(self, fetched: DataFrame, long_enough: int = LONG_ENOUGH) -> DataFrame:
         """Replace short histories by fetched ones, and describe each history afterwards.
@@ -73,7 +124,7 @@ class CandleCache:
         )
         origins = stage(summarize(both, ["symbol"], origin=origin))
         rebuilt = fetched.join(origins.where("origin = 'rebuilt'"), "symbol", "left_semi")
-        write_histories(rebuilt.select(*CANDLE_COLUMNS), self.path)
+        self.replace(rebuilt)
         extents = summarize(
             self.read(),
             ["symbol"],
