@@ -99,7 +99,8 @@ def test_models_share_their_passes_and_never_learn_from_their_held_out_fold(spar
     flipped = examples.selectExpr(*FEATURES, "id", "fold", "IF(fold = 0, 1 - target, target) AS target")
     (alone,) = boost(flipped, FEATURES, ["id"], fits[:1], "fold")
     assert jobs_so_far(spark) - jobs[1] == jobs[1] - jobs[0]
-    assert list(chances(alone, examples)) == list(chances(together[0], examples)) != list(chances(together[3], examples))
+    first, other_seed = (list(chances(together[number], examples)) for number in (0, 3))
+    assert list(chances(alone, examples)) == first != other_seed
 
 
 def test_a_fit_is_the_same_on_any_cluster_and_after_losing_its_cache(spark, monkeypatch):
@@ -108,10 +109,13 @@ def test_a_fit_is_the_same_on_any_cluster_and_after_losing_its_cache(spark, monk
     checkpoints = set(Path(shared_folder(spark).removeprefix("file:")).rglob("rdd-*"))
     (first,) = boost(rows, ["x", "y"], ["id"], [Fit(DRAWN)])
 
-    scan = binned_rows.BinnedRows.scan
+    def scan_after_loss(binned, requests, scan=binned_rows.BinnedRows.scan):
+        binned._blocks.unpersist(blocking=True)
+        return scan(binned, requests)
+
     monkeypatch.setattr(SparkContext, "defaultParallelism", 2)
     monkeypatch.setattr(binned_rows, "UPDATES_PER_CHECKPOINT", 1)
-    monkeypatch.setattr(binned_rows.BinnedRows, "scan", lambda self, asked: (self._blocks.unpersist(True), scan(self, asked))[1])
+    monkeypatch.setattr(binned_rows.BinnedRows, "scan", scan_after_loss)
     (second,) = boost(rows.repartition(3), ["x", "y"], ["id"], [Fit(DRAWN)])
     assert [tree.totals.tolist() for tree in first.trees] == [tree.totals.tolist() for tree in second.trees]
     assert first.trees[0].totals[:, 1].sum() == approx(0.8 * 400_000 / 4, rel=0.01)
@@ -120,7 +124,7 @@ def test_a_fit_is_the_same_on_any_cluster_and_after_losing_its_cache(spark, monk
 
 def test_a_fit_ends_exactly_when_its_patience_runs_out(table, examples):
     hasty = Boosting(trees=300, max_depth=4, learning_rate=0.8, min_leaf_weight=0.1)
-    fits = [Fit(hasty, 0, patience=4), Fit(replace(hasty, overlap=9), 0, patience=3), Fit(replace(hasty, trees=2), 0, 4)]
+    fits = [Fit(hasty, 0, patience=4), Fit(replace(hasty, overlap=9), 0, 3), Fit(replace(hasty, trees=2), 0, 4)]
     *stopped, short = boost(examples, FEATURES, ["id"], fits, "fold")
     assert len(short.trees) == len(short.val_auc) == 2
     for booster in stopped:

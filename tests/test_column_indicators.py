@@ -47,7 +47,7 @@ def plain_python(values, period):
 def test_indicators_of_an_expression_match_plain_python(spark, period, block_rows):
     draw = random.Random(period)
     series = {"long": [draw.randint(-50, 900) for _ in range(600)] + [7] * 60 + [0] * 50, "single": [3], None: [1, 2]}
-    rows = [{"desk": desk, "step": n, "net flow": v, "other": 0.5} for desk in series for n, v in enumerate(series[desk])]
+    rows = [{"desk": desk, "step": n, "net flow": flow} for desk in series for n, flow in enumerate(series[desk])]
     value = 2 * F.col("net flow")
 
     def build(line):
@@ -57,7 +57,10 @@ def test_indicators_of_an_expression_match_plain_python(spark, period, block_row
 
     table = frame(spark, SCHEMA, rows)
     with blocks_of(spark, block_rows):
-        found = with_indicators(table, build, "desk", ["step"]) if block_rows else table.withColumns(build(Line("desk", "step")))
+        if block_rows:
+            found = with_indicators(table, build, "desk", ["step"])
+        else:
+            found = table.withColumns(build(Line("desk", "step")))
     assert found.columns[:4] == table.columns and len(found.columns) == 14 and "Python" not in plan_of(found)
     found = records(found)
     assert len(found) == len(rows)

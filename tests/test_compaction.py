@@ -18,7 +18,8 @@ DAY = 86_400
 
 def ticks(spark, ids, seconds):
     """Made-up ticks, half of them of one symbol."""
-    symbol, ts = "IF(id % 2 = 0, 'HOT', concat('S', id % 7))", f"{instant(START)} + make_dt_interval(0, 0, 0, {seconds})"
+    symbol = "IF(id % 2 = 0, 'HOT', concat('S', id % 7))"
+    ts = f"{instant(START)} + make_dt_interval(0, 0, 0, {seconds})"
     columns = ("id AS tick_id", f"{symbol} AS symbol", f"{ts} AS ts", "hash(id) / 7 AS price")
     return spark.range(ids.start, ids.stop).selectExpr(*columns)
 
@@ -87,7 +88,8 @@ def test_a_crash_loses_and_doubles_nothing_and_the_next_run_finishes(spark, tmp_
 
 def test_the_archiver_resumes_on_a_compacted_archive_and_still_catches_redeliveries(spark, data_root, tmp_path):
     topic = pq.read_table(data_root / "sf0.001" / "tick_messages.parquet").sort_by("message_id")
-    ingest, compact = (partial(job, spark, str(tmp_path), str(tmp_path)) for job in (ingest_tick_stream, compact_ingested_ticks))
+    ingest = partial(ingest_tick_stream, spark, str(tmp_path), str(tmp_path))
+    compact = partial(compact_ingested_ticks, spark, str(tmp_path), str(tmp_path))
     deliver(tmp_path, "tick_messages", topic[:200])
     compact()
     deliver(tmp_path, "tick_messages", topic[50:])

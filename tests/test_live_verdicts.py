@@ -41,7 +41,8 @@ def test_interleaved_deliveries_and_a_crash_give_the_batch_result(spark, data_ro
 
 def test_a_verdict_waits_for_days_and_only_the_revised_one_is_written(spark, tmp_path):
     def after(batch_id, ticks, predicted_at=()):
-        made = [{"prediction_id": n, "symbol": "A", "ts": at(time), "direction": 1} for n, time in enumerate(predicted_at)]
+        times = enumerate(predicted_at)
+        made = [{"prediction_id": n, "symbol": "A", "ts": at(time), "direction": 1} for n, time in times]
         seen = [{"tick_id": n, "symbol": "A", "ts": at(time), "price": price} for n, time, price in ticks]
         judge.process(judge.merged(frame(spark, "prediction_log", made), frame(spark, "market_ticks", seen)), batch_id)
         verdicts = records(judge.verdicts.read(), "prediction_id")
@@ -52,4 +53,5 @@ def test_a_verdict_waits_for_days_and_only_the_revised_one_is_written(spark, tmp
     assert after(1, [(2, 30 * DAY, 6), (3, -40 * DAY, 1)]) == [("judged", 3, 1, True), ("judged", 1, 2, True)]
     assert after(2, [(4, 12 * DAY, 4)]) == [("judged", 3, 1, True), ("judged", 1, 4, False)]
     assert [pq.read_table(path)["prediction_id"].to_pylist() for path in tmp_path.glob("verdicts/*/batch=2")] == [[1]]
-    assert judge.tallies.read().select("judged", "correct_predictions", "waiting", "no_base").collect() == [(2, 1, 0, 0)]
+    assert judge.tallies.read().select("judged", "correct_predictions").collect() == [(2, 1)]
+    assert judge.unjudged().isEmpty()

@@ -24,7 +24,7 @@ from tickloom.streaming.stateful import StatefulCalculator, StatefulTrader
 
 def test_a_buffer_gives_the_same_bits_as_the_window_functions(spark, data_root):
     ticks = read_table(spark, str(data_root / "sf0.01"), "market_ticks")
-    kept = ("symbol", "tick_id", "price", "coalesce(high_24h, price) AS high_24h", "coalesce(low_24h, price) AS low_24h")
+    kept = ("symbol", "tick_id", "price", *(f"coalesce({name}, price) AS {name}" for name in ("high_24h", "low_24h")))
     for _, line in live_features(ticks, ["tick_id"], kept).orderBy("tick_id").toArrow().to_pandas().groupby("symbol"):
         for start in range(0, len(line), 17):
             new, known = line[start : start + 17], line[max(start - EARLIER_TICKS, 0) : start + 17]

@@ -8,12 +8,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_same, at, blocks_of, crash_after, deliver, expected, frame, records
+from tests.support import assert_same, at, blocks_of, crash_after, deliver, expected, frame, records, setting
 from tickloom.catalog import JOBS
 from tickloom.operators.asof import newest
 from tickloom.sources.kafka import from_records
 from tickloom.sources.tables import stream_table
 from tickloom.streaming import tables
+from tickloom.streaming.arrivals import QUARANTINE_SETTING
 from tickloom.streaming.features import FeatureService
 from tickloom.streaming.feed import LatencyMonitor
 from tickloom.streaming.job import StreamJob
@@ -154,6 +155,19 @@ def test_files_out_of_id_order_give_the_same_result_or_fail_loudly(spark, data_r
         run()
 
 
+def test_a_stream_stopped_by_a_row_out_of_order_can_go_on_without_it(spark, tmp_path):
+    run = partial(JOBS["tick_feature_stream"], spark, str(tmp_path), str(tmp_path))
+    ticks = [{"tick_id": n, "ts": at(n), "symbol": "A", "price": n} for n in (2, 1, 4)]
+    deliver(tmp_path, "market_ticks", ticks[:1])
+    run()
+    deliver(tmp_path, "market_ticks", ticks[1:])
+    with pytest.raises(StreamingQueryException, match=QUARANTINE_SETTING):
+        run()
+    with setting(spark, QUARANTINE_SETTING, "true"):
+        assert [row["sma_20"] for row in records(run(), "tick_id")] == [2, 3]
+    assert pq.read_table(tmp_path / "feature_calculator" / "features_out_of_order")["tick_id"].to_pylist() == [1]
+
+
 def test_a_lagging_partition_loses_no_message(spark, tmp_path, caplog):
     def records_of(partition, offsets):
         payload = """binary('{"symbol": "A"}') AS value"""

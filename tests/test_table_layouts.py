@@ -23,13 +23,15 @@ def test_the_index_prunes_buckets_and_windows_need_no_shuffle(spark, data_root,
     index = SymbolIndex.open(spark, "reopened", str(tmp_path))
     assert_same(index.read(), ticks)
     lengths = dict(ticks.groupBy("symbol").count().collect())
-    assert {row.symbol for row in index.long.collect()} == {name for name, rows in lengths.items() if rows > 700} != set()
+    long = {name for name, rows in lengths.items() if rows > 700}
+    assert {row.symbol for row in index.long.collect()} == long != set()
 
     symbol = index.short.first().symbol
     one = index.read().where(index.read().symbol == symbol)
     in_buckets = index.short.where(index.short.symbol == symbol)
     assert "SelectedBucketsCount: 1 out of 4" in plan_of(in_buckets.groupBy("symbol").count())
-    assert (one.count(), in_buckets.rdd.getNumPartitions(), index.short.rdd.getNumPartitions()) == (lengths[symbol], 1, 4)
+    assert one.count() == lengths[symbol]
+    assert (in_buckets.rdd.getNumPartitions(), index.short.rdd.getNumPartitions()) == (1, 4)
     windows = plan_of(add_live_indicators(index.short, Series(TICK_ORDER)))
     assert "Window" in windows and "Exchange" not in windows
     for path in (tmp_path / "version=2").glob("*/*.parquet"):
@@ -59,7 +61,7 @@ def test_snapshots_keep_their_types_and_keys_and_are_profiled(spark, tmp_path):
         *(f'{{"rsi": {value}}}' for value in ("null", '"nan"', '" 4"', "true", "1e999", "[1]", '"0x10"')),
         "{}",
     ]
-    broken = ["null", "[{}]", '{"rsi": 1} x', '{"rsi": 1}]', '{"rsi": 1}, {}', "{'rsi': 1}", '{"rsi": NaN}', '{"rsi', ""]
+    broken = ["null", "[{}]", '{"rsi": 1} x', '{"rsi": 1}]', "{}, {}", "{'rsi': 1}", '{"rsi": NaN}', '{"rsi', ""]
     archive = SnapshotArchive(spark, str(tmp_path))
     assert archive.load(snapshots(spark, stored + broken)) == len(broken)
     assert archive.load(snapshots(spark, stored[3:5], first_id=3)) == 0
@@ -68,7 +70,7 @@ def test_snapshots_keep_their_types_and_keys_and_are_profiled(spark, tmp_path):
     values = records(archive.values("rsi").select("snapshot_id", "rsi"), "snapshot_id")
     assert [row["rsi"] for row in values] == [1, 3, *[None] * 8]
     assert archive.values("RSI", 'a.b "c"').where("snapshot_id = 0").first()[-2:] == (5, 7)
-    kinds = archive.read().orderBy("snapshot_id").selectExpr("to_json(variant_get(features, '$.deep'))", "to_json(features)")
+    kinds = archive.read().orderBy("snapshot_id").selectExpr("to_json(features:deep)", "to_json(features)")
     assert (kinds.first()[0], kinds.take(2)[1][1]) == ('{"k":[true]}', '{"rsi":"3e0"}')
 
     profile = {row.feature: row[2:] for row in profile_features(archive.read(), ["rsi", "obv"]).collect()}

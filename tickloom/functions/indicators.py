@@ -112,7 +112,8 @@ def bollinger(value: Value, period: int, line: Line, deviations: float = 2) -> B
 def atr(high: Value, low: Value, close: Value, period: int, line: Line) -> Column:
     """The mean span of a row, stretched to the previous close."""
     high, low, previous = _number(high), _number(low), line.earlier(_number(close))
-    return F.avg(F.greatest(high - low, F.abs(high - previous), F.abs(low - previous))).over(line.last(period, lagged=1))
+    true_range = F.greatest(high - low, F.abs(high - previous), F.abs(low - previous))
+    return F.avg(true_range).over(line.last(period, lagged=1))
 
 
 def _require_period(period: int) -> None:

@@ -60,7 +60,8 @@ class BinnedRows:
         worth_scheduling = math.isqrt(count * models // (2 * TASK_OVERHEAD_ROWS))
         tasks = max(min(worth_scheduling, self._spark.sparkContext.defaultParallelism), count // MAX_TASK_ROWS, 2)
         self._depth = math.ceil(math.log(tasks, FAN_IN))
-        self._blocks = _blocks(rows.repartition(tasks, "key"), self.borders, models).persist(StorageLevel.MEMORY_AND_DISK)
+        self._blocks = _blocks(rows.repartition(tasks, "key"), self.borders, models)
+        self._blocks.persist(StorageLevel.MEMORY_AND_DISK)
         self._updates = 0
         self._checkpoint: str | None = None
 

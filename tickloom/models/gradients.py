@@ -35,7 +35,7 @@ class Growing(NamedTuple):
 
 
 class Request(NamedTuple):
-    """What one model needs from a pass. ``finished`` are the levels and leaf values of trees that margins still lack."""
+    """What one model needs from a pass. ``finished`` are the trees, with their leaf values, that the margins lack."""
 
     finished: Sequence[tuple[Levels, np.ndarray]]
     growing: Sequence[Growing]

@@ -35,7 +35,8 @@ def fit_with_curve(candles: DataFrame, registry: Registry, settings: Boosting, p
         run.metrics = {"val_auc": booster.best_auc}
         registry.save(run, booster.model(candles.sparkSession))
 
-    curve = [{"round": number, **sizes, "is_best": number == booster.best_round} for number in range(1, settings.trees + 1)]
+    rounds = range(1, settings.trees + 1)
+    curve = [{"round": number, **sizes, "is_best": number == booster.best_round} for number in rounds]
     for entry, tree, val_auc in zip(curve, booster.trees, booster.val_auc):
         entry.update(leaf_g=tree.totals[:, 0], leaf_h=tree.totals[:, 1], leaf_values=tree.values, val_auc=val_auc)
     return curve

@@ -25,10 +25,12 @@ _TREES = "treeID int, metadata string, weights double"
 _TREE_WEIGHT = 0.5
 
 
-def spark_classifier(spark: SparkSession, trees: Sequence[Tree], borders: Sequence[np.ndarray]) -> GBTClassificationModel:
+def spark_classifier(
+    spark: SparkSession, trees: Sequence[Tree], borders: Sequence[np.ndarray]
+) -> GBTClassificationModel:
     """The model with the same probabilities. Its feature importances are the shares of the summed split gains."""
     folder = Folder(spark, new_folder(spark, "trees"))
-    nodes = [{"treeID": number, "nodeData": node} for number, tree in enumerate(trees) for node in _nodes(tree, borders)]
+    nodes = [{"treeID": n, "nodeData": node} for n, tree in enumerate(trees) for node in _nodes(tree, borders)]
     member = {"metadata": _metadata(spark, "regression.DecisionTreeRegressionModel"), "weights": _TREE_WEIGHT}
     whole = _metadata(spark, "classification.GBTClassificationModel", numFeatures=len(borders), numTrees=len(trees))
     try:

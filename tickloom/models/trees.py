@@ -74,7 +74,8 @@ class Tree:
         draw = np.random.default_rng([settings.seed, number])
         self.settings = settings
         self.row_seed = int(draw.integers(2**63))
-        self.features = np.sort(draw.permutation(feature_count)[: max(round(settings.feature_share * feature_count), 1)])
+        drawn = max(round(settings.feature_share * feature_count), 1)
+        self.features = np.sort(draw.permutation(feature_count)[:drawn])
         self.levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         self.gains: list[np.ndarray] = []
         self.totals = np.zeros((1, 2))

@@ -82,7 +82,8 @@ def _struct(fields: Mapping[str, str]) -> str:
 def row_hash(rows: DataFrame, row_id: str | None = None) -> str:
     """A ``left_id`` for any rows: a hash of an id of any type, or else of all their columns."""
     hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
-    return "xxhash64({})".format(", ".join(f"`{name.replace('`', '``')}`" for name in ([row_id] if row_id else hashable)))
+    quoted = (f"`{name.replace('`', '``')}`" for name in ([row_id] if row_id else hashable))
+    return f"xxhash64({', '.join(quoted)})"
 
 
 def same_names(*columns: str) -> dict[str, str]:

@@ -35,7 +35,8 @@ def profile_features(snapshots: DataFrame, declared: Sequence[str] = STORED_FEAT
     known = small_table(spark, "feature string", [{"feature": name} for name in declared])
     features = held.select("feature").union(known).distinct().withColumn("declared", F.col("feature").isin(*declared))
     # One count per calendar day is all that is fetched.
-    days = [F.struct(F.lit(day), F.lit(count).cast("long")) for day, count in snapshots.groupBy("day").count().collect()]
+    counted = snapshots.groupBy("day").count().collect()
+    days = [F.struct(F.lit(day), F.lit(count).cast("long")) for day, count in counted]
     calendar = F.array(*days).cast("array<struct<day: date, snapshots: bigint>>")
     grid = features.select("*", F.inline(calendar)).join(held, ["day", "feature"], "left")
     return project(

@@ -220,5 +220,6 @@ class Series:
         climbed = derive(self._shuffled(rows), **{name: f"max({value}) {self.so_far}"})
         if not self.is_split:
             return climbed
-        peaks = derive(self.block_summary(rows, _carried=f"max({value})"), _carried=f"max(_carried) {self.earlier_blocks}")
+        peaks = self.block_summary(rows, _carried=f"max({value})")
+        peaks = derive(peaks, _carried=f"max(_carried) {self.earlier_blocks}")
         return derive(self.attach(climbed, peaks), **{name: f"greatest({name}, _carried)"}).drop("_carried")

@@ -3,9 +3,9 @@
 from tickloom.plans.common_sql import json_of, last_of_instant, milliseconds, number
 from tickloom.plans.ticks_sql import MODEL_INPUTS
 
-STORED_NAMES = """price_current price_change_pct volume bid ask spread spread_pct sma_20 ema_12 ema_26 price_vs_sma rsi_14
-    macd macd_signal macd_histogram roc_10 bb_upper bb_middle bb_lower bb_width atr_14 obv volume_sma volume_ratio
-    latency_ms data_age_ms""".split()
+STORED_NAMES = """price_current price_change_pct volume bid ask spread spread_pct sma_20 ema_12 ema_26 price_vs_sma
+    rsi_14 macd macd_signal macd_histogram roc_10 bb_upper bb_middle bb_lower bb_width atr_14 obv volume_sma
+    volume_ratio latency_ms data_age_ms""".split()
 
 
 def lookup(asking: str, table: str, row_id: str, seconds: int) -> str:

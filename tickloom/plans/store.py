@@ -49,7 +49,8 @@ def indexed_tick_features(
         index = SymbolIndex.build(read_table(spark, data_dir, "market_ticks"), name, path, TICK_ORDER)
     else:
         index = SymbolIndex.open(spark, name, path)
-    return index.windowed(add_live_indicators, before=BUFFER_TICKS - 1).select("tick_id", "symbol", "ts", *LIVE_FEATURES)
+    features = index.windowed(add_live_indicators, before=BUFFER_TICKS - 1)
+    return features.select("tick_id", "symbol", "ts", *LIVE_FEATURES)
 
 
 def _archived_snapshots(spark: SparkSession, data_dir: str, output_dir: str | None) -> SnapshotArchive:

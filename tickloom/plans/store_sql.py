@@ -38,7 +38,8 @@ WITH stored AS (
 )
 SELECT day, feature, feature IN {tuple(STORED_NAMES)} AS declared, count(*) AS snapshots,
     count(number) AS numeric_count, count(*) FILTER (kind = 'NULL') AS null_count,
-    count(*) FILTER (kind IS NULL) AS absent_count, snapshots - numeric_count - null_count - absent_count AS other_count,
+    count(*) FILTER (kind IS NULL) AS absent_count,
+    snapshots - numeric_count - null_count - absent_count AS other_count,
     min(number) AS min_value, max(number) AS max_value, avg(number) AS mean_value, stddev_pop(number) AS stddev_value
 FROM (SELECT *, {number("value", "$")} AS number FROM held)
 GROUP BY day, feature"""

@@ -64,7 +64,8 @@ def compact_ingested_ticks(
     job.catch_up(stream_table(spark, data_dir, "tick_messages", files_per_batch))
     compactor = Compactor(job.archive, target_bytes)
     compactor.compact()
-    publish(small_table(spark, "path string", [{"path": path} for path in compactor.release()]), f"{job.folder}/released")
+    released = [{"path": path} for path in compactor.release()]
+    publish(small_table(spark, "path string", released), f"{job.folder}/released")
     return describe_archive(compactor)
 
 
@@ -242,7 +243,7 @@ def monitored_streams(
 ) -> DataFrame:
     """Run publisher, archiver and calculator side by side, and account for every row that each batch delivered.
 
-    The stages record into ``metrics_table``. Their status and rate are published as ``stage_status``, also if one fails.
+    The stages record into ``metrics_table``. Their status and rate are published as ``stage_status``, even on failure.
     """
     root = output_root(spark, output_dir)
     frames = stream_table(spark, data_dir, "ticker_frames", files_per_batch)

@@ -96,7 +96,9 @@ QUALIFY message_id = max(message_id) OVER (PARTITION BY ticks.symbol)"""
 
 EXPIRE_ONLINE_STORE = f"""
 WITH ticks AS ({FEED_TICKS}),
-clocks AS (SELECT DISTINCT message_id AS tick_id, max(logged_at) OVER (ORDER BY message_id) AS clock FROM tick_messages),
+clocks AS (
+    SELECT DISTINCT message_id AS tick_id, max(logged_at) OVER (ORDER BY message_id) AS clock FROM tick_messages
+),
 writes AS (
     SELECT *, ts + to_seconds(lifetime) AS expiry, clock > lag(ts) OVER w + to_seconds(lifetime) AS lapsed
     FROM ({live_features("ticks", "tick_id")}) JOIN clocks USING (tick_id),

@@ -51,7 +51,8 @@ def upsert_by_day(
         new = derive(rows, day=utc_day("ts"))
         days = [day for (day,) in new.select("day").distinct().collect()]
         stored = spark.read.schema(new.schema).parquet(path)
-        others = stored.where(stored.day.isin(days)).join(new.select("day", *keys).distinct(), ["day", *keys], "left_anti")
+        replaced = new.select("day", *keys).distinct()
+        others = stored.where(stored.day.isin(days)).join(replaced, replaced.columns, "left_anti")
         rows = rows.unionByName(others.drop("day"))
     write_by_day(rows, path, sort_by, within)
 

@@ -84,7 +84,7 @@ def finite_number(value: Column) -> Column:
 
 
 def _parsed(snapshots: DataFrame) -> DataFrame:
-    """``features`` as a variant, or else null and the ``text``. A marker after the text shows that nothing trails it."""
+    """``features`` as a variant, or else null and the ``text``. A marker after it shows that nothing trails it."""
     rows = derive_once(snapshots, "_pair", f"""try_parse_json(concat('[', features, ',"{END_TOKEN}"]'))""")
     is_object = rf"features RLIKE r'^\s*[{{]' AND try_variant_get(_pair, '$[1]', 'string') = '{END_TOKEN}'"
     return project(

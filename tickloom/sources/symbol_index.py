@@ -23,7 +23,7 @@ _LAYOUT = "columns string, buckets int, order array<string>"
 
 
 class SymbolIndex:
-    """A copy of a table as the catalog tables ``<name>_short`` and ``<name>_long``. Get one by ``build`` or ``open``."""
+    """A table's copy as the catalog tables ``<name>_short`` and ``<name>_long``. Get one by ``build`` or ``open``."""
 
     def __init__(self, spark: SparkSession, name: str, order: Sequence[str]):
         self.order = tuple(order)
@@ -55,7 +55,7 @@ class SymbolIndex:
     def open(cls, spark: SparkSession, name: str, path: str) -> SymbolIndex:
         """Register the newest whole version in this session's catalog. The tables are external, and own no files."""
         root = Folder(spark, path)
-        whole = [number for number in root.partitions("version") if (root / f"version={number}/layout.parquet").is_file()]
+        whole = [n for n in root.partitions("version") if (root / f"version={n}/layout.parquet").is_file()]
         if not whole:
             raise FileNotFoundError(f"No index has been built under {path}.")
         version = root / f"version={max(map(int, whole))}"

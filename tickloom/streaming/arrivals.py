@@ -6,12 +6,18 @@ Rows above that mark are new. Only the others are looked up in the log of what t
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 
 from tickloom.functions.columns import summarize
 from tickloom.streaming.tables import AppendTable
 from tickloom.workspace import stage_and_measure
 
+logger = logging.getLogger(__name__)
+
+QUARANTINE_SETTING = "spark.tickloom.quarantineOutOfOrder"
+
 
 class OutOfOrder(Exception):
     """A row that was never seen came after a higher id, so a job that counts in id order cannot place it."""
@@ -33,15 +39,20 @@ def first_deliveries(rows: DataFrame, row_id: str, marks: DataFrame, log: Append
 
 
 def in_id_order(rows: DataFrame, row_id: str, marks: DataFrame, log: AppendTable, batch_id: int) -> DataFrame:
-    """As ``first_deliveries``, but a new row below its mark raises ``OutOfOrder`` before the batch has any effect."""
+    """As ``first_deliveries``, but a new row below its mark raises ``OutOfOrder`` before the batch has any effect.
+
+    If ``QUARANTINE_SETTING`` is true, such rows go to the table ``<log>_out_of_order`` instead, and the job goes on.
+    """
     if not batch_id:
         return rows
     ahead, late = _ahead_and_late(rows, row_id, marks, log, batch_id)
     if example := late.select(row_id).first():
-        raise OutOfOrder(
-            f"{row_id} {example[0]} arrived in batch {batch_id}, after a higher id. "
-            "Run the job on all its input in a new folder."
-        )
+        problem = f"{row_id} {example[0]} arrived in batch {batch_id}, after a higher id."
+        if log.spark.conf.get(QUARANTINE_SETTING, "false") != "true":
+            raise OutOfOrder(f"{problem} Run the job on all its input in a new folder, or set {QUARANTINE_SETTING}.")
+        quarantine = AppendTable(log.spark, f"{log.folder.path}_out_of_order", late.schema.toNullable().toDDL())
+        count = quarantine.append_counting(late, batch_id)
+        logger.warning("%s %d such rows are set aside in %s", problem, count, quarantine.folder.path)
     return ahead
 
 

@@ -59,7 +59,7 @@ class Compactor:
         return list(due)
 
     def release(self) -> list[str]:
-        """Delete the replaced folders that this run wrote, and return those of other runs, which nothing reads any more.
+        """Delete the replaced folders that this run wrote, and return those of other runs, which are no longer read.
 
         Call it once the reads that began before the compaction are over. The returned folders, and any drafts of
         compactions that are no longer running, are for the storage's own retention to delete.
@@ -81,7 +81,7 @@ class Compactor:
         return small_table(self.table.spark, "day date, closed boolean, files_left bigint, stored_bytes bigint", rows)
 
     def _merge(self, section: Folder) -> None:
-        """Small files overstate what their rows take, so a draft whose files are under half the target is done again."""
+        """Small files overstate what their rows take, so a draft with files under half the target is done again."""
         batches = self.table.live_batches(section)
         rows, sizes = self.table.read_batches(section, batches), self._file_sizes(section, batches)
         merged_files = len(sizes)

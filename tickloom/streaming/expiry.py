@@ -80,7 +80,7 @@ class EntryWriter(FeatureCalculator):
         contents = {"price": "array(price_current)", "features": f"array({', '.join(_CONTENT)})"}
         ticks = series.reusable(series.previous(series.locate(features), "unix_micros(ts)", "_written"))
         lapses = {f"_{entry}_run": f"IF(clock > _written + {span}, 1, 0)" for entry, span in spans.items()}
-        writes = ", ".join(f"'{name}', _{name}_run, unix_micros(ts) + {spans[name]}, {contents[name]}" for name in spans)
+        writes = ", ".join(f"'{key}', _{key}_run, unix_micros(ts) + {spans[key]}, {contents[key]}" for key in spans)
         runs = summarize(
             series.running(ticks, **lapses).selectExpr(
                 "symbol", "tick_id", "clock", f"stack({len(spans)}, {writes}) AS (entry, _run, expires_at, content)"

@@ -58,7 +58,8 @@ class FeatureCalculator(StreamJob):
         last = newest_per_symbol(ticks, ["tick_id"], BUFFER_TICKS)
         kept = summarize(last, ["symbol"], ticks=f"collect_list(struct({', '.join(_BUFFERED)}))")
         counted = summarize(ticks, ["symbol"], tick_count="count(*)")
-        self.buffers.upsert(counted.unionByName(kept, allowMissingColumns=True), batch_id, self._merge_buffers)
+        changes = counted.unionByName(kept, allowMissingColumns=True)
+        self.buffers.upsert(changes, batch_id, self._merge_buffers, buffers)
         return self._features(ticks, buffers)
 
     def _features(self, ticks: DataFrame, buffers: DataFrame) -> DataFrame:

@@ -62,8 +62,8 @@ class TickBuffer(_OneValue):
         if len(ticks):
             series = [np.concatenate([buffer, ticks[name]]) for name, buffer in zip(BUFFERED, buffers)]
             numbers = count + np.arange(1, len(ticks) + 1)
-            kept = [[*ids, *ticks.tick_id.tail(EARLIER_TICKS)], *(values[-EARLIER_TICKS:].tolist() for values in series)]
-            self.state.update((count + len(ticks), *(values[-EARLIER_TICKS:] for values in kept)))
+            kept = [np.concatenate([np.array(ids, np.int64), ticks.tick_id]), *series]
+            self.state.update((count + len(ticks), *(values[-EARLIER_TICKS:].tolist() for values in kept)))
             yield ticks.assign(tick_number=numbers, indicators=list(buffer_indicators(numbers, *series)))
 
 

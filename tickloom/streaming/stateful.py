@@ -14,11 +14,11 @@ from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tickloom.functions.columns import derive, project
-from tickloom.functions.numeric import double, finite
+from tickloom.functions.numeric import finite
 from tickloom.models.tick_classifier import Scorer
 from tickloom.operators.live_indicators import BUFFER_TICKS, INDICATOR_FEATURES, TICK_INPUTS, add_quote_features
 from tickloom.operators.monitoring import timed
-from tickloom.operators.strategy import ORDER_STATUS, Strategy, booked_profit, position_after, signal
+from tickloom.operators.strategy import Strategy, as_orders, booked_profit, position_after, signal
 from tickloom.operators.training_sets import MODEL_INPUTS
 from tickloom.session import settings_in_force
 from tickloom.sources.messages import frames_to_messages, published_ticks
@@ -42,7 +42,8 @@ class StatefulJob(StreamJob):
     """A job whose stream passes through state handlers before its batches are written.
 
     The state has as many partitions as ``state_partitions`` says at the first start; by default one per core.
-    ``process`` must read its batch exactly once and whole, since that is what commits the state.
+    ``process`` must read its batch exactly once and whole, since that is what commits the state. Redeliveries
+    that a handler drops never reach it, and so are in no tally.
     """
 
     def __init__(self, spark: SparkSession, folder: str, state_partitions: int = 0):
@@ -145,7 +146,8 @@ class StatefulTrader(StatefulJob):
         messages = frames_to_messages(stream)
         ticks = published_ticks(messages.where("rejection IS NULL")).withColumnRenamed("message_id", "tick_id")
         vector = f"IF(rejection IS NULL, array({', '.join(map(finite, MODEL_INPUTS))}), NULL)"
-        inputs = project(buffered_features(ticks), "tick_id", "symbol", "ts", "price", "tick_number", feature_vector=vector)
+        features = buffered_features(ticks)
+        inputs = project(features, "tick_id", "symbol", "ts", "price", "tick_number", feature_vector=vector)
         traded = trade_stream(self.scorer.answer(inputs).drop("feature_vector"), self.strategy)
         unreadable = project(
             messages.where("rejection IS NOT NULL"),
@@ -161,8 +163,8 @@ class StatefulTrader(StatefulJob):
         rows, count, _, (rejected, ordered) = timed(batch, "count(rejection)", "count(side)")
         self.predictions.append(derive(rows.where("rejection IS NULL"), prediction_id="tick_id"), batch_id)
         if ordered:
-            terms = {"quantity": double(self.strategy.quantity), "status": f"'{ORDER_STATUS}'", "strategy": "string(NULL)"}
-            self.orders.append(derive(rows.where("side IS NOT NULL"), order_id="tick_id", **terms), batch_id)
+            orders = as_orders(rows.where("side IS NOT NULL"), self.strategy.quantity)
+            self.orders.append(orders, batch_id)
         if rejected:
             self.set_aside(self.rejected, rows.where("rejection IS NOT NULL"), batch_id)
         return Tally(count, count - rejected, rejected)

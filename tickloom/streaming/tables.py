@@ -173,7 +173,7 @@ class AppendTable(_BatchTable):
         for batches in [recent] * bool(batch_id) + [older] * bool(horizon or self._was_compacted()):
             low, high = rows.selectExpr(f"min({keys[0]})", f"max({keys[0]})").first()
             if low is None:
-                break
+                return rows.where("false")
             if paths := [f"{part.path}/batch={number}" for part in self._sections(rows) for number in batches(part)]:
                 logged = self._read(paths)
                 rows = rows.join(logged.where(logged[keys[0]].between(low, high)), list(keys), "left_anti")
@@ -225,14 +225,20 @@ class KeyedTable(_BatchTable):
         overwritten = any(len(numbers) > 1 for numbers in live.values())
         return (newest(rows, ["batch"], self.keys) if overwritten else rows).drop("batch")
 
-    def upsert(self, changes: DataFrame, batch_id: int, merge: Callable[[DataFrame], DataFrame]) -> None:
-        """Let ``merge`` reduce the stored rows (``is_new`` false) and the changes (true) to one row per key."""
+    def upsert(
+        self, changes: DataFrame, batch_id: int, merge: Callable[[DataFrame], DataFrame], state: DataFrame | None = None
+    ) -> None:
+        """Let ``merge`` reduce the stored rows (``is_new`` false) and the changes (true) to one row per key.
+
+        A caller that has read the ``state`` of all changed keys of an undated table saves reading it again.
+        """
         changes = changes.selectExpr(*self.columns)
-        changes = stage(changes) if batch_id else changes
+        changes = stage(changes) if batch_id and state is None else changes
         sections = self._sections(changes)
         begun = [part for part in sections if _era(batch_id) in map(_era, self._batches(part, batch_id))]
         whole = self._current([part for part in sections if part not in begun], batch_id)
-        stored = derive(whole.unionByName(self._current(begun, batch_id, like=changes)), is_new="false")
+        touched = state if begun and state is not None else self._current(begun, batch_id, like=changes)
+        stored = derive(whole.unionByName(touched), is_new="false")
         self._write(self._arranged(merge(stored.unionByName(derive(changes, is_new="true"))), batch_id, self.keys))
         self._retire(sections, batch_id)
 

@@ -6,16 +6,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.functions.columns import derive, project, summarize
-from tickloom.functions.numeric import double
+from tickloom.functions.columns import project, summarize
 from tickloom.operators.asof import asof_join, relevant_to, same_names
 from tickloom.operators.performance import add_rates, combine_summaries, profit_by_symbol
 from tickloom.operators.series import Series
-from tickloom.operators.strategy import ORDER_STATUS, Strategy, position_after, signal, trade
+from tickloom.operators.strategy import Strategy, as_orders, position_after, signal, trade
 from tickloom.sources.tables import SCHEMAS
 from tickloom.streaming.arrivals import in_id_order
 from tickloom.streaming.job import StreamJob
-from tickloom.workspace import cached
+from tickloom.workspace import stage, stage_and_measure
 
 Predictor = Callable[[DataFrame], DataFrame]
 
@@ -34,11 +33,12 @@ class TradingStatistics(StreamJob):
         self.seen = self.log_table("seen_orders", "order_id bigint")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        orders = in_id_order(batch, "order_id", self.marks.state(batch_id, like=batch), self.seen, batch_id)
+        marks = self.marks.state(batch_id, like=batch)
+        orders = in_id_order(batch, "order_id", marks, self.seen, batch_id)
         self.add(orders, batch_id)
         self.seen.append(orders, batch_id)
         highest = summarize(orders, ["symbol"], last_id="max(order_id)")
-        self.marks.upsert(highest, batch_id, lambda both: summarize(both, ["symbol"], last_id="max(last_id)"))
+        self.marks.upsert(highest, batch_id, lambda both: summarize(both, ["symbol"], last_id="max(last_id)"), marks)
 
     def add(self, orders: DataFrame, batch_id: int) -> None:
         """Continue the statistics with orders that are known to be new and in order."""
@@ -84,25 +84,21 @@ class TradingBot(StreamJob):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.distinct()) as arrived:
-            state = self.holdings.state(batch_id, like=arrived)
-            marks = project(state, "symbol", last_id="last_tick_id")
-            ticks = in_id_order(arrived, "tick_id", marks, self.seen, batch_id)
-            series = Series.plan(arrived, ("tick_id",))
-            continued = ticks.join(state.select("symbol", "tick_count"), "symbol", "left")
-            numbered = series.numbered(series.locate(continued))
-            due = f"(coalesce(tick_count, 0) + position) % {self.strategy.interval} = 0"
-            with (
-                cached(numbered.where(due).select(*batch.columns)) as moments,
-                cached(self._orders(moments, state, series)) as orders,
-            ):
-                self.orders.append(orders, batch_id)
-                self.statistics.add(orders, batch_id)
-                self.seen.append(ticks, batch_id)
-                counted = summarize(ticks, ["symbol"], tick_count="count(*)", last_tick_id="max(tick_id)")
-                entered = summarize(orders, ["symbol"], entry="max(struct(tick_id, ts, side, price))")
-                changes = counted.unionByName(entered, allowMissingColumns=True)
-                self.holdings.upsert(changes, batch_id, self._advance)
+        arrived = stage(batch.distinct())
+        state = self.holdings.state(batch_id, like=arrived)
+        ticks = in_id_order(arrived, "tick_id", project(state, "symbol", last_id="last_tick_id"), self.seen, batch_id)
+        series = Series.plan(arrived, ("tick_id",))
+        numbered = series.numbered(series.locate(ticks.join(state.select("symbol", "tick_count"), "symbol", "left")))
+        due = f"(coalesce(tick_count, 0) + position) % {self.strategy.interval} = 0"
+        moments = stage(numbered.where(due).select(*batch.columns))
+        orders, (ordered,) = stage_and_measure(self._orders(moments, state, series), "count(*)")
+        if ordered:
+            self.orders.append(orders, batch_id)
+            self.statistics.add(orders, batch_id)
+        self.seen.append(ticks, batch_id)
+        counted = summarize(ticks, ["symbol"], tick_count="count(*)", last_tick_id="max(tick_id)")
+        entered = summarize(orders, ["symbol"], entry="max(struct(tick_id, ts, side, price))")
+        self.holdings.upsert(counted.unionByName(entered, allowMissingColumns=True), batch_id, self._advance, state)
 
     def _orders(self, moments: DataFrame, state: DataFrame, series: Series) -> DataFrame:
         """Replay each symbol's last order before its new signals, which restores its position and entry."""
@@ -116,13 +112,7 @@ class TradingBot(StreamJob):
         held = state.select("symbol", "entry.*").withColumnRenamed("side", "signal")
         signals = signals.unionByName(held, allowMissingColumns=True).where("signal IS NOT NULL")
         traded = trade(series.locate(signals), series, self.strategy.quantity)
-        return derive(
-            traded.where("is_new AND side IS NOT NULL"),
-            order_id="tick_id",
-            quantity=double(self.strategy.quantity),
-            status=f"'{ORDER_STATUS}'",
-            strategy="string(NULL)",
-        )
+        return as_orders(traded.where("is_new AND side IS NOT NULL"), self.strategy.quantity)
 
     @staticmethod
     def _advance(rows: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
 """Judging predictions while both they and the ticks are streaming.
 
 A watermarked join would give up on a prediction whose next tick is hours away, and could not take back a verdict that a
-late tick overturns. Here the two streams feed one job, which stores the ticks and the verdicts. A batch can only bear on
-the predictions between the stored ticks that enclose it, so only these are read and judged again, and only the verdicts
-that change are written.
+late tick overturns. Here the two streams feed one job, which stores the ticks and the verdicts. A batch can only bear
+on the predictions between the stored ticks that enclose it, so only these are read and judged again, and only the
+verdicts that change are written.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.functions.columns import derive, project, summarize
+from tickloom.functions.columns import project, summarize
 from tickloom.functions.timing import DAY, floor_time, micros, shift
 from tickloom.operators.asof import asof_join, newest, relevant_to
 from tickloom.operators.evaluation import ACCURACY_SPANS
@@ -39,7 +39,7 @@ def judge(predictions: DataFrame, ticks: DataFrame) -> DataFrame:
     return project(
         asof_join(predictions, ticks, "tick_id", base, following=following, left_id="prediction_id"),
         *predictions.columns,
-        status="CASE WHEN base_tick_id IS NULL THEN 'no_base' WHEN next_tick_id IS NULL THEN 'waiting' ELSE 'judged' END",
+        status="IF(base_tick_id IS NULL, 'no_base', IF(next_tick_id IS NULL, 'waiting', 'judged'))",
         base_tick_id="base_tick_id",
         next_tick_id="next_tick_id",
         outcome="int(_after > _before)",
@@ -91,12 +91,16 @@ class PredictionJudge(StreamJob):
             return self.verdicts.state(batch_id)
         times = project(arrived, "symbol", _new="ts").unionByName(ticks, allowMissingColumns=True)
         spans = summarize(
-            times, ["symbol"], _from="IF(min(ts) < min(_new), min(ts), NULL)", _to="IF(max(ts) > max(_new), max(ts), NULL)"
+            times,
+            ["symbol"],
+            _from="IF(min(ts) < min(_new), min(ts), NULL)",
+            _to="IF(max(ts) > max(_new), max(ts), NULL)",
         )
         spans = stage(spans.join(self.tallies.state(batch_id, like=arrived), "symbol"))
         stored = self.verdicts.state(batch_id, _days(spans, "greatest(_from, first_ts)", "least(_to, last_ts)"))
         enclosed = "coalesce(ts >= _from, true) AND coalesce(ts < _to, true)"
-        return stage(stored.join(spans.select("symbol", "_from", "_to"), "symbol").where(enclosed).select(*stored.columns))
+        within = stored.join(spans.select("symbol", "_from", "_to"), "symbol").where(enclosed)
+        return stage(within.select(*stored.columns))
 
     @staticmethod
     def _counted(verdicts: DataFrame, step: int) -> DataFrame:

@@ -131,7 +131,8 @@ class Folder:
 
     def names(self) -> list[str]:
         """The names of the files and folders directly inside."""
-        return [status.getPath().getName() for status in self._files.listStatus(self._location)] if self.exists() else []
+        listed = self._files.listStatus(self._location) if self.exists() else []
+        return [status.getPath().getName() for status in listed]
 
     def partitions(self, column: str) -> list[str]:
         """The values of the ``column=value`` folders directly inside."""
