@@ -47,7 +47,7 @@ def test_two_hundred_batches_become_a_few_sorted_files_per_closed_day(spark, tmp
     untouched, late = files_in(first), ticks(spark, range(40_000, 40_003), 2 * DAY)
     assert table.next_batch() == 200
     table.append(late, 200)
-    assert list(map(str, compactor.compact())) == [second.name.removeprefix("day=")] and compactor.release() == []
+    assert compactor.compact() == [second.name.removeprefix("day=")] and compactor.release() == []
     assert (files_in(first), files_in(still_open), len(list(second.iterdir()))) == (untouched, open_files, 1)
     assert_same(table.read(), rows.union(late))
     assert compactor.compact() == []

@@ -1,5 +1,6 @@
 """The jobs on Spark's state store give what the table-based ones do, at a few jobs a batch, and evict on time."""
 
+import os
 from datetime import timedelta
 from functools import partial
 
@@ -8,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_same, at, crash_after, deliver, jobs_so_far, records
+from tests.support import assert_same, at, crash_after, deliver, expected, jobs_so_far, records
 from tickloom.models.registry import Registry
 from tickloom.models.tick_classifier import Scorer
 from tickloom.models.trees import Boosting
@@ -16,11 +17,14 @@ from tickloom.operators.buffer_indicators import BUFFERED, EARLIER_TICKS, buffer
 from tickloom.operators.live_indicators import INDICATOR_FEATURES, live_features
 from tickloom.operators.strategy import Strategy
 from tickloom.plans.serving import live_trading_loop, stateful_trading_loop
-from tickloom.sources.tables import read_table, stream_table
+from tickloom.plans.streams import stateful_feature_stream
+from tickloom.sources.tables import BacklogTooLarge, read_table, stream_table
 from tickloom.streaming.expiry import ExpiringStore, Lifetimes
 from tickloom.streaming.scoring import LiveStores
 from tickloom.streaming.stateful import StatefulCalculator, StatefulTrader
 
+BRIEF = Boosting(trees=4, learning_rate=0.5)
+
 
 def test_a_buffer_gives_the_same_bits_as_the_window_functions(spark, data_root):
     ticks = read_table(spark, str(data_root / "sf0.01"), "market_ticks")
@@ -36,7 +40,7 @@ def test_the_trader_orders_what_the_live_system_does_across_a_crash(spark, data_
     deliver(tmp_path, "market_ticks", pq.read_table(data_root / "sf0.001" / "market_ticks.parquet"))
     frames = pq.read_table(data_root / "sf0.01" / "ticker_frames.parquet").sort_by("frame_id")
     folder, strategy = str(tmp_path), Strategy(interval=2)
-    run = partial(stateful_trading_loop, spark, folder, folder, strategy, Boosting(trees=4, learning_rate=0.5), 1, 2)
+    run = partial(stateful_trading_loop, spark, folder, folder, strategy, BRIEF, state_partitions=2)
     deliver(tmp_path, "ticker_frames", frames[:500])
     run()
     deliver(tmp_path, "ticker_frames", frames[500:-10])
@@ -63,6 +67,32 @@ def test_the_trader_orders_what_the_live_system_does_across_a_crash(spark, data_
     assert {row["symbol"]: (row["position"] == "LONG", row["entry_price"], row["entry_time"]) for row in held} == last
 
 
+def test_the_trader_takes_over_from_the_live_system_after_a_backlog(spark, data_root, tmp_path):
+    frames = pq.read_table(data_root / "sf0.01" / "ticker_frames.parquet").sort_by("frame_id")
+    for name, part in {"all": frames, "backlog": frames[:700], "rest": frames[700:]}.items():
+        deliver(tmp_path / name, "market_ticks", pq.read_table(data_root / "sf0.001" / "market_ticks.parquet"))
+        deliver(tmp_path / name, "ticker_frames", part)
+    early = live_trading_loop(spark, str(tmp_path / "backlog"), str(tmp_path), Strategy(interval=2), BRIEF)
+    trade = partial(stateful_trading_loop, spark, strategy=Strategy(interval=2), boosting=BRIEF, state_partitions=2)
+    late = trade(str(tmp_path / "rest"), str(tmp_path), take_over=True)
+    assert early.count() > 10 < late.count()
+    assert_same(early.union(late), trade(str(tmp_path / "all")))
+
+
+def test_batches_are_bounded_and_a_backlog_that_cannot_be_divided_is_refused(spark, data_root, tmp_path):
+    ticks = pq.read_table(data_root / "sf0.001" / "market_ticks.parquet").sort_by("tick_id")
+    for part in (ticks[:700], ticks[700:]):
+        deliver(tmp_path, "market_ticks", part)
+    first, second = sorted((tmp_path / "market_ticks.parquet").iterdir())
+    os.utime(first, (second.stat().st_mtime - 9,) * 2)
+    run = partial(stateful_feature_stream, spark, str(tmp_path), str(tmp_path), state_partitions=2)
+    largest = max(path.stat().st_size for path in (first, second))
+    with pytest.raises(BacklogTooLarge):
+        run(batch_bytes=largest - 1)
+    assert_same(run(batch_bytes=largest), expected("tick_feature_stream", tmp_path))
+    assert len(list(tmp_path.glob("stateful_calculator/features/batch=*"))) == 2
+
+
 def test_a_redelivery_is_dropped_and_a_tick_out_of_order_is_set_aside(spark, tmp_path):
     for ids in ([4, 2, 2], [4, 3, 6], [1]):
         deliver(tmp_path, "market_ticks", [{"tick_id": n, "ts": at(n), "symbol": "A", "price": n} for n in ids])

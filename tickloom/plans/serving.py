@@ -19,11 +19,12 @@ from tickloom.operators.feature_store import lookup_vectors, posted_vectors
 from tickloom.operators.monitoring import daily_latency, histograms, hourly_activity, hourly_increase, timed
 from tickloom.operators.strategy import Strategy
 from tickloom.sources.sinks import publish
-from tickloom.sources.tables import read_table, stream_in_id_order, stream_table
+from tickloom.sources.tables import read_table, stream_in_bounded_batches, stream_table
 from tickloom.streaming.features import FeatureCalculator
 from tickloom.streaming.scoring import LiveStores, LiveSystem, TickScorer
-from tickloom.streaming.stateful import StatefulTrader
+from tickloom.streaming.stateful import BATCH_BYTES, Handover, StatefulTrader
 from tickloom.streaming.tables import AppendTable
+from tickloom.streaming.trading import TradingBot
 from tickloom.workspace import output_root, stage
 
 log = logging.getLogger(__name__)
@@ -111,17 +112,23 @@ def stateful_trading_loop(
     output_dir: str | None = None,
     strategy: Strategy = Strategy(),
     boosting: Boosting = Boosting(),
-    files_per_batch: int = 1,
+    batch_bytes: int = BATCH_BYTES,
     state_partitions: int = 0,
+    take_over: bool = False,
 ) -> DataFrame:
     """Trade the exchange's frames in small batches, with buffers and positions in Spark's state store.
 
-    It returns the orders that ``live_trading_loop`` does, at a fraction of the work per batch.
+    It returns the orders that ``live_trading_loop`` does, at a fraction of the work per batch. To ``take_over`` from
+    that job in the same ``output_dir``, once it has worked off a backlog, give this one only the frames that follow.
     """
     root = output_root(spark, output_dir)
     scorer = _scorer(spark, data_dir, root, boosting)
-    trader = StatefulTrader(spark, f"{root}/stateful_trader", scorer, strategy, state_partitions)
-    trader.catch_up(stream_in_id_order(spark, data_dir, "ticker_frames", files_per_batch))
+    handover = Handover()
+    if take_over:
+        live = f"{root}/live"
+        handover = Handover.of(FeatureCalculator(spark, f"{live}/calculator"), TradingBot(spark, f"{live}/bot"))
+    trader = StatefulTrader(spark, f"{root}/stateful_trader", scorer, strategy, state_partitions, handover)
+    trader.catch_up(stream_in_bounded_batches(spark, data_dir, "ticker_frames", batch_bytes))
     return trader.orders.read()
 
 

@@ -18,13 +18,13 @@ from tickloom.operators.strategy import Strategy
 from tickloom.session import side_by_side
 from tickloom.sources.messages import feed_ticks, published_ticks
 from tickloom.sources.sinks import publish
-from tickloom.sources.tables import read_table, small_table, stream_in_id_order, stream_table
+from tickloom.sources.tables import read_table, small_table, stream_in_bounded_batches, stream_in_id_order, stream_table
 from tickloom.streaming.compaction import TARGET_BYTES, Compactor, describe_archive
 from tickloom.streaming.expiry import ExpiringStore, Lifetimes
 from tickloom.streaming.features import FeatureCalculator, FeatureService, SnapshotStore
 from tickloom.streaming.feed import LatencyMonitor, ThroughputMonitor, TickArchiver, TickerPublisher
 from tickloom.streaming.health import StageMonitor, batch_accounts, stage_status
-from tickloom.streaming.stateful import StatefulCalculator
+from tickloom.streaming.stateful import BATCH_BYTES, StatefulCalculator
 from tickloom.streaming.trading import TradingBot, TradingStatistics, logged_predictor
 from tickloom.streaming.verdicts import PredictionJudge
 from tickloom.streaming.windows import AccuracyTracker, MinuteBars
@@ -101,12 +101,12 @@ def stateful_feature_stream(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    files_per_batch: int = 1,
+    batch_bytes: int = BATCH_BYTES,
     state_partitions: int = 0,
 ) -> DataFrame:
     """Emit what ``tick_feature_stream`` does in small batches, with each symbol's buffer in Spark's state store."""
     job = StatefulCalculator(spark, f"{output_root(spark, output_dir)}/stateful_calculator", state_partitions)
-    job.catch_up(stream_in_id_order(spark, data_dir, "market_ticks", files_per_batch))
+    job.catch_up(stream_in_bounded_batches(spark, data_dir, "market_ticks", batch_bytes))
     return job.features.read().drop("tick_number")
 
 

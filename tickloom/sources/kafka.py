@@ -16,9 +16,11 @@ class KafkaTopic:
     servers: str
     name: str = "market_ticks"
 
-    def stream(self, spark: SparkSession, starting_offsets: str = "latest") -> DataFrame:
-        """Follow the topic as rows of ``tick_messages``."""
+    def stream(self, spark: SparkSession, starting_offsets: str = "latest", batch_messages: int = 0) -> DataFrame:
+        """Follow the topic as rows of ``tick_messages``; if asked, with at most ``batch_messages`` in a batch."""
         options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "startingOffsets": starting_offsets}
+        if batch_messages:
+            options["maxOffsetsPerTrigger"] = batch_messages
         return from_records(spark.readStream.format("kafka").options(**options).load())
 
     def append(self, messages: DataFrame, batch_id: int) -> None:

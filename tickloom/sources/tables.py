@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from functools import cache
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -39,6 +39,10 @@ SCHEMAS = {
 _DOCUMENT_TABLES = ("ticker_frames", "tick_messages", "kline_pages", "feature_snapshots", "performance_metrics")
 
 
+class BacklogTooLarge(Exception):
+    """A job that needs small batches cannot get them; one that keeps its state in tables takes any backlog."""
+
+
 def table_path(data_dir: str, table: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{table}.parquet"
 
@@ -60,18 +64,33 @@ def stream_in_id_order(spark: SparkSession, data_dir: str, table: str, files_per
 
     Spark takes files by their modification times. Where those do not follow the ids, the backlog is one batch.
     """
-    if files_per_batch and not _files_follow_ids(spark, table_path(data_dir, table), SCHEMAS[table]):
+    if files_per_batch and not _describe_files(spark, table_path(data_dir, table), SCHEMAS[table]).follow_ids:
         log.warning("The file times of %s do not follow its ids, so all files go into one batch", table)
         files_per_batch = 0
     return stream_table(spark, data_dir, table, files_per_batch)
 
 
-def _files_follow_ids(spark: SparkSession, path: str, schema: str) -> bool:
+def stream_in_bounded_batches(spark: SparkSession, data_dir: str, table: str, batch_bytes: int) -> DataFrame:
+    """Follow a table in id order, in batches of files that hold at most ``batch_bytes`` together.
+
+    Raises ``BacklogTooLarge`` if the files that are there cannot be divided like that.
+    """
+    path = table_path(data_dir, table)
+    files = _describe_files(spark, path, SCHEMAS[table])
+    if (indivisible := files.largest if files.follow_ids else files.total) > batch_bytes:
+        raise BacklogTooLarge(f"{indivisible} bytes of {table} have to go into one batch, but {batch_bytes} may.")
+    return _ready_to_parse(stream_files(spark, path, SCHEMAS[table], batch_bytes=batch_bytes), table, path)
+
+
+def _describe_files(spark: SparkSession, path: str, schema: str) -> Row:
+    """Whether the files' times ``follow_ids``, and the ``largest`` and the ``total`` of their sizes."""
     rows = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
-    ids = rows.selectExpr(f"{rows.columns[0]} AS id", "_metadata.file_path", "_metadata.file_modification_time AS time")
-    files = ids.groupBy("file_path", "time").agg(F.min("id").alias("low"), F.max("id").alias("high"))
+    metadata = ("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time AS time")
+    ids = rows.selectExpr(f"{rows.columns[0]} AS id", *metadata)
+    files = ids.groupBy("file_path", "file_size", "time").agg(F.min("id").alias("low"), F.max("id").alias("high"))
     overtakes = "low < lag(high) OVER (ORDER BY low) OR time <= lag(time) OVER (ORDER BY low) AS overtakes"
-    return files.selectExpr(overtakes).where("overtakes").isEmpty()
+    sizes = ("coalesce(max(file_size), 0) AS largest", "coalesce(sum(file_size), 0) AS total")
+    return files.selectExpr("file_size", overtakes).selectExpr("count_if(overtakes) = 0 AS follow_ids", *sizes).first()
 
 
 def _ready_to_parse(rows: DataFrame, table: str, path: str) -> DataFrame:
@@ -82,11 +101,15 @@ def _ready_to_parse(rows: DataFrame, table: str, path: str) -> DataFrame:
     return rows
 
 
-def stream_files(spark: SparkSession, path: str, schema: str, files_per_batch: int = 0) -> DataFrame:
+def stream_files(
+    spark: SparkSession, path: str, schema: str, files_per_batch: int = 0, batch_bytes: int = 0
+) -> DataFrame:
     """Follow Parquet files as a stream, oldest first. By default a batch takes all files that have arrived."""
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     if Folder(spark, path).is_file():
         # The file source refuses the path of a single file, but takes a pattern that matches only it.
         path = re.sub(r"(.)$", r"[\1]", path)

@@ -11,7 +11,6 @@ import logging
 import math
 import uuid
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,7 +50,7 @@ class Compactor:
         self.target_bytes = target_bytes
         self.order = [F.col(key), *map(F.desc, order)]
 
-    def compact(self) -> list[date]:
+    def compact(self) -> list[str]:
         """Merge each closed day that has rows from after its last compaction, and return these days."""
         closed = list(self.table.days().items())[:-1]
         due = {day: section for day, section in closed if not all(map(is_merged, self.table.live_batches(section)))}
@@ -78,7 +77,8 @@ class Compactor:
         for day, section in days.items():
             sizes = self._file_sizes(section, self.table.live_batches(section))
             rows.append({"day": day, "closed": day < max(days), "files_left": len(sizes), "stored_bytes": sum(sizes)})
-        return small_table(self.table.spark, "day date, closed boolean, files_left bigint, stored_bytes bigint", rows)
+        schema = "day string, closed boolean, files_left bigint, stored_bytes bigint"
+        return derive(small_table(self.table.spark, schema, rows), day="date(day)")
 
     def _merge(self, section: Folder) -> None:
         """Small files overstate what their rows take, so a draft with files under half the target is done again."""

@@ -41,6 +41,10 @@ class _OneValue(StatefulProcessor):
         self.handle = handle
         self.state = handle.getValueState("state", self._schema)
 
+    def handleInitialState(self, key: tuple, initialState: pd.DataFrame, timerValues: TimerValues) -> None:
+        for values in initialState[self._schema.names].itertuples(index=False):
+            self.state.update(tuple(np.asarray(value).tolist() for value in values))
+
 
 def _in_order(rows: Frames, row_id: str) -> pd.DataFrame:
     return pd.concat(rows).drop_duplicates(row_id).sort_values(row_id)

@@ -3,11 +3,13 @@
 A tick costs one read and one write of its symbol's state, however many symbols there are, and a batch takes a handful
 of Spark jobs. In return, all of a symbol's rows of one batch meet in one task. Give these jobs a source with a bounded
 trigger, and leave backlogs with hot symbols to the jobs that keep their state in tables; the results are the same.
+A ``Handover`` lets them go on from where those jobs have got to.
 """
 
 from __future__ import annotations
 
 from abc import abstractmethod
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
@@ -26,8 +28,11 @@ from tickloom.sources.tables import SCHEMAS, empty_table
 from tickloom.streaming.features import FeatureCalculator
 from tickloom.streaming.handlers import OUT_OF_ORDER, PositionMachine, TickBuffer
 from tickloom.streaming.job import StreamJob, Tally
+from tickloom.streaming.trading import TradingBot
 from tickloom.workspace import Folder, stage_and_measure
 
+BATCH_BYTES = 128 << 20
+
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -38,6 +43,25 @@ _STATE_STORE = {
 _TOO_LATE = f"IF(tick_number = {OUT_OF_ORDER}, 'arrived after a higher id', NULL)"
 
 
+@dataclass(frozen=True)
+class Handover:
+    """What the state store holds before a job's first batch: each ``symbol`` with the columns of a handler's state."""
+
+    buffers: DataFrame | None = None
+    positions: DataFrame | None = None
+
+    @classmethod
+    def of(cls, calculator: FeatureCalculator, bot: TradingBot) -> Handover:
+        """The state of table-based jobs that have caught up with the same ticks and stopped."""
+        fields = {"tick_id": "tick.tick_id", "price": "tick.price", **_completed("tick.")}
+        oldest_first = {name: f"transform(reverse(ticks), tick -> {field})" for name, field in fields.items()}
+        entered = bot.holdings.read().where("entry IS NOT NULL")
+        return cls(
+            project(calculator.buffers.read(), "symbol", "tick_count", **oldest_first),
+            project(entered, "symbol", "entry.side", entry_price="entry.price", entry_time="unix_micros(entry.ts)"),
+        )
+
+
 class StatefulJob(StreamJob):
     """A job whose stream passes through state handlers before its batches are written.
 
@@ -68,34 +92,37 @@ class StatefulJob(StreamJob):
         return reader.load(checkpoint.path).select("key.*", "value.*")
 
 
-def _per_symbol(rows: DataFrame, handler: StatefulProcessor, added: str) -> DataFrame:
+def _per_symbol(rows: DataFrame, handler: StatefulProcessor, added: str, initial: DataFrame | None) -> DataFrame:
     """Pass rows through a handler that adds columns. ``ts`` travels as a number, out of reach of time zones."""
     rows = derive(rows, ts="unix_micros(ts)")
     schema = StructType([*rows.schema.toNullable(), *StructType.fromDDL(added)])
-    handled = rows.groupBy("symbol").transformWithStateInPandas(handler, schema, "append", "none")
+    state = None if initial is None else initial.groupBy("symbol")
+    handled = rows.groupBy("symbol").transformWithStateInPandas(handler, schema, "append", "none", state)
     return derive(handled, ts="timestamp_micros(ts)")
 
 
-def buffered_features(ticks: DataFrame) -> DataFrame:
+def _completed(tick: str = "") -> dict[str, str]:
+    """The buffered fields that a tick may lack, with what stands in for them."""
+    defaults = {"volume": "0", "high_24h": f"{tick}price", "low_24h": f"{tick}price"}
+    return {name: f"coalesce({tick}{name}, {default})" for name, default in defaults.items()}
+
+
+def buffered_features(ticks: DataFrame, buffers: DataFrame | None = None) -> DataFrame:
     """The live features and ``tick_number`` of a stream of ticks, or a ``rejection`` for one that comes too late."""
-    complete = derive(
-        ticks.select("tick_id", "symbol", "ts", *TICK_INPUTS),
-        volume="coalesce(volume, 0)",
-        high_24h="coalesce(high_24h, price)",
-        low_24h="coalesce(low_24h, price)",
-    )
+    complete = derive(ticks.select("tick_id", "symbol", "ts", *TICK_INPUTS), **_completed())
+    handled = _per_symbol(complete, TickBuffer(), "tick_number bigint, indicators array<double>", buffers)
     return derive(
-        add_quote_features(_per_symbol(complete, TickBuffer(), "tick_number bigint, indicators array<double>")),
+        add_quote_features(handled),
         **{name: f"indicators[{place}]" for place, name in enumerate(INDICATOR_FEATURES)},
         buffer_size=f"int(least(tick_number, {BUFFER_TICKS}))",
         rejection=_TOO_LATE,
     ).drop("indicators")
 
 
-def trade_stream(answers: DataFrame, strategy: Strategy) -> DataFrame:
+def trade_stream(answers: DataFrame, strategy: Strategy, positions: DataFrame | None = None) -> DataFrame:
     """Add ``side`` and ``pnl`` to a stream of numbered, scored ticks; both are null where there is no order."""
     due = f"IF(tick_number % {strategy.interval} = 0, {signal(strategy.threshold)}, NULL)"
-    traded = _per_symbol(derive(answers, signal=due), PositionMachine(), "side string, entry double")
+    traded = _per_symbol(derive(answers, signal=due), PositionMachine(), "side string, entry double", positions)
     return project(traded, *answers.columns, "side", pnl=booked_profit("entry", strategy.quantity))
 
 
@@ -132,10 +159,12 @@ class StatefulTrader(StatefulJob):
         scorer: Scorer,
         strategy: Strategy = Strategy(),
         state_partitions: int = 0,
+        handover: Handover = Handover(),
     ):
         super().__init__(spark, folder, state_partitions)
         self.scorer = scorer
         self.strategy = strategy
+        self.handover = handover
         self.predictions = self.log_table("prediction_log", SCHEMAS["prediction_log"])
         self.orders = self.log_table("orders", SCHEMAS["executed_orders"], dated_by="ts")
         self.rejected = self.log_table(
@@ -146,9 +175,9 @@ class StatefulTrader(StatefulJob):
         messages = frames_to_messages(stream)
         ticks = published_ticks(messages.where("rejection IS NULL")).withColumnRenamed("message_id", "tick_id")
         vector = f"IF(rejection IS NULL, array({', '.join(map(finite, MODEL_INPUTS))}), NULL)"
-        features = buffered_features(ticks)
+        features = buffered_features(ticks, self.handover.buffers)
         inputs = project(features, "tick_id", "symbol", "ts", "price", "tick_number", feature_vector=vector)
-        traded = trade_stream(self.scorer.answer(inputs).drop("feature_vector"), self.strategy)
+        traded = trade_stream(self.scorer.answer(inputs).drop("feature_vector"), self.strategy, self.handover.positions)
         unreadable = project(
             messages.where("rejection IS NOT NULL"),
             "frame",

@@ -8,7 +8,7 @@ changes nothing. Like Spark's own checkpoints, this relies on the file system re
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -116,7 +116,7 @@ class AppendTable(_BatchTable):
 
     def read_span(self, start: datetime, end: datetime) -> DataFrame:
         """The rows of a dated log from ``start`` up to ``end``, which is excluded. No other day is even listed."""
-        first, last = (moment.astimezone(UTC).date() for moment in (start, end))
+        first, last = (moment.astimezone(UTC).date().isoformat() for moment in (start, end))
         rows = self._read_days(section for day, section in self.days().items() if first <= day <= last)
         return rows.where(f"{self.dated_by} >= {instant(start)} AND {self.dated_by} < {instant(end)}")
 
@@ -127,9 +127,9 @@ class AppendTable(_BatchTable):
     def read_batches(self, section: Folder, numbers: Sequence[int]) -> DataFrame:
         return self._read([f"{section.path}/batch={number}" for number in numbers]).drop("batch")
 
-    def days(self) -> dict[date, Folder]:
-        """The folder of each day, oldest first."""
-        return {date.fromisoformat(day): self.folder / f"day={day}" for day in sorted(self.folder.partitions("day"))}
+    def days(self) -> dict[str, Folder]:
+        """The folder of each day, oldest first, by its ISO date."""
+        return {day: self.folder / f"day={day}" for day in sorted(self.folder.partitions("day"))}
 
     def live_batches(self, section: Folder, before: int | None = None) -> list[int]:
         """The newest merged folder, if there is one, and the batches after it."""
