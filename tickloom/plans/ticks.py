@@ -30,7 +30,7 @@ def tick_features(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """
     features = stage(live_features(read_table(spark, data_dir, "market_ticks")))
     path = f"{output_root(spark, output_dir)}/feature_snapshots"
-    upsert_by_day(project(features, **snapshot_columns()), path, ["symbol"], ["symbol", "ts"])
+    upsert_by_day(features, path, ["symbol"], ["symbol", "ts"], **snapshot_columns())
     return features
 
 

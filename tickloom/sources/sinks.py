@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 
-from tickloom.functions.columns import derive
+from tickloom.functions.columns import derive, project
 from tickloom.functions.timing import utc_day
 from tickloom.sources.tables import arrow_schema
 from tickloom.workspace import Folder, estimated_bytes
@@ -40,21 +40,24 @@ def write_by_day(rows: DataFrame, path: str, sort_by: Sequence[str | Column], wi
 
 
 def upsert_by_day(
-    rows: DataFrame, path: str, keys: Sequence[str], sort_by: Sequence[str | Column], within: Sequence[str] = ()
+    rows: DataFrame, path: str, keys: Sequence[str], sort_by: Sequence[str], within: Sequence[str] = (), **encoding: str
 ) -> None:
     """As ``write_by_day``, but of a day only the stored rows with the same ``keys`` as a new one are replaced.
 
-    Unless the table is new, ``rows`` are read twice and so should be stored themselves.
+    Unless the table is new, ``rows`` are read more than once and so should be stored themselves.
+    With ``encoding``, those formulas are stored instead of the columns; they are applied after the shuffle.
     """
     spark, folders = rows.sparkSession, [*within, "day"]
+    encoding = encoding or {name: name for name in rows.columns if name not in folders}
+    rows = derive(rows, day=utc_day("ts"))
     if Folder(spark, path).partitions(folders[0]):
-        new = derive(rows, day=utc_day("ts"))
-        days = [day for (day,) in new.select("day").distinct().collect()]
-        stored = spark.read.schema(new.schema).parquet(path)
-        replaced = new.select("day", *keys).distinct()
-        others = stored.where(stored.day.isin(days)).join(replaced, replaced.columns, "left_anti")
-        rows = rows.unionByName(others.drop("day"))
-    write_by_day(rows, path, sort_by, within)
+        replaced = rows.select("day", *keys).distinct()
+        days = [day for (day,) in rows.selectExpr("string(day)").distinct().collect()]
+        stored = spark.read.schema(project(rows, *folders, **encoding).schema).parquet(path)
+        others = stored.where(stored.day.cast("string").isin(days)).join(replaced, replaced.columns, "left_anti")
+        rows = rows.unionByName(project(others, *folders, *sort_by, _kept="struct(*)"), allowMissingColumns=True)
+        encoding = {name: f"IF(_kept IS NULL, {formula}, _kept.{name})" for name, formula in encoding.items()}
+    replace_partitions(project(clustered(rows, folders, sort_by), *folders, **encoding), path, folders)
 
 
 def read_back(rows: DataFrame, path: str) -> DataFrame:

@@ -11,12 +11,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.columns import derive, project, summarize
 from tickloom.functions.timing import EPOCH, micros
+from tickloom.operators.asof import newest
 from tickloom.operators.feature_store import FEATURE_LIFETIME, PRICE_LIFETIME
 from tickloom.operators.live_indicators import LIVE_FEATURES
 from tickloom.operators.series import Series
@@ -61,17 +63,21 @@ class EntryWriter(FeatureCalculator):
         messages, (latest,) = stage_and_measure(arrived, "max(unix_micros(ts))")
         if latest is None:
             return
-        before = max((row.clock for row in self.clock.state(batch_id).collect()), default=_TIMER_ORIGIN)
+        stored = self.clock.state(batch_id)
+        before = max((row.clock for row in stored.collect()), default=_TIMER_ORIGIN)
         topic = Series.plan(messages, ("tick_id",), key="topic")
         stamped = topic.highest(topic.locate(messages), f"greatest(unix_micros(ts), {before})", "clock")
         ticks = stage(stamped.where(IS_TICK).select(*messages.columns, "clock"))
-        features = stage(self.calculate(ticks, batch_id))
-        self.features.append(features, batch_id)
+        features = self.calculate(ticks, batch_id, stage)
 
         now = {"topic": "ticks", "clock": max(latest, before)}
-        self.runs.append(self._runs(features).union(small_table(self.spark, _RUN, [_NO_WRITES | now])), batch_id)
+        time_signal = small_table(self.spark, _RUN, [_NO_WRITES | now])
         reading = small_table(self.spark, self.clock.schema, [now])
-        self.clock.upsert(reading, batch_id, lambda both: summarize(both, ["topic"], clock="max(clock)"))
+        self.at_once(
+            lambda: self.features.append(features, batch_id),
+            lambda: self.runs.append(self._runs(features).union(time_signal), batch_id),
+            lambda: self.clock.upsert(reading, batch_id, partial(newest, order=["clock"], keys=["topic"]), stored),
+        )
 
     def _runs(self, features: DataFrame) -> DataFrame:
         """A run that has others of its entry on both sides ``is_enclosed``: it is a whole stay, whatever is stored."""

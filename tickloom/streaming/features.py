@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from datetime import datetime
 from functools import partial
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,6 +31,8 @@ from tickloom.workspace import cached
 
 log = logging.getLogger(__name__)
 
+Stored = TypeVar("Stored")
+
 _BUFFERED = {"tick_id": "bigint", **dict.fromkeys(TICK_INPUTS, "double")}
 
 
@@ -48,19 +52,21 @@ class FeatureCalculator(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> Tally | None:
         with cached(batch.select("symbol", "ts", *_BUFFERED)) as arrived:
-            self.features.append(self.calculate(arrived, batch_id), batch_id)
+            self.calculate(arrived, batch_id, partial(self.features.append, batch_id=batch_id))
 
-    def calculate(self, arrived: DataFrame, batch_id: int) -> DataFrame:
-        """Advance the buffers by the ticks that are new, and return these ticks' features for the log."""
+    def calculate(self, arrived: DataFrame, batch_id: int, store: Callable[[DataFrame], Stored]) -> Stored:
+        """Have ``store`` write the features of the ticks that are new, while the buffers advance by these ticks."""
         buffers = self.buffers.state(batch_id, like=arrived)
         marks = project(buffers, "symbol", last_id="ticks[0].tick_id")
         ticks = in_id_order(arrived, "tick_id", marks, self.features, batch_id)
-        last = newest_per_symbol(ticks, ["tick_id"], BUFFER_TICKS)
-        kept = summarize(last, ["symbol"], ticks=f"collect_list(struct({', '.join(_BUFFERED)}))")
-        counted = summarize(ticks, ["symbol"], tick_count="count(*)")
-        changes = counted.unionByName(kept, allowMissingColumns=True)
-        self.buffers.upsert(changes, batch_id, self._merge_buffers, buffers)
-        return self._features(ticks, buffers)
+
+        def advance_buffers() -> None:
+            last = newest_per_symbol(ticks, ["tick_id"], BUFFER_TICKS)
+            kept = summarize(last, ["symbol"], ticks=f"collect_list(struct({', '.join(_BUFFERED)}))")
+            changes = summarize(ticks, ["symbol"], tick_count="count(*)").unionByName(kept, allowMissingColumns=True)
+            self.buffers.upsert(changes, batch_id, self._merge_buffers, buffers)
+
+        return self.at_once(lambda: store(self._features(ticks, buffers)), advance_buffers)[0]
 
     def _features(self, ticks: DataFrame, buffers: DataFrame) -> DataFrame:
         # The newest buffered tick counts for all that the symbol has had, and the others for none.
@@ -99,13 +105,12 @@ class FeatureService(FeatureCalculator):
     def process(self, batch: DataFrame, batch_id: int) -> Tally:
         messages, delivered, skipped = without_copies(feed_messages(batch), f"NOT {IS_TICK}")
         ticks = messages.where(IS_TICK).withColumnRenamed("message_id", "tick_id")
-        features, count, latency_ms, _ = timed(self.calculate(ticks, batch_id))
+        features, count, latency_ms, _ = self.calculate(ticks, batch_id, timed)
         self._publish(features, batch_id)
         log.info("Batch %d: %d messages processed in %.3f s", batch_id, count, count * latency_ms / 1000)
         return Tally(delivered, count, skipped)
 
     def _publish(self, features: DataFrame, batch_id: int) -> None:
-        self.features.append(features, batch_id)
         entries = derive(
             newest(features, ["tick_id"]),
             message_id="tick_id",
@@ -113,8 +118,6 @@ class FeatureService(FeatureCalculator):
             features_expire_at=shift("ts", FEATURE_LIFETIME),
             price_expires_at=shift("ts", PRICE_LIFETIME),
         )
-        self.entries.upsert(entries, batch_id, partial(newest, order=["message_id"]))
-        self.snapshots.append(project(features, **snapshot_columns(STORED_FEATURES)), batch_id)
         records = service_records(
             features,
             "calculator",
@@ -122,7 +125,12 @@ class FeatureService(FeatureCalculator):
             messages_processed_total="tick_number",
             buffer_size="buffer_size",
         )
-        self.metrics.append(records, batch_id)
+        self.at_once(
+            lambda: self.features.append(features, batch_id),
+            lambda: self.entries.upsert(entries, batch_id, partial(newest, order=["message_id"])),
+            lambda: self.snapshots.append(project(features, **snapshot_columns(STORED_FEATURES)), batch_id),
+            lambda: self.metrics.append(records, batch_id),
+        )
 
     def features_at(self, now: datetime) -> DataFrame:
         """The entries whose features have not expired by ``now``."""

@@ -12,10 +12,12 @@ import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tickloom.session import side_by_side
 from tickloom.streaming.tables import AppendTable, KeyedTable
 from tickloom.workspace import scratch_scope
 
@@ -64,6 +66,10 @@ class StreamJob(ABC):
         if self.recorder:
             self.recorder(batch_id, tally, time.perf_counter() - started)
 
+    def at_once(self, *writes: Callable[[], object]) -> list:
+        """Run a batch's writes side by side. Each depends only on earlier batches, so their order means nothing."""
+        return side_by_side(self.spark, call, writes)
+
     @staticmethod
     def set_aside(table: AppendTable, rejected: DataFrame, batch_id: int) -> int:
         """Keep rows that cannot be used, warn of them, and return their number."""

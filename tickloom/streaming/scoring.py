@@ -36,7 +36,6 @@ class TickScorer(StreamJob):
             batch, "symbol", "ts", "tick_number", prediction_id="tick_id", price="price_current", feature_vector=vector
         )
         answers = timed(self.scorer.answer(rows)).rows
-        self.predictions.append(answers, batch_id)
         # Every tick gets one answer, so its number in its symbol is also that of the answer.
         records = service_records(
             answers,
@@ -45,7 +44,7 @@ class TickScorer(StreamJob):
             prediction_confidence="confidence",
             prediction_count="tick_number",
         )
-        self.metrics.append(records, batch_id)
+        self.at_once(lambda: self.predictions.append(answers, batch_id), lambda: self.metrics.append(records, batch_id))
 
 
 @dataclass(frozen=True)

@@ -92,13 +92,15 @@ class TradingBot(StreamJob):
         due = f"(coalesce(tick_count, 0) + position) % {self.strategy.interval} = 0"
         moments = stage(numbered.where(due).select(*batch.columns))
         orders, (ordered,) = stage_and_measure(self._orders(moments, state, series), "count(*)")
-        if ordered:
-            self.orders.append(orders, batch_id)
-            self.statistics.add(orders, batch_id)
-        self.seen.append(ticks, batch_id)
         counted = summarize(ticks, ["symbol"], tick_count="count(*)", last_tick_id="max(tick_id)")
         entered = summarize(orders, ["symbol"], entry="max(struct(tick_id, ts, side, price))")
-        self.holdings.upsert(counted.unionByName(entered, allowMissingColumns=True), batch_id, self._advance, state)
+        changes = counted.unionByName(entered, allowMissingColumns=True)
+        bookings = [lambda: self.orders.append(orders, batch_id), lambda: self.statistics.add(orders, batch_id)]
+        self.at_once(
+            lambda: self.seen.append(ticks, batch_id),
+            lambda: self.holdings.upsert(changes, batch_id, self._advance, state),
+            *(bookings if ordered else []),
+        )
 
     def _orders(self, moments: DataFrame, state: DataFrame, series: Series) -> DataFrame:
         """Replay each symbol's last order before its new signals, which restores its position and entry."""

@@ -80,9 +80,12 @@ class PredictionJudge(StreamJob):
         verdicts, (count, unjudged) = stage_and_measure(
             judge(stage(asked.distinct()), ticks), "count(*)", "count_if(status != 'judged')"
         )
-        self.verdicts.upsert(verdicts.subtract(earlier), batch_id, partial(newest, order=["is_new"], keys=_KEYS))
-        changes = self._counted(verdicts, 1).union(self._counted(earlier, -1))
-        self.tallies.upsert(self._add_up(changes), batch_id, self._add_up)
+        revised = verdicts.subtract(earlier)
+        recounted = self._add_up(self._counted(verdicts, 1).union(self._counted(earlier, -1)))
+        self.at_once(
+            lambda: self.verdicts.upsert(revised, batch_id, partial(newest, order=["is_new"], keys=_KEYS)),
+            lambda: self.tallies.upsert(recounted, batch_id, self._add_up),
+        )
         log.info("Batch %d: %d predictions looked at, of which %d are still unjudged", batch_id, count, unjudged)
 
     def _open_to_revision(self, arrived: DataFrame, ticks: DataFrame, batch_id: int) -> DataFrame:
