@@ -69,6 +69,15 @@ def test_indicators_of_an_expression_match_plain_python(spark, period, block_row
         assert {name: row[name] for name in wanted} == approx(wanted, abs=1e-9)
 
 
+def test_a_slow_average_is_exact_across_blocks_that_a_small_sample_has_cut(spark):
+    rows = spark.range(60_000).selectExpr("'hot' AS symbol", "id AS ts", "hash(id) / 1e6 + id AS price")
+    with blocks_of(spark, 10_000):
+        found = with_indicators(rows, lambda line: {"ema": ema("price", 500, line)})
+    assert "_block" in plan_of(found)
+    found = found.orderBy("ts").toPandas()
+    assert (found.ema - found.price.ewm(span=500, adjust=False).mean()).abs().max() < 1e-8
+
+
 def test_a_null_counts_as_no_change_and_a_period_must_be_positive(spark):
     table = frame(spark, SCHEMA, [{"desk": "a", "step": n, "other": v} for n, v in enumerate([4, None, 8])])
     line = Line("desk", "step")

@@ -26,13 +26,14 @@ _FORGOTTEN_BITS = 64
 class Line:
     """How rows line up: one series for each value of ``keys``, sorted by ``order``.
 
-    ``reach`` is the most earlier rows that any indicator built on this line looks at.
+    Of the indicators built on this line, ``reach`` is the most earlier rows that a window looks at, and ``fading`` the
+    most that an exponential average remembers.
     """
 
     def __init__(self, keys: str | Sequence[str], order: str | Sequence[str]):
         self.keys = [keys] if isinstance(keys, str) else list(keys)
         self.order = [order] if isinstance(order, str) else list(order)
-        self.reach = 0
+        self.reach = self.fading = 0
 
     def looking_back(self, rows: int) -> WindowSpec:
         self.reach = max(self.reach, rows)
@@ -71,7 +72,8 @@ def ema(value: Value, period: int, line: Line) -> Column:
     if not decay:
         return value
     length = math.ceil(_FORGOTTEN_BITS / -math.log2(decay))
-    step = F.count("*").over(line.looking_back(length).rowsBetween(Window.unboundedPreceding, 0))
+    line.fading = max(line.fading, length)
+    step = F.count("*").over(line.looking_back(0).rowsBetween(Window.unboundedPreceding, 0))
     stretch, place = F.floor(step / length), step % length
     scaled = _change(value, line) * F.pow(decay, -place)
     own = Window.partitionBy(*line.keys, stretch).orderBy(step).rowsBetween(Window.unboundedPreceding, 0)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from itertools import count, takewhile
@@ -103,7 +104,15 @@ class Cuts:
 
     @classmethod
     def find(
-        cls, rows: DataFrame, key: str, order: Sequence[str], sizing: Sizing, before: int, after: int, neighbours: str
+        cls,
+        rows: DataFrame,
+        key: str,
+        order: Sequence[str],
+        sizing: Sizing,
+        before: int,
+        after: int,
+        neighbours: str,
+        fading: int = 0,
     ) -> Cuts | None:
         """Cut the long keys at every so many rows of a sample of them. None if no key is too long."""
         if not sizing.long_keys:
@@ -114,7 +123,8 @@ class Cuts:
         most = 2 * max(sizing.long_keys.values()) // sizing.block_rows
         strides = list(takewhile(lambda stride: stride <= 3 * most, (1 << bits for bits in count(0, NODE_BITS))))
 
-        sampled = rows.where(is_cut).sample(step / sizing.block_rows, seed=0)
+        share = step / sizing.block_rows
+        sampled, before = rows.where(is_cut).sample(share, seed=0), max(before, _most_sampled(fading, share))
         # Rows with one point cannot be parted, so they must not count as each other's neighbours.
         sample = project(sampled, _key=key, point=point, is_neighbour=neighbours).repartition("_key").distinct()
         tree = _search_tree(_edges(sample, step, most, before, after), strides)
@@ -136,6 +146,11 @@ class Cuts:
         return derive(found, _reach=reach, **{block: "coalesce(_found.home, 0)"}).drop("_probe", "_passed", "_found")
 
 
+def _most_sampled(rows: int, share: float) -> int:
+    """By Bernstein's inequality, the chance that a sample has more of so many rows is below 2**-64."""
+    return min(rows, math.ceil(rows * share + 10 * math.sqrt(rows * share) + 30))
+
+
 def _edge(point: str, after: bool = False) -> str:
     """An edge at a point or just after it. At a null point it lies before all rows."""
     return f"named_struct('point', {point}, 'after', {after})"

@@ -53,14 +53,16 @@ class Series:
         before: int = 0,
         after: int = 0,
         neighbours: str = "true",
+        fading: int = 0,
     ) -> Series:
         """Choose the cuts for ``rows``, in at most two passes: a count per key, and a sample of the long keys.
 
         Windows may reach ``before`` rows back and ``after`` rows ahead, counting and seeing only rows
         for which ``neighbours`` holds. Without overlap the cuts also serve any subset of ``rows``.
+        ``fading`` is the far longer reach of a decaying sum, which the overlap covers without a larger sample.
         """
         sizing = Sizing.of(rows, key)
-        cuts = Cuts.find(rows, key, order, sizing, before, after, neighbours)
+        cuts = Cuts.find(rows, key, order, sizing, before, after, neighbours, fading)
         return cls(tuple(order), key, cuts=cuts, tasks=sizing.tasks)
 
     @classmethod

@@ -20,7 +20,7 @@ def with_indicators(
     """
     trial = Line(key, order)
     build(trial)
-    series = Series.plan(rows, order, key, before=trial.reach)
+    series = Series.plan(rows, order, key, before=trial.reach, fading=trial.fading)
     computed = series.spread(rows).withColumns(dict(build(Line(series.partition, order))))
     return series.trim(computed).drop(BLOCK)
 

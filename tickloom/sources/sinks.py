@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tickloom.functions.columns import derive, project
 from tickloom.functions.timing import utc_day
@@ -25,9 +26,12 @@ def clustered(rows: DataFrame, partition_by: Sequence[str], sort_by: Sequence[st
     """Arrange rows into few, sorted files per partition.
 
     Rebalancing splits hot partitions, but would leave all files of a small table to one task to create.
+    Its days are dealt out in turn, since a hash would give some tasks several and others none.
     """
     if estimated_bytes(rows) <= SMALL_WRITE_BYTES:
-        gathered = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *partition_by)
+        tasks = rows.sparkSession.sparkContext.defaultParallelism
+        places = ("unix_date(day)" if name == "day" else f"pmod(hash({name}), {tasks})" for name in partition_by)
+        gathered = rows.repartitionById(tasks, F.expr(" + ".join(places)))
     else:
         gathered = rows.hint("rebalance", *partition_by)
     return gathered.sortWithinPartitions(*partition_by, *sort_by)

@@ -40,10 +40,11 @@ class SymbolIndex:
         is_long = F.coalesce(F.col("symbol").isin(list(sizing.long_keys)), F.lit(False))
         buckets = min(sizing.tasks, MAX_BUCKETS)
 
+        _forget(spark, f"{name}_draft")
         # Placed by the buckets' own hash, each task writes exactly one file.
         short = rows.where(~is_long).repartition(buckets, "symbol").write.bucketBy(buckets, "symbol")
         short.sortBy("symbol", *order).option("path", (version / "short").qualified()).saveAsTable(f"{name}_draft")
-        spark.sql(f"DROP TABLE {name}_draft")
+        _forget(spark, f"{name}_draft")
         ranges = max(sum(sizing.long_keys.values()) // sizing.block_rows, 1)
         long = rows.where(is_long).repartitionByRange(ranges, "symbol", *order).sortWithinPartitions("symbol", *order)
         long.write.parquet((version / "long").path)
