@@ -148,16 +148,9 @@ def vector_codes(
     )
 
 
-def hard_negatives(
-    spark: SparkSession, data_dir: str, mining: Mining = Mining(), anchor_every: int = 100, noise_every: int = 7
-) -> DataFrame:
-    """Training triplets for the embeddings whose id is a multiple of ``anchor_every``, mined from all of them.
-
-    As label noise, ids that are multiples of ``noise_every`` count for the next of the ten labels; 0 turns that off.
-    """
+def hard_negatives(spark: SparkSession, data_dir: str, mining: Mining = Mining(), anchor_every: int = 100) -> DataFrame:
+    """Training triplets for the embeddings whose id is a multiple of ``anchor_every``, mined from all of them."""
     vectors = read_corpus_table(spark, data_dir, "embeddings")
-    if noise_every:
-        vectors = vectors.withColumn("label", F.expr(f"IF(vec_id % {noise_every} = 0, (label + 1L) % 10, label)"))
     return mine_hard_negatives(vectors, F.col("vec_id") % anchor_every == 0, mining)
 
 

@@ -32,21 +32,25 @@ FROM (
     FROM ({_assigned("books_6")}) GROUP BY vec_id
 ) JOIN embeddings USING (vec_id)"""
 
-HARD_NEGATIVES = f"""
-WITH vectors AS (
-    SELECT vec_id, if(vec_id % 7 = 0, (label + 1) % 10, label) AS label,
-        list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS scaled
-    FROM embeddings WHERE label IS NOT NULL AND {_USABLE}
-), scores AS (
-    SELECT anchor.vec_id AS anchor_id, other.vec_id AS id, anchor.label = other.label AS alike,
-        list_dot_product(anchor.scaled, other.scaled)::BIGINT AS score
-    FROM vectors AS anchor JOIN vectors AS other ON anchor.vec_id != other.vec_id WHERE anchor.vec_id % 100 = 0
-), positives AS (
-    FROM scores WHERE alike QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, id) <= 5
-)
-SELECT anchor_id, positives.id AS positive_id,
-    (row_number() OVER (PARTITION BY anchor_id, positives.id ORDER BY scores.score DESC, scores.id))::INT AS rank,
-    scores.id AS negative_id, positives.score AS positive_score, scores.score AS negative_score
-FROM positives JOIN scores USING (anchor_id)
-WHERE NOT scores.alike AND 100 * scores.score BETWEEN 80 * positives.score AND 100 * positives.score
-QUALIFY rank <= 5"""
+
+def triplets(embeddings: str) -> str:
+    return f"""
+    WITH vectors AS (
+        SELECT vec_id, label, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS scaled
+        FROM {embeddings} WHERE label IS NOT NULL AND {_USABLE}
+    ), scores AS (
+        SELECT anchor.vec_id AS anchor_id, other.vec_id AS id, anchor.label = other.label AS alike,
+            list_dot_product(anchor.scaled, other.scaled)::BIGINT AS score
+        FROM vectors AS anchor JOIN vectors AS other ON anchor.vec_id != other.vec_id WHERE anchor.vec_id % 100 = 0
+    ), positives AS (
+        FROM scores WHERE alike QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, id) <= 5
+    )
+    SELECT anchor_id, positives.id AS positive_id,
+        (row_number() OVER (PARTITION BY anchor_id, positives.id ORDER BY scores.score DESC, scores.id))::INT AS rank,
+        scores.id AS negative_id, positives.score AS positive_score, scores.score AS negative_score
+    FROM positives JOIN scores USING (anchor_id)
+    WHERE NOT scores.alike AND 100 * scores.score BETWEEN 80 * positives.score AND 100 * positives.score
+    QUALIFY rank <= 5"""
+
+
+HARD_NEGATIVES = triplets("embeddings")
