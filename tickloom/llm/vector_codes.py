@@ -39,7 +39,7 @@ class Compression:
     parts: int = 8
     entries: int = 16
     rounds: int = 6
-    cell_share: float = 0.5
+    cell_share: float = 0.25
 
     def __post_init__(self) -> None:
         if not 1 <= self.entries <= 256 or min(self.scale, self.parts) < 1:
