@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 
 from tests.llm.corpus import ODD_DOCUMENTS, documents, keeps_extra_columns, words_of
 from tests.support import deliver, frame, records
-from tickloom.llm.decision_list import Covering, DecisionList, cover, learn_decision_list
+from tickloom.llm.decision_list import Condition, Covering, DecisionList, _grow, cover, learn_decision_list
 from tickloom.llm.jobs import quality_verdicts
 from tickloom.llm.quality import judge_quality, learn_quality_rules, text_statistics
 
@@ -60,6 +60,19 @@ def test_covering_finds_the_hidden_rules_and_prunes_the_noise():
     assert learned.default and len(shapes) <= 4
 
 
+def test_the_first_condition_is_the_best_of_all_thresholds_and_ties_go_to_the_earlier_feature():
+    examples, _, good = noisy_examples(3, 300)
+    examples = {name: values.round(1) for name, values in (examples | {"twin": examples["x"]}).items()}
+
+    def gain(test):
+        covered = test.holds(examples[test.feature])
+        hits = (covered & ~good).sum()
+        return hits * np.log2(hits / covered.sum() / (~good).mean()) if hits else 0
+
+    tests = [Condition(name, side, cut / 100) for name in examples for side in ("<=", ">") for cut in range(5, 100, 10)]
+    assert str(_grow(examples, ~good)[0]) == str(max(tests, key=gain))
+
+
 def test_the_emitted_expression_is_right_on_unseen_rows(spark):
     def table(examples, labels):
         rows = [dict(zip([*examples, "good"], values)) for values in zip(*examples.values(), labels.tolist())]

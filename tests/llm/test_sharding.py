@@ -1,6 +1,7 @@
 import random
 import zlib
 from collections import defaultdict
+from itertools import accumulate, pairwise
 
 import pyarrow.parquet as pq
 import pytest
@@ -45,6 +46,16 @@ def test_shards_meet_the_tolerance_although_a_third_of_the_rows_are_copies(spark
     assert len(small_groups) == len({text for text, _ in small_groups})
 
 
+def test_without_tolerance_the_splitters_are_those_of_a_full_sort(spark):
+    draw = random.Random(1)
+    rows = sorted((key, "x" * draw.randrange(900)) for key in draw.sample(range(2**40), 2000))
+    found = by_shard(records(assign_shards(documents(spark, rows[::-1]), Sharding(7, tolerance=0), F.col("doc_id"))))
+    below = list(accumulate((len(text) + 16 for _, text in rows), initial=0))
+    cuts = [min(range(2001), key=lambda count: abs(below[count] - shard * below[-1] / 7)) for shard in range(8)]
+    for shard, (start, end) in enumerate(pairwise(cuts)):
+        assert [(row["doc_id"], row["text"]) for row in found[shard]] == rows[start:end]
+
+
 def test_any_key_gives_a_total_order(spark):
     descending = documents(spark, [(n, "x") for n in range(99, -1, -1)])
     found = records(assign_shards(descending, Sharding(4), F.col("doc_id")))

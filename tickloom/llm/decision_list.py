@@ -20,12 +20,11 @@ _COMPARISONS = {">": operator.gt, "<=": operator.le}
 class Covering:
     """Rules are fitted on at most ``max_examples`` labelled rows, chosen by a hash of their content.
 
-    A rule has to reach ``min_precision`` on the rows held back for pruning, and cover ``min_covered`` in all.
+    A rule has to reach ``min_precision`` on the rows held back for pruning, and cover ``min_covered`` in all. Learning
+    ends with the first rule that does not.
     """
 
     max_examples: int = 200_000
-    max_rules: int = 24
-    max_conditions: int = 5
     min_precision: float = 0.7
     min_covered: int = 3
 
@@ -95,9 +94,9 @@ def cover(examples: Examples, labels: np.ndarray, settings: Covering) -> Decisio
     default = bool(2 * labels.sum() >= len(labels))
     wanted = labels != default
     rules = []
-    while wanted.any() and len(rules) < settings.max_rules:
+    while wanted.any():
         held_back = np.where(wanted, np.cumsum(wanted), np.cumsum(~wanted)) % 3 == 0
-        grown = _grow(_subset(examples, ~held_back), wanted[~held_back], settings.max_conditions)
+        grown = _grow(_subset(examples, ~held_back), wanted[~held_back])
         if not grown:
             break
         conditions = _prune(grown, _subset(examples, held_back), wanted[held_back])
@@ -118,10 +117,13 @@ def _covered(conditions: Sequence[Condition], examples: Examples) -> np.ndarray:
     return np.logical_and.reduce([test.holds(examples[test.feature]) for test in conditions])
 
 
-def _grow(examples: Examples, wanted: np.ndarray, max_conditions: int) -> tuple[Condition, ...]:
-    """Add the condition with the best gain until only wanted examples are covered."""
+def _grow(examples: Examples, wanted: np.ndarray) -> tuple[Condition, ...]:
+    """Add the condition with the best gain until only wanted examples are covered.
+
+    Of equal gains, the earlier feature wins, then ``<=``, and then the lower threshold.
+    """
     conditions = []
-    while wanted.any() and not wanted.all() and len(conditions) < max_conditions:
+    while wanted.any() and not wanted.all():
         options = [option for name, values in examples.items() for option in _best_cuts(name, values, wanted)]
         gain, condition = max(options, key=lambda option: option[0], default=(0, None))
         if gain <= 0:
