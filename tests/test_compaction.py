@@ -34,7 +34,7 @@ def files_in(folder):
 
 def test_two_hundred_batches_become_a_few_sorted_files_per_closed_day(spark, tmp_path):
     table, rows = log_in(spark, tmp_path), ticks(spark, range(40_000), "600 + 5 * id")
-    table.append_batches(rows, "tick_id div 200", range(200))
+    table.append_batches(rows, "tick_id div 200")
     first, second, still_open = sorted(tmp_path.glob("day=*"))
     open_files, compactor = files_in(still_open), Compactor(table, target_bytes=100_000)
     assert len(compactor.compact()) == 2 and compactor.release() == []
@@ -59,7 +59,7 @@ def test_two_hundred_batches_become_a_few_sorted_files_per_closed_day(spark, tmp
 
 def test_tiny_files_do_not_inflate_the_number_of_merged_ones(spark, tmp_path):
     table = log_in(spark, tmp_path)
-    table.append_batches(ticks(spark, range(31), f"IF(id < 30, 0, {DAY})"), "tick_id", range(31))
+    table.append_batches(ticks(spark, range(31), f"IF(id < 30, 0, {DAY})"), "tick_id")
     compactor = Compactor(table, target_bytes=10_000)
     compactor.compact()
     assert [day["files_left"] for day in records(compactor.layout())] == [1, 1]
@@ -68,7 +68,7 @@ def test_tiny_files_do_not_inflate_the_number_of_merged_ones(spark, tmp_path):
 @pytest.mark.parametrize(("owner", "step"), [(Compactor, "_write"), (AppendTable, "put_merged")])
 def test_a_crash_loses_and_doubles_nothing_and_the_next_run_finishes(spark, tmp_path, monkeypatch, owner, step):
     rows = ticks(spark, range(30), f"id % 3 * {DAY}")
-    log_in(spark, tmp_path).append_batches(rows, "tick_id div 10", range(3))
+    log_in(spark, tmp_path).append_batches(rows, "tick_id div 10")
     under_way, appended = log_in(spark, tmp_path).read(), files_in(tmp_path)
     with monkeypatch.context() as patch, pytest.raises(OSError, match="staged by the test"):
         patch.setattr(owner, step, crash_after(getattr(owner, step)))
@@ -82,8 +82,9 @@ def test_a_crash_loses_and_doubles_nothing_and_the_next_run_finishes(spark, tmp_
     assert_same(resumed.table.read(), rows)
     assert_same(under_way, rows)
 
-    resumed.table.append(rows.where("tick_id >= 20"), 2)
+    resumed.table.append(rows.where("tick_id >= 20 AND tick_id % 3 = 1"), 2)
     assert_same(resumed.table.read(), rows)
+    assert resumed.release() == [str(path.parent) for path in appended[:5]]
 
 
 def test_the_archiver_resumes_on_a_compacted_archive_and_still_catches_redeliveries(spark, data_root, tmp_path):

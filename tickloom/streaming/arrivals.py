@@ -51,7 +51,7 @@ def in_id_order(rows: DataFrame, row_id: str, marks: DataFrame, log: AppendTable
         if log.spark.conf.get(QUARANTINE_SETTING, "false") != "true":
             raise OutOfOrder(f"{problem} Run the job on all its input in a new folder, or set {QUARANTINE_SETTING}.")
         quarantine = AppendTable(log.spark, f"{log.folder.path}_out_of_order", late.schema.toNullable().toDDL())
-        count = quarantine.append_counting(late, batch_id)
+        count = quarantine.append(late, batch_id)
         logger.warning("%s %d such rows are set aside in %s", problem, count, quarantine.folder.path)
     return ahead
 

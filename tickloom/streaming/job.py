@@ -73,7 +73,7 @@ class StreamJob(ABC):
     @staticmethod
     def set_aside(table: AppendTable, rejected: DataFrame, batch_id: int) -> int:
         """Keep rows that cannot be used, warn of them, and return their number."""
-        if count := table.append_counting(rejected, batch_id):
+        if count := table.append(rejected, batch_id):
             log.warning("Batch %d: %d rejected rows set aside in %s", batch_id, count, table.folder.path)
         return count
 

@@ -39,7 +39,6 @@ class _BatchTable:
         self.dated_by = dated_by
         self._empty = empty_table(spark, schema)
         self.columns = self._empty.columns
-        self._own_batches: set[int] = set()
 
     def next_batch(self) -> int:
         """The batch number for a writer that is not a stream."""
@@ -85,28 +84,21 @@ class AppendTable(_BatchTable):
 
     def __init__(self, spark: SparkSession, path: str, schema: str, dated_by: str | None = None):
         super().__init__(spark, path, schema, dated_by)
-        self._own_merges: set[str] = set()
-
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        if not self._is_final(batch_id):
-            self.append_batches(rows, batch_id, [batch_id])
+        self._own_folders: set[str] = set()
 
-    def append_counting(self, rows: DataFrame, batch_id: int) -> int:
-        """Append, and return the number of the batch's rows, which is observed while they are written."""
-        if self._is_final(batch_id):
+    def append(self, rows: DataFrame, batch_id: int) -> int:
+        """Add a batch, and return the number of its rows, which is observed while they are written."""
+        # Rewriting a finished batch of an undated log would show its rows to a following stream a second time.
+        if (self.folder / f"batch={batch_id}").exists():
             return self.read_batches(self.folder, [batch_id]).count()
-        _, (count,) = measure(self._arranged(rows, batch_id), self._write, "count(*)")
-        self._own_batches.add(batch_id)
-        return count
+        return self.append_batches(rows, str(batch_id))
 
-    def append_batches(self, rows: DataFrame, batch: int | str, numbers: Iterable[int]) -> None:
-        """Add the batches with these ``numbers`` in one write; the formula ``batch`` gives each row's."""
-        self._write(self._arranged(rows, batch))
-        self._own_batches.update(numbers)
-
-    def _is_final(self, batch_id: int) -> bool:
-        """Rewriting a finished batch of an undated log would show its rows to a following stream a second time."""
-        return (self.folder / f"batch={batch_id}").exists()
+    def append_batches(self, rows: DataFrame, batch: str) -> int:
+        """Add any number of batches in one write; the formula ``batch`` gives each row's."""
+        folders = "collect_set(concat('day=', day, '/batch=', batch))" if self.dated_by else "array()"
+        _, (count, written) = measure(self._arranged(rows, batch), self._write, "count(*)", folders)
+        self._own_folders.update(f"{self.folder.path}/{name}" for name in written)
+        return count
 
     def read(self) -> DataFrame:
         if self._was_compacted():
@@ -140,15 +132,16 @@ class AppendTable(_BatchTable):
         """Let a folder with the rows of a day's batches up to ``through`` take their place."""
         self.folder.put(_COMPACTED, b"")
         if draft.move_to(merged := section / f"batch={~through}"):
-            self._own_merges.add(merged.path)
+            self._own_folders.add(merged.path)
 
     def discard_replaced(self, section: Folder) -> list[str]:
         """Remove a day's replaced folders if this object wrote them, and return the paths of the others."""
         numbers, others = self._batches(section, None), []
         for number in sorted(set(numbers).difference(self.live_batches(section))):
             folder = section / f"batch={number}"
-            if number in self._own_batches or folder.path in self._own_merges:
+            if folder.path in self._own_folders:
                 folder.remove()
+                self._own_folders.remove(folder.path)
             else:
                 others.append(folder.path)
         return others
@@ -202,6 +195,7 @@ class KeyedTable(_BatchTable):
     ):
         super().__init__(spark, path, schema, dated_by)
         self.keys = keys
+        self._own_batches: set[int] = set()
 
     def read(self, like: DataFrame | None = None) -> DataFrame:
         """All rows, or those on the days of ``like`` that agree with one of its rows in the keys that it has."""
