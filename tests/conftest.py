@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import sys
 from pathlib import Path
 
 import pytest
@@ -16,6 +17,9 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            # Without its native library, Hadoop starts a process for every file; these two make that cheaper.
+            "spark.driver.extraJavaOptions": "-Djdk.lang.Process.launchMechanism=VFORK" * (sys.platform == "linux"),
+            "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
             # An awkward zone, so that anything depending on the session's zone gives itself away.
             "spark.sql.session.timeZone": "Pacific/Chatham",
         },

@@ -2,6 +2,7 @@
 
 import os
 import time
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 import pyarrow.parquet as pq
@@ -39,10 +40,10 @@ STREAMS = {
 }
 
 
-@pytest.mark.parametrize("job", STREAMS)
-def test_three_deliveries_with_crashes_between(spark, data_root, tmp_path, monkeypatch, job):
+def in_three_deliveries(spark, data_root, folder, job):
+    """Run a job four times, and pause after each. The second and the third run are expected to crash."""
     streamed, lookups, in_id_order = STREAMS[job]
-    data_dir = tmp_path / "data"
+    data_dir = folder / "data"
     for table in lookups:
         deliver(data_dir, table, pq.read_table(data_root / "sf0.01" / f"{table}.parquet"))
     rows = pq.read_table(data_root / "sf0.01" / f"{streamed}.parquet")
@@ -51,18 +52,43 @@ def test_three_deliveries_with_crashes_between(spark, data_root, tmp_path, monke
     parts = [list(range(n * count // 3, (n + 1) * count // 3) if in_id_order else range(n, count, 3)) for n in range(3)]
     if streamed == "tick_messages":
         parts[1] += parts[0][-200:]
-    run = partial(JOBS[job], spark, str(data_dir), str(tmp_path / "out"))
+    run = partial(JOBS[job], spark, str(data_dir), str(folder / "out"))
 
     deliver(data_dir, streamed, rows.take(parts[0]))
-    run()
+    yield run()
     deliver(data_dir, streamed, rows.take(parts[1]))
-    for owner, step in ((tables, "replace_partitions"), (StreamJob, "_process_and_tidy")):
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="staged by the test"):
-            patch.setattr(owner, step, crash_after(getattr(owner, step)))
+    for _ in range(2):
+        with pytest.raises(StreamingQueryException, match="staged by the test"):
             run()
+        yield
     deliver(data_dir, streamed, rows.take(parts[2]))
+    yield run().toArrow(), expected(job, data_dir)
+
+
+@pytest.fixture(scope="module")
+def resumed(request, spark, data_root, tmp_path_factory):
+    """The outcomes of each selected job's four runs. The jobs spend most time planning, so they go in step."""
+    jobs = [item.callspec.params["job"] for item in request.session.items if request.fixturename in item.fixturenames]
+    runs = [in_three_deliveries(spark, data_root, tmp_path_factory.mktemp(job), job) for job in jobs]
+
+    def advance():
+        with ThreadPoolExecutor(5) as pool:
+            return [pool.submit(next, run) for run in runs]
+
+    outcomes = [advance()]
+    for owner, step in ((tables, "replace_partitions"), (StreamJob, "_process_and_tidy")):
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(owner, step, crash_after(getattr(owner, step)))
+            outcomes.append(advance())
     with blocks_of(spark, 40):
-        assert_same(run(), expected(job, data_dir))
+        outcomes.append(advance())
+    return dict(zip(jobs, zip(*outcomes)))
+
+
+@pytest.mark.parametrize("job", STREAMS)
+def test_three_deliveries_with_crashes_between(resumed, job):
+    *_, (found, wanted) = (outcome.result() for outcome in resumed[job])
+    assert_same(found, wanted)
 
 
 def test_the_bot_keeps_positions_and_statistics_readable(spark, tmp_path):
