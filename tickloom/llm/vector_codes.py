@@ -96,6 +96,7 @@ def encode_vectors(vectors: DataFrame, codebooks: Codebooks) -> DataFrame:
 
     A part takes its nearest entry, and in a tie the one with the lower index. Rows whose vector is null or holds a
     null, NaN or infinity are dropped; all others are returned, also repeated ones and those without an id.
+    Columns called ``code`` or ``error`` are replaced, and an empty table gives no rows.
     A vector that is too long for the codebooks, or too large for exact arithmetic, raises an error.
     """
     assigner = _Assigner(codebooks.entries, codebooks.scale, codebooks.cell_width)
