@@ -22,7 +22,7 @@ from tickloom.workspace import Folder, shared_folder
 BINS = 32
 # The bins' borders are quantiles of a sample of about this many rows. All rows are binned and learned from.
 BORDER_SAMPLE_ROWS = 50_000
-# No task, and not the driver either, merges the sums of more tasks than this.
+# No task, and not Spark's driver either, merges the sums of more tasks than this.
 FAN_IN = 8
 # The stored margins are brought up to date once a model has this many newer trees, and checkpointed every so often.
 TREES_PER_UPDATE = 4
