@@ -5,6 +5,7 @@ from collections import Counter
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from pytest import approx
@@ -14,7 +15,8 @@ from tests.support import records
 from tickloom.llm.frames import in_fold
 from tickloom.llm.gru import END, Gru
 from tickloom.llm.jobs import language_model_scores
-from tickloom.llm.lm_scoring import RecurrentModel, score_documents
+from tickloom.llm.lm_scoring import RAREST, RecurrentModel, Unigrams, score_documents
+from tickloom.workspace import Folder, shared_folder
 
 SMALL = RecurrentModel(words=12, classes=4, hidden=8, phases=2, replica_tokens=3000, listed_words=20)
 ORDER = ("doc_id", "n_tokens", "base_score")
@@ -114,6 +116,38 @@ def test_the_untrained_network_is_the_unigram_model(spark, rows):
         assert row["score"] == approx(row["base_score"], rel=1e-5)
 
 
+def test_words_of_like_frequency_and_ending_share_a_token():
+    counts = {"the": 50, "asked": 6, "asking": 6, "eating": 3, "ended": 3, "going": 3, "owed": 3, "once": 1}
+    unigrams = Unigrams(pa.array(list(counts)), np.array(list(counts.values())), 4, sum(counts.values()) + 2, 10)
+    tokens = unigrams.network_tokens(RecurrentModel(words=1, frequency_levels=2, endings=2))
+    assert tokens.tolist() == [2, 3, 4, 6, 5, 6, 5, RAREST]
+    assert unigrams.network_counts(tokens).tolist() == [5, 7, 51, 7, 7, 8, 8]
+    assert unigrams.network_counts(tokens).sum() == unigrams.smoothed_tokens
+
+
+def test_context_predicts_words_beyond_the_vocabulary_and_only_the_result_stays_stored(spark):
+    draw = random.Random(4)
+
+    def text(*patterns):
+        return " ".join(draw.choice(patterns).format(draw.randrange(40)) for _ in range(20))
+
+    rows = [(n, text("is w{}ing", "has w{}ed")) for n in range(301)] + [(301, text("has w{}ing", "is w{}ed"))]
+    settings = replace(SMALL, words=2, frequency_levels=1, endings=4, listed_words=100)
+    folder = Folder(spark, shared_folder(spark))
+    before = set(folder.names())
+    scored = score_documents(documents(spark, rows), F.col("doc_id") >= 300, settings)
+    fitting, swapped = records(scored.where("held_out"), "doc_id")
+    assert fitting["score"] > fitting["base_score"] + 5 and fitting["score"] > swapped["score"] + 10
+    assert len(set(folder.names()) - before) == 1
+
+
+def test_a_network_may_have_more_tokens_than_two_bytes_hold():
+    counts = np.arange(70_000, 0, -1)
+    tokens = np.array([69_999, 5, 40_000, END], RecurrentModel(words=69_000).token_type)
+    found = Gru.from_unigrams(counts, classes=256, hidden=2, seed=0).log_likelihoods(tokens, np.array([4]))
+    assert found == approx([np.log(counts[tokens] / counts.sum()).sum()], rel=1e-5)
+
+
 def test_nothing_to_train_on_and_nothing_to_score(spark):
     (row,) = records(score_documents(documents(spark, [(1, "a b")]), F.lit(True), replace(SMALL, phases=1)))
     assert (row["n_tokens"], row["n_known"], row["train_tokens"], row["base_score"]) == (3, 0, 0, 0)

@@ -1,5 +1,6 @@
 import random
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,7 @@ from tickloom.llm.components import connected_components
 from tickloom.llm.jobs import duplicate_groups
 from tickloom.llm.minhash import Shingles, Similarity, Verifier, signatures
 from tickloom.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from tickloom.llm.prefix_filter import prefixes
 
 COLUMNS = ("doc_id", "n_shingles", "component_id", "kept")
 
@@ -74,6 +76,45 @@ def test_a_shared_passage_and_heavy_edits_need_no_comparisons_across_blocks(spar
     assert compared == parted_copies | {number + 300 for number in parted_copies} and len(parted_copies) < 10
 
 
+def template_pages(count):
+    """Made-up pages of one template and four phrases. Each phrase is on two pages, which is too little for a link."""
+    draw = random.Random(4)
+    template = invented_words(draw, 200)
+    slots = [draw.sample([invented_words(draw, 10) for _ in range(count // 2)] * 2, count) for _ in range(4)]
+    pages = [sum(phrases, template) for phrases in zip(*slots)]
+    just_linked = [page[:214] + invented_words(draw, 26) for page in pages[: count // 20]]
+    just_apart = [page[:213] + invented_words(draw, 27) for page in pages[-count // 20 :]]
+    return list(enumerate(map(" ".join, pages + just_linked + just_apart)))
+
+
+def test_pages_just_under_the_threshold_meet_a_few_blocks_each_and_lose_no_link(spark, monkeypatch):
+    seat, seats = near_duplicates._seats_across_blocks, []
+
+    def counting(waiting):
+        seats.append(seat(waiting).count())
+        return seat(waiting)
+
+    monkeypatch.setattr(near_duplicates, "_seats_across_blocks", counting)
+    rows = template_pages(400)
+    found = records(near_duplicate_groups(documents(spark, rows), block_bytes=30_000))
+    assert bag(found, *COLUMNS) == by_comparing_everything(rows, 80)
+    assert 20 <= sum(not row["kept"] for row in found) < 40
+    assert 0 < sum(seats) < 6 * len(rows)
+
+
+def test_every_similar_pair_shares_a_prefix_shingle_that_leads_in_one_of_them(spark):
+    draw = random.Random(5)
+    sets = [set(draw.sample(range(14), draw.randrange(13))) for _ in range(200)]
+    rows = [{"doc_id": number, "shingles": list(members)} for number, members in enumerate(sets)]
+    leads = defaultdict(dict)
+    for row in records(prefixes(frame(spark, "doc_id bigint, shingles array<bigint>", rows), 75)):
+        leads[row["doc_id"]][row["shingle"]] = row["leading"]
+    pairs = combinations(enumerate(sets), 2)
+    similar = [(leads[m], leads[n]) for (m, a), (n, b) in pairs if a and 4 * len(a & b) >= 3 * len(a | b)]
+    assert len(similar) > 100 and sum(map(len, leads.values())) < sum(map(len, sets)) / 2
+    assert all(any(a[shingle] or b[shingle] for shingle in a.keys() & b.keys()) for a, b in similar)
+
+
 def test_the_job_matches_comparing_all_pairs(spark, data_root):
     given = pq.read_table(data_root / "sf0.01" / "documents.parquet").to_pylist()
     found = records(duplicate_groups(spark, str(data_root / "sf0.01")))

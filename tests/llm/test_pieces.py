@@ -79,6 +79,14 @@ def test_searching_in_lockstep_and_one_by_one_agree(bpe, texts):
     assert codec._lockstep.encode(pa.array(texts, pa.string())).to_pylist() == list(map(codec._model.encode, texts))
 
 
+@pytest.mark.parametrize("triples", [1, 200])
+def test_of_equally_good_paths_the_one_with_the_longest_last_pieces_wins(tmp_path, triples):
+    path = model_file(tmp_path, [("<unk>", 0, 2), ("▁", -1, 1), ("a", -1, 1), ("aa", -2, 1), ("aaa", -3, 1)])
+    text = "a" + "aaa" * triples
+    (ids,) = Codec(PieceModel.load(path)).encode(pa.array([text])).to_pylist()
+    assert ids == [1, 2, *[4] * triples] == SentencePieceProcessor(model_file=path).encode(text)
+
+
 def test_models_with_user_symbols_are_refused(tmp_path):
     with pytest.raises(ValueError, match="not supported"):
         PieceModel.load(model_file(tmp_path, [("<unk>", 0, 2), ("<mask>", 0, 4)]))

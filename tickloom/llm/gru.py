@@ -182,7 +182,7 @@ class Gru:
         self, weights: Weights, states: np.ndarray, targets: np.ndarray, into: Weights | None = None
     ) -> tuple[np.ndarray, np.ndarray | None]:
         """The targets' log probabilities; with ``into`` also adds gradients there and gives the states' errors."""
-        order = np.argsort(targets.astype(np.int16), kind="stable")
+        order = np.argsort(targets.astype(np.min_scalar_type(-self.class_starts[-1])), kind="stable")
         states, targets = states.take(order, axis=1), targets[order]
         scores, errors = np.zeros(len(targets)), np.zeros_like(states) if into else None
         bounds = np.searchsorted(targets, self.class_starts)

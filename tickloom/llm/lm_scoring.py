@@ -1,8 +1,9 @@
 """Score whole documents with a recurrent language model that is trained on the corpus itself.
 
 Tokens are the words of a text, with A-Z in lower case, and then one end. The network knows the most frequent words
-and one token for all others; which of the others it was is predicted from their exact counts. The model is thus a
-proper distribution over all texts, and comparable with the add-one unigram model that is reported beside it.
+one by one, and the others by their group: words of like frequency and ending share a token, and the rarest share one
+with the unknown. Which word of a group it was is predicted from exact counts. The model is thus a proper distribution
+over all texts, and comparable with the add-one unigram model that is reported beside it.
 """
 
 from __future__ import annotations
@@ -18,13 +19,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.gru import END, Gru, Optimiser
+from tickloom.llm.staging import stored
 from tickloom.llm.tasks import chunks, share, valid_text, with_computed
 from tickloom.llm.words import Words, binaries_of, bytes_of, lists_of
 from tickloom.workspace import stage
 
-OTHER = END + 1
-_FIRST_WORD = OTHER + 1
-_TOKEN = np.dtype(np.int16)
+RAREST = END + 1
+_FIRST_WORD = RAREST + 1
 _LONGEST_LISTED_WORD = 48
 _SCORED_BYTES = 16 << 20
 _FIXED_POINT = 1 << 24
@@ -32,7 +33,9 @@ _FIXED_POINT = 1 << 24
 
 @dataclass(frozen=True)
 class RecurrentModel:
-    """The network knows ``words`` words in ``classes`` classes and has ``hidden`` units.
+    """The network has ``hidden`` units, and its softmax is factored into ``classes`` classes.
+
+    It knows ``words`` words. The other listed ones fall into ``frequency_levels`` levels of ``endings`` groups each.
 
     Every training text is learned once, in one of ``phases``. A phase trains one replica of the model for every
     ``replica_tokens`` tokens and averages them. The counts of at most ``listed_words`` words, from which the
@@ -40,6 +43,8 @@ class RecurrentModel:
     """
 
     words: int = 4096
+    frequency_levels: int = 4
+    endings: int = 128
     classes: int = 64
     hidden: int = 16
     phases: int = 4
@@ -49,8 +54,13 @@ class RecurrentModel:
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if self.words > min(self.listed_words, np.iinfo(_TOKEN).max - _FIRST_WORD):
-            raise ValueError("words must not exceed listed_words, and must fit into 15 bits")
+        if self.words > self.listed_words or min(self.frequency_levels, self.endings) < 1:
+            raise ValueError("words must not exceed listed_words, and frequency_levels and endings must be positive")
+
+    @property
+    def token_type(self) -> np.dtype:
+        """The smallest signed integer that holds every token."""
+        return np.min_scalar_type(-(_FIRST_WORD + self.words + self.frequency_levels * self.endings))
 
 
 @dataclass(frozen=True)
@@ -72,12 +82,34 @@ class Unigrams:
         """With one more for each distinct token, the end among them, and one for the unknown ones."""
         return self.tokens + self.distinct_words + bool(self.texts) + 1
 
-    def network_counts(self, words: int) -> np.ndarray:
-        """Add-one counts of the network's tokens: the end, all other words together, then the words it knows."""
-        known = self.counts[:words] + 1
-        return np.concatenate([[self.texts + 1, self.words + self.distinct_words + 1 - known.sum()], known])
+    def network_tokens(self, settings: RecurrentModel) -> np.ndarray:
+        """The token of each listed word.
+
+        Words that were seen once stay with the unlisted ones, so that the network learns where new words turn up.
+        """
+        known = min(settings.words, len(self.counts))
+        tokens = np.full(len(self.counts), RAREST)
+        tokens[:known] = _FIRST_WORD + np.arange(known)
+        tail = known + np.flatnonzero(self.counts[known:] > 1)
+        levels = _equal_shares(self.counts[tail], settings.frequency_levels)
+        for level in np.unique(levels):
+            members = tail[levels == level]
+            by_ending = members[pc.sort_indices(pc.utf8_reverse(self.listed.take(members))).to_numpy()]
+            tokens[by_ending] = tokens.max() + 1 + _equal_shares(self.counts[by_ending], settings.endings)
+        return tokens
+
+    def network_counts(self, tokens: np.ndarray) -> np.ndarray:
+        """Add-one counts of the end, of the rarest words together, and of the other ``tokens`` of listed words."""
+        listed = np.bincount(tokens, self.counts + 1)[_FIRST_WORD:]
+        return np.concatenate([[self.texts + 1, self.words + self.distinct_words + 1 - listed.sum()], listed])
 
 
+def _equal_shares(counts: np.ndarray, shares: int) -> np.ndarray:
+    """Cut the counts into at most so many runs of about equal sums, and number each by its run, without gaps."""
+    return np.unique((counts.cumsum() - counts) * shares // max(counts.sum(), 1), return_inverse=True)[1]
+
+
+@stored
 def score_documents(docs: DataFrame, held_out: Column, settings: RecurrentModel = RecurrentModel()) -> DataFrame:
     """Train on all rows for which ``held_out`` is not true, and score every row.
 
@@ -92,19 +124,20 @@ def score_documents(docs: DataFrame, held_out: Column, settings: RecurrentModel
     texts = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), valid_text())
     counts = stage(_token_counts(texts.where("NOT held_out")))
     unigrams = _summarise(counts, settings.listed_words)
-    encoded = stage(_encode(texts, unigrams, settings.words).withColumn("row", F.monotonically_increasing_id()))
+    tokens = unigrams.network_tokens(settings)
+    encoded = _encode(texts, unigrams, tokens, settings.token_type)
+    encoded = stage(encoded.withColumn("row", F.monotonically_increasing_id()))
 
-    prior = unigrams.network_counts(settings.words)
-    model = Gru.from_unigrams(prior, settings.classes, settings.hidden, settings.seed)
+    model = Gru.from_unigrams(unigrams.network_counts(tokens), settings.classes, settings.hidden, settings.seed)
     shared = share(docs.sparkSession, train(model, encoded.where("NOT held_out"), unigrams.tokens, settings))
 
     def log10_likelihoods(documents: pa.Array) -> list[np.ndarray]:
         data, offsets = bytes_of(documents)
-        return [shared.value.log_likelihoods(data.view(_TOKEN), np.diff(offsets) // _TOKEN.itemsize) / math.log(10)]
+        lengths = np.diff(offsets) // settings.token_type.itemsize
+        return [shared.value.log_likelihoods(data.view(settings.token_type), lengths) / math.log(10)]
 
     scored = with_computed(encoded, F.col("tokens"), log10_likelihoods, "network_score double", _SCORED_BYTES)
     rare_weight = F.coalesce("rare_weight", F.lit(0.0))
-    among_others = F.col("other_weight") + rare_weight - F.col("n_other") * math.log10(prior[OTHER])
     return scored.join(_rare_word_totals(encoded, counts), "row", "left").select(
         "doc_id",
         "held_out",
@@ -112,7 +145,7 @@ def score_documents(docs: DataFrame, held_out: Column, settings: RecurrentModel
         (F.col("n_listed") + F.coalesce("n_rare_known", F.lit(0))).alias("n_known"),
         F.lit(unigrams.tokens).cast("long").alias("train_tokens"),
         (F.col("weight") + rare_weight - F.col("n_tokens") * math.log10(unigrams.smoothed_tokens)).alias("base_score"),
-        (F.col("network_score") + among_others).alias("score"),
+        (F.col("network_score") + F.col("within_groups") + rare_weight).alias("score"),
     )
 
 
@@ -146,31 +179,35 @@ def _summarise(counts: DataFrame, listed_words: int) -> Unigrams:
     return Unigrams(top["word"].combine_chunks(), top["n"].to_numpy(), *(total or 0 for total in totals))
 
 
-def _encode(texts: DataFrame, unigrams: Unigrams, network_words: int) -> DataFrame:
-    """Replace texts by the network's tokens, their unlisted words, and sums of the weights log10(count + 1)."""
-    shared = share(texts.sparkSession, unigrams)
+def _encode(texts: DataFrame, unigrams: Unigrams, tokens: np.ndarray, token_type: np.dtype) -> DataFrame:
+    """Replace texts by the network's tokens, their unlisted words, and two sums in which those count as unseen.
+
+    ``weight`` sums log10(count + 1), and ``within_groups`` the log10 of each word's share of its token.
+    """
+    # The last entries serve the unlisted words, whose rank is -1.
+    token_by_rank, weight_by_rank = np.append(tokens, RAREST), np.log10(np.append(unigrams.counts, 0) + 1)
+    share_by_rank = weight_by_rank - np.log10(unigrams.network_counts(tokens))[token_by_rank]
+    by_rank = token_by_rank.astype(token_type), weight_by_rank, share_by_rank
+    shared, training_texts = share(texts.sparkSession, (unigrams.listed, *by_rank)), unigrams.texts
 
     def encode(chunk: pa.Array) -> list:
-        words, table = _split(chunk), shared.value
-        rank = pc.index_in(words.vocabulary, table.listed).fill_null(-1).to_numpy()
-        weight = np.log10(np.append(table.counts, 0)[rank] + 1)
-        other = (rank < 0) | (rank >= network_words)
-        token_of_word = np.where(other, OTHER, rank + _FIRST_WORD).astype(_TOKEN)
-        tokens = np.insert(token_of_word[words.codes], words.offsets[1:], END)
+        words, (listed, *columns) = _split(chunk), shared.value
+        rank = pc.index_in(words.vocabulary, listed).fill_null(-1).to_numpy()
+        token, weight, log_share = (column[rank] for column in columns)
+        stream = np.insert(token[words.codes], words.offsets[1:], END)
         rare = np.flatnonzero((rank < 0)[words.codes])
         rare_offsets = np.searchsorted(rare, words.offsets)
         return [
-            binaries_of(tokens, (words.offsets + np.arange(len(words.offsets))) * _TOKEN.itemsize),
+            binaries_of(stream, (words.offsets + np.arange(len(words.offsets))) * stream.itemsize),
             lists_of(words.vocabulary.take(words.codes[rare]), rare_offsets),
             words.lengths + 1,
-            words.lengths - np.diff(rare_offsets) + bool(table.texts),
-            words.totals(other),
-            words.totals(weight) + math.log10(table.texts + 1),
-            words.totals(weight * other),
+            words.lengths - np.diff(rare_offsets) + bool(training_texts),
+            words.totals(weight) + math.log10(training_texts + 1),
+            words.totals(log_share),
         ]
 
-    schema = """tokens binary, rare_words array<string>, n_tokens bigint, n_listed bigint, n_other bigint,
-        weight double, other_weight double"""
+    schema = """tokens binary, rare_words array<string>, n_tokens bigint, n_listed bigint, weight double,
+        within_groups double"""
     return with_computed(texts, F.col("text"), encode, schema).drop("text")
 
 
@@ -206,7 +243,7 @@ def _mixed(model: Gru, dealt: DataFrame, settings: RecurrentModel) -> Gru:
     shared = share(dealt.sparkSession, model)
 
     def train_replica(documents: pa.Table) -> pa.Table:
-        stream = bytes_of(documents.sort_by("draw")["tokens"].combine_chunks())[0].view(_TOKEN)
+        stream = bytes_of(documents.sort_by("draw")["tokens"].combine_chunks())[0].view(settings.token_type)
         replica = replace(shared.value, vector=shared.value.vector.copy())
         replica.train(stream, settings.optimiser)
         change = (replica.vector - shared.value.vector) * (len(stream) / settings.replica_tokens * _FIXED_POINT)

@@ -10,9 +10,11 @@ size, where ``minhash.Verifier`` goes through their candidates:
 3. From the buckets that still span several blocks and components, documents leave that have too many shingles of
    their own to reach the threshold with anyone. This settles, again in linear time, the crowds that merely share a
    passage, and most copies that were edited too much.
-4. The rest is finished exactly: each block that holds a document outside its bucket's main component meets each other
-   block of the bucket. Only this step can be quadratic.
-5. The confirmed links are closed into connected components.
+4. Buckets in which many blocks still hold documents outside the main component are split by an exact prefix filter:
+   their members go on to meet only those with which they share one of their rarest shingles.
+5. The rest is finished exactly: each block that holds such a document meets each other block of its bucket. That is
+   quadratic only in a crowd without links whose rarest shingles are common too.
+6. The confirmed links are closed into connected components.
 """
 
 from __future__ import annotations
@@ -29,12 +31,15 @@ from tickloom.llm.bloom import with_likely
 from tickloom.llm.components import connected_components
 from tickloom.llm.frames import with_group_totals, with_lookup
 from tickloom.llm.minhash import Similarity, Verifier, shingle_sets, sketch
+from tickloom.llm.prefix_filter import prefixes
 from tickloom.llm.staging import stage, stored
 from tickloom.llm.tasks import chunks, valid_text, with_computed
 
 BLOCK_BYTES = 3 << 20
 # Documents that are kept together fill at most this share of a block, so that blocks stay even.
 _CLIQUE_SHARE = 0.25
+# A bucket is split if its texts would otherwise be sent to meet more blocks than this.
+_CROWD_BLOCKS = 4
 _SHINGLES_AT_ONCE = 1 << 20
 
 
@@ -141,9 +146,13 @@ def _verified_links(members: DataFrame, texts: DataFrame, settings: Similarity,
     )
     regrouped = stage(_in_blocks(labelled, ["hub", "with_hub"], block_bytes).select("doc_id", "label", "home", "block"))
     waiting = _in_unsettled_buckets(members.drop("count").join(regrouped, "doc_id"))
-    if not waiting.isEmpty():
-        waiting = _in_unsettled_buckets(_still_linkable(waiting, candidates, settings))
-    return links if waiting.isEmpty() else links.unionByName(verify(_seats_across_blocks(waiting)))
+    if waiting.isEmpty():
+        return links
+    sets = _sets_of(waiting, candidates, settings)
+    waiting = _in_unsettled_buckets(_still_linkable(waiting, sets, settings))
+    if waiting.isEmpty():
+        return links
+    return links.unionByName(verify(_seats_across_blocks(_with_crowds_split(waiting, sets, settings))))
 
 
 def _candidates(members: DataFrame, texts: DataFrame, settings: Similarity, clique_bytes: int) -> DataFrame:
@@ -184,16 +193,19 @@ def _in_unsettled_buckets(members: DataFrame) -> DataFrame:
     return stage(waiting.withColumn("outside", F.col("label") != F.col("main_label")).drop("main_label"))
 
 
-def _still_linkable(waiting: DataFrame, candidates: DataFrame, settings: Similarity) -> DataFrame:
+def _sets_of(waiting: DataFrame, candidates: DataFrame, settings: Similarity) -> DataFrame:
+    texts = candidates.select("doc_id", "text").join(waiting.select("doc_id", "label").distinct(), "doc_id")
+    sets = with_computed(texts, F.col("text"), lambda chunk: [shingle_sets(chunk, settings)], "shingles array<bigint>")
+    return stage(sets.drop("text").withColumn("size", F.size("shingles")))
+
+
+def _still_linkable(waiting: DataFrame, sets: DataFrame, settings: Similarity) -> DataFrame:
     """Drop the members that provably have no further link in their bucket.
 
     Sets of sizes a and b reach a similarity t only with t * (a + b) / (1 + t) shingles in common, and a shingle that
     no waiting text of another component has is not among those. That bounds the size of any partner. A false
     positive of the Bloom filter only loosens the bound.
     """
-    texts = candidates.select("doc_id", "text").join(waiting.select("doc_id", "label").distinct(), "doc_id")
-    sets = with_computed(texts, F.col("text"), lambda chunk: [shingle_sets(chunk, settings)], "shingles array<bigint>")
-    sets = stage(sets.drop("text").withColumn("size", F.size("shingles")))
     partner = f"size(likely) * {100 + settings.percent}L DIV {settings.percent} - size"
     bounds = stage(
         with_likely(sets, F.col("shingles"), stage(_shingles_of_several_labels(sets)))
@@ -225,22 +237,31 @@ def _shingles_of_several_labels(sets: DataFrame) -> DataFrame:
     )
 
 
+def _with_crowds_split(waiting: DataFrame, sets: DataFrame, settings: Similarity) -> DataFrame:
+    """Replace the buckets with outsiders in many blocks by one bucket for each rare shingle that their members share.
+
+    A missing link has a leading end in one of these, and also an end outside its main component. So the members of
+    either kind can stand for the ``outside``, and the fewer do.
+    """
+    spread = waiting.where("outside").groupBy("bucket").agg(F.count_distinct("block").alias("blocks"))
+    crowds = stage(spread.where(F.col("blocks") > _CROWD_BLOCKS).select("bucket"))
+    if crowds.isEmpty():
+        return waiting
+    members = stage(waiting.join(crowds, "bucket").drop("bucket", "outside").distinct())
+    rare = prefixes(sets.join(members, "doc_id", "left_semi"), settings.percent)
+    split = _in_unsettled_buckets(rare.withColumnRenamed("shingle", "bucket").join(members, "doc_id"))
+    counted = with_group_totals(split, ["bucket"], "doc_id", surplus=(F.sum, F.expr("int(outside) - int(leading)")))
+    split = counted.withColumn("outside", F.expr("IF(surplus > 0, leading, outside)")).select(*waiting.columns)
+    return stage(waiting.join(crowds, "bucket", "left_anti").unionByName(split))
+
+
 def _seats_across_blocks(waiting: DataFrame) -> DataFrame:
     """Seat each document in a ``tile`` with every block that holds a bucket mate it may still have to meet."""
-    blocks = stage(
-        waiting.groupBy("bucket").agg(
-            F.collect_set("block").alias("all_blocks"),
-            F.collect_set(F.when(F.col("outside"), F.col("block"))).alias("outside_blocks"),
-        )
-    )
-    to_meet = F.when(F.col("outside"), F.col("all_blocks")).otherwise(F.col("outside_blocks"))
-    return (
-        waiting.join(blocks, "bucket")
-        .groupBy("doc_id", "label", "home", "block")
-        .agg(F.array_distinct(F.flatten(F.collect_list(to_meet))).alias("others"))
-        .withColumn("other", F.explode("others"))
-        .select("doc_id", "label", "home", F.xxhash64(F.sort_array(F.array("block", "other"))).alias("tile"))
-    )
+    blocks = stage(waiting.groupBy("bucket", F.col("block").alias("other")).agg(F.max("outside").alias("has_outside")))
+    of_outsiders = waiting.where("outside").join(blocks, "bucket")
+    of_insiders = waiting.where("NOT outside").join(blocks.where("has_outside"), "bucket")
+    tile = F.xxhash64(F.sort_array(F.array("block", "other"))).alias("tile")
+    return of_outsiders.unionByName(of_insiders).select("doc_id", "label", "home", tile).distinct()
 
 
 def _verify_tiles(seats: DataFrame, candidates: DataFrame, settings: Similarity, block_bytes: int) -> DataFrame:
@@ -258,10 +279,10 @@ def _verify_tiles(seats: DataFrame, candidates: DataFrame, settings: Similarity,
     batches = math.ceil(2 * total / block_bytes)
     tasks = min(batches, int(seats.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     return (
-        seats.select(F.pmod("tile", F.lit(batches)).alias("batch"), "doc_id", "label", "home")
+        seats.select(F.pmod("tile", F.lit(batches)).cast("int").alias("batch"), "doc_id", "label", "home")
         .distinct()
         .join(candidates.select("doc_id", "centrality", "text"), "doc_id")
-        .repartition(tasks, "batch")
+        .repartitionById(tasks, "batch")
         .groupBy("batch")
         .applyInArrow(verify_batch, "doc_id bigint, label bigint")
     )

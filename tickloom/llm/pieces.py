@@ -32,7 +32,10 @@ def encode_texts(docs: DataFrame, model_path: str | None = None, verify: bool =
 
     A null text has null ids and 0 tokens, an empty one no ids, and a long one is encoded whole. The format takes
     U+2581 for a space, so a text with that sign does not survive the round trip. Rows are independent: ids may be
-    null or repeated, nothing is shuffled, and an empty table gives no rows.
+    null or repeated, nothing is shuffled, and an empty table gives no rows. Columns named like a result are replaced.
+
+    Of paths with equal scores, the one with the longest last piece wins, and so on backwards. Of equally good merges
+    of a BPE model, the leftmost goes first.
     """
     codec = _shared_codec(docs.sparkSession, model_path)
 
