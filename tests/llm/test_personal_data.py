@@ -32,7 +32,7 @@ PATTERNS = {
     "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda text: 10 <= len(digits(text)) <= 15),
 }
 FRAGMENTS = [*"@.-+ ()017aZ_%:\né😀٣", "1.2", ".255", ".256", "0007", "a@b.c", "+49", "4111111111111111", "555-0100"]
-FRAGMENTS += ["tel", "iban ", "token=", " Road", "://", "::", "[at]", "ssn ", "mac ", "account "]
+FRAGMENTS += ["tel", "iban ", "token=", " Road", "://", "::", "[at]", "ssn ", "mac ", "account ", "NL91"]
 
 
 def by_patterns(text):
@@ -67,6 +67,7 @@ def test_expanded_anchors_equal_scanning_with_patterns(text):
         ("spelled_email", "write to ", "ann [at] example [dot] org", " soon"),
         ("spelled_email", "", "ann(AT)example.org", ""),
         ("ipv6", "http://[", "2001:DB8::8a2e:370", "]/"),
+        ("ipv6", "connect to ", "2001:db8::1", ": refused"),
         ("mac", "MAC address: ", "00-00-5E-00-53-af", "."),
         ("street", "She lives at ", "221B Old Mill Road", ", Anytown"),
         ("local_phone", "Phone number: ", "(202) 555-0100", "."),
@@ -74,6 +75,9 @@ def test_expanded_anchors_equal_scanning_with_patterns(text):
         ("login", "ftp://", "ann:pa55!", "@localhost/"),
         ("credential", 'MY_API_KEY = "', "abc123def456", '"'),
         ("iban", "IBAN: ", "GB82 WEST 1234 5698 7654 32", " BIC"),
+        ("iban", "IBAN ", "SA03 8000 0000 6080 1016 7519", ""),
+        ("iban", "Bitte auf ", "DE89 3704 0044 0532 0130 00", " EUR"),
+        ("iban", "", "NL91ABNA0417164300", "."),
         ("account", "Account no. ", "12-345678", " is closed"),
         ("ssn", "SSN# ", "123-45-6789", " 12"),
     ],
@@ -88,6 +92,7 @@ def test_each_kind_is_found_with_its_exact_bounds(kind, before, value, after):
         "@home a@b 1.2.3 1.2.3.256.1 4111111111111112 +1 555 0100",
         "meet [at] noon, at 12:30:45, in std::face::add or abc::def:add",
         "IBAN GB83 WEST 1234 5698 7654 32, SSN 666-45-6789, account 2024, hotel 5550100",
+        "XNL91ABNA0417164300, NL91ABNA0417164300x, NL92ABNA0417164300, nl91abna0417164300, DE1, NO9 5",
         "the token: something, a secret 12345abcde, password=12345678, https://example.org/@ann",
         "12 long road, the High Street, 3 Roadrunners, 4 Main Streets, mac 00:00:5e-00:53:af",
     ],
@@ -97,7 +102,7 @@ def test_lookalikes_are_left_alone(text):
 
 
 @pytest.mark.parametrize(
-    "unit", ["9", "1.", "a", "a@", "+1 ", ":a", "token=", "token ", "tel 1", " Road", "iban A", "tel ("]
+    "unit", ["9", "1.", "a", "a@", "+1 ", ":a", "token=", "token ", "tel 1", " Road", "iban A", "tel (", "DE1 "]
 )
 def test_texts_full_of_anchors_take_linear_time(unit):
     started = time.process_time()

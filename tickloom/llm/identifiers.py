@@ -9,7 +9,7 @@ from __future__ import annotations
 import ipaddress
 import re
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Container
 from typing import NamedTuple
 
 
@@ -69,6 +69,24 @@ _AFTER_CUE = _Run(" \t:=#.\"'")
 _SPELLED_DOTS = (" [dot] ", "[dot]", " (dot) ", "(dot)", " dot ", ".")
 # The longest gap between a cue and its value, the longest IPv6 address, and the longest IBAN with its spaces.
 _CUE_GAP, _IPV6_LENGTH, _IBAN_LENGTH = 6, 39, 42
+# European countries by the number of characters in their IBANs (ISO 13616).
+_COUNTRIES_BY_IBAN_SIZE = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI NL",
+    19: "SI",
+    20: "AT EE LT LU",
+    21: "CH HR LI LV",
+    22: "BG DE GB IE",
+    24: "AD CZ ES RO SE SK",
+    25: "PT",
+    26: "IS TR",
+    27: "FR GR IT MC SM",
+    28: "CY HU PL",
+    29: "UA",
+    31: "MT",
+}
+IBAN_SIZES = {country: size for size, countries in _COUNTRIES_BY_IBAN_SIZE.items() for country in countries.split()}
 
 
 def _digits(text: str) -> str:
@@ -125,6 +143,9 @@ def phone(text: str, start: int, end: int, floor: int) -> Reading:
 def ipv6(text: str, start: int, end: int, floor: int) -> Reading:
     """From its first colon. It takes three groups and a digit to tell an address from a name in program code."""
     first, last = _IPV6.start(text, start, floor), _IPV6.end(text, end)
+    # A single colon at the end is punctuation, as in the lines of a log.
+    if text[last - 1] == ":" != text[last - 2]:
+        last -= 1
     groups = text[first:last].split(":") if last - first <= _IPV6_LENGTH else []
     stands_alone = not _WORD.at(text, last) and not (first and _WORD.at(text, first - 1))
     if not (stands_alone and sum(map(bool, groups)) >= 3 and _digits(text[first:last])):
@@ -169,19 +190,30 @@ def _after_cue(read_value: Callable[[str, int, str], Reading | None]) -> Parser:
     return parse
 
 
-@_after_cue
-def iban(text: str, start: int, gap: str) -> Reading | None:
-    """The most groups that make 15 to 34 characters, begin with a country and leave the remainder 1 by 97."""
+def _iban_at(text: str, start: int, sizes: Container[int]) -> Reading | None:
+    """The most groups that have one of the sizes together, begin with a country and leave the remainder 1 by 97."""
     nearby = text[start : start + _IBAN_LENGTH + 1]
     groups = nearby[: _CAPITALS.groups(nearby, 0, (" ",))[1]].split()
     for count in range(len(groups), 0, -1):
         code = "".join(groups[:count])
-        well_formed = 15 <= len(code) <= 34 and code[:2].isalpha() and code[2:4].isdigit()
+        well_formed = len(code) in sizes and code[:2].isalpha() and code[2:4].isdigit()
         if well_formed and int("".join(str(int(sign, 36)) for sign in code[4:] + code[:4])) % 97 == 1:
             return Reading(start, start + len(code) + count - 1)
     return None
 
 
+_announced_iban = _after_cue(lambda text, start, gap: _iban_at(text, start, range(15, 35)))
+
+
+def iban(text: str, start: int, end: int, floor: int) -> Reading | None:
+    """After its cue word, an IBAN of any country. From a country code, one of that country's size that stands alone."""
+    if not _DIGITS.at(text, end - 1):
+        return _announced_iban(text, start, end, floor)
+    size = IBAN_SIZES.get(text[start : start + 2])
+    reading = _iban_at(text, start, [size]) if size and not (start and _WORD.at(text, start - 1)) else None
+    return reading if reading and not _WORD.at(text, reading.end) else None
+
+
 @_after_cue
 def social_security(text: str, start: int, gap: str) -> Reading:
     """Nine digits outside the ranges that are never issued."""

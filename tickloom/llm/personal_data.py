@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame
 from tickloom.llm import identifiers
 from tickloom.llm.tasks import valid_text, with_computed
 
+_IBAN_BEGINNINGS = [country.lower() + digit for country in identifiers.IBAN_SIZES for digit in string.digits]
+
 # Each kind's parser and its anchors in lower case. Spans that start at the same place are listed in this order.
 _KINDS: dict[str, tuple[identifiers.Parser, Sequence[str]]] = {
     "email": (identifiers.email, ["@"]),
@@ -34,7 +36,7 @@ _KINDS: dict[str, tuple[identifiers.Parser, Sequence[str]]] = {
     "local_phone": (identifiers.local_phone, ["tel", "telephone", "phone", "phone number", "mobile", "fax", "sms"]),
     "login": (identifiers.login, ["://"]),
     "credential": (identifiers.credential, ["password", "passwd", "token", "secret", "api_key", "api key", "apikey"]),
-    "iban": (identifiers.iban, ["iban"]),
+    "iban": (identifiers.iban, ["iban", *_IBAN_BEGINNINGS]),
     "account": (identifiers.account, ["account", "account number", "account no", "acct", "acct no", "routing number"]),
     "ssn": (identifiers.social_security, ["ssn", "social security number"]),
 }
