@@ -152,12 +152,12 @@ class Folder:
             draft.remove()
 
     def move_to(self, target: Folder) -> bool:
-        """Rename in one step, unless something is at the target already."""
-        if self._files.exists(target._location):
-            return False
-        if not self._files.rename(self._location, target._location):
+        """Rename in one step, unless something is at the target already or another writer gets there first."""
+        if not self._files.exists(target._location) and self._files.rename(self._location, target._location):
+            return True
+        if not self._files.exists(target._location):
             raise OSError(f"{self.path} could not be renamed to {target.path}.")
-        return True
+        return False
 
     def remove(self) -> None:
         self._files.delete(self._location, True)
