@@ -9,8 +9,10 @@ import pytest
 from tests.support import START, assert_same, at, crash_after, deliver, expected, records
 from tickloom.functions.timing import instant
 from tickloom.plans.streams import compact_ingested_ticks, ingest_tick_stream
-from tickloom.streaming.compaction import Compactor
+from tickloom.session import side_by_side
+from tickloom.streaming.compaction import Compactor, RunCompactor
 from tickloom.streaming.tables import AppendTable
+from tickloom.workspace import Folder
 
 SCHEMA = "tick_id bigint, symbol string, ts timestamp, price double"
 DAY = 86_400
@@ -87,6 +89,52 @@ def test_a_crash_loses_and_doubles_nothing_and_the_next_run_finishes(spark, tmp_
     assert resumed.release() == [str(path.parent) for path in appended[:5]]
 
 
+def test_writers_may_race_to_put_the_same_marker(spark, tmp_path):
+    folder = Folder(spark, str(tmp_path))
+    side_by_side(spark, lambda attempt: folder.put(f"marker-{attempt // 8}", b""), range(400), at_most=8)
+    assert sorted(folder.names()) == sorted(f"marker-{number}" for number in range(50))
+
+
+def test_an_undated_log_has_as_many_runs_as_its_size_needs_and_still_finds_redeliveries(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), SCHEMA)
+    compactor, rows = RunCompactor(table, target_bytes=100_000), ticks(spark, range(10_000), "id")
+    for first, last, runs in [(0, 9, {0: 8}), (10, 79, {0: 78}), (80, 89, {0: 78, 79: 88}), (90, 99, {0: 78, 79: 98})]:
+        table.append_batches(rows.where(f"tick_id div 100 BETWEEN {first} AND {last}"), "tick_id div 100")
+        assert compactor.compact() == list(range(max(first - 1, 0), last)) and table.runs() == runs
+        assert table.read().count() == 100 * (last + 1) and compactor.release(None) == []
+    assert compactor.compact() == [] and table.next_batch() == 100
+    assert [str(folder) for folder in sorted({path.parent for path in files_in(tmp_path)})] == table.live_folders()
+    assert [n for path in files_in(tmp_path) for n in pq.read_table(path)["tick_id"].to_pylist()] == list(range(10_000))
+    assert_same(table.read(), rows)
+    delivered = ticks(spark, range(10_003), "id")
+    assert_same(table.without_logged(delivered, ["tick_id"], 100), delivered.where("tick_id >= 10000"))
+
+
+@pytest.mark.parametrize(("owner", "step"), [(RunCompactor, "_write"), (AppendTable, "put_run")])
+def test_a_lagging_follower_gets_every_row_once_across_a_crashed_compaction(spark, tmp_path, monkeypatch, owner, step):
+    def follow():
+        writer = table.stream().writeStream.trigger(availableNow=True).option("checkpointLocation", f"{tmp_path}/seen")
+        writer.start(f"{tmp_path}/copy").awaitTermination()
+
+    rows = ticks(spark, range(60), "id")
+    earlier, table = (AppendTable(spark, f"{tmp_path}/log", SCHEMA) for _ in range(2))
+    earlier.append(rows.where("tick_id < 10"), 0)
+    table.append(rows.where("tick_id div 10 = 1"), 1)
+    follow()
+    table.append_batches(rows.where("tick_id >= 20"), "tick_id div 10")
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="staged by the test"):
+        patch.setattr(owner, step, crash_after(getattr(owner, step)))
+        RunCompactor(table).compact()
+    assert_same(table.read(), rows)
+
+    RunCompactor(table).compact()
+    assert RunCompactor(table).release(first_unread=2) == [f"{tmp_path}/log/batch=0"]
+    assert sorted(table.folder.partitions("batch")) == ["0", "2", "3", "4", "5"] and table.runs() == {0: 4}
+    follow()
+    assert_same(table.read(), rows)
+    assert_same(spark.read.parquet(f"{tmp_path}/copy"), rows)
+
+
 def test_the_archiver_resumes_on_a_compacted_archive_and_still_catches_redeliveries(spark, data_root, tmp_path):
     topic = pq.read_table(data_root / "sf0.001" / "tick_messages.parquet").sort_by("message_id")
     ingest = partial(ingest_tick_stream, spark, str(tmp_path), str(tmp_path))

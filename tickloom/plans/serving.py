@@ -20,6 +20,7 @@ from tickloom.operators.monitoring import daily_latency, histograms, hourly_acti
 from tickloom.operators.strategy import Strategy
 from tickloom.sources.sinks import publish
 from tickloom.sources.tables import read_table, stream_in_bounded_batches, stream_table
+from tickloom.streaming.compaction import TARGET_BYTES
 from tickloom.streaming.features import FeatureCalculator
 from tickloom.streaming.scoring import LiveStores, LiveSystem, TickScorer
 from tickloom.streaming.stateful import BATCH_BYTES, Handover, StatefulTrader
@@ -91,6 +92,13 @@ def score_tick_stream(
     return answers.select("tick_id", "symbol", "ts", "feature_vector", *ANSWER_COLUMNS)
 
 
+def _caught_up(spark: SparkSession, data_dir: str, root: str, strategy: Strategy, boosting: Boosting) -> LiveSystem:
+    frames = stream_table(spark, data_dir, "ticker_frames")
+    system = LiveSystem(spark, f"{root}/live", frames, _scorer(spark, data_dir, root, boosting), strategy)
+    system.catch_up()
+    return system
+
+
 def live_trading_loop(
     spark: SparkSession,
     data_dir: str,
@@ -99,11 +107,22 @@ def live_trading_loop(
     boosting: Boosting = Boosting(),
 ) -> DataFrame:
     """Run the whole live system on the exchange's frames, and return the orders that it has stored."""
-    root = output_root(spark, output_dir)
-    frames = stream_table(spark, data_dir, "ticker_frames")
-    system = LiveSystem(spark, f"{root}/live", frames, _scorer(spark, data_dir, root, boosting), strategy)
-    system.catch_up()
-    return system.bot.orders.read()
+    return _caught_up(spark, data_dir, output_root(spark, output_dir), strategy, boosting).bot.orders.read()
+
+
+def compact_live_logs(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    strategy: Strategy = Strategy(),
+    boosting: Boosting = Boosting(),
+    target_bytes: int = TARGET_BYTES,
+) -> DataFrame:
+    """Bring the system of ``live_trading_loop`` up to date, merge the small files of its logs, and describe each log.
+
+    Replaced folders of earlier runs are not deleted, but listed in the column ``released``.
+    """
+    return _caught_up(spark, data_dir, output_root(spark, output_dir), strategy, boosting).compact(target_bytes)
 
 
 def stateful_trading_loop(

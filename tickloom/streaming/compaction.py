@@ -1,8 +1,8 @@
-"""Merging the many small appends of a log's closed days into a few sorted files.
+"""Merging the many small appends of a log into a few sorted files: by closed days, or else by runs of batches.
 
-A day is rewritten into a hidden folder, which one rename then puts in place. From that moment its name tells readers
+They are rewritten into a hidden folder, which one rename then puts in place. From that moment its name tells readers
 which batches it stands for. There is no other record to keep in step, so whenever a compaction stops, every row is
-seen exactly once, the next compaction does what is left, and the stream that fills the log can go on all the while.
+seen exactly once, the next compaction does what is left, and the streams that fill or follow the log can go on.
 """
 
 from __future__ import annotations
@@ -10,9 +10,9 @@ from __future__ import annotations
 import logging
 import math
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import derive, summarize
@@ -26,12 +26,59 @@ log = logging.getLogger(__name__)
 
 TARGET_BYTES = 128 << 20
 CONCURRENT_DAYS = 8
+CONCURRENT_LOGS = 3
 # Several row groups per file let a reader skip the symbols and hours that it does not want.
 ROW_GROUPS_PER_FILE = 8
 _DRAFT = "_draft-"
+# The columns by which readers pick a series out of a log.
+_SERIES_KEYS = ("symbol", "metric_name")
+_LOG_REPORT = """log string, row_count bigint, files_before bigint, files_left bigint, stored_bytes bigint,
+    released array<string>"""
 
 
-class Compactor:
+class _Merger:
+    """Rewrites folders of a log as files of about ``target_bytes`` in a given order."""
+
+    def __init__(self, table: AppendTable, target_bytes: int, order: Sequence[Column]):
+        if target_bytes < 1:
+            raise ValueError("Compaction takes a positive file size.")
+        self.table = table
+        self.target_bytes = target_bytes
+        self.order = order
+
+    def _merge(self, paths: Sequence[str], section: Folder, put_in_place: Callable[[Folder], None]) -> None:
+        """Small files overstate what their rows take, so a draft with files under half the target is done again."""
+        rows, sizes = self.table.read_folders(paths), _file_sizes(self.table, paths)
+        merged_files = len(sizes)
+        while True:
+            draft = section / f"{_DRAFT}{uuid.uuid4().hex}"
+            try:
+                sizes = self._write(rows, draft, math.ceil(sum(sizes) / self.target_bytes))
+                if len(sizes) <= 1 + 2 * sum(sizes) / self.target_bytes:
+                    put_in_place(draft)
+                    break
+            finally:
+                draft.remove()
+        log.info("%s: %d files merged into %d", section.path, merged_files, len(sizes))
+
+    def _write(self, rows: DataFrame, draft: Folder, files: int) -> list[int]:
+        """Ranges of the whole order give a hot key as many files as it needs."""
+        arranged = rows.repartitionByRange(max(files, 1), *self.order).sortWithinPartitions(*self.order)
+        row_group = max(self.target_bytes // ROW_GROUPS_PER_FILE, 1 << 20)
+        arranged.write.option("parquet.block.size", row_group).parquet(draft.path)
+        return draft.file_sizes()
+
+    def _release(self, sections: Sequence[Folder], discard: Callable[[Folder], list[str]]) -> list[str]:
+        left = []
+        for section in sections:
+            left += discard(section)
+            left += [f"{section.path}/{name}" for name in section.names() if name.startswith(_DRAFT)]
+        if left:
+            log.warning("%d folders of other runs under %s are no longer read", len(left), self.table.folder.path)
+        return left
+
+
+class Compactor(_Merger):
     """Compacts a dated log into files of about ``target_bytes``, ordered by ``key`` and then newest first.
 
     The latest day that the log has is open, and all before it are closed.
@@ -44,17 +91,15 @@ class Compactor:
         key: str = "symbol",
         order: Sequence[str] = ("ts", "tick_id"),
     ):
-        if not table.dated_by or target_bytes < 1:
-            raise ValueError("Compaction takes a log that is stored by day, and a positive file size.")
-        self.table = table
-        self.target_bytes = target_bytes
-        self.order = [F.col(key), *map(F.desc, order)]
+        if not table.dated_by:
+            raise ValueError("This log is not stored by day; use a RunCompactor.")
+        super().__init__(table, target_bytes, [F.col(key), *map(F.desc, order)])
 
     def compact(self) -> list[str]:
         """Merge each closed day that has rows from after its last compaction, and return these days."""
         closed = list(self.table.days().items())[:-1]
         due = {day: section for day, section in closed if not all(map(is_merged, self.table.live_batches(section)))}
-        side_by_side(self.table.spark, self._merge, due.values(), at_most=CONCURRENT_DAYS)
+        side_by_side(self.table.spark, self._merge_day, due.values(), at_most=CONCURRENT_DAYS)
         return list(due)
 
     def release(self) -> list[str]:
@@ -63,49 +108,88 @@ class Compactor:
         Call it once the reads that began before the compaction are over. The returned folders, and any drafts of
         compactions that are no longer running, are for the storage's own retention to delete.
         """
-        left = []
-        for section in self.table.days().values():
-            left += self.table.discard_replaced(section)
-            left += [f"{section.path}/{name}" for name in section.names() if name.startswith(_DRAFT)]
-        if left:
-            log.warning("%d folders of other runs under %s are no longer read", len(left), self.table.folder.path)
-        return left
+        return self._release(list(self.table.days().values()), self.table.discard_replaced)
 
     def layout(self) -> DataFrame:
         """Per day, whether it is ``closed``, and the number and size of the files that readers use."""
         days, rows = self.table.days(), []
         for day, section in days.items():
-            sizes = self._file_sizes(section, self.table.live_batches(section))
+            sizes = _file_sizes(self.table, self.table.folders_of(section))
             rows.append({"day": day, "closed": day < max(days), "files_left": len(sizes), "stored_bytes": sum(sizes)})
         schema = "day string, closed boolean, files_left bigint, stored_bytes bigint"
         return derive(small_table(self.table.spark, schema, rows), day="date(day)")
 
-    def _merge(self, section: Folder) -> None:
-        """Small files overstate what their rows take, so a draft with files under half the target is done again."""
+    def _merge_day(self, section: Folder) -> None:
         batches = self.table.live_batches(section)
-        rows, sizes = self.table.read_batches(section, batches), self._file_sizes(section, batches)
-        merged_files = len(sizes)
-        while True:
-            draft = section / f"{_DRAFT}{uuid.uuid4().hex}"
-            try:
-                sizes = self._write(rows, draft, math.ceil(sum(sizes) / self.target_bytes))
-                if len(sizes) <= 1 + 2 * sum(sizes) / self.target_bytes:
-                    self.table.put_merged(draft, section, batches[-1])
-                    break
-            finally:
-                draft.remove()
-        log.info("%s: %d files merged into %d", section.path, merged_files, len(sizes))
+        paths = [f"{section.path}/batch={number}" for number in batches]
+        self._merge(paths, section, lambda draft: self.table.put_merged(draft, section, batches[-1]))
 
-    def _write(self, rows: DataFrame, draft: Folder, files: int) -> list[int]:
-        """Ranges of key and time give a hot symbol as many files as it needs."""
-        arranged = rows.repartitionByRange(max(files, 1), *self.order).sortWithinPartitions(*self.order)
-        row_group = max(self.target_bytes // ROW_GROUPS_PER_FILE, 1 << 20)
-        arranged.write.option("parquet.block.size", row_group).parquet(draft.path)
-        return draft.file_sizes()
 
-    @staticmethod
-    def _file_sizes(section: Folder, batches: Sequence[int]) -> list[int]:
-        return [size for number in batches for size in (section / f"batch={number}").file_sizes()]
+class RunCompactor(_Merger):
+    """Compacts an undated log into runs of batches, ordered by its first column, by which redeliveries are looked up.
+
+    The newest run is extended until it holds ``target_bytes``, and then never rewritten. So the number of folders
+    follows the size of the log and not its age. The newest batch is open, as its writer may still replay it.
+    """
+
+    def __init__(self, table: AppendTable, target_bytes: int = TARGET_BYTES):
+        if table.dated_by:
+            raise ValueError("This log is stored by day; use a Compactor.")
+        super().__init__(table, target_bytes, [F.col(table.columns[0])])
+
+    def compact(self) -> list[int]:
+        """Merge the closed batches that are in no run yet, and return their numbers."""
+        table = self.table
+        first, last = max(table.runs().items(), default=(0, -1))
+        due = [number for number in table.live_batches(table.folder)[:-1] if number > last]
+        if due:
+            extended = [table.run_path(first, last)] if last >= 0 else []
+            if sum(_file_sizes(table, extended)) >= self.target_bytes:
+                first, extended = last + 1, []
+            paths = [*extended, *(f"{table.folder.path}/batch={number}" for number in due)]
+            self._merge(paths, table.folder, lambda draft: table.put_run(draft, first, due[-1]))
+        return due
+
+    def release(self, first_unread: int | None) -> list[str]:
+        """As ``Compactor.release``, but batches stay from the first one on that a following stream has yet to commit.
+
+        Give None if no stream follows the log. A stream that is first started later does not get released batches.
+        """
+        return self._release([self.table.folder], lambda _: self.table.discard_merged(first_unread))
+
+
+def _file_sizes(table: AppendTable, paths: Sequence[str]) -> list[int]:
+    return [size for path in paths for size in Folder(table.spark, path).file_sizes()]
+
+
+def compact_logs(
+    spark: SparkSession,
+    logs: Mapping[str, AppendTable],
+    first_unread: Mapping[str, int],
+    target_bytes: int = TARGET_BYTES,
+) -> DataFrame:
+    """Compact and release each log in the way that suits it, and describe what readers find in it afterwards.
+
+    ``first_unread`` names the logs that streams follow. ``released`` lists what is left for the storage's retention.
+    """
+
+    def compact(name: str) -> dict:
+        table = logs[name]
+        files_before = len(_file_sizes(table, table.live_folders()))
+        if table.dated_by:
+            key = next((column for column in _SERIES_KEYS if column in table.columns), table.columns[0])
+            by_day = Compactor(table, target_bytes, key, (table.dated_by, table.columns[0]))
+            by_day.compact()
+            released = by_day.release()
+        else:
+            by_run = RunCompactor(table, target_bytes)
+            by_run.compact()
+            released = by_run.release(first_unread.get(name))
+        sizes = _file_sizes(table, table.live_folders())
+        counts = {"row_count": table.read().count(), "files_before": files_before, "files_left": len(sizes)}
+        return {"log": name, **counts, "stored_bytes": sum(sizes), "released": released}
+
+    return small_table(spark, _LOG_REPORT, side_by_side(spark, compact, logs, at_most=CONCURRENT_LOGS))
 
 
 def describe_archive(compactor: Compactor) -> DataFrame:

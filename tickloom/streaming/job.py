@@ -43,6 +43,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder)
+        self.logs: dict[str, AppendTable] = {}
         self.recorder: Callable[[int, Tally | None, float], None] | None = None
 
     @abstractmethod
@@ -78,7 +79,8 @@ class StreamJob(ABC):
         return count
 
     def log_table(self, name: str, schema: str, dated_by: str | None = None) -> AppendTable:
-        return AppendTable(self.spark, f"{self.folder}/{name}", schema, dated_by)
+        self.logs[name] = AppendTable(self.spark, f"{self.folder}/{name}", schema, dated_by)
+        return self.logs[name]
 
     def keyed_table(
         self, name: str, schema: str, keys: tuple[str, ...] = ("symbol",), dated_by: str | None = None

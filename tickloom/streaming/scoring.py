@@ -14,6 +14,7 @@ from tickloom.operators.monitoring import service_records, timed
 from tickloom.operators.strategy import Strategy
 from tickloom.operators.training_sets import MODEL_INPUTS
 from tickloom.sources.tables import SCHEMAS
+from tickloom.streaming.compaction import TARGET_BYTES, compact_logs
 from tickloom.streaming.features import FeatureService
 from tickloom.streaming.feed import TickArchiver, TickerPublisher
 from tickloom.streaming.job import StreamJob
@@ -79,6 +80,12 @@ class LiveSystem:
     on. The bot follows the scored ticks, which makes its orders independent of how far the scorer happens to lag.
     """
 
+    FOLLOWERS = {
+        "publisher/topic": ("archiver", "calculator"),
+        "calculator/features": ("scorer",),
+        "scorer/prediction_log": ("bot",),
+    }
+
     def __init__(
         self, spark: SparkSession, folder: str, frames: DataFrame, scorer: Scorer, strategy: Strategy = Strategy()
     ):
@@ -96,6 +103,10 @@ class LiveSystem:
             "scorer": (self.scorer, self.calculator.features.stream()),
             "bot": (self.bot, scored.withColumnRenamed("prediction_id", "tick_id")),
         }
+        self.logs = {
+            f"{stage}/{name}": table for stage, (job, _) in self.stages.items() for name, table in job.logs.items()
+        }
+        self._first_unread = dict.fromkeys(self.FOLLOWERS, 0)
 
     def start(self, stage: str, every: str | None = None) -> StreamingQuery:
         """Start one stage: at an interval, or without one until it has caught up."""
@@ -104,6 +115,16 @@ class LiveSystem:
 
     def catch_up(self) -> None:
         """Take everything that has arrived through all stages."""
-        for wave in (["publisher"], ["archiver", "calculator"], ["scorer"], ["bot"]):
-            for query in [self.start(stage) for stage in wave]:
+        self.start("publisher").awaitTermination()
+        for name, followers in self.FOLLOWERS.items():
+            arrived = self.logs[name].next_batch()
+            for query in [self.start(stage) for stage in followers]:
                 query.awaitTermination()
+            self._first_unread[name] = arrived
+
+    def compact(self, target_bytes: int = TARGET_BYTES) -> DataFrame:
+        """Compact the logs of all stages, and describe each. Call it while no stage or report is reading them.
+
+        Of a log that stages follow, only those batches are released that ``catch_up`` has taken through all of them.
+        """
+        return compact_logs(self.publisher.spark, self.logs, self._first_unread, target_bytes)

@@ -27,6 +27,8 @@ KEPT_ERAS = 2
 RECENT_BATCHES = 16
 # The file that marks a log as having merged folders.
 _COMPACTED = "_compacted"
+# Where an undated log keeps its merged runs. Spark's listings skip this name, so no following stream meets them.
+_RUNS = "_runs"
 
 
 class _BatchTable:
@@ -79,7 +81,8 @@ class AppendTable(_BatchTable):
     """A log to which each batch adds rows.
 
     Compaction merges a day's batches up to n into a folder with the negative number ``~n``. Readers then pass over the
-    folders that it replaces, so read a compacted log through this class for as long as those are still there.
+    folders that it replaces, so read a compacted log through this class. An undated log has its batches merged in
+    runs, each named for its first and last batch.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, dated_by: str | None = None):
@@ -89,35 +92,33 @@ class AppendTable(_BatchTable):
     def append(self, rows: DataFrame, batch_id: int) -> int:
         """Add a batch, and return the number of its rows, which is observed while they are written."""
         # Rewriting a finished batch of an undated log would show its rows to a following stream a second time.
-        if (self.folder / f"batch={batch_id}").exists():
-            return self.read_batches(self.folder, [batch_id]).count()
+        if (finished := self.folder / f"batch={batch_id}").exists():
+            return self.read_folders([finished.path]).count()
         return self.append_batches(rows, str(batch_id))
 
     def append_batches(self, rows: DataFrame, batch: str) -> int:
         """Add any number of batches in one write; the formula ``batch`` gives each row's."""
-        folders = "collect_set(concat('day=', day, '/batch=', batch))" if self.dated_by else "array()"
-        _, (count, written) = measure(self._arranged(rows, batch), self._write, "count(*)", folders)
+        folder = "concat('day=', day, '/batch=', batch)" if self.dated_by else "concat('batch=', batch)"
+        _, (count, written) = measure(self._arranged(rows, batch), self._write, "count(*)", f"collect_set({folder})")
         self._own_folders.update(f"{self.folder.path}/{name}" for name in written)
         return count
 
     def read(self) -> DataFrame:
         if self._was_compacted():
-            return self._read_days(self.days().values())
+            return self.read_folders(self.live_folders())
         # A compaction may begin this very moment; its folders would repeat rows.
         return self._read([self.folder.path]).where("batch >= 0").drop("batch") if self.folder.exists() else self._empty
 
     def read_span(self, start: datetime, end: datetime) -> DataFrame:
         """The rows of a dated log from ``start`` up to ``end``, which is excluded. No other day is even listed."""
         first, last = (moment.astimezone(UTC).date().isoformat() for moment in (start, end))
-        rows = self._read_days(section for day, section in self.days().items() if first <= day <= last)
+        sections = (section for day, section in self.days().items() if first <= day <= last)
+        rows = self.read_folders([path for section in sections for path in self.folders_of(section)])
         return rows.where(f"{self.dated_by} >= {instant(start)} AND {self.dated_by} < {instant(end)}")
 
-    def _read_days(self, sections: Iterable[Folder]) -> DataFrame:
-        paths = [f"{part.path}/batch={number}" for part in sections for number in self.live_batches(part)]
-        return self._read(paths).drop("batch") if paths else self._empty
-
-    def read_batches(self, section: Folder, numbers: Sequence[int]) -> DataFrame:
-        return self._read([f"{section.path}/batch={number}" for number in numbers]).drop("batch")
+    def read_folders(self, paths: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
+        return reader.parquet(*paths) if paths else self._empty
 
     def days(self) -> dict[str, Folder]:
         """The folder of each day, oldest first, by its ISO date."""
@@ -128,22 +129,62 @@ class AppendTable(_BatchTable):
         numbers = self._batches(section, before)
         return [number for number in numbers if number == numbers[0] or number > ~numbers[0]]
 
+    def live_folders(self) -> list[str]:
+        """The folders that together hold every row once."""
+        return [path for section in self.days().values() or [self.folder] for path in self.folders_of(section)]
+
+    def folders_of(self, section: Folder, before: int | None = None) -> list[str]:
+        """Likewise for one day, or for an undated log's own folder, leaving out unmerged batches from ``before`` on."""
+        runs = self.runs() if section is self.folder else {}
+        merged = max(runs.values(), default=-1)
+        batches = [number for number in self.live_batches(section, before) if not 0 <= number <= merged]
+        return [*map(self.run_path, runs, runs.values()), *(f"{section.path}/batch={number}" for number in batches)]
+
+    def runs(self) -> dict[int, int]:
+        """The last batch of each merged run by its first, in order. A longer run replaces one that begins alike."""
+        return dict(self._stored_runs())
+
+    def run_path(self, first: int, last: int) -> str:
+        return f"{self.folder.path}/{_RUNS}/batches={first}-{last}"
+
+    def _stored_runs(self) -> list[tuple[int, ...]]:
+        return sorted(tuple(map(int, span.split("-"))) for span in (self.folder / _RUNS).partitions("batches"))
+
     def put_merged(self, draft: Folder, section: Folder, through: int) -> None:
         """Let a folder with the rows of a day's batches up to ``through`` take their place."""
+        self._put(draft, section / f"batch={~through}")
+
+    def put_run(self, draft: Folder, first: int, last: int) -> None:
+        """Likewise for the batches of an undated log from ``first`` to ``last``."""
+        (self.folder / _RUNS).create()
+        self._put(draft, Folder(self.spark, self.run_path(first, last)))
+
+    def _put(self, draft: Folder, place: Folder) -> None:
         self.folder.put(_COMPACTED, b"")
-        if draft.move_to(merged := section / f"batch={~through}"):
-            self._own_folders.add(merged.path)
+        if draft.move_to(place):
+            self._own_folders.add(place.path)
 
     def discard_replaced(self, section: Folder) -> list[str]:
         """Remove a day's replaced folders if this object wrote them, and return the paths of the others."""
-        numbers, others = self._batches(section, None), []
-        for number in sorted(set(numbers).difference(self.live_batches(section))):
-            folder = section / f"batch={number}"
-            if folder.path in self._own_folders:
-                folder.remove()
-                self._own_folders.remove(folder.path)
+        replaced = sorted(set(self._batches(section, None)).difference(self.live_batches(section)))
+        return self._discard(f"{section.path}/batch={number}" for number in replaced)
+
+    def discard_merged(self, before: int | None) -> list[str]:
+        """Likewise an undated log's replaced runs, and those of its merged batches that lie before the given one."""
+        stored = self._stored_runs()
+        runs, merged = dict(stored), max((last for _, last in stored), default=-1)
+        shorter = [self.run_path(first, last) for first, last in stored if last < runs[first]]
+        batches = [number for number in self._batches(self.folder, before) if number <= merged]
+        return self._discard([*shorter, *(f"{self.folder.path}/batch={number}" for number in batches)])
+
+    def _discard(self, paths: Iterable[str]) -> list[str]:
+        others = []
+        for path in paths:
+            if path in self._own_folders:
+                Folder(self.spark, path).remove()
+                self._own_folders.remove(path)
             else:
-                others.append(folder.path)
+                others.append(path)
         return others
 
     def _was_compacted(self) -> bool:
@@ -157,23 +198,24 @@ class AppendTable(_BatchTable):
         """
         horizon = max(batch_id - RECENT_BATCHES, 0)
 
-        def recent(section: Folder) -> list[int]:
-            return [number for number in range(horizon, batch_id) if (section / f"batch={number}").exists()]
+        def recent(section: Folder) -> list[str]:
+            batches = (section / f"batch={number}" for number in range(horizon, batch_id))
+            return [batch.path for batch in batches if batch.exists()]
 
-        def older(section: Folder) -> list[int]:
-            return self.live_batches(section, horizon)
+        def older(section: Folder) -> list[str]:
+            return self.folders_of(section, horizon)
 
-        for batches in [recent] * bool(batch_id) + [older] * bool(horizon or self._was_compacted()):
+        for folders in [recent] * bool(batch_id) + [older] * bool(horizon or self._was_compacted()):
             low, high = rows.selectExpr(f"min({keys[0]})", f"max({keys[0]})").first()
             if low is None:
                 return rows.where("false")
-            if paths := [f"{part.path}/batch={number}" for part in self._sections(rows) for number in batches(part)]:
-                logged = self._read(paths)
+            if paths := [path for section in self._sections(rows) for path in folders(section)]:
+                logged = self.read_folders(paths)
                 rows = rows.join(logged.where(logged[keys[0]].between(low, high)), list(keys), "left_anti")
         return rows
 
     def stream(self) -> DataFrame:
-        """Follow an undated log; batches arrive whole and in order."""
+        """Follow an undated log from its oldest batch that was not released; batches arrive whole and in order."""
         self.folder.create()
         return stream_files(self.spark, self.folder.path, self.schema)
 
