@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
@@ -12,10 +13,11 @@ from pytest import approx
 from tests.support import area_under_curve, at, deliver, jobs_so_far, records
 from tickloom.models import binned_rows
 from tickloom.models.boosting import Fit, boost
+from tickloom.models.gradients import Growing, _accumulate
 from tickloom.models.learners import importances, score
 from tickloom.models.learning_curve import CANDLE_BOOSTER
 from tickloom.models.registry import Registry
-from tickloom.models.trees import Boosting
+from tickloom.models.trees import NO_SPLIT, Boosting
 from tickloom.operators.training_sets import candle_examples
 from tickloom.plans.training import boosting_learning_curve
 from tickloom.sources.tables import read_table
@@ -160,3 +162,32 @@ def test_there_is_no_curve_without_both_targets_to_validate_on(spark, tmp_path):
     flat = dict.fromkeys(("open", "high", "low", "close", "volume"), 1.0)
     deliver(tmp_path, "candles", [flat | {"symbol": "PEGGED", "ts": at(900 * n)} for n in range(1000)])
     assert boosting_learning_curve(spark, str(tmp_path)).isEmpty()
+
+
+@pytest.mark.parametrize(("depth", "sweeps"), [(0, 3), (5, 3), (10, 5)])
+def test_joint_histograms_take_fewer_sweeps_and_equal_plain_sums(monkeypatch, depth, sweeps):
+    draw, rows = np.random.default_rng(depth), np.arange(100_000)
+    bins = draw.integers(0, 32, (6, len(rows)), np.uint8)
+    gradients, drawn = draw.integers(-9, 9, len(rows)) + 1j, draw.random(len(rows)) < 0.8
+    levels, leaves, leaf = [], 1, np.zeros(len(rows), int)
+    for _ in range(depth):
+        splits = np.arange(leaves) % 7 != 3
+        feature, neighbour = draw.integers(0, 6, leaves, np.int32), np.int32(leaves - 1 + splits.cumsum())
+        highest_left = np.where(splits, draw.integers(8, 24, leaves), NO_SPLIT).astype(np.uint8)
+        levels.append((feature, highest_left, neighbour))
+        leaf = np.where(bins[feature[leaf], rows] > highest_left[leaf], neighbour[leaf], leaf)
+        leaves += int(splits.sum())
+    features = np.array([0, 1, 3, 4, 5])
+    wanted, found = np.zeros((2, leaves, len(features), 32), complex)
+    for place, feature in enumerate(features):
+        np.add.at(wanted, (leaf[drawn], place, bins[feature, drawn]), gradients[drawn])
+
+    monkeypatch.setattr(np, "add", Mock(wraps=np.add))
+    _accumulate(found, Growing(levels, leaves, features, 0), bins, gradients, drawn)
+    assert np.add.at.call_count == sweeps
+    assert np.array_equal(found, wanted)
+
+
+@pytest.mark.parametrize(("rows", "tasks"), [(1_000, 2), (9_000_000, 12), (15_000_000, 12), (90_000_000, 84)])
+def test_a_pass_over_many_rows_takes_whole_waves_of_tasks(rows, tasks):
+    assert binned_rows.task_count(rows, models=1, cores=12) == tasks
