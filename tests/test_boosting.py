@@ -1,5 +1,6 @@
 """Histogram boosting equals plain boosting, shares its passes, stops in time and survives the loss of its cache."""
 
+import pickle
 from dataclasses import replace
 from pathlib import Path
 from unittest.mock import Mock
@@ -7,7 +8,7 @@ from unittest.mock import Mock
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark import SparkContext
+from pyspark import RDD, SparkContext
 from pytest import approx
 
 from tests.support import area_under_curve, at, deliver, jobs_so_far, records
@@ -191,3 +192,27 @@ def test_joint_histograms_take_fewer_sweeps_and_equal_plain_sums(monkeypatch, de
 @pytest.mark.parametrize(("rows", "tasks"), [(1_000, 2), (9_000_000, 12), (15_000_000, 12), (90_000_000, 84)])
 def test_a_pass_over_many_rows_takes_whole_waves_of_tasks(rows, tasks):
     assert binned_rows.task_count(rows, models=1, cores=12) == tasks
+
+
+def test_large_sums_are_merged_on_the_executors_with_the_same_outcome(spark, monkeypatch):
+    rows = spark.range(400_000).selectExpr("id", "hash(id) / 2e9 AS x", "hash(id, 1) / 2e9 AS y", "hash(id, 3) AS z")
+    rows = rows.selectExpr("*", "int(x + y > hash(id, 2) / 1e9) AS target")
+    sizes = []
+
+    def measured(sums, collect=RDD.collect):
+        collected = collect(sums)
+        sizes.append(len(pickle.dumps(collected)))
+        return collected
+
+    def fit():
+        sizes.clear()
+        (booster,) = boost(rows, "xyz", ["id"], [Fit(Boosting(trees=3, max_depth=4), 1, 5)], "id % 2")
+        return booster.val_auc, [tree.totals.tolist() for tree in booster.trees]
+
+    monkeypatch.setattr(RDD, "collect", measured)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 4)
+    shuffled = fit()
+    assert max(sizes[-3:]) < 4000
+    monkeypatch.setattr(binned_rows, "DIRECT_BYTES", 1 << 40)
+    assert fit() == shuffled
+    assert max(sizes[-3:]) > 40_000

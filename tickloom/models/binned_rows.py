@@ -15,15 +15,20 @@ from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, Row
 
 from tickloom.functions.columns import project
-from tickloom.models.gradients import Block, Request, Sums, merge, sum_gradients, with_trees_added
+from tickloom.models.gradients import Block, Outcomes, Request, conclude, sum_gradients, with_trees_added
 from tickloom.models.learners import MAX_TASK_ROWS, TASK_OVERHEAD_ROWS, NotEnoughData
 from tickloom.workspace import Folder, shared_folder
 
 BINS = 32
 # The bins' borders are quantiles of a sample of about this many rows. All rows are binned and learned from.
 BORDER_SAMPLE_ROWS = 50_000
-# No task, and not Spark's driver either, merges the sums of more tasks than this.
-FAN_IN = 8
+# Spark's driver merges the sums of a pass only if they are this small, or come from so few tasks; that saves a stage.
+DIRECT_BYTES = 1 << 20
+DIRECT_TASKS = 2
+# Otherwise they are shuffled to tasks that merge about this much each.
+MERGED_BYTES = 4 << 20
+# The size of a histogram's cell, and the most that a held-out row adds to a tally.
+CELL_BYTES, SCORE_BYTES = 16, 8
 # The stored margins are brought up to date once a model has this many newer trees, and checkpointed every so often.
 TREES_PER_UPDATE = 4
 UPDATES_PER_CHECKPOINT = 8
@@ -59,14 +64,14 @@ class BinnedRows:
         sample = rows.where(f"{is_learned} AND pmod(xxhash64(key), {learned}) < {BORDER_SAMPLE_ROWS}")
         self.borders = _borders(sample.select("values").toArrow()["values"].combine_chunks())
 
-        tasks = task_count(count, models, self._spark.sparkContext.defaultParallelism)
-        self._depth = math.ceil(math.log(tasks, FAN_IN))
-        self._blocks = _blocks(rows.repartition(tasks, "key"), self.borders, models)
+        self._tasks = task_count(count, models, self._spark.sparkContext.defaultParallelism)
+        self._most_held_out = count if unseen is None else count - learned
+        self._blocks = _blocks(rows.repartition(self._tasks, "key"), self.borders, models)
         self._blocks.persist(StorageLevel.MEMORY_AND_DISK)
         self._updates = 0
         self._checkpoint: str | None = None
 
-    def scan(self, requests: Mapping[int, Request]) -> tuple[Sums, bool]:
+    def scan(self, requests: Mapping[int, Request]) -> tuple[Outcomes, bool]:
         """Serve all requests in one Spark job, and tell whether their finished trees went into the stored margins."""
         if max(len(request.finished) for request in requests.values()) < TREES_PER_UPDATE:
             return self._summed(requests), False
@@ -88,9 +93,23 @@ class BinnedRows:
         self._blocks.unpersist()
         self._replace_checkpoint(None)
 
-    def _summed(self, requests: Mapping[int, Request]) -> Sums:
+    def _summed(self, requests: Mapping[int, Request]) -> Outcomes:
         partial_sums = self._blocks.mapPartitions(partial(sum_gradients, requests=requests, bins=BINS))
-        return partial_sums.treeReduce(merge, self._depth)
+        merge = partial(conclude, settings={model: request.settings for model, request in requests.items()})
+        size = sum(map(self._bytes_of_sums, requests.values()))
+        if size <= DIRECT_BYTES or self._tasks <= DIRECT_TASKS:
+            concluded = dict(merge(partial_sums.collect()))
+        else:
+            mergers = min(math.ceil(size / MERGED_BYTES), self._tasks)
+            concluded = dict(partial_sums.partitionBy(mergers).mapPartitions(merge).collect())
+        outcomes: Outcomes = {model: ([], []) for model in requests}
+        for model, kind, number in sorted(concluded):
+            outcomes[model][kind].append(concluded[model, kind, number])
+        return outcomes
+
+    def _bytes_of_sums(self, request: Request) -> int:
+        cells = sum(tree.leaves * len(tree.features) * BINS for tree in request.growing)
+        return self._tasks * cells * CELL_BYTES + request.validate * self._most_held_out * SCORE_BYTES
 
     def _replace_checkpoint(self, path: str | None) -> None:
         if self._checkpoint:

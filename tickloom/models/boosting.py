@@ -22,7 +22,7 @@ from tickloom.models.binned_rows import BinnedRows
 from tickloom.models.gradients import Growing, Request, area_under_curve
 from tickloom.models.learners import assembler
 from tickloom.models.tree_export import spark_classifier
-from tickloom.models.trees import Boosting, Tree
+from tickloom.models.trees import Boosting, Splits, Tree
 
 log = logging.getLogger(__name__)
 
@@ -89,16 +89,16 @@ class Booster:
             return None
         finished = [(tree.levels, tree.values) for tree in self.trees[self._in_margins :]]
         growing = [Growing(tree.levels, len(tree.totals), tree.features, tree.row_seed) for tree in self._growing]
-        return Request(finished, growing, settings.row_share, self.fit.held_out, validate)
+        return Request(finished, growing, settings, self.fit.held_out, validate)
 
-    def advance(self, request: Request, histograms: Sequence[np.ndarray], scores: np.ndarray, stored: bool) -> None:
-        """Take in the sums of a pass. Only the oldest tree may finish, as only its gradients are up to date."""
+    def advance(self, request: Request, splits: Sequence[Splits], scores: Sequence[tuple], stored: bool) -> None:
+        """Take in the outcome of a pass. Only the oldest tree may finish, as only its gradients are up to date."""
         if stored:
             self._in_margins = len(self.trees)
         if request.validate:
             self.val_auc.append(area_under_curve(scores))
-        for tree, histogram in zip(self._growing, histograms):
-            tree.deepen(histogram)
+        for tree, level in zip(self._growing, splits):
+            tree.deepen(level)
         if self._growing and self._growing[0].is_grown:
             self.trees.append(self._growing.pop(0))
 

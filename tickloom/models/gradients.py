@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 from pyspark import cloudpickle
 
-from tickloom.models.trees import NO_SPLIT
+from tickloom.models.trees import NO_SPLIT, Boosting, Splits
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -27,13 +27,18 @@ _MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 ROWS_PER_JOINT_CELL = 2
 # Up to so many splits in a level, comparing whole columns of bytes is cheaper than looking up each row's split.
 COLUMN_SPLITS = 32
+# Held-out scores that differ only in so many last bits are tallied together.
+SCORE_RANGE_BITS = 17
 
 # Many thousand rows: ``bins`` by feature and row, ``target``, ``key`` and ``part``, and each model's margins under
 # its number.
 Block = dict[str | int, np.ndarray]
 Levels = Sequence[tuple[np.ndarray, np.ndarray, np.ndarray]]
-# Per model: a histogram for each growing tree, and the distinct held-out scores with their counts.
-Sums = dict[int, tuple[list[np.ndarray], np.ndarray]]
+# What a sum belongs to: a model, and either a growing TREE or a range of held-out SCORES with its number.
+Subject = tuple[int, int, int]
+TREE, SCORES = 0, 1
+# Per model: the splits of each growing tree, and the falls, rises and rightly ordered pairs of each range of scores.
+Outcomes = dict[int, tuple[list[Splits], list[tuple[float, float, float]]]]
 
 
 class Growing(NamedTuple):
@@ -48,7 +53,7 @@ class Request(NamedTuple):
 
     finished: Sequence[tuple[Levels, np.ndarray]]
     growing: Sequence[Growing]
-    row_share: float
+    settings: Boosting
     held_out: int | None
     validate: bool
 
@@ -63,7 +68,9 @@ def with_trees_added(block: Block, requests: Mapping[int, Request]) -> Block:
     return updated
 
 
-def sum_gradients(blocks: Iterable[Block], requests: Mapping[int, Request], bins: int) -> Iterator[Sums]:
+def sum_gradients(
+    blocks: Iterable[Block], requests: Mapping[int, Request], bins: int
+) -> Iterator[tuple[Subject, np.ndarray]]:
     # One complex addition adds to G and H at once.
     histograms = {
         model: [np.zeros((tree.leaves, len(tree.features), bins, 1), complex) for tree in request.growing]
@@ -79,28 +86,46 @@ def sum_gradients(blocks: Iterable[Block], requests: Mapping[int, Request], bins
             learned = block["part"] != request.held_out if request.held_out is not None else True
             gradients = _gradients(chance, block["target"])
             for tree, histogram in zip(request.growing, histograms[model]):
-                drawn = learned & is_drawn(tree.row_seed, request.row_share)
+                drawn = learned & is_drawn(tree.row_seed, request.settings.row_share)
                 _accumulate(histogram[..., 0], tree, block["bins"], gradients, drawn)
             if request.validate:
                 scores[model].append((2 * np.rint(STEPS * chance).astype(np.int32) + block["target"])[~learned])
-    tallies = {model: np.stack(np.unique(np.concatenate(coded), return_counts=True)) for model, coded in scores.items()}
-    yield {model: ([histogram.view(float) for histogram in histograms[model]], tallies[model]) for model in requests}
-
-
-def merge(first: Sums, second: Sums) -> Sums:
-    return {
-        model: (list(map(np.add, histograms, second[model][0])), _tallied(scores, second[model][1]))
-        for model, (histograms, scores) in first.items()
-    }
-
-
-def area_under_curve(scores: np.ndarray) -> float | None:
-    """The ROC AUC of tallied scores, or None without both targets. Probabilities within 2**-20 may count as tied."""
-    coded, counts = scores
-    _, level = np.unique(coded // 2, return_inverse=True)
-    falls, rises = (np.bincount(level, counts * (coded % 2 == target)) for target in (0, 1))
+    for model in requests:
+        for number, histogram in enumerate(histograms[model]):
+            yield (model, TREE, number), histogram.view(float)
+        tally = np.stack(np.unique(np.concatenate(scores[model]), return_counts=True), dtype=np.int32)
+        numbers, starts = np.unique(tally[0] >> SCORE_RANGE_BITS, return_index=True)
+        for number, part in zip(numbers.tolist(), np.split(tally, starts[1:], axis=1)):
+            yield (model, SCORES, number), part
+
+
+def conclude(
+    sums: Iterable[tuple[Subject, np.ndarray]], settings: Mapping[int, Boosting]
+) -> Iterator[tuple[Subject, tuple]]:
+    """Merge all tasks' sums of each subject, and reduce them to the few numbers that the fit goes on with."""
+    histograms, tallies = {}, {}
+    for subject, part in sums:
+        if subject[1] == TREE:
+            histograms[subject] = histograms.get(subject, 0) + part
+        else:
+            parts = tallies.setdefault(subject, [])
+            parts.append(part)
+            if sum(each.shape[1] for each in parts) > 2 << SCORE_RANGE_BITS:
+                parts[:] = [_tallied(*parts)]
+    for subject, histogram in histograms.items():
+        yield subject, settings[subject[0]].best_splits(histogram)
+    for subject, parts in tallies.items():
+        coded, counts = np.concatenate(parts, axis=1)
+        size = 1 << SCORE_RANGE_BITS
+        falls, rises = np.bincount(coded % size, counts, size).reshape(-1, 2).T
+        yield subject, (falls.sum(), rises.sum(), (rises * (falls.cumsum() - falls / 2)).sum())
+
+
+def area_under_curve(ranges: Sequence[tuple[float, float, float]]) -> float | None:
+    """The ROC AUC of rising ranges of scores, or None without both targets. Chances within 2**-20 may count as tied."""
+    falls, rises, ordered = np.reshape(ranges, (-1, 3)).T
     pairs = falls.sum() * rises.sum()
-    return float((rises * (falls.cumsum() - falls / 2)).sum() / pairs) if pairs else None
+    return float((ordered + rises * (falls.cumsum() - falls)).sum() / pairs) if pairs else None
 
 
 def _tallied(*tallies: np.ndarray) -> np.ndarray:

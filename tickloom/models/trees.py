@@ -5,17 +5,25 @@ Histograms and totals end in an axis of two: G, the sum of probability minus tar
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark import cloudpickle
 
 from tickloom.operators.labels import SEED
 
+# Tasks carry this module's code with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # No bin is higher, so a split here sends every row left.
 NO_SPLIT = 255
 # Keeps a leaf without weight from dividing by zero when there is no L2 penalty.
 _TINY = 1e-12
 
+# For each leaf the place of a drawn feature, the highest bin that stays and the gain; then the totals of the new leaves.
+Splits = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Boosting:
@@ -57,6 +65,23 @@ class Boosting:
         """By how much a full step lowers the penalised loss of a leaf with these totals, to second order."""
         return self._pull(totals) ** 2 / (2 * self._resistance(totals))
 
+    def best_splits(self, histograms: np.ndarray) -> Splits:
+        """Split each leaf where it gains most, given the totals by leaf, drawn feature and bin.
+
+        Of equal gains, the first feature and then the lowest bin win.
+        """
+        leaves = np.arange(len(histograms))
+        left = histograms.cumsum(axis=2)
+        whole = left[:, :1, -1:]
+        right = whole - left
+        gains = self.loss_saved(left) + self.loss_saved(right) - self.loss_saved(whole)
+        gains *= np.minimum(left[..., 1], right[..., 1]) >= self.min_leaf_weight
+        feature, bin_number = np.divmod(gains.reshape(len(leaves), -1).argmax(axis=1), gains.shape[2])
+        best = leaves, feature, bin_number
+        splits = gains[best] > max(self.min_split_gain, _TINY)
+        totals = np.concatenate([np.where(splits[:, None], left[best], whole[:, 0, 0]), right[best][splits]])
+        return feature, np.where(splits, bin_number, NO_SPLIT).astype(np.uint8), gains[best] * splits, totals
+
     def _pull(self, totals: np.ndarray) -> np.ndarray:
         return np.maximum(np.abs(totals[..., 0]) - self.l1, 0)
 
@@ -88,23 +113,9 @@ class Tree:
     def is_grown(self) -> bool:
         return len(self.levels) == self.settings.max_depth or not self.gains[-1].any()
 
-    def deepen(self, histograms: np.ndarray) -> None:
-        """Split each leaf where it gains most, given the totals by leaf, drawn feature and bin.
-
-        Of equal gains, the first feature and then the lowest bin win.
-        """
-        settings, leaves = self.settings, np.arange(len(histograms))
-        left = histograms.cumsum(axis=2)
-        whole = left[:, :1, -1:]
-        right = whole - left
-        gains = settings.loss_saved(left) + settings.loss_saved(right) - settings.loss_saved(whole)
-        gains *= np.minimum(left[..., 1], right[..., 1]) >= settings.min_leaf_weight
-        feature, bin_number = np.divmod(gains.reshape(len(leaves), -1).argmax(axis=1), gains.shape[2])
-        best = leaves, feature, bin_number
-        splits = gains[best] > max(settings.min_split_gain, _TINY)
-
-        neighbours = (len(leaves) - 1 + splits.cumsum()).astype(np.int32)
-        highest_left = np.where(splits, bin_number, NO_SPLIT).astype(np.uint8)
+    def deepen(self, splits: Splits) -> None:
+        """Add the level that ``Boosting.best_splits`` has chosen."""
+        feature, highest_left, gains, self.totals = splits
+        neighbours = (len(feature) - 1 + (highest_left != NO_SPLIT).cumsum()).astype(np.int32)
         self.levels.append((self.features[feature].astype(np.int32), highest_left, neighbours))
-        self.gains.append(gains[best] * splits)
-        self.totals = np.concatenate([np.where(splits[:, None], left[best], whole[:, 0, 0]), right[best][splits]])
+        self.gains.append(gains)
