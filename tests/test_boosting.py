@@ -216,3 +216,17 @@ def test_large_sums_are_merged_on_the_executors_with_the_same_outcome(spark, mon
     monkeypatch.setattr(binned_rows, "DIRECT_BYTES", 1 << 40)
     assert fit() == shuffled
     assert max(sizes[-3:]) > 40_000
+
+
+def test_a_tree_that_draws_few_rows_sweeps_only_those(monkeypatch):
+    draw = np.random.default_rng(0)
+    bins, drawn = draw.integers(0, 32, (3, 1000), np.uint8), draw.random(1000) < 0.5
+    gradients, features = draw.integers(-9, 9, 1000) + 1j, np.array([0, 2])
+    wanted, found = np.zeros((2, 2, len(features), 32), complex)
+    for place, feature in enumerate(features):
+        np.add.at(wanted, (np.int8(bins[2, drawn] > 9), place, bins[feature, drawn]), gradients[drawn])
+
+    monkeypatch.setattr(np, "add", Mock(wraps=np.add))
+    _accumulate(found, Growing([(np.int32([2]), np.uint8([9]), np.int32([1]))], 2, features, 0), bins, gradients, drawn)
+    assert {len(call.args[2]) for call in np.add.at.call_args_list} == {drawn.sum()}
+    assert np.array_equal(found, wanted)
