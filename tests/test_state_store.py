@@ -18,7 +18,7 @@ from tickloom.operators.live_indicators import INDICATOR_FEATURES, live_features
 from tickloom.operators.strategy import Strategy
 from tickloom.plans.serving import live_trading_loop, stateful_trading_loop
 from tickloom.plans.streams import stateful_feature_stream
-from tickloom.sources.tables import BacklogTooLarge, read_table, stream_table
+from tickloom.sources.tables import BacklogTooLarge, read_table, stream_in_bounded_batches, stream_table
 from tickloom.streaming.expiry import ExpiringStore, Lifetimes
 from tickloom.streaming.scoring import LiveStores
 from tickloom.streaming.stateful import StatefulCalculator, StatefulTrader
@@ -88,11 +88,26 @@ def test_batches_are_bounded_and_a_backlog_that_cannot_be_divided_is_refused(spa
     run = partial(stateful_feature_stream, spark, str(tmp_path), str(tmp_path), state_partitions=2)
     largest = max(path.stat().st_size for path in (first, second))
     with pytest.raises(BacklogTooLarge):
-        run(batch_bytes=largest - 1)
+        stream_in_bounded_batches(spark, str(tmp_path), "market_ticks", largest - 1)
+    divided = stateful_feature_stream(spark, str(tmp_path), str(tmp_path / "divided"), largest - 1, state_partitions=2)
+    assert_same(divided, expected("tick_feature_stream", tmp_path))
+    assert len(list(tmp_path.glob("divided/stateful_calculator/features/batch=*"))) > 1
+    assert max(path.stat().st_size for path in tmp_path.glob("divided/*/inbox/pieces/*/*.parquet")) < largest
     assert_same(run(batch_bytes=largest), expected("tick_feature_stream", tmp_path))
     assert len(list(tmp_path.glob("stateful_calculator/features/batch=*"))) == 2
 
 
+def test_a_running_job_takes_a_large_backlog_of_interleaved_files_and_reads_nothing_twice(spark, tmp_path):
+    for files in ([range(100)], [range(101, 1500, 2), range(100, 1500, 2)], [range(1500, 1510)]):
+        for ids in files:
+            ticks = [{"tick_id": n, "ts": at(n), "symbol": "A", "price": 1 + n % 17} for n in ids]
+            deliver(tmp_path, "market_ticks", ticks)
+        features = stateful_feature_stream(spark, str(tmp_path), str(tmp_path), 20_000, state_partitions=1)
+    assert_same(features, expected("tick_feature_stream", tmp_path))
+    assert len(list(tmp_path.glob("stateful_calculator/inbox/pieces/*"))) == 2
+    assert StatefulCalculator(spark, str(tmp_path / "stateful_calculator")).rejected.read().isEmpty()
+
+
 def test_a_redelivery_is_dropped_and_a_tick_out_of_order_is_set_aside(spark, tmp_path):
     for ids in ([4, 2, 2], [4, 3, 6], [1]):
         deliver(tmp_path, "market_ticks", [{"tick_id": n, "ts": at(n), "symbol": "A", "price": n} for n in ids])

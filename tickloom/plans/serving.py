@@ -19,7 +19,8 @@ from tickloom.operators.feature_store import lookup_vectors, posted_vectors
 from tickloom.operators.monitoring import daily_latency, histograms, hourly_activity, hourly_increase, timed
 from tickloom.operators.strategy import Strategy
 from tickloom.sources.sinks import publish
-from tickloom.sources.tables import read_table, stream_in_bounded_batches, stream_table
+from tickloom.sources.tables import read_table, stream_table
+from tickloom.streaming.backlog import bounded_stream
 from tickloom.streaming.compaction import TARGET_BYTES
 from tickloom.streaming.features import FeatureCalculator
 from tickloom.streaming.scoring import LiveStores, LiveSystem, TickScorer
@@ -147,7 +148,7 @@ def stateful_trading_loop(
         live = f"{root}/live"
         handover = Handover.of(FeatureCalculator(spark, f"{live}/calculator"), TradingBot(spark, f"{live}/bot"))
     trader = StatefulTrader(spark, f"{root}/stateful_trader", scorer, strategy, state_partitions, handover)
-    trader.catch_up(stream_in_bounded_batches(spark, data_dir, "ticker_frames", batch_bytes))
+    trader.catch_up(bounded_stream(trader, data_dir, "ticker_frames", batch_bytes))
     return trader.orders.read()
 
 

@@ -18,7 +18,8 @@ from tickloom.operators.strategy import Strategy
 from tickloom.session import side_by_side
 from tickloom.sources.messages import feed_ticks, published_ticks
 from tickloom.sources.sinks import publish
-from tickloom.sources.tables import read_table, small_table, stream_in_bounded_batches, stream_in_id_order, stream_table
+from tickloom.sources.tables import read_table, small_table, stream_in_id_order, stream_table
+from tickloom.streaming.backlog import bounded_stream
 from tickloom.streaming.compaction import TARGET_BYTES, Compactor, describe_archive
 from tickloom.streaming.expiry import ExpiringStore, Lifetimes
 from tickloom.streaming.features import FeatureCalculator, FeatureService, SnapshotStore
@@ -106,7 +107,7 @@ def stateful_feature_stream(
 ) -> DataFrame:
     """Emit what ``tick_feature_stream`` does in small batches, with each symbol's buffer in Spark's state store."""
     job = StatefulCalculator(spark, f"{output_root(spark, output_dir)}/stateful_calculator", state_partitions)
-    job.catch_up(stream_in_bounded_batches(spark, data_dir, "market_ticks", batch_bytes))
+    job.catch_up(bounded_stream(job, data_dir, "market_ticks", batch_bytes))
     return job.features.read().drop("tick_number")
 
 

@@ -143,6 +143,11 @@ class Folder:
         listed = self._files.listStatus(self._location)
         return [status.getLen() for status in listed if status.getPath().getName().endswith(".parquet")]
 
+    def set_modified(self, epoch_millis: int) -> None:
+        self._files.setTimes(self._location, epoch_millis, -1)
+        if self._files.getFileStatus(self._location).getModificationTime() != epoch_millis:
+            raise OSError(f"The file system of {self.path} does not let modification times be set.")
+
     def put(self, name: str, content: bytes) -> None:
         """Add a small file, which appears whole or not at all. If the name is taken, the earlier file stays."""
         draft = self / f".{name}-{uuid.uuid4().hex}"
