@@ -27,6 +27,7 @@ from tickloom.operators.training_sets import MODEL_INPUTS, candle_examples
 from tickloom.plans import serving, training
 from tickloom.session import CONCURRENT_FITS_SETTING, fitting_slots, side_by_side
 from tickloom.sources.tables import read_table
+from tickloom.workspace import stage_and_measure
 
 BRIEF = Boosting(trees=4, max_depth=3, learning_rate=0.3)
 SMALL_ENSEMBLE = Ensemble(
@@ -297,3 +298,22 @@ def test_nested_fits_respect_the_concurrency_setting(spark):
     with setting(spark, CONCURRENT_FITS_SETTING, 2):
         side_by_side(spark, lambda fold: side_by_side(spark, fit, [(fold, member) for member in "abc"]), range(3))
     assert (len(most), max(most)) == (9, 2)
+
+
+@pytest.mark.parametrize(
+    ("job", "score", "count"),
+    [
+        (training.periodic_retraining, "accuracy", 1),
+    ],
+)
+def test_a_forest_scores_in_a_session_that_has_observed_metrics(spark, tmp_path, job, score, count):
+    stage_and_measure(spark.range(1), "count(*)")
+    fields = ("open", "high", "low", "close", "volume")
+    candles = [dict.fromkeys(fields, 1.0 + n % 11) | {"symbol": "A", "ts": at(900 * n)} for n in range(1500)]
+    deliver(tmp_path, "candles", candles)
+    name = "learner" if job is training.periodic_retraining else "ensemble"
+    members = MEMBERS if job is training.train_candle_ensemble else ("forest",)
+    stump = Boosting(trees=1, max_depth=1)
+    ensemble = Ensemble(members, stump, stump, forest_trees=2, forest_depth=2, neural_iterations=1)
+    rows = job(spark, str(tmp_path), **{name: ensemble})
+    assert sum(row[score] is not None for row in records(rows)) == count
