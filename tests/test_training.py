@@ -307,6 +307,7 @@ def test_nested_fits_respect_the_concurrency_setting(spark):
         (training.random_forest_scores, "p_up", 300),
         (training.ensemble_backtest, "p_up", 300),
         (training.ensemble_cross_validation, "accuracy", 5),
+        (training.train_candle_ensemble, "p_up", 300),
     ],
 )
 def test_a_forest_scores_in_a_session_that_has_observed_metrics(spark, tmp_path, job, score, count):
