@@ -11,7 +11,9 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import assert_same, at, blocks_of, crash_after, deliver, expected, frame, records, setting
 from tickloom.catalog import JOBS
+from tickloom.operators import cuts
 from tickloom.operators.asof import newest
+from tickloom.operators.series import Series
 from tickloom.sources.kafka import from_records
 from tickloom.sources.tables import stream_table
 from tickloom.streaming import tables
@@ -215,3 +217,19 @@ def test_a_redelivery_is_caught_after_many_batches(spark, tmp_path):
         log.append(spark.range(batch_id, batch_id + 1), batch_id)
     again = frame(spark, "id bigint", [{"id": 0}, {"id": 5}, {"id": 90}])
     assert records(log.without_logged(again, ["id"], 91)) == [{"id": 5}]
+
+
+def test_the_latency_monitor_cuts_a_long_topic_into_blocks(spark, tmp_path, monkeypatch):
+    messages = [{"message_id": n, "logged_at": at(n), "payload": '{"symbol": "A"}'} for n in range(60_000)]
+    deliver(tmp_path, "tick_messages", messages)
+    was_split = []
+
+    def spying(series, rows, running=Series.running, **terms):
+        was_split.append(series.is_split)
+        return running(series, rows, **terms)
+
+    monkeypatch.setattr(Series, "running", spying)
+    monkeypatch.setattr(cuts, "SMALL_TABLE_BYTES", 300_000)
+    latencies = records(JOBS["tick_latency_monitor"](spark, str(tmp_path)), "message_id")
+    assert was_split == [True]
+    assert [row["message_number"] for row in latencies] == list(range(1, len(messages) + 1))
