@@ -164,3 +164,12 @@ def test_the_store_names_the_rule_that_refused_a_row(spark, tmp_path):
         "tags is not a JSON object",
     ]
     assert store.read("performance_metrics").count() == 2
+
+
+def test_snapshots_take_less_room_than_under_the_default_compression(spark, tmp_path):
+    ticks = [{"tick_id": n, "ts": at(0), "symbol": "A", "price": 100 + n**3 % 1009 / 7} for n in range(2000)]
+    deliver(tmp_path, "market_ticks", ticks)
+    JOBS["tick_features"](spark, str(tmp_path), str(tmp_path))
+    (stored,) = tmp_path.glob("feature_snapshots/*/*.parquet")
+    pq.write_table(pq.read_table(stored), tmp_path / "snappy.parquet", compression="snappy")
+    assert stored.stat().st_size < 0.75 * (tmp_path / "snappy.parquet").stat().st_size

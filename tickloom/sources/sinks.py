@@ -17,9 +17,10 @@ from tickloom.workspace import Folder, estimated_bytes
 SMALL_WRITE_BYTES = 128 * 2**20
 
 
-def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str], **options: str) -> None:
     """Replace the partitions that ``rows`` has, and leave the others. Each appears whole, by a rename."""
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+    writer = rows.write.mode("overwrite").options(partitionOverwriteMode="dynamic", **options)
+    writer.partitionBy(*partition_by).parquet(path)
 
 
 def clustered(rows: DataFrame, partition_by: Sequence[str], sort_by: Sequence[str | Column] = ()) -> DataFrame:
@@ -52,6 +53,8 @@ def upsert_by_day(
     With ``encoding``, those formulas are stored instead of the columns; they are applied after the shuffle.
     """
     spark, folders = rows.sparkSession, [*within, "day"]
+    # Encoded rows are mostly digits as text, which Snappy, having no entropy coder, leaves far larger.
+    options = {"compression": "zstd"} if encoding else {}
     encoding = encoding or {name: name for name in rows.columns if name not in folders}
     rows = derive(rows, day=utc_day("ts"))
     if Folder(spark, path).partitions(folders[0]):
@@ -61,7 +64,7 @@ def upsert_by_day(
         others = stored.where(stored.day.cast("string").isin(days)).join(replaced, replaced.columns, "left_anti")
         rows = rows.unionByName(project(others, *folders, *sort_by, _kept="struct(*)"), allowMissingColumns=True)
         encoding = {name: f"IF(_kept IS NULL, {formula}, _kept.{name})" for name, formula in encoding.items()}
-    replace_partitions(project(clustered(rows, folders, sort_by), *folders, **encoding), path, folders)
+    replace_partitions(project(clustered(rows, folders, sort_by), *folders, **encoding), path, folders, **options)
 
 
 def read_back(rows: DataFrame, path: str) -> DataFrame:
