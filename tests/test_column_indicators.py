@@ -6,6 +6,7 @@ import statistics
 from datetime import date
 
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 from pytest import approx
 
@@ -107,3 +108,10 @@ def test_scalar_formulas_can_be_called_from_sql(spark):
     assert {call.split("(")[0] for call in calls} == set(FUNCTIONS)
     row = frame(spark, "ts timestamp, price double, broken double", [{"ts": at(0), "price": 10, "broken": math.nan}])
     assert records(row.selectExpr(*(f"market_{call} AS `{call}`" for call in calls))) == [calls]
+
+
+def test_more_rows_make_more_tasks_instead_of_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 1)
+    rows = spark.range(2_000_000).selectExpr("id % 1000 AS desk", "id AS step", "id % 7 AS other")
+    computed = with_indicators(rows, lambda line: {"sma": sma("other", 3, line)}, "desk", ["step"])
+    assert max(count for _, count in computed.groupBy(F.spark_partition_id()).count().collect()) < 200_000

@@ -58,7 +58,7 @@ class Sizing:
     long_keys: Mapping[object, int] = field(default_factory=dict)
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str) -> Sizing:
+    def of(cls, rows: DataFrame, key: str, task_rows: int = USUAL_BLOCK_ROWS) -> Sizing:
         """From one count per key, which gives the total and the long keys. A small table is not even counted."""
         cores = rows.sparkSession.sparkContext.defaultParallelism
         if is_small(rows):
@@ -71,17 +71,17 @@ class Sizing:
         counts = project(summarize(rows, [key], _rows="count(*)"), "_rows", label=labels)
         sums = summarize(counts, ["label"], _rows="sum(_rows)")
         lengths = dict(sums.orderBy(F.desc("_rows")).take(MAX_CUTS + 1))
-        sizing = cls.for_rows(lengths.pop(None, 0), cores, configured)
+        sizing = cls.for_rows(lengths.pop(None, 0), cores, configured, task_rows)
         return replace(sizing, long_keys={name: n for name, n in lengths.items() if n > sizing.longest_whole})
 
     @classmethod
-    def for_rows(cls, total: int, cores: int, configured: int = 0) -> Sizing:
+    def for_rows(cls, total: int, cores: int, configured: int = 0, task_rows: int = USUAL_BLOCK_ROWS) -> Sizing:
         """Unless a block size is configured, a key is cut once it would hold up the other cores or strain a task."""
-        whole = configured or min(max(min(2 * total // cores, total // 4), SHORT_KEY_ROWS), USUAL_BLOCK_ROWS)
-        block = configured or min(max(total // (cores * BLOCKS_PER_CORE), MIN_BLOCK_ROWS), USUAL_BLOCK_ROWS)
+        whole = configured or min(max(min(2 * total // cores, total // 4), SHORT_KEY_ROWS), task_rows)
+        block = configured or min(max(total // (cores * BLOCKS_PER_CORE), MIN_BLOCK_ROWS), task_rows)
         least = total // MAX_CUTS + 1
         busy = min(total // MIN_TASK_ROWS, TASKS_PER_CORE * cores)
-        tasks = max(MIN_TASKS, busy, min(total // USUAL_BLOCK_ROWS, MAX_TASKS))
+        tasks = max(MIN_TASKS, busy, min(total // task_rows, MAX_TASKS))
         return cls(total, max(whole, least), max(block, least), tasks)
 
 

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import derive, project, summarize
-from tickloom.operators.cuts import Cuts, Sizing, is_small
+from tickloom.operators.cuts import USUAL_BLOCK_ROWS, Cuts, Sizing, is_small
 from tickloom.workspace import stage
 
 BLOCK = "_block"
@@ -54,14 +54,16 @@ class Series:
         after: int = 0,
         neighbours: str = "true",
         fading: int = 0,
+        task_rows: int = USUAL_BLOCK_ROWS,
     ) -> Series:
         """Choose the cuts for ``rows``, in at most two passes: a count per key, and a sample of the long keys.
 
         Windows may reach ``before`` rows back and ``after`` rows ahead, counting and seeing only rows
         for which ``neighbours`` holds. Without overlap the cuts also serve any subset of ``rows``.
         ``fading`` is the far longer reach of a decaying sum, which the overlap covers without a larger sample.
+        Blocks and tasks grow in number, not in size, once they have about ``task_rows`` rows.
         """
-        sizing = Sizing.of(rows, key)
+        sizing = Sizing.of(rows, key, task_rows)
         cuts = Cuts.find(rows, key, order, sizing, before, after, neighbours, fading)
         return cls(tuple(order), key, cuts=cuts, tasks=sizing.tasks)
 

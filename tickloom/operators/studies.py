@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from tickloom.functions.indicators import Line, bollinger, ema, rsi, sma
 from tickloom.operators.series import BLOCK, Series
 
+# Each exponential average sorts a task's rows twice more, and the sorts hold their memory at the same time.
+TASK_ROWS = 100_000
+
 
 def with_indicators(
     rows: DataFrame, build: Callable[[Line], Mapping[str, Column]], key: str = "symbol", order: Sequence[str] = ("ts",)
@@ -20,7 +23,7 @@ def with_indicators(
     """
     trial = Line(key, order)
     build(trial)
-    series = Series.plan(rows, order, key, before=trial.reach, fading=trial.fading)
+    series = Series.plan(rows, order, key, before=trial.reach, fading=trial.fading, task_rows=TASK_ROWS)
     computed = series.spread(rows).withColumns(dict(build(Line(series.partition, order))))
     return series.trim(computed).drop(BLOCK)
 
