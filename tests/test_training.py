@@ -321,3 +321,11 @@ def test_a_forest_scores_in_a_session_that_has_observed_metrics(spark, tmp_path,
     ensemble = Ensemble(members, stump, stump, forest_trees=2, forest_depth=2, neural_iterations=1)
     rows = job(spark, str(tmp_path), **{name: ensemble})
     assert sum(row[score] is not None for row in records(rows)) == count
+
+
+def test_a_stock_learner_fitted_on_training_rows_scores_after_metrics_were_observed(spark):
+    examples, _ = stage_and_measure(spark.range(40).selectExpr("id", "id % 2 AS x", "id % 2 AS target"), "count(*)")
+    forest = RandomForestClassifier(numTrees=1, seed=1).fit(training_rows(examples, ["x"], ["id"]))
+    scored = forest.transform(assembler(["x"]).transform(examples))
+    assert scored.where("prediction = target").count() == 40
+    assert spark.sql("SHOW VIEWS IN global_temp LIKE 'training_rows*'").isEmpty()
