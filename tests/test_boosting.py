@@ -14,7 +14,7 @@ from pytest import approx
 from tests.support import area_under_curve, at, deliver, jobs_so_far, records
 from tickloom.models import binned_rows
 from tickloom.models.boosting import Fit, boost
-from tickloom.models.gradients import Growing, _accumulate
+from tickloom.models.gradients import TREE, Growing, Request, _accumulate, _is_drawn, sum_gradients
 from tickloom.models.learners import importances, score
 from tickloom.models.learning_curve import CANDLE_BOOSTER
 from tickloom.models.registry import Registry
@@ -230,3 +230,21 @@ def test_a_tree_that_draws_few_rows_sweeps_only_those(monkeypatch):
     _accumulate(found, Growing([(np.int32([2]), np.uint8([9]), np.int32([1]))], 2, features, 0), bins, gradients, drawn)
     assert {len(call.args[2]) for call in np.add.at.call_args_list} == {drawn.sum()}
     assert np.array_equal(found, wanted)
+
+
+def test_small_trees_share_their_sweeps_and_held_out_rows_are_not_swept(monkeypatch):
+    draw, rows = np.random.default_rng(0), np.arange(100_000)
+    bins, target = draw.integers(0, 32, (6, len(rows)), np.uint8), draw.integers(0, 2, len(rows), np.int8)
+    block = {"bins": bins, "target": target, "key": np.uint64(rows), "part": rows // 20_000, 0: np.zeros(len(rows))}
+    stump = [(np.int32([2]), np.uint8([9]), np.int32([1]))]
+    trees = [Growing(stump, 2, np.array([0, 2, 3, 5]), 1), Growing([], 1, np.array([0, 1, 3, 4]), 2)]
+    wanted = [np.zeros((tree.leaves, 4, 32), complex) for tree in trees]
+    for tree, sums, leaf in zip(trees, wanted, (np.int8(bins[2] > 9), 0 * target)):
+        used = _is_drawn(block["key"], tree.row_seed, DRAWN.row_share) & (block["part"] != 3)
+        for place, feature in enumerate(tree.features):
+            np.add.at(sums, (leaf[used], place, bins[feature, used]), 0.5 - target[used] + 0.25j)
+
+    monkeypatch.setattr(np, "add", Mock(wraps=np.add))
+    found = dict(sum_gradients([block], {0: Request([], trees, DRAWN, 3, False)}, 32))
+    assert [len(call.args[2]) for call in np.add.at.call_args_list] == [80_000] * 3
+    assert all(np.array_equal(found[0, TREE, n].view(complex)[..., 0], sums) for n, sums in enumerate(wanted))
