@@ -11,12 +11,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
+from pyspark import RDD
 from pyspark.sql import DataFrame, Row
 
 from tickloom.functions.columns import project
 from tickloom.models.gradients import Block, Outcomes, Request, conclude, sum_gradients, with_trees_added
-from tickloom.models.learners import MAX_TASK_ROWS, TASK_OVERHEAD_ROWS, NotEnoughData
+from tickloom.models.learners import AT_HAND, MAX_TASK_ROWS, TASK_OVERHEAD_ROWS, NotEnoughData
 from tickloom.workspace import Folder, shared_folder
 
 BINS = 32
@@ -67,7 +67,7 @@ class BinnedRows:
         self._tasks = task_count(count, models, self._spark.sparkContext.defaultParallelism)
         self._most_held_out = count if unseen is None else count - learned
         self._blocks = _blocks(rows.repartition(self._tasks, "key"), self.borders, models)
-        self._blocks.persist(StorageLevel.MEMORY_AND_DISK)
+        self._blocks.persist(AT_HAND)
         self._updates = 0
         self._checkpoint: str | None = None
 
@@ -77,8 +77,7 @@ class BinnedRows:
             return self._summed(requests), False
         previous = self._blocks
         finished = {model: request._replace(growing=()) for model, request in requests.items()}
-        self._blocks = previous.mapPartitions(partial(with_trees_added, requests=finished))
-        self._blocks.persist(StorageLevel.MEMORY_AND_DISK)
+        self._blocks = previous.mapPartitions(partial(with_trees_added, requests=finished)).persist(AT_HAND)
         self._updates += 1
         if self._updates % UPDATES_PER_CHECKPOINT == 0:
             self._blocks.checkpoint()

@@ -16,6 +16,7 @@ import numpy as np
 from pyspark import cloudpickle
 
 from tickloom.models.trees import NO_SPLIT, Boosting, Splits
+from tickloom.models.workers import prepare_worker
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -70,6 +71,7 @@ class Request(NamedTuple):
 
 def with_trees_added(blocks: Iterable[Block], requests: Mapping[int, Request]) -> Iterator[Block]:
     """The blocks with current margins. Those of models that ask for nothing any more are left out."""
+    prepare_worker()
     for block in blocks:
         locate = _locator(block["bins"])
         margins = {model: _margins(block[model], request, locate) for model, request in requests.items()}
@@ -79,6 +81,7 @@ def with_trees_added(blocks: Iterable[Block], requests: Mapping[int, Request]) -
 def sum_gradients(
     blocks: Iterable[Block], requests: Mapping[int, Request], bins: int
 ) -> Iterator[tuple[Subject, np.ndarray]]:
+    prepare_worker()
     # One complex addition adds to G and H at once.
     histograms = {
         model: [np.zeros((tree.leaves, len(tree.features), bins), complex) for tree in request.growing]

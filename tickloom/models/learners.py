@@ -6,6 +6,7 @@ import math
 import uuid
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -18,6 +19,8 @@ from tickloom.workspace import cached, shared_folder
 # Fitting takes hundreds of short passes, and scheduling a task costs about as much as this many rows.
 TASK_OVERHEAD_ROWS = 5_000
 MAX_TASK_ROWS = 1_000_000
+# Blocks of rows are pickled already. At PySpark's usual level, every pass would also have to decompress them.
+AT_HAND = StorageLevel.MEMORY_AND_DISK_DESER
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
