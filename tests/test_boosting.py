@@ -248,3 +248,11 @@ def test_small_trees_share_their_sweeps_and_held_out_rows_are_not_swept(monkeypa
     found = dict(sum_gradients([block], {0: Request([], trees, DRAWN, 3, False)}, 32))
     assert [len(call.args[2]) for call in np.add.at.call_args_list] == [80_000] * 3
     assert all(np.array_equal(found[0, TREE, n].view(complex)[..., 0], sums) for n, sums in enumerate(wanted))
+
+
+def test_a_few_remaining_rows_do_not_get_a_block_of_their_own(spark, monkeypatch):
+    monkeypatch.setattr(binned_rows, "BLOCK_ROWS", 20_000)
+    rows = spark.range(0, 41_000, 1, 1).selectExpr("array(double(id)) AS values", "1 AS target", "id key", "0 part")
+    keys = binned_rows._blocks(rows, [np.array([9.5])], 1).map(lambda block: block["key"]).collect()
+    assert list(map(len, keys)) == [20_000, 21_000]
+    assert np.array_equal(np.concatenate(keys), np.arange(41_000))

@@ -33,7 +33,7 @@ CELL_BYTES, SCORE_BYTES = 16, 8
 TREES_PER_UPDATE = 4
 UPDATES_PER_CHECKPOINT = 8
 # Blocks of this many rows fit a processor's cache, and are long enough for joint histograms to pay.
-BLOCK_ROWS = 100_000
+BLOCK_ROWS = 200_000
 
 _PACKED = {"bins": np.uint8, "target": np.int8, "key": np.uint64, "part": np.int32}
 
@@ -154,9 +154,11 @@ def _blocks(rows: DataFrame, borders: Sequence[np.ndarray], models: int) -> RDD:
         pieces = []
         for batch in filter(len, batches):
             pieces.append(binned(batch))
-            if sum(len(piece["target"]) for piece in pieces) >= block_rows:
-                yield joined(pieces)
-                pieces = []
+            # A third is held back, so that the last block is not a short one.
+            if sum(len(piece["target"]) for piece in pieces) >= 1.5 * block_rows:
+                taken = len(pieces) - len(pieces) // 3
+                yield joined(pieces[:taken])
+                pieces = pieces[taken:]
         if pieces:
             yield joined(pieces)
 
