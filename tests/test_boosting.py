@@ -256,3 +256,28 @@ def test_a_few_remaining_rows_do_not_get_a_block_of_their_own(spark, monkeypatch
     keys = binned_rows._blocks(rows, [np.array([9.5])], 1).map(lambda block: block["key"]).collect()
     assert list(map(len, keys)) == [20_000, 21_000]
     assert np.array_equal(np.concatenate(keys), np.arange(41_000))
+
+
+@pytest.mark.parametrize(
+    ("rows", "models", "division"),
+    [(1_000, 10, (1, 2)), (270_000, 1, (1, 5)), (270_000, 5, (5, 2)), (960_000, 12, (4, 5)), (9_000_000, 12, (1, 12))],
+)
+def test_cores_are_shared_out_by_model_only_if_blocks_are_too_few(rows, models, division):
+    assert binned_rows.division_of_work(rows, models, cores=12) == division
+
+
+def test_groups_of_models_shuffle_no_histograms_and_grow_the_same_trees(spark, monkeypatch):
+    rows = spark.range(100_000).selectExpr("id", "hash(id) / 2e9 AS x", "hash(id, 1) / 2e9 AS y")
+    rows = rows.selectExpr("*", "int(x + y > hash(id, 2) / 1e9) AS target")
+    fits = [Fit(replace(DRAWN, learning_rate=rate), 1, 5) for rate in (0.15, 0.05, 0.1)]
+
+    def fit():
+        boosters = boost(rows, "xy", ["id"], fits, "id % 2")
+        return [(booster.val_auc, [tree.totals.tolist() for tree in booster.trees]) for booster in boosters]
+
+    monkeypatch.setattr(binned_rows, "UPDATES_PER_CHECKPOINT", 1)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 2)
+    together = fit()
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 8)
+    monkeypatch.setattr(RDD, "partitionBy", lambda *_: pytest.fail("The histograms of a few rows were shuffled."))
+    assert fit() == together
