@@ -1,4 +1,7 @@
-"""Service health from logged measurements: histograms, counter rates, latency and model versions."""
+"""Service health from logged measurements: histograms, counter rates, latency and model versions.
+
+All readings of a series carry the same tags, so each text of tags is parsed once and not with every reading.
+"""
 
 from __future__ import annotations
 
@@ -16,7 +19,7 @@ from tickloom.functions.numeric import double, finite, is_finite
 from tickloom.functions.timing import HOUR, floor_time, utc_day
 from tickloom.operators.asof import newest
 from tickloom.operators.series import Series
-from tickloom.workspace import stage_and_measure
+from tickloom.workspace import stage, stage_and_measure
 
 OBSERVATIONS = ("calculation_latency_seconds", "prediction_latency_seconds", "prediction_confidence", "buffer_size")
 COUNTERS = ("messages_processed_total", "prediction_count")
@@ -54,20 +57,30 @@ def service_records(rows: DataFrame, service: str, **values: str) -> DataFrame:
 def hourly_activity(metrics: DataFrame) -> DataFrame:
     """What the calculator and the scorer recorded, per tagged symbol and UTC hour."""
     tags = JsonObject("tags", ["symbol"])
-    is_timed = f"count_if(metric_value > 0 AND {is_finite('metric_value')})"
+    by_tags = summarize(
+        derive(metrics, hour_start=floor_time("ts", HOUR)),
+        ["tags", "metric_name", "hour_start"],
+        timed=f"count_if(metric_value > 0 AND {is_finite('metric_value')})",
+        highest="max(metric_value)",
+        total="sum(metric_value)",
+        readings="count(metric_value)",
+    )
 
     def of(name: str, aggregate: str) -> str:
         return f"{aggregate} FILTER (WHERE metric_name = '{name}')"
 
+    def mean(name: str) -> str:
+        return f"try_divide({of(name, 'sum(total)')}, {of(name, 'sum(readings)')})"
+
     return summarize(
-        derive(tags.parse(metrics), symbol=as_string(tags["symbol"]), hour_start=floor_time("ts", HOUR)),
+        derive(tags.parse(by_tags), symbol=as_string(tags["symbol"])),
         ["symbol", "hour_start"],
-        timed_calculations=of("calculation_latency_seconds", is_timed),
-        messages_processed_total=f"bigint({of('messages_processed_total', 'max(metric_value)')})",
-        avg_buffer_size=of("buffer_size", "avg(metric_value)"),
-        timed_predictions=of("prediction_latency_seconds", is_timed),
-        prediction_count=f"bigint({of('prediction_count', 'max(metric_value)')})",
-        avg_confidence=of("prediction_confidence", "avg(metric_value)"),
+        timed_calculations=f"coalesce({of('calculation_latency_seconds', 'sum(timed)')}, 0)",
+        messages_processed_total=f"bigint({of('messages_processed_total', 'max(highest)')})",
+        avg_buffer_size=mean("buffer_size"),
+        timed_predictions=f"coalesce({of('prediction_latency_seconds', 'sum(timed)')}, 0)",
+        prediction_count=f"bigint({of('prediction_count', 'max(highest)')})",
+        avg_confidence=mean("prediction_confidence"),
     )
 
 
@@ -76,28 +89,31 @@ def histograms(
 ) -> DataFrame:
     """Cumulative bucket counts and the sum of finite values, per metric and service. NaN is no measurement."""
     tags = JsonObject("tags", ["service"])
-    measured = tags.parse(metrics.where(F.col("metric_name").isin(*names)).where("NOT isnan(metric_value)"))
+    measured = metrics.where(F.col("metric_name").isin(*names)).where("NOT isnan(metric_value)")
+    counts = {f"_count_{place}": f"count_if(metric_value <= {double(bound)})" for place, bound in enumerate(bounds)}
+    by_tags = summarize(measured, ["metric_name", "tags"], **counts, value_sum=f"sum({finite('metric_value')})")
     buckets = ", ".join(
-        f"named_struct('upper_bound', {bound}, 'cumulative_count', count_if(metric_value <= {bound}))"
-        for bound in map(double, bounds)
+        f"named_struct('upper_bound', {double(bound)}, 'cumulative_count', sum({count}))"
+        for bound, count in zip(bounds, counts)
     )
     return summarize(
-        derive(measured, service=f"coalesce({as_string(tags['service'])}, 'unknown')"),
+        derive(tags.parse(by_tags), service=f"coalesce({as_string(tags['service'])}, 'unknown')"),
         ["metric_name", "service"],
         buckets=f"array({buckets})",
-        value_sum=f"sum({finite('metric_value')})",
+        value_sum="sum(value_sum)",
     ).selectExpr("metric_name", "service", "inline(buckets)", "value_sum")
 
 
 def hourly_increase(metrics: DataFrame, names: Sequence[str] = COUNTERS) -> DataFrame:
     """How much running counters grew in each hour. A counter that falls has restarted from 0."""
     tags = JsonObject("tags", ["instance"])
-    counted = tags.parse(metrics.where(F.col("metric_name").isin(*names)).where(is_finite("metric_value")))
-    readings = project(counted, "metric_name", "ts", "metric_value", instance=as_string(tags["instance"]))
+    counted = metrics.where(F.col("metric_name").isin(*names)).where(is_finite("metric_value"))
+    instances = project(tags.parse(counted.select("tags").distinct()), "tags", instance=as_string(tags["instance"]))
+    # Staged, the table has a known size: Spark broadcasts it if it is small, and splits hot tags if not.
+    instances = stage(instances.where("instance IS NOT NULL"))
+    readings = counted.join(instances, "tags").select("metric_name", "ts", "metric_value", "instance")
     # Copies of a reading gain nothing, and no cut could part them, so they go before the window.
-    readings = derive(
-        readings.where("instance IS NOT NULL").distinct(), counter="to_json(array(metric_name, instance))"
-    )
+    readings = derive(readings.distinct(), counter="to_json(array(metric_name, instance))")
     series, readings = Series.plan_derived(readings, metrics, ("ts", "metric_value"), "counter", before=1)
     steps = series.trim(derive(series.spread(readings), _step=f"metric_value - lag(metric_value) {series.in_order}"))
     return summarize(
