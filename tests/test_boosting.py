@@ -12,8 +12,8 @@ from pyspark import RDD, SparkContext
 from pytest import approx
 
 from tests.support import area_under_curve, at, deliver, jobs_so_far, records
-from tickloom.models import binned_rows
-from tickloom.models.boosting import Fit, boost
+from tickloom.models import binned_rows, gradients
+from tickloom.models.boosting import Booster, Fit, boost
 from tickloom.models.gradients import TREE, Growing, Request, _accumulate, _is_drawn, sum_gradients
 from tickloom.models.learners import importances, score
 from tickloom.models.learning_curve import CANDLE_BOOSTER
@@ -281,3 +281,30 @@ def test_groups_of_models_shuffle_no_histograms_and_grow_the_same_trees(spark, m
     monkeypatch.setattr(SparkContext, "defaultParallelism", 8)
     monkeypatch.setattr(RDD, "partitionBy", lambda *_: pytest.fail("The histograms of a few rows were shuffled."))
     assert fit() == together
+
+
+def test_rows_are_drawn_once_per_tree_and_not_in_every_pass(monkeypatch):
+    draw, settings, hashed = np.random.default_rng(0), Boosting(trees=24, max_depth=4), []
+    rows = {"bins": draw.integers(0, 32, (3, 1001), np.uint8), "key": draw.integers(0, 2**64, 1001, np.uint64)}
+    rows |= {"target": np.int8(rows["bins"][0] > draw.integers(0, 32, 1001)), "part": np.zeros(1001), 0: np.zeros(1001)}
+
+    def fit(trees_per_update):
+        block, booster = rows, Booster(Fit(settings), "abc", [])
+        while request := booster.request():
+            if stored := len(request.finished) >= trees_per_update:
+                (block,) = gradients.with_trees_added([block], {0: request})
+                request = request._replace(finished=())
+            splits = gradients.conclude(sum_gradients([block], {0: request}, 32), {0: settings})
+            booster.advance(request, [level for _, level in splits], [], stored)
+            assert len(block) <= len(rows) + settings.trees_at_once + binned_rows.TREES_PER_UPDATE
+        return [tree.totals.tolist() for tree in booster.trees], [tree.row_seed for tree in booster.trees]
+
+    def counted(keys, seed, share):
+        hashed.append(seed)
+        return _is_drawn(keys, seed, share)
+
+    never_stored = fit(settings.trees + 1)
+    monkeypatch.setattr(gradients, "_is_drawn", counted)
+    totals, seeds = fit(binned_rows.TREES_PER_UPDATE)
+    assert (totals, seeds) == never_stored
+    assert [hashed.count(seed) for seed in seeds[8:]] == [1] * 16

@@ -19,7 +19,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.models.binned_rows import BinnedRows
+from tickloom.models.binned_rows import TREES_PER_UPDATE, BinnedRows
 from tickloom.models.gradients import Growing, Request, area_under_curve
 from tickloom.models.learners import assembler
 from tickloom.models.tree_export import spark_classifier
@@ -57,6 +57,7 @@ class Booster:
         self.trees: list[Tree] = []
         self.val_auc: list[float | None] = []
         self._growing: list[Tree] = []
+        self._waiting: list[Tree] = []
         self._in_margins = 0
 
     @property
@@ -84,14 +85,17 @@ class Booster:
         # Only trees that are needed however the pending validation turns out are begun.
         needed = min(settings.trees, self.best_round + patience) if patience else settings.trees
         begun = len(self.trees) + len(self._growing)
+        for number in range(begun + len(self._waiting), min(begun + 1 + TREES_PER_UPDATE, settings.trees)):
+            self._waiting.append(Tree(settings, number, len(self.features)))
         if begun < needed and len(self._growing) < settings.trees_at_once:
-            self._growing.append(Tree(settings, begun, len(self.features)))
+            self._growing.append(self._waiting.pop(0))
         validate = bool(patience) and len(self.val_auc) < len(self.trees)
         if not self._growing and not validate:
             return None
         finished = [(tree.levels, tree.values) for tree in self.trees[self._in_margins :]]
         growing = [Growing(tree.levels, len(tree.totals), tree.features, tree.row_seed) for tree in self._growing]
-        return Request(finished, growing, settings, self.fit.held_out, validate)
+        draws = [(tree.row_seed, settings.row_share) for tree in (*self._growing, *self._waiting)]
+        return Request(finished, growing, settings, self.fit.held_out, validate, draws)
 
     def advance(self, request: Request, splits: Sequence[Splits], scores: Sequence[tuple], stored: bool) -> None:
         """Take in the outcome of a pass. Only the oldest tree may finish, as only its gradients are up to date."""

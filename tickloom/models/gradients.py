@@ -39,9 +39,11 @@ SCORE_RANGE_BITS = 17
 # Sorting so few scores is cheaper than stepping through their whole range.
 FEW_SCORES = 10_000
 
-# Many thousand rows in the order of their ``part``: ``bins`` by feature and row, ``target``, ``key`` and ``part``, and
-# each model's margins under its number.
-Block = dict[str | int, np.ndarray]
+# A tree's seed for drawing rows, and the share of them that it draws.
+Draw = tuple[int, float]
+# Many thousand rows in the order of their ``part``: ``bins`` by feature and row, ``target``, ``key`` and ``part``,
+# each model's margins under its number, and a bitmap of the rows of some draws.
+Block = dict[str | int | Draw, np.ndarray]
 Levels = Sequence[tuple[np.ndarray, np.ndarray, np.ndarray]]
 # Gives each row's leaf in a tree.
 Locator = Callable[[Levels], np.ndarray]
@@ -60,22 +62,28 @@ class Growing(NamedTuple):
 
 
 class Request(NamedTuple):
-    """What one model needs from a pass. ``finished`` are the trees, with their leaf values, that the margins lack."""
+    """What one model needs from a pass. ``finished`` are the trees, with their leaf values, that the margins lack.
+
+    ``draws`` are those of the trees that can grow before the margins are next brought up to date.
+    """
 
     finished: Sequence[tuple[Levels, np.ndarray]]
     growing: Sequence[Growing]
     settings: Boosting
     held_out: int | None
     validate: bool
+    draws: Sequence[Draw] = ()
 
 
 def with_trees_added(blocks: Iterable[Block], requests: Mapping[int, Request]) -> Iterator[Block]:
-    """The blocks with current margins. Those of models that ask for nothing any more are left out."""
+    """The blocks with current margins and draws. Those that no model asks for any more are left out."""
     prepare_worker()
+    draws = {draw for request in requests.values() for draw in request.draws}
     for block in blocks:
         locate = locator(block["bins"])
         margins = {model: _margins(block[model], request, locate) for model, request in requests.items()}
-        yield {name: values for name, values in block.items() if isinstance(name, str)} | margins
+        drawn = {draw: block[draw] if draw in block else np.packbits(_is_drawn(block["key"], *draw)) for draw in draws}
+        yield {name: values for name, values in block.items() if isinstance(name, str)} | margins | drawn
 
 
 def sum_gradients(
@@ -91,7 +99,7 @@ def sum_gradients(
     for block in blocks:
         locate = locator(block["bins"])
         # The folds of one model draw the same rows.
-        is_drawn = cache(partial(_is_drawn, block["key"]))
+        is_drawn = cache(partial(_drawn_rows, block))
         for model, request in requests.items():
             margins, held_out = _margins(block[model], request, locate), _rows_of(block["part"], request.held_out)
             if request.validate:
@@ -296,7 +304,7 @@ def _sweep(histogram: np.ndarray, group: np.ndarray, columns: Sequence[np.ndarra
     groups, features, width = histogram.shape
     code = np.min_scalar_type(groups * width**2).type
     starts = group * code(width)
-    places = np.empty(len(gradients), np.intp)
+    places, pairs = np.empty(len(gradients), np.intp), np.empty(len(gradients), starts.dtype)
 
     def summed(codes: np.ndarray, *shape: int) -> np.ndarray:
         cells = np.zeros((groups, *shape), complex)
@@ -306,15 +314,24 @@ def _sweep(histogram: np.ndarray, group: np.ndarray, columns: Sequence[np.ndarra
 
     paired = features // 2 * 2 if len(gradients) >= ROWS_PER_JOINT_CELL * groups * width**2 else 0
     # Products with these add up along a short axis, just as exactly as ``sum`` and several times faster.
-    over_first, over_second = np.ones(width), np.tile(np.eye(2), (width, 1))
+    over_first, over_second = np.ones(width), np.ones(width, complex)
     for place in range(0, paired, 2):
-        joint = summed((starts + columns[place]) * code(width) + columns[place + 1], width, width).view(float)
-        histogram[:, place] += (joint @ over_second).view(complex)[..., 0]
-        histogram[:, place + 1] += (over_first @ joint).view(complex)
+        np.add(starts, columns[place], out=pairs)
+        pairs *= code(width)
+        pairs += columns[place + 1]
+        joint = summed(pairs, width, width)
+        histogram[:, place] += (joint.reshape(-1, width) @ over_second).reshape(groups, width)
+        histogram[:, place + 1] += (over_first @ joint.view(float)).view(complex)
     for place in range(paired, features):
         histogram[:, place] += summed(starts + columns[place], width)
 
 
+def _drawn_rows(block: Block, seed: int, share: float) -> np.ndarray:
+    if (seed, share) in block:
+        return np.unpackbits(block[seed, share], count=len(block["key"])).view(bool)
+    return _is_drawn(block["key"], seed, share)
+
+
 def _is_drawn(keys: np.ndarray, seed: int, share: float) -> np.ndarray:
     """Whether each key's hash, its upper 53 bits read as a fraction, is below ``share``."""
     drawn, highest = np.empty(len(keys), bool), np.uint64((math.ceil(share * 2**53) << 11) - 1)
