@@ -7,6 +7,7 @@ classifier, one is first fitted on the archive with the settings in ``boosting``
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -85,9 +86,9 @@ def score_tick_stream(
 ) -> DataFrame:
     """Score every tick of the stream from its live features, and return the prediction log."""
     root = output_root(spark, output_dir)
-    scorer = TickScorer(spark, f"{root}/tick_scorer", _scorer(spark, data_dir, root, boosting))
+    scorer = TickScorer(spark, f"{root}/tick_scorer", partial(_scorer, spark, data_dir, root, boosting))
     calculator = FeatureCalculator(spark, f"{root}/feature_calculator")
-    calculator.catch_up(stream_table(spark, data_dir, "market_ticks"))
+    scorer.load_during(partial(calculator.catch_up, stream_table(spark, data_dir, "market_ticks")))
     scorer.catch_up(calculator.features.stream())
     answers = scorer.predictions.read().withColumnRenamed("prediction_id", "tick_id")
     return answers.select("tick_id", "symbol", "ts", "feature_vector", *ANSWER_COLUMNS)

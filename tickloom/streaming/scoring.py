@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -23,20 +25,31 @@ from tickloom.streaming.trading import TradingBot
 
 
 class TickScorer(StreamJob):
-    """Appends the classifier's timed answer to every row of live features to a prediction log, under the tick's id."""
+    """Appends the classifier's timed answer to every row of live features to a prediction log, under the tick's id.
 
-    def __init__(self, spark: SparkSession, folder: str, scorer: Scorer):
+    ``scorer`` may be a function that loads or fits it. That is called once, at the latest when the job starts.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, scorer: Scorer | Callable[[], Scorer]):
         super().__init__(spark, folder)
-        self.scorer = scorer
+        self._scorer = cache(scorer) if callable(scorer) else lambda: scorer
         self.predictions = self.log_table("prediction_log", f"{ANSWER_SCHEMA}, price double")
         self.metrics = self.log_table("metrics", SCHEMAS["performance_metrics"], dated_by="ts")
 
+    def load_during(self, work: Callable[[], object]) -> None:
+        """Get the model while ``work`` goes on. A fit is a chain of short jobs, between which cores would be idle."""
+        self.at_once(self._scorer, work)
+
+    def start(self, stream: DataFrame, every: str | None = None, name: str | None = None) -> StreamingQuery:
+        self._scorer()
+        return super().start(stream, every, name)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         vector = f"array({', '.join(map(finite, MODEL_INPUTS))})"
         rows = project(
             batch, "symbol", "ts", "tick_number", prediction_id="tick_id", price="price_current", feature_vector=vector
         )
-        answers = timed(self.scorer.answer(rows)).rows
+        answers = timed(self._scorer().answer(rows)).rows
         # Every tick gets one answer, so its number in its symbol is also that of the answer.
         records = service_records(
             answers,
