@@ -10,6 +10,7 @@ from tests.support import START, assert_same, at, crash_after, deliver, expected
 from tickloom.functions.timing import instant
 from tickloom.plans.streams import compact_ingested_ticks, ingest_tick_stream
 from tickloom.session import side_by_side
+from tickloom.streaming import tables
 from tickloom.streaming.compaction import Compactor, RunCompactor
 from tickloom.streaming.tables import AppendTable
 from tickloom.workspace import Folder
@@ -149,3 +150,19 @@ def test_the_archiver_resumes_on_a_compacted_archive_and_still_catches_redeliver
     assert {day["files_left"] for day in days if day["closed"]} == {1}
     released = pq.read_table(tmp_path / "archiver" / "released")["path"].to_pylist()
     assert released and all(Path(path).exists() for path in released)
+
+
+@pytest.mark.parametrize("dated_by", ["ts", None])
+def test_a_log_knows_its_folders_without_naming_one_for_every_row(spark, tmp_path, monkeypatch, dated_by):
+    observed = []
+
+    def recorded(rows, write, *aggregates, measure=tables.measure):
+        observed.extend(aggregates)
+        return measure(rows, write, *aggregates)
+
+    monkeypatch.setattr(tables, "measure", recorded)
+    table, rows = AppendTable(spark, str(tmp_path), SCHEMA, dated_by), ticks(spark, range(30), f"id div 10 * {DAY}")
+    assert (table.append(rows, 7), table.append(rows.where("tick_id < 0"), 8)) == (30, 0)
+    assert table._own_folders == set(map(str, tmp_path.rglob("batch=*")))
+    assert len(table._own_folders) == (3 if dated_by else 1)
+    assert not [aggregate for aggregate in observed if "collect_set(concat(" in aggregate]

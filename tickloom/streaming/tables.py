@@ -94,12 +94,19 @@ class AppendTable(_BatchTable):
         # Rewriting a finished batch of an undated log would show its rows to a following stream a second time.
         if (finished := self.folder / f"batch={batch_id}").exists():
             return self.read_folders([finished.path]).count()
-        return self.append_batches(rows, str(batch_id))
+        # The batch is known, so a folder's name is put together once and not with every row.
+        by_day = f"transform(collect_set(day), written -> concat('day=', written, '/batch={batch_id}'))"
+        whole = f"array_repeat('batch={batch_id}', int(count(*) > 0))"
+        return self._add(rows, str(batch_id), by_day if self.dated_by else whole)
 
     def append_batches(self, rows: DataFrame, batch: str) -> int:
         """Add any number of batches in one write; the formula ``batch`` gives each row's."""
         folder = "concat('day=', day, '/batch=', batch)" if self.dated_by else "concat('batch=', batch)"
-        _, (count, written) = measure(self._arranged(rows, batch), self._write, "count(*)", f"collect_set({folder})")
+        return self._add(rows, batch, f"collect_set({folder})")
+
+    def _add(self, rows: DataFrame, batch: str, folders: str) -> int:
+        """Write the rows, and remember as this object's own the ``folders``, an aggregate over them."""
+        _, (count, written) = measure(self._arranged(rows, batch), self._write, "count(*)", folders)
         self._own_folders.update(f"{self.folder.path}/{name}" for name in written)
         return count
 
