@@ -34,3 +34,7 @@ def test_the_model_is_loaded_once(spark, tmp_path):
     for _ in range(2):
         scorer.load_during(lambda: None)
     assert loads == ["model"]
+
+
+def test_the_live_feed_is_read_during_the_fit(spark, data_root, tmp_path, monkeypatch):
+    assert_features_come_during_the_fit(spark, data_root / "sf0.001", tmp_path, monkeypatch, serving.live_trading_loop)

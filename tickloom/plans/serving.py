@@ -96,7 +96,7 @@ def score_tick_stream(
 
 def _caught_up(spark: SparkSession, data_dir: str, root: str, strategy: Strategy, boosting: Boosting) -> LiveSystem:
     frames = stream_table(spark, data_dir, "ticker_frames")
-    system = LiveSystem(spark, f"{root}/live", frames, _scorer(spark, data_dir, root, boosting), strategy)
+    system = LiveSystem(spark, f"{root}/live", frames, partial(_scorer, spark, data_dir, root, boosting), strategy)
     system.catch_up()
     return system
 

@@ -100,7 +100,12 @@ class LiveSystem:
     }
 
     def __init__(
-        self, spark: SparkSession, folder: str, frames: DataFrame, scorer: Scorer, strategy: Strategy = Strategy()
+        self,
+        spark: SparkSession,
+        folder: str,
+        frames: DataFrame,
+        scorer: Scorer | Callable[[], Scorer],
+        strategy: Strategy = Strategy(),
     ):
         self.publisher = TickerPublisher(spark, f"{folder}/publisher")
         self.archiver = TickArchiver(spark, f"{folder}/archiver")
@@ -127,13 +132,22 @@ class LiveSystem:
         return job.start(stream, every)
 
     def catch_up(self) -> None:
-        """Take everything that has arrived through all stages."""
-        self.start("publisher").awaitTermination()
-        for name, followers in self.FOLLOWERS.items():
-            arrived = self.logs[name].next_batch()
-            for query in [self.start(stage) for stage in followers]:
-                query.awaitTermination()
-            self._first_unread[name] = arrived
+        """Take everything that has arrived through all stages. Those before the scorer do not wait for its model."""
+
+        def read_feed() -> None:
+            self.start("publisher").awaitTermination()
+            self._follow("publisher/topic")
+
+        self.scorer.load_during(read_feed)
+        self._follow("calculator/features")
+        self._follow("scorer/prediction_log")
+
+    def _follow(self, name: str) -> None:
+        """Take what a log holds through the stages that follow it."""
+        arrived = self.logs[name].next_batch()
+        for query in [self.start(stage) for stage in self.FOLLOWERS[name]]:
+            query.awaitTermination()
+        self._first_unread[name] = arrived
 
     def compact(self, target_bytes: int = TARGET_BYTES) -> DataFrame:
         """Compact the logs of all stages, and describe each. Call it while no stage or report is reading them.
